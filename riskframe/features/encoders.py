@@ -25,6 +25,8 @@ from riskframe.sources.storage import checkpoint, local_frame, read_document, wr
 # Spark searches a constant map entry by entry, so only short ones beat a join.
 INLINE_ENTRIES = 256
 INLINE_BYTES = 64 * 1024
+# More lookups than this run as a loop; unrolled, they make a generated method too large for the JIT.
+UNROLLED_LOOKUPS = 12
 BROADCAST_BYTES = 64 * 1024 * 1024
 ENTRY_OVERHEAD_BYTES = 64
 
@@ -67,10 +69,20 @@ class ValueTable:
         position = F.expr(f"number - map({', '.join(firsts)})[column_name]")
         return ValueTable(overall.withColumn("number", position), self.sizes)
 
+    def by_size(self, held_back: Sequence[str] = ()) -> tuple[ValueTable, ValueTable]:
+        """The columns small enough to be looked up in a constant, and the rest along with the ``held_back``."""
+        small = {
+            name: (n_entries, n_bytes)
+            for name, (n_entries, n_bytes) in self.sizes.items()
+            if n_entries <= INLINE_ENTRIES and n_bytes <= INLINE_BYTES and name not in held_back
+        }
+        large = {name: size for name, size in self.sizes.items() if name not in small}
+        return ValueTable(self.entries, small), ValueTable(self.entries, large)
+
     @cached_property
     def _constants(self) -> dict[str, str]:
         """A map constant for each column that is small enough, most frequent value first."""
-        small = {name: [] for name, (n, size) in self.sizes.items() if n <= INLINE_ENTRIES and size <= INLINE_BYTES}
+        small = {name: [] for name in self.by_size()[0].sizes}
         rows = self.entries.where(F.col("column_name").isin(*small)).collect() if small else []
         for row in sorted(rows, key=lambda row: (-row.n_rows, row.value)):
             small[row.column_name].append(f"{sqltext.text(row.value)}, {row.number}L")
@@ -78,10 +90,14 @@ class ValueTable:
 
     def look_up(self, df: DataFrame, texts: Mapping[str, str]) -> tuple[DataFrame, dict[str, str]]:
         """``df`` with the joins that are needed, and per column the expression for its number, null if unseen."""
-        numbers = {}
+        inlined = [name for name in texts if name in self._constants]
+        numbers = {name: f"{self._constants[name]}[{texts[name]}]" for name in inlined}
+        if len(inlined) > UNROLLED_LOOKUPS:
+            maps, keys = (sqltext.array(part[name] for name in inlined) for part in (self._constants, texts))
+            df = df.selectExpr("*", f"zip_with({maps}, {keys}, (numbers, key) -> numbers[key]) AS _numbers")
+            numbers = {name: f"_numbers[{index}]" for index, name in enumerate(inlined)}
         for index, (name, text) in enumerate(texts.items()):
-            if name in self._constants:
-                numbers[name] = f"{self._constants[name]}[{text}]"
+            if name in inlined:
                 continue
             numbers[name] = f"_number_{index}"
             entries = self.entries.where(F.col("column_name") == name).withColumnRenamed("value", "_value")
@@ -91,7 +107,7 @@ class ValueTable:
                 df = probes.join(F.broadcast(table), "_value", "left").drop("_value")
             else:
                 df = salted_left_join(probes, table, ["_value"], key_counts=entries).drop("_value")
-        return df, numbers
+        return df, {name: numbers[name] for name in texts}
 
     def save(self, folder: str) -> None:
         """Write the table into a new folder."""
@@ -208,6 +224,8 @@ class CardStatisticsModel(Model):
         self.n_cards = n_cards
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
+        if not set(self.keys) <= set(dataset.columns):
+            return dataset
         table = self.cards.drop("n_rows")
         if self.n_cards * (ENTRY_OVERHEAD_BYTES + 8 * len(table.columns)) <= BROADCAST_BYTES:
             joined = dataset.join(F.broadcast(table), self.keys, "left")

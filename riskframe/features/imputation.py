@@ -77,10 +77,13 @@ def sentinel_profile(df: DataFrame) -> DataFrame:
     def statistics(name: str) -> dict[str, str]:
         extremes = value_range(name)
         return {
-            "stored_type": sqltext.text(types[name]),
             "n_null": f"count(*) - count({ident(name)})",
             "n_sentinel": f"count(IF({ident(name)} = {_sentinel(types[name])}, 1, NULL))",
             **(dict.fromkeys(extremes, "double(NULL)") if types[name] == "string" else extremes),
         }
 
-    return column_statistics(df, df.columns, statistics).drop("column_position")
+    return column_statistics(df, df.columns, statistics).selectExpr(
+        "column_name",
+        f"{sqltext.texts(types.values())}[column_position] AS stored_type",
+        *("n_null", "n_sentinel", "min_value", "max_value"),
+    )

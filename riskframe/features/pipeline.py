@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict
-from itertools import groupby
 
 from pyspark.ml import Estimator, Model
 from pyspark.sql import DataFrame, SparkSession
 
+from riskframe.features.assembly import Assembler, without_measures
 from riskframe.features.derived import RowFeatures
 from riskframe.features.encoders import (
     CardStatistics,
@@ -21,24 +21,50 @@ from riskframe.features.encoders import (
     card_statistic_name,
 )
 from riskframe.features.selection import choose_features, redundancy_verdicts
-from riskframe.functions import sqltext
 from riskframe.functions.sqltext import ident
-from riskframe.schema import AMOUNT, FOLD, KEY, LABEL, TIME, text_columns
+from riskframe.schema import AMOUNT, FOLD, IDENTITY_COLUMNS, KEY, LABEL, text_columns
 from riskframe.session import concurrently
 from riskframe.settings import FeatureSettings, merged
 from riskframe.sources.storage import read_document, write_document
+from riskframe.sources.tables import Payments
 
 
 class FeaturePipeline(Estimator):
-    """Learns all feature state from the rows it is given, which should be the train fold alone."""
+    """Learns all feature state from the rows it is given, which should be the train fold alone.
+
+    ``fit`` takes joined raw rows, as a stage of an MLlib pipeline must; ``learn`` takes ``Payments``.
+    """
 
     def __init__(self, settings: FeatureSettings = FeatureSettings()) -> None:
         super().__init__()
         self.settings = settings
 
-    def feature_names(self, train: DataFrame) -> list[str]:
+    def _fit(self, dataset: DataFrame) -> FeatureModel:
+        return self.learn(Payments(dataset))
+
+    def learn(self, train: Payments) -> FeatureModel:
+        """Fit every step. None learns from another's output, so each scans its own columns and all run at once."""
+        settings, rows = self.settings, self._derived(train)
+        categories = choose_features(text_columns(rows), [], settings)
+        card_keys = self._card_keys(train.transactions)
+        cards = CardStatistics(card_keys, settings.card_statistics)
+        names, *encoders = concurrently(
+            train.spark,
+            lambda: self._choose(train, rows),
+            lambda: FrequencyEncoder(self._counted_columns(rows)).fit(rows),
+            lambda: cards.fit(self._derived(Payments(train.transactions))) if card_keys else None,
+            lambda: OrdinalEncoder(categories, settings.missing_text).fit(rows),
+        )
+        raw_types = train.transactions.dtypes + ([] if train.identity is None else train.identity.dtypes)
+        input_types = {name: kind for name, kind in raw_types if name not in (KEY, LABEL, FOLD)}
+        return FeatureModel(settings, names, input_types, *encoders)
+
+    def feature_names(self, train: Payments) -> list[str]:
         """The columns that a fit on ``train`` gives, without fitting any encoder."""
-        return self._choose(RowFeatures(self.settings).transform(train))
+        return self._choose(train, self._derived(train))
+
+    def _derived(self, train: Payments) -> DataFrame:
+        return RowFeatures(self.settings).transform(train.transform(without_measures).joined())
 
     def _counted_columns(self, rows: DataFrame) -> list[str]:
         wanted = self.settings.frequency_columns if self.settings.frequency_encoding else ()
@@ -48,27 +74,12 @@ class FeaturePipeline(Estimator):
         wanted = self.settings.card_keys if self.settings.card_aggregations and AMOUNT in rows.columns else ()
         return [name for name in wanted if name in rows.columns]
 
-    def _choose(self, rows: DataFrame) -> list[str]:
-        available = {*rows.columns, *(f"{name}_freq" for name in self._counted_columns(rows))}
-        if self._card_keys(rows):
+    def _choose(self, train: Payments, rows: DataFrame) -> list[str]:
+        available = {*train.transactions.columns, *rows.columns}
+        available.update(f"{name}_freq" for name in self._counted_columns(rows))
+        if self._card_keys(train.transactions):
             available.update(map(card_statistic_name, self.settings.card_statistics))
-        return choose_features(available, redundancy_verdicts(rows, self.settings), self.settings)
-
-    def _fit(self, dataset: DataFrame) -> FeatureModel:
-        settings = self.settings
-        rows = RowFeatures(settings).transform(dataset)
-        categories = choose_features(text_columns(rows), [], settings)
-        card_keys = self._card_keys(rows)
-        # No step learns from another's output, so each scans only its own columns and all run at once.
-        names, frequencies, cards, codes = concurrently(
-            dataset.sparkSession,
-            lambda: self._choose(rows),
-            lambda: FrequencyEncoder(self._counted_columns(rows)).fit(rows),
-            lambda: CardStatistics(card_keys, settings.card_statistics).fit(rows) if card_keys else None,
-            lambda: OrdinalEncoder(categories, settings.missing_text).fit(rows),
-        )
-        input_types = {name: kind for name, kind in dataset.dtypes if name not in (KEY, LABEL, FOLD)}
-        return FeatureModel(settings, names, input_types, frequencies, cards, codes)
+        return choose_features(available, redundancy_verdicts(train.transactions, self.settings), self.settings)
 
 
 class FeatureModel(Model):
@@ -93,42 +104,31 @@ class FeatureModel(Model):
         self.frequencies = frequencies
         self.cards = cards
         self.codes = codes
+        self._assembler = Assembler(settings, self.names, frequencies, cards, codes)
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        return self.matrix(dataset, [name for name in (KEY, FOLD, LABEL) if name in dataset.columns])
+        return self.matrix(Payments(dataset), [name for name in (KEY, FOLD, LABEL) if name in dataset.columns])
 
-    def matrix(self, raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    def matrix(self, payments: Payments, keep: Sequence[str] = ()) -> DataFrame:
         """The untouched ``keep`` columns and ``features``, one float per name and never null.
 
-        A raw column that training had and ``raw`` lacks is read as null.
+        A raw column that training had and ``payments`` lack is read as null.
         """
-        present = set(raw.columns)
-        absent = [f"CAST(NULL AS {kind}) AS {ident(name)}" for name, kind in self.input_types.items() if name not in present]
-        kept = f"struct({', '.join(map(ident, keep))}) AS _kept"
-        rows = RowFeatures(self.settings).transform(raw.selectExpr("*", *absent, kept))
-
-        # Finished features are packed before the lookups, so the joins move a few dozen fields, not hundreds.
-        finished = set(rows.columns) - set(self.codes.codes.sizes)
-        runs = [(done, self._pack(list(run))) for done, run in groupby(self.names, finished.__contains__)]
-        looked_up = {*self.frequencies.counts.sizes, *self.codes.codes.sizes, *self.settings.card_keys}
-        narrow = rows.selectExpr(
-            *(ident(name) for name in rows.columns if name in {"_kept", KEY, TIME, AMOUNT, *looked_up}),
-            *(f"{packed} AS _run_{i}" for i, (done, packed) in enumerate(runs) if done),
-        )
-        for encoder in filter(None, (self.frequencies, self.cards, self.codes)):
-            narrow = encoder.transform(narrow)
-        parts = [f"_run_{i}" if done else packed for i, (done, packed) in enumerate(runs)]
-        return narrow.selectExpr("_kept.*", f"concat({', '.join(parts)}) AS features")
+        transactions, identity = payments.transactions, payments.identity
+        present = {*transactions.columns, *([] if identity is None else identity.columns)}
+        absent = {name: f"CAST(NULL AS {kind}) AS {ident(name)}" for name, kind in self.input_types.items()}
+        absent = {name: null for name, null in absent.items() if name not in present}
+        if identity is not None:
+            identity = identity.selectExpr("*", *[absent.pop(name) for name in IDENTITY_COLUMNS if name in absent])
+        if absent:
+            transactions = transactions.selectExpr("*", *absent.values())
+        return self._assembler.matrix(Payments(transactions, identity), keep)
 
     def named_columns(self, matrix: DataFrame) -> DataFrame:
         """Replace a matrix's ``features`` array by one column per feature."""
         others = [ident(name) for name in matrix.columns if name != "features" and name not in self.names]
         return matrix.selectExpr(*others, *(f"features[{i}] AS {ident(name)}" for i, name in enumerate(self.names)))
 
-    def _pack(self, names: Sequence[str]) -> str:
-        sentinel = f"float({sqltext.number(self.settings.missing_number)})"
-        return sqltext.array(f"coalesce(float({ident(name)}), {sentinel})" for name in names)
-
     def save(self, folder: str) -> None:
         """Write the state into a new folder. The description goes last and marks it as complete."""
         spark = self.codes.codes.entries.sparkSession

@@ -117,18 +117,18 @@ def choose_features(
     """The declared features that are available and not redundant, then the kept measures in text order."""
     redundant = {verdict.column_name for verdict in verdicts if verdict.verdict != "kept"}
     barred = {*NEVER_FEATURES, *settings.excluded_columns, *redundant}
-    measures = sorted(family([verdict.column_name for verdict in verdicts], "V")) if settings.v_features else []
-    candidates = dict.fromkeys([*declared_features(settings), *measures])
-    return [name for name in candidates if name in available and name not in barred]
+    measures = sorted(family([verdict.column_name for verdict in verdicts], "V"))
+    declared = [name for name in declared_features(settings) if not family([name], "V")]
+    return [name for name in [*declared, *measures] if name in available and name not in barred]
 
 
 def audit_features(matrix: DataFrame, feature_names: Sequence[str], declared: Sequence[str]) -> DataFrame:
     """Check a built ``features`` column for gaps, a leaked id or label, and undeclared or lost columns."""
-    names = sqltext.texts(feature_names)
     # array_contains is false only without NaN and null, so clean rows are never taken apart.
-    suspect = matrix.where(f"array_contains(features, float('NaN')) IS NOT false OR size(features) < {len(feature_names)}")
-    cells = suspect.selectExpr(f"posexplode({names}) AS (slot, feature)", "features")
-    gaps = cells.where("isnan(get(features, slot)) OR get(features, slot) IS NULL")
+    is_clean = f"size(features) = {len(feature_names)} AND NOT array_contains(features, float('NaN'))"
+    is_gap = "isnan(get(features, slot)) OR get(features, slot) IS NULL"
+    gappy = f"filter({sqltext.texts(feature_names)}, (name, slot) -> {is_gap})"
+    gaps = matrix.selectExpr(f"explode(IF({is_clean}, NULL, {gappy})) AS feature")
 
     def verdict(name: str) -> str:
         if name in (KEY, LABEL):

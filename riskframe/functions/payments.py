@@ -54,7 +54,11 @@ MATCH_CATEGORIES = ("M0", "M1", "M2")
 # Each cycle's step in seconds and its number of steps. Time is relative, so they follow no calendar.
 TIME_CYCLES = {"hour_of_day": (3600, 24), "day_of_week": (86400, 7), "day_of_month": (86400, 30)}
 
-_OUTER_SPACE = r"^\p{IsWhite_Space}++|(?<!\p{IsWhite_Space})\p{IsWhite_Space}++\z"
+# The characters with Unicode's White_Space property. Spark's own trim removes only the plain space.
+_WHITE_SPACE = (
+    "\t\n\v\f\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
+)
 
 
 def any_filled(columns: Sequence[str]) -> Column:
@@ -70,7 +74,7 @@ def filled_count(columns: Sequence[str]) -> Column:
 
 def normalized_domain(domain: Column) -> Column:
     """A stripped, lower-case mail domain with one provider's names folded. Blank and ``nan`` stay as is."""
-    cleaned = F.lower(F.regexp_replace(domain, _OUTER_SPACE, ""))
+    cleaned = F.lower(F.btrim(domain, F.lit(_WHITE_SPACE)))
     return (
         F.when(cleaned.isin("", "nan"), domain)
         .when(cleaned.isin(*MICROSOFT_DOMAINS), "microsoft")

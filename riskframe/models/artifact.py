@@ -15,6 +15,7 @@ from riskframe.operators.thresholds import decide
 from riskframe.schema import KEY
 from riskframe.session import concurrently
 from riskframe.sources.storage import local_frame, read_document, write_document
+from riskframe.sources.tables import Payments
 
 _TREES_SCHEMA = f"tree_no int, nodes {NODES_TYPE}"
 
@@ -29,22 +30,22 @@ class RiskModel(Model):
         self.threshold = threshold
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        return self.score(dataset, [KEY] if KEY in dataset.columns else [])
+        return self.score(Payments(dataset), [KEY] if KEY in dataset.columns else [])
 
-    def score(self, raw: DataFrame, keep: Sequence[str] = (KEY,)) -> DataFrame:
+    def score(self, payments: Payments, keep: Sequence[str] = (KEY,)) -> DataFrame:
         """The ``keep`` columns, the fraud ``probability`` and the decision at the model's threshold."""
-        matrix = self.feature_model.matrix(raw, keep)
+        matrix = self.feature_model.matrix(payments, keep)
         scored = matrix.select(*keep, self.ensemble.probability("features").alias("probability"))
         return decide(scored, self.threshold)
 
-    def explain(self, raw: DataFrame, top: int = 20, keep: Sequence[str] = (KEY,)) -> DataFrame:
+    def explain(self, payments: Payments, top: int = 20, keep: Sequence[str] = (KEY,)) -> DataFrame:
         """Each row's probability with the ``top`` engineered features behind it.
 
         ``base_value``, the listed contributions and ``other_contribution`` add up to the model's margin.
         """
         why = shapley.explanation(self.ensemble, "features", top, decimals=None).alias("why")
         names = sqltext.texts(self.ensemble.features)
-        return self.feature_model.matrix(raw, keep).select("*", why).selectExpr(
+        return self.feature_model.matrix(payments, keep).select("*", why).selectExpr(
             *map(sqltext.ident, keep),
             "why.probability",
             "why.base_value",

@@ -16,6 +16,7 @@ from riskframe.schema import FOLD, KEY, LABEL, TRAIN, VALIDATION
 from riskframe.session import concurrently
 from riskframe.settings import Settings
 from riskframe.sources.storage import checkpoint
+from riskframe.sources.tables import Payments
 
 # MLlib samples rows per partition, so the partition count may depend on the train fold but not the cluster.
 # Every partition ships its own split statistics, which is why a small fold gets only a few.
@@ -34,17 +35,17 @@ class FoldMatrix:
     class_sizes: Mapping[tuple[str, int], int]
 
     @classmethod
-    def of_payments(cls, payments: DataFrame, settings: Settings = Settings()) -> FoldMatrix:
+    def of_payments(cls, payments: Payments, settings: Settings = Settings()) -> FoldMatrix:
         """Split raw payments and featurise both folds."""
-        return cls.of_folds(train_and_validation(payments, settings.split), settings)
+        return cls.of_folds(payments.transform(train_and_validation, settings.split), settings)
 
     @classmethod
-    def of_folds(cls, folds: DataFrame, settings: Settings = Settings()) -> FoldMatrix:
+    def of_folds(cls, folds: Payments, settings: Settings = Settings()) -> FoldMatrix:
         """Fit the feature state on the train fold and apply it to both."""
-        copies = folds.groupBy(FOLD, LABEL, KEY).count()
+        copies = folds.transactions.groupBy(FOLD, LABEL, KEY).count()
         feature_model, classes = concurrently(
-            folds.sparkSession,
-            lambda: FeaturePipeline(settings.features).fit(fold_rows(folds, TRAIN)),
+            folds.spark,
+            lambda: FeaturePipeline(settings.features).learn(folds.transform(fold_rows, TRAIN)),
             copies.groupBy(FOLD, LABEL).agg(F.sum("count"), F.max("count")).collect,
         )
         n_train = sum(n_rows for fold, _, n_rows, _ in classes if fold == TRAIN)
@@ -53,7 +54,7 @@ class FoldMatrix:
         # Hashing by id makes the layout independent of the input's, unless one id alone would fill a partition.
         by_id = all(most_copies <= MAX_PARTITION_ROWS for *_, most_copies in classes)
 
-        segments = [name for name in settings.evaluation.segment_columns if name in folds.columns]
+        segments = [name for name in settings.evaluation.segment_columns if name in feature_model.input_types]
         rows = feature_model.matrix(folds, [KEY, FOLD, LABEL, *segments]).withColumnRenamed(LABEL, "label")
         rows = rows.repartition(partitions, KEY) if by_id else rows.repartition(partitions)
         rows = checkpoint(rows.sortWithinPartitions(KEY, "label", "features"))

@@ -14,6 +14,7 @@ from riskframe.session import parallelism
 from riskframe.sources.storage import local_frame
 
 GROUP_BROADCAST_ROWS = 20_000
+BROADCAST_IDS = 2_000_000
 ROWS_PER_TASK = 250_000
 MAX_HOT_KEYS = 10_000
 
@@ -44,6 +45,12 @@ def one_per_key(df: DataFrame, key: str = KEY) -> DataFrame:
     return first_per_group(df, [key], [key])
 
 
+def only_ids(df: DataFrame, ids: DataFrame, at_most: int) -> DataFrame:
+    """The rows whose id is among ``ids``, which number ``at_most``. Few enough ids are broadcast."""
+    wanted = ids.select(KEY)
+    return df.join(F.broadcast(wanted) if at_most <= BROADCAST_IDS else wanted, KEY, "left_semi")
+
+
 def union_all(frames: Sequence[DataFrame]) -> DataFrame:
     """Stack tables by column name; a column that a table lacks is null there."""
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), frames)

@@ -23,8 +23,9 @@ def to_long(
     value: str = "value",
 ) -> DataFrame:
     """One row per input row and column: the ``keep`` columns, the column's name, and its value as one type."""
-    pairs = ", ".join(f"{sqltext.text(column)}, CAST({ident(column)} AS {sql_type})" for column in columns)
-    return df.selectExpr(*map(ident, keep), f"stack({len(columns)}, {pairs}) AS ({ident(name)}, {ident(value)})")
+    values = sqltext.array(f"CAST({ident(column)} AS {sql_type})" for column in columns)
+    cells = df.selectExpr(*map(ident, keep), f"posexplode({values}) AS (_slot, {ident(value)})")
+    return cells.selectExpr(*map(ident, keep), f"{sqltext.texts(columns)}[_slot] AS {ident(name)}", ident(value))
 
 
 def column_statistics(

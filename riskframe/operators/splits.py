@@ -8,6 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from riskframe.functions import sqltext
 from riskframe.functions.sqltext import ident
 from riskframe.operators.joins import one_per_key
 from riskframe.operators.ordering import exact_share, order_statistic, with_row_number
@@ -116,14 +117,17 @@ def fold_summary(folds: DataFrame, time_column: str = TIME, label: str = LABEL)
     )
 
 
+def row_hash(columns: Sequence[str]) -> Column:
+    """A hash of the columns' values. Spark's hash skips nulls, so the pattern of nulls is hashed as well."""
+    gaps = sqltext.array(f"{ident(name)} IS NULL" for name in columns)
+    return F.expr(f"xxhash64({gaps}, {', '.join(map(ident, columns))})")
+
+
 def content_digest(df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Per group, ``n_rows`` and a ``digest`` of all other columns that ignores row order and file layout.
 
-    Row hashes are added rather than xor-ed, so a pair of equal rows does not cancel out. Spark's hash skips
-    nulls, so the pattern of nulls is hashed as well.
+    Row hashes are added rather than xor-ed, so a pair of equal rows does not cancel out.
     """
-    values = [ident(name) for name in df.columns if name not in by]
-    gaps = ", ".join(f"{value} IS NULL" for value in values)
-    hashed = df.selectExpr(*map(ident, by), f"xxhash64(array({gaps}), {', '.join(values)}) AS _hash")
+    hashed = df.select(*by, row_hash([name for name in df.columns if name not in by]).alias("_hash"))
     digest = "sha2(concat_ws(':', string(count(*)), string(sum(CAST(_hash AS DECIMAL(28, 0))))), 256)"
     return hashed.groupBy(*by).agg(F.count("*").alias("n_rows"), F.expr(digest).alias("digest"))

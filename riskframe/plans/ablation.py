@@ -19,6 +19,7 @@ from riskframe.schema import KEY, family
 from riskframe.session import map_concurrently
 from riskframe.settings import RANK_METRICS, Settings
 from riskframe.sources.storage import checkpoint, local_frame, write_table
+from riskframe.sources.tables import Payments
 
 # Switching one of these groups off only takes columns away, so the baseline's matrix can be reused.
 REMOVABLE_GROUPS = (
@@ -41,13 +42,13 @@ RESULT_SCHEMA = (
 
 
 def feature_ablation(
-    payments: DataFrame,
+    payments: Payments,
     project: Project,
     settings: Settings = Settings(),
     seeds: Sequence[int] = (40, 41, 42),
     groups: Sequence[str] = FEATURE_GROUPS,
 ) -> DataFrame:
-    """The validation quality of the baseline and of every variant under each seed.
+    """Refit under each seed with one feature group switched at a time, next to the baseline.
 
     Every fit is recorded as a run with its scores, and the per-variant summary is written as CSV.
     """
@@ -55,7 +56,7 @@ def feature_ablation(
     variants = {BASELINE: settings}
     for group in groups:
         variants[group] = settings.changed(features={group: not getattr(settings.features, group)})
-    matrices = _matrices(train_and_validation(payments, settings.split), variants)
+    matrices = _matrices(payments.transform(train_and_validation, settings.split), variants)
     fits = {(name, seed): variants[name].changed(model={"seed": seed}) for name in variants for seed in seeds}
     runs = {(name, seed): new_run(fit, name) for (name, seed), fit in fits.items()}
     is_ours = F.col("run_id").isin([run.run_id for run in runs.values()])
@@ -81,10 +82,10 @@ def feature_ablation(
     return local_frame(spark, rows, RESULT_SCHEMA)
 
 
-def _matrices(folds: DataFrame, variants: Mapping[str, Settings]) -> dict[str, FoldMatrix]:
+def _matrices(folds: Payments, variants: Mapping[str, Settings]) -> dict[str, FoldMatrix]:
     sliced = [name for name in REMOVABLE_GROUPS if name in variants and not getattr(variants[name].features, name)]
     rebuilt = [name for name in variants if name not in sliced]
-    built = map_concurrently(folds.sparkSession, lambda name: FoldMatrix.of_folds(folds, variants[name]), rebuilt)
+    built = map_concurrently(folds.spark, lambda name: FoldMatrix.of_folds(folds, variants[name]), rebuilt)
     matrices = dict(zip(rebuilt, built))
     baseline = matrices[BASELINE]
     for name in sliced:

@@ -15,10 +15,11 @@ from riskframe.operators.bootstrap import bootstrap_interval
 from riskframe.operators.histograms import error_profile
 from riskframe.operators.joins import side_by_side
 from riskframe.operators.splits import fold_rows, train_and_validation
-from riskframe.schema import AMOUNT, FOLD, KEY, LABEL, TIME, TRAIN, VALIDATION
+from riskframe.schema import AMOUNT, KEY, LABEL, TIME, TRAIN, VALIDATION
 from riskframe.session import concurrently, map_concurrently
 from riskframe.settings import EvaluationSettings, Settings
 from riskframe.sources.storage import checkpoint, local_frame, read_partitions, write_partitions
+from riskframe.sources.tables import Payments
 
 RUN = ["run_id"]
 SUMMARY = "report"
@@ -112,12 +113,13 @@ def ranked_importances(spark: SparkSession, importances: Mapping[str, float]) ->
 
 
 def evaluate_served(
-    payments: DataFrame, models: ModelSet, model: ServedModel, folder: str, settings: Settings = Settings()
+    payments: Payments, models: ModelSet, model: ServedModel, folder: str, settings: Settings = Settings()
 ) -> DataFrame:
     """Rebuild the validation fold, score it with a registry version, and write the full report."""
 
-    def score(raw: DataFrame, keep: list[str]) -> DataFrame:
-        return models.with_inputs(raw).select(*keep, model.ensemble.probability("inputs").alias("probability"))
+    def score(rows: Payments, keep: list[str]) -> DataFrame:
+        probability = model.ensemble.probability("inputs").alias("probability")
+        return models.with_inputs(rows.joined()).select(*keep, probability)
 
     facts = {"model_name": model.name, "model_version": model.version}
     run_id = f"{model.name}-{model.version}"
@@ -125,30 +127,32 @@ def evaluate_served(
 
 
 def evaluate_artifact(
-    payments: DataFrame, model: RiskModel, run_id: str, folder: str, settings: Settings = Settings()
+    payments: Payments, model: RiskModel, run_id: str, folder: str, settings: Settings = Settings()
 ) -> DataFrame:
     """Rebuild the validation fold, score it with a saved artifact's own feature state, and write the report."""
     return _evaluate(payments, model.score, model.ensemble.split_counts(), run_id, {}, folder, settings)
 
 
 def _evaluate(
-    payments: DataFrame,
-    score: Callable[[DataFrame, list[str]], DataFrame],
+    payments: Payments,
+    score: Callable[[Payments, list[str]], DataFrame],
     importances: Mapping[str, float],
     run_id: str,
     facts: Mapping[str, object],
     folder: str,
     settings: Settings,
 ) -> DataFrame:
-    spark = payments.sparkSession
-    folds = train_and_validation(payments, settings.split)
+    spark = payments.spark
+    folds = payments.transform(train_and_validation, settings.split)
     wanted = {KEY, LABEL, AMOUNT, TIME, *settings.evaluation.segment_columns}
-    keep = [name for name in payments.columns if name in wanted]
-    scores = score(fold_rows(folds, VALIDATION).drop(FOLD), keep).select(
+    keep = [name for name in payments.joined().columns if name in wanted]
+    scores = score(folds.transform(fold_rows, VALIDATION), keep).select(
         F.lit(run_id).alias("run_id"), *keep, F.col("probability").alias("score")
     )
     scored, n_train = concurrently(
-        spark, lambda: checkpoint(scores.withColumnRenamed(LABEL, "label")), fold_rows(folds, TRAIN).count
+        spark,
+        lambda: checkpoint(scores.withColumnRenamed(LABEL, "label")),
+        fold_rows(folds.transactions, TRAIN).count,
     )
     extra_tables = {
         "feature_importance": lambda: ranked_importances(spark, importances).withColumn("run_id", F.lit(run_id)),

@@ -17,7 +17,7 @@ from riskframe.functions import sqltext
 from riskframe.operators import validation
 from riskframe.operators.joins import side_by_side, union_all
 from riskframe.schema import IDENTITY_COLUMNS, KEY, TRANSACTION_COLUMNS
-from riskframe.session import leaves_cores_idle, map_concurrently
+from riskframe.session import map_concurrently, spread
 from riskframe.sources.deliveries import DATASETS, Delivery
 from riskframe.sources.storage import (
     checkpoint,
@@ -54,9 +54,7 @@ def prepare(delivery: Delivery, destination: str) -> DataFrame:
 
     accepted = verdicts.where("bad_rows = 0")
     if datasets := accepted.agg(F.collect_set("dataset")).first()[0]:
-        records = delivery.records
-        if leaves_cores_idle(delivery.lines):
-            records = records.repartition(spark.sparkContext.defaultParallelism, "file_name")
+        records = spread(delivery.records, "file_name")
         headers = {dataset: delivery.headers[dataset] for dataset in datasets}
         observed = validation.column_types(_of_files(records, accepted), headers).collect()
         observed.sort(key=lambda column: column.column_position)

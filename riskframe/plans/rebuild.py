@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 from riskframe.functions import sqltext
 from riskframe.functions.csv_text import as_number
 from riskframe.models.matrix import FoldMatrix
-from riskframe.operators.joins import join_identity, prunable
 from riskframe.operators.splits import content_digest
 from riskframe.plans.preparation import prepare, read_prepared
 from riskframe.plans.training import report_on, train_model
@@ -27,6 +26,7 @@ from riskframe.session import concurrently
 from riskframe.settings import Settings
 from riskframe.sources.deliveries import Delivery
 from riskframe.sources.storage import local_frame, read_document, write_document
+from riskframe.sources.tables import Payments
 
 TRAINING_SECTIONS = ("split", "features", "model", "stopping", "evaluation")
 RESULT_TYPES = {
@@ -73,7 +73,7 @@ def _train(spark: SparkSession, tables: str, output: str, settings: Settings) ->
     stray = [name for name in text_columns(transactions, exclude=TEXT_COLUMNS) if name in TRANSACTION_COLUMNS]
     transactions = transactions.withColumns({name: as_number(F.col(name), "double") for name in stray})
 
-    matrix = FoldMatrix.of_payments(join_identity(transactions, prunable(identity)), settings)
+    matrix = FoldMatrix.of_payments(Payments(transactions, identity), settings)
     trained = train_model(matrix, settings)
     # An attempt that was stopped may have left half an artifact, so each attempt has a folder of its own.
     attempt = uuid.uuid4().hex

@@ -9,7 +9,7 @@ from riskframe.functions import sqltext
 from riskframe.functions.sqltext import ident
 from riskframe.models import shapley
 from riskframe.models.served import DEFAULT_MODEL, ModelSet
-from riskframe.operators.joins import one_per_key, salted_left_join
+from riskframe.operators.joins import one_per_key, only_ids, salted_left_join
 from riskframe.operators.ordering import order_statistic
 from riskframe.operators.overrides import apply_overrides, parse_overrides
 from riskframe.operators.thresholds import DECISION_COLUMNS, decide
@@ -29,8 +29,6 @@ EXPLANATION_SCHEMA = (
 )
 ATTRIBUTION_SCHEMA = "feature string, n_rows bigint, mean_abs_contribution double, mean_contribution double, place int"
 
-BROADCAST_IDS = 2_000_000
-
 
 def score_payments(payments: DataFrame, models: ModelSet) -> DataFrame:
     """Every payment's decision under every model, each at its own threshold.
@@ -57,9 +55,8 @@ def look_up(calls: DataFrame, payments: DataFrame) -> DataFrame:
     shuffle. An id that draws a large share of the calls is salted.
     """
     demand = checkpoint(calls.dropna(subset=KEY).groupBy(KEY).agg(F.count("*").alias("n_rows")))
-    if demand.count() <= BROADCAST_IDS:
-        payments = payments.join(F.broadcast(demand), KEY, "left_semi")
-    found = salted_left_join(calls, payments.withColumn("is_found", F.lit(True)), [KEY], demand, ["call_id"])
+    wanted = only_ids(payments, demand, at_most=demand.count()).withColumn("is_found", F.lit(True))
+    found = salted_left_join(calls, wanted, [KEY], demand, spread_by=["call_id"])
     return found.withColumn("is_found", F.col("is_found").isNotNull())
 
 

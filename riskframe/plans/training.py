@@ -22,6 +22,7 @@ from riskframe.session import concurrently
 from riskframe.settings import Settings
 from riskframe.sources.registry import Registry
 from riskframe.sources.storage import checkpoint, local_frame
+from riskframe.sources.tables import Payments
 from riskframe.sources.tracker import Run, Tracker
 
 OUTCOME_SCHEMA = (
@@ -141,7 +142,7 @@ def report_on(trained: TrainedModel, matrix: FoldMatrix, run_id: str, folder: st
     )
 
 
-def train_and_register(payments: DataFrame, project: Project, settings: Settings = Settings()) -> DataFrame:
+def train_and_register(payments: Payments, project: Project, settings: Settings = Settings()) -> DataFrame:
     """Run the whole training on raw payments and offer the model to the registry.
 
     The ``outcome`` is ``champion``, ``challenger`` or, below the quality gate, ``rejected``. A run that fails

@@ -111,7 +111,7 @@ def evaluate_served_model(
     model = models.available(settings.model_name)
     if model is None:
         return local_frame(spark, [], sqltext.ddl(_SERVED_REPORT_TYPES))
-    payments = labelled_payments(spark, data_dir, many_passes=True)
+    payments = labelled_payments(spark, data_dir)
     report = evaluate_served(payments, models, model, output or new_folder(spark, "reports"), settings)
     return report.select(*(name for name in _SERVED_REPORT_TYPES if name in report.columns))
 
@@ -122,5 +122,5 @@ def boosting_round_metrics(spark: SparkSession, data_dir: str, model_name: str =
     model = models.available(model_name)
     if model is None:
         return local_frame(spark, [], _ROUNDS_SCHEMA)
-    folds = train_and_validation(labelled_payments(spark, data_dir, many_passes=True))
+    folds = labelled_payments(spark, data_dir).transform(train_and_validation).joined()
     return round_metrics(model.ensemble, models.with_inputs(folds).withColumnRenamed(LABEL, "label"), "inputs")

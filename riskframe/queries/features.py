@@ -11,13 +11,18 @@ from riskframe.features.encoders import CardStatistics, FrequencyEncoder, Ordina
 from riskframe.features.imputation import Narrower, NarrowingModel, sentinel_profile
 from riskframe.features.pipeline import FeatureModel, FeaturePipeline
 from riskframe.operators.splits import fold_rows, train_and_validation
-from riskframe.schema import AMOUNT, FOLD, KEY, TIME, TRAIN, text_columns
+from riskframe.schema import AMOUNT, FOLD, KEY, LABEL, TIME, TRAIN, text_columns
+from riskframe.session import spread
 from riskframe.settings import FeatureSettings, Settings
 from riskframe.sources.storage import local_frame, made_once, new_folder, write_table
-from riskframe.sources.tables import labelled_payments, read_table, table_path
+from riskframe.sources.tables import Payments, labelled_payments, read_table, table_path
 from riskframe.streaming.payments import FeatureStream, payment_stream
 
 
+def _folds(spark: SparkSession, data_dir: str, settings: Settings = Settings()) -> Payments:
+    return labelled_payments(spark, data_dir).transform(train_and_validation, settings.split)
+
+
 def _derived(payments: DataFrame, *steps: Callable[[DataFrame], dict[str, Column]]) -> DataFrame:
     return payments.select(KEY, *(column.alias(name) for step in steps for name, column in step(payments).items()))
 
@@ -29,7 +34,7 @@ def email_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def device_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each payment's operating system and device brand."""
-    return _derived(labelled_payments(spark, data_dir), derived.device_features)
+    return _derived(labelled_payments(spark, data_dir).joined(), derived.device_features)
 
 
 def match_flags(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,19 +63,20 @@ def impute_and_narrow(spark: SparkSession, data_dir: str, output: str | None = N
     The chosen types are kept in ``output``, and a later batch for the same folder reuses them.
     """
     output = output or new_folder(spark, "filled")
-    payments = labelled_payments(spark, data_dir, many_passes=True)
+    payments = labelled_payments(spark, data_dir)
     model = NarrowingModel.load(spark, f"{output}/types.json")
     if model is None:
-        model = Narrower().fit(payments)
+        model = Narrower().fit(payments.joined(many_passes=True))
         model.save(spark, f"{output}/types.json")
-    return sentinel_profile(write_table(model.transform(payments), output, "payments.parquet"))
+    filled = model.transform(payments.transform(spread, KEY).joined())
+    return sentinel_profile(write_table(filled, output, "payments.parquet"))
 
 
 def frequency_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each payment's values of seven many-valued columns occur in the train fold."""
     columns = FeatureSettings().frequency_columns
-    folds = train_and_validation(labelled_payments(spark, data_dir, many_passes=True).select(KEY, TIME, *columns))
-    return FrequencyEncoder(columns).fit(fold_rows(folds, TRAIN)).transform(folds).drop(TIME, *columns)
+    folds = _folds(spark, data_dir).joined().select(KEY, FOLD, *columns)
+    return FrequencyEncoder(columns).fit(fold_rows(folds, TRAIN)).transform(folds).drop(*columns)
 
 
 def card_amount_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,22 +88,23 @@ def card_amount_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return statistics.transform(folds).drop(*inputs)
 
 
-def _codes(payments: DataFrame, columns: Sequence[str]) -> DataFrame:
-    folds = train_and_validation(payments.selectExpr(KEY, TIME, *columns))
+def _codes(folds: DataFrame, columns: Sequence[str]) -> DataFrame:
+    folds = folds.selectExpr(KEY, FOLD, *columns)
     encoded = OrdinalEncoder(columns).fit(fold_rows(folds, TRAIN)).transform(folds)
     return encoded.selectExpr(KEY, FOLD, f"array({', '.join(columns)}) AS codes")
 
 
 def ordinal_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each payment's text columns as positions in the train fold's sorted vocabularies."""
-    payments = labelled_payments(spark, data_dir, many_passes=True)
-    return _codes(payments, text_columns(payments))
+    folds = _folds(spark, data_dir).joined()
+    return _codes(folds, text_columns(folds, exclude=[FOLD]))
 
 
 def id_code_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each payment's numeric identity codes, treated as unordered categories and coded in text order."""
-    payments = labelled_payments(spark, data_dir, many_passes=True).selectExpr(KEY, TIME, *derived.ID_CODE_COLUMNS)
-    return _codes(payments.withColumns(derived.codes_as_categories(payments)), derived.ID_CODE_COLUMNS)
+    folds = _folds(spark, data_dir)
+    spelled = folds.identity.withColumns(derived.codes_as_categories(folds.identity))
+    return _codes(Payments(folds.transactions, spelled).joined(), derived.ID_CODE_COLUMNS)
 
 
 def redundant_column_filter(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,14 +115,14 @@ def redundant_column_filter(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def select_features(spark: SparkSession, data_dir: str, settings: Settings = Settings()) -> DataFrame:
     """The columns of the feature matrix, in order."""
-    folds = train_and_validation(labelled_payments(spark, data_dir, many_passes=True), settings.split)
-    names = FeaturePipeline(settings.features).feature_names(fold_rows(folds, TRAIN))
+    train = _folds(spark, data_dir, settings).transform(fold_rows, TRAIN)
+    names = FeaturePipeline(settings.features).feature_names(train)
     return local_frame(spark, enumerate(names), "feature_position int, feature string")
 
 
-def _fitted(spark: SparkSession, data_dir: str, settings: Settings) -> tuple[FeatureModel, DataFrame]:
-    folds = train_and_validation(labelled_payments(spark, data_dir, many_passes=True), settings.split)
-    return FeaturePipeline(settings.features).fit(fold_rows(folds, TRAIN)), folds
+def _fitted(spark: SparkSession, data_dir: str, settings: Settings) -> tuple[FeatureModel, Payments]:
+    folds = _folds(spark, data_dir, settings)
+    return FeaturePipeline(settings.features).learn(folds.transform(fold_rows, TRAIN)), folds
 
 
 def build_feature_matrix(
@@ -124,14 +131,14 @@ def build_feature_matrix(
     """The numeric features of both folds. The state, learned from the train fold alone, is saved for reuse."""
     model, folds = _fitted(spark, data_dir, settings)
     model.save(output or new_folder(spark, "feature-state"))
-    return model.transform(folds)
+    return model.matrix(folds, [KEY, FOLD, LABEL])
 
 
 def audit_features(spark: SparkSession, data_dir: str, settings: Settings = Settings()) -> DataFrame:
     """Check the built matrix for gaps, a leaked id or label, and undeclared or lost columns."""
     model, folds = _fitted(spark, data_dir, settings)
     declared = selection.declared_features(settings.features)
-    return selection.audit_features(model.transform(folds), model.names, declared)
+    return selection.audit_features(model.matrix(folds), model.names, declared)
 
 
 def stream_features(

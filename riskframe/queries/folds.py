@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from riskframe.operators import sampling, splits
 from riskframe.operators.ordering import with_row_number
+from riskframe.plans.sample import write_scoring_sample
 from riskframe.schema import AMOUNT, FOLD, KEY, LABEL, TIME, TRAIN, VALIDATION
 from riskframe.session import concurrently
 from riskframe.settings import SplitSettings
-from riskframe.sources.storage import new_folder, write_table
+from riskframe.sources.storage import new_folder
 from riskframe.sources.tables import labelled_payments, read_table
 
 
@@ -30,8 +31,10 @@ def fold_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fold_digest(spark: SparkSession, data_dir: str) -> DataFrame:
     """A fingerprint of everything in the train fold and in the validation fold."""
-    folds = splits.train_and_validation(labelled_payments(spark, data_dir, many_passes=True))
-    return splits.content_digest(folds, [FOLD])
+    payments = labelled_payments(spark, data_dir)
+    own_values = splits.row_hash(payments.transactions.columns).alias("transaction")
+    hashed = payments.transform(lambda rows: splits.train_and_validation(rows).select(KEY, FOLD, own_values))
+    return splits.content_digest(hashed.joined(), [FOLD])
 
 
 def stratified_split(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
@@ -73,7 +76,5 @@ def build_scoring_sample(
     spark: SparkSession, data_dir: str, size: int = 5000, seed: int = 42, output: str | None = None
 ) -> DataFrame:
     """Write a class-preserving sample of whole validation rows, and show some of its columns."""
-    folds = splits.train_and_validation(labelled_payments(spark, data_dir, many_passes=True))
-    sample = sampling.stratified_sample(splits.fold_rows(folds, VALIDATION).drop(FOLD), size, seed)
-    stored = write_table(sample, output or new_folder(spark, "sample"), "scoring_sample.parquet")
+    stored = write_scoring_sample(labelled_payments(spark, data_dir), output or new_folder(spark, "sample"), size, seed)
     return stored.selectExpr("int(sample_position) AS sample_position", KEY, LABEL, TIME, AMOUNT, "DeviceType")

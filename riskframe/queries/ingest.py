@@ -10,7 +10,7 @@ from riskframe.functions.payments import filled_count
 from riskframe.operators import joins, validation
 from riskframe.plans.preparation import prepare
 from riskframe.schema import AMOUNT, DEVICE_COLUMNS, IDENTITY_COLUMNS, KEY, LABEL, TIME
-from riskframe.session import leaves_cores_idle
+from riskframe.session import spread
 from riskframe.sources.deliveries import LINES_SCHEMA, Delivery, data_lines
 from riskframe.sources.storage import new_folder
 from riskframe.sources.tables import read_table, table_path
@@ -44,10 +44,7 @@ def validate_unique_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 def csv_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """The narrowest type in which each delivered column can be stored without losing a value."""
     delivery = Delivery.from_table(read_table(spark, data_dir, "raw_lines"))
-    records = delivery.records
-    if leaves_cores_idle(delivery.lines):
-        records = records.repartition(spark.sparkContext.defaultParallelism)
-    return validation.column_types(records, delivery.headers)
+    return validation.column_types(spread(delivery.records), delivery.headers)
 
 
 def join_identity(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,34 +19,38 @@ def _transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "train_transaction")
 
 
+def _for_many_passes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return labelled_payments(spark, data_dir).joined(many_passes=True)
+
+
 def _complete_cases(spark: SparkSession, data_dir: str) -> CompleteCases:
-    return CompleteCases.of(labelled_payments(spark, data_dir, many_passes=True))
+    return CompleteCases.of(_for_many_passes(spark, data_dir))
 
 
 def exploratory_report(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write all 18 tables of the exploratory analysis, and list their sizes."""
-    payments = labelled_payments(spark, data_dir, many_passes=True)
+    payments = _for_many_passes(spark, data_dir)
     return exploration.write_exploratory_report(payments, output or new_folder(spark, "exploration"))
 
 
 def missing_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """All columns, ranked by their share of missing values."""
-    return profiling.missing_profile(labelled_payments(spark, data_dir, many_passes=True))
+    return profiling.missing_profile(_for_many_passes(spark, data_dir))
 
 
 def missing_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which of the 50 emptiest columns are missing together, and how often."""
-    return profiling.missing_patterns(labelled_payments(spark, data_dir, many_passes=True))
+    return profiling.missing_patterns(_for_many_passes(spark, data_dir))
 
 
 def class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """How rare fraud is, and how often each class comes with identity values."""
-    return profiling.class_balance(labelled_payments(spark, data_dir))
+    return profiling.class_balance(labelled_payments(spark, data_dir).joined())
 
 
 def approx_trim_limits(spark: SparkSession, data_dir: str) -> DataFrame:
     """A sketched 99th percentile of every numeric column, with the number of values below it."""
-    payments = labelled_payments(spark, data_dir, many_passes=True)
+    payments = _for_many_passes(spark, data_dir)
     return profiling.approx_trim_limits(payments, numeric_columns(payments, exclude=[KEY, LABEL]))
 
 
@@ -55,7 +59,7 @@ def column_catalog(spark: SparkSession, data_dir: str, model_name: str = DEFAULT
     versions, trees = read_registry(spark, data_dir)
     served = served_versions(versions.where(F.col("model_name") == model_name))
     importances = split_counts(trees.join(served, "model_id", "left_semi"))
-    return profiling.column_catalog(labelled_payments(spark, data_dir, many_passes=True), importances)
+    return profiling.column_catalog(_for_many_passes(spark, data_dir), importances)
 
 
 def histogram_by_label(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,12 +74,12 @@ def trimmed_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten most frequent devices and mail domains, with their fraud mix."""
-    return exploration.top_devices_and_domains(labelled_payments(spark, data_dir))
+    return exploration.top_devices_and_domains(labelled_payments(spark, data_dir).joined())
 
 
 def rate_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fraud rate by product, card network, card type and device type, without rare values."""
-    return exploration.category_rates(labelled_payments(spark, data_dir))
+    return exploration.category_rates(labelled_payments(spark, data_dir).joined())
 
 
 def riskiest_domains(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,7 +89,7 @@ def riskiest_domains(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rate_by_os_family(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fraud rate by operating-system family."""
-    return rates.rate_by_os_family(labelled_payments(spark, data_dir))
+    return rates.rate_by_os_family(labelled_payments(spark, data_dir).joined())
 
 
 def rate_by_time(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,13 +19,17 @@ from riskframe.streaming.io import read_stream
 from riskframe.streaming.service import ScoringService, rehearse_switch
 
 
+def _raw_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return new_payments(spark, data_dir).joined()
+
+
 def _served(spark: SparkSession, data_dir: str, name: str | None = None) -> ModelSet:
     return ModelSet.served(*read_registry(spark, data_dir), name)
 
 
 def _service(spark: SparkSession, data_dir: str, output: str | None) -> ScoringService:
     folder = output or new_folder(spark, "service")
-    return ScoringService(new_payments(spark, data_dir), *read_registry(spark, data_dir), folder)
+    return ScoringService(_raw_rows(spark, data_dir), *read_registry(spark, data_dir), folder)
 
 
 def _serve_log(spark: SparkSession, data_dir: str, output: str | None) -> ScoringService:
@@ -37,13 +41,13 @@ def _serve_log(spark: SparkSession, data_dir: str, output: str | None) -> Scorin
 def score_and_decide(spark: SparkSession, data_dir: str, model_name: str = DEFAULT_MODEL) -> DataFrame:
     """Every new payment's probability and decision under one served model; no rows if it cannot score."""
     models = _served(spark, data_dir, model_name)
-    payments = new_payments(spark, data_dir).where(F.lit(models.available(model_name) is not None))
+    payments = _raw_rows(spark, data_dir).where(F.lit(models.available(model_name) is not None))
     return scoring.score_payments(payments, models).select(KEY, "model_version", *DECISION_COLUMNS)
 
 
 def score_across_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every new payment's decision under every served model; a model that fails to load gives error rows."""
-    return scoring.score_payments(new_payments(spark, data_dir), _served(spark, data_dir))
+    return scoring.score_payments(_raw_rows(spark, data_dir), _served(spark, data_dir))
 
 
 def lookup_requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,7 +72,7 @@ def transaction_page(spark: SparkSession, data_dir: str, offset: int = 400, limi
 def what_if_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each call with overrides: the probability before and after them, or why the call fails."""
     calls = read_table(spark, data_dir, "score_requests").dropna(subset="overrides")
-    answers = scoring.answer_calls(calls, new_payments(spark, data_dir), _served(spark, data_dir))
+    answers = scoring.answer_calls(calls, _raw_rows(spark, data_dir), _served(spark, data_dir))
     return answers.select("call_id", "status", "n_overrides", "base_probability", "probability")
 
 
@@ -77,12 +81,12 @@ def explain_predictions(
 ) -> DataFrame:
     """The features with the largest exact Shapley contributions to every new payment's score."""
     models = _served(spark, data_dir, model_name)
-    return scoring.explain_payments(new_payments(spark, data_dir), models, model_name, top)
+    return scoring.explain_payments(_raw_rows(spark, data_dir), models, model_name, top)
 
 
 def global_attribution(spark: SparkSession, data_dir: str, model_name: str = DEFAULT_MODEL) -> DataFrame:
     """The served model's features by their mean absolute Shapley contribution over all new payments."""
-    return scoring.global_attribution(new_payments(spark, data_dir), _served(spark, data_dir, model_name), model_name)
+    return scoring.global_attribution(_raw_rows(spark, data_dir), _served(spark, data_dir, model_name), model_name)
 
 
 def serve_request_stream(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -67,7 +67,7 @@ def leaves(payments: str, models: str) -> str:
         SELECT model_id, tree_no, unnest(range(len(nodes))) AS node, unnest(nodes, recursive := true)
         FROM model_trees SEMI JOIN {models} USING (model_id)),
     inputs AS MATERIALIZED (
-        SELECT TransactionID, column_name AS feature, coalesce(x, -999) AS number, NULL AS text
+        SELECT TransactionID, column_name AS feature, coalesce(x, -999) AS number, NULL::VARCHAR AS text
         FROM {cells("derived", "TransactionID", numbers)} WHERE column_name IN (SELECT feature FROM tree_nodes)
         UNION ALL SELECT TransactionID, column_name, NULL, coalesce(x, 'missing')
         FROM {cells("derived", "TransactionID", RAW_TEXTS, "VARCHAR")}),

@@ -29,12 +29,8 @@ QUICK_STOPPED = QUICK.changed(stopping={"enabled": True})
 QUICK_STUDY = QUICK.changed(model={"trees": 6})
 
 
-def _payments(spark: SparkSession, data_dir: str) -> DataFrame:
-    return labelled_payments(spark, data_dir, many_passes=True)
-
-
 def _matrix(spark: SparkSession, data_dir: str, settings: Settings) -> FoldMatrix:
-    return FoldMatrix.of_payments(_payments(spark, data_dir), settings)
+    return FoldMatrix.of_payments(labelled_payments(spark, data_dir), settings)
 
 
 def _project(spark: SparkSession, output: str | None) -> Project:
@@ -97,33 +93,33 @@ def train_and_register(
     """The whole training run, ending with an offer to a written copy of the registry."""
     earlier = read_table(spark, data_dir, "runs"), read_table(spark, data_dir, "model_versions")
     project = Project(spark, output or new_folder(spark, "project"), *earlier)
-    return training.train_and_register(_payments(spark, data_dir), project, settings)
+    return training.train_and_register(labelled_payments(spark, data_dir), project, settings)
 
 
 def tune_hyperparameters(
     spark: SparkSession, data_dir: str, settings: Settings = QUICK_STUDY, output: str | None = None
 ) -> DataFrame:
     """The trials of a search for the best validation AUC, after which the final model is trained."""
-    return tuning.tune(_payments(spark, data_dir), _project(spark, output), settings)
+    return tuning.tune(labelled_payments(spark, data_dir), _project(spark, output), settings)
 
 
 def feature_ablation(
     spark: SparkSession, data_dir: str, settings: Settings = QUICK_STUDY, output: str | None = None
 ) -> DataFrame:
     """What each feature group is worth, over three seeds. ``split.max_train_rows`` caps the train fold."""
-    return ablation.feature_ablation(_payments(spark, data_dir), _project(spark, output), settings)
+    return ablation.feature_ablation(labelled_payments(spark, data_dir), _project(spark, output), settings)
 
 
 def compare_model_families(
     spark: SparkSession, data_dir: str, settings: Settings = QUICK, output: str | None = None
 ) -> DataFrame:
     """Two boosted models, a forest and their mean, ranked on the same folds."""
-    return studies.compare_model_families(_payments(spark, data_dir), _project(spark, output), settings)
+    return studies.compare_model_families(labelled_payments(spark, data_dir), _project(spark, output), settings)
 
 
 def learning_curve(spark: SparkSession, data_dir: str, settings: Settings = QUICK_STUDY) -> DataFrame:
     """Average precision after training on growing shares of the train fold."""
-    return studies.learning_curve(_payments(spark, data_dir), settings)
+    return studies.learning_curve(labelled_payments(spark, data_dir), settings)
 
 
 def importance_stability(
@@ -135,14 +131,14 @@ def importance_stability(
 
 def split_strategy_gap(spark: SparkSession, data_dir: str, settings: Settings = QUICK) -> DataFrame:
     """How much a random split flatters the model compared with a split by time."""
-    return studies.split_strategy_gap(_payments(spark, data_dir), settings)
+    return studies.split_strategy_gap(labelled_payments(spark, data_dir), settings)
 
 
 def cross_validated_metrics(
     spark: SparkSession, data_dir: str, settings: Settings = QUICK_STUDY, folds: int = 3
 ) -> DataFrame:
     """AUC and average precision on each stratified fold, with everything refitted on the others."""
-    return studies.cross_validate(_payments(spark, data_dir), settings, folds)
+    return studies.cross_validate(labelled_payments(spark, data_dir), settings, folds)
 
 
 def adversarial_drift(

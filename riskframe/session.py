@@ -21,6 +21,9 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A batch of 434 columns has to stay in the CPU cache while Spark turns it into rows.
     "spark.sql.parquet.columnarReaderBatchSize": "512",
+    # The JVM never compiles a longer method, and equal column slices should share their compiled code.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    "spark.sql.codegen.useIdInClassName": "false",
     "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
@@ -38,9 +41,13 @@ def parallelism(spark: SparkSession) -> int:
     return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
-def leaves_cores_idle(scan: DataFrame) -> bool:
-    """Whether a scan is so small that it has fewer partitions than the cluster has cores."""
-    return scan.rdd.getNumPartitions() < scan.sparkSession.sparkContext.defaultParallelism
+def spread(scan: DataFrame, *keys: str) -> DataFrame:
+    """Deal a scan out to all cores if it has fewer partitions than that, ahead of costly work on each row.
+
+    Only small inputs qualify, so a large table is never shuffled for this.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores, *keys) if scan.select().rdd.getNumPartitions() < cores else scan
 
 
 def map_concurrently(spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:

@@ -203,19 +203,23 @@ def merged(section: Section, changes: Mapping[str, Any]) -> Section:
     return replace(section, **values)
 
 
-def load_settings(toml_file: str | None = None, overrides: Iterable[str] = ()) -> Settings:
-    """The defaults, then a TOML file, then overrides such as ``model.trees=200``."""
-    settings = Settings()
+def parse_assignment(assignment: str) -> tuple[str, Any]:
+    """The name and value of ``name=value``. The value is read as JSON if it is JSON, and as text otherwise."""
+    name, equals, text = assignment.partition("=")
+    _require(bool(equals), f"{assignment!r} is not of the form name=value")
+    try:
+        return name, json.loads(text)
+    except json.JSONDecodeError:
+        return name, text
+
+
+def load_settings(toml_file: str | None = None, overrides: Iterable[str] = (), base: Settings = Settings()) -> Settings:
+    """The ``base`` settings, then a TOML file, then overrides such as ``model.trees=200``."""
+    settings = base
     if toml_file:
         with open(toml_file, "rb") as file:
             settings = merged(settings, tomllib.load(file))
-    for override in overrides:
-        path, equals, text = override.partition("=")
-        _require(bool(equals), f"override {override!r} is not of the form name=value")
-        try:
-            change = json.loads(text)
-        except json.JSONDecodeError:
-            change = text
+    for path, change in map(parse_assignment, overrides):
         for name in reversed(path.split(".")):
             change = {name: change}
         settings = merged(settings, change)

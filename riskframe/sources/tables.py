@@ -2,9 +2,45 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from dataclasses import dataclass
+from typing import Any
+
 from pyspark.sql import DataFrame, SparkSession
 
 from riskframe.operators.joins import join_identity, one_per_key, prunable
+from riskframe.sources.deliveries import DATASETS
+
+
+@dataclass(frozen=True)
+class Payments:
+    """Transactions and their identity table, which has one row per id.
+
+    The two are kept apart so that a job can split, filter or slim down the wide side before it joins, or not
+    join at all. Rows that are joined already go in as ``transactions`` alone.
+    """
+
+    transactions: DataFrame
+    identity: DataFrame | None = None
+
+    @property
+    def spark(self) -> SparkSession:
+        """The session of both tables."""
+        return self.transactions.sparkSession
+
+    def transform(self, step: Callable[..., DataFrame], *arguments: Any) -> Payments:
+        """Apply ``step(transactions, *arguments)``."""
+        return Payments(step(self.transactions, *arguments), self.identity)
+
+    def joined(self, many_passes: bool = False) -> DataFrame:
+        """Raw rows: every transaction followed by its identity columns.
+
+        ``many_passes`` suits jobs that read the result several times with different columns: the passes that
+        need no identity column then skip the join.
+        """
+        if self.identity is None:
+            return self.transactions
+        return join_identity(self.transactions, prunable(self.identity) if many_passes else self.identity)
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -13,28 +49,23 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One input table."""
-    return spark.read.parquet(table_path(data_dir, name))
-
+    """One input table. A table made by ``prepare`` comes without the ``file_name`` it is partitioned by."""
+    table = spark.read.parquet(table_path(data_dir, name))
+    return table.drop("file_name") if name in DATASETS and "file_name" in table.columns else table
 
-def labelled_payments(spark: SparkSession, data_dir: str, many_passes: bool = False) -> DataFrame:
-    """The labelled payments with their identity columns; repeated rows are kept.
 
-    ``many_passes`` suits jobs that read the result several times with different columns: the passes that
-    need no identity column then skip the join.
-    """
-    identity = read_table(spark, data_dir, "train_identity")
-    transactions = read_table(spark, data_dir, "train_transaction")
-    return join_identity(transactions, prunable(identity) if many_passes else identity)
+def labelled_payments(spark: SparkSession, data_dir: str) -> Payments:
+    """The payments with a fraud label; repeated rows are kept."""
+    return Payments(read_table(spark, data_dir, "train_transaction"), read_table(spark, data_dir, "train_identity"))
 
 
-def new_payments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The payments to be scored with their identity columns, one row per id.
+def new_payments(spark: SparkSession, data_dir: str) -> Payments:
+    """The payments to be scored, one row per id.
 
     Dropping repeats and joining use the same key, so each side is shuffled once.
     """
     transactions = one_per_key(read_table(spark, data_dir, "test_transaction"))
-    return join_identity(transactions, one_per_key(read_table(spark, data_dir, "test_identity")))
+    return Payments(transactions, one_per_key(read_table(spark, data_dir, "test_identity")))
 
 
 def read_registry(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
