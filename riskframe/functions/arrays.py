@@ -11,9 +11,9 @@ import pyarrow as pa
 
 
 def to_matrix(lists: pa.Array) -> np.ndarray:
-    """A matrix with one row per list; null entries become NaN."""
-    flat = lists.flatten().to_numpy(zero_copy_only=False)
-    return flat.reshape(len(lists), len(flat) // max(len(lists), 1))
+    """A matrix with one row per list that is not null; null entries become NaN."""
+    flat, rows = lists.flatten().to_numpy(zero_copy_only=False), len(lists) - lists.null_count
+    return flat.reshape(rows, len(flat) // max(rows, 1))
 
 
 def to_lists(matrix: np.ndarray) -> pa.ListArray:

@@ -25,8 +25,10 @@ def text(value: str) -> str:
     return f"CAST(X'{value.encode().hex()}' AS STRING)"
 
 
-def number(value: float) -> str:
+def number(value: float | None) -> str:
     """A double constant that keeps every bit of ``value``."""
+    if value is None:
+        return "CAST(NULL AS DOUBLE)"
     return f"{float(value)!r}D" if math.isfinite(value) else f"CAST('{float(value)}' AS DOUBLE)"
 
 
@@ -40,7 +42,7 @@ def texts(values: Iterable[str]) -> str:
     return f"CAST({array(map(text, values))} AS ARRAY<STRING>)"
 
 
-def numbers(values: Iterable[float]) -> str:
+def numbers(values: Iterable[float | None]) -> str:
     """A constant array of doubles."""
     return array(map(number, values))
 

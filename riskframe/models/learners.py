@@ -11,13 +11,13 @@ from pyspark.ml.classification import (
     RandomForestClassificationModel,
     RandomForestClassifier,
 )
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskframe.functions import sqltext
 from riskframe.models.ensemble import Ensemble
-from riskframe.models.matrix import FoldMatrix
+from riskframe.models.matrix import FoldMatrix, feature_array
 from riskframe.operators.experiments import best_iteration
 from riskframe.operators.ranking import rank_metrics
 from riskframe.operators.sampling import stratified_cap, uniform_sample
@@ -53,7 +53,7 @@ class FittedTrees:
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Replace ``features`` by ``score``, the fraud probability."""
-        predicted = self.model.transform(rows.withColumn("features", array_to_vector("features")))
+        predicted = self.model.transform(rows)
         others = [name for name in rows.columns if name != "features"]
         return predicted.select(*others, vector_to_array("probability")[1].alias("score"))
 
@@ -108,7 +108,7 @@ def fit_rows(
     examples = rows.select(
         F.col("label").cast("double").alias("label", metadata=_TWO_CLASSES),
         F.when(F.col("label") == 1, weights[1]).otherwise(weights[0]).alias("weight"),
-        array_to_vector("features").alias("features"),
+        "features",
     )
     return FittedTrees(learner.fit(examples), names)
 
@@ -121,7 +121,7 @@ def fit_trees(matrix: FoldMatrix, settings: ModelSettings) -> FittedTrees:
     return fit_rows(matrix.train, matrix.names, settings, weights)
 
 
-def round_metrics(model: Ensemble, rows: DataFrame, inputs: str = "features") -> DataFrame:
+def round_metrics(model: Ensemble, rows: DataFrame, inputs: Column | str) -> DataFrame:
     """Exact AUC and average precision per ``fold`` after each boosting round, from one pass through the trees."""
     # Every row is about to become one row per round, so the work is spread evenly first.
     staged = checkpoint(rows.select(FOLD, "label", model.round_scores(inputs).alias("scores")).hint("rebalance"))
@@ -152,7 +152,7 @@ def fit_with_early_stopping(
         if 2 * rounds >= settings.trees:
             rounds = settings.trees
         model = fit_trees(matrix, replace(settings, trees=rounds)).export(spark)
-        measured = round_metrics(model, train.unionByName(validation))
+        measured = round_metrics(model, train.unionByName(validation), feature_array())
         history = local_frame(spark, measured.collect(), measured.schema)
         curve = history.where(F.col(FOLD) == VALIDATION).selectExpr("round_no AS step", f"{stopping.metric} AS value")
         outcome = best_iteration(curve, stopping.patience, by=[]).first()

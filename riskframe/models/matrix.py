@@ -5,9 +5,10 @@ from __future__ import annotations
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
-from itertools import groupby
 
-from pyspark.sql import DataFrame
+from pyspark.ml.feature import VectorSlicer
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskframe.features.pipeline import FeatureModel, FeaturePipeline
@@ -27,7 +28,7 @@ SMALL_FOLD_PARTITIONS = 8
 
 @dataclass(frozen=True)
 class FoldMatrix:
-    """``rows`` holds the id, ``fold``, ``label``, the report's segment columns and ``features``."""
+    """``rows`` holds the id, ``fold``, ``label``, the report's segment columns and a ``features`` vector."""
 
     rows: DataFrame
     feature_model: FeatureModel
@@ -57,7 +58,8 @@ class FoldMatrix:
         segments = [name for name in settings.evaluation.segment_columns if name in feature_model.input_types]
         rows = feature_model.matrix(folds, [KEY, FOLD, LABEL, *segments]).withColumnRenamed(LABEL, "label")
         rows = rows.repartition(partitions, KEY) if by_id else rows.repartition(partitions)
-        rows = checkpoint(rows.sortWithinPartitions(KEY, "label", "features"))
+        rows = rows.sortWithinPartitions(KEY, "label", "features")
+        rows = checkpoint(rows.withColumn("features", array_to_vector("features")))
         return cls(rows, feature_model, feature_model.names, {(fold, label): n for fold, label, n, _ in classes})
 
     def size(self, fold: str, label: int | None = None) -> int:
@@ -77,6 +79,11 @@ class FoldMatrix:
     def only(self, names: Sequence[str]) -> FoldMatrix:
         """The same rows with a subset of the features."""
         slots = [self.names.index(name) for name in names]
-        runs = [[slot for _, slot in run] for _, run in groupby(enumerate(slots), lambda pair: pair[1] - pair[0])]
-        slices = ", ".join(f"slice(features, {run[0] + 1}, {len(run)})" for run in runs)
-        return replace(self, rows=self.rows.withColumn("features", F.expr(f"concat({slices})")), names=names)
+        slicer = VectorSlicer(inputCol="all_features", outputCol="features", indices=slots)
+        rows = slicer.transform(self.rows.withColumnRenamed("features", "all_features")).drop("all_features")
+        return replace(self, rows=rows, names=names)
+
+
+def feature_array() -> Column:
+    """A fold matrix's ``features`` as the array that an ``Ensemble`` reads."""
+    return vector_to_array("features", "float32")

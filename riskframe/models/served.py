@@ -8,6 +8,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,6 +16,7 @@ from riskframe.functions import payments, sqltext
 from riskframe.functions.arrays import to_lists
 from riskframe.functions.sqltext import ident
 from riskframe.models.ensemble import MAX_NODES, Ensemble, on_batches
+from riskframe.operators.overrides import apply_overrides
 from riskframe.operators.promotion import served_versions
 from riskframe.operators.thresholds import DEFAULT_THRESHOLD
 from riskframe.schema import AMOUNT, DEVICE_COLUMNS, MISSING_NUMBER, MISSING_TEXT, TIME
@@ -87,32 +89,48 @@ class ModelSet:
         """The model of that name, if it can score."""
         return next((model for model in self.models if model.name == name and model.ensemble), None)
 
-    @property
-    def raw_columns(self) -> list[str]:
-        """The raw columns that scoring reads."""
-        return sorted({raw for name in self.features for raw in DERIVED_INPUTS.get(name, (name,))})
-
     def text_input(self, name: str) -> str:
         """SQL for a text feature as the trees read it."""
         return f"coalesce({ident(name)}, {sqltext.text(MISSING_TEXT)})"
 
-    def with_inputs(self, raw: DataFrame, name: str = "inputs") -> DataFrame:
-        """Add the array that the models read."""
+    def with_inputs(self, raw: DataFrame) -> DataFrame:
+        """Add ``inputs``, the array that the models read."""
+        inputs = f"CAST({sqltext.array(map(self._input, self.features))} AS ARRAY<DOUBLE>) AS inputs"
+        return self._with_derived(raw).selectExpr("*", inputs)
+
+    def with_overridden_inputs(self, rows: DataFrame) -> DataFrame:
+        """Add ``overridden_inputs``: ``inputs`` after the maps of ``parse_overrides``.
+
+        ``rows`` also need the ``derived_from`` columns, so that derived features can follow the overrides.
+        """
+        rows = self._with_derived(apply_overrides(rows, self.derived_from))
+        name = f"{sqltext.texts(self.features)}[slot]"
+        known = sqltext.array(sqltext.texts(self.categories.get(feature, ())) for feature in self.features)
+        code = f"double(array_position(CAST({known} AS ARRAY<ARRAY<STRING>>)[slot], text_overrides[{name}]))"
+        replaced = f"coalesce(number_overrides[{name}], {code}, stored)"
+        for slot, feature in enumerate(self.features):
+            if feature in DERIVED_INPUTS:
+                replaced = f"IF(slot = {slot}, {self._input(feature)}, {replaced})"
+        patched = f"IF(n_overrides > 0, transform(inputs, (stored, slot) -> {replaced}), inputs)"
+        return rows.selectExpr("*", f"{patched} AS overridden_inputs")
+
+    @property
+    def derived_from(self) -> list[str]:
+        """The raw columns behind the derived features that the models use."""
+        return [raw for name in self.features for raw in DERIVED_INPUTS.get(name, ())]
+
+    def _with_derived(self, raw: DataFrame) -> DataFrame:
         derived = {
             "hour_of_day": payments.cycle_step(F.col(TIME), "hour_of_day"),
             "is_round_amount": payments.is_round_amount(F.col(AMOUNT)),
             "has_identity": payments.any_filled(DEVICE_COLUMNS),
         }
+        return raw.withColumns({feature: derived[feature] for feature in derived if feature in self.features})
 
-        def packed(feature: str) -> str:
-            if feature not in self.categories:
-                return f"coalesce(double({ident(feature)}), {MISSING_NUMBER}D)"
-            known = sqltext.array(map(sqltext.text, self.categories[feature]))
-            return f"double(array_position({known}, {self.text_input(feature)}))"
-
-        extended = raw.withColumns({feature: derived[feature] for feature in derived if feature in self.features})
-        inputs = f"CAST({sqltext.array(map(packed, self.features))} AS ARRAY<DOUBLE>) AS {ident(name)}"
-        return extended.selectExpr("*", inputs)
+    def _input(self, feature: str) -> str:
+        if feature in self.categories:
+            return f"double(array_position({sqltext.texts(self.categories[feature])}, {self.text_input(feature)}))"
+        return f"coalesce(double({ident(feature)}), {MISSING_NUMBER}D)"
 
     def fact(self, attribute: str, sql_type: str, index: Column) -> Column:
         """An attribute of the model at a zero-based ``index``; null for any other index."""
@@ -135,12 +153,12 @@ class ModelSet:
         """Each row's probability under the model at its own ``index``; null where the index is null."""
 
         def score(batch: np.ndarray, indices: pa.Array) -> pa.Array:
-            chosen = indices.fill_null(-1).to_numpy()
-            result = np.full(len(chosen), np.nan)
+            chosen = indices.drop_null().to_numpy()
+            scores = np.full(len(chosen), np.nan)
             for position, model in enumerate(self.models):
                 rows = np.flatnonzero(chosen == position)
                 if model.ensemble and len(rows):
-                    result[rows] = model.ensemble.link(model.ensemble.margins(batch.take(rows, axis=1)))
-            return pa.array(result, mask=np.isnan(result))
+                    scores[rows] = model.ensemble.link(model.ensemble.margins(batch.take(rows, axis=1)))
+            return pc.replace_with_mask(pa.nulls(len(indices), pa.float64()), indices.is_valid(), scores)
 
-        return on_batches(score, "double", inputs, index)
+        return on_batches(score, "double", F.when(index.isNotNull(), F.col(inputs)), index)

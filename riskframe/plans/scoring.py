@@ -6,14 +6,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskframe.functions import sqltext
-from riskframe.functions.sqltext import ident
 from riskframe.models import shapley
 from riskframe.models.served import DEFAULT_MODEL, ModelSet
 from riskframe.operators.joins import one_per_key, only_ids, salted_left_join
 from riskframe.operators.ordering import order_statistic
-from riskframe.operators.overrides import apply_overrides, parse_overrides
+from riskframe.operators.overrides import parse_overrides
 from riskframe.operators.thresholds import DECISION_COLUMNS, decide
 from riskframe.schema import AMOUNT, KEY, LABEL, numeric_columns, text_columns
+from riskframe.session import parallelism
 from riskframe.sources.storage import checkpoint, local_frame
 
 CALLS_SCHEMA = (
@@ -29,6 +29,8 @@ EXPLANATION_SCHEMA = (
 )
 ATTRIBUTION_SCHEMA = "feature string, n_rows bigint, mean_abs_contribution double, mean_contribution double, place int"
 
+MIN_HOT_CALLS = 5000
+
 
 def score_payments(payments: DataFrame, models: ModelSet) -> DataFrame:
     """Every payment's decision under every model, each at its own threshold.
@@ -55,8 +57,10 @@ def look_up(calls: DataFrame, payments: DataFrame) -> DataFrame:
     shuffle. An id that draws a large share of the calls is salted.
     """
     demand = checkpoint(calls.dropna(subset=KEY).groupBy(KEY).agg(F.count("*").alias("n_rows")))
-    wanted = only_ids(payments, demand, at_most=demand.count()).withColumn("is_found", F.lit(True))
-    found = salted_left_join(calls, wanted, [KEY], demand, spread_by=["call_id"])
+    n_ids, n_calls = demand.selectExpr("count(*)", "coalesce(sum(n_rows), 0)").first()
+    wanted = only_ids(payments, demand, at_most=n_ids).withColumn("is_found", F.lit(True))
+    fair_share = max(n_calls // (4 * parallelism(calls.sparkSession)), MIN_HOT_CALLS)
+    found = salted_left_join(calls, wanted, [KEY], demand, spread_by=["call_id"], rows_per_task=fair_share)
     return found.withColumn("is_found", F.col("is_found").isNotNull())
 
 
@@ -67,7 +71,8 @@ def answer_calls(calls: DataFrame, payments: DataFrame, models: ModelSet) -> Dat
     is the score without the overrides; it is only computed if it is selected.
     """
     asked = parse_overrides(calls, numeric_columns(payments), text_columns(payments))
-    rows = look_up(asked, payments.selectExpr(KEY, *map(ident, models.raw_columns)))
+    # A payment is packed once, before the join; a call only patches the slots that it overrides.
+    rows = look_up(asked, models.with_inputs(payments).select(KEY, "inputs", *models.derived_from))
 
     name = f"coalesce(model_name, '{DEFAULT_MODEL}')"
     served = sqltext.texts(model.name for model in models.models)
@@ -80,8 +85,7 @@ def answer_calls(calls: DataFrame, payments: DataFrame, models: ModelSet) -> Dat
         WHEN NOT array_contains({available}, {name}) THEN 'model_unavailable'
         ELSE 'ok' END AS status"""
     chosen = f"IF(status = 'ok', int(array_position({served}, {name})) - 1, NULL) AS model_index"
-    rows = models.with_inputs(rows.selectExpr("*", status).selectExpr("*", chosen), "stored_inputs")
-    rows = models.with_inputs(apply_overrides(rows, models.raw_columns))
+    rows = models.with_overridden_inputs(rows.selectExpr("*", status).selectExpr("*", chosen))
 
     index = F.col("model_index")
     scored = rows.select(
@@ -89,8 +93,8 @@ def answer_calls(calls: DataFrame, payments: DataFrame, models: ModelSet) -> Dat
         "status",
         index,
         F.when(index.isNotNull(), F.col("n_overrides")).alias("n_overrides"),
-        models.probability(index, "stored_inputs").alias("base_probability"),
-        models.probability(index).alias("probability"),
+        models.probability(index).alias("base_probability"),
+        models.probability(index, "overridden_inputs").alias("probability"),
     )
     label = F.concat(models.fact("name", "string", index), F.lit(":"), models.fact("version", "string", index))
     described = scored.withColumns({"served_model": label, "overrides_used": F.col("n_overrides") > 0})

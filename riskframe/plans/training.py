@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from riskframe.models.artifact import RiskModel
 from riskframe.models.learners import fit_trees, fit_with_early_stopping
-from riskframe.models.matrix import FoldMatrix
+from riskframe.models.matrix import FoldMatrix, feature_array
 from riskframe.operators.experiments import LOGGED_METRICS
 from riskframe.operators.promotion import served_versions
 from riskframe.operators.ranking import rank_metrics
@@ -77,7 +77,7 @@ def train_model(matrix: FoldMatrix, settings: Settings) -> TrainedModel:
     else:
         ensemble, history = fit_trees(matrix, settings.model).export(matrix.rows.sparkSession), None
     seconds = time.monotonic() - started
-    scored = matrix.validation.withColumn("score", ensemble.probability("features"))
+    scored = matrix.validation.withColumn("score", ensemble.probability(feature_array()))
     scores = checkpoint(scored.drop("features", FOLD))
     best = best_thresholds(threshold_sweep(scores, settings.evaluation)).first()
     model = RiskModel(matrix.feature_model, ensemble, best.best_threshold)

@@ -7,7 +7,7 @@ import pytest
 
 from riskframe.models import learners
 from riskframe.models.artifact import RiskModel
-from riskframe.models.matrix import FoldMatrix
+from riskframe.models.matrix import FoldMatrix, feature_array
 from riskframe.operators.experiments import flatten_runs
 from riskframe.plans import ablation, tuning
 from riskframe.plans import training as training_plan
@@ -65,7 +65,7 @@ def test_class_weights():
 def test_exported_trees_score_like_mllib(spark, matrix, kind):
     fitted = learners.fit_trees(matrix, replace(SMALL.model, kind=kind))
     ensemble = fitted.export(spark)
-    exported = matrix.validation.select("TransactionID", ensemble.probability("features"))
+    exported = matrix.validation.select("TransactionID", ensemble.probability(feature_array()))
     assert_same_rows(exported, fitted.score(matrix.validation).select("TransactionID", "score"), tolerance=1e-12)
     for tree in ensemble.trees:
         splits = [node for node in tree if node.slot is not None]
@@ -93,7 +93,7 @@ def test_early_stopping_keeps_the_best_round_and_skips_most_of_the_limit(matrix,
     curve = history.where("fold = 'validation'").orderBy("round_no").toPandas()
     assert len(model.trees) == curve.roc_auc.idxmax() + 1 == len(curve) - 2 and sum(fitted) < 100
     assert history.where("fold = 'train'").first().n_rows == 500
-    scores = matrix.validation.select("label", model.probability("features").alias("score")).toPandas()
+    scores = matrix.validation.select("label", model.probability(feature_array()).alias("score")).toPandas()
     assert brute_force.roc_auc(scores.label, scores.score.round(12)) == pytest.approx(curve.roc_auc.max())
 
 
