@@ -1,6 +1,10 @@
 """Lets ``python -m riskframe`` and ``spark-submit`` run the command line."""
 
+import signal
+
 from riskframe.cli import main
 
 if __name__ == "__main__":
+    # A request to terminate unwinds like Ctrl-C, so a running training is recorded as aborted.
+    signal.signal(signal.SIGTERM, signal.default_int_handler)
     main()

@@ -6,10 +6,12 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from riskframe.models.artifact import RiskModel
+from riskframe.models.raw_trees import RawTreeModels
 from riskframe.plans import ablation, comparison, evaluation, exploration, studies, training, tuning
 from riskframe.plans.preparation import prepare_folder
 from riskframe.plans.rebuild import rebuild
@@ -43,6 +45,7 @@ _ARGUMENTS = {
     "control": {"help": "tag of the control experiment"},
     "name": {"help": "a query's name; the command 'queries' lists them"},
     "--model": {"help": "folder of a saved model, in place of the registry's served version"},
+    "--project": {"help": "serve the models trained in this project, in place of those in the data folder"},
     "--config": {"help": "TOML file with settings"},
     "--set": {"action": "append", "default": [], "metavar": "NAME=VALUE", "help": "such as model.trees=200"},
     "--option": {"action": "append", "default": [], "metavar": "NAME=VALUE", "help": "a parameter of the query"},
@@ -147,8 +150,13 @@ def _score_stream(spark: SparkSession, options: Options) -> DataFrame:
 
 def _answer_stream(spark: SparkSession, options: Options) -> DataFrame:
     """Answer scoring calls with the served models as they arrive."""
-    payments = new_payments(spark, options.data).joined()
-    service = ScoringService(payments, *read_registry(spark, options.data), options.output)
+    if options.project:
+        project = Project(spark, options.project)
+        versions, load = project.registry.versions(), project.load_versions
+    else:
+        versions, trees = read_registry(spark, options.data)
+        load = partial(RawTreeModels.load, trees=trees)
+    service = ScoringService(new_payments(spark, options.data).joined(), versions, load, options.output)
     if options.switch:
         service.switch(options.switch)
     service.start(read_stream(spark, options.inbox, CALLS_SCHEMA), options.follow).awaitTermination()
@@ -179,7 +187,7 @@ _COMMANDS = {
     "paired-test": (_paired_test, "data", "output", "control", "--candidate", "--variant"),
     "ingest-stream": (_ingest_stream, "inbox", "output", "--follow"),
     "score-stream": (_score_stream, "data", "model", "inbox", "output", "--follow"),
-    "answer-stream": (_answer_stream, "data", "inbox", "output", "--switch", "--follow"),
+    "answer-stream": (_answer_stream, "data", "inbox", "output", "--project", "--switch", "--follow"),
     "query": (_query, "name", "data", "--option", *_SETTINGS),
 }
 

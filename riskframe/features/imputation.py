@@ -56,7 +56,8 @@ class NarrowingModel(Model):
         self.types = dict(types)
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        casts = [f"CAST({ident(name)} AS {self.types.get(name, kind)}) AS {ident(name)}" for name, kind in dataset.dtypes]
+        types = {name: self.types.get(name, kind) for name, kind in dataset.dtypes}
+        casts = [f"CAST({ident(name)} AS {kind}) AS {ident(name)}" for name, kind in types.items()]
         return impute_sentinels(dataset).selectExpr(*casts)
 
     def save(self, spark: SparkSession, path: str) -> None:

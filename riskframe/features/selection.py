@@ -7,7 +7,6 @@ from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from riskframe.features.encoders import card_statistic_name
 from riskframe.functions import sqltext
@@ -139,7 +138,8 @@ def audit_features(matrix: DataFrame, feature_names: Sequence[str], declared: Se
 
     audited = dict.fromkeys([KEY, LABEL, *declared, *feature_names])
     rows = [(name, name in declared, name in feature_names, verdict(name)) for name in audited]
-    listed = local_frame(matrix.sparkSession, rows, "feature string, is_declared boolean, is_present boolean, verdict string")
+    schema = "feature string, is_declared boolean, is_present boolean, verdict string"
+    listed = local_frame(matrix.sparkSession, rows, schema)
     return listed.join(gaps.groupBy("feature").count(), "feature", "left").selectExpr(
         *listed.columns, "IF(is_present, coalesce(count, 0), NULL) AS n_null"
     )

@@ -2,19 +2,25 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.ml import Model
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from riskframe.features.pipeline import FeatureModel
 from riskframe.functions import sqltext
 from riskframe.models import shapley
 from riskframe.models.ensemble import NODES_TYPE, Ensemble
+from riskframe.models.served import ServedModel, ServedModels, listed_versions
+from riskframe.operators.joins import union_all
+from riskframe.operators.overrides import apply_overrides
 from riskframe.operators.thresholds import decide
 from riskframe.schema import KEY
 from riskframe.session import concurrently
-from riskframe.sources.storage import local_frame, read_document, write_document
+from riskframe.sources.storage import checkpoint, local_frame, read_document, write_document
 from riskframe.sources.tables import Payments
 
 _TREES_SCHEMA = f"tree_no int, nodes {NODES_TYPE}"
@@ -43,7 +49,7 @@ class RiskModel(Model):
 
         ``base_value``, the listed contributions and ``other_contribution`` add up to the model's margin.
         """
-        why = shapley.explanation(self.ensemble, "features", top, decimals=None).alias("why")
+        why = shapley.explanation(self.ensemble, "features", self.ensemble.features, top, decimals=None).alias("why")
         names = sqltext.texts(self.ensemble.features)
         return self.feature_model.matrix(payments, keep).select("*", why).selectExpr(
             *map(sqltext.ident, keep),
@@ -65,8 +71,8 @@ class RiskModel(Model):
             lambda: self.feature_model.save(f"{folder}/features"),
             lambda: trees.write.parquet(f"{folder}/trees"),
         )
-        description = {"kind": self.ensemble.kind, "base_margin": self.ensemble.base_margin, "threshold": self.threshold}
-        write_document(spark, f"{folder}/model.json", description)
+        description = {"kind": self.ensemble.kind, "base_margin": self.ensemble.base_margin}
+        write_document(spark, f"{folder}/model.json", description | {"threshold": self.threshold})
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> RiskModel:
@@ -80,3 +86,45 @@ class RiskModel(Model):
             description["kind"], description["base_margin"], trees["nodes"].to_pylist(), feature_model.names
         )
         return cls(feature_model, ensemble, description["threshold"])
+
+
+@dataclass(frozen=True)
+class SavedModels(ServedModels):
+    """Registry versions that are backed by saved artifacts, here by ``model_index``. Each has its own features."""
+
+    artifacts: Mapping[int, RiskModel]
+
+    @classmethod
+    def load(cls, versions: DataFrame, folder_of: Callable[[str], str]) -> SavedModels:
+        """Load the given versions, whose artifacts lie in ``folder_of(run_id)``."""
+        models, artifacts = [], {}
+        for index, version in enumerate(listed_versions(versions)):
+            try:
+                artifacts[index] = RiskModel.load(versions.sparkSession, folder_of(version.run_id))
+                models.append(ServedModel.of(version, artifacts[index].ensemble))
+            except (AnalysisException, FileNotFoundError, ValueError) as error:
+                models.append(ServedModel.unavailable(version, error))
+        return cls(tuple(models), artifacts)
+
+    def score_all(self, raw: DataFrame) -> DataFrame:
+        failed = F.lit([index for index in range(len(self.models)) if index not in self.artifacts]).cast("array<int>")
+        parts = [raw.select(KEY, F.explode(failed).alias("model_index"), F.expr("double(NULL) AS probability"))]
+        for index, artifact in self.artifacts.items():
+            parts.append(artifact.score(Payments(raw)).selectExpr(KEY, f"{index} AS model_index", "probability"))
+        return union_all(parts)
+
+    def lookup_table(self, raw: DataFrame) -> DataFrame:
+        return raw
+
+    def score_calls(self, calls: DataFrame, keep: Sequence[str], with_base: bool) -> DataFrame:
+        calls = checkpoint(calls)
+        results = ["base_probability", "probability"] if with_base else ["probability"]
+        parts = [calls.where("model_index IS NULL").selectExpr(*keep, *(f"double(NULL) AS {name}" for name in results))]
+        for index, artifact in self.artifacts.items():
+            own = calls.where(F.col("model_index") == index)
+            scored = artifact.score(Payments(apply_overrides(own, list(artifact.feature_model.input_types))), keep)
+            if with_base:
+                base = artifact.score(Payments(own), ["call_id"])
+                scored = scored.join(base.selectExpr("call_id", "probability AS base_probability"), "call_id")
+            parts.append(scored.select(*keep, *results))
+        return union_all(parts)

@@ -141,9 +141,13 @@ class Ensemble:
         with np.errstate(over="ignore"):
             return margins if self.kind == "forest" else 1 / (1 + np.exp(-margins))
 
+    def probabilities(self, inputs: np.ndarray) -> np.ndarray:
+        """The fraud probability of every row of a batch."""
+        return self.link(self.margins(inputs))
+
     def probability(self, inputs: Column | str) -> Column:
-        """The fraud probability of each row."""
-        return on_batches(lambda batch: pa.array(self.link(self.margins(batch))), "double", inputs)
+        """The fraud probability as a column."""
+        return on_batches(lambda batch: pa.array(self.probabilities(batch)), "double", inputs)
 
     def round_scores(self, inputs: Column | str) -> Column:
         """Each row's sum of leaf values after every tree, rounded to 9 decimals so that equal sums tie."""

@@ -70,7 +70,8 @@ class FittedTrees:
             weights = sqltext.numbers(self.model.treeWeights)
             kind, leaf_value = "boosted", f"2 * {weights}[treeID] * prediction"
         else:
-            kind, leaf_value = "forest", "coalesce(try_divide(impurityStats[1], impurityStats[0] + impurityStats[1]), 0)"
+            fraud_share = "try_divide(impurityStats[1], impurityStats[0] + impurityStats[1])"
+            kind, leaf_value = "forest", f"coalesce({fraud_share}, 0)"
         nodes = spark.read.parquet(f"{folder}/data").select("treeID", "nodeData.*").selectExpr(
             "treeID",
             "id",
@@ -157,5 +158,6 @@ def fit_with_early_stopping(
         curve = history.where(F.col(FOLD) == VALIDATION).selectExpr("round_no AS step", f"{stopping.metric} AS value")
         outcome = best_iteration(curve, stopping.patience, by=[]).first()
         if outcome.stop_step or rounds == settings.trees:
-            return model.first(outcome.best_step or 1), history.where(F.col("round_no") <= (outcome.stop_step or rounds))
+            last_round = outcome.stop_step or rounds
+            return model.first(outcome.best_step), history.where(F.col("round_no") <= last_round)
         rounds *= 4

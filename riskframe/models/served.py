@@ -1,164 +1,85 @@
-"""Registry versions, loaded once and applied to raw payments."""
+"""Registry versions, loaded once and applied to raw payments.
+
+A version is backed either by trees over raw columns, kept in the registry's own table, or by an artifact that
+a training run saved. Scoring jobs treat both alike through ``ServedModels``.
+"""
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping, Sequence
+from abc import ABC, abstractmethod
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from riskframe.functions import payments, sqltext
-from riskframe.functions.arrays import to_lists
-from riskframe.functions.sqltext import ident
-from riskframe.models.ensemble import MAX_NODES, Ensemble, on_batches
-from riskframe.operators.overrides import apply_overrides
-from riskframe.operators.promotion import served_versions
+from riskframe.models.ensemble import Ensemble
 from riskframe.operators.thresholds import DEFAULT_THRESHOLD
-from riskframe.schema import AMOUNT, DEVICE_COLUMNS, MISSING_NUMBER, MISSING_TEXT, TIME
 
 logger = logging.getLogger(__name__)
 
 DEFAULT_MODEL = "leafwise"
 MAX_MODELS = 1000
 
-# The features that registry trees use besides raw columns, and the raw columns behind them.
-DERIVED_INPUTS = {"hour_of_day": (TIME,), "is_round_amount": (AMOUNT,), "has_identity": DEVICE_COLUMNS}
-
 
 @dataclass(frozen=True)
 class ServedModel:
-    """One registry version. ``ensemble`` is ``None`` if its trees could not be loaded."""
+    """One registry version. ``ensemble`` is ``None`` if it could not be loaded."""
 
-    model_id: int
     name: str
     version: int
     threshold: float
     ensemble: Ensemble | None
 
-
-@dataclass(frozen=True)
-class ModelSet:
-    """Models that read one shared ``inputs`` array, so a payment is packed once however many score it."""
-
-    models: tuple[ServedModel, ...]
-    features: tuple[str, ...]
-    categories: Mapping[str, Sequence[str]]
-
     @classmethod
-    def served(cls, versions: DataFrame, trees: DataFrame, name: str | None = None) -> ModelSet:
-        """The served version of one name, or of every name."""
-        named = versions if name is None else versions.where(F.col("model_name") == name)
-        return cls.load(served_versions(named), trees)
+    def of(cls, version: Row, ensemble: Ensemble | None) -> ServedModel:
+        """The model for a row of the registry."""
+        threshold = DEFAULT_THRESHOLD if version.threshold is None else version.threshold
+        return cls(version.model_name, version.model_version, threshold, ensemble)
 
     @classmethod
-    def load(cls, versions: DataFrame, trees: DataFrame) -> ModelSet:
-        """Load the given versions. One whose trees are lost, broken or too large harms no other."""
-        sizes = trees.groupBy("model_id").agg(F.expr("sum(size(nodes.cover)) AS n_nodes"))
-        chosen = versions.join(sizes, "model_id", "left").orderBy("model_name").take(MAX_MODELS + 1)
-        if len(chosen) > MAX_MODELS:
-            raise ValueError(f"cannot serve more than {MAX_MODELS} models at once")
-
-        stored = {row.model_id: [] for row in chosen if (row.n_nodes or 0) <= MAX_NODES}
-        wanted = trees.where(F.col("model_id").isin(*stored)).select("model_id", "tree_no", "nodes")
-        for tree in wanted.toArrow().sort_by("tree_no").to_pylist():
-            stored[tree["model_id"]].append(tree["nodes"])
-
-        splits = {(node["feature"], node["category"]) for model in stored.values() for tree in model for node in tree}
-        features = tuple(sorted({name for name, _ in splits if name is not None}))
-        categories: dict[str, list[str]] = {}
-        for name, category in sorted(split for split in splits if None not in split):
-            categories.setdefault(name, []).append(category)
-
-        models = []
-        for row in chosen:
-            try:
-                ensemble = Ensemble.from_stored(row.kind, row.base_margin, stored.get(row.model_id, []), features, categories)
-            except ValueError as error:
-                logger.warning("model %s:%s is unavailable: %s", row.model_name, row.model_version, error)
-                ensemble = None
-            threshold = DEFAULT_THRESHOLD if row.threshold is None else row.threshold
-            models.append(ServedModel(row.model_id, row.model_name, row.model_version, threshold, ensemble))
-        return cls(tuple(models), features, categories)
+    def unavailable(cls, version: Row, reason: Exception) -> ServedModel:
+        """A version that failed to load. It answers with an error and harms no other."""
+        logger.warning("model %s:%s is unavailable: %s", version.model_name, version.model_version, reason)
+        return cls.of(version, None)
 
-    def available(self, name: str) -> ServedModel | None:
-        """The model of that name, if it can score."""
-        return next((model for model in self.models if model.name == name and model.ensemble), None)
 
-    def text_input(self, name: str) -> str:
-        """SQL for a text feature as the trees read it."""
-        return f"coalesce({ident(name)}, {sqltext.text(MISSING_TEXT)})"
+def listed_versions(versions: DataFrame) -> list[Row]:
+    """The versions that are to be served, by name."""
+    listed = versions.orderBy("model_name").take(MAX_MODELS + 1)
+    if len(listed) > MAX_MODELS:
+        raise ValueError(f"cannot serve more than {MAX_MODELS} models at once")
+    return listed
 
-    def with_inputs(self, raw: DataFrame) -> DataFrame:
-        """Add ``inputs``, the array that the models read."""
-        inputs = f"CAST({sqltext.array(map(self._input, self.features))} AS ARRAY<DOUBLE>) AS inputs"
-        return self._with_derived(raw).selectExpr("*", inputs)
 
-    def with_overridden_inputs(self, rows: DataFrame) -> DataFrame:
-        """Add ``overridden_inputs``: ``inputs`` after the maps of ``parse_overrides``.
+@dataclass(frozen=True)
+class ServedModels(ABC):
+    """Loaded versions, one per name. Rows point to one of them by ``model_index``, its position in ``models``."""
 
-        ``rows`` also need the ``derived_from`` columns, so that derived features can follow the overrides.
-        """
-        rows = self._with_derived(apply_overrides(rows, self.derived_from))
-        name = f"{sqltext.texts(self.features)}[slot]"
-        known = sqltext.array(sqltext.texts(self.categories.get(feature, ())) for feature in self.features)
-        code = f"double(array_position(CAST({known} AS ARRAY<ARRAY<STRING>>)[slot], text_overrides[{name}]))"
-        replaced = f"coalesce(number_overrides[{name}], {code}, stored)"
-        for slot, feature in enumerate(self.features):
-            if feature in DERIVED_INPUTS:
-                replaced = f"IF(slot = {slot}, {self._input(feature)}, {replaced})"
-        patched = f"IF(n_overrides > 0, transform(inputs, (stored, slot) -> {replaced}), inputs)"
-        return rows.selectExpr("*", f"{patched} AS overridden_inputs")
-
-    @property
-    def derived_from(self) -> list[str]:
-        """The raw columns behind the derived features that the models use."""
-        return [raw for name in self.features for raw in DERIVED_INPUTS.get(name, ())]
-
-    def _with_derived(self, raw: DataFrame) -> DataFrame:
-        derived = {
-            "hour_of_day": payments.cycle_step(F.col(TIME), "hour_of_day"),
-            "is_round_amount": payments.is_round_amount(F.col(AMOUNT)),
-            "has_identity": payments.any_filled(DEVICE_COLUMNS),
-        }
-        return raw.withColumns({feature: derived[feature] for feature in derived if feature in self.features})
-
-    def _input(self, feature: str) -> str:
-        if feature in self.categories:
-            return f"double(array_position({sqltext.texts(self.categories[feature])}, {self.text_input(feature)}))"
-        return f"coalesce(double({ident(feature)}), {MISSING_NUMBER}D)"
-
-    def fact(self, attribute: str, sql_type: str, index: Column) -> Column:
-        """An attribute of the model at a zero-based ``index``; null for any other index."""
-        values = [getattr(model, attribute) for model in self.models]
-        return F.get(F.lit(values).cast(f"array<{sql_type}>"), index)
+    models: tuple[ServedModel, ...]
 
-    def all_probabilities(self, inputs: str = "inputs") -> Column:
-        """Each row's probability under every model, NaN where a model is unavailable."""
+    def available(self, name: str) -> ServedModel | None:
+        """The model of that name, if it can score."""
+        return next((model for model in self.models if model.name == name and model.ensemble), None)
 
-        def score(batch: np.ndarray) -> pa.Array:
-            result = np.full((batch.shape[1], len(self.models)), np.nan)
-            for index, model in enumerate(self.models):
-                if model.ensemble:
-                    result[:, index] = model.ensemble.link(model.ensemble.margins(batch))
-            return to_lists(result)
+    def fact(self, attribute: str, sql_type: str) -> Column:
+        """An attribute of the model at each row's ``model_index``; null without an index."""
+        values = [getattr(model, attribute) for model in self.models]
+        return F.get(F.lit(values).cast(f"array<{sql_type}>"), F.col("model_index"))
 
-        return on_batches(score, "array<double>", inputs)
+    @abstractmethod
+    def score_all(self, raw: DataFrame) -> DataFrame:
+        """The id, ``model_index`` and ``probability`` per raw row and model; null under an unavailable model."""
 
-    def probability(self, index: Column, inputs: str = "inputs") -> Column:
-        """Each row's probability under the model at its own ``index``; null where the index is null."""
+    @abstractmethod
+    def lookup_table(self, raw: DataFrame) -> DataFrame:
+        """Raw rows reduced to their id and whatever ``score_calls`` needs of them."""
 
-        def score(batch: np.ndarray, indices: pa.Array) -> pa.Array:
-            chosen = indices.drop_null().to_numpy()
-            scores = np.full(len(chosen), np.nan)
-            for position, model in enumerate(self.models):
-                rows = np.flatnonzero(chosen == position)
-                if model.ensemble and len(rows):
-                    scores[rows] = model.ensemble.link(model.ensemble.margins(batch.take(rows, axis=1)))
-            return pc.replace_with_mask(pa.nulls(len(indices), pa.float64()), indices.is_valid(), scores)
+    @abstractmethod
+    def score_calls(self, calls: DataFrame, keep: Sequence[str], with_base: bool) -> DataFrame:
+        """The ``keep`` columns and each call's ``probability``, which is null without a ``model_index``.
 
-        return on_batches(score, "double", F.when(index.isNotNull(), F.col(inputs)), index)
+        ``calls`` carry their parsed overrides and their row of the ``lookup_table``. ``with_base`` adds
+        ``base_probability``, the score without the overrides.
+        """

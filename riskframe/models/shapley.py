@@ -9,6 +9,8 @@ Gauss-Legendre quadrature gives exactly, for a whole batch of rows at once.
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
@@ -76,12 +78,15 @@ def contributions(model: Ensemble, inputs: Column | str) -> Column:
     return on_batches(lambda batch: to_lists(shapley_values(model, batch)[1].T), "array<double>", inputs)
 
 
-def explanation(model: Ensemble, inputs: Column | str, top: int = 20, decimals: int | None = 9) -> Column:
+def explanation(
+    model: Ensemble, inputs: Column | str, among: Collection[str], top: int = 20, decimals: int | None = 9
+) -> Column:
     """Each row's ``top`` features: their ``slots`` and ``contributions``, and the sum of all the others.
 
-    Features are ordered by absolute contribution, rounded to ``decimals``, then by name.
+    The features ``among`` which they are chosen are ordered by absolute contribution, rounded to ``decimals``,
+    then by name.
     """
-    by_name = np.array(sorted(range(len(model.features)), key=model.features.__getitem__), dtype=np.int32)
+    by_name = np.array([model.features.index(name) for name in sorted(among)], dtype=np.int32)
 
     def explain(batch: np.ndarray) -> pa.Array:
         base_value, values = shapley_values(model, batch)

@@ -68,8 +68,11 @@ def label_variants(runs: DataFrame, experiment: str | None = None) -> DataFrame:
         "experiment", "key", F.expr("coalesce(settings[key], '') AS value")
     )
     ranked = values.agg(F.expr("struct(-count(*), min(struct(start_time, run_id))) AS precedence"))
-    usual = ranked.groupBy("experiment", "key").agg(F.expr("min_by(value, precedence) AS value"), F.expr("count(*) AS n"))
-    norms = usual.where("n > 1").groupBy("experiment").agg(F.expr("sort_array(collect_list(struct(key, value))) AS norms"))
+    usual = ranked.groupBy("experiment", "key").agg(
+        F.expr("min_by(value, precedence) AS value"), F.expr("count(*) > 1 AS varies")
+    )
+    in_key_order = F.expr("sort_array(collect_list(struct(key, value))) AS norms")
+    norms = usual.where("varies").groupBy("experiment").agg(in_key_order)
 
     departures = """array_join(transform(
         filter(norms, norm -> coalesce(settings[norm.key], '') != norm.value),
@@ -137,7 +140,9 @@ def seed_pairs(run_table: DataFrame, control: str, variants: Mapping[str, str] |
     is_control = F.col("experiment") == control
     control_auc = F.max(F.when(is_control, F.col("roc_auc"))).over(Window.partitionBy("seed"))
     paired = chosen.withColumn("control_auc", control_auc).where(~is_control).dropna(subset="control_auc")
-    return paired.selectExpr(*VARIANT, "seed", "control_auc", "roc_auc AS candidate_auc", "roc_auc - control_auc AS gain")
+    return paired.selectExpr(
+        *VARIANT, "seed", "control_auc", "roc_auc AS candidate_auc", "roc_auc - control_auc AS gain"
+    )
 
 
 def paired_test(pairs: DataFrame) -> DataFrame:

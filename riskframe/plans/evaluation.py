@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riskframe.models.artifact import RiskModel
-from riskframe.models.served import ModelSet, ServedModel
+from riskframe.models.raw_trees import RawTreeModels
+from riskframe.models.served import ServedModel
 from riskframe.operators import ranking, thresholds
 from riskframe.operators.bootstrap import bootstrap_interval
 from riskframe.operators.histograms import error_profile
@@ -113,7 +114,7 @@ def ranked_importances(spark: SparkSession, importances: Mapping[str, float]) ->
 
 
 def evaluate_served(
-    payments: Payments, models: ModelSet, model: ServedModel, folder: str, settings: Settings = Settings()
+    payments: Payments, models: RawTreeModels, model: ServedModel, folder: str, settings: Settings = Settings()
 ) -> DataFrame:
     """Rebuild the validation fold, score it with a registry version, and write the full report."""
 

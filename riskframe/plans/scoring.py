@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from riskframe.functions import sqltext
 from riskframe.models import shapley
-from riskframe.models.served import DEFAULT_MODEL, ModelSet
+from riskframe.models.raw_trees import RawTreeModels
+from riskframe.models.served import DEFAULT_MODEL, ServedModel, ServedModels
 from riskframe.operators.joins import one_per_key, only_ids, salted_left_join
 from riskframe.operators.ordering import order_statistic
 from riskframe.operators.overrides import parse_overrides
@@ -32,19 +33,15 @@ ATTRIBUTION_SCHEMA = "feature string, n_rows bigint, mean_abs_contribution doubl
 MIN_HOT_CALLS = 5000
 
 
-def score_payments(payments: DataFrame, models: ModelSet) -> DataFrame:
+def score_payments(payments: DataFrame, models: ServedModels) -> DataFrame:
     """Every payment's decision under every model, each at its own threshold.
 
     A model without usable trees gives rows with the ``error`` ``model_unavailable`` and no decision.
     """
-    scores = models.with_inputs(payments).select(KEY, models.all_probabilities().alias("probabilities"))
-    index = F.col("model_index")
-    per_model = scores.selectExpr(KEY, "posexplode_outer(probabilities) AS (model_index, probability)")
-    scored = per_model.dropna(subset="model_index").withColumn("probability", F.expr("nanvl(probability, NULL)"))
-    return decide(scored, models.fact("threshold", "double", index)).select(
+    return decide(models.score_all(payments), models.fact("threshold", "double")).select(
         KEY,
-        models.fact("name", "string", index).alias("model_name"),
-        models.fact("version", "int", index).alias("model_version"),
+        models.fact("name", "string").alias("model_name"),
+        models.fact("version", "int").alias("model_version"),
         *DECISION_COLUMNS,
         F.when(F.col("probability").isNull(), "model_unavailable").alias("error"),
     )
@@ -64,15 +61,14 @@ def look_up(calls: DataFrame, payments: DataFrame) -> DataFrame:
     return found.withColumn("is_found", F.col("is_found").isNotNull())
 
 
-def answer_calls(calls: DataFrame, payments: DataFrame, models: ModelSet) -> DataFrame:
+def answer_calls(calls: DataFrame, payments: DataFrame, models: ServedModels, with_base: bool = False) -> DataFrame:
     """Answer each call: look its payment up, apply its overrides, score with the model it names, and decide.
 
-    A call that cannot be answered gets the first ``status`` that applies and no results. ``base_probability``
-    is the score without the overrides; it is only computed if it is selected.
+    A call that cannot be answered gets the first ``status`` that applies and no results. ``with_base`` adds
+    ``base_probability``, the score without the overrides.
     """
     asked = parse_overrides(calls, numeric_columns(payments), text_columns(payments))
-    # A payment is packed once, before the join; a call only patches the slots that it overrides.
-    rows = look_up(asked, models.with_inputs(payments).select(KEY, "inputs", *models.derived_from))
+    rows = look_up(asked, models.lookup_table(payments))
 
     name = f"coalesce(model_name, '{DEFAULT_MODEL}')"
     served = sqltext.texts(model.name for model in models.models)
@@ -85,20 +81,13 @@ def answer_calls(calls: DataFrame, payments: DataFrame, models: ModelSet) -> Dat
         WHEN NOT array_contains({available}, {name}) THEN 'model_unavailable'
         ELSE 'ok' END AS status"""
     chosen = f"IF(status = 'ok', int(array_position({served}, {name})) - 1, NULL) AS model_index"
-    rows = models.with_overridden_inputs(rows.selectExpr("*", status).selectExpr("*", chosen))
-
-    index = F.col("model_index")
-    scored = rows.select(
-        *calls.columns,
-        "status",
-        index,
-        F.when(index.isNotNull(), F.col("n_overrides")).alias("n_overrides"),
-        models.probability(index).alias("base_probability"),
-        models.probability(index, "overridden_inputs").alias("probability"),
-    )
-    label = F.concat(models.fact("name", "string", index), F.lit(":"), models.fact("version", "string", index))
-    described = scored.withColumns({"served_model": label, "overrides_used": F.col("n_overrides") > 0})
-    return decide(described, models.fact("threshold", "double", index)).drop("model_index")
+    routed = rows.selectExpr("*", status).selectExpr("*", chosen)
+    scored = models.score_calls(routed, [*calls.columns, "status", "model_index", "n_overrides"], with_base)
+
+    n_overrides = F.expr("IF(status = 'ok', n_overrides, NULL)")
+    label = F.concat(models.fact("name", "string"), F.lit(":"), models.fact("version", "string"))
+    described = {"n_overrides": n_overrides, "overrides_used": n_overrides > 0, "served_model": label}
+    return decide(scored.withColumns(described), models.fact("threshold", "double")).drop("model_index")
 
 
 def audit_records(decisions: DataFrame) -> DataFrame:
@@ -117,14 +106,18 @@ def audit_records(decisions: DataFrame) -> DataFrame:
     )
 
 
-def explain_payments(payments: DataFrame, models: ModelSet, name: str = DEFAULT_MODEL, top: int = 20) -> DataFrame:
+def _used_features(model: ServedModel | None) -> list[str]:
+    return [name for name, splits in model.ensemble.split_counts().items() if splits] if model else []
+
+
+def explain_payments(payments: DataFrame, models: RawTreeModels, name: str = DEFAULT_MODEL, top: int = 20) -> DataFrame:
     """Each payment's ``top`` features by absolute Shapley contribution, with the values that the trees read."""
     model = models.available(name)
-    if model is None or not models.features:
+    if not (used := _used_features(model)):
         return local_frame(payments.sparkSession, [], EXPLANATION_SCHEMA)
     texts = [models.text_input(name) if name in models.categories else "string(NULL)" for name in models.features]
     rows = models.with_inputs(payments).selectExpr(KEY, "inputs", f"{sqltext.array(texts)} AS texts")
-    explained = rows.withColumn("why", shapley.explanation(model.ensemble, "inputs", top))
+    explained = rows.withColumn("why", shapley.explanation(model.ensemble, "inputs", used, top))
     return explained.selectExpr("*", "posexplode_outer(why.slots) AS (position, slot)").selectExpr(
         KEY,
         "position + 1 AS place",
@@ -137,10 +130,10 @@ def explain_payments(payments: DataFrame, models: ModelSet, name: str = DEFAULT_
     )
 
 
-def global_attribution(payments: DataFrame, models: ModelSet, name: str = DEFAULT_MODEL) -> DataFrame:
+def global_attribution(payments: DataFrame, models: RawTreeModels, name: str = DEFAULT_MODEL) -> DataFrame:
     """A model's features ranked by their mean absolute Shapley contribution over all payments."""
     model = models.available(name)
-    if model is None or not models.features:
+    if not (used := _used_features(model)):
         return local_frame(payments.sparkSession, [], ATTRIBUTION_SCHEMA)
     rows = models.with_inputs(payments).select(shapley.contributions(model.ensemble, "inputs").alias("shares"))
     values = rows.selectExpr("posexplode_outer(shares) AS (slot, value)")
@@ -151,7 +144,8 @@ def global_attribution(payments: DataFrame, models: ModelSet, name: str = DEFAUL
         F.expr("avg(value) AS mean_contribution"),
     )
     largest_first = Window.orderBy(F.round("mean_abs_contribution", 9).desc(), "feature")
-    return means.drop("slot").withColumn("place", F.row_number().over(largest_first))
+    of_used = means.where(f"array_contains({sqltext.texts(used)}, feature)").drop("slot")
+    return of_used.withColumn("place", F.row_number().over(largest_first))
 
 
 def transaction_page(transactions: DataFrame, offset: int = 0, limit: int = 200) -> DataFrame:

@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from riskframe.models.artifact import RiskModel
+from riskframe.models.artifact import RiskModel, SavedModels
 from riskframe.models.learners import fit_trees, fit_with_early_stopping
 from riskframe.models.matrix import FoldMatrix, feature_array
 from riskframe.operators.experiments import LOGGED_METRICS
@@ -50,6 +50,10 @@ class Project:
         """Where a run's artifact lies."""
         return f"{self.folder}/models/{run_id}"
 
+    def load_versions(self, versions: DataFrame) -> SavedModels:
+        """The artifacts behind some of the registry's versions, ready for the scoring jobs."""
+        return SavedModels.load(versions, self.model_folder)
+
     def served_model(self, name: str) -> RiskModel:
         """The artifact behind the version that the registry serves under ``name``."""
         served = served_versions(self.registry.versions()).where(F.col("model_name") == name).first()

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from riskframe.functions import sqltext
 from riskframe.models.learners import round_metrics
-from riskframe.models.served import DEFAULT_MODEL, ModelSet
+from riskframe.models.raw_trees import RawTreeModels
+from riskframe.models.served import DEFAULT_MODEL
 from riskframe.operators import bootstrap, histograms, ranking, thresholds
 from riskframe.operators.splits import train_and_validation
 from riskframe.plans.evaluation import RUN, evaluate_served, write_report
@@ -107,7 +108,7 @@ def evaluate_served_model(
     spark: SparkSession, data_dir: str, settings: Settings = Settings(), output: str | None = None
 ) -> DataFrame:
     """Write the full report of the served model on the validation fold, and return its headline figures."""
-    models = ModelSet.served(*read_registry(spark, data_dir), settings.model_name)
+    models = RawTreeModels.served(*read_registry(spark, data_dir), settings.model_name)
     model = models.available(settings.model_name)
     if model is None:
         return local_frame(spark, [], sqltext.ddl(_SERVED_REPORT_TYPES))
@@ -118,7 +119,7 @@ def evaluate_served_model(
 
 def boosting_round_metrics(spark: SparkSession, data_dir: str, model_name: str = DEFAULT_MODEL) -> DataFrame:
     """How the served model's AUC and average precision grow tree by tree, on both folds."""
-    models = ModelSet.served(*read_registry(spark, data_dir), model_name)
+    models = RawTreeModels.served(*read_registry(spark, data_dir), model_name)
     model = models.available(model_name)
     if model is None:
         return local_frame(spark, [], _ROUNDS_SCHEMA)

@@ -87,7 +87,8 @@ FROM run_scores GROUP BY ALL"""
 
 SEGMENT_METRICS = f"""
 WITH joined AS (
-    FROM run_scores JOIN (SELECT DISTINCT TransactionID, ProductCD, card4 FROM train_transaction) USING (TransactionID)),
+    FROM run_scores
+    JOIN (SELECT DISTINCT TransactionID, ProductCD, card4 FROM train_transaction) USING (TransactionID)),
 segmented AS {cells("joined", "run_id, label, score", ("ProductCD", "card4"), "VARCHAR")}
 SELECT run_id, column_name AS segment_col, x AS segment_value, n_rows, positives / n_rows AS fraud_rate,
     roc_auc, average_precision,
@@ -96,7 +97,8 @@ FROM {areas("segmented", "run_id, column_name, x")} WHERE x IS NOT NULL AND n_ro
 
 ERROR_PROFILE = f"""
 WITH payments AS (
-    SELECT DISTINCT TransactionID, TransactionAmt, (TransactionDT % 86400 + 86400) % 86400 AS hour FROM train_transaction),
+    SELECT DISTINCT TransactionID, TransactionAmt, (TransactionDT % 86400 + 86400) % 86400 AS hour
+    FROM train_transaction),
 judged AS (SELECT *, (score >= 0.5) = (label = 1) AS is_correct FROM run_scores JOIN payments USING (TransactionID)),
 binned AS (
     SELECT *, min(x) OVER w AS low, max(x) OVER w AS high,

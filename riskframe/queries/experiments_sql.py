@@ -45,7 +45,8 @@ SELECT run_id, count(*) AS n_rows, sum(label)::BIGINT AS positives, sum(score) A
     min(TransactionID) AS min_id, max(TransactionID) AS max_id
 FROM run_scores GROUP BY run_id"""
 
-LABEL_VARIANTS = f"WITH {_VARIANTS} SELECT run_id, experiment, variant, roc_auc IS NOT NULL AS is_complete FROM variants"
+LABEL_VARIANTS = f"""
+WITH {_VARIANTS} SELECT run_id, experiment, variant, roc_auc IS NOT NULL AS is_complete FROM variants"""
 
 COMPARE_RUNS = f"WITH {_RUN_TABLE} SELECT * FROM run_table"
 

@@ -35,7 +35,8 @@ WITH {LABELLED}, {SERVED}, described AS (
     FROM {cells("labelled", "1", RAW_TEXTS, "VARCHAR")} GROUP BY column_name),
 types AS (FROM (DESCRIBE train_transaction) UNION ALL FROM (DESCRIBE train_identity)),
 splits AS (
-    SELECT unnest(nodes).feature AS feature FROM model_trees JOIN served USING (model_id) WHERE model_name = 'leafwise'),
+    SELECT unnest(nodes).feature AS feature
+    FROM model_trees JOIN served USING (model_id) WHERE model_name = 'leafwise'),
 counted AS (SELECT *, (SELECT count(*) FROM splits WHERE feature = column_name) AS importance FROM described)
 SELECT column_name, replace(lower(column_type), 'integer', 'int').replace('varchar', 'string') AS data_type,
     min_value, max_value, categories, importance,
@@ -52,8 +53,9 @@ SELECT column_name, isFraud, bin, low + bin * (high - low) / 100 AS bin_start, c
 FROM (SELECT *, if(high = low, 0, least(floor(100 * (y - low) / (high - low)), 99))::INT AS bin FROM scaled)
 GROUP BY ALL"""
 
+_TRIMMED = LONG_TAILED_COUNTS + NEAR_BINARY_COUNTS + WELL_FILLED_DELAYS
 TRIMMED_HISTOGRAMS = f"""
-WITH tails AS {cells("train_transaction", "isFraud, C1, C2", LONG_TAILED_COUNTS + NEAR_BINARY_COUNTS + WELL_FILLED_DELAYS)},
+WITH tails AS {cells("train_transaction", "isFraud, C1, C2", _TRIMMED)},
 sorted AS (
     SELECT column_name, list(x ORDER BY x) AS xs, 99 * (count(*) - 1) AS hundredths
     FROM tails WHERE x IS NOT NULL GROUP BY column_name),

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskframe.functions.payments import filled_count
-from riskframe.models.served import DEFAULT_MODEL, ModelSet
+from riskframe.models.raw_trees import RawTreeModels
+from riskframe.models.served import DEFAULT_MODEL
 from riskframe.operators.joins import join_identity, one_per_key
 from riskframe.operators.thresholds import DECISION_COLUMNS
 from riskframe.plans import scoring
@@ -23,13 +25,14 @@ def _raw_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return new_payments(spark, data_dir).joined()
 
 
-def _served(spark: SparkSession, data_dir: str, name: str | None = None) -> ModelSet:
-    return ModelSet.served(*read_registry(spark, data_dir), name)
+def _served(spark: SparkSession, data_dir: str, name: str | None = None) -> RawTreeModels:
+    return RawTreeModels.served(*read_registry(spark, data_dir), name)
 
 
 def _service(spark: SparkSession, data_dir: str, output: str | None) -> ScoringService:
-    folder = output or new_folder(spark, "service")
-    return ScoringService(_raw_rows(spark, data_dir), *read_registry(spark, data_dir), folder)
+    versions, trees = read_registry(spark, data_dir)
+    load = partial(RawTreeModels.load, trees=trees)
+    return ScoringService(_raw_rows(spark, data_dir), versions, load, output or new_folder(spark, "service"))
 
 
 def _serve_log(spark: SparkSession, data_dir: str, output: str | None) -> ScoringService:
@@ -72,7 +75,7 @@ def transaction_page(spark: SparkSession, data_dir: str, offset: int = 400, limi
 def what_if_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each call with overrides: the probability before and after them, or why the call fails."""
     calls = read_table(spark, data_dir, "score_requests").dropna(subset="overrides")
-    answers = scoring.answer_calls(calls, _raw_rows(spark, data_dir), _served(spark, data_dir))
+    answers = scoring.answer_calls(calls, _raw_rows(spark, data_dir), _served(spark, data_dir), with_base=True)
     return answers.select("call_id", "status", "n_overrides", "base_probability", "probability")
 
 

@@ -13,12 +13,14 @@ from riskframe.models.artifact import RiskModel
 from riskframe.models.learners import fit_trees
 from riskframe.models.matrix import FoldMatrix
 from riskframe.operators.joins import one_per_key
+from riskframe.operators.promotion import served_versions
 from riskframe.plans import ablation, studies, training, tuning
 from riskframe.plans.evaluation import ranked_importances
 from riskframe.plans.rebuild import rebuild
+from riskframe.plans.scoring import answer_calls
 from riskframe.plans.training import Project
 from riskframe.schema import FOLD, KEY, LABEL, TIME, TRAIN, VALIDATION
-from riskframe.settings import ModelSettings, Settings
+from riskframe.settings import OPEN_GATE, ModelSettings, Settings
 from riskframe.sources.deliveries import Delivery
 from riskframe.sources.storage import made_once, new_folder
 from riskframe.sources.tables import labelled_payments, new_payments, read_table, table_path
@@ -181,6 +183,21 @@ def explain_saved_model(
     return RiskModel.load(spark, folder).explain(new_payments(spark, data_dir))
 
 
+def what_if_with_trained_model(
+    spark: SparkSession, data_dir: str, settings: Settings = QUICK, output: str | None = None
+) -> DataFrame:
+    """The logged what-if calls, answered by a model that is trained and registered first, whatever its quality."""
+    project, run = _project(spark, output), training.new_run(settings)
+    with project.tracker.recording(run):
+        trained = training.train_model(_matrix(spark, data_dir, settings), settings)
+        training.keep_run(project, run, trained, settings.model_name)
+    versions = project.registry.offer(project.tracker.runs(), OPEN_GATE, [run.run_id])
+    models = project.load_versions(served_versions(versions))
+    calls = read_table(spark, data_dir, "score_requests").dropna(subset="overrides")
+    answers = answer_calls(calls, new_payments(spark, data_dir).joined(), models, with_base=True)
+    return answers.select("call_id", "status", "n_overrides", "base_probability", "probability", "served_model")
+
+
 def stream_score_transactions(
     spark: SparkSession, data_dir: str, settings: Settings = QUICK, output: str | None = None
 ) -> DataFrame:

@@ -155,6 +155,9 @@ class GateSettings:
     min_average_precision: float = 0.35
 
 
+OPEN_GATE = GateSettings(min_roc_auc=0.0, min_average_precision=0.0)
+
+
 @dataclass(frozen=True)
 class Settings:
     """Everything that shapes a training run."""

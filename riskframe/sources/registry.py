@@ -39,7 +39,9 @@ class Registry:
         """The runs that have been offered, as ``approved`` or ``rejected``."""
         return read_or_empty(self.spark, f"{self.folder}/decisions", DECISIONS_SCHEMA)
 
-    def offer(self, runs: DataFrame, gate: GateSettings = GateSettings(), only: Sequence[str] | None = None) -> DataFrame:
+    def offer(
+        self, runs: DataFrame, gate: GateSettings = GateSettings(), only: Sequence[str] | None = None
+    ) -> DataFrame:
         """Put runs through the quality gate and register those that pass; offering them again changes nothing.
 
         ``only`` limits the offer to some run ids, while all ``runs`` still tell the champions' quality.

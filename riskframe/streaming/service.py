@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from riskframe.functions import sqltext
-from riskframe.models.served import DEFAULT_MODEL, ModelSet
+from riskframe.models.served import DEFAULT_MODEL, ServedModels
 from riskframe.operators.promotion import CHALLENGER, served_versions
 from riskframe.plans.scoring import AUDIT_SCHEMA, CALLS_SCHEMA, answer_calls, audit_records
 from riskframe.schema import KEY
@@ -36,14 +37,17 @@ ANSWER_TYPES = {
 class ScoringService:
     """Appends one answer per call and one JSON audit record per scored call.
 
-    The served models are loaded once. Switches are logged in the service's folder and so outlast a restart.
+    ``load`` turns rows of ``versions`` into models; it runs once at the start and once per switch. Switches are
+    logged in the service's folder and so outlast a restart.
     """
 
-    def __init__(self, payments: DataFrame, versions: DataFrame, trees: DataFrame, folder: str) -> None:
+    def __init__(
+        self, payments: DataFrame, versions: DataFrame, load: Callable[[DataFrame], ServedModels], folder: str
+    ) -> None:
         self.spark = payments.sparkSession
         self.payments = payments
         self.versions = versions
-        self.trees = trees
+        self.load = load
         self.folder = folder
         self.answers = BatchTable(self.spark, f"{folder}/answers", sqltext.ddl(ANSWER_TYPES))
         self.audit = BatchTable(self.spark, f"{folder}/audit", AUDIT_SCHEMA, "json")
@@ -51,7 +55,7 @@ class ScoringService:
         self._switched: dict[str, int] = {}
         for number in range(1, next_number(self.spark, folder, "switch")):
             self._switched.update(read_document(self.spark, f"{folder}/switch={number}") or {})
-        self.models = self._load(self._switched)
+        self.models = self._models_after(self._switched)
 
     def start(self, calls: DataFrame, follow: bool = False) -> StreamingQuery:
         """Answer a stream of calls in the layout of ``CALLS_SCHEMA``."""
@@ -66,17 +70,17 @@ class ScoringService:
         if wanted is None:
             raise LookupError(f"no version of {name!r} has the alias {alias!r}")
         switched = self._switched | {name: wanted.model_id}
-        models = self._load(switched)
+        models = self._models_after(switched)
         if not models.available(name):
-            raise LookupError(f"{name}:{wanted.model_version} has no usable trees")
+            raise LookupError(f"{name}:{wanted.model_version} cannot be loaded")
         number = next_number(self.spark, self.folder, "switch")
         write_document(self.spark, f"{self.folder}/switch={number}", switched)
         self._switched, self.models = switched, models
 
-    def _load(self, switched: dict[str, int]) -> ModelSet:
+    def _models_after(self, switched: dict[str, int]) -> ServedModels:
         unchanged = served_versions(self.versions).drop("by_alias").where(~F.col("model_name").isin(*switched))
         chosen = self.versions.where(F.col("model_id").isin(*switched.values()))
-        return ModelSet.load(unchanged.unionByName(chosen), self.trees)
+        return self.load(unchanged.unionByName(chosen))
 
     def _answer(self, calls: DataFrame, batch_id: int) -> None:
         if not self.answers.has(batch_id):

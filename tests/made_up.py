@@ -101,7 +101,7 @@ def typed(frame: pd.DataFrame) -> pa.Table:
 
 
 def narrow_tables(source: str, folder: Path) -> str:
-    """A data folder with narrow payment tables, and the runs and registry of ``source``."""
+    """A data folder with narrow payment tables, some what-if calls, and the runs and registry of ``source``."""
     train, train_identity = narrow_payments(2500, 2**33, 0)
     test, test_identity = narrow_payments(120, 2**34, 20_000_000)
     test = test.drop(columns="isFraud")
@@ -110,6 +110,10 @@ def narrow_tables(source: str, folder: Path) -> str:
     frames = [train, train_identity, test, pd.concat([test_identity, test_identity.head(4)])]
     for name, frame in zip(PAYMENT_TABLES, frames):
         write_parts(typed(frame), folder / f"{name}.parquet")
+    overrides = ['{"C1": 12, "V2": "3"}', "{}", '{"V99": 1}', '{"ProductCD": "C", "card1": 3}']
+    calls = pd.DataFrame({"call_id": range(40), "request_id": "request", "received_at": START})
+    calls = calls.assign(TransactionID=2**34 + calls.call_id, model_name="leafwise", overrides=overrides * 10)
+    calls.to_parquet(folder / "score_requests.parquet", coerce_timestamps="us")
     for name in ("runs", "model_versions"):
         pq.write_table(pq.read_table(f"{source}/{name}.parquet"), folder / f"{name}.parquet")
     return str(folder)

@@ -13,7 +13,9 @@ def test_overrides_win_over_the_file_and_the_file_over_defaults(tmp_path):
     assert load_settings(str(config), overrides) == expected
 
 
-@pytest.mark.parametrize("override", ["model.num_leaves=31", "model.trees=many", "model.row_share=2", "model", "model=1"])
+@pytest.mark.parametrize(
+    "override", ["model.num_leaves=31", "model.trees=many", "model.row_share=2", "model", "model=1"]
+)
 def test_unknown_or_bad_settings_are_refused(override):
     with pytest.raises(ValueError):
         load_settings(overrides=[override])

@@ -102,7 +102,10 @@ def test_a_restart_after_a_stop_stores_nothing_twice(spark, source, tmp_path, mo
 def test_later_files_widen_columns_and_cannot_repeat_a_stored_identity(spark, source, tmp_path):
     destination = f"{tmp_path}/tables"
     prepare_folder(spark, source, destination)
-    later = {"train_transaction_d": [PAYMENT_HEADER, "9,0,1,,n/a"], "train_identity_c": ["TransactionID,DeviceInfo", "1,z"]}
+    later = {
+        "train_transaction_d": [PAYMENT_HEADER, "9,0,1,,n/a"],
+        "train_identity_c": ["TransactionID,DeviceInfo", "1,z"],
+    }
     with pytest.raises(ValueError, match="earlier files"):
         prepare_folder(spark, deliver(tmp_path / "apart", **later), destination)
 

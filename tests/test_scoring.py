@@ -1,10 +1,11 @@
 import math
+from itertools import product
 
 import numpy as np
 import pytest
 
 from riskframe.models.ensemble import Ensemble
-from riskframe.models.served import ModelSet
+from riskframe.models.raw_trees import RawTreeModels
 from riskframe.models.shapley import shapley_values
 from riskframe.plans.scoring import CALLS_SCHEMA, answer_calls, explain_payments, global_attribution, score_payments
 from riskframe.queries import evaluation, scoring
@@ -39,15 +40,16 @@ def payments(spark):
 
 
 @pytest.fixture(scope="module")
-def models(spark) -> ModelSet:
+def models(spark) -> RawTreeModels:
     names = [{"base_margin": -0.8}, {"model_name": "lost"}, {"model_name": "broken"}]
     cyclic = [[split("TransactionAmt", 1.0, 0, 1), leaf(0.0)]]
-    return ModelSet.served(made_up.versions(spark, *names), made_up.trees(spark, {0: TREES, 2: cyclic}))
+    return RawTreeModels.served(made_up.versions(spark, *names), made_up.trees(spark, {0: TREES, 2: cyclic}))
 
 
 def test_unusable_models_give_error_rows_and_harm_no_other(payments, models):
     errors = score_payments(payments, models).groupBy("model_name", "error").count()
-    assert_same_rows(errors, [("leafwise", None, 3), ("lost", "model_unavailable", 3), ("broken", "model_unavailable", 3)])
+    expected = [("leafwise", None, 3), ("lost", "model_unavailable", 3), ("broken", "model_unavailable", 3)]
+    assert_same_rows(errors, expected)
 
 
 def test_overrides_are_read_like_json(spark, payments, models):
@@ -65,7 +67,7 @@ def test_overrides_are_read_like_json(spark, payments, models):
         '{"transactionamt": 1, "TransactionAmt": "x"}',
     ]
     asked = [(1, None, text) for text in overrides]
-    asked += [(i, name, text) for i in (None, 2, 9) for name in ("lost", "Leafwise") for text in ("{", '{"x": 1}', "{}")]
+    asked += product((None, 2, 9), ("lost", "Leafwise"), ("{", '{"x": 1}', "{}"))
     calls = local_frame(spark, [(i, "request", made_up.START, *call) for i, call in enumerate(asked)], CALLS_SCHEMA)
 
     rows = {row.TransactionID: row.asDict() for row in payments.collect()}
@@ -73,7 +75,7 @@ def test_overrides_are_read_like_json(spark, payments, models):
     served = {"leafwise": version | {"trees": TREES}, "lost": {"trees": []}}
     columns = ["status", "n_overrides", "overrides_used", "base_probability", "probability", "is_fraud", "served_model"]
     expected = [(call.overrides, *map(brute_force.answer(call, rows, served).get, columns)) for call in calls.collect()]
-    assert_same_rows(answer_calls(calls, payments, models).select("overrides", *columns), expected)
+    assert_same_rows(answer_calls(calls, payments, models, with_base=True).select("overrides", *columns), expected)
 
 
 def test_what_if_scores_equal_brute_force(spark, rough_dir):

@@ -1,10 +1,12 @@
 import json
 from datetime import UTC, datetime
+from functools import partial
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from riskframe.models.raw_trees import RawTreeModels
 from riskframe.plans.scoring import CALLS_SCHEMA
 from riskframe.queries import ingest_sql, scoring
 from riskframe.sources.deliveries import LINES_SCHEMA
@@ -70,7 +72,7 @@ def test_the_highest_line_wins_even_if_it_came_first(spark, tmp_path):
 def expected_answers(data_dir: str, switch_at: datetime | None = None) -> list[dict]:
     rows, versions = brute_force.new_rows(data_dir), brute_force.registry(data_dir)
     before = brute_force.served(versions)
-    after = before | {v["model_name"]: v for v in versions if v["model_name"] == "leafwise" and "challenger" in v["aliases"]}
+    after = before | {"leafwise": v for v in versions if v["model_name"] == "leafwise" and "challenger" in v["aliases"]}
     answers = []
     for call in records(data_dir, "score_requests"):
         wave = 2 if switch_at and call["received_at"] >= switch_at else 1
@@ -84,7 +86,7 @@ def test_every_call_is_answered_and_audited_once(spark, tiny_dir, tmp_path):
     assert_same_rows(answers, [map(answer.get, answers.columns) for answer in expected])
 
     audited = ("request_id", "TransactionID", "probability", "is_fraud", "served_model", "overrides_used")
-    scored = [answer | {"probability": round(answer["probability"], 6)} for answer in expected if answer["status"] == "ok"]
+    scored = [ok | {"probability": round(ok["probability"], 6)} for ok in expected if ok["status"] == "ok"]
     audit = scoring.scoring_audit_log(spark, tiny_dir, str(tmp_path))
     assert_same_rows(audit, [(*map(answer.get, audited), False) for answer in scored])
     written = [line for path in tmp_path.glob("audit/*/*.json") for line in path.read_text().splitlines()]
@@ -104,10 +106,10 @@ def test_a_switch_outlasts_a_restart_and_rescores_nothing(spark, tmp_path, stop_
     trees = made_up.trees(spark, {0: [[made_up.leaf(1.0)]], 1: [[made_up.leaf(2.0)]]})
 
     def service() -> ScoringService:
-        return ScoringService(payments, versions, trees, f"{tmp_path}/out")
+        return ScoringService(payments, versions, partial(RawTreeModels.load, trees=trees), f"{tmp_path}/out")
 
     def call(call_id: int) -> None:
-        rows = [(call_id, f"request {call_id}", made_up.START, 1, None, None)]
+        rows = [(call_id, f"call {call_id}", made_up.START, 1, None, None)]
         local_frame(spark, rows, CALLS_SCHEMA).write.parquet(f"{tmp_path}/inbox", "append")
         service().start(read_stream(spark, f"{tmp_path}/inbox", CALLS_SCHEMA)).awaitTermination()
 
@@ -121,6 +123,6 @@ def test_a_switch_outlasts_a_restart_and_rescores_nothing(spark, tmp_path, stop_
     service().switch()
     call(2)
 
-    expected = [("request 0", "leafwise:1", True), ("request 1", "leafwise:1", True), ("request 2", "leafwise:2", False)]
+    expected = [("call 0", "leafwise:1", True), ("call 1", "leafwise:1", True), ("call 2", "leafwise:2", False)]
     for table in (service().answers, service().audit):
         assert_same_rows(table.read().select("request_id", "served_model", "is_fraud"), expected)

@@ -4,6 +4,7 @@ from dataclasses import replace
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from riskframe.models import learners
 from riskframe.models.artifact import RiskModel
@@ -12,12 +13,13 @@ from riskframe.operators.experiments import flatten_runs
 from riskframe.plans import ablation, tuning
 from riskframe.plans import training as training_plan
 from riskframe.plans.evaluation import evaluate_artifact, read_report_table
+from riskframe.plans.scoring import score_payments
 from riskframe.plans.training import Project
 from riskframe.queries import features, training
 from riskframe.settings import ModelSettings, SearchSettings, StoppingSettings
 from riskframe.sources.tables import labelled_payments, new_payments, read_table
 from riskframe.streaming.payments import DecisionStream, payment_stream
-from tests import brute_force
+from tests import brute_force, made_up
 from tests.support import assert_same_rows, joined_frame, with_time_folds
 
 SMALL = training.QUICK.changed(
@@ -171,6 +173,22 @@ def test_training_registers_a_model_that_reproduces_its_report(spark, narrow_dir
     assert report.ap_ci_lower < report.average_precision < report.ap_ci_upper
 
 
+def test_a_registered_model_answers_what_if_calls_as_it_scores_edited_rows(spark, narrow_dir, tmp_path):
+    answers = training.what_if_with_trained_model(spark, narrow_dir, SMALL, str(tmp_path)).toPandas()
+    answers = answers.sort_values("call_id").reset_index()
+    model, rows = Project(spark, str(tmp_path)).served_model("leafwise"), new_payments(spark, narrow_dir).joined()
+
+    def scores(**edits) -> pd.Series:
+        edited = rows.withColumns({name: F.lit(value) for name, value in edits.items()})
+        return model.transform(edited).orderBy("TransactionID").toPandas().probability.head(40)
+
+    assert list(answers.status) == ["ok", "ok", "unknown_column", "ok"] * 10
+    np.testing.assert_allclose(answers.base_probability, scores().where(answers.status == "ok"))
+    np.testing.assert_allclose(answers.probability[0::4], scores(C1=12, V2=3)[0::4])
+    np.testing.assert_allclose(answers.probability[3::4], scores(ProductCD="C", card1=3)[3::4])
+    assert (answers.probability - answers.base_probability)[0::4].mean() > 0.2
+
+
 def test_a_stopped_training_is_aborted_and_registers_nothing(spark, narrow_dir, tmp_path):
     project = Project(spark, str(tmp_path))
     no_train_rows = SMALL.changed(split={"embargo_seconds": 10**9})
@@ -229,6 +247,10 @@ def test_model_families_are_ranked_with_their_mean_and_registered(spark, narrow_
     mean = scores.assign(score=scores.groupby("TransactionID").score.transform("mean").round(12))
     assert board.roc_auc[board.model == "ensemble"].item() == pytest.approx(brute_force.roc_auc(mean.label, mean.score))
 
+    versions = project.registry.versions().union(made_up.versions(spark, {"model_name": "lost"}))
+    across = score_payments(new_payments(spark, narrow_dir).joined(), project.load_versions(versions))
+    assert_same_rows(across.groupBy("error").count(), [(None, 360), ("model_unavailable", 120)])
+
 
 def test_learning_curve_uses_exact_shares(spark, narrow_dir, folds):
     curve = training.learning_curve(spark, narrow_dir, SMALL).orderBy("train_percent").toPandas()
