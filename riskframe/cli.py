@@ -55,7 +55,7 @@ _ARGUMENTS = {
     "--experiment": {"help": "tag of one experiment; all by default"},
     "--candidate": {"action": "append", "default": [], "help": "tag of a candidate experiment; all by default"},
     "--variant": {"action": "append", "default": [], "metavar": "TAG=VARIANT", "help": "an experiment's variant"},
-    "--explain": {"action": "store_true", "help": "give Shapley contributions in place of decisions"},
+    "--explain": {"type": int, "default": 0, "metavar": "K", "help": "list the K largest Shapley contributions"},
     "--switch": {"metavar": "MODEL_NAME", "help": "serve this model's challenger from now on"},
     "--follow": {"action": "store_true", "help": "keep running when the inbox is empty"},
 }
@@ -118,7 +118,7 @@ def _sample(spark: SparkSession, options: Options) -> DataFrame:
 def _score(spark: SparkSession, options: Options) -> DataFrame:
     """Score or explain all new payments with a saved model."""
     model, payments = RiskModel.load(spark, options.model), new_payments(spark, options.data)
-    return model.explain(payments) if options.explain else model.score(payments)
+    return model.explain(payments, options.explain) if options.explain else model.score(payments)
 
 
 def _compare_runs(spark: SparkSession, options: Options) -> DataFrame:
@@ -156,7 +156,8 @@ def _answer_stream(spark: SparkSession, options: Options) -> DataFrame:
     else:
         versions, trees = read_registry(spark, options.data)
         load = partial(RawTreeModels.load, trees=trees)
-    service = ScoringService(new_payments(spark, options.data).joined(), versions, load, options.output)
+    payments = new_payments(spark, options.data).joined()
+    service = ScoringService(payments, versions, load, options.output, options.explain)
     if options.switch:
         service.switch(options.switch)
     service.start(read_stream(spark, options.inbox, CALLS_SCHEMA), options.follow).awaitTermination()
@@ -187,7 +188,7 @@ _COMMANDS = {
     "paired-test": (_paired_test, "data", "output", "control", "--candidate", "--variant"),
     "ingest-stream": (_ingest_stream, "inbox", "output", "--follow"),
     "score-stream": (_score_stream, "data", "model", "inbox", "output", "--follow"),
-    "answer-stream": (_answer_stream, "data", "inbox", "output", "--project", "--switch", "--follow"),
+    "answer-stream": (_answer_stream, "data", "inbox", "output", "--project", "--explain", "--switch", "--follow"),
     "query": (_query, "name", "data", "--option", *_SETTINGS),
 }
 

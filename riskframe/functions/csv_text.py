@@ -15,6 +15,8 @@ from riskframe.schema import INTEGER_BITS
 
 _INTEGER = r"^ *+[+-]?+[0-9]++ *+\z"
 _NUMBER = r"^ *+[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+ *+\z"
+# The usual field, which cannot overflow and so needs converting only once.
+_SHORT_DECIMAL = r"^-?+[0-9]{1,30}+(?:\.[0-9]++)?+\z"
 _QUOTED = r'"(?:[^"]++|"")*+"'
 _FIELD_AFTER_COMMA = rf",({_QUOTED}(?=,|\z)|[^,]*+)"
 
@@ -46,4 +48,4 @@ def as_number(field: Column, sql_type: str) -> Column:
     value = field.try_cast(sql_type)
     if sql_type in INTEGER_BITS:
         return F.when(field.rlike(_INTEGER), value)
-    return F.when(is_number(field) & (F.abs(value) < math.inf), value)
+    return F.when(field.rlike(_SHORT_DECIMAL) | (is_number(field) & (F.abs(value) < math.inf)), value)

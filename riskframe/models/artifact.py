@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskframe.features.pipeline import FeatureModel
-from riskframe.functions import sqltext
 from riskframe.models import shapley
 from riskframe.models.ensemble import NODES_TYPE, Ensemble
 from riskframe.models.served import ServedModel, ServedModels, listed_versions
@@ -45,23 +44,9 @@ class RiskModel(Model):
         return decide(scored, self.threshold)
 
     def explain(self, payments: Payments, top: int = 20, keep: Sequence[str] = (KEY,)) -> DataFrame:
-        """Each row's probability with the ``top`` engineered features behind it.
-
-        ``base_value``, the listed contributions and ``other_contribution`` add up to the model's margin.
-        """
-        why = shapley.explanation(self.ensemble, "features", self.ensemble.features, top, decimals=None).alias("why")
-        names = sqltext.texts(self.ensemble.features)
-        return self.feature_model.matrix(payments, keep).select("*", why).selectExpr(
-            *map(sqltext.ident, keep),
-            "why.probability",
-            "why.base_value",
-            f"{len(self.ensemble.features)} AS n_features",
-            f"""transform(why.slots, (slot, place) -> struct(
-                {names}[slot] AS feature,
-                double(features[slot]) AS feature_value,
-                why.contributions[place] AS contribution)) AS top_features""",
-            "why.other_contribution",
-        )
+        """Each row's probability with the ``top`` engineered features behind it."""
+        matrix = self.feature_model.matrix(payments, keep)
+        return shapley.with_top_features(matrix, self.ensemble, keep, self.ensemble.features, top)
 
     def save(self, spark: SparkSession, folder: str) -> None:
         """Write the artifact into a new folder. The description goes last and marks it as complete."""
@@ -116,13 +101,18 @@ class SavedModels(ServedModels):
     def lookup_table(self, raw: DataFrame) -> DataFrame:
         return raw
 
+    def call_features(self, calls: DataFrame, index: int, keep: Sequence[str]) -> DataFrame:
+        feature_model = self.artifacts[index].feature_model
+        return feature_model.matrix(Payments(apply_overrides(calls, list(feature_model.input_types))), keep)
+
     def score_calls(self, calls: DataFrame, keep: Sequence[str], with_base: bool) -> DataFrame:
         calls = checkpoint(calls)
         results = ["base_probability", "probability"] if with_base else ["probability"]
         parts = [calls.where("model_index IS NULL").selectExpr(*keep, *(f"double(NULL) AS {name}" for name in results))]
         for index, artifact in self.artifacts.items():
             own = calls.where(F.col("model_index") == index)
-            scored = artifact.score(Payments(apply_overrides(own, list(artifact.feature_model.input_types))), keep)
+            probability = artifact.ensemble.probability("features")
+            scored = self.call_features(own, index, keep).withColumn("probability", probability)
             if with_base:
                 base = artifact.score(Payments(own), ["call_id"])
                 scored = scored.join(base.selectExpr("call_id", "probability AS base_probability"), "call_id")

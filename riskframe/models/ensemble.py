@@ -116,6 +116,10 @@ class Ensemble:
         counts = Counter(node.slot for tree in self.trees for node in tree)
         return {name: counts[slot] for slot, name in enumerate(self.features)}
 
+    def used_features(self) -> list[str]:
+        """The features that some tree splits on."""
+        return [name for name, splits in self.split_counts().items() if splits]
+
     def leaf_values(self, inputs: np.ndarray) -> Iterator[np.ndarray]:
         """For each tree in turn, the output for every row of a batch."""
         for tree in self.trees:

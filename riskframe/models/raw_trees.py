@@ -88,6 +88,10 @@ class RawTreeModels(ServedModels):
     def lookup_table(self, raw: DataFrame) -> DataFrame:
         return self.with_inputs(raw).select(KEY, "inputs", *self._derived_from)
 
+    def call_features(self, calls: DataFrame, index: int, keep: Sequence[str]) -> DataFrame:
+        rows = self._with_derived(apply_overrides(calls, self._derived_from))
+        return rows.select(*keep, self._overridden_inputs().alias("features"))
+
     def score_calls(self, calls: DataFrame, keep: Sequence[str], with_base: bool) -> DataFrame:
         rows = self._with_derived(apply_overrides(calls, self._derived_from))
         base = [self._call_probability(F.col("inputs")).alias("base_probability")] if with_base else []

@@ -76,6 +76,10 @@ class ServedModels(ABC):
     def lookup_table(self, raw: DataFrame) -> DataFrame:
         """Raw rows reduced to their id and whatever ``score_calls`` needs of them."""
 
+    @abstractmethod
+    def call_features(self, calls: DataFrame, index: int, keep: Sequence[str]) -> DataFrame:
+        """The ``keep`` columns and the ``features`` that the model at ``index`` reads after the calls' overrides."""
+
     @abstractmethod
     def score_calls(self, calls: DataFrame, keep: Sequence[str], with_base: bool) -> DataFrame:
         """The ``keep`` columns and each call's ``probability``, which is null without a ``model_index``.

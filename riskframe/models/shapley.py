@@ -9,15 +9,17 @@ Gauss-Legendre quadrature gives exactly, for a whole batch of rows at once.
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 
+from riskframe.functions import sqltext
 from riskframe.functions.arrays import to_lists
 from riskframe.models.ensemble import Ensemble, on_batches
 
+TOP_FEATURES_TYPE = "array<struct<feature: string, feature_value: double, contribution: double>>"
 _EXPLANATION_TYPE = (
     "struct<base_value: double, margin: double, probability: double, "
     "slots: array<int>, contributions: array<double>, other_contribution: double>"
@@ -106,3 +108,24 @@ def explanation(
         return pa.record_batch(parts).to_struct_array()
 
     return on_batches(explain, _EXPLANATION_TYPE, inputs)
+
+
+def with_top_features(
+    rows: DataFrame, model: Ensemble, keep: Sequence[str], among: Collection[str], top: int = 20
+) -> DataFrame:
+    """Explain rows that have a ``features`` array: their probability, and the ``top_features`` behind it.
+
+    ``base_value``, the listed contributions and ``other_contribution`` add up to the model's margin. A text
+    feature has no ``feature_value``.
+    """
+    name = f"{sqltext.texts(model.features)}[slot]"
+    value = f"IF(array_contains({sqltext.texts(model.categories)}, {name}), NULL, double(features[slot]))"
+    entry = f"struct({name} AS feature, {value} AS feature_value, why.contributions[place] AS contribution)"
+    return rows.withColumn("why", explanation(model, "features", among, top, decimals=None)).selectExpr(
+        *map(sqltext.ident, keep),
+        "why.probability",
+        "why.base_value",
+        f"{len(among)} AS n_features",
+        f"transform(why.slots, (slot, place) -> {entry}) AS top_features",
+        "why.other_contribution",
+    )

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from riskframe.functions.statistics import equal_width_bin
 from riskframe.operators.joins import join_groups
-from riskframe.operators.ordering import exact_quantile
+from riskframe.operators.order_statistics import exact_quantile
 from riskframe.operators.reshape import to_long
 from riskframe.schema import AMOUNT, LABEL, TIME
 

@@ -74,12 +74,12 @@ def join_groups(
     ``groups`` is broadcast if it has at most ``broadcast_rows`` rows. Beyond that it is a shuffle join, whose
     hot partitions adaptive execution splits. Without ``by``, the single row of ``groups`` becomes constants.
     """
-    head = groups.take(broadcast_rows + 1)
+    head = groups.limit(broadcast_rows + 1).toArrow()
     if not by:
-        values = head[0] if head else dict.fromkeys(groups.columns)
+        values = head.to_pylist()[0] if len(head) else dict.fromkeys(groups.columns)
         return rows.withColumns({f.name: F.lit(values[f.name]).cast(f.dataType) for f in groups.schema})
     if len(head) <= broadcast_rows:
-        groups = F.broadcast(local_frame(rows.sparkSession, head, groups.schema))
+        groups = F.broadcast(rows.sparkSession.createDataFrame(head, groups.schema))
     renamed = {name: f"_group_{name}" for name in by}
     same_group = [F.col(name).eqNullSafe(F.col(other)) for name, other in renamed.items()]
     return rows.join(groups.withColumnsRenamed(renamed), same_group, how).drop(*renamed.values())

@@ -116,7 +116,8 @@ def column_catalog(df: DataFrame, importances: DataFrame) -> DataFrame:
         side_by_side(parts, ["column_name"])
         .where("data_type IS NOT NULL")
         .selectExpr(
-            *("column_name", "data_type", "min_value", "max_value", "categories"),
+            *("column_name", "data_type", "min_value", "max_value"),
+            "IF(data_type = 'string', coalesce(categories, array()), NULL) AS categories",
             "coalesce(importance, 0) AS importance",
             "row_number() OVER (ORDER BY coalesce(importance, 0) DESC, position) AS place",
         )

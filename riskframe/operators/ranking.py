@@ -17,7 +17,8 @@ from riskframe.functions import sqltext
 from riskframe.functions.sqltext import ident
 from riskframe.functions.statistics import ratio_or_zero
 from riskframe.operators.joins import join_groups
-from riskframe.operators.ordering import range_cuts, totals_at_ranks, with_running_totals
+from riskframe.operators.order_statistics import totals_at_ranks
+from riskframe.operators.ordering import range_cuts, with_running_totals
 from riskframe.operators.reshape import to_long
 from riskframe.schema import KEY
 

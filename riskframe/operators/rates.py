@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from riskframe.functions.payments import cycle_step, os_family
 from riskframe.operators.joins import join_groups
-from riskframe.operators.ordering import totals_at_ranks
+from riskframe.operators.order_statistics import totals_at_ranks
 from riskframe.operators.reshape import to_long
 from riskframe.schema import KEY, LABEL, TIME
 from riskframe.sources.storage import checkpoint

@@ -15,7 +15,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskframe.operators.joins import one_per_key
-from riskframe.operators.ordering import order_statistics, with_row_number
+from riskframe.operators.order_statistics import order_statistics
+from riskframe.operators.ordering import with_row_number
 from riskframe.schema import KEY, LABEL
 from riskframe.sources.storage import checkpoint
 

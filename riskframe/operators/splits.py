@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from riskframe.functions import sqltext
 from riskframe.functions.sqltext import ident
 from riskframe.operators.joins import one_per_key
-from riskframe.operators.ordering import exact_share, order_statistic, with_row_number
+from riskframe.operators.order_statistics import exact_share, order_statistic
+from riskframe.operators.ordering import with_row_number
 from riskframe.operators.sampling import Sizes, is_drawn, proportional_quotas, shuffled
 from riskframe.schema import DROPPED, FOLD, KEY, LABEL, TIME, TRAIN, VALIDATION
 from riskframe.settings import SplitSettings

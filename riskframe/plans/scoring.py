@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from riskframe.functions import sqltext
 from riskframe.models import shapley
 from riskframe.models.raw_trees import RawTreeModels
-from riskframe.models.served import DEFAULT_MODEL, ServedModel, ServedModels
-from riskframe.operators.joins import one_per_key, only_ids, salted_left_join
-from riskframe.operators.ordering import order_statistic
+from riskframe.models.served import DEFAULT_MODEL, ServedModels
+from riskframe.operators.joins import one_per_key, only_ids, salted_left_join, union_all
+from riskframe.operators.order_statistics import order_statistic
 from riskframe.operators.overrides import parse_overrides
 from riskframe.operators.thresholds import DECISION_COLUMNS, decide
 from riskframe.schema import AMOUNT, KEY, LABEL, numeric_columns, text_columns
@@ -61,11 +61,14 @@ def look_up(calls: DataFrame, payments: DataFrame) -> DataFrame:
     return found.withColumn("is_found", F.col("is_found").isNotNull())
 
 
-def answer_calls(calls: DataFrame, payments: DataFrame, models: ServedModels, with_base: bool = False) -> DataFrame:
+def answer_calls(
+    calls: DataFrame, payments: DataFrame, models: ServedModels, with_base: bool = False, explain_top: int = 0
+) -> DataFrame:
     """Answer each call: look its payment up, apply its overrides, score with the model it names, and decide.
 
     A call that cannot be answered gets the first ``status`` that applies and no results. ``with_base`` adds
-    ``base_probability``, the score without the overrides.
+    ``base_probability``, the score without the overrides. ``top_features`` is null unless ``explain_top`` says
+    how many Shapley contributions each answer should list.
     """
     asked = parse_overrides(calls, numeric_columns(payments), text_columns(payments))
     rows = look_up(asked, models.lookup_table(payments))
@@ -82,7 +85,14 @@ def answer_calls(calls: DataFrame, payments: DataFrame, models: ServedModels, wi
         ELSE 'ok' END AS status"""
     chosen = f"IF(status = 'ok', int(array_position({served}, {name})) - 1, NULL) AS model_index"
     routed = rows.selectExpr("*", status).selectExpr("*", chosen)
-    scored = models.score_calls(routed, [*calls.columns, "status", "model_index", "n_overrides"], with_base)
+    keep = [*calls.columns, "status", "model_index", "n_overrides"]
+    if explain_top and any(model.ensemble for model in models.models):
+        routed = checkpoint(routed)
+        scored = models.score_calls(routed, keep, with_base)
+        scored = scored.join(_explain_calls(routed, models, explain_top), "call_id", "left")
+    else:
+        unexplained = F.lit(None).cast(shapley.TOP_FEATURES_TYPE)
+        scored = models.score_calls(routed, keep, with_base).withColumn("top_features", unexplained)
 
     n_overrides = F.expr("IF(status = 'ok', n_overrides, NULL)")
     label = F.concat(models.fact("name", "string"), F.lit(":"), models.fact("version", "string"))
@@ -90,9 +100,19 @@ def answer_calls(calls: DataFrame, payments: DataFrame, models: ServedModels, wi
     return decide(scored.withColumns(described), models.fact("threshold", "double")).drop("model_index")
 
 
+def _explain_calls(routed: DataFrame, models: ServedModels, top: int) -> DataFrame:
+    parts = []
+    for index, model in enumerate(models.models):
+        if model.ensemble:
+            rows = models.call_features(routed.where(F.col("model_index") == index), index, ["call_id"])
+            used = model.ensemble.used_features()
+            parts.append(shapley.with_top_features(rows, model.ensemble, ["call_id"], used, top))
+    return union_all(parts).select("call_id", "top_features")
+
+
 def audit_records(decisions: DataFrame) -> DataFrame:
     """One audit record per scored row. Fields that the rows lack, such as a request id, get neutral values."""
-    defaults = {"request_id": "string(NULL)", "overrides_used": "false", "explained": "false"}
+    defaults = {"request_id": "string(NULL)", "overrides_used": "false", "top_features": "NULL"}
     absent = [f"{value} AS {name}" for name, value in defaults.items() if name not in decisions.columns]
     scored = decisions.dropna(subset="probability").selectExpr("*", *absent)
     return scored.selectExpr(
@@ -102,18 +122,14 @@ def audit_records(decisions: DataFrame) -> DataFrame:
         "is_fraud",
         "served_model",
         "overrides_used",
-        "explained",
+        "top_features IS NOT NULL AS explained",
     )
 
 
-def _used_features(model: ServedModel | None) -> list[str]:
-    return [name for name, splits in model.ensemble.split_counts().items() if splits] if model else []
-
-
 def explain_payments(payments: DataFrame, models: RawTreeModels, name: str = DEFAULT_MODEL, top: int = 20) -> DataFrame:
     """Each payment's ``top`` features by absolute Shapley contribution, with the values that the trees read."""
     model = models.available(name)
-    if not (used := _used_features(model)):
+    if not (used := model and model.ensemble.used_features()):
         return local_frame(payments.sparkSession, [], EXPLANATION_SCHEMA)
     texts = [models.text_input(name) if name in models.categories else "string(NULL)" for name in models.features]
     rows = models.with_inputs(payments).selectExpr(KEY, "inputs", f"{sqltext.array(texts)} AS texts")
@@ -133,7 +149,7 @@ def explain_payments(payments: DataFrame, models: RawTreeModels, name: str = DEF
 def global_attribution(payments: DataFrame, models: RawTreeModels, name: str = DEFAULT_MODEL) -> DataFrame:
     """A model's features ranked by their mean absolute Shapley contribution over all payments."""
     model = models.available(name)
-    if not (used := _used_features(model)):
+    if not (used := model and model.ensemble.used_features()):
         return local_frame(payments.sparkSession, [], ATTRIBUTION_SCHEMA)
     rows = models.with_inputs(payments).select(shapley.contributions(model.ensemble, "inputs").alias("shares"))
     values = rows.selectExpr("posexplode_outer(shares) AS (slot, value)")

@@ -94,7 +94,7 @@ def global_attribution(spark: SparkSession, data_dir: str, model_name: str = DEF
 
 def serve_request_stream(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Stream the logged calls through the scoring service, and return its answers."""
-    return _serve_log(spark, data_dir, output).answers.read().drop("received_at", "risk_level")
+    return _serve_log(spark, data_dir, output).answers.read().drop("received_at", "risk_level", "top_features")
 
 
 def scoring_audit_log(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from riskframe.functions import sqltext
 from riskframe.models.served import DEFAULT_MODEL, ServedModels
+from riskframe.models.shapley import TOP_FEATURES_TYPE
 from riskframe.operators.promotion import CHALLENGER, served_versions
 from riskframe.plans.scoring import AUDIT_SCHEMA, CALLS_SCHEMA, answer_calls, audit_records
 from riskframe.schema import KEY
@@ -31,6 +32,7 @@ ANSWER_TYPES = {
     "risk_level": "string",
     "served_model": "string",
     "overrides_used": "boolean",
+    "top_features": TOP_FEATURES_TYPE,
 }
 
 
@@ -38,17 +40,24 @@ class ScoringService:
     """Appends one answer per call and one JSON audit record per scored call.
 
     ``load`` turns rows of ``versions`` into models; it runs once at the start and once per switch. Switches are
-    logged in the service's folder and so outlast a restart.
+    logged in the service's folder and so outlast a restart. With ``explain_top``, every answer lists that many
+    of the features behind it.
     """
 
     def __init__(
-        self, payments: DataFrame, versions: DataFrame, load: Callable[[DataFrame], ServedModels], folder: str
+        self,
+        payments: DataFrame,
+        versions: DataFrame,
+        load: Callable[[DataFrame], ServedModels],
+        folder: str,
+        explain_top: int = 0,
     ) -> None:
         self.spark = payments.sparkSession
         self.payments = payments
         self.versions = versions
         self.load = load
         self.folder = folder
+        self.explain_top = explain_top
         self.answers = BatchTable(self.spark, f"{folder}/answers", sqltext.ddl(ANSWER_TYPES))
         self.audit = BatchTable(self.spark, f"{folder}/audit", AUDIT_SCHEMA, "json")
 
@@ -84,7 +93,8 @@ class ScoringService:
 
     def _answer(self, calls: DataFrame, batch_id: int) -> None:
         if not self.answers.has(batch_id):
-            self.answers.append(answer_calls(calls, self.payments, self.models).select(*ANSWER_TYPES), batch_id)
+            answers = answer_calls(calls, self.payments, self.models, explain_top=self.explain_top)
+            self.answers.append(answers.select(*ANSWER_TYPES), batch_id)
         self.audit.append(audit_records(self.answers.read([batch_id])), batch_id)
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from riskframe.operators import ordering
 from riskframe.operators.joins import join_groups, prunable, salted_left_join
+from riskframe.operators.order_statistics import exact_quantile, order_statistic, totals_at_ranks
 from riskframe.sources.storage import local_frame
 from tests.support import assert_same_rows, physical_plan
 
@@ -47,8 +48,8 @@ def test_order_statistic_is_exact(spark, sql_type, values):
     for rank in (1, 3, 6, 8):
         value = sorted(values)[rank - 1]
         expected = (value, sum(other < value for other in values), values.count(value))
-        assert ordering.order_statistic(frame, "x", lambda _, rank=rank: rank) == expected
-    assert ordering.order_statistic(frame, "x", lambda n: n + 1) is None
+        assert order_statistic(frame, "x", lambda _, rank=rank: rank) == expected
+    assert order_statistic(frame, "x", lambda n: n + 1) is None
 
 
 def test_totals_at_ranks_cut_through_ties_and_copies(spark):
@@ -57,7 +58,7 @@ def test_totals_at_ranks_cut_through_ties_and_copies(spark):
     rows += [(300, 0.0, 1)] * 300
     frame = local_frame(spark, rows, "TransactionID bigint, value double, label int")
     ranks = [1, 250, 400, 700, 900]
-    result = ordering.totals_at_ranks(frame, "value", "label", list(map(str, ranks)))
+    result = totals_at_ranks(frame, "value", "label", list(map(str, ranks)))
 
     in_order = sorted(rows, key=lambda row: (row[1], row[0], row[2]))
     expected = [(rank, in_order[rank - 1][1], sum(row[2] for row in in_order[:rank])) for rank in ranks]
@@ -68,7 +69,7 @@ def test_exact_quantile_interpolates(spark):
     groups = {"one": [4.0], "tied": [0.1] * 50, "spread": np.random.default_rng(0).exponential(size=333).tolist()}
     frame = local_frame(spark, [(name, x) for name, xs in groups.items() for x in xs], "name string, x double")
     expected = [(name, float(np.quantile(xs, 0.99))) for name, xs in groups.items()]
-    assert_same_rows(ordering.exact_quantile(frame, "x", 0.99, ["name"]), expected)
+    assert_same_rows(exact_quantile(frame, "x", 0.99, ["name"]), expected)
 
 
 def test_salted_join_equals_a_plain_join_and_spreads_hot_and_null_keys(spark, session_option):

@@ -7,7 +7,14 @@ import pytest
 from riskframe.models.ensemble import Ensemble
 from riskframe.models.raw_trees import RawTreeModels
 from riskframe.models.shapley import shapley_values
-from riskframe.plans.scoring import CALLS_SCHEMA, answer_calls, explain_payments, global_attribution, score_payments
+from riskframe.plans.scoring import (
+    CALLS_SCHEMA,
+    answer_calls,
+    audit_records,
+    explain_payments,
+    global_attribution,
+    score_payments,
+)
 from riskframe.queries import evaluation, scoring
 from riskframe.settings import Settings
 from riskframe.sources.storage import local_frame
@@ -78,6 +85,18 @@ def test_overrides_are_read_like_json(spark, payments, models):
     assert_same_rows(answer_calls(calls, payments, models, with_base=True).select("overrides", *columns), expected)
 
 
+def test_an_explained_call_follows_its_overrides_and_is_flagged_in_the_audit(spark, payments, models):
+    asked = [(0, "a", made_up.START, 1, None, '{"TransactionAmt": 70.5}'), (1, "b", made_up.START, 9, None, None)]
+    answers = answer_calls(local_frame(spark, asked, CALLS_SCHEMA), payments, models, explain_top=2)
+    found = dict(answers.select("call_id", "top_features").collect())
+
+    inputs = brute_force.tree_inputs(payments.first().asDict() | {"TransactionAmt": 70.5})
+    largest = sorted(brute_force.shapley(TREES, inputs).items(), key=lambda item: -abs(item[1]))[:2]
+    assert_same_rows(found[0], [(name, float(inputs[name]), value) for name, value in largest])
+    assert found[1] is None
+    assert_same_rows(audit_records(answers).select("request_id", "overrides_used", "explained"), [("a", True, True)])
+
+
 def test_what_if_scores_equal_brute_force(spark, rough_dir):
     rows, served = brute_force.new_rows(rough_dir), brute_force.served(brute_force.registry(rough_dir))
     result = scoring.what_if_scores(spark, rough_dir)
