@@ -16,6 +16,11 @@ def to_matrix(lists: pa.Array) -> np.ndarray:
     return flat.reshape(rows, len(flat) // max(rows, 1))
 
 
+def to_columns(lists: pa.Array) -> np.ndarray:
+    """The transpose of ``to_matrix`` as doubles, laid out so that each column's values are contiguous."""
+    return np.array(to_matrix(lists).T, dtype=np.float64, order="C")
+
+
 def to_lists(matrix: np.ndarray) -> pa.ListArray:
     """One list per row of a matrix."""
     rows, width = matrix.shape

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from riskframe.functions.arrays import to_lists, to_matrix
+from riskframe.functions.arrays import to_columns, to_lists
 
 NODES_TYPE = (
     "array<struct<feature: string, threshold: double, category: string, "
@@ -48,7 +48,7 @@ def on_batches(kernel: Callable[..., pa.Array], result_type: str, inputs: Column
     """Apply ``kernel`` to an array column, which it gets as a matrix with one row per feature."""
 
     def apply(lists: pa.Array, *rest: pa.Array) -> pa.Array:
-        return kernel(np.array(to_matrix(lists).T, dtype=np.float64, order="C"), *rest)
+        return kernel(to_columns(lists), *rest)
 
     return F.arrow_udf(apply, result_type, F.ArrowUDFType.SCALAR)(inputs, *others)
 

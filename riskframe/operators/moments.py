@@ -15,10 +15,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from riskframe.functions import sqltext
-from riskframe.functions.arrays import to_lists, to_matrix
-from riskframe.session import parallelism
-
-PARTIALS_PER_TASK_SLOT = 4
+from riskframe.functions.arrays import to_columns, to_lists, to_matrix
+from riskframe.operators.reshape import packed_rows
 
 # The layers of a partial result, each with one entry per pair (x, y), over the rows that have both. A mean is
 # held as an anchor, which is a value from the data, plus a small offset: a huge mean then costs no digits.
@@ -63,11 +61,7 @@ def moments(df: DataFrame, columns: Sequence[str]) -> Moments:
     The number of partial results follows the size of the cluster, not of the data, and only the merged
     k-by-k summary is collected.
     """
-    types = dict(df.dtypes)
-    exact_in_float = all(types[name] in ("float", "tinyint", "smallint") for name in columns)
-    values = sqltext.array(f"{'float' if exact_in_float else 'double'}({sqltext.ident(n)})" for n in columns)
-    rows = df.selectExpr(f"{values} AS row").coalesce(PARTIALS_PER_TASK_SLOT * parallelism(df.sparkSession))
-    partials = rows.mapInArrow(_summarise_partition, _PARTIAL_SCHEMA)
+    partials = packed_rows(df, columns).mapInArrow(_summarise_partition, _PARTIAL_SCHEMA)
     merged = partials.repartition("position").mapInArrow(_merge_partition, _PARTIAL_SCHEMA).toArrow()
 
     k = len(columns)
@@ -94,7 +88,7 @@ def _summarise_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Recor
     total = None
     for batch in batches:
         if batch.num_rows:
-            part = _summarise(np.array(to_matrix(batch.column(0)).T, dtype=np.float64, order="C"))
+            part = _summarise(to_columns(batch.column(0)))
             total = part if total is None else _merge(total, part)
     if total is not None:
         yield _encode(dict(enumerate(total.transpose(1, 0, 2))))

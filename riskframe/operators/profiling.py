@@ -1,8 +1,7 @@
-"""What the columns of a table hold: gaps, class balance, ranges and outlier limits."""
+"""What the columns of a table hold: gaps, class balance, ranges and values."""
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -16,8 +15,6 @@ from riskframe.operators.reshape import column_statistics, to_long
 from riskframe.schema import KEY, LABEL, family, numeric_columns, text_columns
 from riskframe.sources.storage import local_frame
 
-MAX_SKETCH_SIZE = 65_535
-
 
 def missing_profile(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Each column's ``n_null`` and ``null_share``; ``place`` 1 is the emptiest."""
@@ -63,35 +60,6 @@ def class_balance(df: DataFrame, label: str = LABEL) -> DataFrame:
     )
 
 
-def approx_trim_limits(
-    df: DataFrame, columns: Sequence[str], share: float = 0.99, rank_error: float = 0.001
-) -> DataFrame:
-    """Each column's ``share`` quantile from a KLL sketch, and the exact number of values below that limit.
-
-    A sketch of size k is off by less than 3 / k in rank with 99% confidence. It is sized for a quarter of
-    ``rank_error``, which puts that bound about ten standard deviations away.
-    """
-    size = min(math.ceil(12 / rank_error), MAX_SKETCH_SIZE)
-
-    def sketch(name: str) -> dict[str, str]:
-        return {"n_values": f"count({ident(name)})", "sketch": f"kll_sketch_agg_double(double({ident(name)}), {size})"}
-
-    sketches = column_statistics(df, columns, sketch)
-    quantile = f"IF(n_values > 0, kll_sketch_get_quantile_double(sketch, {share}D), NULL)"
-    # Sketches are randomised, so the limits are fixed before anything is counted against them.
-    limits = dict(sketches.selectExpr("column_name", f"struct(n_values, {quantile} AS upper_limit)").collect())
-
-    def kept(name: str) -> dict[str, str]:
-        return {"n_kept": f"count(IF({ident(name)} < {sqltext.number(limits[name].upper_limit)}, 1, NULL))"}
-
-    return column_statistics(df, columns, kept).selectExpr(
-        "column_name",
-        f"{sqltext.array(f'{limits[name].n_values}L' for name in columns)}[column_position] AS n_values",
-        f"{sqltext.numbers(limits[name].upper_limit for name in columns)}[column_position] AS upper_limit",
-        "n_kept",
-    )
-
-
 def column_catalog(df: DataFrame, importances: DataFrame) -> DataFrame:
     """Every column but id and label: its type, its range or its values, and its importance to a model.
 

@@ -1,4 +1,4 @@
-"""Turning columns into rows, so that one aggregation serves many columns."""
+"""Reshaping wide tables, so that one aggregation serves many columns."""
 
 from __future__ import annotations
 
@@ -9,9 +9,11 @@ from pyspark.sql import DataFrame
 from riskframe.functions import sqltext
 from riskframe.functions.sqltext import ident
 from riskframe.operators.joins import union_all
+from riskframe.session import parallelism
 
 # Spark reads and aggregates in compiled, columnar form only up to 100 fields.
 AGGREGATES_PER_SCAN = 96
+SUMMARIES_PER_TASK_SLOT = 4
 
 
 def to_long(
@@ -28,6 +30,17 @@ def to_long(
     return cells.selectExpr(*map(ident, keep), f"{sqltext.texts(columns)}[_slot] AS {ident(name)}", ident(value))
 
 
+def packed_rows(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Numeric columns as one array per row, for a kernel that summarises whole partitions.
+
+    The partitions are merged to a few per task slot, so the summaries number with the cluster, not the data.
+    """
+    types = dict(df.dtypes)
+    element = "float" if all(types[name] in ("float", "tinyint", "smallint") for name in columns) else "double"
+    values = sqltext.array(f"{element}({ident(name)})" for name in columns)
+    return df.selectExpr(f"{values} AS row").coalesce(SUMMARIES_PER_TASK_SLOT * parallelism(df.sparkSession))
+
+
 def column_statistics(
     df: DataFrame, columns: Sequence[str], statistics_of: Callable[[str], Mapping[str, str]]
 ) -> DataFrame:

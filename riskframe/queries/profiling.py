@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskframe.models.served import DEFAULT_MODEL
-from riskframe.operators import moments, profiling, rates
+from riskframe.operators import moments, profiling, rates, sketches
 from riskframe.operators.complete_cases import CompleteCases
 from riskframe.operators.promotion import served_versions, split_counts
 from riskframe.plans import exploration
@@ -51,7 +51,7 @@ def class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_trim_limits(spark: SparkSession, data_dir: str) -> DataFrame:
     """A sketched 99th percentile of every numeric column, with the number of values below it."""
     payments = _for_many_passes(spark, data_dir)
-    return profiling.approx_trim_limits(payments, numeric_columns(payments, exclude=[KEY, LABEL]))
+    return sketches.approx_trim_limits(payments, numeric_columns(payments, exclude=[KEY, LABEL]))
 
 
 def column_catalog(spark: SparkSession, data_dir: str, model_name: str = DEFAULT_MODEL) -> DataFrame:
