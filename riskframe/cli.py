@@ -13,10 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from riskframe.models.artifact import RiskModel
 from riskframe.models.raw_trees import RawTreeModels
 from riskframe.plans import ablation, comparison, evaluation, exploration, studies, training, tuning
+from riskframe.plans.calls import CALLS_SCHEMA
 from riskframe.plans.preparation import prepare_folder
 from riskframe.plans.rebuild import rebuild
 from riskframe.plans.sample import write_scoring_sample
-from riskframe.plans.scoring import CALLS_SCHEMA
 from riskframe.plans.training import Project
 from riskframe.queries import evaluation as evaluation_queries
 from riskframe.queries import experiments, features, folds, ingest, profiling, scoring

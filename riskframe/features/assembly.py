@@ -8,6 +8,7 @@ joins move some twenty fields, and the identity features are computed for a quar
 from __future__ import annotations
 
 from collections.abc import Collection, Sequence
+from dataclasses import replace
 from itertools import groupby
 
 from pyspark.sql import DataFrame, Row
@@ -16,7 +17,6 @@ from riskframe.features.derived import RowFeatures
 from riskframe.features.encoders import CardStatisticsModel, FrequencyModel, OrdinalModel
 from riskframe.functions import sqltext
 from riskframe.functions.sqltext import ident
-from riskframe.operators.joins import join_identity
 from riskframe.schema import KEY, family
 from riskframe.settings import FeatureSettings
 from riskframe.sources.storage import local_frame
@@ -42,7 +42,7 @@ class Assembler:
     ) -> None:
         card_keys = cards.keys if cards else []
         few_counts, many_counts = frequencies.counts.by_size()
-        few_codes, many_codes = codes.codes.by_size(held_back=card_keys)
+        few_codes, many_codes = codes.vocabularies.by_size(held_back=card_keys)
         self.names = names
         self.sentinel = f"{float(settings.missing_number)!r}F"
         self.plain_steps = [RowFeatures(settings), FrequencyModel(few_counts), OrdinalModel(few_codes, codes.missing)]
@@ -54,11 +54,11 @@ class Assembler:
         """The untouched ``keep`` columns and ``features``."""
         measures = self._runs(family(self.names, "V"))
         transactions = payments.transactions.selectExpr("*", *map(self._packed, measures))
-        rows, own = self._finish(transactions, keep, also=[_column_of(run) for run in measures])
+        transactions, own = self._finish(transactions, keep, also=[_column_of(run) for run in measures])
         parts = {run: _column_of(run) for run in measures + own}
+        identity = None
         if payments.identity is not None:
             identity, found = self._finish(payments.identity, [name for name in keep if name != KEY])
-            rows = join_identity(rows, identity)
             blank = self._without_identity(payments.identity)
             for run in found:
                 default = f"CAST({sqltext.numbers(blank[_column_of(run)])} AS ARRAY<FLOAT>)"
@@ -66,6 +66,7 @@ class Assembler:
 
         in_order = ", ".join(parts[run] for run in sorted(parts, key=min))
         kept = [f"{ident('_kept_' + name)} AS {ident(name)}" for name in keep]
+        rows = replace(payments, transactions=transactions, identity=identity).joined()
         return rows.selectExpr(*kept, f"concat({in_order}) AS features")
 
     def _finish(self, table: DataFrame, keep: Sequence[str], also: Sequence[str] = ()) -> tuple[DataFrame, list[range]]:

@@ -177,13 +177,14 @@ class OrdinalEncoder(Estimator):
 class OrdinalModel(Model):
     """Replaces each column by its value's position in the vocabulary, or -1 if train lacked the value."""
 
-    def __init__(self, codes: ValueTable, missing: str = MISSING_TEXT) -> None:
+    def __init__(self, vocabularies: ValueTable, missing: str = MISSING_TEXT) -> None:
         super().__init__()
-        self.codes = codes
+        self.vocabularies = vocabularies
         self.missing = missing
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        joined, codes = self.codes.look_up(dataset, _filled_texts(dataset, list(self.codes.sizes), self.missing))
+        texts = _filled_texts(dataset, list(self.vocabularies.sizes), self.missing)
+        joined, codes = self.vocabularies.look_up(dataset, texts)
         encoded = {name: f"int(coalesce({code}, -1))" for name, code in codes.items()}
         return _with_expressions(joined, dataset.columns, encoded)
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import asdict
+from dataclasses import asdict, replace
 
 from pyspark.ml import Estimator, Model
 from pyspark.sql import DataFrame, SparkSession
@@ -29,6 +29,11 @@ from riskframe.sources.storage import read_document, write_document
 from riskframe.sources.tables import Payments
 
 
+def _raw_types(payments: Payments) -> dict[str, str]:
+    types = payments.transactions.dtypes + ([] if payments.identity is None else payments.identity.dtypes)
+    return {name: kind for name, kind in types if name not in (KEY, LABEL, FOLD)}
+
+
 class FeaturePipeline(Estimator):
     """Learns all feature state from the rows it is given, which should be the train fold alone.
 
@@ -55,9 +60,7 @@ class FeaturePipeline(Estimator):
             lambda: cards.fit(self._derived(Payments(train.transactions))) if card_keys else None,
             lambda: OrdinalEncoder(categories, settings.missing_text).fit(rows),
         )
-        raw_types = train.transactions.dtypes + ([] if train.identity is None else train.identity.dtypes)
-        input_types = {name: kind for name, kind in raw_types if name not in (KEY, LABEL, FOLD)}
-        return FeatureModel(settings, names, input_types, *encoders)
+        return FeatureModel(settings, names, _raw_types(train), *encoders)
 
     def feature_names(self, train: Payments) -> list[str]:
         """The columns that a fit on ``train`` gives, without fitting any encoder."""
@@ -114,15 +117,16 @@ class FeatureModel(Model):
 
         A raw column that training had and ``payments`` lack is read as null.
         """
-        transactions, identity = payments.transactions, payments.identity
-        present = {*transactions.columns, *([] if identity is None else identity.columns)}
-        absent = {name: f"CAST(NULL AS {kind}) AS {ident(name)}" for name, kind in self.input_types.items()}
-        absent = {name: null for name, null in absent.items() if name not in present}
-        if identity is not None:
-            identity = identity.selectExpr("*", *[absent.pop(name) for name in IDENTITY_COLUMNS if name in absent])
-        if absent:
-            transactions = transactions.selectExpr("*", *absent.values())
-        return self._assembler.matrix(Payments(transactions, identity), keep)
+        present = _raw_types(payments)
+        absent = [name for name in self.input_types if name not in present]
+        of_identity = [] if payments.identity is None else [name for name in absent if name in IDENTITY_COLUMNS]
+        transactions = self._with_nulls(payments.transactions, [name for name in absent if name not in of_identity])
+        identity = self._with_nulls(payments.identity, of_identity)
+        return self._assembler.matrix(replace(payments, transactions=transactions, identity=identity), keep)
+
+    def _with_nulls(self, table: DataFrame | None, names: Sequence[str]) -> DataFrame | None:
+        nulls = [f"CAST(NULL AS {self.input_types[name]}) AS {ident(name)}" for name in names]
+        return table.selectExpr("*", *nulls) if nulls else table
 
     def named_columns(self, matrix: DataFrame) -> DataFrame:
         """Replace a matrix's ``features`` array by one column per feature."""
@@ -131,11 +135,11 @@ class FeatureModel(Model):
 
     def save(self, folder: str) -> None:
         """Write the state into a new folder. The description goes last and marks it as complete."""
-        spark = self.codes.codes.entries.sparkSession
+        spark = self.codes.vocabularies.entries.sparkSession
         concurrently(
             spark,
             lambda: self.frequencies.counts.save(f"{folder}/frequencies"),
-            lambda: self.codes.codes.save(f"{folder}/codes"),
+            lambda: self.codes.vocabularies.save(f"{folder}/codes"),
             lambda: self.cards and self.cards.save(f"{folder}/cards"),
         )
         description = {"settings": asdict(self.settings), "names": self.names, "input_types": self.input_types}

@@ -93,7 +93,8 @@ class SavedModels(ServedModels):
 
     def score_all(self, raw: DataFrame) -> DataFrame:
         failed = F.lit([index for index in range(len(self.models)) if index not in self.artifacts]).cast("array<int>")
-        parts = [raw.select(KEY, F.explode(failed).alias("model_index"), F.expr("double(NULL) AS probability"))]
+        unscored = raw.where(F.size(failed) > 0).select(KEY, F.explode(failed).alias("model_index"))
+        parts = [unscored.selectExpr("*", "double(NULL) AS probability")]
         for index, artifact in self.artifacts.items():
             parts.append(artifact.score(Payments(raw)).selectExpr(KEY, f"{index} AS model_index", "probability"))
         return union_all(parts)

@@ -45,10 +45,9 @@ def one_per_key(df: DataFrame, key: str = KEY) -> DataFrame:
     return first_per_group(df, [key], [key])
 
 
-def only_ids(df: DataFrame, ids: DataFrame, at_most: int) -> DataFrame:
-    """The rows whose id is among ``ids``, which number ``at_most``. Few enough ids are broadcast."""
-    wanted = ids.select(KEY)
-    return df.join(F.broadcast(wanted) if at_most <= BROADCAST_IDS else wanted, KEY, "left_semi")
+def prefilter_by_ids(df: DataFrame, ids: DataFrame, at_most: int) -> DataFrame:
+    """Ahead of a join with ``ids``, drop the rows that cannot match, if the ids are few enough to broadcast."""
+    return df.join(F.broadcast(ids.select(KEY)), KEY, "left_semi") if at_most <= BROADCAST_IDS else df
 
 
 def union_all(frames: Sequence[DataFrame]) -> DataFrame:

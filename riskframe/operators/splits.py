@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,32 +18,59 @@ from riskframe.schema import DROPPED, FOLD, KEY, LABEL, TIME, TRAIN, VALIDATION
 from riskframe.settings import SplitSettings
 
 
-def temporal_split(df: DataFrame, settings: SplitSettings = SplitSettings()) -> DataFrame:
-    """Add ``fold`` and ``boundary``, the time from which rows are held out for validation.
-
-    Labels mature late and fraud comes in bursts, so the rows in the embargo just before the boundary are
-    ``dropped``, as are rows without a time. Equal times always share a fold.
-    """
+def _time_boundary(df: DataFrame, settings: SplitSettings) -> int | float | None:
     if settings.time_column not in df.columns:
         raise ValueError(f"cannot split by time: column {settings.time_column!r} is absent")
     train_share = 1 - exact_share(settings.validation_share)
     found = order_statistic(df, settings.time_column, lambda n: math.floor(n * train_share) + 1)
-    boundary, train_end = (found.value, found.value - settings.embargo_seconds) if found else (None, None)
+    return found.value if found else None
+
+
+def _time_conditions(boundary: int | float | None, settings: SplitSettings) -> dict[str, Column]:
     time = F.col(settings.time_column)
-    fold = F.when(time >= boundary, VALIDATION).when(time < train_end, TRAIN).otherwise(DROPPED)
-    time_type = df.schema[settings.time_column].dataType
-    return df.withColumns({FOLD: fold, "boundary": F.lit(boundary).cast(time_type)})
+    train_end = None if boundary is None else boundary - settings.embargo_seconds
+    return {TRAIN: time < train_end, VALIDATION: time >= boundary}
 
 
-def stratified_split(df: DataFrame, settings: SplitSettings = SplitSettings(), label: str = LABEL) -> DataFrame:
-    """Add ``fold``, holding out a random share of the ids in the class ratio of the whole."""
+def _random_conditions(df: DataFrame, settings: SplitSettings, label: str = LABEL) -> dict[str, Column]:
     share = exact_share(settings.validation_share)
 
     def quotas_for(sizes: Sizes) -> Sizes:
         return proportional_quotas(sizes, math.ceil(share * sum(sizes.values())))
 
     held_out = is_drawn(df, quotas_for, settings.seed, by=label)
-    return df.withColumn(FOLD, F.when(held_out, VALIDATION).otherwise(TRAIN))
+    return {TRAIN: ~held_out, VALIDATION: held_out}
+
+
+def _fold_name(conditions: Mapping[str, Column]) -> Column:
+    return F.when(conditions[VALIDATION], VALIDATION).when(conditions[TRAIN], TRAIN).otherwise(DROPPED)
+
+
+def fold_conditions(df: DataFrame, settings: SplitSettings = SplitSettings()) -> dict[str, Column]:
+    """The condition on a row for ``train`` and for ``validation``.
+
+    Under a split by time they are plain ranges. Those reach the scan, so a job that needs one fold skips the
+    files of the other.
+    """
+    if settings.strategy == "random":
+        return _random_conditions(df, settings)
+    return _time_conditions(_time_boundary(df, settings), settings)
+
+
+def temporal_split(df: DataFrame, settings: SplitSettings = SplitSettings()) -> DataFrame:
+    """Add ``fold`` and ``boundary``, the time from which rows are held out for validation.
+
+    Labels mature late and fraud comes in bursts, so the rows in the embargo just before the boundary are
+    ``dropped``, as are rows without a time. Equal times always share a fold.
+    """
+    boundary = _time_boundary(df, settings)
+    typed_boundary = F.lit(boundary).cast(df.schema[settings.time_column].dataType)
+    return df.withColumns({FOLD: _fold_name(_time_conditions(boundary, settings)), "boundary": typed_boundary})
+
+
+def stratified_split(df: DataFrame, settings: SplitSettings = SplitSettings(), label: str = LABEL) -> DataFrame:
+    """Add ``fold``, holding out a random share of the ids in the class ratio of the whole."""
+    return df.withColumn(FOLD, _fold_name(_random_conditions(df, settings, label)))
 
 
 def stratified_kfold(
@@ -86,10 +113,8 @@ def cap_train_fold(folds: DataFrame, limit: int, time_column: str = TIME) -> Dat
 
 def train_and_validation(df: DataFrame, settings: SplitSettings = SplitSettings()) -> DataFrame:
     """The rows that a model is fitted or measured on, with their ``fold``."""
-    if settings.strategy == "random":
-        folds = stratified_split(df, settings)
-    else:
-        folds = temporal_split(df, settings).drop("boundary").where(F.col(FOLD) != DROPPED)
+    conditions = fold_conditions(df, settings)
+    folds = df.where(conditions[TRAIN] | conditions[VALIDATION]).withColumn(FOLD, _fold_name(conditions))
     if settings.max_train_rows:
         return cap_train_fold(folds, settings.max_train_rows, settings.time_column)
     return folds

@@ -34,6 +34,7 @@ REMOVABLE_GROUPS = (
     "device_brand",
 )
 FEATURE_GROUPS = (*REMOVABLE_GROUPS, "email_domain", "id_codes_encoding", "count_corr_filter")
+SEEDS = (40, 41, 42)
 
 RESULT_SCHEMA = (
     "variant string, seed int, n_features int, removed_columns array<string>, "
@@ -45,7 +46,7 @@ def feature_ablation(
     payments: Payments,
     project: Project,
     settings: Settings = Settings(),
-    seeds: Sequence[int] = (40, 41, 42),
+    seeds: Sequence[int] = SEEDS,
     groups: Sequence[str] = FEATURE_GROUPS,
 ) -> DataFrame:
     """Refit under each seed with one feature group switched at a time, next to the baseline.

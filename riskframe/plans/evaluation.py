@@ -15,7 +15,7 @@ from riskframe.operators import ranking, thresholds
 from riskframe.operators.bootstrap import bootstrap_interval
 from riskframe.operators.histograms import error_profile
 from riskframe.operators.joins import side_by_side
-from riskframe.operators.splits import fold_rows, train_and_validation
+from riskframe.operators.splits import fold_conditions
 from riskframe.schema import AMOUNT, KEY, LABEL, TIME, TRAIN, VALIDATION
 from riskframe.session import concurrently, map_concurrently
 from riskframe.settings import EvaluationSettings, Settings
@@ -144,16 +144,16 @@ def _evaluate(
     settings: Settings,
 ) -> DataFrame:
     spark = payments.spark
-    folds = payments.transform(train_and_validation, settings.split)
+    in_fold = fold_conditions(payments.transactions, settings.split)
     wanted = {KEY, LABEL, AMOUNT, TIME, *settings.evaluation.segment_columns}
     keep = [name for name in payments.joined().columns if name in wanted]
-    scores = score(folds.transform(fold_rows, VALIDATION), keep).select(
+    scores = score(payments.where(in_fold[VALIDATION]), keep).select(
         F.lit(run_id).alias("run_id"), *keep, F.col("probability").alias("score")
     )
     scored, n_train = concurrently(
         spark,
         lambda: checkpoint(scores.withColumnRenamed(LABEL, "label")),
-        fold_rows(folds.transactions, TRAIN).count,
+        payments.transactions.where(in_fold[TRAIN]).count,
     )
     extra_tables = {
         "feature_importance": lambda: ranked_importances(spark, importances).withColumn("run_id", F.lit(run_id)),

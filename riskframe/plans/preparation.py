@@ -54,7 +54,7 @@ def prepare(delivery: Delivery, destination: str) -> DataFrame:
 
     accepted = verdicts.where("bad_rows = 0")
     if datasets := accepted.agg(F.collect_set("dataset")).first()[0]:
-        records = spread(delivery.records, "file_name")
+        records = spread(delivery.records, "file_name", F.xxhash64("line_text"))
         headers = {dataset: delivery.headers[dataset] for dataset in datasets}
         observed = validation.column_types(_of_files(records, accepted), headers).collect()
         observed.sort(key=lambda column: column.column_position)

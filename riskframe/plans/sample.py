@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from riskframe.operators.joins import one_per_key, only_ids
+from riskframe.operators.joins import one_per_key, prefilter_by_ids
 from riskframe.operators.sampling import stratified_sample
-from riskframe.operators.splits import fold_rows, train_and_validation
-from riskframe.schema import FOLD, KEY, LABEL, VALIDATION
+from riskframe.operators.splits import fold_conditions
+from riskframe.schema import KEY, LABEL, VALIDATION
 from riskframe.settings import SplitSettings
 from riskframe.sources.storage import write_table
 from riskframe.sources.tables import Payments
@@ -20,9 +20,9 @@ def write_scoring_sample(
 
     The draw works on ids and labels alone; only the drawn rows are ever moved at full width.
     """
-    validation = fold_rows(train_and_validation(payments.transactions, split), VALIDATION).drop(FOLD)
+    validation = payments.transactions.where(fold_conditions(payments.transactions, split)[VALIDATION])
     drawn = stratified_sample(validation.select(KEY, LABEL), size, seed).drop(LABEL)
     described = Payments(drawn, payments.identity).joined()
     described = described.select(*described.drop("sample_position").columns, "sample_position")
-    sample = one_per_key(only_ids(validation, drawn, at_most=size)).join(described, KEY)
+    sample = one_per_key(prefilter_by_ids(validation, drawn, at_most=size)).join(described, KEY)
     return write_table(sample, folder, "scoring_sample.parquet")

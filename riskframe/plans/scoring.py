@@ -1,4 +1,4 @@
-"""Scoring with registry models: whole tables, logged calls with what-if values, explanations and audit."""
+"""Scoring and explaining whole tables of payments with the served models, and browsing the payments."""
 
 from __future__ import annotations
 
@@ -9,29 +9,18 @@ from riskframe.functions import sqltext
 from riskframe.models import shapley
 from riskframe.models.raw_trees import RawTreeModels
 from riskframe.models.served import DEFAULT_MODEL, ServedModels
-from riskframe.operators.joins import one_per_key, only_ids, salted_left_join, union_all
+from riskframe.operators.joins import one_per_key
 from riskframe.operators.order_statistics import order_statistic
-from riskframe.operators.overrides import parse_overrides
 from riskframe.operators.thresholds import DECISION_COLUMNS, decide
-from riskframe.schema import AMOUNT, KEY, LABEL, numeric_columns, text_columns
-from riskframe.session import parallelism
+from riskframe.schema import AMOUNT, KEY, LABEL
 from riskframe.sources.storage import checkpoint, local_frame
 
-CALLS_SCHEMA = (
-    f"call_id bigint, request_id string, received_at timestamp, {KEY} bigint, model_name string, overrides string"
-)
-AUDIT_SCHEMA = (
-    "request_id string, transaction_id bigint, probability double, is_fraud boolean, served_model string, "
-    "overrides_used boolean, explained boolean"
-)
 EXPLANATION_SCHEMA = (
     f"{KEY} bigint, place int, feature string, number_value double, text_value string, "
     "contribution double, base_value double, margin double"
 )
 ATTRIBUTION_SCHEMA = "feature string, n_rows bigint, mean_abs_contribution double, mean_contribution double, place int"
 
-MIN_HOT_CALLS = 5000
-
 
 def score_payments(payments: DataFrame, models: ServedModels) -> DataFrame:
     """Every payment's decision under every model, each at its own threshold.
@@ -47,85 +36,6 @@ def score_payments(payments: DataFrame, models: ServedModels) -> DataFrame:
     )
 
 
-def look_up(calls: DataFrame, payments: DataFrame) -> DataFrame:
-    """Give every call the columns of its payment, which is unique per id, and ``is_found``.
-
-    If few enough ids are asked for, as in a micro-batch, they are broadcast to filter the payments before any
-    shuffle. An id that draws a large share of the calls is salted.
-    """
-    demand = checkpoint(calls.dropna(subset=KEY).groupBy(KEY).agg(F.count("*").alias("n_rows")))
-    n_ids, n_calls = demand.selectExpr("count(*)", "coalesce(sum(n_rows), 0)").first()
-    wanted = only_ids(payments, demand, at_most=n_ids).withColumn("is_found", F.lit(True))
-    fair_share = max(n_calls // (4 * parallelism(calls.sparkSession)), MIN_HOT_CALLS)
-    found = salted_left_join(calls, wanted, [KEY], demand, spread_by=["call_id"], rows_per_task=fair_share)
-    return found.withColumn("is_found", F.col("is_found").isNotNull())
-
-
-def answer_calls(
-    calls: DataFrame, payments: DataFrame, models: ServedModels, with_base: bool = False, explain_top: int = 0
-) -> DataFrame:
-    """Answer each call: look its payment up, apply its overrides, score with the model it names, and decide.
-
-    A call that cannot be answered gets the first ``status`` that applies and no results. ``with_base`` adds
-    ``base_probability``, the score without the overrides. ``top_features`` is null unless ``explain_top`` says
-    how many Shapley contributions each answer should list.
-    """
-    asked = parse_overrides(calls, numeric_columns(payments), text_columns(payments))
-    rows = look_up(asked, models.lookup_table(payments))
-
-    name = f"coalesce(model_name, '{DEFAULT_MODEL}')"
-    served = sqltext.texts(model.name for model in models.models)
-    available = sqltext.texts(model.name for model in models.models if model.ensemble)
-    status = f"""CASE
-        WHEN {KEY} IS NULL OR override_error = 'bad_request' THEN 'bad_request'
-        WHEN NOT is_found THEN 'not_found'
-        WHEN NOT array_contains({served}, {name}) THEN 'unknown_model'
-        WHEN override_error IS NOT NULL THEN override_error
-        WHEN NOT array_contains({available}, {name}) THEN 'model_unavailable'
-        ELSE 'ok' END AS status"""
-    chosen = f"IF(status = 'ok', int(array_position({served}, {name})) - 1, NULL) AS model_index"
-    routed = rows.selectExpr("*", status).selectExpr("*", chosen)
-    keep = [*calls.columns, "status", "model_index", "n_overrides"]
-    if explain_top and any(model.ensemble for model in models.models):
-        routed = checkpoint(routed)
-        scored = models.score_calls(routed, keep, with_base)
-        scored = scored.join(_explain_calls(routed, models, explain_top), "call_id", "left")
-    else:
-        unexplained = F.lit(None).cast(shapley.TOP_FEATURES_TYPE)
-        scored = models.score_calls(routed, keep, with_base).withColumn("top_features", unexplained)
-
-    n_overrides = F.expr("IF(status = 'ok', n_overrides, NULL)")
-    label = F.concat(models.fact("name", "string"), F.lit(":"), models.fact("version", "string"))
-    described = {"n_overrides": n_overrides, "overrides_used": n_overrides > 0, "served_model": label}
-    return decide(scored.withColumns(described), models.fact("threshold", "double")).drop("model_index")
-
-
-def _explain_calls(routed: DataFrame, models: ServedModels, top: int) -> DataFrame:
-    parts = []
-    for index, model in enumerate(models.models):
-        if model.ensemble:
-            rows = models.call_features(routed.where(F.col("model_index") == index), index, ["call_id"])
-            used = model.ensemble.used_features()
-            parts.append(shapley.with_top_features(rows, model.ensemble, ["call_id"], used, top))
-    return union_all(parts).select("call_id", "top_features")
-
-
-def audit_records(decisions: DataFrame) -> DataFrame:
-    """One audit record per scored row. Fields that the rows lack, such as a request id, get neutral values."""
-    defaults = {"request_id": "string(NULL)", "overrides_used": "false", "top_features": "NULL"}
-    absent = [f"{value} AS {name}" for name, value in defaults.items() if name not in decisions.columns]
-    scored = decisions.dropna(subset="probability").selectExpr("*", *absent)
-    return scored.selectExpr(
-        "request_id",
-        f"{KEY} AS transaction_id",
-        "bround(probability, 6) AS probability",
-        "is_fraud",
-        "served_model",
-        "overrides_used",
-        "top_features IS NOT NULL AS explained",
-    )
-
-
 def explain_payments(payments: DataFrame, models: RawTreeModels, name: str = DEFAULT_MODEL, top: int = 20) -> DataFrame:
     """Each payment's ``top`` features by absolute Shapley contribution, with the values that the trees read."""
     model = models.available(name)

@@ -10,7 +10,7 @@ from riskframe.features import derived, selection
 from riskframe.features.encoders import CardStatistics, FrequencyEncoder, OrdinalEncoder
 from riskframe.features.imputation import Narrower, NarrowingModel, sentinel_profile
 from riskframe.features.pipeline import FeatureModel, FeaturePipeline
-from riskframe.operators.splits import fold_rows, train_and_validation
+from riskframe.operators.splits import fold_conditions, fold_rows, train_and_validation
 from riskframe.schema import AMOUNT, FOLD, KEY, LABEL, TIME, TRAIN, text_columns
 from riskframe.session import spread
 from riskframe.settings import FeatureSettings, Settings
@@ -109,7 +109,8 @@ def id_code_categories(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def redundant_column_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which count and anonymous columns the train fold shows to be near-constant or near-copies."""
-    train = fold_rows(train_and_validation(read_table(spark, data_dir, "train_transaction")), TRAIN)
+    transactions = read_table(spark, data_dir, "train_transaction")
+    train = transactions.where(fold_conditions(transactions)[TRAIN])
     return local_frame(spark, selection.redundancy_verdicts(train), selection.VERDICT_SCHEMA)
 
 

@@ -11,12 +11,13 @@ from pyspark.sql import functions as F
 from riskframe.functions.payments import filled_count
 from riskframe.models.raw_trees import RawTreeModels
 from riskframe.models.served import DEFAULT_MODEL
-from riskframe.operators.joins import join_identity, one_per_key
+from riskframe.operators.joins import one_per_key
 from riskframe.operators.thresholds import DECISION_COLUMNS
 from riskframe.plans import scoring
+from riskframe.plans.calls import CALLS_SCHEMA, answer_calls, look_up
 from riskframe.schema import AMOUNT, KEY
 from riskframe.sources.storage import new_folder
-from riskframe.sources.tables import new_payments, read_registry, read_table, table_path
+from riskframe.sources.tables import Payments, new_payments, read_registry, read_table, table_path
 from riskframe.streaming.io import read_stream
 from riskframe.streaming.service import ScoringService, rehearse_switch
 
@@ -37,7 +38,7 @@ def _service(spark: SparkSession, data_dir: str, output: str | None) -> ScoringS
 
 def _serve_log(spark: SparkSession, data_dir: str, output: str | None) -> ScoringService:
     service = _service(spark, data_dir, output)
-    service.start(read_stream(spark, table_path(data_dir, "score_requests"), scoring.CALLS_SCHEMA)).awaitTermination()
+    service.start(read_stream(spark, table_path(data_dir, "score_requests"), CALLS_SCHEMA)).awaitTermination()
     return service
 
 
@@ -60,8 +61,8 @@ def lookup_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     # Each side counts its own values first, so the shuffles move a handful of columns.
     transactions = transactions.select(KEY, AMOUNT, "ProductCD", filled_count(transactions.columns).alias("own"))
     identity = identity.select(KEY, "DeviceInfo", (filled_count(identity.columns) - 1).alias("joined"))
-    payments = join_identity(one_per_key(transactions), one_per_key(identity))
-    found = scoring.look_up(read_table(spark, data_dir, "score_requests").select("call_id", KEY), payments)
+    payments = Payments(transactions, one_per_key(identity), drop_repeats=True).joined()
+    found = look_up(read_table(spark, data_dir, "score_requests").select("call_id", KEY), payments)
     return found.selectExpr(
         "call_id", KEY, "is_found", AMOUNT, "ProductCD", "DeviceInfo", "own + coalesce(joined, 0) AS n_filled"
     )
@@ -75,7 +76,7 @@ def transaction_page(spark: SparkSession, data_dir: str, offset: int = 400, limi
 def what_if_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each call with overrides: the probability before and after them, or why the call fails."""
     calls = read_table(spark, data_dir, "score_requests").dropna(subset="overrides")
-    answers = scoring.answer_calls(calls, _raw_rows(spark, data_dir), _served(spark, data_dir), with_base=True)
+    answers = answer_calls(calls, _raw_rows(spark, data_dir), _served(spark, data_dir), with_base=True)
     return answers.select("call_id", "status", "n_overrides", "base_probability", "probability")
 
 

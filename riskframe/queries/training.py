@@ -6,6 +6,8 @@ These queries fit on every row and feature but default to few trees, so that the
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,9 +17,9 @@ from riskframe.models.matrix import FoldMatrix
 from riskframe.operators.joins import one_per_key
 from riskframe.operators.promotion import served_versions
 from riskframe.plans import ablation, studies, training, tuning
+from riskframe.plans.calls import answer_calls
 from riskframe.plans.evaluation import ranked_importances
 from riskframe.plans.rebuild import rebuild
-from riskframe.plans.scoring import answer_calls
 from riskframe.plans.training import Project
 from riskframe.schema import FOLD, KEY, LABEL, TIME, TRAIN, VALIDATION
 from riskframe.settings import OPEN_GATE, ModelSettings, Settings
@@ -106,10 +108,14 @@ def tune_hyperparameters(
 
 
 def feature_ablation(
-    spark: SparkSession, data_dir: str, settings: Settings = QUICK_STUDY, output: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    settings: Settings = QUICK_STUDY,
+    seeds: Sequence[int] = ablation.SEEDS,
+    output: str | None = None,
 ) -> DataFrame:
-    """What each feature group is worth, over three seeds. ``split.max_train_rows`` caps the train fold."""
-    return ablation.feature_ablation(labelled_payments(spark, data_dir), _project(spark, output), settings)
+    """What each feature group is worth, seed by seed. ``split.max_train_rows`` caps the train fold."""
+    return ablation.feature_ablation(labelled_payments(spark, data_dir), _project(spark, output), settings, seeds)
 
 
 def compare_model_families(

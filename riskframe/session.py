@@ -7,12 +7,13 @@ from concurrent.futures import ThreadPoolExecutor
 from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
-CONCURRENT_JOBS = 8
+# A session option: how many independent jobs, such as the fits of a study, may run at once.
+CONCURRENT_JOBS_OPTION = "spark.riskframe.concurrentJobs"
 
 # No result depends on these; they only make the jobs faster or tidier.
 SESSION_DEFAULTS = {
@@ -40,18 +41,20 @@ def parallelism(spark: SparkSession) -> int:
     return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
-def spread(scan: DataFrame, *keys: str) -> DataFrame:
+def spread(scan: DataFrame, *order: Column | str) -> DataFrame:
     """Deal a scan out to all cores if it has fewer partitions than that, ahead of costly work on each row.
 
-    Only small inputs qualify, so a large table is never shuffled for this.
+    Only small inputs qualify, so a large table is never shuffled for this. ``order`` keeps related rows together.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores, *keys) if scan.select().rdd.getNumPartitions() < cores else scan
+    if scan.select().rdd.getNumPartitions() >= cores:
+        return scan
+    return scan.repartitionByRange(cores, *order) if order else scan.repartition(cores)
 
 
 def map_concurrently(spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """``[job(item) for item in items]``, with the Spark jobs of several items running at once."""
-    pool = ThreadPoolExecutor(CONCURRENT_JOBS)
+    pool = ThreadPoolExecutor(int(spark.conf.get(CONCURRENT_JOBS_OPTION, "8")))
     try:
         # Each call gets its own copy of the caller's job group and tags.
         futures = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]

@@ -8,7 +8,7 @@ from __future__ import annotations
 import json
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from typing import Any
 
 import pyarrow as pa
@@ -81,10 +81,10 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return file_system.isFile(location)
 
 
-def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
-    """The paths that match a glob pattern, sorted."""
+def matching_paths(spark: SparkSession, pattern: str) -> Iterator[str]:
+    """The paths that match a glob pattern, by name."""
     file_system, location = _locate(spark, pattern)
-    return sorted(status.getPath().toString() for status in file_system.globStatus(location) or ())
+    return (status.getPath().toString() for status in file_system.globStatus(location) or ())
 
 
 def finished_numbers(spark: SparkSession, folder: str, name: str) -> list[int]:

@@ -3,10 +3,10 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from riskframe.operators.joins import join_identity, one_per_key, prunable
 from riskframe.sources.deliveries import DATASETS
@@ -17,11 +17,13 @@ class Payments:
     """Transactions and their identity table, which has one row per id.
 
     The two are kept apart so that a job can split, filter or slim down the wide side before it joins, or not
-    join at all. Rows that are joined already go in as ``transactions`` alone.
+    join at all. Rows that are joined already go in as ``transactions`` alone. With ``drop_repeats``, copies of a
+    transaction are dropped at the join, whose shuffle does both.
     """
 
     transactions: DataFrame
     identity: DataFrame | None = None
+    drop_repeats: bool = False
 
     @property
     def spark(self) -> SparkSession:
@@ -30,7 +32,11 @@ class Payments:
 
     def transform(self, step: Callable[..., DataFrame], *arguments: Any) -> Payments:
         """Apply ``step(transactions, *arguments)``."""
-        return Payments(step(self.transactions, *arguments), self.identity)
+        return replace(self, transactions=step(self.transactions, *arguments))
+
+    def where(self, condition: Column) -> Payments:
+        """The payments whose transaction meets a condition."""
+        return replace(self, transactions=self.transactions.where(condition))
 
     def joined(self, many_passes: bool = False) -> DataFrame:
         """Raw rows: every transaction followed by its identity columns.
@@ -38,9 +44,10 @@ class Payments:
         ``many_passes`` suits jobs that read the result several times with different columns: the passes that
         need no identity column then skip the join.
         """
+        transactions = one_per_key(self.transactions) if self.drop_repeats else self.transactions
         if self.identity is None:
-            return self.transactions
-        return join_identity(self.transactions, prunable(self.identity) if many_passes else self.identity)
+            return transactions
+        return join_identity(transactions, prunable(self.identity) if many_passes else self.identity)
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -60,12 +67,9 @@ def labelled_payments(spark: SparkSession, data_dir: str) -> Payments:
 
 
 def new_payments(spark: SparkSession, data_dir: str) -> Payments:
-    """The payments to be scored, one row per id.
-
-    Dropping repeats and joining use the same key, so each side is shuffled once.
-    """
-    transactions = one_per_key(read_table(spark, data_dir, "test_transaction"))
-    return Payments(transactions, one_per_key(read_table(spark, data_dir, "test_identity")))
+    """The payments to be scored. Repeats in either table count once."""
+    identity = one_per_key(read_table(spark, data_dir, "test_identity"))
+    return Payments(read_table(spark, data_dir, "test_transaction"), identity, drop_repeats=True)
 
 
 def read_registry(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:

@@ -44,21 +44,18 @@ class PaymentIngest:
 
     def payments(self) -> DataFrame:
         """The current table: one row per id, with the winning ``line_id`` and all payment columns."""
-        snapshot, changes = self._current_batches()
+        snapshot = self.snapshots.batch_ids()[-1:]
+        changes = [number for number in self.changes.batch_ids() if number > max(snapshot, default=-1)]
         rows = self.changes.read(changes)
         if snapshot:
             rows = rows.union(self.snapshots.read(snapshot))
         return _latest(rows) if len(snapshot + changes) > 1 else rows
 
-    def _current_batches(self) -> tuple[list[int], list[int]]:
-        snapshot = self.snapshots.batch_ids()[-1:]
-        return snapshot, [number for number in self.changes.batch_ids() if number > max(snapshot, default=-1)]
-
     def _upsert(self, lines: DataFrame, batch_id: int) -> None:
         is_valid = F.size("broken_rules") == 0
         self.quarantine.append(lines.where(~is_valid), batch_id)
         # Winners are picked while a payment is still one text, so losers are never parsed.
         keyed = lines.where(is_valid).select(line_key(TRANSACTION_COLUMNS).alias(KEY), "line_id", "line_text")
         self.changes.append(parse_lines(_latest(keyed), PAYMENT_TYPES, keep=["line_id"]), batch_id)
-        if len(self._current_batches()[1]) >= self.batches_per_snapshot:
+        if (batch_id + 1) % self.batches_per_snapshot == 0:
             self.snapshots.append(self.payments(), batch_id)

@@ -14,7 +14,7 @@ from riskframe.functions import sqltext
 from riskframe.models.served import DEFAULT_MODEL, ServedModels
 from riskframe.models.shapley import TOP_FEATURES_TYPE
 from riskframe.operators.promotion import CHALLENGER, served_versions
-from riskframe.plans.scoring import AUDIT_SCHEMA, CALLS_SCHEMA, answer_calls, audit_records
+from riskframe.plans.calls import AUDIT_SCHEMA, CALLS_SCHEMA, answer_calls, audit_records
 from riskframe.schema import KEY
 from riskframe.sources.storage import next_number, read_document, write_document
 from riskframe.streaming.io import BatchTable, read_stream, start

@@ -1,4 +1,5 @@
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -71,6 +72,15 @@ def test_bootstrap_agrees_with_plain_resampling_across_many_blocks(spark):
         assert found["mixed", metric][1:] == pytest.approx((low, high), abs=0.1 * (high - low))
 
 
+def test_every_runs_interval_surrounds_its_exact_value(spark, data_dir):
+    runs = dict(iter(pd.read_parquet(f"{data_dir}/run_scores.parquet").groupby("run_id")))
+    intervals = evaluation.bootstrap_interval(spark, data_dir).collect()
+    assert len(intervals) == 2 * len(runs)
+    for run_id, metric, estimate, lower, upper in intervals:
+        assert estimate == pytest.approx(getattr(brute_force, metric)(runs[run_id].label, runs[run_id].score))
+        assert (lower, upper) == (None, None) if estimate is None else 0 <= lower <= estimate <= upper <= 1
+
+
 def test_top_size_is_rounded_half_to_even(spark):
     scored = made_up.scored(spark, [1] * 4 + [0] * 6, np.linspace(1, 0, 10))
     assert_same_rows(ranking.recall_at_top(scored, [1, 25, 35]), [(1, 1, 1, 0.25), (25, 2, 2, 0.5), (35, 4, 4, 1.0)])

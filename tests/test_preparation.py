@@ -11,12 +11,13 @@ from pyspark.sql import functions as F
 from riskframe.functions.csv_text import as_number, csv_fields
 from riskframe.plans import preparation, rebuild
 from riskframe.plans.preparation import prepare_folder, read_prepared
+from riskframe.queries import ingest_sql, training
 from riskframe.settings import Settings
 from riskframe.sources.deliveries import Delivery
 from riskframe.sources.storage import local_frame
 from riskframe.sources.tables import labelled_payments
 from tests import made_up
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_same_rows, connect, rows_of
 
 PAYMENT_HEADER = "TransactionID,isFraud,TransactionAmt,card1,V1"
 
@@ -151,3 +152,11 @@ def test_rebuild_redoes_only_what_changed(spark, tmp_path, monkeypatch):
     assert run_with(quick) == result and stages == ["_prepare", "_train", "_train"]
     run_with(quick.changed(model={"trees": 1}))
     assert stages[3:] == ["_train"]
+
+
+def test_rebuild_trains_on_the_accepted_files_of_a_full_delivery(spark, data_dir):
+    files = connect(data_dir).sql(ingest_sql.PREPARE_CSV_DROPS).df()
+    result = training.rebuild_from_raw(spark, data_dir, training.QUICK.changed(model={"trees": 2})).first()
+    assert {"written": result.files_written, "rejected": result.files_rejected} == dict(files.status.value_counts())
+    assert result.n_rows == files.stored_rows[files.dataset == "train_transaction"].sum()
+    assert result.n_rows / 5 <= result.n_val < result.n_train <= result.n_rows - result.n_val

@@ -7,14 +7,8 @@ import pytest
 from riskframe.models.ensemble import Ensemble
 from riskframe.models.raw_trees import RawTreeModels
 from riskframe.models.shapley import shapley_values
-from riskframe.plans.scoring import (
-    CALLS_SCHEMA,
-    answer_calls,
-    audit_records,
-    explain_payments,
-    global_attribution,
-    score_payments,
-)
+from riskframe.plans.calls import CALLS_SCHEMA, answer_calls, audit_records
+from riskframe.plans.scoring import explain_payments, global_attribution, score_payments
 from riskframe.queries import evaluation, scoring
 from riskframe.settings import Settings
 from riskframe.sources.storage import local_frame

@@ -7,7 +7,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from riskframe.models.raw_trees import RawTreeModels
-from riskframe.plans.scoring import CALLS_SCHEMA
+from riskframe.plans.calls import CALLS_SCHEMA
 from riskframe.queries import ingest_sql, scoring
 from riskframe.sources.deliveries import LINES_SCHEMA
 from riskframe.sources.storage import local_frame

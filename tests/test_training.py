@@ -10,8 +10,8 @@ from riskframe.models import learners
 from riskframe.models.artifact import RiskModel
 from riskframe.models.matrix import FoldMatrix, feature_array
 from riskframe.operators.experiments import flatten_runs
-from riskframe.plans import ablation, tuning
 from riskframe.plans import training as training_plan
+from riskframe.plans import tuning
 from riskframe.plans.evaluation import evaluate_artifact, read_report_table
 from riskframe.plans.scoring import score_payments
 from riskframe.plans.training import Project
@@ -225,7 +225,7 @@ def test_tuning_falls_back_to_the_base_settings(spark, narrow_dir, tmp_path, mon
 
 def test_ablation_removes_each_group_and_shows_which_one_matters(spark, narrow_dir, tmp_path):
     project = Project(spark, str(tmp_path))
-    results = ablation.feature_ablation(labelled_payments(spark, narrow_dir), project, SMALL, seeds=[40])
+    results = training.feature_ablation(spark, narrow_dir, SMALL, seeds=[40], output=str(tmp_path))
     by_variant = {row.variant: row for row in results.collect()}
     baseline = by_variant["baseline"]
     assert len(by_variant) == 13 == project.tracker.scores().select("run_id").distinct().count()
