@@ -50,7 +50,7 @@ def on_batches(kernel: Callable[..., pa.Array], result_type: str, inputs: Column
     def apply(lists: pa.Array, *rest: pa.Array) -> pa.Array:
         return kernel(to_columns(lists), *rest)
 
-    return F.arrow_udf(apply, result_type, F.ArrowUDFType.SCALAR)(inputs, *others)
+    return F.arrow_udf(apply, result_type)(inputs, *others)
 
 
 @dataclass(frozen=True)

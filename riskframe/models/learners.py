@@ -150,7 +150,8 @@ def fit_with_early_stopping(
 
     rounds = 2 * stopping.patience
     while True:
-        if 2 * rounds >= settings.trees:
+        # A short fit is only worth its risk if it costs a fifth of the full one at most.
+        if 5 * rounds > settings.trees:
             rounds = settings.trees
         model = fit_trees(matrix, replace(settings, trees=rounds)).export(spark)
         measured = round_metrics(model, train.unionByName(validation), feature_array())

@@ -13,20 +13,18 @@ from collections.abc import Callable
 from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from riskframe.functions import sqltext
-from riskframe.functions.csv_text import as_number
 from riskframe.models.matrix import FoldMatrix
 from riskframe.operators.splits import content_digest
 from riskframe.plans.preparation import prepare, read_prepared
 from riskframe.plans.training import report_on, train_model
-from riskframe.schema import KEY, TEXT_COLUMNS, TRAIN, TRANSACTION_COLUMNS, VALIDATION, text_columns
+from riskframe.schema import KEY, TRAIN, VALIDATION
 from riskframe.session import concurrently
 from riskframe.settings import Settings
 from riskframe.sources.deliveries import Delivery
 from riskframe.sources.storage import local_frame, read_document, write_document
-from riskframe.sources.tables import Payments
+from riskframe.sources.tables import Payments, as_raw_rows
 
 TRAINING_SECTIONS = ("split", "features", "model", "stopping", "evaluation")
 RESULT_TYPES = {
@@ -67,12 +65,8 @@ def _prepare(delivery: Delivery, output: str) -> dict:
 
 
 def _train(spark: SparkSession, tables: str, output: str, settings: Settings) -> dict:
-    transactions = read_prepared(spark, tables, "train_transaction")
-    identity = read_prepared(spark, tables, "train_identity")
-    # A number column with stray text is stored as text. The model reads its numbers and takes the rest as gaps.
-    stray = [name for name in text_columns(transactions, exclude=TEXT_COLUMNS) if name in TRANSACTION_COLUMNS]
-    transactions = transactions.withColumns({name: as_number(F.col(name), "double") for name in stray})
-
+    transactions = as_raw_rows(read_prepared(spark, tables, "train_transaction"))
+    identity = as_raw_rows(read_prepared(spark, tables, "train_identity"))
     matrix = FoldMatrix.of_payments(Payments(transactions, identity), settings)
     trained = train_model(matrix, settings)
     # An attempt that was stopped may have left half an artifact, so each attempt has a folder of its own.

@@ -7,8 +7,11 @@ from dataclasses import dataclass, replace
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from riskframe.functions.csv_text import as_number
 from riskframe.operators.joins import join_identity, one_per_key, prunable
+from riskframe.schema import IDENTITY_COLUMNS, TEXT_COLUMNS, TRANSACTION_COLUMNS, text_columns
 from riskframe.sources.deliveries import DATASETS
 
 
@@ -56,9 +59,19 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One input table. A table made by ``prepare`` comes without the ``file_name`` it is partitioned by."""
+    """One input table. A table made by ``prepare`` comes ``as_raw_rows``."""
     table = spark.read.parquet(table_path(data_dir, name))
-    return table.drop("file_name") if name in DATASETS and "file_name" in table.columns else table
+    return as_raw_rows(table) if name in DATASETS and "file_name" in table.columns else table
+
+
+def as_raw_rows(prepared: DataFrame) -> DataFrame:
+    """A prepared table without the ``file_name`` it is partitioned by, and with numbers in its number columns.
+
+    A number column with stray text is stored as text, so that nothing is lost. Here the stray text becomes null.
+    """
+    declared = {*TRANSACTION_COLUMNS, *IDENTITY_COLUMNS}
+    stray = [name for name in text_columns(prepared, exclude=TEXT_COLUMNS) if name in declared]
+    return prepared.drop("file_name").withColumns({name: as_number(F.col(name), "double") for name in stray})
 
 
 def labelled_payments(spark: SparkSession, data_dir: str) -> Payments:

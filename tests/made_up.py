@@ -105,7 +105,7 @@ def narrow_tables(source: str, folder: Path) -> str:
     train, train_identity = narrow_payments(2500, 2**33, 0)
     test, test_identity = narrow_payments(120, 2**34, 20_000_000)
     test = test.drop(columns="isFraud")
-    test.loc[[10, 11, 12], "TransactionAmt"] = [None, 0.0, -7.0]
+    test.loc[[10, 11, 12], "TransactionAmt"] = [np.nan, 0.0, -7.0]
     test.loc[13, ["ProductCD", "card1"]] = ["never seen", 999]
     frames = [train, train_identity, test, pd.concat([test_identity, test_identity.head(4)])]
     for name, frame in zip(PAYMENT_TABLES, frames):

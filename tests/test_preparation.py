@@ -114,6 +114,7 @@ def test_later_files_widen_columns_and_cannot_repeat_a_stored_identity(spark, so
     assert report.where("file_name = 'train_identity_c.csv'").first().status == "rejected"
     stored = read_prepared(spark, destination, "train_transaction").select("card1", "V1")
     assert_same_rows(stored, [(7.0, "1.50"), (8.0, None), (None, "n/a")])
+    assert_same_rows(labelled_payments(spark, destination).transactions.select("V1"), [(1.5,), (None,), (None,)])
 
 
 def test_an_empty_source_is_an_error(spark, tmp_path):
