@@ -18,7 +18,8 @@ from riskframe.plans.training import Project, new_run
 from riskframe.schema import KEY, family
 from riskframe.session import map_concurrently
 from riskframe.settings import RANK_METRICS, Settings
-from riskframe.sources.storage import checkpoint, local_frame, write_table
+from riskframe.sources.results import write_result
+from riskframe.sources.storage import checkpoint, local_frame
 from riskframe.sources.tables import Payments
 
 # Switching one of these groups off only takes columns away, so the baseline's matrix can be reused.
@@ -79,7 +80,7 @@ def feature_ablation(
             rows.append((name, seed, len(matrices[name].names), removed, *measured.values()))
 
     summary = ablation_summary(tracker.runs().where(is_ours), settings.experiment)
-    write_table(summary, project.folder, "ablation_summary", "csv")
+    write_result(summary, f"{project.folder}/ablation_summary", "csv")
     return local_frame(spark, rows, RESULT_SCHEMA)
 
 

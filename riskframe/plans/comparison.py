@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from riskframe.operators.blending import seed_bag
 from riskframe.operators.experiments import distinct_runs, paired_test, seed_pairs, variant_summary
 from riskframe.session import concurrently
-from riskframe.sources.storage import checkpoint, write_table
+from riskframe.sources.results import write_result
+from riskframe.sources.storage import checkpoint
 
 
 def compare_runs(runs: DataFrame, scores: DataFrame, folder: str, experiment: str | None = None) -> DataFrame:
@@ -18,9 +19,9 @@ def compare_runs(runs: DataFrame, scores: DataFrame, folder: str, experiment: st
     run_table = checkpoint(distinct_runs(runs, experiment))
     concurrently(
         runs.sparkSession,
-        lambda: write_table(run_table, folder, "runs", "csv"),
-        lambda: write_table(variant_summary(run_table), folder, "variant_summary", "csv"),
-        lambda: write_table(seed_bag(run_table, scores), folder, "seed_bag", "csv"),
+        lambda: write_result(run_table, f"{folder}/runs", "csv"),
+        lambda: write_result(variant_summary(run_table), f"{folder}/variant_summary", "csv"),
+        lambda: write_result(seed_bag(run_table, scores), f"{folder}/seed_bag", "csv"),
     )
     return run_table
 
@@ -36,4 +37,4 @@ def compare_with_control(
     pairs = seed_pairs(distinct_runs(runs), control, variants)
     if candidates:
         pairs = pairs.where(F.col("experiment").isin(*candidates))
-    return paired_test(write_table(pairs, folder, "seed_pairs"))
+    return paired_test(write_result(pairs, f"{folder}/seed_pairs"))

@@ -19,7 +19,8 @@ from riskframe.operators.splits import fold_conditions
 from riskframe.schema import AMOUNT, KEY, LABEL, TIME, TRAIN, VALIDATION
 from riskframe.session import concurrently, map_concurrently
 from riskframe.settings import EvaluationSettings, Settings
-from riskframe.sources.storage import checkpoint, local_frame, read_partitions, write_partitions
+from riskframe.sources.results import read_partitions, write_partitions
+from riskframe.sources.storage import checkpoint, local_frame
 from riskframe.sources.tables import Payments
 
 RUN = ["run_id"]
@@ -62,7 +63,7 @@ def write_report(
     report_id = uuid.uuid4().hex
 
     def write(name: str) -> None:
-        write_partitions(tables[name]().withColumn("report_id", F.lit(report_id)), folder, name, "run_id")
+        write_partitions(tables[name]().withColumn("report_id", F.lit(report_id)), f"{folder}/{name}", "run_id")
 
     summary, _ = concurrently(
         spark,
@@ -71,8 +72,8 @@ def write_report(
     )
     constants = {**(facts or {}), "report_id": report_id}
     summary = summary.withColumns({name: F.lit(value) for name, value in constants.items()})
-    write_partitions(summary, folder, SUMMARY, "run_id", "json")
-    stored = read_partitions(spark, f"{folder}/{SUMMARY}", summary.schema, "run_id", "json")
+    write_partitions(summary, f"{folder}/{SUMMARY}", "run_id", "json")
+    stored = read_partitions(spark, f"{folder}/{SUMMARY}", "run_id", summary.schema, "json")
     return stored.where(F.col("report_id") == report_id).drop("report_id")
 
 
@@ -101,9 +102,8 @@ def _summary(
 
 def read_report_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One table of the current reports, such as ``roc_curve`` or ``segments``."""
-    current = read_partitions(spark, f"{folder}/{SUMMARY}", "report_id string, run_id string", "run_id", "json")
-    schema = spark.read.parquet(f"{folder}/{name}").drop("run_id").schema.add("run_id", "string")
-    table = read_partitions(spark, f"{folder}/{name}", schema, "run_id")
+    current = read_partitions(spark, f"{folder}/{SUMMARY}", "run_id", "report_id string, run_id string", "json")
+    table = read_partitions(spark, f"{folder}/{name}", "run_id")
     return table.join(current, ["run_id", "report_id"], "left_semi").drop("report_id")
 
 

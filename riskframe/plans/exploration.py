@@ -8,7 +8,8 @@ from riskframe.operators import histograms, profiling, rates
 from riskframe.operators.complete_cases import CompleteCases
 from riskframe.schema import AMOUNT, EMAIL_COLUMNS, numbered
 from riskframe.session import concurrently, map_concurrently
-from riskframe.sources.storage import checkpoint, local_frame, write_table
+from riskframe.sources.results import write_result
+from riskframe.sources.storage import checkpoint, local_frame
 
 LONG_TAILED_COUNTS = numbered("C", (1, 2, 5, 6, 9, 11, 13, 14))
 NEAR_BINARY_COUNTS = numbered("C", (4, 7, 8, 10, 12))
@@ -84,7 +85,7 @@ def write_exploratory_report(payments: DataFrame, folder: str) -> DataFrame:
 
     def write(sections: dict, source: object) -> list[tuple[str, int]]:
         return map_concurrently(
-            spark, lambda name: (name, write_table(sections[name](source), folder, name).count()), sections
+            spark, lambda name: (name, write_result(sections[name](source), f"{folder}/{name}").count()), sections
         )
 
     def write_wide_sections() -> list[tuple[str, int]]:

@@ -19,14 +19,8 @@ from riskframe.operators.joins import side_by_side, union_all
 from riskframe.schema import IDENTITY_COLUMNS, KEY, TRANSACTION_COLUMNS
 from riskframe.session import map_concurrently, spread
 from riskframe.sources.deliveries import DATASETS, Delivery
-from riskframe.sources.storage import (
-    checkpoint,
-    read_document,
-    read_or_empty,
-    read_partitions,
-    write_document,
-    write_partitions,
-)
+from riskframe.sources.results import read_partitions, write_partitions
+from riskframe.sources.storage import checkpoint, read_document, read_or_empty, write_document
 from riskframe.sources.tables import table_path
 
 LEDGER_SCHEMA = "file_name string, dataset string, data_rows bigint, bad_rows bigint"
@@ -130,8 +124,9 @@ def _store(
                 raise ValueError(f"new files widen columns of {dataset}; deliver its earlier files along with them")
             files = files.unionByName(again)
     rows = validation.parse_lines(_of_files(records, files), types, keep=["file_name"])
-    write_partitions(rows, destination, f"{dataset}.parquet", "file_name")
-    write_document(spark, _types_path(destination, dataset), types)
+    write_partitions(rows, table_path(destination, dataset), "file_name")
+    if types != earlier:
+        write_document(spark, _types_path(destination, dataset), types)
 
 
 def _types_path(destination: str, dataset: str) -> str:
@@ -141,7 +136,7 @@ def _types_path(destination: str, dataset: str) -> str:
 def _stored(spark: SparkSession, destination: str, dataset: str) -> DataFrame:
     types = read_document(spark, _types_path(destination, dataset)) or {KEY: "bigint"}
     schema = sqltext.ddl(types | {"file_name": "string"})
-    return read_partitions(spark, table_path(destination, dataset), schema, "file_name")
+    return read_partitions(spark, table_path(destination, dataset), "file_name", schema)
 
 
 def _of_files(rows: DataFrame, files: DataFrame, keep: bool = True) -> DataFrame:

@@ -9,7 +9,7 @@ from riskframe.operators.sampling import stratified_sample
 from riskframe.operators.splits import fold_conditions
 from riskframe.schema import KEY, LABEL, VALIDATION
 from riskframe.settings import SplitSettings
-from riskframe.sources.storage import write_table
+from riskframe.sources.results import write_result
 from riskframe.sources.tables import Payments
 
 
@@ -25,4 +25,4 @@ def write_scoring_sample(
     described = Payments(drawn, payments.identity).joined()
     described = described.select(*described.drop("sample_position").columns, "sample_position")
     sample = one_per_key(prefilter_by_ids(validation, drawn, at_most=size)).join(described, KEY)
-    return write_table(sample, folder, "scoring_sample.parquet")
+    return write_result(sample, f"{folder}/scoring_sample")

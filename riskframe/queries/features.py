@@ -14,7 +14,8 @@ from riskframe.operators.splits import fold_conditions, fold_rows, train_and_val
 from riskframe.schema import AMOUNT, FOLD, KEY, LABEL, TIME, TRAIN, text_columns
 from riskframe.session import spread
 from riskframe.settings import FeatureSettings, Settings
-from riskframe.sources.storage import local_frame, made_once, new_folder, write_table
+from riskframe.sources.results import write_result
+from riskframe.sources.storage import local_frame, made_once, new_folder
 from riskframe.sources.tables import Payments, labelled_payments, read_table, table_path
 from riskframe.streaming.payments import FeatureStream, payment_stream
 
@@ -69,7 +70,7 @@ def impute_and_narrow(spark: SparkSession, data_dir: str, output: str | None = N
         model = Narrower().fit(payments.joined(many_passes=True))
         model.save(spark, f"{output}/types.json")
     filled = model.transform(payments.transform(spread, KEY).joined())
-    return sentinel_profile(write_table(filled, output, "payments.parquet"))
+    return sentinel_profile(write_result(filled, f"{output}/payments"))
 
 
 def frequency_encode(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from riskframe.operators.promotion import gate_runs, promote
 from riskframe.settings import GateSettings
-from riskframe.sources.storage import checkpoint, finished_numbers, local_frame, next_number, read_or_empty
+from riskframe.sources.results import read_result, revisions, write_result
+from riskframe.sources.storage import checkpoint, local_frame, read_or_empty
 
 VERSIONS_SCHEMA = (
     "model_id bigint, model_name string, model_version int, status string, aliases array<string>, "
@@ -29,8 +30,8 @@ class Registry:
 
     def versions(self) -> DataFrame:
         """The current versions."""
-        if revisions := finished_numbers(self.spark, self.folder, "revision"):
-            return self.spark.read.schema(VERSIONS_SCHEMA).parquet(f"{self.folder}/revision={revisions[-1]}")
+        if revisions(self.spark, self._path):
+            return read_result(self.spark, self._path, VERSIONS_SCHEMA)
         if self.initial_versions is None:
             return local_frame(self.spark, [], VERSIONS_SCHEMA)
         return self.initial_versions
@@ -54,8 +55,10 @@ class Registry:
 
         earlier = self.decisions()
         gated.select(*earlier.columns).subtract(earlier).write.parquet(f"{self.folder}/decisions", "append")
-        never_written = not finished_numbers(self.spark, self.folder, "revision")
-        if never_written or not merged.where("is_new").isEmpty():
-            revision = next_number(self.spark, self.folder, "revision")
-            merged.drop("is_new").write.parquet(f"{self.folder}/revision={revision}")
+        if not revisions(self.spark, self._path) or not merged.where("is_new").isEmpty():
+            write_result(merged.drop("is_new"), self._path)
         return merged
+
+    @property
+    def _path(self) -> str:
+        return f"{self.folder}/versions"

@@ -1,4 +1,4 @@
-"""Shared storage: scratch folders, reliable checkpoints, small documents and result tables.
+"""Shared storage: scratch folders, reliable checkpoints and small documents.
 
 Paths go through Hadoop's file system layer, so they may name any store that the cluster can reach.
 """
@@ -13,25 +13,9 @@ from typing import Any
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-# Options under which nulls, empty texts, quotes, line breaks and padding survive writing and reading.
-FORMAT_OPTIONS = {
-    "parquet": {},
-    "json": {"ignoreNullFields": "false"},
-    "csv": {
-        "header": "true",
-        "escape": '"',
-        "nullValue": r"\N",
-        "multiLine": "true",
-        "lineSep": "\n",
-        "ignoreLeadingWhiteSpace": "false",
-        "ignoreTrailingWhiteSpace": "false",
-    },
-}
-
 
 def shared_root(spark: SparkSession) -> str:
     """The folder in ``spark.checkpoint.dir``. Only a local session may leave that setting out."""
@@ -134,33 +118,6 @@ def made_once(spark: SparkSession, folder: str, name: str, make: Callable[[str],
     return f"{folder}/{subfolder}"
 
 
-def read_or_empty(spark: SparkSession, path: str, schema: StructType | str, file_format: str = "parquet") -> DataFrame:
-    """A stored table, or an empty one if nothing has been written yet."""
-    if not exists(spark, path):
-        return local_frame(spark, [], schema)
-    return spark.read.load(path, file_format, schema, **FORMAT_OPTIONS[file_format])
-
-
-def write_table(df: DataFrame, folder: str, name: str, file_format: str = "parquet") -> DataFrame:
-    """Store ``df`` as the current content of the result table ``name``, and return it as read back."""
-    path = f"{folder}/{name}"
-    options = FORMAT_OPTIONS[file_format]
-    df.write.save(path, file_format, mode="overwrite", **options)
-    return df.sparkSession.read.load(path, file_format, df.schema, **options)
-
-
-def write_partitions(df: DataFrame, folder: str, name: str, column: str, file_format: str = "parquet") -> None:
-    """Store the partitions of table ``name`` for which ``df`` has rows, and leave the others alone."""
-    writer = df.write.partitionBy(column).option("partitionOverwriteMode", "dynamic")
-    writer.save(f"{folder}/{name}", file_format, mode="overwrite", **FORMAT_OPTIONS[file_format])
-
-
-def read_partitions(
-    spark: SparkSession, path: str, schema: StructType | str, column: str, file_format: str = "parquet"
-) -> DataFrame:
-    """A table partitioned by a non-null text column, in the order of ``schema``; empty if never written."""
-    struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    stored = read_or_empty(spark, path, struct, file_format)
-    # Spark files the empty text under its null partition.
-    restored = stored.withColumn(column, F.coalesce(column, F.lit("")))
-    return restored if restored.columns == struct.names else restored.select(*struct.names)
+def read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """A Parquet table that is only ever appended to; empty if nothing has been written yet."""
+    return spark.read.schema(schema).parquet(path) if exists(spark, path) else local_frame(spark, [], schema)

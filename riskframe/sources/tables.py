@@ -13,6 +13,7 @@ from riskframe.functions.csv_text import as_number
 from riskframe.operators.joins import join_identity, one_per_key, prunable
 from riskframe.schema import IDENTITY_COLUMNS, TEXT_COLUMNS, TRANSACTION_COLUMNS, text_columns
 from riskframe.sources.deliveries import DATASETS
+from riskframe.sources.results import read_partitions, revisions
 
 
 @dataclass(frozen=True)
@@ -59,9 +60,13 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One input table. A table made by ``prepare`` comes ``as_raw_rows``."""
-    table = spark.read.parquet(table_path(data_dir, name))
-    return as_raw_rows(table) if name in DATASETS and "file_name" in table.columns else table
+    """One input table: plain Parquet, a dataset stored by ``prepare``, or the scores in a tracker's folder."""
+    path = table_path(data_dir, name)
+    if not revisions(spark, path):
+        return spark.read.parquet(path)
+    if name in DATASETS:
+        return as_raw_rows(read_partitions(spark, path, "file_name"))
+    return read_partitions(spark, path, "run_id")
 
 
 def as_raw_rows(prepared: DataFrame) -> DataFrame:

@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskframe.schema import KEY
-from riskframe.sources.storage import local_frame, read_or_empty, read_partitions, write_partitions
+from riskframe.sources.results import read_partitions, write_partitions
+from riskframe.sources.storage import local_frame, read_or_empty
 from riskframe.sources.tables import table_path
 
 RUNS_SCHEMA = (
@@ -85,11 +86,11 @@ class Tracker:
     def save_scores(self, scores: DataFrame) -> None:
         """Store validation scores. Each run in ``scores`` replaces its own earlier rows and no others."""
         typed = scores.selectExpr("run_id", f"bigint({KEY}) AS {KEY}", "tinyint(label) AS label", "score")
-        write_partitions(typed, self.folder, "run_scores.parquet", "run_id")
+        write_partitions(typed, table_path(self.folder, "run_scores"), "run_id")
 
     def scores(self, run_id: str | None = None) -> DataFrame:
         """The stored scores of all runs, or of one without opening the files of the others."""
-        stored = read_partitions(self.spark, table_path(self.folder, "run_scores"), SCORES_SCHEMA, "run_id")
+        stored = read_partitions(self.spark, table_path(self.folder, "run_scores"), "run_id", SCORES_SCHEMA)
         return stored if run_id is None else stored.where(F.col("run_id") == run_id)
 
     def _append(self, table: str, schema: str, rows: Sequence[tuple]) -> None:

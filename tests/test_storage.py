@@ -2,7 +2,8 @@ from types import SimpleNamespace
 
 import pytest
 
-from riskframe.sources import storage
+from riskframe.sources import results, storage
+from tests.support import assert_same_rows
 
 
 def test_scratch_folders_lie_under_the_checkpoint_folder(spark):
@@ -35,3 +36,19 @@ def test_work_is_done_once_and_a_stopped_attempt_is_passed_by(spark, tmp_path):
         storage.made_once(spark, str(tmp_path), "model", make)
     folders = [storage.made_once(spark, str(tmp_path), "model", make) for _ in range(2)]
     assert len(set(attempts)) == 2 and folders == [attempts[1]] * 2
+
+
+def test_a_rewrite_supersedes_only_its_partitions_and_deletes_nothing(spark, tmp_path):
+    def rows(*pairs):
+        return storage.local_frame(spark, pairs, "x int, name string")
+
+    # The names are made up to be awkward in a path.
+    kept = [(2, "a}b,{c"), (3, "50% *é"), (4, "007")]
+    results.write_partitions(rows((1, "plain"), *kept), str(tmp_path), "name")
+    files = set(tmp_path.rglob("*"))
+    results.write_partitions(rows((5, "plain")), str(tmp_path), "name")
+    unfinished = rows((6, "plain")).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+    unfinished.parquet(f"{tmp_path}/revision=3", partitionBy="name")
+
+    assert_same_rows(results.read_partitions(spark, str(tmp_path), "name"), [(5, "plain"), *kept])
+    assert files <= set(tmp_path.rglob("*"))

@@ -28,7 +28,7 @@ def stop_once(monkeypatch):
             if batch_id == 1 and table.path.endswith(table_name):
                 monkeypatch.setattr(BatchTable, "append", append)
                 unmarked = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
-                unmarked.save(f"{table.path}/batch=1", table.file_format)
+                unmarked.save(f"{table.path}/batch=1/revision=1", table.file_format)
                 raise InterruptedError
             append(table, rows, batch_id)
 
@@ -89,7 +89,7 @@ def test_every_call_is_answered_and_audited_once(spark, tiny_dir, tmp_path):
     scored = [ok | {"probability": round(ok["probability"], 6)} for ok in expected if ok["status"] == "ok"]
     audit = scoring.scoring_audit_log(spark, tiny_dir, str(tmp_path))
     assert_same_rows(audit, [(*map(answer.get, audited), False) for answer in scored])
-    written = [line for path in tmp_path.glob("audit/*/*.json") for line in path.read_text().splitlines()]
+    written = [line for path in (tmp_path / "audit").rglob("*.json") for line in path.read_text().splitlines()]
     assert list(json.loads(written[0])) == audit.columns
 
 

@@ -17,6 +17,7 @@ from riskframe.plans.scoring import score_payments
 from riskframe.plans.training import Project
 from riskframe.queries import features, training
 from riskframe.settings import ModelSettings, SearchSettings, StoppingSettings
+from riskframe.sources.results import read_result
 from riskframe.sources.tables import labelled_payments, new_payments, read_table
 from riskframe.streaming.payments import DecisionStream, payment_stream
 from tests import brute_force, made_up
@@ -233,7 +234,8 @@ def test_ablation_removes_each_group_and_shows_which_one_matters(spark, narrow_d
     assert by_variant["email_domain"].removed_columns == ["p_r_domain_match"]
     assert len(by_variant["cyclical"].removed_columns) == 6 and by_variant["id_codes_encoding"].removed_columns == []
     assert by_variant["count_corr_filter"].n_features == baseline.n_features + 1
-    summary = spark.read.csv(f"{tmp_path}/ablation_summary", header=True).where("variant = 'v_features'").first()
+    summaries = read_result(spark, f"{tmp_path}/ablation_summary", file_format="csv")
+    summary = summaries.where("variant = 'v_features'").first()
     assert float(summary.delta_auc) == pytest.approx(by_variant["v_features"].val_auc - baseline.val_auc)
     assert float(summary.delta_auc) < -0.03
 
@@ -287,6 +289,6 @@ def test_importances_single_out_the_planted_signal(spark, narrow_dir):
 
 def test_drift_is_found_only_through_the_clock_in_steady_data(spark, narrow_dir, tmp_path):
     found = training.adversarial_drift(spark, narrow_dir, output=str(tmp_path)).first()
-    histogram = spark.read.parquet(f"{tmp_path}/score_histogram").groupBy("fold").sum("n_rows")
+    histogram = read_result(spark, f"{tmp_path}/score_histogram").groupBy("fold").sum("n_rows")
     assert found.drift and not training.held_out_drift(spark, narrow_dir).first().drift
     assert_same_rows(histogram, [("train", found.n_train), ("validation", found.n_val)])
