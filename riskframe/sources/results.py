@@ -1,17 +1,19 @@
 """Result tables that can be written again without deleting anything.
 
-Every write goes into a new ``revision=<n>`` folder under the table and supersedes the earlier ones once it has
+Every write goes into a new ``revision=...`` folder under the table and supersedes the earlier ones once it has
 finished. Readers therefore see the old content or the new, never a mixture, and a failed or misdirected job
 destroys nothing. Superseded revisions are left to the owner's retention rule.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from riskframe.sources.storage import finished_numbers, local_frame, matching_paths, next_number
+from riskframe.sources.storage import local_frame, matching_paths, next_number
 
 # Options under which nulls, empty texts, quotes, line breaks and padding survive writing and reading.
 FORMAT_OPTIONS = {
@@ -33,7 +35,7 @@ Schema = StructType | str
 
 def revisions(spark: SparkSession, path: str) -> list[str]:
     """The folders of a table's finished revisions, oldest first."""
-    return [f"{path}/revision={number}" for number in finished_numbers(spark, path, "revision")]
+    return sorted(marker.removesuffix("/_SUCCESS") for marker in matching_paths(spark, f"{path}/revision=*/_SUCCESS"))
 
 
 def reader(spark: SparkSession, schema: Schema | None, file_format: str) -> DataFrameReader:
@@ -43,7 +45,8 @@ def reader(spark: SparkSession, schema: Schema | None, file_format: str) -> Data
 
 
 def _write_revision(df: DataFrame, path: str, file_format: str, partition_by: str | None = None) -> str:
-    folder = f"{path}/revision={next_number(df.sparkSession, path, 'revision')}"
+    # The number orders the revisions; the suffix keeps apart writers that start at the same moment.
+    folder = f"{path}/revision={next_number(df.sparkSession, path, 'revision'):08d}_{uuid.uuid4().hex[:8]}"
     df.write.save(folder, file_format, partitionBy=partition_by, **FORMAT_OPTIONS[file_format])
     return folder
 

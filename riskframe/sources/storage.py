@@ -71,16 +71,10 @@ def matching_paths(spark: SparkSession, pattern: str) -> Iterator[str]:
     return (status.getPath().toString() for status in file_system.globStatus(location) or ())
 
 
-def finished_numbers(spark: SparkSession, folder: str, name: str) -> list[int]:
-    """The numbers ``n`` for which Spark has finished writing ``folder/name=n``, ascending."""
-    markers = matching_paths(spark, f"{folder}/{name}=*/_SUCCESS")
-    return sorted(int(marker.split("/")[-2].removeprefix(f"{name}=")) for marker in markers)
-
-
 def next_number(spark: SparkSession, folder: str, name: str) -> int:
-    """A number above that of every ``folder/name=n``, finished or not."""
-    taken = [int(path.rpartition("=")[2]) for path in matching_paths(spark, f"{folder}/{name}=*")]
-    return max(taken, default=0) + 1
+    """A number above that of every ``folder/name=<number>``, whatever ``_suffix`` follows it."""
+    taken = [path.rpartition("=")[2].partition("_")[0] for path in matching_paths(spark, f"{folder}/{name}=*")]
+    return max(map(int, taken), default=0) + 1
 
 
 def write_document(spark: SparkSession, path: str, content: Any) -> None:

@@ -2,6 +2,7 @@ from types import SimpleNamespace
 
 import pytest
 
+from riskframe.session import map_concurrently
 from riskframe.sources import results, storage
 from tests.support import assert_same_rows
 
@@ -52,3 +53,11 @@ def test_a_rewrite_supersedes_only_its_partitions_and_deletes_nothing(spark, tmp
 
     assert_same_rows(results.read_partitions(spark, str(tmp_path), "name"), [(5, "plain"), *kept])
     assert files <= set(tmp_path.rglob("*"))
+
+
+def test_simultaneous_writers_lose_nothing(spark, tmp_path):
+    def write(name: str) -> None:
+        results.write_partitions(storage.local_frame(spark, [(1, name)], "x int, name string"), str(tmp_path), "name")
+
+    map_concurrently(spark, write, "abcdef")
+    assert_same_rows(results.read_partitions(spark, str(tmp_path), "name"), [(1, name) for name in "abcdef"])
