@@ -219,7 +219,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
         return
     if options.command == "query" and options.name not in available_queries():
         parser.error(f"unknown query {options.name!r}")
-    logging.basicConfig(level=logging.WARNING)
+    logging.basicConfig(format="%(levelname)s %(message)s")
+    logging.getLogger("riskframe").setLevel(logging.INFO)
     result = _COMMANDS[options.command][0](SparkSession.getActiveSession() or build_session(), options)
     if options.save:
         result.write.parquet(options.save)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
@@ -22,6 +23,8 @@ from riskframe.session import concurrently
 from riskframe.sources.storage import checkpoint, local_frame, read_document, write_document
 from riskframe.sources.tables import Payments
 
+logger = logging.getLogger(__name__)
+
 _TREES_SCHEMA = f"tree_no int, nodes {NODES_TYPE}"
 
 
@@ -58,6 +61,7 @@ class RiskModel(Model):
         )
         description = {"kind": self.ensemble.kind, "base_margin": self.ensemble.base_margin}
         write_document(spark, f"{folder}/model.json", description | {"threshold": self.threshold})
+        logger.info("saved a model of %d trees in %s", len(self.ensemble.trees), folder)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> RiskModel:

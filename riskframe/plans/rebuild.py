@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import hashlib
 import json
+import logging
 import uuid
 from collections.abc import Callable
 from dataclasses import asdict
@@ -26,6 +27,8 @@ from riskframe.sources.deliveries import Delivery
 from riskframe.sources.storage import local_frame, read_document, write_document
 from riskframe.sources.tables import Payments, as_raw_rows
 
+logger = logging.getLogger(__name__)
+
 TRAINING_SECTIONS = ("split", "features", "model", "stopping", "evaluation")
 RESULT_TYPES = {
     **dict.fromkeys(("files_written", "files_rejected", "n_rows", "n_with_identity", "n_train", "n_val"), "bigint"),
@@ -49,6 +52,7 @@ def _stage(spark: SparkSession, folder: str, name: str, inputs: dict, run: Calla
     fingerprint = hashlib.sha256(json.dumps(inputs, sort_keys=True).encode()).hexdigest()[:20]
     output = f"{folder}/{name}-{fingerprint}"
     record = read_document(spark, f"{output}/stage.json")
+    logger.info("stage %s: %s %s", name, "running in" if record is None else "reusing", output)
     if record is None:
         record = {"stage": name, "inputs": inputs, "result": run(output)}
         write_document(spark, f"{output}/stage.json", record)

@@ -7,6 +7,7 @@ destroys nothing. Superseded revisions are left to the owner's retention rule.
 
 from __future__ import annotations
 
+import logging
 import uuid
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
@@ -15,6 +16,8 @@ from pyspark.sql.types import StructType
 
 from riskframe.sources.storage import local_frame, matching_paths, next_number
 
+logger = logging.getLogger(__name__)
+
 # Options under which nulls, empty texts, quotes, line breaks and padding survive writing and reading.
 FORMAT_OPTIONS = {
     "parquet": {},
@@ -48,6 +51,7 @@ def _write_revision(df: DataFrame, path: str, file_format: str, partition_by: st
     # The number orders the revisions; the suffix keeps apart writers that start at the same moment.
     folder = f"{path}/revision={next_number(df.sparkSession, path, 'revision'):08d}_{uuid.uuid4().hex[:8]}"
     df.write.save(folder, file_format, partitionBy=partition_by, **FORMAT_OPTIONS[file_format])
+    logger.info("wrote %s", folder)
     return folder
 
 

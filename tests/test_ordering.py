@@ -9,6 +9,7 @@ from riskframe.operators import ordering
 from riskframe.operators.joins import join_groups, prunable, salted_left_join
 from riskframe.operators.order_statistics import exact_quantile, order_statistic, totals_at_ranks
 from riskframe.sources.storage import local_frame
+from riskframe.sources.tables import Payments
 from tests.support import assert_same_rows, physical_plan
 
 pytestmark = pytest.mark.usefixtures("many_partitions")
@@ -98,3 +99,16 @@ def test_a_prunable_side_is_not_joined_unless_it_is_read(spark):
     joined = spark.range(9).toDF("TransactionID").join(side, "TransactionID", "left")
     assert "Join" not in physical_plan(joined.select("TransactionID"))
     assert "Join" in physical_plan(joined)
+
+
+@pytest.mark.parametrize("many_passes", [False, True])
+def test_the_identity_join_splits_an_id_with_very_many_copies(spark, session_option, many_passes):
+    session_option("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session_option("spark.sql.adaptive.skewJoin.skewedPartitionFactor", "2")
+    session_option("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "20k")
+    session_option("spark.sql.adaptive.advisoryPartitionSizeInBytes", "20k")
+    rows = spark.range(0, 60_000, numPartitions=8)
+    transactions = rows.selectExpr("IF(id % 3 = 0, 0, id) AS TransactionID", "xxhash64(id) AS payload")
+    identity = spark.range(20_000).selectExpr("id AS TransactionID", "id AS fact")
+    joined = Payments(transactions, identity).joined(many_passes)
+    assert len(joined.toArrow()) == 60_000 and "skew=true" in physical_plan(joined)
