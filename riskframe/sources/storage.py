@@ -59,6 +59,15 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def create_folder(spark: SparkSession, path: str) -> str:
+    """Make a folder that does not exist yet, and return its full URI."""
+    file_system, location = _locate(spark, path)
+    if file_system.exists(location):
+        raise FileExistsError(path)
+    file_system.mkdirs(location)
+    return file_system.makeQualified(location).toUri().toString()
+
+
 def is_file(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` is a file rather than a folder."""
     file_system, location = _locate(spark, path)
