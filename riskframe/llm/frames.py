@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import struct
 from collections.abc import Sequence
 from string import ascii_lowercase, ascii_uppercase
 from typing import Any
@@ -38,14 +39,18 @@ def seeded_hash(seed: int, purpose: str, *columns: Column | str) -> Column:
     return F.xxhash64(F.lit(f"{purpose}:{seed}"), *columns)
 
 
-def constant_array(values: Sequence[Any], element_type: str) -> Column:
-    """A list as one folded literal, where ``lit`` would build an expression per element."""
-    return F.from_json(F.lit(json.dumps(values, separators=(",", ":"))), f"array<{element_type}>")
+def constant_doubles(values: Sequence[float]) -> Column:
+    """Numbers as one array literal, sent in one call. ``lit`` would make a call and an expression per element."""
+    gateway = SparkSession.active().sparkContext._gateway
+    array = gateway.new_array(gateway.jvm.double, len(values))
+    gateway.jvm.java.nio.ByteBuffer.wrap(struct.pack(f">{len(values)}d", *values)).asDoubleBuffer().get(array)
+    return F.lit(array)
 
 
 def numbered_table(spark: SparkSession, values: Sequence[Any], element_type: str, *names: str) -> DataFrame:
     """A list as a table of position and value, which the JVM builds without a Python worker."""
-    return spark.range(0, 1, 1, 1).select(F.posexplode(constant_array(values, element_type)).alias(*names))
+    parsed = F.from_json(F.lit(json.dumps(values, separators=(",", ":"))), f"array<{element_type}>")
+    return spark.range(0, 1, 1, 1).select(F.posexplode(parsed).alias(*names))
 
 
 def attach_groups(rows: DataFrame, groups: DataFrame, key: str, spread_by: str) -> DataFrame:

@@ -16,7 +16,8 @@ import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskframe.llm.frames import constant_array, numbered_table, seeded_hash
+from riskframe.functions import sqltext
+from riskframe.llm.frames import numbered_table, seeded_hash
 from riskframe.session import parallelism
 from riskframe.sources.storage import checkpoint
 
@@ -52,7 +53,8 @@ def shuffle_into_shards(rows: DataFrame, shards: int, seed: int = 0, max_blocks:
     draw = seeded_hash(seed, "receive", "source", "rank").alias("draw")
     received = _with_blocks(sources, matrix).select("row", "block", draw).repartitionById(len(first_slots), "block")
     place = F.row_number().over(Window.partitionBy("block").orderBy("draw")) - 1
-    received = received.withColumn("slot", constant_array(first_slots, "bigint")[F.col("block")] + place)
+    first_slot = F.expr(sqltext.array(f"{slot}L" for slot in first_slots))[F.col("block")]
+    received = received.withColumn("slot", first_slot + place)
     placed = F.col("row").withField("shard", F.expr(f"int(block DIV {per_shard})")).withField("slot", F.col("slot"))
     return received.select(placed.alias("row")).select("row.*")
 

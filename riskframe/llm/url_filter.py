@@ -16,7 +16,7 @@ from pyspark.ml.feature import HashingTF
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskframe.llm.frames import ascii_lower, constant_array, or_empty, pick, sample_per_class
+from riskframe.llm.frames import ascii_lower, constant_doubles, or_empty, pick, sample_per_class
 from riskframe.sources.storage import checkpoint
 
 ALLOW, BLOCK = "allow", "block"
@@ -41,7 +41,7 @@ class UrlModel:
 
     def block_probability(self, host: Column, path: Column) -> Column:
         """The probability that a URL with this host and path should be blocked."""
-        weights = constant_array(list(self.weights), "double")
+        weights = constant_doubles(self.weights)
         margin = F.aggregate(
             hashed_ngrams(host, path, self.gram_sizes),
             F.lit(float(self.intercept)),
