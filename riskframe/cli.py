@@ -25,6 +25,8 @@ from riskframe.schema import AMOUNT, KEY, LABEL
 from riskframe.session import build_session
 from riskframe.settings import Settings, load_settings, parse_assignment
 from riskframe.sources.deliveries import LINES_SCHEMA, Delivery
+from riskframe.sources.results import superseded
+from riskframe.sources.storage import local_frame
 from riskframe.sources.tables import labelled_payments, new_payments, read_registry, read_table
 from riskframe.streaming.ingest import PaymentIngest
 from riskframe.streaming.io import read_stream
@@ -42,6 +44,7 @@ _ARGUMENTS = {
     "output": {"help": "folder for the results"},
     "project": {"help": "folder for the tracker, registry, models and reports"},
     "model": {"help": "folder of a saved model"},
+    "table": {"help": "folder of a table that a job wrote"},
     "control": {"help": "tag of the control experiment"},
     "name": {"help": "a query's name; the command 'queries' lists them"},
     "--model": {"help": "folder of a saved model, in place of the registry's served version"},
@@ -164,6 +167,11 @@ def _answer_stream(spark: SparkSession, options: Options) -> DataFrame:
     return service.answers.read()
 
 
+def _superseded(spark: SparkSession, options: Options) -> DataFrame:
+    """List the folders of a written table that newer revisions have replaced."""
+    return local_frame(spark, zip(superseded(spark, options.table)), "folder string")
+
+
 def _query(spark: SparkSession, options: Options) -> DataFrame:
     """Run a ready-made analysis."""
     query = available_queries()[options.name]
@@ -189,6 +197,7 @@ _COMMANDS = {
     "ingest-stream": (_ingest_stream, "inbox", "output", "--follow"),
     "score-stream": (_score_stream, "data", "model", "inbox", "output", "--follow"),
     "answer-stream": (_answer_stream, "data", "inbox", "output", "--project", "--explain", "--switch", "--follow"),
+    "superseded": (_superseded, "table"),
     "query": (_query, "name", "data", "--option", *_SETTINGS),
 }
 

@@ -1,14 +1,16 @@
 """Result tables that can be written again without deleting anything.
 
-Every write goes into a new ``revision=...`` folder under the table and supersedes the earlier ones once it has
-finished. Readers therefore see the old content or the new, never a mixture, and a failed or misdirected job
-destroys nothing. Superseded revisions are left to the owner's retention rule.
+Every write goes into a new revision under the table and supersedes the earlier ones once it has finished.
+Readers therefore see the old content or the new, never a mixture, and a failed or misdirected job destroys
+nothing. Revisions lie in a folder whose name starts with an underscore, which Spark, Hive and pyarrow skip, so a
+plain read of the table cannot count superseded rows by accident. ``superseded`` lists what its owner may expire.
 """
 
 from __future__ import annotations
 
 import logging
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
@@ -33,12 +35,15 @@ FORMAT_OPTIONS = {
     },
 }
 
+REVISIONS = "_revisions"
+
 Schema = StructType | str
 
 
 def revisions(spark: SparkSession, path: str) -> list[str]:
-    """The folders of a table's finished revisions, oldest first."""
-    return sorted(marker.removesuffix("/_SUCCESS") for marker in matching_paths(spark, f"{path}/revision=*/_SUCCESS"))
+    """The folders of the finished revisions of the tables that match ``path``, oldest first within each."""
+    markers = matching_paths(spark, f"{path}/{REVISIONS}/revision=*/_SUCCESS")
+    return sorted(marker.removesuffix("/_SUCCESS") for marker in markers)
 
 
 def reader(spark: SparkSession, schema: Schema | None, file_format: str) -> DataFrameReader:
@@ -49,7 +54,8 @@ def reader(spark: SparkSession, schema: Schema | None, file_format: str) -> Data
 
 def _write_revision(df: DataFrame, path: str, file_format: str, partition_by: str | None = None) -> str:
     # The number orders the revisions; the suffix keeps apart writers that start at the same moment.
-    folder = f"{path}/revision={next_number(df.sparkSession, path, 'revision'):08d}_{uuid.uuid4().hex[:8]}"
+    number = next_number(df.sparkSession, f"{path}/{REVISIONS}", "revision")
+    folder = f"{path}/{REVISIONS}/revision={number:08d}_{uuid.uuid4().hex[:8]}"
     df.write.save(folder, file_format, partitionBy=partition_by, **FORMAT_OPTIONS[file_format])
     logger.info("wrote %s", folder)
     return folder
@@ -78,8 +84,24 @@ def write_partitions(df: DataFrame, path: str, column: str, file_format: str = "
 
 def current_partitions(spark: SparkSession, path: str) -> list[str]:
     """The folder of each partition in the latest finished revision that has it."""
-    folders = (folder for revision in revisions(spark, path) for folder in matching_paths(spark, f"{revision}/*=*"))
-    return list({folder.rpartition("/")[2]: folder for folder in folders}.values())
+    return _latest_of_each(_partitions(spark, path, revisions(spark, path)))
+
+
+def superseded(spark: SparkSession, path: str) -> list[str]:
+    """The finished folders of a table that no new reader will open."""
+    finished = revisions(spark, path)
+    partitions = _partitions(spark, path, finished)
+    return sorted(set(partitions) - set(_latest_of_each(partitions))) if partitions else finished[:-1]
+
+
+def _partitions(spark: SparkSession, path: str, finished: Sequence[str]) -> list[str]:
+    """The partition folders of the given revisions, oldest first, from one listing however many there are."""
+    parents, folders = set(finished), matching_paths(spark, f"{path}/{REVISIONS}/revision=*/*=*")
+    return sorted(folder for folder in folders if folder.rpartition("/")[0] in parents)
+
+
+def _latest_of_each(partitions: Sequence[str]) -> list[str]:
+    return list({folder.rpartition("/")[2]: folder for folder in partitions}.values())
 
 
 def read_partitions(
@@ -97,7 +119,7 @@ def read_partitions(
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     if not folders:
         return local_frame(spark, [], struct)
-    stored = reader(spark, struct, file_format).load(folders, basePath=path).drop("revision")
+    stored = reader(spark, struct, file_format).load(folders, basePath=f"{path}/{REVISIONS}").drop("revision")
     # Spark files the empty text under its null partition.
     restored = stored.withColumn(column, F.coalesce(column, F.lit("")))
     return restored if restored.columns == struct.names else restored.select(*struct.names)

@@ -25,8 +25,9 @@ class PaymentIngest:
 
     The highest ``line_id`` wins whenever it arrives, so the outcome depends on neither order nor batching, and
     the stream keeps no state. Rewriting the table for every batch would cost more the larger it grows.
-    Instead a batch stores only its own changes, readers merge them over the last snapshot, and a new
-    snapshot is written after every ``batches_per_snapshot`` batches.
+    Instead a batch stores only its own changes, and readers merge them over the last snapshot. The first
+    snapshot follows ``batches_per_snapshot`` batches and each further one as many again as there have been, so
+    all snapshots together stay within twice the size of the last.
     """
 
     def __init__(self, spark: SparkSession, folder: str, batches_per_snapshot: int = 50) -> None:
@@ -57,5 +58,6 @@ class PaymentIngest:
         # Winners are picked while a payment is still one text, so losers are never parsed.
         keyed = lines.where(is_valid).select(line_key(TRANSACTION_COLUMNS).alias(KEY), "line_id", "line_text")
         self.changes.append(parse_lines(_latest(keyed), PAYMENT_TYPES, keep=["line_id"]), batch_id)
-        if (batch_id + 1) % self.batches_per_snapshot == 0:
+        spans, rest = divmod(batch_id + 1, self.batches_per_snapshot)
+        if not rest and spans.bit_count() == 1:
             self.snapshots.append(self.payments(), batch_id)

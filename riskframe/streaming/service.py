@@ -108,7 +108,7 @@ def rehearse_switch(
     wave = F.when(F.col("received_at") < F.lit(switch_at), 1).otherwise(2)
     inbox = BatchTable(service.spark, f"{service.folder}/inbox", CALLS_SCHEMA)
     inbox.append(logged_calls.where(wave == 1), 1)
-    query = service.start(read_stream(service.spark, f"{inbox.path}/batch=*/*", CALLS_SCHEMA), follow=True)
+    query = service.start(read_stream(service.spark, inbox.finished_pattern, CALLS_SCHEMA), follow=True)
     try:
         query.processAllAvailable()
         try:

@@ -1,9 +1,12 @@
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import AnalysisException
 
 from riskframe.session import map_concurrently
 from riskframe.sources import results, storage
+from riskframe.streaming.io import BatchTable
 from tests.support import assert_same_rows
 
 
@@ -49,10 +52,32 @@ def test_a_rewrite_supersedes_only_its_partitions_and_deletes_nothing(spark, tmp
     files = set(tmp_path.rglob("*"))
     results.write_partitions(rows((5, "plain")), str(tmp_path), "name")
     unfinished = rows((6, "plain")).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
-    unfinished.parquet(f"{tmp_path}/revision=3", partitionBy="name")
+    unfinished.parquet(f"{tmp_path}/_revisions/revision=3", partitionBy="name")
 
     assert_same_rows(results.read_partitions(spark, str(tmp_path), "name"), [(5, "plain"), *kept])
     assert files <= set(tmp_path.rglob("*"))
+    (old,) = results.superseded(spark, str(tmp_path))
+    assert "revision=00000001" in old and old.endswith("/name=plain")
+
+
+def test_a_plain_read_cannot_return_superseded_rows(spark, tmp_path):
+    for size in (3, 2):
+        results.write_result(spark.range(size), str(tmp_path))
+    with pytest.raises(AnalysisException):
+        spark.read.parquet(str(tmp_path))
+    assert len(pq.read_table(tmp_path)) == 0 and results.read_result(spark, str(tmp_path)).count() == 2
+    assert results.superseded(spark, str(tmp_path)) == results.revisions(spark, str(tmp_path))[:1]
+
+
+def test_opening_a_table_takes_as_many_listings_for_many_writes_as_for_one(spark, tmp_path, monkeypatch):
+    batches = BatchTable(spark, f"{tmp_path}/batches", "id bigint")
+    for number in range(4):
+        batches.append(spark.range(1), number)
+        results.write_partitions(spark.range(1).selectExpr("id", f"'{number}' AS name"), f"{tmp_path}/parts", "name")
+    listings, list_paths = [], results.matching_paths
+    monkeypatch.setattr(results, "matching_paths", lambda *given: listings.append(given) or list_paths(*given))
+    assert batches.read().count() == 4 and len(listings) == 1
+    assert results.read_partitions(spark, f"{tmp_path}/parts", "name").count() == 4 and len(listings) == 3
 
 
 def test_simultaneous_writers_lose_nothing(spark, tmp_path):

@@ -28,7 +28,7 @@ def stop_once(monkeypatch):
             if batch_id == 1 and table.path.endswith(table_name):
                 monkeypatch.setattr(BatchTable, "append", append)
                 unmarked = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
-                unmarked.save(f"{table.path}/batch=1/revision=1", table.file_format)
+                unmarked.save(f"{table.path}/batch=1/_revisions/revision=1", table.file_format)
                 raise InterruptedError
             append(table, rows, batch_id)
 
