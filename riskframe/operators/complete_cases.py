@@ -62,15 +62,17 @@ class CompleteCases:
     def target_correlation(self, top: int = 25, peers: int = 15) -> DataFrame:
         """The label, then the columns by their absolute correlation with it.
 
-        The best ``peers`` columns also list their correlations with each other in ``peer_r``.
+        The best ``peers`` columns also list their correlations with each other in ``peer_r``. The label comes
+        first even if it is constant, and with fewer than two complete rows there is no result.
         """
         names, r = self.moments.columns, self.moments.r
         target = names.index(self.label)
-        defined = np.flatnonzero(~np.isnan(r[target]))
-        ranked = sorted(defined, key=lambda i: (i != target, -round(abs(r[target, i]), 9), i))[:top]
+        others = [i for i in np.flatnonzero(~np.isnan(r[target])) if i != target]
+        others.sort(key=lambda i: (-round(abs(r[target, i]), 9), i))
+        ranked = [target, *others][:top] if others or len(self.rows.select().take(2)) == 2 else []
         best = ranked[1 : peers + 1]
         rows = [
-            (place, names[i], r[target, i], r[i, best].tolist() if i in best else None)
+            (place, names[i], 1.0 if i == target else r[target, i], r[i, best].tolist() if i in best else None)
             for place, i in enumerate(ranked, start=1)
         ]
         schema = "place int, column_name string, r double, peer_r array<double>"

@@ -34,7 +34,7 @@ def values_at_ranks(rows: DataFrame, value: str, ranks: Sequence[str], by: Seque
     A rank is SQL text over ``total_n``, the group's size. The result has ``by``, ``slot`` (the rank's
     position in ``ranks``), ``rank``, ``total_n`` and ``value``.
     """
-    rows = rows.dropna(subset=value).select(*by, value, F.lit(0).alias("_each"))
+    rows = rows.where(F.col(value).isNotNull()).select(*by, value, F.lit(0).alias("_each"))
     (cuts,) = range_cuts(rows, value)
     found = _narrow_down(with_range(rows, value, cuts, "_range"), [["_range"], [value]], ranks, by)
     return found.select(*by, "slot", "rank", "total_n", value)
@@ -55,7 +55,7 @@ def totals_at_ranks(
     Equal values are ordered by the numeric ``tie_break``, which is cut into ranges of its own. A value that
     fills most of a column therefore costs no more than any other.
     """
-    rows = rows.dropna(subset=value).select(*by, value, tie_break, F.col(amount).alias("_each"))
+    rows = rows.where(F.col(value).isNotNull()).select(*by, value, tie_break, F.col(amount).alias("_each"))
     value_cuts, tie_cuts = range_cuts(rows, value, tie_break)
     rows = with_range(with_range(rows, value, value_cuts, "_range"), tie_break, tie_cuts, "_tie_range")
     levels = [["_range"], [value, "_tie_range"], [tie_break, "_each"]]
@@ -135,8 +135,8 @@ def order_statistics(
     """
     bits = INTEGER_BITS.get(dict(df.dtypes)[column])
     group = ident(by) if by else "CAST(NULL AS INT)"
-    rows = df.selectExpr(f"{group} AS class", f"{'bigint' if bits else 'double'}({ident(column)}) AS value")
-    rows = rows.dropna(subset="value")
+    rows = df.where(f"{ident(column)} IS NOT NULL")
+    rows = rows.selectExpr(f"{group} AS class", f"{'bigint' if bits else 'double'}({ident(column)}) AS value")
 
     histograms = _histograms(rows, F.shiftright("value", max(bits - HISTOGRAM_BITS, 0)) if bits else F.lit(0))
     sizes = {name: sum(n_rows for _, _, n_rows in cells) for name, cells in histograms.items()}

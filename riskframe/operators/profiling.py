@@ -71,24 +71,20 @@ def column_catalog(df: DataFrame, importances: DataFrame) -> DataFrame:
         "column_name string, data_type string, position int, "
         "min_value double, max_value double, categories array<string>"
     )
-    parts = [
-        local_frame(df.sparkSession, blank, schema),
-        importances.selectExpr("feature AS column_name", "importance"),
-    ]
+    names = local_frame(df.sparkSession, blank, schema)
+    named = [names, importances.selectExpr("feature AS column_name", "importance")]
+    # Only the names are ranked in one task. The lists of values, which can be long, are attached afterwards.
+    known = side_by_side(named, ["column_name"]).where("data_type IS NOT NULL").fillna(0, "importance")
+    parts = [known.selectExpr("*", "row_number() OVER (ORDER BY importance DESC, position) AS place")]
     if numbers := numeric_columns(df, exclude=[KEY, LABEL]):
         parts.append(column_statistics(df, numbers, value_range))
     if texts := text_columns(df, exclude=[KEY, LABEL]):
         values = to_long(df, [], texts, "string").dropna().distinct()
         parts.append(values.groupBy("column_name").agg(F.expr("sort_array(collect_list(value)) AS categories")))
-    return (
-        side_by_side(parts, ["column_name"])
-        .where("data_type IS NOT NULL")
-        .selectExpr(
-            *("column_name", "data_type", "min_value", "max_value"),
-            "IF(data_type = 'string', coalesce(categories, array()), NULL) AS categories",
-            "coalesce(importance, 0) AS importance",
-            "row_number() OVER (ORDER BY coalesce(importance, 0) DESC, position) AS place",
-        )
+    return side_by_side(parts, ["column_name"]).selectExpr(
+        *("column_name", "data_type", "min_value", "max_value"),
+        "IF(data_type = 'string', coalesce(categories, array()), NULL) AS categories",
+        *("importance", "place"),
     )
 
 

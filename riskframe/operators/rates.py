@@ -75,7 +75,7 @@ def rate_by_os_family(df: DataFrame, column: str = "DeviceInfo", min_rows: int =
 def rate_by_time(df: DataFrame, origin: datetime = ASSUMED_ORIGIN, label: str = LABEL) -> DataFrame:
     """The rate per UTC ``hour`` (0 to 23) and ``weekday`` (1 for Sunday), whatever the session's time zone."""
     seconds = F.col(TIME).cast("bigint") + int((origin - _A_SUNDAY).total_seconds())
-    slots = df.dropna(subset=TIME).select(
+    slots = df.where(F.col(TIME).isNotNull()).select(
         label,
         cycle_step(seconds, "hour_of_day").alias("hour"),
         (cycle_step(seconds, "day_of_week") + 1).alias("weekday"),

@@ -1,15 +1,14 @@
 """Outlier limits for hundreds of columns from summaries of bounded size.
 
-Most payment columns are small counts, whose exact histogram is smaller and cheaper than any sketch. One scan
-counts those. Only the few columns with many values are then sketched, and scanned once more to count what lies
-below their limits.
+Every column is counted into cells by the leading bits of its values. The cell that holds the wanted rank gives
+the limit if it has one value or few enough rows; otherwise the next scan divides that cell by further bits.
+Nothing is sampled, so the answer depends on the values alone and not on how they lie in files.
 """
 
 from __future__ import annotations
 
-import math
-from collections import Counter
 from collections.abc import Iterator, Sequence
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -18,76 +17,56 @@ from pyspark.sql import functions as F
 
 from riskframe.functions import sqltext
 from riskframe.functions.arrays import to_columns
-from riskframe.functions.sqltext import ident
-from riskframe.operators.reshape import column_statistics, packed_rows
+from riskframe.operators.reshape import packed_rows
 from riskframe.sources.storage import local_frame
 
-MAX_COUNTED_VALUES = 1024
-MAX_SKETCH_SIZE = 65_535
+# The low bits of a double that each scan ignores. No scan gives a column more than 2 ** 18 cells.
+IGNORED_BITS = (46, 34, 17, 0)
+BELOW, ABOVE = -(2**63), 2**63 - 1
 
 LIMITS_SCHEMA = "column_name string, n_values bigint, upper_limit double, n_kept bigint"
 
+Span = tuple[float, float]
+
 
 def approx_trim_limits(
     df: DataFrame, columns: Sequence[str], share: float = 0.99, rank_error: float = 0.001
 ) -> DataFrame:
     """Each column's ``share`` quantile to within ``rank_error``, and exactly how many values lie below it."""
     limits = {name: (0, None, 0) for name in columns}
-    many_valued = []
-    for counted in _counted_limits(df, columns, share):
-        if counted.is_complete:
-            limits[columns[counted.slot]] = counted.n_values, counted.upper_limit, counted.n_kept
-        else:
-            many_valued.append(columns[counted.slot])
-    if many_valued:
-        limits |= _sketched_limits(df, many_valued, share, rank_error)
+    spans: dict[str, Span] = dict.fromkeys(columns, (-np.inf, np.inf))
+    for ignored_bits in IGNORED_BITS:
+        names, cells = list(spans), _cells_at_share(df, spans, ignored_bits, share) if spans else []
+        limits |= {names[cell.slot]: (cell.n_values, cell.low, cell.n_below) for cell in cells}
+        too_wide = (cell for cell in cells if cell.low < cell.high and cell.n > rank_error * cell.n_values + 1)
+        spans = {names[cell.slot]: (cell.low, cell.high) for cell in too_wide}
     return local_frame(df.sparkSession, [(name, *limit) for name, limit in limits.items()], LIMITS_SCHEMA)
 
 
-def _counted_limits(df: DataFrame, columns: Sequence[str], share: float) -> list[Row]:
-    counts = packed_rows(df, columns).mapInArrow(_count_values, "slot bigint, value double, n bigint")
-    histograms = counts.groupBy("slot", "value").agg(F.sum("n").alias("n"))
-    reached = f"sum(n) OVER (PARTITION BY slot ORDER BY value) >= {share}D * sum(n) OVER (PARTITION BY slot)"
-    limits = histograms.withColumn("reached", F.expr(reached)).groupBy("slot").agg(
-        F.expr("every(value IS NOT NULL) AS is_complete"),
-        F.expr("sum(n) AS n_values"),
-        F.expr("min(IF(reached, value, NULL)) AS upper_limit"),
-        F.expr("sum(IF(reached, 0, n)) AS n_kept"),
+def _cells_at_share(df: DataFrame, spans: dict[str, Span], ignored_bits: int, share: float) -> list[Row]:
+    count = partial(_count_cells, spans=list(spans.values()), ignored_bits=ignored_bits)
+    counts = packed_rows(df, list(spans)).mapInArrow(count, "slot long, cell long, n long, low double, high double")
+    cells = counts.groupBy("slot", "cell").agg(*map(F.expr, ["sum(n) AS n", "min(low) AS low", "max(high) AS high"]))
+    cells = cells.selectExpr(
+        "*",
+        "sum(n) OVER (PARTITION BY slot ORDER BY cell) - n AS n_below",
+        "sum(n) OVER (PARTITION BY slot) AS n_values",
     )
-    return sorted(limits.collect())
+    rank = f"greatest(ceil({sqltext.number(share)} * n_values), 1)"
+    return cells.where(f"n_below < {rank} AND {rank} <= n_below + n").collect()
 
 
-def _count_values(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A partition's count of each value per column. A column with too many values gives one null instead."""
-    counters: dict[int, Counter] = {}
+def _count_cells(batches: Iterator[pa.RecordBatch], spans: list[Span], ignored_bits: int) -> Iterator[pa.RecordBatch]:
+    """Each batch's cells per column. What lies below a column's span is one cell, and so is what lies above."""
     for batch in batches:
-        for slot, column in enumerate(to_columns(batch.column(0))):
-            counter = counters.setdefault(slot, Counter())
-            if None not in counter:
-                values, counts = np.unique(column[~np.isnan(column)], return_counts=True)
-                counter.update(dict(zip(values.tolist(), counts.tolist())))
-                if len(counter) > MAX_COUNTED_VALUES:
-                    counters[slot] = Counter([None])
-    for slot, counter in counters.items():
-        if counter:
-            values = pa.array(list(counter), pa.float64())
-            yield pa.record_batch({"slot": [slot] * len(counter), "value": values, "n": list(counter.values())})
-
-
-def _sketched_limits(df: DataFrame, columns: Sequence[str], share: float, rank_error: float) -> dict[str, tuple]:
-    # A KLL sketch of size k is off by under 3 / k in rank with 99% confidence; this aims at a quarter of the bound.
-    size = min(math.ceil(12 / rank_error), MAX_SKETCH_SIZE)
-
-    def sketch(name: str) -> dict[str, str]:
-        return {"sketch": f"kll_sketch_agg_double(double({ident(name)}), {size})"}
-
-    # Sketches are randomised, so the limits are fixed before anything is counted against them.
-    quantile = f"kll_sketch_get_quantile_double(sketch, {share}D)"
-    limits = dict(column_statistics(df, columns, sketch).selectExpr("column_name", quantile).collect())
-
-    def counts(name: str) -> dict[str, str]:
-        is_kept = f"{ident(name)} < {sqltext.number(limits[name])}"
-        return {"n_values": f"count({ident(name)})", "n_kept": f"count(IF({is_kept}, 1, NULL))"}
-
-    counted = column_statistics(df, columns, counts).collect()
-    return {row.column_name: (row.n_values, limits[row.column_name], row.n_kept) for row in counted}
+        parts = []
+        for slot, (column, (low, high)) in enumerate(zip(to_columns(batch.column(0)), spans)):
+            values = np.sort(column[~np.isnan(column)]) + 0.0
+            # The bits of a double order like the number itself, once those of a negative one are turned round.
+            bits = values.view(np.int64)
+            cell = np.where(bits < 0, bits ^ ABOVE, bits) >> ignored_bits
+            cell[values < low], cell[values > high] = BELOW, ABOVE
+            cell, first, n = np.unique(cell, return_index=True, return_counts=True)
+            parts.append((np.full(len(cell), slot), cell, n, values[first], values[first + n - 1]))
+        if parts:
+            yield pa.record_batch(list(map(np.concatenate, zip(*parts))), ["slot", "cell", "n", "low", "high"])
