@@ -7,6 +7,8 @@ fields are matched against a plain number grammar first.
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
+from itertools import groupby
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -43,6 +45,13 @@ def is_number(field: Column) -> Column:
     return field.rlike(_NUMBER)
 
 
+def plain_line_pattern(is_text: Sequence[bool]) -> str:
+    """A regular expression for unquoted lines whose fields, where not ``is_text``, are empty or plain decimals."""
+    fields = {True: '[^,"]*+', False: r"(?:-?+[0-9]++(?:\.[0-9]++)?+)?+"}
+    runs = (rf"(?:{fields[kind]}(?:,|\z)){{{len(list(run))}}}+" for kind, run in groupby(is_text))
+    return rf"^{''.join(runs)}\z"
+
+
 def as_number(field: Column, sql_type: str) -> Column:
     """A text as a numeric SQL type; null unless it is a number that fits the type."""
     value = field.try_cast(sql_type)

@@ -7,7 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskframe.functions.csv_text import as_number, csv_fields, field_at, is_number
+from riskframe.functions.csv_text import as_number, csv_fields, field_at, is_number, plain_line_pattern
 from riskframe.functions.sqltext import ident
 from riskframe.operators.joins import side_by_side
 from riskframe.schema import AMOUNT, INTEGER_BITS, INTEGER_TYPES, KEY, LABEL, TRANSACTION_COLUMNS, declared_type
@@ -97,6 +97,31 @@ def column_types(lines: DataFrame, headers: Mapping[str, Sequence[str]]) -> Data
     return counted.selectExpr("dataset", "column_name", "column_position", "n_null", "n_not_number", stored_type)
 
 
+def misfits(header: Sequence[str]) -> Column:
+    """The ``position`` of each field of a line that its declared type cannot hold, and the ``stored_type`` that can.
+
+    This is the rule of ``column_types`` without its counts. One pattern clears nearly every line, unsplit.
+    """
+    types, line = [declared_type(name) for name in header], F.col("line_text")
+    integers = [position for position, sql_type in enumerate(types) if sql_type in INTEGER_BITS]
+
+    def misfit(position: Column, stored_type: str) -> Column:
+        return F.struct(position.alias("position"), F.lit(stored_type).alias("stored_type"))
+
+    def not_number(text: Column, position: Column) -> Column:
+        return F.when((text != "") & ~is_number(text), misfit(position, "string"))
+
+    def not_integers(fields: Column) -> Column:
+        unfit = {at: as_number(F.get(fields, at), types[at]).isNull() for at in integers}
+        return F.array(*[F.when(is_unfit, misfit(F.lit(at), "double")) for at, is_unfit in unfit.items()])
+
+    is_plain = line.rlike(plain_line_pattern([sql_type == "string" for sql_type in types]))
+    found = F.when(is_plain, F.array()).otherwise(F.transform(csv_fields(line), not_number))
+    if integers:
+        found = F.concat(found, F.transform(F.array(csv_fields(line, needed=integers[-1] + 1)), not_integers)[0])
+    return F.array_compact(found)
+
+
 def wider_type(first: str, second: str) -> str:
     """The stored type that holds the values of two stored types of the same column."""
     return next((wide for wide in ("string", "double") if wide in (first, second)), first)

@@ -7,8 +7,7 @@ partition, so the job can be stopped and rerun at any point.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-from dataclasses import replace
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +15,7 @@ from pyspark.sql import functions as F
 from riskframe.functions import sqltext
 from riskframe.operators import validation
 from riskframe.operators.joins import side_by_side, union_all
-from riskframe.schema import IDENTITY_COLUMNS, KEY, TRANSACTION_COLUMNS
+from riskframe.schema import IDENTITY_COLUMNS, KEY, TRANSACTION_COLUMNS, declared_type
 from riskframe.session import map_concurrently, spread
 from riskframe.sources.deliveries import DATASETS, Delivery
 from riskframe.sources.results import read_partitions, write_partitions
@@ -39,25 +38,21 @@ def prepare(delivery: Delivery, destination: str) -> DataFrame:
     """
     if not delivery.headers:
         raise ValueError("the delivery holds no files")
-    spark = delivery.lines.sparkSession
+    spark = delivery.scan.sparkSession
     ledger = table_path(destination, "converted_files")
     converted = read_or_empty(spark, ledger, LEDGER_SCHEMA)
-    fresh = replace(delivery, lines=_of_files(delivery.lines, converted, keep=False))
+    fresh = delivery.of_files(lambda scan: _of_files(scan, converted, keep=False))
     known_identities = _of_files(_stored(spark, destination, "train_identity"), converted)
-    verdicts = checkpoint(judge_files(fresh, known_identities))
+    judged = checkpoint(judge_files(fresh, known_identities))
+    verdicts = judged.drop("misfits")
 
     accepted = verdicts.where("bad_rows = 0")
-    if datasets := accepted.agg(F.collect_set("dataset")).first()[0]:
-        records = spread(delivery.records, "file_name", F.xxhash64("line_text"))
-        headers = {dataset: delivery.headers[dataset] for dataset in datasets}
-        observed = validation.column_types(_of_files(records, accepted), headers).collect()
-        observed.sort(key=lambda column: column.column_position)
+    if types := _stored_types(judged.where("bad_rows = 0"), delivery.headers):
 
         def store(dataset: str) -> None:
-            types = {column.column_name: column.stored_type for column in observed if column.dataset == dataset}
-            _store(records, dataset, types, accepted, converted, destination)
+            _store(delivery.of_dataset(dataset), dataset, types[dataset], accepted, converted, destination)
 
-        map_concurrently(spark, store, datasets)
+        map_concurrently(spark, store, types)
         accepted.write.parquet(ledger, "append")
 
     stored = union_all([_stored(spark, destination, dataset).select("file_name") for dataset in DATASETS])
@@ -73,23 +68,33 @@ def read_prepared(spark: SparkSession, destination: str, dataset: str) -> DataFr
 
 
 def judge_files(delivery: Delivery, known_identities: DataFrame) -> DataFrame:
-    """Count each file's ``data_rows`` and ``bad_rows``.
+    """Count each file's ``data_rows`` and ``bad_rows``, and list the ``misfits`` among its fields, in one pass.
 
     A labelled payment must keep the payment rules. A labelled identity needs an integer id that neither
     another line nor ``known_identities`` has. In a file without its dataset's header, every line is bad.
     """
     is_record = F.expr("NOT is_header AND line_text != ''")
     broken = validation.broken_rules(delivery.headers.get("train_transaction", TRANSACTION_COLUMNS))
-    is_bad_payment = is_record & (F.col("dataset") == "train_transaction") & (F.size(broken) > 0)
-    lines = delivery.lines.where(F.col("dataset").isin(*delivery.headers))
-    files = lines.groupBy("file_name", "dataset").agg(
-        F.count_if(is_record).alias("data_rows"),
-        F.count(F.when(is_bad_payment, 1)).alias("bad_payments"),
-        F.bool_or("is_header").alias("has_header"),
+    misfits = [F.when(F.col("dataset") == name, validation.misfits(names)) for name, names in delivery.headers.items()]
+    lines = spread(delivery.of_dataset(*delivery.headers).lines).select(
+        "file_name",
+        "dataset",
+        is_record.alias("is_record"),
+        (is_record & (F.col("dataset") == "train_transaction") & (F.size(broken) > 0)).alias("is_bad"),
+        (F.col("is_header") & delivery.names_its_columns).alias("is_right_header"),
+        F.when(is_record, F.coalesce(*misfits)).alias("misfits"),
+    )
+    # A line becomes one row per misfit, or a single row without any, and only its first row is counted.
+    findings = lines.selectExpr("*", "posexplode_outer(misfits) AS (number, misfit)")
+    files = findings.groupBy("file_name", "dataset").agg(
+        F.expr("count_if(is_record AND coalesce(number, 0) = 0) AS data_rows"),
+        F.expr("count_if(is_bad AND coalesce(number, 0) = 0) AS bad_payments"),
+        F.bool_or("is_right_header").alias("has_header"),
+        F.collect_set("misfit").alias("misfits"),
     )
 
     key = validation.line_key(delivery.headers.get("train_identity", IDENTITY_COLUMNS)).alias(KEY)
-    keys = delivery.records.where("dataset = 'train_identity'").select("file_name", key)
+    keys = delivery.of_dataset("train_identity").records.select("file_name", key)
     clashes = validation.duplicate_keys(keys.select(KEY).union(known_identities.select(KEY)))
     key_counts = keys.groupBy("file_name", KEY).count()
     clashing = key_counts.join(clashes.selectExpr(f"{KEY} AS clash"), F.expr(f"{KEY} <=> clash"), "left_semi")
@@ -99,11 +104,23 @@ def judge_files(delivery: Delivery, known_identities: DataFrame) -> DataFrame:
         "dataset",
         "data_rows",
         "IF(has_header, bad_payments + coalesce(bad_identities, 0), data_rows) AS bad_rows",
+        "misfits",
     )
 
 
+def _stored_types(files: DataFrame, headers: Mapping[str, Sequence[str]]) -> dict[str, dict[str, str]]:
+    """For each dataset among the judged files: its declared column types, widened to hold their misfits."""
+    types: dict[str, dict[str, str]] = {}
+    for dataset, position, stored_type in files.select("dataset", F.inline_outer("misfits")).distinct().collect():
+        own = types.setdefault(dataset, {name: declared_type(name) for name in headers[dataset]})
+        if position is not None and position < len(headers[dataset]):
+            name = headers[dataset][position]
+            own[name] = validation.wider_type(own[name], stored_type)
+    return types
+
+
 def _store(
-    records: DataFrame,
+    delivery: Delivery,
     dataset: str,
     types: Mapping[str, str],
     accepted: DataFrame,
@@ -111,19 +128,20 @@ def _store(
     destination: str,
 ) -> None:
     """Write a dataset's accepted files. If they widen a column, its earlier files are converted again."""
-    spark = records.sparkSession
+    spark = delivery.scan.sparkSession
     of_dataset = F.col("dataset") == dataset
-    records, files = records.where(of_dataset), accepted.where(of_dataset)
+    files = accepted.where(of_dataset)
     if earlier := read_document(spark, _types_path(destination, dataset)):
         if list(earlier) != list(types):
             raise ValueError(f"the new files of {dataset} have other columns than the converted ones")
         types = {name: validation.wider_type(earlier[name], types[name]) for name in types}
         if types != earlier:
             again = converted.where(of_dataset & (F.col("data_rows") > 0))
-            if not again.join(records.select("file_name").distinct(), "file_name", "left_anti").isEmpty():
+            if not again.join(delivery.scan.select("file_name").distinct(), "file_name", "left_anti").isEmpty():
                 raise ValueError(f"new files widen columns of {dataset}; deliver its earlier files along with them")
             files = files.unionByName(again)
-    rows = validation.parse_lines(_of_files(records, files), types, keep=["file_name"])
+    records = delivery.of_files(lambda scan: _of_files(scan, files)).records
+    rows = validation.parse_lines(spread(records, "file_name", F.xxhash64("line_text")), types, keep=["file_name"])
     write_partitions(rows, table_path(destination, dataset), "file_name")
     if types != earlier:
         write_document(spark, _types_path(destination, dataset), types)

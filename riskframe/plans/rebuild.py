@@ -38,8 +38,8 @@ RESULT_TYPES = {
 
 def rebuild(delivery: Delivery, folder: str, settings: Settings = Settings()) -> DataFrame:
     """Prepare the delivery, train on the prepared tables, and return one row about both stages."""
-    spark = delivery.lines.sparkSession
-    files = content_digest(delivery.lines).first().digest
+    spark = delivery.scan.sparkSession
+    files = content_digest(delivery.lines.drop("line_id")).first().digest
     prepared = _stage(spark, folder, "prepare", {"files": files}, lambda output: _prepare(delivery, output))
     tables = prepared["tables"]
     inputs = {"tables": tables, "settings": {name: asdict(getattr(settings, name)) for name in TRAINING_SECTIONS}}

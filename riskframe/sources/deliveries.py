@@ -3,15 +3,21 @@
 from __future__ import annotations
 
 import csv
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame, SparkSession
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskframe.functions import sqltext
+from riskframe.functions.csv_text import csv_fields
 from riskframe.operators.joins import union_all
+from riskframe.schema import KEY
 from riskframe.sources.storage import matching_paths
 
+BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 DATASETS = ("train_transaction", "train_identity", "test_transaction", "test_identity", "sample_submission")
 LINES_SCHEMA = "line_id bigint, dataset string, file_name string, line_no bigint, line_text string"
 
@@ -22,56 +28,97 @@ def data_lines(raw_lines: DataFrame, dataset: str) -> DataFrame:
 
 
 def _column_names(header: str) -> list[str]:
-    return next(csv.reader([header.removeprefix("\N{BYTE ORDER MARK}")]))
+    return next(csv.reader([header.removeprefix(BYTE_ORDER_MARK)]), [])
+
+
+def _dataset_header(first_lines: Iterable[str]) -> list[str] | None:
+    """The first header that names the id column; failing that, the first of all."""
+    first = None
+    for names in map(_column_names, first_lines):
+        if KEY in names:
+            return names
+        first = names if first is None else first
+    return first
+
+
+def _opens_file(files: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    """Whether a row's file number is not 0 and differs from that of the row before it in the task."""
+    previous = 0
+    for batch in files:
+        numbers = np.append(previous, batch.to_numpy())
+        previous = numbers[-1]
+        yield pa.array((numbers[1:] != numbers[:-1]) & (numbers[1:] != 0))
 
 
 @dataclass(frozen=True)
 class Delivery:
-    """``lines`` has ``dataset``, ``file_name``, ``is_header`` and ``line_text``; ``headers`` holds each
-    dataset's column names."""
+    """Files of lines. ``headers`` holds each dataset's column names: those of its first file that has an id column.
 
-    lines: DataFrame
+    ``scan`` has ``dataset``, ``file_name`` and ``line_text``. Over it, ``is_header`` tells each file's first line,
+    and ``line_id`` rises in the order of delivery.
+    """
+
+    scan: DataFrame
+    is_header: Column
+    line_id: Column
     headers: Mapping[str, Sequence[str]]
 
     @classmethod
     def from_table(cls, raw_lines: DataFrame) -> Delivery:
         """A delivery that has been landed as a table in the layout of ``LINES_SCHEMA``."""
-        lines = raw_lines.selectExpr("dataset", "file_name", "line_no = 0 AS is_header", "line_text")
-        headers = {}
-        first_lines = lines.where(F.col("is_header") & F.col("dataset").isin(*DATASETS)).groupBy("dataset")
-        for dataset, lowest, highest in first_lines.agg(F.min("line_text"), F.max("line_text")).collect():
-            headers[dataset] = _column_names(lowest)
-            if headers[dataset] != _column_names(highest):
-                raise ValueError(f"the files of {dataset} do not all have the same header")
-        return cls(lines, headers)
+        is_header = F.col("line_no") == 0
+        precedence = F.struct(~F.array_contains(_header_fields(), KEY), "file_name")
+        first_lines = raw_lines.where(is_header & F.col("dataset").isin(*DATASETS))
+        chosen = first_lines.groupBy("dataset").agg(F.min_by("line_text", precedence)).collect()
+        return cls(raw_lines, is_header, F.col("line_id"), {dataset: _column_names(text) for dataset, text in chosen})
 
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str) -> Delivery:
-        """The files ``<dataset>*.csv`` in a folder, compressed or not.
+        """The files ``<dataset>*.csv`` in a folder, compressed or not, as delivered in the order of their names.
 
-        A dataset's header is the first line of its first file. Splittable files are read in parallel, where
-        a line's number is unknown, so a header is recognised by its text.
+        Splittable files are read in parallel, where lines have no numbers. A file's header is the first line
+        that a task reads from its first split.
         """
         parts, headers = [], {}
         for dataset in DATASETS:
             pattern = f"{folder}/{dataset}*.{{csv,csv.gz,csv.bz2}}"
-            paths = matching_paths(spark, pattern)
-            header = next(filter(None, (spark.read.text(path).first() for path in paths)), None)
-            if header:
-                headers[dataset] = _column_names(header.value)
-                parts.append(
-                    spark.read.text(pattern).select(
-                        F.lit(dataset).alias("dataset"),
-                        F.col("_metadata.file_name"),
-                        (F.col("value") == header.value).alias("is_header"),
-                        F.col("value").alias("line_text"),
-                    )
-                )
+            first_rows = filter(None, (spark.read.text(path).first() for path in matching_paths(spark, pattern)))
+            if (header := _dataset_header(row.value for row in first_rows)) is not None:
+                headers[dataset] = header
+                columns = f"'{dataset}' AS dataset", "_metadata.file_name", "_metadata.file_block_start"
+                parts.append(spark.read.text(pattern).selectExpr(*columns, "value AS line_text"))
         if not parts:
             raise FileNotFoundError(f"{folder} holds no CSV file of any of {', '.join(DATASETS)}")
-        return cls(union_all(parts), headers)
+        opens_file = F.arrow_udf(_opens_file, "boolean").asNondeterministic()
+        is_header = opens_file(F.expr("IF(file_block_start = 0, xxhash64(file_name) | 1, 0)"))
+        line_id = F.struct("file_name", "file_block_start", F.monotonically_increasing_id())
+        return cls(union_all(parts), is_header, line_id, headers)
+
+    def of_files(self, keep: Callable[[DataFrame], DataFrame]) -> Delivery:
+        """The part that a filter on ``dataset`` and ``file_name`` keeps. Other files of a folder stay unopened."""
+        return replace(self, scan=keep(self.scan))
+
+    def of_dataset(self, *datasets: str) -> Delivery:
+        """The files of the given datasets."""
+        return self.of_files(lambda scan: scan.where(F.col("dataset").isin(*datasets)))
+
+    @property
+    def lines(self) -> DataFrame:
+        """Every line's ``dataset``, ``file_name``, ``line_text``, ``is_header`` and ``line_id``."""
+        added = self.is_header.alias("is_header"), self.line_id.alias("line_id")
+        return self.scan.select("dataset", "file_name", "line_text", *added)
 
     @property
     def records(self) -> DataFrame:
         """The non-empty lines that are not headers."""
         return self.lines.where("NOT is_header AND line_text != ''")
+
+    @property
+    def names_its_columns(self) -> Column:
+        """Whether a line, however it is quoted, lists the column names of its dataset."""
+        names = (f"{sqltext.text(dataset)}, {sqltext.texts(header)}" for dataset, header in self.headers.items())
+        return _header_fields() == F.expr(f"map({', '.join(names)})[dataset]")
+
+
+def _header_fields() -> Column:
+    return csv_fields(F.regexp_replace("line_text", f"^{BYTE_ORDER_MARK}", ""))
