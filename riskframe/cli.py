@@ -12,11 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from riskframe.models.artifact import RiskModel
 from riskframe.models.raw_trees import RawTreeModels
+from riskframe.models.served import DEFAULT_MODEL
 from riskframe.plans import ablation, comparison, evaluation, exploration, studies, training, tuning
 from riskframe.plans.calls import CALLS_SCHEMA
 from riskframe.plans.preparation import prepare_folder
 from riskframe.plans.rebuild import rebuild
 from riskframe.plans.sample import write_scoring_sample
+from riskframe.plans.submission import write_submission
 from riskframe.plans.training import Project
 from riskframe.queries import evaluation as evaluation_queries
 from riskframe.queries import experiments, features, folds, ingest, profiling, scoring
@@ -124,6 +126,12 @@ def _score(spark: SparkSession, options: Options) -> DataFrame:
     return model.explain(payments, options.explain) if options.explain else model.score(payments)
 
 
+def _submit(spark: SparkSession, options: Options) -> DataFrame:
+    """Score delivered, unlabelled CSV files with the served model and write the filled submission."""
+    models = RawTreeModels.served(*read_registry(spark, options.data), DEFAULT_MODEL)
+    return write_submission(Delivery.from_folder(spark, options.source), models, DEFAULT_MODEL, options.output)
+
+
 def _compare_runs(spark: SparkSession, options: Options) -> DataFrame:
     """Write the run table, variant summary and seed bags of a tracker."""
     return experiments.compare_runs(spark, options.data, options.experiment, options.output)
@@ -159,8 +167,7 @@ def _answer_stream(spark: SparkSession, options: Options) -> DataFrame:
     else:
         versions, trees = read_registry(spark, options.data)
         load = partial(RawTreeModels.load, trees=trees)
-    payments = new_payments(spark, options.data).joined()
-    service = ScoringService(payments, versions, load, options.output, options.explain)
+    service = ScoringService(new_payments(spark, options.data), versions, load, options.output, options.explain)
     if options.switch:
         service.switch(options.switch)
     service.start(read_stream(spark, options.inbox, CALLS_SCHEMA), options.follow).awaitTermination()
@@ -186,12 +193,13 @@ _COMMANDS = {
     "rebuild": (_rebuild, "source", "output", *_SETTINGS),
     "explore": (_explore, "data", "output"),
     "train": (_in_project(training.train_and_register), "data", "project", *_SETTINGS),
-    "tune": (_in_project(tuning.tune), "data", "project", *_SETTINGS),
+    "tune": (_in_project(tuning.tune_and_register), "data", "project", *_SETTINGS),
     "ablate": (_in_project(ablation.feature_ablation), "data", "project", *_SETTINGS),
     "compare-models": (_in_project(studies.compare_model_families), "data", "project", *_SETTINGS),
     "evaluate": (_evaluate, "data", "output", "--model", *_SETTINGS),
     "sample": (_sample, "data", "output", "--size", "--seed"),
     "score": (_score, "data", "model", "--explain"),
+    "submit": (_submit, "data", "source", "output"),
     "compare-runs": (_compare_runs, "data", "output", "--experiment"),
     "paired-test": (_paired_test, "data", "output", "control", "--candidate", "--variant"),
     "ingest-stream": (_ingest_stream, "inbox", "output", "--follow"),

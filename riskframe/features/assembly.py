@@ -17,7 +17,7 @@ from riskframe.features.derived import RowFeatures
 from riskframe.features.encoders import CardStatisticsModel, FrequencyModel, OrdinalModel
 from riskframe.functions import sqltext
 from riskframe.functions.sqltext import ident
-from riskframe.schema import KEY, family
+from riskframe.schema import CALL, KEY, family
 from riskframe.settings import FeatureSettings
 from riskframe.sources.storage import local_frame
 from riskframe.sources.tables import Payments
@@ -48,7 +48,7 @@ class Assembler:
         self.plain_steps = [RowFeatures(settings), FrequencyModel(few_counts), OrdinalModel(few_codes, codes.missing)]
         self.joining_steps = [cards, FrequencyModel(many_counts), OrdinalModel(many_codes, codes.missing)]
         self.coded_later = set(many_codes.sizes)
-        self.join_inputs = {KEY, *card_keys, *many_counts.sizes, *many_codes.sizes}
+        self.join_inputs = {CALL, KEY, *card_keys, *many_counts.sizes, *many_codes.sizes}
 
     def matrix(self, payments: Payments, keep: Sequence[str]) -> DataFrame:
         """The untouched ``keep`` columns and ``features``."""

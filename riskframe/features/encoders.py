@@ -30,7 +30,16 @@ UNROLLED_LOOKUPS = 12
 BROADCAST_BYTES = 64 * 1024 * 1024
 ENTRY_OVERHEAD_BYTES = 64
 
-GROUP_STATISTICS = {"mean": F.avg, "std": F.stddev_samp, "max": F.max, "min": F.min, "sum": F.sum, "count": F.count}
+GROUP_STATISTICS = {
+    "count": "count({})",
+    "mean": "avg({})",
+    "std": "stddev_samp({})",
+    "min": "min({})",
+    "max": "max({})",
+    "sum": "coalesce(sum({}), 0)",
+}
+
+Statistics = Sequence[str] | Mapping[str, Sequence[str]]
 
 _ENTRY_SCHEMA = "column_name string, value string, n_rows bigint, number bigint"
 
@@ -189,29 +198,34 @@ class OrdinalModel(Model):
         return _with_expressions(joined, dataset.columns, encoded)
 
 
-def card_statistic_name(statistic: str, column: str = AMOUNT) -> str:
-    """The name of the feature that holds a card's statistic of a column."""
-    return f"card_{statistic}_{column.lower()}"
+def card_features(statistics: Statistics) -> dict[str, tuple[str, str]]:
+    """The statistic and the column behind each card feature, by name. A plain list of statistics is the amount's."""
+    by_column = statistics if isinstance(statistics, Mapping) else {AMOUNT: statistics}
+    wanted = [(name, column) for column, names in by_column.items() for name in names]
+    if unknown := {name for name, _ in wanted} - set(GROUP_STATISTICS):
+        raise ValueError(f"unknown statistics {sorted(unknown)}; choose from {list(GROUP_STATISTICS)}")
+    return {f"card_{name}_{column.lower()}": (name, column) for name, column in wanted}
 
 
 class CardStatistics(Estimator):
-    """Learns ``GROUP_STATISTICS`` of a column per card, a card being one combination of the ``keys``."""
+    """Learns ``GROUP_STATISTICS`` of columns per card, a card being one combination of the ``keys``.
+
+    All columns share one aggregation. One that the rows lack is passed over.
+    """
 
-    def __init__(self, keys: Sequence[str], statistics: Sequence[str], column: str = AMOUNT) -> None:
+    def __init__(self, keys: Sequence[str], statistics: Statistics) -> None:
         super().__init__()
-        if unknown := set(statistics) - set(GROUP_STATISTICS):
-            raise ValueError(f"unknown statistics {sorted(unknown)}; choose from {list(GROUP_STATISTICS)}")
         self.keys = list(keys)
-        self.statistics = statistics
-        self.column = column
+        self.features = card_features(statistics)
 
     def _fit(self, dataset: DataFrame) -> CardStatisticsModel:
-        value = F.col(self.column).cast("double")
         aggregates = [
-            GROUP_STATISTICS[name](value).alias(card_statistic_name(name, self.column)) for name in self.statistics
+            F.expr(GROUP_STATISTICS[statistic].format(f"double({ident(column)})")).alias(name)
+            for name, (statistic, column) in self.features.items()
+            if column in dataset.columns
         ]
-        cards = dataset.dropna(subset=self.keys).groupBy(*self.keys).agg(*aggregates, F.count("*").alias("n_rows"))
-        cards = checkpoint(cards)
+        of_cards = dataset.where(" AND ".join(f"{ident(key)} IS NOT NULL" for key in self.keys))
+        cards = checkpoint(of_cards.groupBy(*self.keys).agg(*aggregates, F.count("*").alias("n_rows")))
         return CardStatisticsModel(cards, self.keys, cards.count())
 
 

@@ -18,11 +18,11 @@ from riskframe.features.encoders import (
     OrdinalEncoder,
     OrdinalModel,
     ValueTable,
-    card_statistic_name,
+    card_features,
 )
 from riskframe.features.selection import choose_features, redundancy_verdicts
 from riskframe.functions.sqltext import ident
-from riskframe.schema import AMOUNT, FOLD, IDENTITY_COLUMNS, KEY, LABEL, text_columns
+from riskframe.schema import FOLD, IDENTITY_COLUMNS, KEY, LABEL, text_columns
 from riskframe.session import concurrently
 from riskframe.settings import FeatureSettings, merged
 from riskframe.sources.storage import read_document, write_document
@@ -74,14 +74,17 @@ class FeaturePipeline(Estimator):
         return [name for name in wanted if name in rows.columns]
 
     def _card_keys(self, rows: DataFrame) -> list[str]:
-        wanted = self.settings.card_keys if self.settings.card_aggregations and AMOUNT in rows.columns else ()
-        return [name for name in wanted if name in rows.columns]
+        return [name for name in self.settings.card_keys if name in rows.columns] if self._card_features(rows) else []
+
+    def _card_features(self, rows: DataFrame) -> list[str]:
+        wanted = card_features(self.settings.card_statistics) if self.settings.card_aggregations else {}
+        return [name for name, (_, column) in wanted.items() if column in rows.columns]
 
     def _choose(self, train: Payments, rows: DataFrame) -> list[str]:
         available = {*train.transactions.columns, *rows.columns}
         available.update(f"{name}_freq" for name in self._counted_columns(rows))
         if self._card_keys(train.transactions):
-            available.update(map(card_statistic_name, self.settings.card_statistics))
+            available.update(self._card_features(train.transactions))
         return choose_features(available, redundancy_verdicts(train.transactions, self.settings), self.settings)
 
 

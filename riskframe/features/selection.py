@@ -8,7 +8,7 @@ from typing import NamedTuple
 import numpy as np
 from pyspark.sql import DataFrame
 
-from riskframe.features.encoders import card_statistic_name
+from riskframe.features.encoders import card_features
 from riskframe.functions import sqltext
 from riskframe.functions.payments import TIME_CYCLES
 from riskframe.operators.moments import Moments, moments
@@ -58,7 +58,7 @@ def declared_features(settings: FeatureSettings = FeatureSettings()) -> list[str
         (settings.device_os, ["device_os"]),
         (settings.device_brand, ["device_brand"]),
         (settings.frequency_encoding, [f"{name}_freq" for name in settings.frequency_columns]),
-        (settings.card_aggregations, [card_statistic_name(name) for name in settings.card_statistics]),
+        (settings.card_aggregations, list(card_features(settings.card_statistics))),
     ]
     switched_on = [name for enabled, names in engineered if enabled for name in names]
     wanted = dict.fromkeys([*RAW_FEATURES, *settings.extra_columns, *switched_on])

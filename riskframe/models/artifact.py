@@ -37,6 +37,11 @@ class RiskModel(Model):
         self.ensemble = ensemble
         self.threshold = threshold
 
+    @property
+    def version(self) -> str:
+        """A name for this model that follows from its trees, wherever it is saved and whether or not registered."""
+        return f"{self.ensemble.kind}:{self.ensemble.trees.digest()[:12]}"
+
     def _transform(self, dataset: DataFrame) -> DataFrame:
         return self.score(Payments(dataset), [KEY] if KEY in dataset.columns else [])
 
@@ -71,9 +76,8 @@ class RiskModel(Model):
             raise FileNotFoundError(f"no complete model in {folder}")
         feature_model = FeatureModel.load(spark, f"{folder}/features")
         trees = spark.read.schema(_TREES_SCHEMA).parquet(f"{folder}/trees").toArrow().sort_by("tree_no")
-        ensemble = Ensemble.from_stored(
-            description["kind"], description["base_margin"], trees["nodes"].to_pylist(), feature_model.names
-        )
+        stored = (tree.as_py() for tree in trees["nodes"])
+        ensemble = Ensemble.from_stored(description["kind"], description["base_margin"], stored, feature_model.names)
         return cls(feature_model, ensemble, description["threshold"])
 
 
@@ -103,23 +107,24 @@ class SavedModels(ServedModels):
             parts.append(artifact.score(Payments(raw)).selectExpr(KEY, f"{index} AS model_index", "probability"))
         return union_all(parts)
 
-    def lookup_table(self, raw: DataFrame) -> DataFrame:
-        return raw
+    def lookup_table(self, raw: DataFrame, with_base: bool = False) -> DataFrame:
+        if not with_base:
+            return raw
+        # A payment is scored without overrides once, however many calls ask for it.
+        raw = checkpoint(raw)
+        return raw.join(self.probabilities_by_model(raw), KEY, "left")
 
     def call_features(self, calls: DataFrame, index: int, keep: Sequence[str]) -> DataFrame:
         feature_model = self.artifacts[index].feature_model
-        return feature_model.matrix(Payments(apply_overrides(calls, list(feature_model.input_types))), keep)
+        matrix = feature_model.matrix(Payments(apply_overrides(calls, list(feature_model.input_types))), keep)
+        return matrix.selectExpr("*", f"array_repeat(string(NULL), {len(feature_model.names)}) AS texts")
 
     def score_calls(self, calls: DataFrame, keep: Sequence[str], with_base: bool) -> DataFrame:
-        calls = checkpoint(calls)
-        results = ["base_probability", "probability"] if with_base else ["probability"]
-        parts = [calls.where("model_index IS NULL").selectExpr(*keep, *(f"double(NULL) AS {name}" for name in results))]
+        if with_base:
+            calls = calls.withColumn("base_probability", F.expr("probabilities[model_index]"))
+            keep = [*keep, "base_probability"]
+        parts = [calls.where("model_index IS NULL").selectExpr(*keep, "double(NULL) AS probability")]
         for index, artifact in self.artifacts.items():
-            own = calls.where(F.col("model_index") == index)
-            probability = artifact.ensemble.probability("features")
-            scored = self.call_features(own, index, keep).withColumn("probability", probability)
-            if with_base:
-                base = artifact.score(Payments(own), ["call_id"])
-                scored = scored.join(base.selectExpr("call_id", "probability AS base_probability"), "call_id")
-            parts.append(scored.select(*keep, *results))
+            rows = self.call_features(calls.where(F.col("model_index") == index), index, keep)
+            parts.append(rows.select(*keep, artifact.ensemble.probability("features").alias("probability")))
         return union_all(parts)

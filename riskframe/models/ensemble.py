@@ -1,19 +1,22 @@
 """A tree ensemble in the registry's node layout, evaluated on Arrow batches.
 
 Models trained here are exported to the same layout, so one scorer and one explainer serve both. The trees
-are data rather than a ``CASE`` expression: a thousand deep trees are far beyond what Spark can compile.
+are data rather than a ``CASE`` expression: a thousand deep trees are far beyond what Spark can compile. They are
+held in one flat array, which reaches each executor once, as a broadcast.
 """
 
 from __future__ import annotations
 
-from collections import Counter
-from collections.abc import Callable, Iterator, Mapping, Sequence
+import hashlib
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field, replace
+from functools import cached_property, partial
+from itertools import accumulate, islice
 from typing import Any, NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from riskframe.functions.arrays import to_columns, to_lists
@@ -23,10 +26,13 @@ NODES_TYPE = (
     "left_child: int, right_child: int, leaf_value: double, cover: bigint>>"
 )
 
-# A model travels to every executor. This allows, for example, 8,000 full trees of depth 8.
-MAX_NODES = 4_000_000
+# The fields of a Node. A leaf has the slot -1.
+_NODE_LAYOUT = np.dtype(
+    [("slot", "i4"), ("value", "f8"), ("cover", "i8"), ("is_category", "?"), ("left", "i4"), ("right", "i4")]
+)
 
 StoredTree = Sequence[Mapping[str, Any]]
+Kernel = Callable[..., pa.Array]
 
 
 class Node(NamedTuple):
@@ -44,11 +50,50 @@ class Node(NamedTuple):
         return inputs == self.value if self.is_category else inputs <= self.value
 
 
-def on_batches(kernel: Callable[..., pa.Array], result_type: str, inputs: Column | str, *others: Column) -> Column:
-    """Apply ``kernel`` to an array column, which it gets as a matrix with one row per feature."""
+@dataclass(frozen=True, eq=False)
+class Trees:
+    """The nodes of all trees, end to end, and the ``bounds`` between the trees. It yields one tree at a time."""
+
+    nodes: np.ndarray
+    bounds: np.ndarray
+
+    @classmethod
+    def of(cls, trees: Iterable[Sequence[Node]]) -> Trees:
+        """Pack trees; without any, that is an error."""
+        records = ([(-1 if slot is None else slot, *rest) for slot, *rest in tree] for tree in trees)
+        packed = [np.array(tree, _NODE_LAYOUT) for tree in records]
+        if not packed or not all(map(len, packed)):
+            raise ValueError("a model needs trees, and a tree needs nodes")
+        return cls(np.concatenate(packed), np.cumsum([0, *map(len, packed)]))
+
+    def __len__(self) -> int:
+        return len(self.bounds) - 1
+
+    def __iter__(self) -> Iterator[list[Node]]:
+        for start, stop in zip(self.bounds, self.bounds[1:]):
+            yield [Node(None if slot < 0 else slot, *rest) for slot, *rest in self.nodes[start:stop].tolist()]
+
+    def __eq__(self, other: object) -> bool:
+        return isinstance(other, Trees) and self.digest() == other.digest()
+
+    def first(self, count: int) -> Trees:
+        """The first ``count`` trees."""
+        bounds = self.bounds[: count + 1]
+        return Trees(self.nodes[: bounds[-1]], bounds)
+
+    def digest(self) -> str:
+        """A hash that differs between any two different sets of trees."""
+        return hashlib.sha256(self.bounds.tobytes() + self.nodes.tobytes()).hexdigest()
+
+
+def on_batches(make_kernel: Callable[[], Kernel], result_type: str, inputs: Column | str, *others: Column) -> Column:
+    """Apply a kernel, made once per task, to an array column, which it gets as a matrix with one row per feature."""
+    made: list[Kernel] = []
 
     def apply(lists: pa.Array, *rest: pa.Array) -> pa.Array:
-        return kernel(to_columns(lists), *rest)
+        if not made:
+            made.append(make_kernel())
+        return made[0](to_columns(lists), *rest)
 
     return F.arrow_udf(apply, result_type)(inputs, *others)
 
@@ -62,7 +107,7 @@ class Ensemble:
 
     kind: str
     base_margin: float
-    trees: tuple[tuple[Node, ...], ...]
+    trees: Trees
     features: tuple[str, ...]
     categories: Mapping[str, Sequence[str]] = field(default_factory=dict)
 
@@ -71,13 +116,11 @@ class Ensemble:
         cls,
         kind: str,
         base_margin: float,
-        trees: Sequence[StoredTree],
+        trees: Iterable[StoredTree],
         features: Sequence[str],
         categories: Mapping[str, Sequence[str]] | None = None,
     ) -> Ensemble:
-        """Build from trees in the layout of ``NODES_TYPE``. Missing, broken or oversized trees are an error."""
-        if not 0 < sum(map(len, trees)) <= MAX_NODES or not all(trees):
-            raise ValueError(f"a model needs trees with 1 to {MAX_NODES} nodes in all")
+        """Build from trees in the layout of ``NODES_TYPE``. Missing or broken trees are a ``ValueError``."""
         slots = {name: slot for slot, name in enumerate(features)}
 
         def node(stored: Mapping[str, Any], position: int, size: int) -> Node:
@@ -90,10 +133,10 @@ class Ensemble:
             cut = stored["threshold"] if category is None else categories[name].index(category) + 1
             return Node(slots[name], cut, stored["cover"], category is not None, *children)
 
-        built = tuple(tuple(node(stored, i, len(tree)) for i, stored in enumerate(tree)) for tree in trees)
+        built = Trees.of([node(stored, i, len(tree)) for i, stored in enumerate(tree or ())] for tree in trees)
         return cls(kind, base_margin, built, tuple(features), categories or {})
 
-    def to_stored(self) -> list[StoredTree]:
+    def to_stored(self) -> Iterator[StoredTree]:
         """The trees in the layout of ``NODES_TYPE``."""
 
         def stored(node: Node) -> dict[str, Any]:
@@ -105,16 +148,16 @@ class Ensemble:
                 return split | {"category": self.categories[name][int(node.value) - 1]}
             return split | {"threshold": node.value}
 
-        return [[stored(node) for node in tree] for tree in self.trees]
+        return ([stored(node) for node in tree] for tree in self.trees)
 
     def first(self, rounds: int) -> Ensemble:
         """The model as it was after ``rounds`` trees."""
-        return replace(self, trees=self.trees[:rounds])
+        return replace(self, trees=self.trees.first(rounds))
 
     def split_counts(self) -> dict[str, int]:
         """How many splits use each feature."""
-        counts = Counter(node.slot for tree in self.trees for node in tree)
-        return {name: counts[slot] for slot, name in enumerate(self.features)}
+        counts = np.bincount(self.trees.nodes["slot"] + 1, minlength=len(self.features) + 1)
+        return dict(zip(self.features, counts[1:].tolist()))
 
     def used_features(self) -> list[str]:
         """The features that some tree splits on."""
@@ -149,14 +192,27 @@ class Ensemble:
         """The fraud probability of every row of a batch."""
         return self.link(self.margins(inputs))
 
+    @cached_property
+    def on_executors(self) -> Callable[[], Ensemble]:
+        """A small function that gives this model inside a task. Kernels hold it in place of the model."""
+        arrays = SparkSession.active().sparkContext.broadcast((self.trees.nodes, self.trees.bounds))
+        treeless = self.first(0)
+        return lambda: replace(treeless, trees=Trees(*arrays.value))
+
+    def column(self, kernel: Callable[[Ensemble], Kernel], result_type: str, inputs: Column | str) -> Column:
+        """``on_batches`` with the kernel that each task makes from its copy of the model."""
+        model = self.on_executors
+        return on_batches(lambda: kernel(model()), result_type, inputs)
+
     def probability(self, inputs: Column | str) -> Column:
         """The fraud probability as a column."""
-        return on_batches(lambda batch: pa.array(self.probabilities(batch)), "double", inputs)
+        return self.column(lambda model: lambda batch: pa.array(model.probabilities(batch)), "double", inputs)
 
-    def round_scores(self, inputs: Column | str) -> Column:
-        """Each row's sum of leaf values after every tree, rounded to 9 decimals so that equal sums tie."""
+    def round_scores(self, inputs: Column | str, rounds: range) -> Column:
+        """Each row's sum of leaf values after the given rounds, rounded to 9 decimals so that equal sums tie."""
 
-        def running_sums(batch: np.ndarray) -> pa.Array:
-            return to_lists(np.cumsum(list(self.leaf_values(batch)), axis=0).round(9).T)
+        def running_sums(model: Ensemble, batch: np.ndarray) -> pa.Array:
+            sums = islice(accumulate(model.leaf_values(batch)), rounds.start - 1, rounds.stop - 1)
+            return to_lists(np.column_stack(list(sums)).round(9))
 
-        return on_batches(running_sums, "array<double>", inputs)
+        return self.column(lambda model: partial(running_sums, model), "array<double>", inputs)

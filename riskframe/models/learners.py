@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
+from typing import NamedTuple
 
+import numpy as np
 from pyspark.ml.classification import (
     GBTClassificationModel,
     GBTClassifier,
@@ -12,22 +14,25 @@ from pyspark.ml.classification import (
     RandomForestClassifier,
 )
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from riskframe.functions import sqltext
 from riskframe.models.ensemble import Ensemble
 from riskframe.models.matrix import FoldMatrix, feature_array
-from riskframe.operators.experiments import best_iteration
 from riskframe.operators.ranking import rank_metrics
 from riskframe.operators.sampling import stratified_cap, uniform_sample
-from riskframe.schema import FOLD, TRAIN, VALIDATION
-from riskframe.settings import ModelSettings, StoppingSettings
-from riskframe.sources.storage import checkpoint, local_frame, new_folder
+from riskframe.schema import FOLD, TRAIN
+from riskframe.settings import ModelSettings, Settings, StoppingSettings
+from riskframe.sources.storage import checkpoint, new_folder
 
 # Declaring both classes saves MLlib a scan and lets it fit rows that happen to hold only one.
 _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
+# Every row becomes one score per round that is measured at once, so this bounds what is stored and shuffled.
+ROUNDS_PER_BLOCK = 64
+ROUNDS_SCHEMA = "fold string, round_no int, n_rows bigint, roc_auc double, average_precision double"
+
 
 def class_weights(choice: float | str, negatives: int, positives: int) -> tuple[float, float]:
     """The weights of a legitimate and of a fraud row.
@@ -83,10 +88,10 @@ class FittedTrees:
             f"{leaf_value} AS leaf_value",
             "rawCount AS cover",
         )
-        trees: dict[int, list[dict]] = {}
-        for node in nodes.toArrow().sort_by([("treeID", "ascending"), ("id", "ascending")]).to_pylist():
-            trees.setdefault(node["treeID"], []).append(node)
-        return Ensemble.from_stored(kind, 0.0, list(trees.values()), self.names)
+        nodes = nodes.toArrow().sort_by([("treeID", "ascending"), ("id", "ascending")])
+        roots = np.flatnonzero(nodes["id"].to_numpy() == 0).tolist()
+        trees = (nodes[start:stop].to_pylist() for start, stop in zip(roots, [*roots[1:], len(nodes)]))
+        return Ensemble.from_stored(kind, 0.0, trees, self.names)
 
 
 def fit_rows(
@@ -122,43 +127,67 @@ def fit_trees(matrix: FoldMatrix, settings: ModelSettings) -> FittedTrees:
     return fit_rows(matrix.train, matrix.names, settings, weights)
 
 
-def round_metrics(model: Ensemble, rows: DataFrame, inputs: Column | str) -> DataFrame:
-    """Exact AUC and average precision per ``fold`` after each boosting round, from one pass through the trees."""
-    # Every row is about to become one row per round, so the work is spread evenly first.
-    staged = checkpoint(rows.select(FOLD, "label", model.round_scores(inputs).alias("scores")).hint("rebalance"))
-    scored = staged.selectExpr(FOLD, "label", "posexplode(scores) AS (earlier_rounds, score)")
-    return rank_metrics(scored, [FOLD, "earlier_rounds"]).selectExpr(
-        FOLD, "earlier_rounds + 1 AS round_no", "n_rows", "roc_auc", "average_precision"
-    )
+def round_metrics(model: Ensemble, rows: DataFrame, inputs: Column | str, first_round: int = 1) -> Iterator[Row]:
+    """Exact AUC and average precision per ``fold`` after each boosting round, as rows of ``ROUNDS_SCHEMA``.
+
+    Rounds are measured a block at a time, and only as far as the caller reads.
+    """
+    for first in range(first_round, len(model.trees) + 1, ROUNDS_PER_BLOCK):
+        scores = model.round_scores(inputs, range(first, first + ROUNDS_PER_BLOCK)).alias("scores")
+        # Every row is about to become one row per round, so the work is spread evenly first.
+        staged = checkpoint(rows.select(FOLD, "label", scores).hint("rebalance"))
+        scored = staged.selectExpr(FOLD, "label", "posexplode(scores) AS (later, score)")
+        measured = rank_metrics(scored, [FOLD, "later"]).selectExpr(
+            FOLD, f"{first} + later AS round_no", "n_rows", "roc_auc", "average_precision"
+        )
+        yield from sorted(measured.collect(), key=lambda row: (row.round_no, row.fold))
 
 
 def fit_with_early_stopping(
     matrix: FoldMatrix, settings: ModelSettings, stopping: StoppingSettings
-) -> tuple[Ensemble, DataFrame]:
+) -> tuple[Ensemble, list[Row]]:
     """Boost until validation has not improved for ``patience`` rounds.
 
-    Returns the model as it was at the best round, and the ``round_metrics`` up to the stop. MLlib can neither
-    watch a ranking measure nor resume a fit, but a longer fit with the same seed starts with the same trees.
-    So a short fit is tried first and lengthened only while its curve has not stopped.
+    Returns the model as it was at the best round, and validation's ``round_metrics`` up to the stop, followed by
+    train's if they are wanted. MLlib can neither watch a ranking measure nor resume a fit, but a longer fit with
+    the same seed starts with the same trees. So a short fit is tried first and lengthened, to twice the best round
+    so far, only while its curve has not stopped. No round is measured twice.
     """
-    spark = matrix.rows.sparkSession
-    train, validation = matrix.train, matrix.validation
-    if stopping.train_rows:
-        train = uniform_sample(train, stopping.train_rows)
+    spark, validation = matrix.rows.sparkSession, matrix.validation
     if stopping.validation_rows:
-        validation = stratified_cap(validation, stopping.validation_rows, label="label")
-
-    rounds = 2 * stopping.patience
-    while True:
-        # A short fit is only worth its risk if it costs a fifth of the full one at most.
-        if 5 * rounds > settings.trees:
-            rounds = settings.trees
+        validation = checkpoint(stratified_cap(validation, stopping.validation_rows, label="label"))
+
+    history: list[Row] = []
+    best = 1
+    while len(history) < min(best + stopping.patience, settings.trees):
+        rounds = 2 * max(best, stopping.patience)
+        # A fit that is nearly as long as the full one is not worth the risk of needing both.
+        rounds = settings.trees if 3 * rounds > 2 * settings.trees else rounds
         model = fit_trees(matrix, replace(settings, trees=rounds)).export(spark)
-        measured = round_metrics(model, train.unionByName(validation), feature_array())
-        history = local_frame(spark, measured.collect(), measured.schema)
-        curve = history.where(F.col(FOLD) == VALIDATION).selectExpr("round_no AS step", f"{stopping.metric} AS value")
-        outcome = best_iteration(curve, stopping.patience, by=[]).first()
-        if outcome.stop_step or rounds == settings.trees:
-            last_round = outcome.stop_step or rounds
-            return model.first(outcome.best_step), history.where(F.col("round_no") <= last_round)
-        rounds *= 4
+        for measured in round_metrics(model, validation, feature_array(), first_round=len(history) + 1):
+            history.append(measured)
+            if (measured[stopping.metric] or 0) > (history[best - 1][stopping.metric] or 0):
+                best = len(history)
+            if len(history) == best + stopping.patience:
+                break
+    if stopping.watch_train:
+        train = checkpoint(uniform_sample(matrix.train, stopping.train_rows)) if stopping.train_rows else matrix.train
+        history += round_metrics(model.first(len(history)), train, feature_array())
+    return model.first(best), history
+
+
+class ValidatedFit(NamedTuple):
+    """The validation rows with their ``score``, the trees kept, and the history if the fit was stopped early."""
+
+    scores: DataFrame
+    rounds: int
+    history: Sequence[Row] = ()
+
+
+def fit_and_validate(matrix: FoldMatrix, settings: Settings) -> ValidatedFit:
+    """Fit, with early stopping if the settings ask for it, for a study that needs the scores but not the model."""
+    if not settings.stops_early:
+        return ValidatedFit(fit_trees(matrix, settings.model).score(matrix.validation), settings.model.trees)
+    model, history = fit_with_early_stopping(matrix, settings.model, replace(settings.stopping, watch_train=False))
+    scores = matrix.validation.withColumn("score", model.probability(feature_array())).drop("features")
+    return ValidatedFit(scores, len(model.trees), history)

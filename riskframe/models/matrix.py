@@ -24,13 +24,19 @@ from riskframe.sources.tables import Payments
 MAX_PARTITION_ROWS = 200_000
 MIN_PARTITION_ROWS = 8_000
 SMALL_FOLD_PARTITIONS = 8
+# Copies of one payment are dealt to the partitions in chunks of this many.
+COPIES_PER_CHUNK = 100_000
 
 
 @dataclass(frozen=True)
 class FoldMatrix:
-    """``rows`` holds the id, ``fold``, ``label``, the report's segment columns and a ``features`` vector."""
+    """``rows`` holds the id, ``fold``, ``label``, the report's segment columns and a ``features`` vector.
+
+    ``validation`` is the rows that models are measured on. They are read far more often, and so stored apart too.
+    """
 
     rows: DataFrame
+    validation: DataFrame
     feature_model: FeatureModel
     names: Sequence[str]
     class_sizes: Mapping[tuple[str, int], int]
@@ -44,23 +50,22 @@ class FoldMatrix:
     def of_folds(cls, folds: Payments, settings: Settings = Settings()) -> FoldMatrix:
         """Fit the feature state on the train fold and apply it to both."""
         copies = folds.transactions.groupBy(FOLD, LABEL, KEY).count()
+        much_repeated = F.collect_list(F.when(F.col("count") > COPIES_PER_CHUNK, F.col(KEY)))
         feature_model, classes = concurrently(
             folds.spark,
             lambda: FeaturePipeline(settings.features).learn(folds.transform(fold_rows, TRAIN)),
-            copies.groupBy(FOLD, LABEL).agg(F.sum("count"), F.max("count")).collect,
+            copies.groupBy(FOLD, LABEL).agg(F.sum("count"), much_repeated).collect,
         )
         n_train = sum(n_rows for fold, _, n_rows, _ in classes if fold == TRAIN)
         few = min(math.ceil(n_train / MIN_PARTITION_ROWS), SMALL_FOLD_PARTITIONS)
         partitions = max(few, math.ceil(n_train / MAX_PARTITION_ROWS), 1)
-        # Hashing by id makes the layout independent of the input's, unless one id alone would fill a partition.
-        by_id = all(most_copies <= MAX_PARTITION_ROWS for *_, most_copies in classes)
 
         segments = [name for name in settings.evaluation.segment_columns if name in feature_model.input_types]
         rows = feature_model.matrix(folds, [KEY, FOLD, LABEL, *segments]).withColumnRenamed(LABEL, "label")
-        rows = rows.repartition(partitions, KEY) if by_id else rows.repartition(partitions)
-        rows = rows.sortWithinPartitions(KEY, "label", "features")
+        rows = _laid_out(rows, partitions, [key for *_, keys in classes for key in keys])
         rows = checkpoint(rows.withColumn("features", array_to_vector("features")))
-        return cls(rows, feature_model, feature_model.names, {(fold, label): n for fold, label, n, _ in classes})
+        sizes = {(fold, label): n_rows for fold, label, n_rows, _ in classes}
+        return cls(rows, checkpoint(fold_rows(rows, VALIDATION)), feature_model, feature_model.names, sizes)
 
     def size(self, fold: str, label: int | None = None) -> int:
         """The rows of a fold, or of one class in it, repeats included."""
@@ -71,17 +76,30 @@ class FoldMatrix:
         """The rows that models are fitted on."""
         return fold_rows(self.rows, TRAIN)
 
-    @property
-    def validation(self) -> DataFrame:
-        """The rows that models are measured on."""
-        return fold_rows(self.rows, VALIDATION)
-
     def only(self, names: Sequence[str]) -> FoldMatrix:
         """The same rows with a subset of the features."""
         slots = [self.names.index(name) for name in names]
         slicer = VectorSlicer(inputCol="all_features", outputCol="features", indices=slots)
-        rows = slicer.transform(self.rows.withColumnRenamed("features", "all_features")).drop("all_features")
-        return replace(self, rows=rows, names=names)
+
+        def sliced(rows: DataFrame) -> DataFrame:
+            return slicer.transform(rows.withColumnRenamed("features", "all_features")).drop("all_features")
+
+        return replace(self, rows=sliced(self.rows), validation=sliced(self.validation), names=names)
+
+
+def _laid_out(rows: DataFrame, partitions: int, much_repeated: Sequence[int]) -> DataFrame:
+    """Partition by id and chunk of copies, and sort, so that a row's place depends on no other payment.
+
+    Only the ``much_repeated`` ids have more than one chunk. Their copies are counted, and written out again chunk
+    by chunk after the shuffle.
+    """
+    is_listed = F.expr(f"coalesce({KEY} IN ({', '.join(map(str, much_repeated)) or 'NULL'}), false)")
+    counted = rows.where(is_listed).groupBy(*rows.columns).count()
+    chunks = counted.selectExpr("*", f"explode(sequence(0L, count - 1, {COPIES_PER_CHUNK}L)) AS earlier")
+    chunks = chunks.selectExpr(*rows.columns, "earlier", f"least(count - earlier, {COPIES_PER_CHUNK}) AS copies")
+    chunks = chunks.union(rows.where(~is_listed).selectExpr("*", "0L", "1L"))
+    placed = chunks.repartition(partitions, F.expr(f"{KEY} ^ earlier")).sortWithinPartitions(KEY, "label", "features")
+    return placed.selectExpr("*", "explode(sequence(1L, copies))").select(*rows.columns)
 
 
 def feature_array() -> Column:

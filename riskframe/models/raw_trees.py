@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 from riskframe.functions import payments, sqltext
 from riskframe.functions.arrays import to_lists
 from riskframe.functions.sqltext import ident
-from riskframe.models.ensemble import MAX_NODES, Ensemble, on_batches
+from riskframe.models.ensemble import Ensemble, on_batches
 from riskframe.models.served import ServedModel, ServedModels, listed_versions
 from riskframe.operators.overrides import apply_overrides
 from riskframe.operators.promotion import served_versions
@@ -22,6 +23,8 @@ from riskframe.schema import AMOUNT, DEVICE_COLUMNS, KEY, MISSING_NUMBER, MISSIN
 
 # The features that these trees use besides raw columns, and the raw columns behind them.
 DERIVED_INPUTS = {"hour_of_day": (TIME,), "is_round_amount": (AMOUNT,), "has_identity": DEVICE_COLUMNS}
+# All served models together must fit the memory of one machine, where this many nodes take some 3 GB.
+MAX_SERVED_NODES = 100_000_000
 
 
 @dataclass(frozen=True)
@@ -32,22 +35,23 @@ class RawTreeModels(ServedModels):
     categories: Mapping[str, Sequence[str]]
 
     @classmethod
-    def served(cls, versions: DataFrame, trees: DataFrame, name: str | None = None) -> RawTreeModels:
-        """The served version of one name, or of every name."""
-        named = versions if name is None else versions.where(F.col("model_name") == name)
-        return cls.load(served_versions(named), trees)
+    def served(cls, versions: DataFrame, trees: DataFrame, *names: str) -> RawTreeModels:
+        """The served version of each of the given names, or of every name."""
+        return cls.load(served_versions(versions.where(F.col("model_name").isin(*names)) if names else versions), trees)
 
     @classmethod
     def load(cls, versions: DataFrame, trees: DataFrame) -> RawTreeModels:
-        """Load the given versions. Trees are measured before they are collected."""
+        """Load the given versions. Trees are measured first, and more than memory can hold are a ``MemoryError``."""
         sizes = trees.groupBy("model_id").agg(F.expr("sum(size(nodes.cover)) AS n_nodes"))
         chosen = listed_versions(versions.join(sizes, "model_id", "left"))
-        stored = {version.model_id: [] for version in chosen}
-        small_enough = [version.model_id for version in chosen if (version.n_nodes or 0) <= MAX_NODES]
-        for tree in trees.where(F.col("model_id").isin(small_enough)).toArrow().sort_by("tree_no").to_pylist():
-            stored[tree["model_id"]].append(tree["nodes"])
-
-        splits = {(node["feature"], node["category"]) for model in stored.values() for tree in model for node in tree}
+        if (n_nodes := sum(version.n_nodes or 0 for version in chosen)) > MAX_SERVED_NODES:
+            raise MemoryError(f"the models have {n_nodes} nodes, over {MAX_SERVED_NODES}; serve fewer at once")
+        stored = trees.where(F.col("model_id").isin([version.model_id for version in chosen]))
+        stored = stored.select("model_id", "tree_no", "nodes").toArrow().sort_by("tree_no")
+
+        nodes = pc.list_flatten(stored["nodes"])
+        tests = pa.table({name: pc.struct_field(nodes, name) for name in ("feature", "category")})
+        splits = [tuple(split.values()) for split in tests.group_by(tests.column_names).aggregate([]).to_pylist()]
         features = tuple(sorted({name for name, _ in splits if name is not None}))
         categories: dict[str, list[str]] = {}
         for name, category in sorted(split for split in splits if None not in split):
@@ -55,17 +59,18 @@ class RawTreeModels(ServedModels):
 
         models = []
         for version in chosen:
+            own = (tree.as_py() for tree in stored.filter(pc.equal(stored["model_id"], version.model_id))["nodes"])
             try:
-                own_trees = stored[version.model_id]
-                ensemble = Ensemble.from_stored(version.kind, version.base_margin, own_trees, features, categories)
+                ensemble = Ensemble.from_stored(version.kind, version.base_margin, own, features, categories)
                 models.append(ServedModel.of(version, ensemble))
             except ValueError as error:
                 models.append(ServedModel.unavailable(version, error))
         return cls(tuple(models), features, categories)
 
-    def text_input(self, name: str) -> str:
-        """SQL for a text feature as the trees read it."""
-        return f"coalesce({ident(name)}, {sqltext.text(MISSING_TEXT)})"
+    @property
+    def texts(self) -> str:
+        """SQL for an array with each text feature as the trees read it, and null for every other feature."""
+        return sqltext.array(_text_input(name) if name in self.categories else "string(NULL)" for name in self.features)
 
     def with_inputs(self, raw: DataFrame) -> DataFrame:
         """Add ``inputs``, the array that the models read."""
@@ -73,24 +78,24 @@ class RawTreeModels(ServedModels):
         return self._with_derived(raw).selectExpr("*", inputs)
 
     def score_all(self, raw: DataFrame) -> DataFrame:
-        def score(batch: np.ndarray) -> pa.Array:
-            result = np.full((batch.shape[1], len(self.models)), np.nan)
-            for index, model in enumerate(self.models):
-                if model.ensemble:
-                    result[:, index] = model.ensemble.probabilities(batch)
+        def score(ensembles: list[Ensemble | None], batch: np.ndarray) -> pa.Array:
+            result = np.full((batch.shape[1], len(ensembles)), np.nan)
+            for index, ensemble in enumerate(ensembles):
+                if ensemble:
+                    result[:, index] = ensemble.probabilities(batch)
             return to_lists(result)
 
-        scores = self.with_inputs(raw).select(KEY, on_batches(score, "array<double>", "inputs").alias("scores"))
+        scores = self.with_inputs(raw).select(KEY, self._column(score, "array<double>", "inputs").alias("scores"))
         # A plain explode would make Catalyst infer a filter that scores every row a second time.
         per_model = scores.selectExpr(KEY, "posexplode_outer(scores) AS (model_index, probability)")
         return per_model.dropna(subset="model_index").withColumn("probability", F.expr("nanvl(probability, NULL)"))
 
-    def lookup_table(self, raw: DataFrame) -> DataFrame:
-        return self.with_inputs(raw).select(KEY, "inputs", *self._derived_from)
+    def lookup_table(self, raw: DataFrame, with_base: bool = False) -> DataFrame:
+        return self.with_inputs(raw).select(KEY, "inputs", *dict.fromkeys([*self._derived_from, *self.categories]))
 
     def call_features(self, calls: DataFrame, index: int, keep: Sequence[str]) -> DataFrame:
-        rows = self._with_derived(apply_overrides(calls, self._derived_from))
-        return rows.select(*keep, self._overridden_inputs().alias("features"))
+        rows = self._with_derived(apply_overrides(calls, [*self._derived_from, *self.categories]))
+        return rows.select(*keep, self._overridden_inputs().alias("features"), F.expr(self.texts).alias("texts"))
 
     def score_calls(self, calls: DataFrame, keep: Sequence[str], with_base: bool) -> DataFrame:
         rows = self._with_derived(apply_overrides(calls, self._derived_from))
@@ -109,16 +114,21 @@ class RawTreeModels(ServedModels):
         return F.expr(f"IF(n_overrides > 0, transform(inputs, (stored, slot) -> {patched}), inputs)")
 
     def _call_probability(self, inputs: Column) -> Column:
-        def score(batch: np.ndarray, indices: pa.Array) -> pa.Array:
+        def score(ensembles: list[Ensemble | None], batch: np.ndarray, indices: pa.Array) -> pa.Array:
             chosen = indices.drop_null().to_numpy()
             scores = np.empty(len(chosen))
             for index in np.unique(chosen):
                 rows = np.flatnonzero(chosen == index)
-                scores[rows] = self.models[index].ensemble.probabilities(batch.take(rows, axis=1))
+                scores[rows] = ensembles[index].probabilities(batch.take(rows, axis=1))
             return pc.replace_with_mask(pa.nulls(len(indices), pa.float64()), indices.is_valid(), scores)
 
         model_index = F.col("model_index")
-        return on_batches(score, "double", F.when(model_index.isNotNull(), inputs), model_index)
+        return self._column(score, "double", F.when(model_index.isNotNull(), inputs), model_index)
+
+    def _column(self, kernel: Callable[..., pa.Array], result_type: str, *inputs: Column | str) -> Column:
+        """``on_batches`` with a kernel whose first argument is a task's copy of every model's ensemble."""
+        shipped = [model.ensemble and model.ensemble.on_executors for model in self.models]
+        return on_batches(lambda: partial(kernel, [load and load() for load in shipped]), result_type, *inputs)
 
     @property
     def _derived_from(self) -> list[str]:
@@ -134,5 +144,9 @@ class RawTreeModels(ServedModels):
 
     def _input(self, feature: str) -> str:
         if feature in self.categories:
-            return f"double(array_position({sqltext.texts(self.categories[feature])}, {self.text_input(feature)}))"
+            return f"double(array_position({sqltext.texts(self.categories[feature])}, {_text_input(feature)}))"
         return f"coalesce(double({ident(feature)}), {MISSING_NUMBER}D)"
+
+
+def _text_input(name: str) -> str:
+    return f"coalesce({ident(name)}, {sqltext.text(MISSING_TEXT)})"

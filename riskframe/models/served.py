@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from riskframe.models.ensemble import Ensemble
 from riskframe.operators.thresholds import DEFAULT_THRESHOLD
+from riskframe.schema import KEY
 
 logger = logging.getLogger(__name__)
 
@@ -29,6 +30,7 @@ class ServedModel:
 
     name: str
     version: int
+    run_id: str | None
     threshold: float
     ensemble: Ensemble | None
 
@@ -36,7 +38,7 @@ class ServedModel:
     def of(cls, version: Row, ensemble: Ensemble | None) -> ServedModel:
         """The model for a row of the registry."""
         threshold = DEFAULT_THRESHOLD if version.threshold is None else version.threshold
-        return cls(version.model_name, version.model_version, threshold, ensemble)
+        return cls(version.model_name, version.model_version, version.run_id, threshold, ensemble)
 
     @classmethod
     def unavailable(cls, version: Row, reason: Exception) -> ServedModel:
@@ -68,17 +70,27 @@ class ServedModels(ABC):
         values = [getattr(model, attribute) for model in self.models]
         return F.get(F.lit(values).cast(f"array<{sql_type}>"), F.col("model_index"))
 
+    def probabilities_by_model(self, raw: DataFrame) -> DataFrame:
+        """The id and ``probabilities``, a map from ``model_index``, of raw rows that are unique per id."""
+        entries = F.expr("map_from_entries(collect_list((model_index, probability))) AS probabilities")
+        if self.models:
+            return self.score_all(raw).groupBy(KEY).agg(entries)
+        return raw.selectExpr(KEY, "CAST(map() AS MAP<INT, DOUBLE>) AS probabilities")
+
     @abstractmethod
     def score_all(self, raw: DataFrame) -> DataFrame:
         """The id, ``model_index`` and ``probability`` per raw row and model; null under an unavailable model."""
 
     @abstractmethod
-    def lookup_table(self, raw: DataFrame) -> DataFrame:
-        """Raw rows reduced to their id and whatever ``score_calls`` needs of them."""
+    def lookup_table(self, raw: DataFrame, with_base: bool = False) -> DataFrame:
+        """Raw rows, one per id, reduced to whatever ``score_calls`` and ``call_features`` need of them."""
 
     @abstractmethod
     def call_features(self, calls: DataFrame, index: int, keep: Sequence[str]) -> DataFrame:
-        """The ``keep`` columns and the ``features`` that the model at ``index`` reads after the calls' overrides."""
+        """The ``keep`` columns and the ``features`` that the model at ``index`` reads after the calls' overrides.
+
+        ``texts`` is an array as long as ``features``, with the wording of each text feature and otherwise null.
+        """
 
     @abstractmethod
     def score_calls(self, calls: DataFrame, keep: Sequence[str], with_base: bool) -> DataFrame:

@@ -4,12 +4,15 @@ The game is that of Lundberg, Erion and Lee (2018): a set of features is worth t
 the row at splits on those features and averaging the children by cover elsewhere. For one leaf that worth is a
 product over the features on its path, with factor ``follows`` (0 or 1) for a member and the cover ``share``
 for a non-member. The Shapley value of a product game is the integral of a polynomial (Owen, 1972), which
-Gauss-Legendre quadrature gives exactly, for a whole batch of rows at once.
+Gauss-Legendre quadrature gives exactly. A leaf's values depend only on which of its path's features a row
+follows, so a task tabulates them once per leaf and then looks every batch up in those tables.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Collection, Sequence
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -17,9 +20,11 @@ from pyspark.sql import Column, DataFrame
 
 from riskframe.functions import sqltext
 from riskframe.functions.arrays import to_lists
-from riskframe.models.ensemble import Ensemble, on_batches
+from riskframe.models.ensemble import Ensemble, Kernel
+
+# A task keeps this many bytes of tables. Further ones are worked out again for every batch.
+TABLE_BYTES = 256 << 20
 
-TOP_FEATURES_TYPE = "array<struct<feature: string, feature_value: double, contribution: double>>"
 _EXPLANATION_TYPE = (
     "struct<base_value: double, margin: double, probability: double, "
     "slots: array<int>, contributions: array<double>, other_contribution: double>"
@@ -34,50 +39,68 @@ def _product_game(shares: np.ndarray, follows: np.ndarray, rule: tuple[np.ndarra
     return gains * ((factors.prod(axis=0) / factors) @ weights)
 
 
-def shapley_values(model: Ensemble, inputs: np.ndarray) -> tuple[float, np.ndarray]:
-    """The worth of the empty set, and the contribution of every feature (row) to every payment (column)."""
-    is_forest = model.kind == "forest"
-    base_value = 0.0 if is_forest else model.base_margin
-    values = np.zeros_like(inputs)
-    rules: dict[int, tuple[np.ndarray, np.ndarray]] = {}
-    for tree in model.trees:
-        waiting = [(tree[0], {})]
-        while waiting:
-            node, path = waiting.pop()
-            if node.slot is not None:
-                left, right, goes_left = tree[node.left], tree[node.right], node.goes_left(inputs[node.slot])
-                share, follows = path.get(node.slot, (1.0, True))
-                for child, side in ((left, goes_left), (right, ~goes_left)):
-                    step = (share * child.cover / (left.cover + right.cover), follows & side)
-                    waiting.append((child, path | {node.slot: step}))
-                continue
-
-            output = node.value / len(model.trees) if is_forest else node.value
-            shares = np.array([share for share, _ in path.values()])
-            base_value += output * shares.prod()
-            depth = len(path)
-            if depth not in rules:
-                rules[depth] = np.polynomial.legendre.leggauss(depth // 2 + 1)
-            patterns, pattern_of_row = _patterns([follows for _, follows in path.values()], inputs.shape[1])
-            for slot, by_pattern in zip(path, output * _product_game(shares, patterns, rules[depth])):
-                values[slot] += by_pattern.take(pattern_of_row)
-    return base_value, values
-
-
-def _patterns(follows: list[np.ndarray], n_rows: int) -> tuple[np.ndarray, np.ndarray]:
-    """A short path has fewer possible patterns than a batch has rows; then each is worked out only once."""
-    depth = len(follows)
-    if 2**depth > n_rows:
-        return np.array(follows).reshape(depth, n_rows), np.arange(n_rows)
-    codes = np.zeros(n_rows, dtype=np.min_scalar_type(2**depth - 1))
-    for bit, followed in enumerate(follows):
-        codes += followed * codes.dtype.type(1 << bit)
-    return (np.arange(2**depth) >> np.arange(depth)[:, None]) & 1, codes.astype(np.intp)
+class Explainer:
+    """Shapley values of one model, for one batch after another."""
+
+    def __init__(self, model: Ensemble) -> None:
+        self.model = model
+        self._rules: dict[int, tuple[np.ndarray, np.ndarray]] = {}
+        self._tables: dict[tuple[int, int], np.ndarray] = {}
+        self._room = TABLE_BYTES
+
+    def values(self, inputs: np.ndarray) -> tuple[float, np.ndarray]:
+        """The worth of the empty set, and the contribution of every feature (row) to every payment (column)."""
+        is_forest = self.model.kind == "forest"
+        base_value = 0.0 if is_forest else self.model.base_margin
+        values = np.zeros_like(inputs)
+        for number, tree in enumerate(self.model.trees):
+            # A path maps its features to their cover shares. Bit i of a row's pattern is set if it strays at the i-th.
+            waiting = [(0, {}, np.zeros(inputs.shape[1], np.uint8))]
+            while waiting:
+                position, path, patterns = waiting.pop()
+                node = tree[position]
+                if node.slot is None:
+                    output = node.value / len(self.model.trees) if is_forest else node.value
+                    base_value += output * math.prod(path.values())
+                    table, column = self._table((number, position), output, list(path.values()), patterns)
+                    for slot, by_pattern in zip(path, table):
+                        values[slot] += by_pattern.take(column)
+                    continue
+                bit = 1 << [*path, node.slot].index(node.slot)
+                mark = np.array(bit, np.min_scalar_type(bit))
+                goes_left, cover = node.goes_left(inputs[node.slot]), tree[node.left].cover + tree[node.right].cover
+                for child, strays in ((node.left, ~goes_left), (node.right, goes_left)):
+                    share = path.get(node.slot, 1.0) * tree[child].cover / cover
+                    waiting.append((child, path | {node.slot: share}, patterns | strays * mark))
+        return base_value, values
+
+    def _table(
+        self, leaf: tuple[int, int], output: float, shares: list[float], patterns: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """A leaf's contribution per path feature (row) and pattern (column), and each payment's column."""
+        if leaf in self._tables:
+            return self._tables[leaf], patterns.astype(np.intp)
+        depth = len(shares)
+        # A long path has more possible patterns than a batch has rows; then only those that occur are worked out.
+        is_complete = 2**depth <= len(patterns)
+        listed, column = (np.arange(2**depth), patterns) if is_complete else np.unique(patterns, return_inverse=True)
+        follows = np.array([listed >> bit & 1 == 0 for bit in range(depth)], bool).reshape(depth, len(listed))
+        if depth not in self._rules:
+            self._rules[depth] = np.polynomial.legendre.leggauss(depth // 2 + 1)
+        table = output * _product_game(np.array(shares), follows, self._rules[depth])
+        if is_complete and table.nbytes <= self._room:
+            self._tables[leaf], self._room = table, self._room - table.nbytes
+        return table, column.astype(np.intp)
 
 
 def contributions(model: Ensemble, inputs: Column | str) -> Column:
     """Each row's contributions as an array in the order of the model's features."""
-    return on_batches(lambda batch: to_lists(shapley_values(model, batch)[1].T), "array<double>", inputs)
+
+    def kernel(loaded: Ensemble) -> Kernel:
+        explainer = Explainer(loaded)
+        return lambda batch: to_lists(explainer.values(batch)[1].T)
+
+    return model.column(kernel, "array<double>", inputs)
 
 
 def explanation(
@@ -90,24 +113,24 @@ def explanation(
     """
     by_name = np.array([model.features.index(name) for name in sorted(among)], dtype=np.int32)
 
-    def explain(batch: np.ndarray) -> pa.Array:
-        base_value, values = shapley_values(model, batch)
+    def explain(explainer: Explainer, batch: np.ndarray) -> pa.Array:
+        base_value, values = explainer.values(batch)
         values = np.ascontiguousarray(values[by_name].T)
         sizes = np.abs(values) if decimals is None else np.abs(values).round(decimals)
         order = np.argsort(-sizes, axis=1, kind="stable")
         ranked = np.take_along_axis(values, order, axis=1)
-        margins = model.margins(batch)
+        margins = explainer.model.margins(batch)
         parts = {
             "base_value": np.full(len(margins), base_value),
             "margin": margins,
-            "probability": model.link(margins),
+            "probability": explainer.model.link(margins),
             "slots": to_lists(by_name[order[:, :top]]),
             "contributions": to_lists(ranked[:, :top]),
             "other_contribution": ranked[:, top:].sum(axis=1),
         }
         return pa.record_batch(parts).to_struct_array()
 
-    return on_batches(explain, _EXPLANATION_TYPE, inputs)
+    return model.column(lambda loaded: partial(explain, Explainer(loaded)), _EXPLANATION_TYPE, inputs)
 
 
 def with_top_features(
@@ -115,11 +138,9 @@ def with_top_features(
 ) -> DataFrame:
     """Explain rows that have a ``features`` array: their probability, and the ``top_features`` behind it.
 
-    ``base_value``, the listed contributions and ``other_contribution`` add up to the model's margin. A text
-    feature has no ``feature_value``.
+    ``base_value``, the listed contributions and ``other_contribution`` add up to the model's margin.
     """
-    name = f"{sqltext.texts(model.features)}[slot]"
-    value = f"IF(array_contains({sqltext.texts(model.categories)}, {name}), NULL, double(features[slot]))"
+    name, value = f"{sqltext.texts(model.features)}[slot]", "double(features[slot])"
     entry = f"struct({name} AS feature, {value} AS feature_value, why.contributions[place] AS contribution)"
     return rows.withColumn("why", explanation(model, "features", among, top, decimals=None)).selectExpr(
         *map(sqltext.ident, keep),

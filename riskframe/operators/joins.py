@@ -9,7 +9,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskframe.schema import AMOUNT, KEY, TIME
+from riskframe.schema import AMOUNT, CALL, KEY, TIME
 from riskframe.session import parallelism
 from riskframe.sources.storage import local_frame
 
@@ -89,7 +89,7 @@ def salted_left_join(
     table: DataFrame,
     keys: Sequence[str],
     key_counts: DataFrame,
-    spread_by: Sequence[str] = (KEY, TIME, AMOUNT),
+    spread_by: Sequence[str] = (CALL, KEY, TIME, AMOUNT),
     rows_per_task: int = ROWS_PER_TASK,
 ) -> DataFrame:
     """A left join on ``keys`` that spreads each hot key over as many tasks as it needs.

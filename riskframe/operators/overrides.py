@@ -65,6 +65,13 @@ def parse_overrides(calls: DataFrame, number_columns: Sequence[str], text_column
     )
 
 
+def applied_overrides() -> Column:
+    """The entries of the maps of ``parse_overrides`` as one list in order of name; null if there are none."""
+    names = "sort_array(concat(map_keys(number_overrides), map_keys(text_overrides)))"
+    entry = "struct(name AS column_name, number_overrides[name] AS number_value, text_overrides[name] AS text_value)"
+    return F.expr(f"IF(n_overrides > 0, transform({names}, name -> {entry}), NULL)")
+
+
 def apply_overrides(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Replace ``columns`` by their entries in the maps of ``parse_overrides``. Numbers become doubles."""
     overridable = set(columns)

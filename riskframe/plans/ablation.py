@@ -8,13 +8,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskframe.features.selection import declared_features
-from riskframe.models.learners import fit_trees
+from riskframe.models.learners import fit_and_validate
 from riskframe.models.matrix import FoldMatrix
 from riskframe.operators.experiments import BASELINE, LOGGED_METRICS, ablation_summary
 from riskframe.operators.joins import union_all
 from riskframe.operators.ranking import rank_metrics
 from riskframe.operators.splits import train_and_validation
-from riskframe.plans.training import Project, new_run
+from riskframe.plans.training import Project, logged_history, new_run
 from riskframe.schema import KEY, family
 from riskframe.session import map_concurrently
 from riskframe.settings import RANK_METRICS, Settings
@@ -52,9 +52,10 @@ def feature_ablation(
 ) -> DataFrame:
     """Refit under each seed with one feature group switched at a time, next to the baseline.
 
-    Every fit is recorded as a run with its scores, and the per-variant summary is written as CSV.
+    Every fit stops early if the settings say so, and is recorded as a run with its scores. The per-variant summary
+    is written as CSV.
     """
-    spark, tracker, rounds = project.spark, project.tracker, settings.model.trees
+    spark, tracker, rounds = project.spark, project.tracker, {}
     variants = {BASELINE: settings}
     for group in groups:
         variants[group] = settings.changed(features={group: not getattr(settings.features, group)})
@@ -64,8 +65,8 @@ def feature_ablation(
     is_ours = F.col("run_id").isin([run.run_id for run in runs.values()])
 
     def score(fit: tuple[str, int]) -> DataFrame:
-        matrix = matrices[fit[0]]
-        scored = fit_trees(matrix, fits[fit].model).score(matrix.validation)
+        scored, rounds[fit], history = fit_and_validate(matrices[fit[0]], fits[fit])
+        runs[fit].history = logged_history(history)
         return checkpoint(scored.select(F.lit(runs[fit].run_id).alias("run_id"), KEY, "label", "score"))
 
     rows = []
@@ -73,7 +74,8 @@ def feature_ablation(
         tracker.save_scores(union_all(map_concurrently(spark, score, fits)))
         quality = {row.run_id: row for row in rank_metrics(tracker.scores().where(is_ours), ["run_id"]).collect()}
         for (name, seed), run in runs.items():
-            measured = {"best_iteration": rounds} | {metric: quality[run.run_id][metric] for metric in RANK_METRICS}
+            measured = {"best_iteration": rounds[name, seed]}
+            measured |= {metric: quality[run.run_id][metric] for metric in RANK_METRICS}
             run.params["variant"] = name
             run.metrics.update({LOGGED_METRICS[metric]: value for metric, value in measured.items()})
             removed = sorted(set(matrices[BASELINE].names) - set(matrices[name].names))

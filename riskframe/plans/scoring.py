@@ -41,8 +41,7 @@ def explain_payments(payments: DataFrame, models: RawTreeModels, name: str = DEF
     model = models.available(name)
     if not (used := model and model.ensemble.used_features()):
         return local_frame(payments.sparkSession, [], EXPLANATION_SCHEMA)
-    texts = [models.text_input(name) if name in models.categories else "string(NULL)" for name in models.features]
-    rows = models.with_inputs(payments).selectExpr(KEY, "inputs", f"{sqltext.array(texts)} AS texts")
+    rows = models.with_inputs(payments).selectExpr(KEY, "inputs", f"{models.texts} AS texts")
     explained = rows.withColumn("why", shapley.explanation(model.ensemble, "inputs", used, top))
     return explained.selectExpr("*", "posexplode_outer(why.slots) AS (position, slot)").selectExpr(
         KEY,

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import time
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -69,17 +70,17 @@ class TrainedModel:
     model: RiskModel
     scores: DataFrame
     best_f1: float
-    history: DataFrame | None
+    history: Sequence[Row]
     seconds: float
 
 
 def train_model(matrix: FoldMatrix, settings: Settings) -> TrainedModel:
     """Fit on the train fold, and take the threshold with the best F1 on the validation fold."""
     started = time.monotonic()
-    if settings.model.kind == "boosted" and settings.stopping.enabled:
+    if settings.stops_early:
         ensemble, history = fit_with_early_stopping(matrix, settings.model, settings.stopping)
     else:
-        ensemble, history = fit_trees(matrix, settings.model).export(matrix.rows.sparkSession), None
+        ensemble, history = fit_trees(matrix, settings.model).export(matrix.rows.sparkSession), []
     seconds = time.monotonic() - started
     scored = matrix.validation.withColumn("score", ensemble.probability(feature_array()))
     scores = checkpoint(scored.drop("features", FOLD))
@@ -94,12 +95,12 @@ def new_run(settings: Settings, purpose: str = "train") -> Run:
     return Run(f"{settings.model_name}_{purpose}_s{settings.model.seed}", settings.as_params(), tags)
 
 
-def logged_history(history: DataFrame) -> list[tuple[str, int, float | None]]:
+def logged_history(history: Sequence[Row]) -> list[tuple[str, int, float | None]]:
     """Per-round metrics as the tracker's entries."""
     prefixes = {TRAIN: "train", VALIDATION: "val"}
     return [
         (f"{prefixes[row.fold]}/{name}", row.round_no, value)
-        for row in history.collect()
+        for row in history
         for name, value in (("auc", row.roc_auc), ("average_precision", row.average_precision))
     ]
 
@@ -124,8 +125,7 @@ def keep_run(project: Project, run: Run, trained: TrainedModel, model_name: str)
     }
     run.metrics.update({LOGGED_METRICS[name]: value for name, value in measured.items()})
     run.tags.update(model_name=model_name, threshold=repr(trained.model.threshold))
-    if trained.history is not None:
-        run.history = logged_history(trained.history)
+    run.history = logged_history(trained.history)
     return quality
 
 
@@ -146,15 +146,24 @@ def report_on(trained: TrainedModel, matrix: FoldMatrix, run_id: str, folder: st
     )
 
 
-def train_and_register(payments: Payments, project: Project, settings: Settings = Settings()) -> DataFrame:
+def train_and_register(
+    payments: Payments,
+    project: Project,
+    settings: Settings = Settings(),
+    refine: Callable[[FoldMatrix, Run], Settings] | None = None,
+) -> DataFrame:
     """Run the whole training on raw payments and offer the model to the registry.
 
     The ``outcome`` is ``champion``, ``challenger`` or, below the quality gate, ``rejected``. A run that fails
-    or is interrupted is recorded as aborted and registers nothing.
+    or is interrupted is recorded as aborted and registers nothing. ``refine``, such as a search, gets the
+    featurised folds and chooses the settings of the final fit.
     """
     run = new_run(settings)
     with project.tracker.recording(run):
         matrix = FoldMatrix.of_payments(payments, settings)
+        if refine:
+            settings = refine(matrix, run)
+            run.params = settings.as_params()
         trained = train_model(matrix, settings)
         quality, digests, _ = concurrently(
             project.spark,

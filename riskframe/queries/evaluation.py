@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from riskframe.functions import sqltext
-from riskframe.models.learners import round_metrics
+from riskframe.models.learners import ROUNDS_SCHEMA, round_metrics
 from riskframe.models.raw_trees import RawTreeModels
 from riskframe.models.served import DEFAULT_MODEL
 from riskframe.operators import bootstrap, histograms, ranking, thresholds
@@ -18,7 +18,6 @@ from riskframe.settings import EvaluationSettings, Settings
 from riskframe.sources.storage import checkpoint, local_frame, new_folder
 from riskframe.sources.tables import labelled_payments, read_registry, read_table
 
-_ROUNDS_SCHEMA = "fold string, round_no int, n_rows bigint, roc_auc double, average_precision double"
 _SERVED_REPORT_TYPES = {
     "model_version": "int",
     **dict.fromkeys(("n_train", "n_val"), "bigint"),
@@ -94,14 +93,17 @@ def error_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return histograms.error_profile(_scores_with(spark, data_dir, [AMOUNT, TIME]), by=RUN)
 
 
-def evaluation_report(spark: SparkSession, data_dir: str, resamples: int = 0, output: str | None = None) -> DataFrame:
+def evaluation_report(
+    spark: SparkSession, data_dir: str, resamples: int = 1000, output: str | None = None
+) -> DataFrame:
     """Write each run's report with its curves and segments, and return the headline figures.
 
-    With ``resamples``, the report also has a bootstrap interval of average precision.
+    The stored report also holds a bootstrap interval of average precision, from that many ``resamples``.
     """
     settings = EvaluationSettings(resamples=resamples)
     segmented = _scores_with(spark, data_dir, settings.segment_columns)
-    return write_report(_scores(spark, data_dir), output or new_folder(spark, "reports"), settings, segmented)
+    report = write_report(_scores(spark, data_dir), output or new_folder(spark, "reports"), settings, segmented)
+    return report.drop("ap_ci_lower", "ap_ci_upper")
 
 
 def evaluate_served_model(
@@ -122,6 +124,7 @@ def boosting_round_metrics(spark: SparkSession, data_dir: str, model_name: str =
     models = RawTreeModels.served(*read_registry(spark, data_dir), model_name)
     model = models.available(model_name)
     if model is None:
-        return local_frame(spark, [], _ROUNDS_SCHEMA)
+        return local_frame(spark, [], ROUNDS_SCHEMA)
     folds = labelled_payments(spark, data_dir).transform(train_and_validation).joined()
-    return round_metrics(model.ensemble, models.with_inputs(folds).withColumnRenamed(LABEL, "label"), "inputs")
+    rows = models.with_inputs(folds).withColumnRenamed(LABEL, "label")
+    return local_frame(spark, round_metrics(model.ensemble, rows, "inputs"), ROUNDS_SCHEMA)

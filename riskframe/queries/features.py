@@ -2,16 +2,24 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from riskframe.features import derived, selection
-from riskframe.features.encoders import CardStatistics, FrequencyEncoder, OrdinalEncoder
+from riskframe.features.encoders import (
+    GROUP_STATISTICS,
+    CardStatistics,
+    CardStatisticsModel,
+    FrequencyEncoder,
+    OrdinalEncoder,
+    card_features,
+)
 from riskframe.features.imputation import Narrower, NarrowingModel, sentinel_profile
 from riskframe.features.pipeline import FeatureModel, FeaturePipeline
+from riskframe.functions import sqltext
 from riskframe.operators.splits import fold_conditions, fold_rows, train_and_validation
-from riskframe.schema import AMOUNT, FOLD, KEY, LABEL, TIME, TRAIN, text_columns
+from riskframe.schema import AMOUNT, FOLD, KEY, LABEL, TIME, TRAIN, numbered, text_columns
 from riskframe.session import spread
 from riskframe.settings import FeatureSettings, Settings
 from riskframe.sources.results import write_result
@@ -19,6 +27,8 @@ from riskframe.sources.storage import local_frame, made_once, new_folder
 from riskframe.sources.tables import Payments, labelled_payments, read_table, table_path
 from riskframe.streaming.payments import FeatureStream, payment_stream
 
+PROFILED_COLUMNS = (AMOUNT, "dist1", "dist2", *numbered("C", range(1, 15)), *numbered("D", range(1, 16)))
+
 
 def _folds(spark: SparkSession, data_dir: str, settings: Settings = Settings()) -> Payments:
     return labelled_payments(spark, data_dir).transform(train_and_validation, settings.split)
@@ -89,6 +99,33 @@ def card_amount_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return statistics.transform(folds).drop(*inputs)
 
 
+def card_profiles(
+    spark: SparkSession,
+    data_dir: str,
+    keys: Sequence[str] = FeatureSettings.card_keys,
+    statistics: Mapping[str, Sequence[str]] | None = None,
+    output: str | None = None,
+) -> DataFrame:
+    """Each card's statistics of every amount, distance, count and delay in the train fold, saved as feature state.
+
+    ``statistics`` chooses other columns and statistics; those left out are null. The same table, given as the
+    setting ``features.card_statistics``, puts them into the feature matrix.
+    """
+    statistics = statistics or dict.fromkeys(PROFILED_COLUMNS, tuple(GROUP_STATISTICS))
+    output = output or new_folder(spark, "card-profiles")
+    transactions = read_table(spark, data_dir, "train_transaction")
+    CardStatistics(keys, statistics).fit(transactions.where(fold_conditions(transactions)[TRAIN])).save(output)
+    names = {source: name for name, source in card_features(statistics).items()}
+
+    def profile(column: str) -> str:
+        count, *others = (names.get((statistic, column), "NULL") for statistic in GROUP_STATISTICS)
+        values = (f"double({name}) AS {statistic}_value" for statistic, name in zip([*GROUP_STATISTICS][1:], others))
+        return f"struct({sqltext.text(column)} AS column_name, bigint({count}) AS n_values, {', '.join(values)})"
+
+    profiles = sqltext.array(profile(column) for column in statistics if column in transactions.columns)
+    return CardStatisticsModel.load(spark, output).cards.selectExpr(*keys, f"inline({profiles})")
+
+
 def _codes(folds: DataFrame, columns: Sequence[str]) -> DataFrame:
     folds = folds.selectExpr(KEY, FOLD, *columns)
     encoded = OrdinalEncoder(columns).fit(fold_rows(folds, TRAIN)).transform(folds)
@@ -152,4 +189,4 @@ def stream_features(
     stream = FeatureStream(spark, state, output)
     identity = read_table(spark, data_dir, "test_identity")
     stream.start(payment_stream(table_path(data_dir, "test_transaction"), identity)).awaitTermination()
-    return stream.features()
+    return stream.features.read()

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime
 from functools import partial
 
@@ -11,11 +12,12 @@ from pyspark.sql import functions as F
 from riskframe.functions.payments import filled_count
 from riskframe.models.raw_trees import RawTreeModels
 from riskframe.models.served import DEFAULT_MODEL
-from riskframe.operators.joins import one_per_key
 from riskframe.operators.thresholds import DECISION_COLUMNS
-from riskframe.plans import scoring
-from riskframe.plans.calls import CALLS_SCHEMA, answer_calls, look_up
+from riskframe.plans import scoring, submission
+from riskframe.plans.calls import CALLS_SCHEMA, EXPLANATION_TYPES, answer_calls, audit_records, compare_models, look_up
 from riskframe.schema import AMOUNT, KEY
+from riskframe.sources.deliveries import Delivery
+from riskframe.sources.results import write_result
 from riskframe.sources.storage import new_folder
 from riskframe.sources.tables import Payments, new_payments, read_registry, read_table, table_path
 from riskframe.streaming.io import read_stream
@@ -26,14 +28,14 @@ def _raw_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return new_payments(spark, data_dir).joined()
 
 
-def _served(spark: SparkSession, data_dir: str, name: str | None = None) -> RawTreeModels:
-    return RawTreeModels.served(*read_registry(spark, data_dir), name)
+def _served(spark: SparkSession, data_dir: str, *names: str) -> RawTreeModels:
+    return RawTreeModels.served(*read_registry(spark, data_dir), *names)
 
 
 def _service(spark: SparkSession, data_dir: str, output: str | None) -> ScoringService:
     versions, trees = read_registry(spark, data_dir)
     load = partial(RawTreeModels.load, trees=trees)
-    return ScoringService(_raw_rows(spark, data_dir), versions, load, output or new_folder(spark, "service"))
+    return ScoringService(new_payments(spark, data_dir), versions, load, output or new_folder(spark, "service"))
 
 
 def _serve_log(spark: SparkSession, data_dir: str, output: str | None) -> ScoringService:
@@ -49,9 +51,29 @@ def score_and_decide(spark: SparkSession, data_dir: str, model_name: str = DEFAU
     return scoring.score_payments(payments, models).select(KEY, "model_version", *DECISION_COLUMNS)
 
 
-def score_across_models(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every new payment's decision under every served model; a model that fails to load gives error rows."""
-    return scoring.score_payments(_raw_rows(spark, data_dir), _served(spark, data_dir))
+def score_across_models(spark: SparkSession, data_dir: str, names: Sequence[str] = ()) -> DataFrame:
+    """Every new payment's decision under the named served models, or all; one that fails to load gives error rows."""
+    return scoring.score_payments(_raw_rows(spark, data_dir), _served(spark, data_dir, *names))
+
+
+def compare_chosen_models(
+    spark: SparkSession, data_dir: str, names: Sequence[str] = ("forest", "leafwise", "legacy", "nightly")
+) -> DataFrame:
+    """Every logged call's payment under the named models side by side, with an error for any that cannot score.
+
+    An empty list of ``names`` compares all served models.
+    """
+    calls = read_table(spark, data_dir, "score_requests")
+    return compare_models(calls, new_payments(spark, data_dir), _served(spark, data_dir, *names), names)
+
+
+def write_submission(
+    spark: SparkSession, data_dir: str, model_name: str = DEFAULT_MODEL, output: str | None = None
+) -> DataFrame:
+    """Score the delivered payments that the sample submission lists, and write their probabilities as CSV."""
+    delivery = Delivery.from_table(read_table(spark, data_dir, "raw_lines"))
+    models = _served(spark, data_dir, model_name)
+    return submission.write_submission(delivery, models, model_name, output or new_folder(spark, "submission"))
 
 
 def lookup_requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,8 +83,9 @@ def lookup_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     # Each side counts its own values first, so the shuffles move a handful of columns.
     transactions = transactions.select(KEY, AMOUNT, "ProductCD", filled_count(transactions.columns).alias("own"))
     identity = identity.select(KEY, "DeviceInfo", (filled_count(identity.columns) - 1).alias("joined"))
-    payments = Payments(transactions, one_per_key(identity), drop_repeats=True).joined()
-    found = look_up(read_table(spark, data_dir, "score_requests").select("call_id", KEY), payments)
+    payments = Payments(transactions, identity, drop_repeats=True)
+    calls = read_table(spark, data_dir, "score_requests").select("call_id", KEY)
+    found = look_up(calls, lambda ids, n_ids: payments.among(ids, n_ids).joined())
     return found.selectExpr(
         "call_id", KEY, "is_found", AMOUNT, "ProductCD", "DeviceInfo", "own + coalesce(joined, 0) AS n_filled"
     )
@@ -75,11 +98,24 @@ def transaction_page(spark: SparkSession, data_dir: str, offset: int = 400, limi
 
 def what_if_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each call with overrides: the probability before and after them, or why the call fails."""
-    calls = read_table(spark, data_dir, "score_requests").dropna(subset="overrides")
-    answers = answer_calls(calls, _raw_rows(spark, data_dir), _served(spark, data_dir), with_base=True)
+    calls = read_table(spark, data_dir, "score_requests").where("overrides IS NOT NULL")
+    answers = answer_calls(calls, new_payments(spark, data_dir), _served(spark, data_dir), with_base=True)
     return answers.select("call_id", "status", "n_overrides", "base_probability", "probability")
 
 
+def explain_calls(spark: SparkSession, data_dir: str, top: int = 20, output: str | None = None) -> DataFrame:
+    """Every logged call's full answer: the decision, the overrides applied and the features that drove the score.
+
+    The answers are stored in ``output``, with one JSON audit record per scored call.
+    """
+    output, calls = output or new_folder(spark, "explained-calls"), read_table(spark, data_dir, "score_requests")
+    answers = answer_calls(calls, new_payments(spark, data_dir), _served(spark, data_dir), explain_top=top)
+    answers = write_result(answers, f"{output}/answers")
+    write_result(audit_records(answers), f"{output}/audit", "json")
+    results = "served_model", *DECISION_COLUMNS, "overrides_applied", *EXPLANATION_TYPES
+    return answers.select("call_id", "status", *results)
+
+
 def explain_predictions(
     spark: SparkSession, data_dir: str, model_name: str = DEFAULT_MODEL, top: int = 20
 ) -> DataFrame:
@@ -95,7 +131,7 @@ def global_attribution(spark: SparkSession, data_dir: str, model_name: str = DEF
 
 def serve_request_stream(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Stream the logged calls through the scoring service, and return its answers."""
-    return _serve_log(spark, data_dir, output).answers.read().drop("received_at", "risk_level", "top_features")
+    return _serve_log(spark, data_dir, output).answers.read().drop("received_at", "risk_level", *EXPLANATION_TYPES)
 
 
 def scoring_audit_log(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -1,7 +1,6 @@
 """Training on the labelled payments, and using the freshly trained model.
 
-These queries fit on every row and feature but default to few trees, so that they answer quickly. Pass
-``Settings()`` for the full-size models.
+Every query fits full-size models unless its ``settings`` say otherwise. ``previews`` has short runs of them.
 """
 
 from __future__ import annotations
@@ -12,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskframe.models.artifact import RiskModel
-from riskframe.models.learners import fit_trees
+from riskframe.models.learners import ROUNDS_SCHEMA, fit_trees
 from riskframe.models.matrix import FoldMatrix
 from riskframe.operators.joins import one_per_key
 from riskframe.operators.promotion import served_versions
@@ -24,13 +23,12 @@ from riskframe.plans.training import Project
 from riskframe.schema import FOLD, KEY, LABEL, TIME, TRAIN, VALIDATION
 from riskframe.settings import OPEN_GATE, ModelSettings, Settings
 from riskframe.sources.deliveries import Delivery
-from riskframe.sources.storage import made_once, new_folder
+from riskframe.sources.storage import local_frame, made_once, new_folder
 from riskframe.sources.tables import labelled_payments, new_payments, read_table, table_path
 from riskframe.streaming.payments import DecisionStream, payment_stream
 
-QUICK = Settings().changed(model={"trees": 12}, stopping={"enabled": False, "patience": 5}, search={"trials": 3})
-QUICK_STOPPED = QUICK.changed(stopping={"enabled": True})
-QUICK_STUDY = QUICK.changed(model={"trees": 6})
+# Fits that keep all their rounds, so that the validation fold has no say in the trees.
+UNSTOPPED = Settings().changed(stopping={"enabled": False})
 
 
 def _matrix(spark: SparkSession, data_dir: str, settings: Settings) -> FoldMatrix:
@@ -41,6 +39,11 @@ def _project(spark: SparkSession, output: str | None) -> Project:
     return Project(spark, output or new_folder(spark, "project"))
 
 
+def _continued_project(spark: SparkSession, data_dir: str, output: str | None) -> Project:
+    earlier = read_table(spark, data_dir, "runs"), read_table(spark, data_dir, "model_versions")
+    return Project(spark, output or new_folder(spark, "project"), *earlier)
+
+
 def _validation_scores(matrix: FoldMatrix, settings: ModelSettings, size_column: str) -> DataFrame:
     scored = fit_trees(matrix, settings).score(matrix.validation)
     return one_per_key(scored).selectExpr(
@@ -55,32 +58,33 @@ def _saved_model(spark: SparkSession, data_dir: str, settings: Settings, output:
     return made_once(spark, output, "model", train)
 
 
-def train_boosted(spark: SparkSession, data_dir: str, settings: Settings = QUICK) -> DataFrame:
+def train_boosted(spark: SparkSession, data_dir: str, settings: Settings = UNSTOPPED) -> DataFrame:
     """The validation payments' scores under class-weighted boosted trees."""
     return _validation_scores(_matrix(spark, data_dir, settings), settings.model, "rounds")
 
 
-def train_forest(spark: SparkSession, data_dir: str, settings: Settings = QUICK) -> DataFrame:
+def train_forest(spark: SparkSession, data_dir: str, settings: Settings = UNSTOPPED) -> DataFrame:
     """The validation payments' scores under a class-balanced random forest."""
     forest = settings.changed(model={"kind": "forest", "class_weight": "balanced"}).model
     return _validation_scores(_matrix(spark, data_dir, settings), forest, "n_trees")
 
 
-def feature_importance(spark: SparkSession, data_dir: str, settings: Settings = QUICK) -> DataFrame:
+def feature_importance(spark: SparkSession, data_dir: str, settings: Settings = UNSTOPPED) -> DataFrame:
     """Every feature's share of the impurity that a freshly fitted model's splits remove, largest first."""
     return ranked_importances(spark, fit_trees(_matrix(spark, data_dir, settings), settings.model).importances())
 
 
 def early_stopped_fit(
-    spark: SparkSession, data_dir: str, settings: Settings = QUICK_STOPPED, output: str | None = None
+    spark: SparkSession, data_dir: str, settings: Settings = Settings(), output: str | None = None
 ) -> DataFrame:
     """Both folds' AUC after each boosting round until the stop. The best model and the history are kept."""
-    settings = settings.changed(model={"kind": "boosted"}, stopping={"enabled": True})
+    settings = settings.changed(model={"kind": "boosted"}, stopping={"enabled": True, "watch_train": True})
     project, run = _project(spark, output), training.new_run(settings)
     with project.tracker.recording(run):
         trained = training.train_model(_matrix(spark, data_dir, settings), settings)
         training.keep_run(project, run, trained, settings.model_name)
-    curves = trained.history.groupBy("round_no").pivot(FOLD, [TRAIN, VALIDATION]).agg(F.max("roc_auc"))
+    history = local_frame(spark, trained.history, ROUNDS_SCHEMA)
+    curves = history.groupBy("round_no").pivot(FOLD, [TRAIN, VALIDATION]).agg(F.max("roc_auc"))
     return curves.selectExpr(
         "round_no",
         "train AS train_auc",
@@ -92,25 +96,34 @@ def early_stopped_fit(
 
 
 def train_and_register(
-    spark: SparkSession, data_dir: str, settings: Settings = QUICK_STOPPED, output: str | None = None
+    spark: SparkSession, data_dir: str, settings: Settings = Settings(), output: str | None = None
 ) -> DataFrame:
     """The whole training run, ending with an offer to a written copy of the registry."""
-    earlier = read_table(spark, data_dir, "runs"), read_table(spark, data_dir, "model_versions")
-    project = Project(spark, output or new_folder(spark, "project"), *earlier)
+    project = _continued_project(spark, data_dir, output)
     return training.train_and_register(labelled_payments(spark, data_dir), project, settings)
 
 
 def tune_hyperparameters(
-    spark: SparkSession, data_dir: str, settings: Settings = QUICK_STUDY, output: str | None = None
+    spark: SparkSession, data_dir: str, settings: Settings = Settings(), output: str | None = None
 ) -> DataFrame:
     """The trials of a search for the best validation AUC, after which the final model is trained."""
-    return tuning.tune(labelled_payments(spark, data_dir), _project(spark, output), settings)
+    trials = tuning.tune(labelled_payments(spark, data_dir), _project(spark, output), settings)
+    return trials.drop("patience", "max_rounds", "best_round", "last_round", "last_auc")
+
+
+def tune_and_register(
+    spark: SparkSession, data_dir: str, settings: Settings = Settings(), output: str | None = None
+) -> DataFrame:
+    """A search of early-stopped trials, then the whole training run with the winner and its offer to the registry."""
+    settings = settings.changed(model={"kind": "boosted"}, stopping={"enabled": True})
+    project = _continued_project(spark, data_dir, output)
+    return tuning.tune_and_register(labelled_payments(spark, data_dir), project, settings)
 
 
 def feature_ablation(
     spark: SparkSession,
     data_dir: str,
-    settings: Settings = QUICK_STUDY,
+    settings: Settings = Settings(),
     seeds: Sequence[int] = ablation.SEEDS,
     output: str | None = None,
 ) -> DataFrame:
@@ -119,31 +132,31 @@ def feature_ablation(
 
 
 def compare_model_families(
-    spark: SparkSession, data_dir: str, settings: Settings = QUICK, output: str | None = None
+    spark: SparkSession, data_dir: str, settings: Settings = UNSTOPPED, output: str | None = None
 ) -> DataFrame:
     """Two boosted models, a forest and their mean, ranked on the same folds."""
     return studies.compare_model_families(labelled_payments(spark, data_dir), _project(spark, output), settings)
 
 
-def learning_curve(spark: SparkSession, data_dir: str, settings: Settings = QUICK_STUDY) -> DataFrame:
+def learning_curve(spark: SparkSession, data_dir: str, settings: Settings = UNSTOPPED) -> DataFrame:
     """Average precision after training on growing shares of the train fold."""
     return studies.learning_curve(labelled_payments(spark, data_dir), settings)
 
 
 def importance_stability(
-    spark: SparkSession, data_dir: str, settings: Settings = QUICK_STUDY, fits: int = 3
+    spark: SparkSession, data_dir: str, settings: Settings = UNSTOPPED, fits: int = 10
 ) -> DataFrame:
     """The 20 most important features, and how steady they are from seed to seed."""
     return studies.importance_stability(_matrix(spark, data_dir, settings), settings.model, fits)
 
 
-def split_strategy_gap(spark: SparkSession, data_dir: str, settings: Settings = QUICK) -> DataFrame:
+def split_strategy_gap(spark: SparkSession, data_dir: str, settings: Settings = UNSTOPPED) -> DataFrame:
     """How much a random split flatters the model compared with a split by time."""
     return studies.split_strategy_gap(labelled_payments(spark, data_dir), settings)
 
 
 def cross_validated_metrics(
-    spark: SparkSession, data_dir: str, settings: Settings = QUICK_STUDY, folds: int = 3
+    spark: SparkSession, data_dir: str, settings: Settings = UNSTOPPED, folds: int = 5
 ) -> DataFrame:
     """AUC and average precision on each stratified fold, with everything refitted on the others."""
     return studies.cross_validate(labelled_payments(spark, data_dir), settings, folds)
@@ -159,14 +172,17 @@ def adversarial_drift(
 def held_out_drift(
     spark: SparkSession, data_dir: str, settings: Settings = Settings(), output: str | None = None
 ) -> DataFrame:
-    """The drift test on unseen rows and without the clock, which would give the folds away by itself."""
-    timeless = settings.changed(features={"excluded_columns": [TIME], "time_parts": False, "cyclical": False})
-    matrix = _matrix(spark, data_dir, timeless)
+    """The drift test on unseen rows, without the features that tell the folds apart by construction.
+
+    Those are the clock, and the counts and card statistics, which include every train row but no validation row.
+    """
+    left_out = dict.fromkeys(("time_parts", "cyclical", "frequency_encoding", "card_aggregations"), False)
+    matrix = _matrix(spark, data_dir, settings.changed(features=left_out | {"excluded_columns": [TIME]}))
     return studies.adversarial_drift(matrix, output or new_folder(spark, "drift"), held_out=True)
 
 
 def rebuild_from_raw(
-    spark: SparkSession, data_dir: str, settings: Settings = QUICK, output: str | None = None
+    spark: SparkSession, data_dir: str, settings: Settings = UNSTOPPED, output: str | None = None
 ) -> DataFrame:
     """Go from the delivered files to a saved, evaluated model, reusing the stages finished in ``output``."""
     delivery = Delivery.from_table(read_table(spark, data_dir, "raw_lines"))
@@ -174,7 +190,7 @@ def rebuild_from_raw(
 
 
 def score_with_saved_model(
-    spark: SparkSession, data_dir: str, settings: Settings = QUICK, output: str | None = None
+    spark: SparkSession, data_dir: str, settings: Settings = UNSTOPPED, output: str | None = None
 ) -> DataFrame:
     """Every new payment's decision under the artifact in ``output``, which is trained first if there is none."""
     folder = _saved_model(spark, data_dir, settings, output or new_folder(spark, "artifact"))
@@ -182,7 +198,7 @@ def score_with_saved_model(
 
 
 def explain_saved_model(
-    spark: SparkSession, data_dir: str, settings: Settings = QUICK, output: str | None = None
+    spark: SparkSession, data_dir: str, settings: Settings = UNSTOPPED, output: str | None = None
 ) -> DataFrame:
     """Every new payment's score under a trained artifact, explained by its engineered features."""
     folder = _saved_model(spark, data_dir, settings, output or new_folder(spark, "artifact"))
@@ -190,7 +206,7 @@ def explain_saved_model(
 
 
 def what_if_with_trained_model(
-    spark: SparkSession, data_dir: str, settings: Settings = QUICK, output: str | None = None
+    spark: SparkSession, data_dir: str, settings: Settings = UNSTOPPED, output: str | None = None
 ) -> DataFrame:
     """The logged what-if calls, answered by a model that is trained and registered first, whatever its quality."""
     project, run = _project(spark, output), training.new_run(settings)
@@ -199,13 +215,13 @@ def what_if_with_trained_model(
         training.keep_run(project, run, trained, settings.model_name)
     versions = project.registry.offer(project.tracker.runs(), OPEN_GATE, [run.run_id])
     models = project.load_versions(served_versions(versions))
-    calls = read_table(spark, data_dir, "score_requests").dropna(subset="overrides")
-    answers = answer_calls(calls, new_payments(spark, data_dir).joined(), models, with_base=True)
+    calls = read_table(spark, data_dir, "score_requests").where("overrides IS NOT NULL")
+    answers = answer_calls(calls, new_payments(spark, data_dir), models, with_base=True)
     return answers.select("call_id", "status", "n_overrides", "base_probability", "probability", "served_model")
 
 
 def stream_score_transactions(
-    spark: SparkSession, data_dir: str, settings: Settings = QUICK, output: str | None = None
+    spark: SparkSession, data_dir: str, settings: Settings = UNSTOPPED, output: str | None = None
 ) -> DataFrame:
     """Stream the new payments through a trained artifact, auditing every decision."""
     output = output or new_folder(spark, "decisions")

@@ -11,6 +11,7 @@ from pyspark.sql.types import NumericType, StringType
 from riskframe.functions import sqltext
 
 KEY = "TransactionID"
+CALL = "call_id"
 LABEL = "isFraud"
 TIME = "TransactionDT"
 AMOUNT = "TransactionAmt"

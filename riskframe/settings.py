@@ -59,7 +59,8 @@ class FeatureSettings:
 
     frequency_columns: tuple[str, ...] = (*EMAIL_COLUMNS, "DeviceInfo", "card1", "id_30", "id_31", "id_33")
     card_keys: tuple[str, ...] = ("card1", "card2", "card3", "card5")
-    card_statistics: tuple[str, ...] = ("mean", "std", "max", "count")
+    # The statistics of the amount, or a table of several columns and their statistics.
+    card_statistics: tuple[str, ...] | dict[str, list[str]] = ("mean", "std", "max", "count")
     min_variance: float = 0.01
     max_v_correlation: float = 0.95
     max_count_correlation: float = 0.99
@@ -99,12 +100,16 @@ class ModelSettings:
 
 @dataclass(frozen=True)
 class StoppingSettings:
-    """Early stopping. A row limit of 0 watches the whole fold, any other a fixed sample of that size."""
+    """Early stopping. A row limit of 0 watches the whole fold, any other a fixed sample of that size.
+
+    Only validation decides the stop. ``watch_train`` adds the train fold's curve to the recorded history.
+    """
 
     enabled: bool = True
     patience: int = 100
     metric: str = "roc_auc"
     validation_rows: int = 0
+    watch_train: bool = False
     train_rows: int = 0
 
     def __post_init__(self) -> None:
@@ -172,6 +177,11 @@ class Settings:
     evaluation: EvaluationSettings = EvaluationSettings()
     gate: GateSettings = GateSettings()
 
+    @property
+    def stops_early(self) -> bool:
+        """Whether a fit is cut at its best round. A forest never is."""
+        return self.model.kind == "boosted" and self.stopping.enabled
+
     def changed(self, **changes: Any) -> Settings:
         """A copy with some values replaced, as in ``changed(model={"trees": 200})``."""
         return merged(self, changes)

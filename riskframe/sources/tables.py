@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskframe.functions.csv_text import as_number
-from riskframe.operators.joins import join_identity, one_per_key, prunable
+from riskframe.operators.joins import join_identity, one_per_key, prefilter_by_ids, prunable
 from riskframe.schema import IDENTITY_COLUMNS, TEXT_COLUMNS, TRANSACTION_COLUMNS, text_columns
 from riskframe.sources.deliveries import DATASETS
 from riskframe.sources.results import read_partitions, revisions
@@ -21,8 +21,8 @@ class Payments:
     """Transactions and their identity table, which has one row per id.
 
     The two are kept apart so that a job can split, filter or slim down the wide side before it joins, or not
-    join at all. Rows that are joined already go in as ``transactions`` alone. With ``drop_repeats``, copies of a
-    transaction are dropped at the join, whose shuffle does both.
+    join at all. Rows that are joined already go in as ``transactions`` alone. With ``drop_repeats``, copies in
+    either table are dropped at the join, whose shuffle does both.
     """
 
     transactions: DataFrame
@@ -42,6 +42,11 @@ class Payments:
         """The payments whose transaction meets a condition."""
         return replace(self, transactions=self.transactions.where(condition))
 
+    def among(self, ids: DataFrame, n_ids: int) -> Payments:
+        """Drop what cannot match ``ids`` from the scans of both tables, if the ids are few enough to broadcast."""
+        identity = self.identity and prefilter_by_ids(self.identity, ids, n_ids)
+        return replace(self, transactions=prefilter_by_ids(self.transactions, ids, n_ids), identity=identity)
+
     def joined(self, many_passes: bool = False) -> DataFrame:
         """Raw rows: every transaction followed by its identity columns.
 
@@ -51,7 +56,8 @@ class Payments:
         transactions = one_per_key(self.transactions) if self.drop_repeats else self.transactions
         if self.identity is None:
             return transactions
-        return join_identity(transactions, prunable(self.identity) if many_passes else self.identity)
+        identity = one_per_key(self.identity) if self.drop_repeats else self.identity
+        return join_identity(transactions, prunable(identity) if many_passes else identity)
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -86,7 +92,7 @@ def labelled_payments(spark: SparkSession, data_dir: str) -> Payments:
 
 def new_payments(spark: SparkSession, data_dir: str) -> Payments:
     """The payments to be scored. Repeats in either table count once."""
-    identity = one_per_key(read_table(spark, data_dir, "test_identity"))
+    identity = read_table(spark, data_dir, "test_identity")
     return Payments(read_table(spark, data_dir, "test_transaction"), identity, drop_repeats=True)
 
 

@@ -12,11 +12,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from riskframe.functions import sqltext
 from riskframe.models.served import DEFAULT_MODEL, ServedModels
-from riskframe.models.shapley import TOP_FEATURES_TYPE
 from riskframe.operators.promotion import CHALLENGER, served_versions
-from riskframe.plans.calls import AUDIT_SCHEMA, CALLS_SCHEMA, answer_calls, audit_records
+from riskframe.plans.calls import AUDIT_SCHEMA, CALLS_SCHEMA, EXPLANATION_TYPES, answer_calls, audit_records
 from riskframe.schema import KEY
+from riskframe.sources.keyed import KeyedTable
 from riskframe.sources.storage import next_number, read_document, write_document
+from riskframe.sources.tables import Payments
 from riskframe.streaming.io import BatchTable, read_stream, start
 
 logger = logging.getLogger(__name__)
@@ -32,7 +33,7 @@ ANSWER_TYPES = {
     "risk_level": "string",
     "served_model": "string",
     "overrides_used": "boolean",
-    "top_features": TOP_FEATURES_TYPE,
+    **EXPLANATION_TYPES,
 }
 
 
@@ -42,17 +43,20 @@ class ScoringService:
     ``load`` turns rows of ``versions`` into models; it runs once at the start and once per switch. Switches are
     logged in the service's folder and so outlast a restart. With ``explain_top``, every answer lists that many
     of the features behind it.
+
+    The payments are joined, packed for the models and stored by id once, at the first batch after a start or a
+    switch. A batch then reads only the files and row groups that hold its ids.
     """
 
     def __init__(
         self,
-        payments: DataFrame,
+        payments: Payments,
         versions: DataFrame,
         load: Callable[[DataFrame], ServedModels],
         folder: str,
         explain_top: int = 0,
     ) -> None:
-        self.spark = payments.sparkSession
+        self.spark = payments.spark
         self.payments = payments
         self.versions = versions
         self.load = load
@@ -65,6 +69,7 @@ class ScoringService:
         for number in range(1, next_number(self.spark, folder, "switch")):
             self._switched.update(read_document(self.spark, f"{folder}/switch={number}") or {})
         self.models = self._models_after(self._switched)
+        self._stored: tuple[ServedModels, KeyedTable] | None = None
 
     def start(self, calls: DataFrame, follow: bool = False) -> StreamingQuery:
         """Answer a stream of calls in the layout of ``CALLS_SCHEMA``."""
@@ -91,9 +96,16 @@ class ScoringService:
         chosen = self.versions.where(F.col("model_id").isin(*switched.values()))
         return self.load(unchanged.unionByName(chosen))
 
+    def _models_and_payments(self) -> tuple[ServedModels, KeyedTable]:
+        models = self.models
+        if self._stored is None or self._stored[0] is not models:
+            self._stored = models, KeyedTable.store(models.lookup_table(self.payments.joined()))
+        return self._stored
+
     def _answer(self, calls: DataFrame, batch_id: int) -> None:
         if not self.answers.has(batch_id):
-            answers = answer_calls(calls, self.payments, self.models, explain_top=self.explain_top)
+            models, stored = self._models_and_payments()
+            answers = answer_calls(calls, self.payments, models, explain_top=self.explain_top, stored=stored)
             self.answers.append(answers.select(*ANSWER_TYPES), batch_id)
         self.audit.append(audit_records(self.answers.read([batch_id])), batch_id)
 

@@ -10,10 +10,33 @@ from itertools import combinations
 import numpy as np
 import pandas as pd
 
-from riskframe.functions.payments import BRAND_MARKERS, MICROSOFT_DOMAINS, OS_MARKERS
 from riskframe.schema import IDENTITY_COLUMNS, TEXT_COLUMNS
 from tests.support import records
 
+# One provider's mail domains, and the upper-case texts that reveal a device's system or brand, first match first.
+MICROSOFT_DOMAINS = {f"{name}.{end}" for name in ("outlook", "hotmail", "live", "msn") for end in ("com", "example")}
+OS_MARKERS = {
+    "android": ("ANDROID", "BUILD/", "LRX", "MMB", "NRD", "KOT", "LMY", "JZO", "KTU"),
+    "ios": ("IOS", "IPHONE", "IPAD"),
+    "windows": ("WINDOWS", "WOW64"),
+    "macos": ("MACOS", "MAC OS"),
+    "linux": ("LINUX",),
+}
+BRAND_MARKERS = {
+    "samsung": ("SAMSUNG", "SM-"),
+    "lg": ("LG",),
+    "huawei": ("HUAWEI", "HONOR"),
+    "apple": ("APPLE", "IPHONE", "IPAD"),
+    "xiaomi": ("XIAOMI", "MI "),
+    "motorola": ("MOTO",),
+    "google": ("GOOGLE", "PIXEL", "NEXUS"),
+    "htc": ("HTC",),
+    "lenovo": ("LENOVO",),
+    "sony": ("SONY", "XPERIA"),
+    "nokia": ("NOKIA",),
+    "oneplus": ("ONEPLUS",),
+}
+
 
 def roc_auc(labels, scores) -> float | None:
     labels, scores = np.asarray(labels), np.asarray(scores)
@@ -191,6 +214,7 @@ def answer(call: dict, rows: dict[int, dict], models: dict[str, dict]) -> dict:
     score = probability(model, row | values)
     return {
         "status": "ok",
+        "values": values,
         "n_overrides": len(values),
         "overrides_used": bool(values),
         "base_probability": probability(model, row),

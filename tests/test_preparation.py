@@ -9,13 +9,14 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from riskframe.functions.csv_text import as_number, csv_fields
+from riskframe.operators.validation import column_types
 from riskframe.plans import preparation, rebuild
 from riskframe.plans.preparation import prepare_folder, read_prepared
 from riskframe.queries import ingest_sql, training
 from riskframe.settings import Settings
-from riskframe.sources.deliveries import Delivery
+from riskframe.sources.deliveries import LINES_SCHEMA, Delivery
 from riskframe.sources.storage import local_frame
-from riskframe.sources.tables import labelled_payments
+from riskframe.sources.tables import labelled_payments, read_table
 from tests import made_up
 from tests.support import assert_same_rows, connect, rows_of
 
@@ -45,7 +46,7 @@ def source(tmp_path) -> str:
 FIRST_REPORT = [
     ("train_transaction_a.csv", "train_transaction", 2, 0, "written", 2),
     ("train_transaction_b.csv", "train_transaction", 3, 2, "rejected", 0),
-    ("train_transaction_c.csv", "train_transaction", 2, 2, "rejected", 0),
+    ("train_transaction_c.csv", "train_transaction", 1, 1, "rejected", 0),
     ("train_identity_a.csv", "train_identity", 1, 0, "written", 1),
     ("train_identity_b.csv", "train_identity", 3, 3, "rejected", 0),
     ("sample_submission.csv", "sample_submission", 0, 0, "written", 0),
@@ -117,6 +118,42 @@ def test_later_files_widen_columns_and_cannot_repeat_a_stored_identity(spark, so
     assert_same_rows(labelled_payments(spark, destination).transactions.select("V1"), [(1.5,), (None,), (None,)])
 
 
+def test_a_folder_and_a_table_of_its_lines_agree_on_odd_headers(spark, tmp_path, session_option):
+    session_option("spark.sql.files.maxPartitionBytes", "40")
+    files = {
+        "sample_submission_0": ["no,id", "1,0.5"],
+        "sample_submission_a": ["TransactionID,isFraud", "1,0.5", " ", *["TransactionID,isFraud"] * 2],
+        "sample_submission_b": ['"TransactionID","isFraud"', "2,0.5", "3,0.5"],
+        "train_transaction_a": [PAYMENT_HEADER, "1,0,1,1,", PAYMENT_HEADER, "2,0,1,1,"],
+        "train_transaction_b": ["\N{BYTE ORDER MARK}" + PAYMENT_HEADER, "3,1,2,70000,1e3"],
+    }
+    expected = [
+        ("sample_submission_0.csv", "sample_submission", 1, 1, "rejected", 0),
+        ("sample_submission_a.csv", "sample_submission", 4, 0, "written", 4),
+        ("sample_submission_b.csv", "sample_submission", 2, 0, "written", 2),
+        ("train_transaction_a.csv", "train_transaction", 3, 1, "rejected", 0),
+        ("train_transaction_b.csv", "train_transaction", 1, 0, "written", 1),
+    ]
+    lines = [(0, name[:-2], f"{name}.csv", *line) for name, texts in files.items() for line in enumerate(texts)]
+    deliveries = {
+        "folder": Delivery.from_folder(spark, deliver(tmp_path / "source", **files)),
+        "table": Delivery.from_table(local_frame(spark, lines, LINES_SCHEMA)),
+    }
+    for name, delivery in deliveries.items():
+        assert_same_rows(preparation.prepare(delivery, f"{tmp_path}/{name}"), expected)
+        stored = read_prepared(spark, f"{tmp_path}/{name}", "train_transaction")
+        assert [kind for _, kind in stored.dtypes] == ["bigint", "tinyint", "float", "double", "float"]
+        assert rows_of(stored) == [(3, 1, 2.0, 70000.0, 1000.0)]
+
+
+def test_misfits_lead_to_the_types_that_counting_every_field_does(spark, tiny_dir):
+    delivery = Delivery.from_table(read_table(spark, tiny_dir, "raw_lines"))
+    judged = preparation.judge_files(delivery, local_frame(spark, [], "TransactionID bigint"))
+    types = preparation._stored_types(judged, delivery.headers)
+    counted = column_types(delivery.records, delivery.headers).select("dataset", "column_name", "stored_type")
+    assert_same_rows([(dataset, *column) for dataset in types for column in types[dataset].items()], counted)
+
+
 def test_an_empty_source_is_an_error(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         prepare_folder(spark, str(tmp_path), f"{tmp_path}/tables")
@@ -157,7 +194,7 @@ def test_rebuild_redoes_only_what_changed(spark, tmp_path, monkeypatch):
 
 def test_rebuild_trains_on_the_accepted_files_of_a_full_delivery(spark, data_dir):
     files = connect(data_dir).sql(ingest_sql.PREPARE_CSV_DROPS).df()
-    result = training.rebuild_from_raw(spark, data_dir, training.QUICK.changed(model={"trees": 2})).first()
+    result = training.rebuild_from_raw(spark, data_dir, training.UNSTOPPED.changed(model={"trees": 2})).first()
     assert {"written": result.files_written, "rejected": result.files_rejected} == dict(files.status.value_counts())
     assert result.n_rows == files.stored_rows[files.dataset == "train_transaction"].sum()
     assert result.n_rows / 5 <= result.n_val < result.n_train <= result.n_rows - result.n_val

@@ -1,20 +1,28 @@
 import math
+from dataclasses import replace
 from itertools import product
 
 import numpy as np
 import pytest
+from pyspark import cloudpickle
+from pyspark.sql import functions as F
 
-from riskframe.models.ensemble import Ensemble
+from riskframe.models import raw_trees
+from riskframe.models.ensemble import Ensemble, Trees
 from riskframe.models.raw_trees import RawTreeModels
-from riskframe.models.shapley import shapley_values
+from riskframe.models.shapley import Explainer
 from riskframe.plans.calls import CALLS_SCHEMA, answer_calls, audit_records
 from riskframe.plans.scoring import explain_payments, global_attribution, score_payments
+from riskframe.plans.submission import write_submission
 from riskframe.queries import evaluation, scoring
 from riskframe.settings import Settings
+from riskframe.sources.deliveries import Delivery
+from riskframe.sources.results import read_result
 from riskframe.sources.storage import local_frame
+from riskframe.sources.tables import Payments
 from tests import brute_force, made_up
 from tests.made_up import leaf, split
-from tests.support import assert_same_rows, records
+from tests.support import assert_same_rows, physical_plan, records, rows_of
 
 PAYMENT_SCHEMA = "TransactionID bigint, TransactionDT int, TransactionAmt float, DeviceType string, DeviceInfo string"
 PAYMENTS = [(1, 3600, 10.0, None, None), (2, None, None, "mobile", ""), (3, -1, 99.5, "missing", None)]
@@ -76,19 +84,108 @@ def test_overrides_are_read_like_json(spark, payments, models):
     served = {"leafwise": version | {"trees": TREES}, "lost": {"trees": []}}
     columns = ["status", "n_overrides", "overrides_used", "base_probability", "probability", "is_fraud", "served_model"]
     expected = [(call.overrides, *map(brute_force.answer(call, rows, served).get, columns)) for call in calls.collect()]
-    assert_same_rows(answer_calls(calls, payments, models, with_base=True).select("overrides", *columns), expected)
+    answers = answer_calls(calls, Payments(payments), models, with_base=True)
+    assert_same_rows(answers.select("overrides", *columns), expected)
 
 
 def test_an_explained_call_follows_its_overrides_and_is_flagged_in_the_audit(spark, payments, models):
     asked = [(0, "a", made_up.START, 1, None, '{"TransactionAmt": 70.5}'), (1, "b", made_up.START, 9, None, None)]
-    answers = answer_calls(local_frame(spark, asked, CALLS_SCHEMA), payments, models, explain_top=2)
+    answers = answer_calls(local_frame(spark, asked, CALLS_SCHEMA), Payments(payments), models, explain_top=2)
     found = dict(answers.select("call_id", "top_features").collect())
 
     inputs = brute_force.tree_inputs(payments.first().asDict() | {"TransactionAmt": 70.5})
     largest = sorted(brute_force.shapley(TREES, inputs).items(), key=lambda item: -abs(item[1]))[:2]
-    assert_same_rows(found[0], [(name, float(inputs[name]), value) for name, value in largest])
+    assert_same_rows(found[0], [(name, float(inputs[name]), None, value) for name, value in largest])
     assert found[1] is None
-    assert_same_rows(audit_records(answers).select("request_id", "overrides_used", "explained"), [("a", True, True)])
+    audit = audit_records(answers).select("request_id", "overrides_used", "shap_computed")
+    assert_same_rows(audit, [("a", True, True)])
+
+
+def test_every_explained_call_adds_up_and_lists_what_the_trees_read(spark, tiny_dir, tmp_path):
+    rows, served = brute_force.new_rows(tiny_dir), brute_force.served(brute_force.registry(tiny_dir))
+    answers = scoring.explain_calls(spark, tiny_dir, top=1000, output=str(tmp_path)).toArrow().sort_by("call_id")
+    calls = sorted(records(tiny_dir, "score_requests"), key=lambda call: call["call_id"])
+    for call, answer in zip(calls, answers.to_pylist(), strict=True):
+        expected = brute_force.answer(call, rows, served)
+        assert answer["status"] == expected["status"]
+        if answer["status"] != "ok":
+            assert set(list(answer.values())[2:]) == {None}
+            continue
+        applied = [(name, *as_number_and_text(value)) for name, value in sorted(expected["values"].items())]
+        assert [tuple(entry.values()) for entry in answer["overrides_applied"] or []] == applied
+        assert (answer["overrides_applied"] is None) == (not applied)
+        inputs = brute_force.tree_inputs(rows[call["TransactionID"]] | expected["values"])
+        for name, *read, _ in map(dict.values, answer["top_features"]):
+            assert tuple(read) == as_number_and_text(inputs[name])
+        margin = answer["base_value"] + sum(entry["contribution"] for entry in answer["top_features"])
+        is_forest = served[answer["served_model"].partition(":")[0]]["kind"] == "forest"
+        linked = margin if is_forest else 1 / (1 + math.exp(-margin))
+        assert margin == pytest.approx(answer["margin"])
+        assert [linked, answer["probability"]] == pytest.approx([expected["probability"]] * 2)
+    audit = read_result(spark, f"{tmp_path}/audit", file_format="json").groupBy("shap_computed").count()
+    assert_same_rows(audit, [(True, answers["status"].to_pylist().count("ok"))])
+
+
+def as_number_and_text(value: float | str) -> tuple:
+    return (None, value) if isinstance(value, str) else (float(value), None)
+
+
+@pytest.mark.parametrize("names", [("forest", "Leafwise", "legacy", "leafwise", "forest"), ("nobody",), ()])
+def test_chosen_models_are_compared_call_by_call(spark, tiny_dir, names):
+    rows, served = brute_force.new_rows(tiny_dir), brute_force.served(brute_force.registry(tiny_dir))
+    expected = []
+    for call, (place, name) in product(records(tiny_dir, "score_requests"), enumerate(names or sorted(served), 1)):
+        row, model = rows.get(call["TransactionID"]), served.get(name)
+        errors = {"not_found": not row, "not registered": not model, "model_unavailable": model and not model["trees"]}
+        if error := next((error for error, applies in errors.items() if applies), None):
+            expected.append((call["call_id"], place, name, error, *[None] * 5))
+        else:
+            score, threshold = brute_force.probability(model, row), model["threshold"] or 0.5
+            facts = model["model_version"], model["run_id"], score, threshold, score >= threshold
+            expected.append((call["call_id"], place, name, None, *facts))
+    assert_same_rows(scoring.compare_chosen_models(spark, tiny_dir, names).drop("confidence", "risk_level"), expected)
+
+
+def test_a_submission_scores_the_last_line_of_each_listed_payment(spark, models, tmp_path):
+    # The files are made up, and some of their lines are broken on purpose.
+    files = {
+        "sample_submission": ["TransactionID,isFraud", "1,0.5", "2,x", " 2 ,", "4,0.5", "x,0.5", "3"],
+        "test_transaction_a": ["TransactionID,TransactionDT,TransactionAmt", "1,0,70", "3,5,1", "3,-1,99.5", "9,0,1"],
+        "test_transaction_b": ["TransactionID,TransactionDT,TransactionAmt", '"1",3600,1e1', "2,1.5,n/a", ",0,1"],
+        "test_identity": ["TransactionID,DeviceType,DeviceInfo", "2,desktop,x", "2,mobile,", "3,missing", "4,a,b"],
+    }
+    for name, lines in files.items():
+        (tmp_path / f"{name}.csv").write_text("\n".join(lines))
+    version = {"kind": "boosted", "base_margin": -0.8, "trees": TREES}
+    columns = [field.split()[0] for field in PAYMENT_SCHEMA.split(", ")]
+    expected = [(row[0], brute_force.probability(version, dict(zip(columns, row)))) for row in PAYMENTS]
+
+    delivery, path = Delivery.from_folder(spark, str(tmp_path)), f"{tmp_path}/out"
+    assert write_submission(delivery, models, "lost", path).isEmpty()
+    assert_same_rows(write_submission(delivery, models, "leafwise", path), [*expected, (4, None)], tolerance=1e-15)
+    assert {file.read_text().split("\n")[0] for file in tmp_path.glob("out/**/*.csv")} == {"TransactionID,isFraud"}
+
+
+def test_requested_ids_filter_both_scans_before_any_shuffle(spark, tiny_dir, session_option):
+    session_option("spark.sql.maxMetadataStringLength", "10000")
+    plan = physical_plan(scoring.what_if_scores(spark, tiny_dir))
+    assert "IsNotNull(overrides)" in plan
+    for table in ("test_transaction", "test_identity"):
+        above_scan = plan[: plan.index(f"{table}.parquet")]
+        assert above_scan.rindex("LeftSemi") > above_scan.rindex("Exchange")
+
+
+def test_models_beyond_memory_raise_instead_of_giving_no_rows(spark, tiny_dir, monkeypatch):
+    monkeypatch.setattr(raw_trees, "MAX_SERVED_NODES", 10)
+    with pytest.raises(MemoryError):
+        scoring.score_and_decide(spark, tiny_dir)
+
+
+def test_a_model_of_millions_of_nodes_travels_as_a_broadcast(spark):
+    small = Ensemble.from_stored("forest", 0.0, [[split("x", 0.5, 1, 2), leaf(0.25), leaf(0.75)]], ["x"])
+    large = replace(small, trees=Trees(np.tile(small.trees.nodes, 1_500_000), np.arange(0, 4_500_001, 15_000)))
+    scores = spark.range(0, 2, 1, 1).select(large.probability(F.array(F.col("id").cast("double"))))
+    assert rows_of(scores) == [(0.25,), (0.75,)] and len(cloudpickle.dumps(large.on_executors)) < 100_000
 
 
 def test_what_if_scores_equal_brute_force(spark, rough_dir):
@@ -128,7 +225,9 @@ def test_deep_forests_are_explained_exactly_in_small_and_large_batches(rows):
     forest = [[*chain, leaf(0.9)], [leaf(0.5)]]
     inputs = random.normal(size=(8, rows))
     model = Ensemble.from_stored("forest", 0.0, forest, names)
-    base_value, values = shapley_values(model, inputs)
+    explainer = Explainer(model)
+    explainer.values(random.normal(size=(8, 20)))
+    base_value, values = explainer.values(inputs)
 
     np.testing.assert_allclose(base_value + values.sum(axis=0), model.margins(inputs))
     for row in range(3):

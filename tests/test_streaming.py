@@ -10,12 +10,14 @@ from riskframe.models.raw_trees import RawTreeModels
 from riskframe.plans.calls import CALLS_SCHEMA
 from riskframe.queries import ingest_sql, scoring
 from riskframe.sources.deliveries import LINES_SCHEMA
+from riskframe.sources.keyed import KeyedTable
 from riskframe.sources.storage import local_frame
+from riskframe.sources.tables import Payments, new_payments, read_registry
 from riskframe.streaming.ingest import PaymentIngest
 from riskframe.streaming.io import BatchTable, read_stream
 from riskframe.streaming.service import ScoringService
 from tests import brute_force, made_up
-from tests.support import assert_same_rows, connect, records, rows_of
+from tests.support import assert_same_rows, connect, physical_plan, records, rows_of
 
 
 @pytest.fixture
@@ -93,6 +95,37 @@ def test_every_call_is_answered_and_audited_once(spark, tiny_dir, tmp_path):
     assert list(json.loads(written[0])) == audit.columns
 
 
+def test_the_payments_are_shuffled_once_however_many_batches_there_are(spark, tiny_dir, tmp_path, monkeypatch):
+    made_up.write_parts(pq.read_table(f"{tiny_dir}/score_requests.parquet"), tmp_path / "inbox", parts=3)
+    stores, plans, store, append = [], [], KeyedTable.store, BatchTable.append
+    monkeypatch.setattr(KeyedTable, "store", lambda rows: stores.append(rows) or store(rows))
+    monkeypatch.setattr(BatchTable, "append", lambda *given: plans.append(physical_plan(given[1])) or append(*given))
+
+    versions, trees = read_registry(spark, tiny_dir)
+    load = partial(RawTreeModels.load, trees=trees)
+    service = ScoringService(new_payments(spark, tiny_dir), versions, load, f"{tmp_path}/out")
+    service.start(read_stream(spark, f"{tmp_path}/inbox", CALLS_SCHEMA, files_per_batch=1)).awaitTermination()
+
+    assert service.answers.batch_ids() == [0, 1, 2] and len(stores) == 1
+    assert not any("Window" in plan or tiny_dir in plan for plan in plans)
+    columns = ["call_id", "status", "probability"]
+    expected = [map(answer.get, columns) for answer in expected_answers(tiny_dir)]
+    assert_same_rows(service.answers.read().select(*columns), expected)
+
+
+def test_a_lookup_opens_only_the_files_of_its_ids(spark, session_option):
+    session_option("spark.sql.maxMetadataStringLength", "10000")
+    table = KeyedTable.store(spark.range(5000).selectExpr("id AS TransactionID", "-id AS x"))
+
+    def among(count: int):
+        return table.among(spark.range(count).toDF("TransactionID"), count)
+
+    plan = physical_plan(among(1))
+    assert "(id_bucket" in plan.partition("PartitionFilters")[2] and "EqualTo(TransactionID,0)" in plan
+    for count in (0, 1, 1000, 1001):
+        assert_same_rows(among(count), [(number, -number) for number in range(count)])
+
+
 def test_a_switch_takes_effect_between_the_waves(spark, tiny_dir):
     answers = scoring.stream_model_switch(spark, tiny_dir)
     expected = expected_answers(tiny_dir, datetime(2025, 3, 16, tzinfo=UTC))
@@ -100,7 +133,7 @@ def test_a_switch_takes_effect_between_the_waves(spark, tiny_dir):
 
 
 def test_a_switch_outlasts_a_restart_and_rescores_nothing(spark, tmp_path, stop_once):
-    payments = local_frame(spark, [(1, 5.0)], "TransactionID bigint, TransactionAmt float")
+    payments = Payments(local_frame(spark, [(1, 5.0)], "TransactionID bigint, TransactionAmt float"))
     aliased = [{"aliases": ["champion"]}, {"aliases": ["challenger"], "threshold": 0.9}, {"aliases": ["treeless"]}]
     versions = made_up.versions(spark, *aliased)
     trees = made_up.trees(spark, {0: [[made_up.leaf(1.0)]], 1: [[made_up.leaf(2.0)]]})

@@ -1,29 +1,37 @@
+import inspect
 import json
 from dataclasses import replace
+from types import SimpleNamespace
 
 import numpy as np
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from riskframe.cli import available_queries
 from riskframe.models import learners
+from riskframe.models import matrix as matrices
 from riskframe.models.artifact import RiskModel
+from riskframe.models.ensemble import Ensemble
 from riskframe.models.matrix import FoldMatrix, feature_array
 from riskframe.operators.experiments import flatten_runs
+from riskframe.operators.splits import train_and_validation
+from riskframe.plans import ablation, tuning
 from riskframe.plans import training as training_plan
-from riskframe.plans import tuning
 from riskframe.plans.evaluation import evaluate_artifact, read_report_table
 from riskframe.plans.scoring import score_payments
 from riskframe.plans.training import Project
-from riskframe.queries import features, training
+from riskframe.queries import features, previews, training
 from riskframe.settings import ModelSettings, SearchSettings, StoppingSettings
 from riskframe.sources.results import read_result
+from riskframe.sources.storage import local_frame
 from riskframe.sources.tables import labelled_payments, new_payments, read_table
 from riskframe.streaming.payments import DecisionStream, payment_stream
 from tests import brute_force, made_up
 from tests.support import assert_same_rows, joined_frame, with_time_folds
 
-SMALL = training.QUICK.changed(
+SMALL = training.UNSTOPPED.changed(
+    search={"trials": 3},
     model={"trees": 3, "max_depth": 3, "min_leaf_rows": 20, "class_weight": "ratio"},
     evaluation={"resamples": 50},
     gate={"min_roc_auc": 0.7, "min_average_precision": 0.0},
@@ -48,7 +56,7 @@ def artifact(spark, narrow_dir, tmp_path_factory) -> tuple[str, str]:
     return str(output), str(next(output.glob("model-*")))
 
 
-@pytest.mark.parametrize("query", [training.train_boosted, training.train_forest])
+@pytest.mark.parametrize("query", [previews.train_boosted, previews.train_forest])
 def test_models_find_fraud_in_held_out_payments_of_full_width(spark, data_dir, query):
     payments = with_time_folds(joined_frame(data_dir))
     scores = query(spark, data_dir).toPandas()
@@ -87,12 +95,62 @@ def test_trees_depend_on_neither_layout_nor_validation_rows(spark, narrow_dir, m
     assert learners.fit_trees(other, SMALL.model).export(spark) == learners.fit_trees(matrix, SMALL.model).export(spark)
 
 
+def test_a_heavily_repeated_id_is_spread_and_changes_no_law(spark, narrow_dir, folds, monkeypatch):
+    monkeypatch.setattr(matrices, "COPIES_PER_CHUNK", 100)
+    monkeypatch.setattr(matrices, "MIN_PARTITION_ROWS", 800)
+    hot = {name: fold.TransactionID.iloc[9] for name, fold in folds.items()}
+
+    def featurised(parts: int, validation_copies: int) -> FoldMatrix:
+        copies = f"decode(TransactionID, {hot['train']}, 1950, {hot['validation']}, {validation_copies}, 1)"
+
+        def repeated(rows):
+            return rows.selectExpr("*", f"explode(sequence(1, {copies}))").drop("col").repartition(parts)
+
+        split = labelled_payments(spark, narrow_dir).transform(train_and_validation)
+        return FoldMatrix.of_folds(split.transform(repeated))
+
+    first, second = featurised(2, 1), featurised(7, 450)
+    per_partition = first.train.where(f"TransactionID = {hot['train']}").groupBy(F.spark_partition_id()).count()
+    assert per_partition.agg(F.sum("count")).first()[0] == 1950 and per_partition.agg(F.max("count")).first()[0] < 975
+    assert second.validation.count() == first.validation.count() + 449
+    assert learners.fit_trees(first, SMALL.model).export(spark) == learners.fit_trees(second, SMALL.model).export(spark)
+
+
+def test_no_query_lowers_a_limit_by_default():
+    defaults = {name: inspect.signature(query).parameters for name, query in available_queries().items()}
+    for settings in (own["settings"].default for own in defaults.values() if "settings" in own):
+        assert (settings.model.trees, settings.stopping.patience, settings.search.trials) == (1000, 100, 50)
+    assert defaults["importance_stability"]["fits"].default == 10
+
+
+def test_a_fit_is_lengthened_from_its_best_round_and_no_round_is_measured_twice(matrix, monkeypatch):
+    limits, measured = [], []
+
+    def fit_trees(_, settings):
+        limits.append(settings.trees)
+        trees = Ensemble.from_stored("boosted", 0.0, [[made_up.leaf(1.0)]] * settings.trees, [])
+        return SimpleNamespace(export=lambda _: trees)
+
+    def round_metrics(model, *_, first_round):
+        for number in range(first_round, len(model.trees) + 1):
+            measured.append(number)
+            yield {"roc_auc": min(number, 150) / 200}
+
+    monkeypatch.setattr(learners, "fit_trees", fit_trees)
+    monkeypatch.setattr(learners, "round_metrics", round_metrics)
+    model, _ = learners.fit_with_early_stopping(matrix, ModelSettings(), StoppingSettings())
+    assert (len(model.trees), limits, measured) == (150, [200, 300], list(range(1, 251)))
+
+
 def test_early_stopping_keeps_the_best_round_and_skips_most_of_the_limit(matrix, monkeypatch):
     fitted, fit_trees = [], learners.fit_trees
     monkeypatch.setattr(learners, "fit_trees", lambda *given: fitted.append(given[1].trees) or fit_trees(*given))
     overfitting = ModelSettings(trees=1000, learning_rate=1.0, max_depth=4, min_leaf_rows=2)
-    model, history = learners.fit_with_early_stopping(matrix, overfitting, StoppingSettings(patience=2, train_rows=500))
+    monkeypatch.setattr(learners, "ROUNDS_PER_BLOCK", 3)
+    stopping = StoppingSettings(patience=2, watch_train=True, train_rows=500)
+    model, history = learners.fit_with_early_stopping(matrix, overfitting, stopping)
 
+    history = local_frame(matrix.rows.sparkSession, history, learners.ROUNDS_SCHEMA)
     curve = history.where("fold = 'validation'").orderBy("round_no").toPandas()
     assert len(model.trees) == curve.roc_auc.idxmax() + 1 == len(curve) - 2 and sum(fitted) < 100
     assert history.where("fold = 'train'").first().n_rows == 500
@@ -144,6 +202,7 @@ def test_streamed_decisions_equal_batch_decisions(spark, narrow_dir, artifact, t
         job = DecisionStream(spark, artifact[1], str(tmp_path))
         job.start(payment_stream(f"{narrow_dir}/test_transaction.parquet", identity, 1)).awaitTermination()
     assert job.decisions.batch_ids() == [0, 1, 2] and job.audit.read().count() == 123
+    assert {row.served_model for row in job.audit.read().collect()} == {RiskModel.load(spark, artifact[1]).version}
     assert_same_rows(job.decisions.read().drop("served_model"), expected)
 
 
@@ -217,8 +276,35 @@ def test_tuning_respects_the_time_limit_and_serves_the_best_settings(spark, narr
     assert len(project.served_model("leafwise").ensemble.trees) == 2
 
 
+def test_a_tuned_run_stops_its_trials_early_and_registers_the_winner(spark, narrow_dir, tmp_path):
+    impatient = SMALL.changed(model={"trees": 6, "learning_rate": 0.3}, stopping={"patience": 1})
+    trials = training.tune_and_register(spark, narrow_dir, impatient, str(tmp_path)).toPandas()
+    assert list(trials.last_round) == list((trials.best_round + 1).clip(upper=6)) and trials.last_round.min() < 6
+    assert (trials.last_auc <= trials.val_auc).all() and list(trials.outcome.notna()) == list(trials.is_best)
+    best = trials.loc[trials.val_auc.idxmax()]
+    assert best.is_best and (best.rounds, best.roc_auc) == pytest.approx((best.best_round, best.val_auc))
+
+    project = Project(spark, str(tmp_path))
+    runs = flatten_runs(project.tracker.runs()).collect()
+    (final,) = (run for run in runs if "parent_run_id" not in run.tags)
+    children = [run.best_iteration for run in runs if run.tags.get("parent_run_id") == final.run_id]
+    assert sorted(children) == sorted(trials.best_round) and final.params["model.max_depth"] == str(best.max_depth)
+    assert project.registry.versions().where(f"run_id = '{final.run_id}'").first().model_version == best.model_version
+    assert read_report_table(spark, project.reports, "roc_curve").first().run_id == final.run_id
+
+
+def test_ablation_fits_stop_early_and_log_their_real_best_round(spark, narrow_dir, tmp_path):
+    overfitting = {"trees": 1000, "learning_rate": 1.0, "min_leaf_rows": 2}
+    settings = SMALL.changed(model=overfitting, stopping={"enabled": True, "patience": 2})
+    project = Project(spark, str(tmp_path))
+    result = ablation.feature_ablation(labelled_payments(spark, narrow_dir), project, settings, [40], []).first()
+    curve = project.tracker.history().where("metric = 'val/auc'").toPandas().set_index("step").metric_value.sort_index()
+    assert result.rounds == flatten_runs(project.tracker.runs()).first().best_iteration == curve.idxmax()
+    assert len(curve) == result.rounds + 2 and result.val_auc == pytest.approx(curve.max())
+
+
 def test_tuning_falls_back_to_the_base_settings(spark, narrow_dir, tmp_path, monkeypatch):
-    monkeypatch.setattr(tuning, "fit_trees", lambda *_: 1 / 0)
+    monkeypatch.setattr(tuning, "fit_and_validate", lambda *_: 1 / 0)
     assert training.tune_hyperparameters(spark, narrow_dir, SMALL, str(tmp_path)).isEmpty()
     assert ModelSettings(**json.loads((tmp_path / "best_settings.json").read_text())["settings"]) == SMALL.model
     assert Project(spark, str(tmp_path)).served_model("leafwise")
@@ -282,7 +368,7 @@ def test_cross_validation_holds_every_row_out_once(spark, narrow_dir):
 def test_importances_single_out_the_planted_signal(spark, narrow_dir):
     ranked = training.feature_importance(spark, narrow_dir, SMALL).orderBy("place").toPandas()
     assert set(ranked.feature[:2]) == {"C1", "V2"} and ranked.importance.sum() == pytest.approx(1)
-    steady = training.importance_stability(spark, narrow_dir, SMALL).orderBy("place").toPandas()
+    steady = training.importance_stability(spark, narrow_dir, SMALL, fits=3).orderBy("place").toPandas()
     assert set(steady.feature[:2]) == {"C1", "V2"} and len(steady) == 20 and set(steady.n_fits) == {3}
     assert steady.rank_std[0] < 1
 
@@ -290,5 +376,15 @@ def test_importances_single_out_the_planted_signal(spark, narrow_dir):
 def test_drift_is_found_only_through_the_clock_in_steady_data(spark, narrow_dir, tmp_path):
     found = training.adversarial_drift(spark, narrow_dir, output=str(tmp_path)).first()
     histogram = read_result(spark, f"{tmp_path}/score_histogram").groupBy("fold").sum("n_rows")
-    assert found.drift and not training.held_out_drift(spark, narrow_dir).first().drift
+    assert found.drift and training.held_out_drift(spark, narrow_dir).first().drift is False
     assert_same_rows(histogram, [("train", found.n_train), ("validation", found.n_val)])
+
+
+def test_a_planted_drift_is_found_without_the_clock(spark, narrow_dir, folds, tmp_path):
+    # The late payments' made-up measure is shifted on purpose.
+    shifted = F.expr(f"float(V10 + IF(TransactionDT >= {folds['validation'].TransactionDT.min()}, 0.7, 0))")
+    tables = labelled_payments(spark, narrow_dir)
+    tables.transactions.withColumn("V10", shifted).write.parquet(f"{tmp_path}/train_transaction.parquet")
+    tables.identity.write.parquet(f"{tmp_path}/train_identity.parquet")
+    found = training.held_out_drift(spark, str(tmp_path)).first()
+    assert found.drift is True and found.adversarial_auc > 0.85
