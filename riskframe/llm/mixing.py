@@ -25,8 +25,8 @@ Weights = Mapping[Source, float] | Callable[[list[Source]], Mapping[Source, floa
 WORD = r"[^\x20\x09-\x0D]+"
 # One row per source is collected and broadcast. More sources than this are an error.
 MAX_SOURCES = 1_000_000
-# The part of a remainder, in words, that is left to the knapsack.
-KNAPSACK_WORDS = 8192
+# The part of a remainder, in words, that is left to the knapsack at its first and at its second attempt.
+KNAPSACK_WORDS, WIDE_KNAPSACK_WORDS = 1 << 13, 1 << 19
 # The documents of one source and length are ranked in this many independent slices.
 SLICES = 4096
 
@@ -123,15 +123,15 @@ def _slice_quotas(rows: DataFrame, seed: int) -> DataFrame:
 def fit_budget(lengths: np.ndarray, counts: np.ndarray, budget: int, random: np.random.Generator) -> np.ndarray:
     """How many documents to take of each length, longest first, so that their words add up to ``budget``.
 
-    If the knapsack cannot close the gap that the proportional part left, it tries once more with a gap that is
-    wider by twice the longest length, and the nearer sum wins.
+    If the knapsack cannot close the gap that the proportional part left, it tries once more with a far wider gap,
+    which for a small source is the whole budget, and the nearer sum wins.
     """
     best = np.zeros_like(counts)
-    for reserve in (KNAPSACK_WORDS, KNAPSACK_WORDS + 2 * int(lengths.max())):
+    for reserve in (KNAPSACK_WORDS, WIDE_KNAPSACK_WORDS + 2 * int(lengths.max())):
         taken = _proportional_counts(lengths, counts, max(budget - reserve, 0), random)
         taken += bounded_subset_sum(lengths, counts - taken, budget - int(taken @ lengths), random)
         best = min(taken, best, key=lambda chosen: abs(int(chosen @ lengths) - budget))
-        if best @ lengths == budget:
+        if 2 * abs(int(best @ lengths) - budget) <= np.gcd.reduce(lengths):
             break
     return best
 
