@@ -26,7 +26,7 @@ def fit_log_ratios(
     docs: DataFrame,
     target_ids: DataFrame,
     buckets: int = 1 << 16,
-    smoothing: float = 2.0,
+    smoothing: float = 20.0,
     max_target_documents: int = 500_000,
     seed: int = 0,
     id_column: str = "doc_id",

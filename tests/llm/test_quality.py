@@ -34,7 +34,7 @@ def test_weights_are_the_likelihood_ratios_of_two_n_gram_models(spark):
     expected = [sum(math.log((target[gram] + 2) / (raw[gram] * share + 2)) for gram in own) for own in grams]
 
     docs = documents(spark, enumerate(texts))
-    weighed = importance_resample(docs, fit_log_ratios(docs, docs.where("doc_id < 2")))
+    weighed = importance_resample(docs, fit_log_ratios(docs, docs.where("doc_id < 2"), smoothing=2))
     assert_same_rows(weighed.select("doc_id", "n_grams", "log_weight"), zip(range(4), map(len, grams), expected))
 
 
