@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskframe.functions.sqltext import ident
-from riskframe.operators.joins import salted_left_join
+from riskframe.operators.joins import salted_left_join, union_all
 from riskframe.session import parallelism
 
 BROADCAST_GROUPS = 100_000
@@ -67,8 +67,19 @@ def attach_groups(rows: DataFrame, groups: DataFrame, key: str, spread_by: str)
     return salted_left_join(rows, facts, [key], groups, [spread_by], share)
 
 
-def sample_per_class(labelled: DataFrame, key: str, per_class: int, seed: int) -> DataFrame:
-    """At most ``per_class`` rows with ``label`` 0 and as many with 1: those whose ``key`` hashes lowest."""
-    draw = seeded_hash(seed, "labelled sample", key)
-    negatives, positives = (labelled.where(F.col("label") == label).orderBy(draw).limit(per_class) for label in (0, 1))
-    return negatives.unionByName(positives)
+def bounded_sample(rows: DataFrame, n_rows: int, key: str, size: int, seed: int) -> DataFrame:
+    """At most ``size`` of the ``n_rows`` rows: those whose ``key`` hashes lowest.
+
+    A filter first thins the rows to about twice that number, so the task that picks them does not get ``size``
+    candidates from every partition.
+    """
+    draw = F.shiftrightunsigned(seeded_hash(seed, "sample", key), 1)
+    return rows.where(draw <= 2**63 * (2 * size + 100) / max(n_rows, 1)).orderBy(draw).limit(size)
+
+
+def sample_per_class(labelled: DataFrame, key: str, per_class: int, seed: int) -> tuple[DataFrame, list[int]]:
+    """A ``bounded_sample`` of the rows with ``label`` 0 and one of those with 1, and the sizes of both classes."""
+    in_class = [F.col("label") == label for label in (0, 1)]
+    sizes = list(labelled.agg(*map(F.count_if, in_class)).first())
+    samples = [bounded_sample(labelled.where(own), size, key, per_class, seed) for own, size in zip(in_class, sizes)]
+    return union_all(samples), sizes

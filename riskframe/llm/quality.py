@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from riskframe.llm.batches import hash_tokens, scramble, text_slices
-from riskframe.llm.frames import pick, seeded_hash
+from riskframe.llm.frames import bounded_sample, pick, seeded_hash
 from riskframe.operators.order_statistics import order_statistic
 from riskframe.sources.storage import checkpoint
 
@@ -41,8 +41,8 @@ def fit_log_ratios(
     """
     if buckets < 1 or smoothing <= 0:
         raise ValueError("buckets and smoothing must be positive")
-    targets = pick(target_ids, id=id_column).distinct().orderBy(seeded_hash(seed, "target sample", "id"))
-    targets = targets.limit(max_target_documents).withColumn("is_target", F.lit(True))
+    targets = bounded_sample(pick(target_ids, id=id_column), target_ids.count(), "id", max_target_documents, seed)
+    targets = targets.distinct().withColumn("is_target", F.lit(True))
     rows = pick(docs, id=id_column, text=text_column).join(F.broadcast(targets), "id", "left")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

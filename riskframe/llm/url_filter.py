@@ -84,8 +84,8 @@ def fit_url_model(
     any rows it allows everything.
     """
     rows = pick(labelled, url=url_column, label=label_column).where("url IS NOT NULL")
-    rows = rows.withColumn("label", F.col("label").try_cast("double")).distinct()
-    sample = checkpoint(sample_per_class(rows, "url", max_per_class, seed))
+    rows = rows.withColumn("label", F.col("label").try_cast("double"))
+    sample = checkpoint(sample_per_class(rows.distinct(), "url", max_per_class, seed)[0])
     n_allowed, n_blocked = sample.agg(*[F.count_if(F.col("label") == label) for label in (0, 1)]).first()
     if not (n_allowed and n_blocked):
         return UrlModel([0.0], math.log((n_blocked + 1) / (n_allowed + 1)), gram_sizes)
