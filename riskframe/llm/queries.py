@@ -15,7 +15,7 @@ from riskframe.llm.embedding_dedup import embedding_components
 from riskframe.llm.exact_dedup import exact_duplicates
 from riskframe.llm.frames import or_empty
 from riskframe.llm.mixing import mix_sources
-from riskframe.llm.packing import pack_best_fit
+from riskframe.llm.packing import assemble_sequences, pack_best_fit
 from riskframe.llm.quality import fit_log_ratios, importance_resample
 from riskframe.llm.sharding import shuffle_into_shards
 from riskframe.llm.simhash import simhash_components
@@ -56,8 +56,17 @@ def packed_sequences(spark: SparkSession, data_dir: str, tokenizer_dir: str | No
 
 def packing_layout(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """One row per token piece, with the CRC-32 of its ids, its sequence and its offset there."""
-    pieces = token_pieces(docs, tokenizer_path(TOKENIZER_FILE, tokenizer_dir), SEQUENCE_TOKENS, END_OF_DOCUMENT)
-    return pack_best_fit(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
+    pieces = _pieces(docs, tokenizer_dir).withColumn("ids_crc32", F.crc32("ids"))
+    return pack_best_fit(pieces.drop("ids"), SEQUENCE_TOKENS)
+
+
+def training_sequences(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """The packed sequences themselves, ready for a trainer: their token ids and where each piece starts."""
+    return assemble_sequences(pack_best_fit(_pieces(docs, tokenizer_dir), SEQUENCE_TOKENS))
+
+
+def _pieces(docs: DataFrame, tokenizer_dir: str | None) -> DataFrame:
+    return token_pieces(docs, tokenizer_path(TOKENIZER_FILE, tokenizer_dir), SEQUENCE_TOKENS, END_OF_DOCUMENT)
 
 
 def quality_sample(spark: SparkSession, data_dir: str) -> DataFrame:

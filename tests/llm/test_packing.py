@@ -11,6 +11,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from riskframe.llm import queries
+from riskframe.llm.__main__ import main
 from riskframe.llm.packing import assemble_sequences, best_fit, pack_best_fit
 from riskframe.llm.tokens import Encoder, token_pieces, tokenizer_path
 from riskframe.sources.storage import local_frame
@@ -18,7 +19,7 @@ from tests.llm.support import documents, odd_documents, with_clashing_columns
 from tests.support import assert_same_rows, records
 
 # Made-up fragments that sit on the edges of the tokenizer's splitting rules.
-FRAGMENTS = [" ", " ", "\n", "\t", "\xa0", " ", "\x85", "\x1c", "a", "é", "東", "1", "'s", ".", "<|endoftext|>"]
+FRAGMENTS = [*"  \n\t,'", "\xa0", " ", "\x85", "\x1c", "a", "é", "東", "1", "'s", ".", "<|endoftext|>"]
 
 
 @pytest.fixture(scope="module", params=["byte_bpe_50k.json", "word_bpe_49k.json"])
@@ -69,6 +70,14 @@ def test_odd_documents_can_be_read_back_from_their_sequences(spark):
     assert_same_rows(found, plain_pieces(odd_documents(), 512))
 
 
+def test_the_command_line_writes_sequences_of_token_ids(spark, tmp_path):
+    rows = [(1, "a longer made-up text"), (2, "short")]
+    documents(spark, rows).write.parquet(f"{tmp_path}/in")
+    main(["sequences", f"{tmp_path}/in", f"{tmp_path}/out"])
+    (*_, length, first), (*_, second) = plain_pieces(rows, 1024)
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/out").select("ids", "offsets"), [(first + second, [0, length])])
+
+
 def test_best_fit_takes_the_tightest_bin_and_not_the_first():
     assert best_fit([6, 7, 3, 4, 10, 1], capacity=10) == ([0, 1, 1, 0, 4, 5], [0, 0, 7, 6, 0, 0])
 
