@@ -5,10 +5,14 @@ rows of ``docs`` with every column unchanged, extra ones included, and an empty
 
 A stage tells documents apart by id, text and source together, so null and reused ids do not mix up their
 verdicts. Rows that agree in all three are repeats of one document.
+
+Run it as ``python corpus_pipeline.py DATA_FOLDER OUTPUT_FOLDER``.
 """
 
 from __future__ import annotations
 
+import sys
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,7 +22,7 @@ from riskframe.llm.quality import fit_log_ratios, importance_resample
 from riskframe.llm.queries import MIX_SETTINGS, SIMHASH_SETTINGS, good_documents, packing_layout
 from riskframe.llm.simhash import simhash_components
 from riskframe.operators.joins import one_per_key
-from riskframe.session import spread
+from riskframe.session import build_session, spread
 from riskframe.sources.storage import new_folder
 from riskframe.sources.tables import read_table
 
@@ -86,3 +90,7 @@ def _keyed(docs: DataFrame) -> DataFrame:
 def _one_row_each(keyed: DataFrame, chosen: DataFrame) -> DataFrame:
     """One row for every chosen key. Dropping repeats and joining share one shuffle."""
     return one_per_key(keyed.select("key", "row"), "key").join(chosen.select("key").distinct(), "key")
+
+
+if __name__ == "__main__":
+    run(build_session(), *sys.argv[1:])
