@@ -4,15 +4,18 @@ from __future__ import annotations
 
 import json
 import os
-from collections.abc import Iterator
-from itertools import chain, islice
+from collections.abc import Iterable, Iterator
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from riskframe.llm.batches import byte_strings, expand, text_bytes, text_slices
 from riskframe.llm.frames import pick
@@ -21,7 +24,7 @@ TOKEN_ID = np.dtype("<u4")
 SLICE_BYTES = 4 << 20
 CACHED_WORDS = 690_000
 CACHED_WORD_BYTES = 32
-WORDS_PER_CALL = 2048
+WORDS_PER_CALL = 128
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -61,7 +64,7 @@ def token_pieces(
             ids, bounds = shared.value["encoder"].encode(batch["text"])
             yield _pieces(batch["id"], np.insert(ids, bounds[1:], end_id), np.diff(bounds) + 1, max_length)
 
-    rows = pick(docs, id=id_column, text=text_column)
+    rows = pick(docs, id=id_column, text=text_column).withColumn("text", F.make_valid_utf8("text"))
     schema = StructType([rows.schema["id"], *StructType.fromDDL("piece int, start long, length long, ids binary")])
     return rows.mapInArrow(cut, schema).withColumnRenamed("id", id_column)
 
@@ -84,55 +87,88 @@ def _pieces(doc_ids: pa.Array, ids: np.ndarray, sizes: np.ndarray, max_length: i
 class Encoder:
     """Gives a tokenizer's ids, without added special tokens, while sparing it the words it has seen.
 
-    Byte-level BPE never merges across the point where a space follows a visible character. For such a tokenizer,
-    texts are cut at those points and each distinct word is encoded once. Any other tokenizer gets whole texts.
+    Plain byte-level BPE never merges across the ``_word_starts`` of a text. For such a tokenizer, texts are cut
+    there and each distinct word is encoded once. Any other tokenizer gets whole texts.
     """
 
     def __init__(self, definition: str):
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._by_word = _splits_before_spaces(json.loads(definition))
+        self._token_bytes = _token_bytes(json.loads(definition))
         self._known: dict[bytes, bytes] = {}
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, end to end, and the offsets between the texts."""
         data, bounds = text_bytes(texts)
-        is_cut = np.zeros(len(data) + 1, bool)
-        if self._by_word:
-            # Visible here is printable ASCII, or a two-byte character from U+00C0 on: none of them is white space.
-            after_visible = (data[1:-1] - np.uint8(0x21) < 0x5E) | (data[:-2] - np.uint8(0xC3) < 0x1D)
-            is_cut[2:-1] = (data[2:] == ord(" ")) & after_visible
+        if self._token_bytes is None:
+            per_text = list(self._ids(data, bounds))
+            return _packed(per_text), np.cumsum([0, *map(len, per_text)])
+        is_cut = _word_starts(data)
         is_cut[bounds] = True
         cuts = np.flatnonzero(is_cut)
         words = byte_strings(data, cuts).dictionary_encode()
-        encoded = self._encode_distinct(words.dictionary.to_numpy(zero_copy_only=False).tolist())
-        ids, word_bounds = text_bytes(pa.array(encoded, pa.large_binary()).take(words.indices))
+        ids, word_bounds = text_bytes(self._look_up(words.dictionary).take(words.indices))
         return ids.view(TOKEN_ID), word_bounds[np.searchsorted(cuts, bounds)] // TOKEN_ID.itemsize
 
-    def _encode_distinct(self, words: list[bytes]) -> list[bytes]:
-        encoded = list(map(self._known.get, words))
-        unknown = (position for position, ids in enumerate(encoded) if ids is None)
-        while positions := list(islice(unknown, WORDS_PER_CALL)):
-            texts = [words[position].decode(errors="replace") for position in positions]
-            found = [each.ids for each in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-            packed, start = np.fromiter(chain.from_iterable(found), TOKEN_ID).tobytes(), 0
-            for position, ids in zip(positions, found):
-                stop = start + len(ids) * TOKEN_ID.itemsize
-                encoded[position], start = packed[start:stop], stop
-            if len(self._known) < CACHED_WORDS:
-                self._known.update((words[at], encoded[at]) for at in positions if len(words[at]) <= CACHED_WORD_BYTES)
-        return encoded
-
-
-def _splits_before_spaces(definition: dict) -> bool:
-    splitter = definition.get("pre_tokenizer") or {}
-    added = definition.get("added_tokens", [])
-    return (
-        splitter.get("type") == "ByteLevel"
+    def _look_up(self, words: pa.Array) -> pa.Array:
+        """The ids of distinct words, from the cache or else from the tokenizer."""
+        encoded = pa.array(list(map(self._known.get, _as_list(words))), pa.large_binary())
+        unknown = words.filter(encoded.is_null())
+        fresh = self._encode_words(unknown)
+        if len(self._known) + len(unknown) <= CACHED_WORDS:
+            is_short = pc.less_equal(pc.binary_length(unknown), CACHED_WORD_BYTES)
+            self._known.update(zip(_as_list(unknown.filter(is_short)), _as_list(fresh.filter(is_short))))
+        return pc.replace_with_mask(encoded, encoded.is_null(), fresh)
+
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        """Encode many words per call, joined wherever they cannot merge, and part their ids by byte length."""
+        data, bounds = text_bytes(words)
+        calls = bounds[~_word_starts(data)[bounds] | (np.arange(len(bounds)) % WORDS_PER_CALL == 0)]
+        ids = _packed(self._ids(data, calls))
+        token_bounds = np.append(0, np.cumsum(self._token_bytes[ids]))
+        return byte_strings(ids, np.searchsorted(token_bounds, bounds) * TOKEN_ID.itemsize)
+
+    def _ids(self, data: np.ndarray, bounds: np.ndarray) -> Iterator[list[int]]:
+        for text in _as_list(byte_strings(data, bounds)):
+            yield self._tokenizer.encode_batch_fast([text.decode()], add_special_tokens=False)[0].ids
+
+
+def _as_list(strings: pa.Array) -> list[bytes]:
+    return strings.to_numpy(zero_copy_only=False).tolist()
+
+
+def _packed(id_lists: Iterable[list[int]]) -> np.ndarray:
+    return np.fromiter(chain.from_iterable(id_lists), TOKEN_ID)
+
+
+def _word_starts(data: np.ndarray) -> np.ndarray:
+    """For every offset in UTF-8 bytes, whether the byte-level pattern is sure to start a new word there.
+
+    It does at a space or line feed after printable ASCII or a two-byte character from U+00C0 on, none of which is
+    white space, and at a full stop or comma after a lower-case ASCII letter.
+    """
+    starts, before, at = np.zeros(len(data) + 1, bool), data[1:-1], data[2:]
+    after_visible = ((before > 0x20) & (before < 0x7F)) | ((data[:-2] >= 0xC3) & (data[:-2] <= 0xDF))
+    after_letter = (before >= ord("a")) & (before <= ord("z"))
+    starts[2:-1] = after_visible & ((at == ord(" ")) | (at == ord("\n")))
+    starts[2:-1] |= after_letter & ((at == ord(".")) | (at == ord(",")))
+    return starts
+
+
+def _token_bytes(definition: dict) -> np.ndarray | None:
+    """The bytes of text that each id stands for, if the definition is of plain, lossless byte-level BPE."""
+    model, splitter, added = definition["model"], definition.get("pre_tokenizer") or {}, definition["added_tokens"]
+    is_plain = (
+        (model.get("type"), splitter.get("type"), definition.get("normalizer")) == ("BPE", "ByteLevel", None)
         and splitter.get("use_regex", True)
         and not splitter.get("add_prefix_space")
-        and definition.get("normalizer") is None
-        and not definition["model"].get("dropout")
-        and not any(" " in token["content"] or token["rstrip"] for token in added)
+        and not any(map(model.get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix")))
+        and set(ByteLevel.alphabet()) <= model["vocab"].keys()
+        and not any(token["lstrip"] or token["rstrip"] or set(token["content"]) & set(" \n.,") for token in added)
     )
+    if not is_plain:
+        return None
+    sizes = {number: len(token) for token, number in model["vocab"].items()}
+    sizes |= {token["id"]: len(token["content"].encode()) for token in added}
+    return np.array([sizes.get(number, 0) for number in range(max(sizes) + 1)])
