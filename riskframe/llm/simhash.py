@@ -118,6 +118,7 @@ def _bounded_cells(nodes: DataFrame, max_distance: int, cell_size: int) -> DataF
         if finished:
             rows = attach_groups(rows, crowded, "cell", spread_by="node")
         else:
+            # The first cell holds every row, so its blocks are a constant.
             rows = rows.withColumn("blocks", F.lit(crowded.first()["blocks"]).cast("array<bigint>"))
         rows = rows.select("cell", "node", F.explode_outer("blocks").alias("block"))
         rows = rows.selectExpr("xxhash64(cell, block, node & block) AS cell", "node", "block IS NULL AS fits")

@@ -1,4 +1,4 @@
-"""Small inputs and plain reference computations. Every text here is made up for the tests."""
+"""Small inputs and plain computations to compare with. Every text here is made up for the tests."""
 
 from __future__ import annotations
 
