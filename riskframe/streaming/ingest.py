@@ -27,7 +27,7 @@ class PaymentIngest:
     the stream keeps no state. Rewriting the table for every batch would cost more the larger it grows.
     Instead a batch stores only its own changes, and readers merge them over the last snapshot. The first
     snapshot follows ``batches_per_snapshot`` batches and each further one as many again as there have been, so
-    all snapshots together stay within twice the size of the last.
+    a steadily growing table is copied about twice in all.
     """
 
     def __init__(self, spark: SparkSession, folder: str, batches_per_snapshot: int = 50) -> None:

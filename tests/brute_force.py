@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import csv
 import json
 import math
 import re
@@ -10,7 +11,7 @@ from itertools import combinations
 import numpy as np
 import pandas as pd
 
-from riskframe.schema import IDENTITY_COLUMNS, TEXT_COLUMNS
+from riskframe.schema import IDENTITY_COLUMNS, INTEGER_BITS, TEXT_COLUMNS, declared_type
 from tests.support import records
 
 # One provider's mail domains, and the upper-case texts that reveal a device's system or brand, first match first.
@@ -184,6 +185,20 @@ def shapley(trees: list[list[dict]], inputs: dict) -> dict[str, float]:
     return values
 
 
+def parsed_line(line: str, columns) -> dict:
+    row = dict.fromkeys(columns)
+    for name, text in zip(columns, next(csv.reader([line]))):
+        kind = declared_type(name)
+        if kind == "string":
+            row[name] = text or None
+        elif kind in INTEGER_BITS:
+            limit = 2 ** (INTEGER_BITS[kind] - 1)
+            row[name] = int(text) if re.fullmatch(r" *[+-]?\d+ *", text) and -limit <= int(text) < limit else None
+        elif re.fullmatch(r" *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)? *", text):
+            row[name] = float(np.float32(text) if kind == "float" else text)
+    return row
+
+
 def _override_value(name: str, value: object) -> object:
     if name in TEXT_COLUMNS:
         return value if isinstance(value, str | None) else json.dumps(value)

@@ -15,6 +15,7 @@ from riskframe.plans.calls import CALLS_SCHEMA, answer_calls, audit_records
 from riskframe.plans.scoring import explain_payments, global_attribution, score_payments
 from riskframe.plans.submission import write_submission
 from riskframe.queries import evaluation, scoring
+from riskframe.schema import IDENTITY_COLUMNS, KEY, UNLABELLED_COLUMNS
 from riskframe.settings import Settings
 from riskframe.sources.deliveries import Delivery
 from riskframe.sources.results import read_result
@@ -166,6 +167,21 @@ def test_a_submission_scores_the_last_line_of_each_listed_payment(spark, models,
     assert {file.read_text().split("\n")[0] for file in tmp_path.glob("out/**/*.csv")} == {"TransactionID,isFraud"}
 
 
+def test_the_submission_of_a_full_delivery_equals_brute_force(spark, data_dir):
+    latest = {"sample_submission": {}, "test_transaction": {}, "test_identity": {}}
+    headers = {"sample_submission": [KEY], "test_transaction": UNLABELLED_COLUMNS, "test_identity": IDENTITY_COLUMNS}
+    for line in sorted(records(data_dir, "raw_lines"), key=lambda line: line["line_id"]):
+        if line["dataset"] in latest and line["line_no"] and line["line_text"]:
+            row = brute_force.parsed_line(line["line_text"], headers[line["dataset"]])
+            latest[line["dataset"]][row[KEY]] = row
+    model, expected = brute_force.served(brute_force.registry(data_dir))["leafwise"], []
+    for key in latest["sample_submission"].keys() - {None}:
+        payment = latest["test_transaction"].get(key)
+        identity = latest["test_identity"].get(key, dict.fromkeys(IDENTITY_COLUMNS))
+        expected.append((key, payment and brute_force.probability(model, identity | payment)))
+    assert_same_rows(scoring.write_submission(spark, data_dir), expected)
+
+
 def test_requested_ids_filter_both_scans_before_any_shuffle(spark, tiny_dir, session_option):
     session_option("spark.sql.maxMetadataStringLength", "10000")
     plan = physical_plan(scoring.what_if_scores(spark, tiny_dir))
