@@ -83,8 +83,10 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
 
 def _keyed(docs: DataFrame) -> DataFrame:
     """The whole ``row``, its ``text`` and ``source``, and a ``key`` that is never null and sorts by id."""
-    content = F.xxhash64("text", F.isnull("text"), "source").alias("content")
-    return docs.select(F.struct("doc_id", content).alias("key"), "text", "source", F.struct("*").alias("row"))
+    key = F.struct("doc_id", F.xxhash64("text", F.isnull("text"), "source"))
+    # Nullable fields are what a key has after a trip through Parquet. A join that had to cast would shuffle again.
+    key = key.cast(f"struct<doc_id: {dict(docs.dtypes)['doc_id']}, content: bigint>")
+    return docs.select(key.alias("key"), "text", "source", F.struct("*").alias("row"))
 
 
 def _one_row_each(keyed: DataFrame, chosen: DataFrame) -> DataFrame:
