@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from riskframe.cli import available_queries
+from riskframe.features import encoders
 from riskframe.models import learners
 from riskframe.models import matrix as matrices
 from riskframe.models.artifact import RiskModel
@@ -25,10 +26,10 @@ from riskframe.queries import features, previews, training
 from riskframe.settings import ModelSettings, SearchSettings, StoppingSettings
 from riskframe.sources.results import read_result
 from riskframe.sources.storage import local_frame
-from riskframe.sources.tables import labelled_payments, new_payments, read_table
+from riskframe.sources.tables import Payments, labelled_payments, new_payments, read_table
 from riskframe.streaming.payments import DecisionStream, payment_stream
 from tests import brute_force, made_up
-from tests.support import assert_same_rows, joined_frame, with_time_folds
+from tests.support import assert_same_rows, joined_frame, physical_plan, with_time_folds
 
 SMALL = training.UNSTOPPED.changed(
     search={"trials": 3},
@@ -249,6 +250,13 @@ def test_a_registered_model_answers_what_if_calls_as_it_scores_edited_rows(spark
     assert (answers.probability - answers.base_probability)[0::4].mean() > 0.2
 
 
+def test_calls_for_one_payment_are_salted_by_their_call_id(spark, narrow_dir, matrix, monkeypatch, session_option):
+    session_option("spark.sql.debug.maxToStringFields", "1000")
+    monkeypatch.setattr(encoders, "BROADCAST_BYTES", 0)
+    calls = new_payments(spark, narrow_dir).joined().withColumn("call_id", F.monotonically_increasing_id())
+    assert "xxhash64(call_id" in physical_plan(matrix.feature_model.matrix(Payments(calls), ["call_id"]))
+
+
 def test_a_stopped_training_is_aborted_and_registers_nothing(spark, narrow_dir, tmp_path):
     project = Project(spark, str(tmp_path))
     no_train_rows = SMALL.changed(split={"embargo_seconds": 10**9})
