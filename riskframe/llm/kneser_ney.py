@@ -31,6 +31,8 @@ DISCOUNT = 0.75
 # An expression is distinctive if it has this log-likelihood ratio for being over MIN_RATE_RATIO times as common.
 MIN_EVIDENCE = 4.0
 MIN_RATE_RATIO = 2.0
+# Log ratios are added as whole multiples of this, so that a text's sums do not depend on its neighbours in a batch.
+RATIO_UNIT = 2.0**-28
 
 
 def words_of(texts: pa.Array) -> Tokens:
@@ -59,15 +61,25 @@ class ClassModels:
         result[:, listed] += self.bigram_probability[:, bigram[listed]]
         return result
 
-    def mean_log_likelihoods(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Each text's log-likelihood per word in each class (0 without words), and its number of words."""
+    def margins(self, texts: pa.Array, passage_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Each text's number of words, and class 1's lead in log-likelihood per word: overall and in its best passage.
+
+        Every word ends a passage of ``passage_words`` words, in which places before the text's start are neutral.
+        A text without words has margins of 0.
+        """
         tokens = words_of(texts)
         word = self._word_index.get_indexer(tokens.hashes.view(np.int64))
         context, followers = np.full_like(word, -1), tokens.followers
         context[followers] = word[followers - 1]
-        totals = [np.bincount(tokens.text, logs, len(texts)) for logs in np.log(self.probabilities(context, word))]
-        n_words = np.bincount(tokens.text, minlength=len(texts))
-        return np.array(totals) / np.maximum(n_words, 1), n_words
+        other, own = self.probabilities(context, word)
+        running = np.append(0, np.rint(np.log(own / other) / RATIO_UNIT).astype(np.int64).cumsum())
+
+        bounds = np.searchsorted(tokens.text, np.arange(len(texts) + 1))
+        n_words, best = np.diff(bounds), np.zeros(len(texts), np.int64)
+        starts = np.maximum(np.arange(len(word)) + 1 - passage_words, bounds[tokens.text])
+        best[n_words > 0] = np.maximum.reduceat(running[1:] - running[starts], bounds[:-1][n_words > 0])
+        overall = np.diff(running[bounds]) / np.maximum(n_words, 1)
+        return n_words, overall * RATIO_UNIT, best / passage_words * RATIO_UNIT
 
 
 def _bigram_keys(context: np.ndarray, word: np.ndarray) -> np.ndarray:

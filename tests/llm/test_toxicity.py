@@ -47,6 +47,35 @@ def test_words_and_word_order_count_but_rare_and_copied_wording_does_not(spark,
         assert row.score > 0.7 if row.doc_id else row.score < 0.3
 
 
+def test_harmless_text_around_a_toxic_passage_does_not_hide_it(spark):
+    def text(seed: int, toxic: int, words: int) -> str:
+        return f"{prose(seed, words)} {'grolk w1 sod off w2 grolk' * toxic} {prose(seed + 10_000, words)}"
+
+    labels = [(n, int(n % 4 == 0)) for n in range(600)]
+    docs = documents(spark, [(n, text(n, toxic, 20 + n % 7 * 40)) for n, toxic in labels])
+    fitted = fit_toxicity(docs, local_frame(spark, labels, LABELS_SCHEMA))
+    long_docs = documents(spark, [(toxic, text(5000, toxic, 20_000)) for toxic in (0, 1)])
+    clean, toxic = sorted(score_toxicity(long_docs, fitted).collect())
+    assert toxic.margin - clean.margin < 0.002 and clean.score < 0.3 and toxic.score > 0.7
+
+
+@pytest.mark.parametrize("passage_words", [1, 3, 32])
+def test_margins_equal_a_plain_loop_over_every_passage(model, passage_words):
+    models = model.language_models
+    texts = [None, "grolk", "", f"{prose(1, 50)} sod off", f"sod off {prose(2, 70)} grolk grolk w1", prose(3, 9), "?"]
+    expected = []
+    for text in texts:
+        hashes = words_of(pa.array([text or ""])).hashes.view(np.int64)
+        word = pd.Index(models.vocabulary).get_indexer(hashes)
+        ordinary, toxic = np.log(models.probabilities(np.append(-1, word)[:-1], word))
+        ratios = toxic - ordinary
+        passages = [ratios[: last + 1][-passage_words:].sum() / passage_words for last in range(len(word))]
+        expected.append((len(word), ratios.sum() / max(len(word), 1), max(passages, default=0)))
+    measured = np.column_stack(models.margins(pa.array(texts), passage_words))
+    assert measured == pytest.approx(np.array(expected), abs=1e-7)
+    assert not np.any(models.margins(pa.array(["", "?"]), passage_words))
+
+
 def test_both_models_are_distributions_in_every_context(model):
     models = model.language_models
     words = np.arange(-1, len(models.vocabulary))
@@ -75,8 +104,14 @@ def test_odd_rows_get_scores_that_follow_the_text_alone(spark, model):
 
 def test_calibration_restores_the_class_ratio_of_an_uneven_sample():
     margins, labels = np.tile([0.0, 1.0], 2000), np.repeat([0, 1], 2000)
-    fitted = calibrate(margins, labels, class_sizes=[90_000, 10_000])
-    assert (fitted.slope, fitted.intercept) == pytest.approx((0, np.log(1 / 9)), abs=0.01)
+    fitted = calibrate(margins[:, None], labels, class_sizes=[90_000, 10_000])
+    assert (*fitted.slopes, fitted.intercept) == pytest.approx((0, np.log(1 / 9)), abs=0.01)
+
+
+def test_calibration_ignores_a_margin_that_falls_with_the_label():
+    labels, noise = np.repeat([0, 1], 500), np.random.default_rng(0).normal(size=(1000, 2))
+    rising, falling = calibrate(labels[:, None] * [2, -2] + noise, labels, class_sizes=[500, 500]).slopes
+    assert rising > 1 and falling == 0
 
 
 def test_one_class_or_no_rows_give_constant_scores(spark):
