@@ -17,11 +17,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskframe.llm.exact_dedup import exact_duplicates
+from riskframe.llm.frames import apply_verdicts
 from riskframe.llm.mixing import mix_sources
-from riskframe.llm.quality import fit_log_ratios, importance_resample
+from riskframe.llm.quality import fit_log_ratios, resampled_rows
 from riskframe.llm.queries import MIX_SETTINGS, SIMHASH_SETTINGS, good_documents, packing_layout
 from riskframe.llm.simhash import simhash_components
-from riskframe.operators.joins import one_per_key
 from riskframe.session import build_session, spread
 from riskframe.sources.storage import new_folder
 from riskframe.sources.tables import read_table
@@ -29,31 +29,27 @@ from riskframe.sources.tables import read_table
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep what importance resampling draws. Null and blank texts go, and repeats share their fate."""
-    keyed, log_ratios = _keyed(docs), fit_log_ratios(spread(docs), good_documents(spark, sf_dir))
-    kept = importance_resample(spread(keyed), log_ratios, id_column="key").where("kept")
-    return keyed.select("key", "row").join(kept, "key", "left_semi").select("row.*")
+    docs = spread(docs)
+    return resampled_rows(docs, fit_log_ratios(docs, good_documents(spark, sf_dir)))
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row of each text, ignoring the case of A-Z: that with the largest id. Null equals empty."""
     keyed = _keyed(docs)
-    return _one_row_each(keyed, exact_duplicates(keyed, id_column="key").where("kept")).select("row.*")
+    return apply_verdicts(keyed, exact_duplicates(keyed, id_column="key").selectExpr("key", "int(kept) AS times"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row of each SimHash group: that with the smallest id, null first. Texts without words are a group."""
     keyed = _keyed(docs)
     groups = simhash_components(spread(keyed), id_column="key", **SIMHASH_SETTINGS)
-    return _one_row_each(keyed, groups.where("key = component_id")).select("row.*")
+    return apply_verdicts(keyed, groups.selectExpr("key", "int(key = component_id) AS times"), at_most=1)
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Return each row as often as the mix takes it, up to twice, under its own id. Texts without words go."""
     keyed = _keyed(docs)
-    taken = mix_sources(spread(keyed), id_column="key", **MIX_SETTINGS).where("times > 0")
-    times = taken.groupBy("key").agg(F.sum("times").alias("times"))
-    rows = one_per_key(keyed.select("key", "row"), "key").join(times, "key")
-    return rows.select("row", F.explode(F.sequence(F.lit(1), "times"))).select("row.*")
+    return apply_verdicts(keyed, mix_sources(spread(keyed), id_column="key", **MIX_SETTINGS))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -89,10 +85,5 @@ def _keyed(docs: DataFrame) -> DataFrame:
     return docs.select(key.alias("key"), "text", "source", F.struct("*").alias("row"))
 
 
-def _one_row_each(keyed: DataFrame, chosen: DataFrame) -> DataFrame:
-    """One row for every chosen key. Dropping repeats and joining share one shuffle."""
-    return one_per_key(keyed.select("key", "row"), "key").join(chosen.select("key").distinct(), "key")
-
-
 if __name__ == "__main__":
     run(build_session(), *sys.argv[1:])

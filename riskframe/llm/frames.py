@@ -12,10 +12,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskframe.functions.sqltext import ident
-from riskframe.operators.joins import salted_left_join, union_all
+from riskframe.operators.joins import one_per_key, salted_left_join, union_all
 from riskframe.session import parallelism
+from riskframe.sources.storage import checkpoint
 
 BROADCAST_GROUPS = 100_000
+BROADCAST_VERDICTS = 1_000_000
 MIN_ROWS_PER_SALT = 1_000
 
 
@@ -67,6 +69,31 @@ def attach_groups(rows: DataFrame, groups: DataFrame, key: str, spread_by: str)
     return salted_left_join(rows, facts, [key], groups, [spread_by], share)
 
 
+def apply_verdicts(
+    rows: DataFrame, verdicts: DataFrame, at_most: int | None = None, broadcast_keys: int = BROADCAST_VERDICTS
+) -> DataFrame:
+    """Each ``row`` as often as the ``times`` of its ``key`` add up to, or ``at_most``. Rows with one key are copies.
+
+    ``verdicts`` has one row for each of ``rows``, and keys are narrow and never null. If at most ``broadcast_keys``
+    keys change their number of rows, only those are broadcast and the other rows stay where they are. Beyond that,
+    one copy of every row is shuffled. The result is the same, and a hot key is thinned before any shuffle.
+    """
+    times = F.least(F.sum("times"), F.lit(at_most)).alias("times")
+    totals = checkpoint(verdicts.groupBy("key").agg(F.count("*").alias("n_rows"), times))
+    changes, is_thinned = totals.where("times != n_rows"), F.expr("times % n_rows != 0")
+    n_changes, n_thinned = changes.agg(F.count("*"), F.count_if(is_thinned)).first()
+    rows = rows.select("key", "row")
+    if n_changes > broadcast_keys:
+        counted = one_per_key(rows, "key").join(totals, "key")
+    else:
+        counted = rows.join(F.broadcast(changes), "key", "left").where(~is_thinned.eqNullSafe(True))
+        counted = counted.selectExpr("row", "coalesce(times DIV n_rows, 1) AS times")
+        if n_thinned:
+            thinned = one_per_key(rows.join(F.broadcast(changes.where(is_thinned)), "key"), "key")
+            counted = counted.union(thinned.select("row", "times"))
+    return counted.where("times > 0").select("row", F.explode(F.sequence(F.lit(1), "times"))).select("row.*")
+
+
 def bounded_sample(rows: DataFrame, n_rows: int, key: str, size: int, seed: int) -> DataFrame:
     """At most ``size`` of the ``n_rows`` rows: those whose ``key`` hashes lowest.
 

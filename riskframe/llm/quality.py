@@ -12,10 +12,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from riskframe.functions.sqltext import ident
 from riskframe.llm.batches import hash_tokens, scramble, text_slices
 from riskframe.llm.frames import bounded_sample, pick, seeded_hash
 from riskframe.operators.order_statistics import order_statistic
@@ -86,17 +87,13 @@ def importance_resample(
     shared_ratios = docs.sparkSession.sparkContext.broadcast(log_ratios)
 
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ratios = shared_ratios.value
         for batch in text_slices(batches):
-            bucket, text = _hashed_ngrams(batch["text"], len(ratios))
-            n_grams = np.bincount(text, minlength=batch.num_rows)
-            log_weights = np.bincount(text, ratios[bucket], batch.num_rows).astype(np.float64)
+            n_grams, log_weights = _weigh(batch["text"], shared_ratios.value)
             yield pa.record_batch({"id": batch["id"], "n_grams": n_grams, "log_weight": log_weights})
 
     rows = pick(docs, id=id_column, text=text_column)
     rows = rows.mapInArrow(weigh, StructType([rows.schema["id"]]).add("n_grams", "long").add("log_weight", "double"))
-    uniform = (F.shiftrightunsigned(seeded_hash(seed, "gumbel", "id"), 12) + 0.5) / 2**52
-    key = F.when(F.col("n_grams") > 0, F.col("log_weight") - F.log(-F.log(uniform)))
+    key = F.when(F.col("n_grams") > 0, F.col("log_weight") + _gumbel_noise("id", seed))
     rows = checkpoint(rows.withColumn("gumbel_key", key))
 
     if sample_size is None:
@@ -106,6 +103,44 @@ def importance_resample(
     return rows.withColumn("kept", kept).withColumnRenamed("id", id_column)
 
 
+def resampled_rows(
+    docs: DataFrame,
+    log_ratios: np.ndarray,
+    sample_size: int | None = None,
+    min_ratio: float = 0.8,
+    seed: int = 0,
+    id_column: str = "doc_id",
+    text_column: str = "text",
+) -> DataFrame:
+    """The rows of ``docs``, with all their columns, that ``importance_resample`` keeps.
+
+    A key follows from its own row. Once the lowest kept one is known, the sample is therefore a filter on a second
+    scan, and no text is shuffled or stored, however large the corpus.
+    """
+    judged = importance_resample(docs, log_ratios, sample_size, min_ratio, seed, id_column, text_column)
+    lowest_key = judged.where("kept").agg(F.min("gumbel_key")).first()[0]
+    shared_ratios = docs.sparkSession.sparkContext.broadcast(log_ratios)
+
+    @F.arrow_udf("double")
+    def log_weight(texts: pa.Array) -> pa.Array:
+        slices = text_slices([pa.record_batch({"text": texts})])
+        weighed = (_weigh(batch["text"], shared_ratios.value) for batch in slices)
+        return pa.concat_arrays([pa.array(log_weights, mask=n_grams == 0) for n_grams, log_weights in weighed])
+
+    return docs.where(log_weight(ident(text_column)) + _gumbel_noise(ident(id_column), seed) >= F.lit(lowest_key))
+
+
+def _gumbel_noise(id_column: str, seed: int) -> Column:
+    uniform = (F.shiftrightunsigned(seeded_hash(seed, "gumbel", id_column), 12) + 0.5) / 2**52
+    return -F.log(-F.log(uniform))
+
+
+def _weigh(texts: pa.Array, log_ratios: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each text's number of n-grams and its log weight."""
+    bucket, text = _hashed_ngrams(texts, len(log_ratios))
+    return np.bincount(text, minlength=len(texts)), np.bincount(text, log_ratios[bucket], len(texts)).astype(np.float64)
+
+
 def _hashed_ngrams(texts: pa.Array, buckets: int) -> tuple[np.ndarray, np.ndarray]:
     """The bucket of every token and every pair of adjacent tokens, and the position of the text it is from."""
     tokens = hash_tokens(texts, with_marks=True)

@@ -6,10 +6,10 @@ import pandas as pd
 import pytest
 
 from riskframe.llm import queries
-from riskframe.llm.quality import fit_log_ratios, importance_resample
+from riskframe.llm.quality import fit_log_ratios, importance_resample, resampled_rows
 from riskframe.sources.tables import read_table
-from tests.llm.support import documents, odd_documents
-from tests.support import assert_same_rows
+from tests.llm.support import documents, odd_documents, prose
+from tests.support import assert_same_rows, physical_plan
 
 
 def test_junk_goes_and_good_documents_stay_among_those_whose_labels_were_not_seen(spark, data_dir):
@@ -53,6 +53,16 @@ def test_odd_rows_without_targets_keep_all_that_has_text(spark, sample_size, n_k
     assert sorted(result.doc_id[result.gumbel_key.isna()]) == [1, 2, 3] and result.n_grams.max() == 2 * 90_000 - 1
 
 
+@pytest.mark.parametrize("sample_size", [0, 100, 1000])
+def test_the_filter_returns_the_kept_rows_without_a_shuffle(spark, sample_size):
+    docs = documents(spark, [*odd_documents()[:3], *((number, prose(number, 9)) for number in range(10, 300))])
+    ratios = np.random.default_rng(0).normal(size=64)
+    kept = importance_resample(docs, ratios, sample_size, seed=3).where("kept")
+    rows = resampled_rows(docs, ratios, sample_size, seed=3)
+    assert_same_rows(rows, docs.join(kept, "doc_id", "left_semi"))
+    assert rows.count() == min(sample_size, 290) and "Exchange" not in physical_plan(rows)
+
+
 def test_an_empty_table_gives_no_rows(spark):
     docs = documents(spark, [])
     assert importance_resample(docs, fit_log_ratios(docs, docs)).collect() == []
