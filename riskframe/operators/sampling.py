@@ -6,7 +6,7 @@ needs no sort, and the outcome depends on neither row order, file layout nor tas
 
 from __future__ import annotations
 
-from collections.abc import Callable, Hashable, Mapping
+from collections.abc import Callable, Hashable, Mapping, Sequence
 from fractions import Fraction
 from functools import reduce
 from operator import or_
@@ -18,6 +18,7 @@ from riskframe.operators.joins import one_per_key
 from riskframe.operators.order_statistics import order_statistics
 from riskframe.operators.ordering import with_row_number
 from riskframe.schema import KEY, LABEL
+from riskframe.session import map_concurrently
 from riskframe.sources.storage import checkpoint
 
 Sizes = Mapping[Hashable, int]
@@ -44,12 +45,22 @@ def is_drawn(df: DataFrame, quotas_for: Callable[[Sizes], Sizes], seed: int, by:
 
     Copies of a row count once and share its fate.
     """
-    place = shuffled(seed)
+    return draws(df, [quotas_for], shuffled(seed), by)[0]
+
+
+def draws(
+    df: DataFrame, quota_rules: Sequence[Callable[[Sizes], Sizes]], place: Column, by: str | None = None
+) -> list[Column]:
+    """``is_drawn`` for several rules at once. Each takes the lowest ``place``s, so larger draws hold smaller ones."""
     candidates = checkpoint(df.select(*([by] if by else []), place.alias("place")).distinct())
-    cut_offs = order_statistics(candidates, "place", quotas_for, by)
     row_class = F.col(by) if by else F.lit(None)
-    conditions = [row_class.eqNullSafe(name) & (place <= last.value) for name, last in cut_offs.items()]
-    return reduce(or_, conditions, F.lit(False))
+
+    def draw(quotas_for: Callable[[Sizes], Sizes]) -> Column:
+        cut_offs = order_statistics(candidates, "place", quotas_for, by)
+        conditions = [row_class.eqNullSafe(name) & (place <= last.value) for name, last in cut_offs.items()]
+        return reduce(or_, conditions, F.lit(False))
+
+    return map_concurrently(df.sparkSession, draw, quota_rules)
 
 
 def uniform_sample(df: DataFrame, size: int, seed: int = 42) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,7 +14,7 @@ from riskframe.functions.sqltext import ident
 from riskframe.operators.joins import one_per_key
 from riskframe.operators.order_statistics import exact_share, order_statistic
 from riskframe.operators.ordering import with_row_number
-from riskframe.operators.sampling import Sizes, is_drawn, proportional_quotas, shuffled
+from riskframe.operators.sampling import Sizes, draws, is_drawn, proportional_quotas, shuffled
 from riskframe.schema import DROPPED, FOLD, KEY, LABEL, TIME, TRAIN, VALIDATION
 from riskframe.settings import SplitSettings
 
@@ -73,14 +74,36 @@ def stratified_split(df: DataFrame, settings: SplitSettings = SplitSettings(), l
     return df.withColumn(FOLD, _fold_name(_random_conditions(df, settings, label)))
 
 
+def fold_number(df: DataFrame, folds: int = 5, seed: int = 42, shuffle: bool = True, label: str = LABEL) -> Column:
+    """A row's fold, from 0. The folds' numbers of ids differ by at most 1, overall and in each class.
+
+    A fold is a range of each class's shuffled ids, so the number follows from the row itself. Wide rows get it
+    without a join, and the copies of an id share it without meeting.
+    """
+    if folds < 2:
+        raise ValueError("cross-validation needs at least two folds")
+
+    def quotas_before(fold: int, sizes: Sizes) -> Sizes:
+        def dealt(n_ids: int) -> int:
+            return n_ids // folds * fold + min(n_ids % folds, fold)
+
+        # The sizes are those of dealing the classes out in turn, each starting where the one before ended.
+        quotas, earlier = {}, 0
+        for name in sorted(sizes, key=str):
+            quotas[name] = dealt(earlier + sizes[name]) - dealt(earlier)
+            earlier += sizes[name]
+        return quotas
+
+    place = shuffled(seed, "deal") if shuffle else F.col(KEY)
+    before = draws(df, [partial(quotas_before, fold) for fold in range(1, folds)], place, by=label)
+    return sum((~is_before).cast("int") for is_before in before)
+
+
 def stratified_kfold(
     df: DataFrame, folds: int = 5, seed: int = 42, shuffle: bool = True, label: str = LABEL
 ) -> DataFrame:
-    """One row per id with a ``fold`` from 0. Fold sizes differ by at most 1, overall and in each class."""
-    if folds < 2:
-        raise ValueError("cross-validation needs at least two folds")
-    dealt = with_row_number(one_per_key(df), [label, shuffled(seed, "deal") if shuffle else KEY], FOLD)
-    return dealt.withColumn(FOLD, ((F.col(FOLD) - 1) % folds).cast("int"))
+    """One row per id, with its ``fold_number`` as ``fold``."""
+    return one_per_key(df).withColumn(FOLD, fold_number(df, folds, seed, shuffle, label))
 
 
 def earliest_rows(df: DataFrame, limit: int, time_column: str = TIME, among: Column | None = None) -> DataFrame:
