@@ -17,7 +17,7 @@ from riskframe.session import parallelism
 from riskframe.sources.storage import checkpoint
 
 BROADCAST_GROUPS = 100_000
-BROADCAST_VERDICTS = 1_000_000
+BROADCAST_VERDICTS = 500_000
 MIN_ROWS_PER_SALT = 1_000
 
 
