@@ -21,8 +21,8 @@ from riskframe.llm.batches import byte_strings, expand, text_bytes, text_slices
 from riskframe.llm.frames import pick
 
 TOKEN_ID = np.dtype("<u4")
-SLICE_BYTES = 4 << 20
-CACHED_WORDS = 690_000
+SLICE_BYTES = 1 << 20
+CACHED_WORDS = 340_000
 CACHED_WORD_BYTES = 32
 WORDS_PER_CALL = 128
 
