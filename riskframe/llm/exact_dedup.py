@@ -9,6 +9,9 @@ and doubles whenever an overfull bucket has to be split; buckets that fit keep t
 of all texts with one key. Different texts that collide become successive links of that key's chain. Splitting
 cannot relieve a bucket that a single key fills, so such a key is dealt over overflow pages, each with its own
 owner. Only the first text of each of their links is stored, to be compared with those of the other pages.
+
+A text whose key occurs once has nothing to be compared with. A Bloom filter of the repeated keys lets its entry go
+to the owner without the bytes. The filter has a fixed size and errs only by sending a text needlessly.
 """
 
 from __future__ import annotations
@@ -29,6 +32,8 @@ BUCKETS_PER_TASK = 4
 # The directory and the list of overflowing keys are broadcast. Neither has more than 2 ** MAX_DEPTH entries.
 MAX_DEPTH = 20
 SPARE_DEPTH = 2
+# The filter of repeated keys is broadcast too, as at most 2 ** FILTER_DEPTH words of 64 bits.
+FILTER_DEPTH = 20
 
 
 def exact_duplicates(
@@ -62,31 +67,43 @@ def exact_duplicates(
 
 
 def build_index(entries: DataFrame, folder: str, bucket_bytes: int = BUCKET_BYTES) -> None:
-    """Index rows of ``id``, binary ``text`` and non-negative ``key``. The texts are scanned twice and shuffled once."""
+    """Index rows of ``id``, binary ``text`` and non-negative ``key``, in two scans and one shuffle of the copies."""
     spark = entries.sparkSession
-    keys = checkpoint(entries.groupBy("key").agg(F.sum(F.octet_length("text") + ENTRY_BYTES).alias("load")))
+    load = F.sum(F.octet_length("text") + ENTRY_BYTES).alias("load")
+    keys = checkpoint(entries.groupBy("key").agg(load, (F.count("*") > 1).alias("is_repeated")))
     total = keys.agg(F.sum("load")).first()[0] or 0
     n_buckets = max(total / bucket_bytes, BUCKETS_PER_TASK * parallelism(spark))
     n_buckets = min(n_buckets, 2 ** (MAX_DEPTH - SPARE_DEPTH))
     capacity = max(math.ceil(total / n_buckets), 1)
 
     finest = math.ceil(math.log2(n_buckets)) + SPARE_DEPTH
-    overflows = F.col("load") > capacity
+    overflows = F.col("is_repeated") & (F.col("load") > capacity)
     loads = dict(keys.where(~overflows).groupBy(_leading_bits(finest)).agg(F.sum("load")).collect())
     directory = grow_directory([loads.get(prefix, 0) for prefix in range(2**finest)], capacity)
     numbered_table(spark, directory, "int", "prefix", "bucket").write.parquet(f"{folder}/directory")
 
     overflowing = keys.where(overflows).select("key", F.ceil(F.col("load") / capacity).alias("n_pages"))
     routed = (
-        entries.withColumn("prefix", _leading_bits(len(directory).bit_length() - 1))
+        without_lone_texts(entries.withColumn("text_sha256", F.sha2("text", 256)), keys.where("is_repeated"))
+        .withColumn("prefix", _leading_bits(len(directory).bit_length() - 1))
         .withColumn("draw", F.xxhash64("id", F.spark_partition_id()))
         .join(F.broadcast(spark.read.parquet(f"{folder}/directory")), "prefix", "left")
         .join(F.broadcast(overflowing), "key", "left")
-        .selectExpr("bucket", "coalesce(1 + pmod(draw, n_pages), 0) AS page", "key", "id", "text")
+        .selectExpr("bucket", "coalesce(1 + pmod(draw, n_pages), 0) AS page", "key", "id", "text_sha256", "text")
     )
     _chain(routed.repartition("bucket", "page")).write.parquet(f"{folder}/pages")
 
 
+def without_lone_texts(entries: DataFrame, repeated_keys: DataFrame) -> DataFrame:
+    """All entries, with a null ``text`` where the ``key`` is surely not one of ``repeated_keys``. None is shuffled."""
+    word = _leading_bits(FILTER_DEPTH).alias("word")
+    mask = F.expr("shiftleft(1L, hash(key, 1) & 63) | shiftleft(1L, hash(key, 2) & 63)")
+    words = repeated_keys.groupBy(word).agg(F.bit_or(mask).alias("bits"))
+    probed = entries.select("*", word).join(F.broadcast(words), "word", "left")
+    may_be_repeated = F.col("bits").bitwiseAND(mask) == mask
+    return probed.withColumn("text", F.when(may_be_repeated, F.col("text"))).select(*entries.columns)
+
+
 def grow_directory(loads: Sequence[int], capacity: int) -> list[int]:
     """The bucket of each directory entry, given the load of equal key ranges whose number is a power of two.
 
@@ -116,7 +133,7 @@ def _chain(owned: DataFrame) -> DataFrame:
         "key",
         "id",
         F.dense_rank().over(chain).alias("link"),
-        F.sha2("text", 256).alias("text_sha256"),
+        "text_sha256",
         F.when(heads_overflow_link, F.col("text")).alias("text"),
     )
     link = Window.partitionBy("bucket", "page", "key", "link").orderBy(F.desc_nulls_last("id"))

@@ -3,8 +3,8 @@ from hashlib import sha256
 
 import pytest
 
-from riskframe.llm import queries, queries_sql
-from riskframe.llm.exact_dedup import exact_duplicates, grow_directory
+from riskframe.llm import exact_dedup, queries, queries_sql
+from riskframe.llm.exact_dedup import exact_duplicates, grow_directory, without_lone_texts
 from tests.llm.support import documents, odd_documents, prose
 from tests.support import assert_same_rows, connect
 
@@ -47,6 +47,19 @@ def test_a_text_that_fills_half_the_table_is_spread_over_overflow_pages(spark, t
     assert all(directory[entry.key >> 63 - depth] == entry.bucket for entry in pages)
 
 
+def test_every_repeated_key_keeps_its_text_and_hardly_any_other(spark, monkeypatch):
+    monkeypatch.setattr(exact_dedup, "FILTER_DEPTH", 8)
+    entries = spark.range(10_000).selectExpr("id", "shiftrightunsigned(xxhash64(id), 1) AS key", "X'00' AS text")
+    sent = without_lone_texts(entries, entries.where("id < 1000")).toPandas().set_index("id").text.notna().sort_index()
+    assert len(sent) == 10_000 and sent[:1000].all() and sent[1000:].mean() < 0.03
+
+
+def test_a_full_filter_changes_no_result(spark, monkeypatch):
+    monkeypatch.setattr(exact_dedup, "FILTER_DEPTH", 0)
+    rows = [*odd_documents(), *((100 + number, prose(number % 700, 10)) for number in range(1000))]
+    assert_same_rows(exact_duplicates(documents(spark, rows)), by_definition(rows))
+
+
 def test_the_directory_doubles_and_splits_only_overfull_buckets():
     assert grow_directory([1, 1, 1, 1, 1, 1, 1, 1], capacity=8) == [0b1]
     assert grow_directory([1, 1, 1, 1, 1, 1, 1, 2], capacity=8) == [0b10, 0b11]
