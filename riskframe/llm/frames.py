@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import json
 import struct
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
 from string import ascii_lowercase, ascii_uppercase
 from typing import Any
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from riskframe.functions.sqltext import ident
 from riskframe.operators.joins import one_per_key, salted_left_join, union_all
@@ -19,6 +21,10 @@ from riskframe.sources.storage import checkpoint
 BROADCAST_GROUPS = 100_000
 BROADCAST_VERDICTS = 500_000
 MIN_ROWS_PER_SALT = 1_000
+BATCH_BYTES_OPTION = "spark.sql.execution.arrow.maxBytesPerBatch"
+TEXT_BATCH_BYTES = 2 << 20
+
+Batches = Iterator[pa.RecordBatch]
 
 
 def pick(df: DataFrame, **columns: str) -> DataFrame:
@@ -36,6 +42,22 @@ def ascii_lower(text: Column | str) -> Column:
     return F.translate(text, ascii_uppercase, ascii_lowercase)
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Have the session send Python about ``TEXT_BATCH_BYTES`` at a time, unless it has been given a size already.
+
+    A task holds its batch several times over outside the JVM's heap, and texts fill Spark's default of 64 MB.
+    Batches end between rows, so no text is cut. The option stays set, because results are computed lazily.
+    """
+    if spark.conf.get(BATCH_BYTES_OPTION, None) is None:
+        spark.conf.set(BATCH_BYTES_OPTION, TEXT_BATCH_BYTES)
+
+
+def map_texts(rows: DataFrame, work: Callable[[Batches], Batches], schema: StructType | str) -> DataFrame:
+    """``mapInArrow`` over rows that hold whole texts, in small batches."""
+    use_small_batches(rows.sparkSession)
+    return rows.mapInArrow(work, schema)
+
+
 def seeded_hash(seed: int, purpose: str, *columns: Column | str) -> Column:
     """A random 64-bit number that a retried task draws again. Each ``purpose`` has its own stream."""
     return F.xxhash64(F.lit(f"{purpose}:{seed}"), *columns)

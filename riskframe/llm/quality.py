@@ -18,7 +18,7 @@ from pyspark.sql.types import StructType
 
 from riskframe.functions.sqltext import ident
 from riskframe.llm.batches import hash_tokens, scramble, text_slices
-from riskframe.llm.frames import bounded_sample, pick, seeded_hash
+from riskframe.llm.frames import bounded_sample, map_texts, pick, seeded_hash
 from riskframe.operators.order_statistics import order_statistic
 from riskframe.sources.storage import checkpoint
 
@@ -56,7 +56,7 @@ def fit_log_ratios(
         used = np.flatnonzero(other + target)
         yield pa.record_batch({"bucket": used, "raw": (other + target)[used], "target": target[used]})
 
-    partial_counts = rows.select("text", "is_target").mapInArrow(count, "bucket long, raw long, target long")
+    partial_counts = map_texts(rows.select("text", "is_target"), count, "bucket long, raw long, target long")
     totals = partial_counts.groupBy("bucket").agg(F.sum("raw"), F.sum("target")).toArrow()
     raw, target = np.zeros((2, buckets))
     used = totals["bucket"].to_numpy()
@@ -92,7 +92,7 @@ def importance_resample(
             yield pa.record_batch({"id": batch["id"], "n_grams": n_grams, "log_weight": log_weights})
 
     rows = pick(docs, id=id_column, text=text_column)
-    rows = rows.mapInArrow(weigh, StructType([rows.schema["id"]]).add("n_grams", "long").add("log_weight", "double"))
+    rows = map_texts(rows, weigh, StructType([rows.schema["id"]]).add("n_grams", "long").add("log_weight", "double"))
     key = F.when(F.col("n_grams") > 0, F.col("log_weight") + _gumbel_noise("id", seed))
     rows = checkpoint(rows.withColumn("gumbel_key", key))
 

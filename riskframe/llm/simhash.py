@@ -25,7 +25,7 @@ from xxhash import xxh64_intdigest
 
 from riskframe.llm.batches import range_pairs, text_slices, whole_groups
 from riskframe.llm.components import Forest, with_component_ids
-from riskframe.llm.frames import attach_groups, or_empty, pick
+from riskframe.llm.frames import attach_groups, map_texts, or_empty, pick
 from riskframe.operators.joins import union_all
 from riskframe.sources.storage import checkpoint
 
@@ -59,7 +59,7 @@ def simhash_components(
         raise ValueError("shingle_words, pivots and cell_size must be positive, and max_distance from 0 to 63")
     rows = pick(docs, id=id_column, text=text_column).withColumn("text", or_empty("text").cast("binary"))
     schema = StructType([rows.schema["id"]]).add("node", "long")
-    rows = checkpoint(rows.mapInArrow(partial(_fingerprint_batches, shingle_words=shingle_words), schema))
+    rows = checkpoint(map_texts(rows, partial(_fingerprint_batches, shingle_words=shingle_words), schema))
     distinct = checkpoint(rows.groupBy("node").agg(F.min("id").alias("first_id"), F.count("*").alias("n_rows")))
     links = hamming_links(distinct.select("node"), max_distance, pivots, cell_size)
     labelled = attach_groups(rows, checkpoint(with_component_ids(distinct, links)), "node", spread_by="id")

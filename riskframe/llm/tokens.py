@@ -18,7 +18,7 @@ from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
 from riskframe.llm.batches import byte_strings, expand, text_bytes, text_slices
-from riskframe.llm.frames import pick
+from riskframe.llm.frames import map_texts, pick
 
 TOKEN_ID = np.dtype("<u4")
 SLICE_BYTES = 1 << 20
@@ -66,7 +66,7 @@ def token_pieces(
 
     rows = pick(docs, id=id_column, text=text_column).withColumn("text", F.make_valid_utf8("text"))
     schema = StructType([rows.schema["id"], *StructType.fromDDL("piece int, start long, length long, ids binary")])
-    return rows.mapInArrow(cut, schema).withColumnRenamed("id", id_column)
+    return map_texts(rows, cut, schema).withColumnRenamed("id", id_column)
 
 
 def _pieces(doc_ids: pa.Array, ids: np.ndarray, sizes: np.ndarray, max_length: int) -> pa.RecordBatch:

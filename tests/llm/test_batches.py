@@ -3,6 +3,8 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -32,6 +34,20 @@ def test_slices_keep_every_text_whole():
     assert len(slices) > 1 and list(chain(*slices)) == texts
 
 
+@pytest.mark.parametrize("chosen_size, most_rows", [(None, 3), ("64m", 12)])
+def test_texts_reach_python_whole_in_small_batches_unless_the_session_chose_a_size(spark, chosen_size, most_rows):
+    session = spark.newSession()
+    if chosen_size:
+        session.conf.set(frames.BATCH_BYTES_OPTION, chosen_size)
+
+    def lengths(batches):
+        return (pa.record_batch({"lengths": [pc.binary_length(batch["text"]).to_pylist()]}) for batch in batches)
+
+    texts = session.range(0, 12, 1, 1).selectExpr("repeat('x', 1000000) AS text")
+    batches = [row.lengths for row in frames.map_texts(texts, lengths, "lengths array<bigint>").collect()]
+    assert list(chain(*batches)) == [1_000_000] * 12 and max(map(len, batches)) == most_rows
+
+
 @EXAMPLES
 @given(st.lists(st.integers(0, 5), max_size=30), st.integers(1, 7))
 def test_no_group_is_cut_between_batches(keys, batch_rows):
