@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskframe.llm.batches import Tokens, hash_tokens, scramble, text_slices
+from riskframe.llm.frames import map_texts
 from riskframe.sources.storage import checkpoint
 
 CLASSES = (0, 1)
@@ -93,7 +94,7 @@ def fit_class_models(examples: DataFrame, folds: int, max_entries: int) -> list[
     collected, which bounds a model at that many words and bigrams; the others stay in the backoff mass.
     """
     cells = [F.count_if((F.col("label") == c) & (F.col("fold") != fold)) for fold in range(folds + 1) for c in CLASSES]
-    occurrences = examples.mapInArrow(_document_bigrams, "label int, fold int, context long, word long")
+    occurrences = map_texts(examples, _document_bigrams, "label int, fold int, context long, word long")
     counted = checkpoint(occurrences.groupBy("context", "word").agg(F.array(*cells).alias("cells")))
     per_model = ", ".join(f"{model}, cells[{2 * model}], cells[{2 * model + 1}]" for model in range(folds + 1))
     bigrams = counted.selectExpr("context", "word", f"stack({folds + 1}, {per_model}) AS (model, n0, n1)")
