@@ -2,8 +2,9 @@
 Resampling", 2023).
 
 Two bag-of-n-grams models are fitted over hashed tokens and token pairs: one on target documents that are known
-to be good, one on the whole raw corpus. A document's importance weight is the ratio of its likelihoods. Adding
-Gumbel noise to the log weights and keeping the top k draws k documents by weight, without replacement.
+to be good, one on the whole raw corpus. A document's importance weight is the ratio of its likelihoods, scaled to
+one length for all documents: unscaled, a long text just below par would weigh less than short junk. Adding Gumbel
+noise to the scaled log weights and keeping the top k draws k documents by weight, without replacement.
 """
 
 from __future__ import annotations
@@ -22,6 +23,9 @@ from riskframe.llm.frames import bounded_sample, map_texts, pick, seeded_hash
 from riskframe.operators.order_statistics import order_statistic
 from riskframe.sources.storage import checkpoint
 
+# Every document is weighed as if it had this many n-grams, about 500 words.
+REFERENCE_NGRAMS = 1_000
+
 
 def fit_log_ratios(
     docs: DataFrame,
@@ -76,7 +80,8 @@ def importance_resample(
 ) -> DataFrame:
     """Draw ``sample_size`` documents by importance weight, with Gumbel top-k.
 
-    Returns one row per input row: the id, ``n_grams``, ``log_weight``, ``gumbel_key`` and ``kept``. By default the
+    Returns one row per input row: the id, ``n_grams``, ``log_weight``, ``gumbel_key`` and ``kept``. The log weight
+    is that of the whole text; the key is its mean per n-gram times ``REFERENCE_NGRAMS``, plus noise. By default the
     sample is as large as the part of the corpus that looks like the target: the number of documents whose
     likelihood ratio per n-gram is at least ``min_ratio``. The k-th key is found by counting, not by sorting.
 
@@ -93,11 +98,11 @@ def importance_resample(
 
     rows = pick(docs, id=id_column, text=text_column)
     rows = map_texts(rows, weigh, StructType([rows.schema["id"]]).add("n_grams", "long").add("log_weight", "double"))
-    key = F.when(F.col("n_grams") > 0, F.col("log_weight") + _gumbel_noise("id", seed))
-    rows = checkpoint(rows.withColumn("gumbel_key", key))
+    mean_log_ratio = F.try_divide("log_weight", "n_grams")
+    rows = checkpoint(rows.withColumn("gumbel_key", _gumbel_key(mean_log_ratio, "id", seed)))
 
     if sample_size is None:
-        sample_size = rows.where(F.exp(F.try_divide("log_weight", "n_grams")) >= min_ratio).count()
+        sample_size = rows.where(F.exp(mean_log_ratio) >= min_ratio).count()
     last = order_statistic(rows, "gumbel_key", lambda n_keys: max(n_keys - sample_size, 0) + 1)
     kept = F.coalesce(F.col("gumbel_key") >= last.value, F.lit(False)) if last else F.lit(False)
     return rows.withColumn("kept", kept).withColumnRenamed("id", id_column)
@@ -122,17 +127,18 @@ def resampled_rows(
     shared_ratios = docs.sparkSession.sparkContext.broadcast(log_ratios)
 
     @F.arrow_udf("double")
-    def log_weight(texts: pa.Array) -> pa.Array:
+    def mean_log_ratio(texts: pa.Array) -> pa.Array:
         slices = text_slices([pa.record_batch({"text": texts})])
         weighed = (_weigh(batch["text"], shared_ratios.value) for batch in slices)
-        return pa.concat_arrays([pa.array(log_weights, mask=n_grams == 0) for n_grams, log_weights in weighed])
+        means = [pa.array(log_weights / np.maximum(n_grams, 1), mask=n_grams == 0) for n_grams, log_weights in weighed]
+        return pa.concat_arrays(means)
 
-    return docs.where(log_weight(ident(text_column)) + _gumbel_noise(ident(id_column), seed) >= F.lit(lowest_key))
+    return docs.where(_gumbel_key(mean_log_ratio(ident(text_column)), ident(id_column), seed) >= F.lit(lowest_key))
 
 
-def _gumbel_noise(id_column: str, seed: int) -> Column:
+def _gumbel_key(mean_log_ratio: Column, id_column: str, seed: int) -> Column:
     uniform = (F.shiftrightunsigned(seeded_hash(seed, "gumbel", id_column), 12) + 0.5) / 2**52
-    return -F.log(-F.log(uniform))
+    return mean_log_ratio * REFERENCE_NGRAMS - F.log(-F.log(uniform))
 
 
 def _weigh(texts: pa.Array, log_ratios: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

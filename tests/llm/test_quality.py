@@ -6,7 +6,7 @@ import pandas as pd
 import pytest
 
 from riskframe.llm import queries
-from riskframe.llm.quality import fit_log_ratios, importance_resample, resampled_rows
+from riskframe.llm.quality import REFERENCE_NGRAMS, fit_log_ratios, importance_resample, resampled_rows
 from riskframe.sources.tables import read_table
 from tests.llm.support import documents, odd_documents, prose
 from tests.support import assert_same_rows, physical_plan
@@ -39,12 +39,25 @@ def test_weights_are_the_likelihood_ratios_of_two_n_gram_models(spark):
 
 
 def test_documents_are_drawn_in_proportion_to_their_weights(spark):
-    docs = documents(spark, [(number, "one two" if number % 2 else "one") for number in range(20_000)])
-    # Every n-gram doubles the weight, so three of them weigh four times as much as one.
-    drawn = importance_resample(docs, np.full(16, math.log(2)), sample_size=500).where("kept").toPandas()
+    docs = documents(spark, [(number, "two three" if number % 2 else "one") for number in range(20_000)])
+    # At the reference length, the n-grams of the longer text make it weigh four times as much as the other.
+    ratios = (fit_log_ratios(docs, docs.where("doc_id = 1")) > 0) * math.log(4) / REFERENCE_NGRAMS
+    drawn = importance_resample(docs, ratios, sample_size=500).where("kept").toPandas()
     assert len(drawn) == 500 and (drawn.n_grams == 3).mean() == pytest.approx(0.8, abs=0.06)
 
 
+@pytest.mark.parametrize("sample_size", [None, 21])
+def test_a_very_long_clean_text_stays_while_short_junk_goes(spark, sample_size):
+    # The spam is made up for the test.
+    junk = [(number, f"buy ! now ! {number}") for number in range(100, 160)]
+    docs = documents(spark, [*((number, prose(number, 500)) for number in range(20)), (20, prose(20, 30_000)), *junk])
+    ratios = fit_log_ratios(docs, docs.where("doc_id < 20"))
+    judged = importance_resample(docs, ratios, sample_size).toPandas().set_index("doc_id")
+    assert judged.log_weight.idxmin() == 20 and judged.log_weight[20] / judged.n_grams[20] > math.log(0.95)
+    assert sorted(judged.index[judged.kept]) == list(range(21))
+    assert_same_rows(resampled_rows(docs, ratios, sample_size), docs.where("doc_id <= 20"))
+
+
 @pytest.mark.parametrize("sample_size, n_kept", [(None, 8), (0, 0), (1000, 8)])
 def test_odd_rows_without_targets_keep_all_that_has_text(spark, sample_size, n_kept):
     docs = documents(spark, odd_documents())
