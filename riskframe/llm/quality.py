@@ -19,7 +19,8 @@ from pyspark.sql.types import StructType
 
 from riskframe.functions.sqltext import ident
 from riskframe.llm.batches import hash_tokens, scramble, text_slices
-from riskframe.llm.frames import bounded_sample, map_texts, pick, seeded_hash
+from riskframe.llm.frames import BROADCAST_VERDICTS, bounded_sample, map_texts, pick, seeded_hash
+from riskframe.operators.joins import first_per_group
 from riskframe.operators.order_statistics import order_statistic
 from riskframe.sources.storage import checkpoint
 
@@ -39,7 +40,8 @@ def fit_log_ratios(
 ) -> np.ndarray:
     """Per hash bucket, the log of the target model's probability over the raw model's.
 
-    The raw model counts every row of ``docs``, repeats included. The target model counts those whose id is in
+    The raw model counts every distinct text of ``docs`` once, so that copies do not lower their own weight; texts
+    that differ in any byte are distinct. The target model counts, also once, those of which any copy has its id in
     ``target_ids``, or in a seeded sample of ``max_target_documents`` of them, which bounds the broadcast; null ids
     match nothing. Both get ``smoothing`` pseudo-counts per bucket at the target's size, so an n-gram too rare to
     be expected in the target is neutral. Without any target text, every ratio is 1.
@@ -60,7 +62,7 @@ def fit_log_ratios(
         used = np.flatnonzero(other + target)
         yield pa.record_batch({"bucket": used, "raw": (other + target)[used], "target": target[used]})
 
-    partial_counts = map_texts(rows.select("text", "is_target"), count, "bucket long, raw long, target long")
+    partial_counts = map_texts(_distinct_texts(rows), count, "bucket long, raw long, target long")
     totals = partial_counts.groupBy("bucket").agg(F.sum("raw"), F.sum("target")).toArrow()
     raw, target = np.zeros((2, buckets))
     used = totals["bucket"].to_numpy()
@@ -136,6 +138,21 @@ def resampled_rows(
     return docs.where(_gumbel_key(mean_log_ratio(ident(text_column)), ident(id_column), seed) >= F.lit(lowest_key))
 
 
+def _distinct_texts(rows: DataFrame) -> DataFrame:
+    """Each ``text`` once, told apart by a 64-bit hash, with ``is_target`` set if it is for any copy.
+
+    If at most ``BROADCAST_VERDICTS`` texts repeat, their hashes are broadcast and the lone texts stay where they are.
+    Beyond that, those are shuffled too. The result is the same, and a task sends at most one copy of a text.
+    """
+    rows = rows.select(F.xxhash64("text").alias("key"), "text", "is_target")
+    repeated = checkpoint(rows.groupBy("key").count().where("count > 1").select("key"))
+    targets_first = [F.desc_nulls_last("is_target")]
+    if repeated.count() > BROADCAST_VERDICTS:
+        return first_per_group(rows, ["key"], targets_first).drop("key")
+    lone, copies = (rows.join(F.broadcast(repeated), "key", how) for how in ("left_anti", "left_semi"))
+    return lone.union(first_per_group(copies, ["key"], targets_first)).drop("key")
+
+
 def _gumbel_key(mean_log_ratio: Column, id_column: str, seed: int) -> Column:
     uniform = (F.shiftrightunsigned(seeded_hash(seed, "gumbel", id_column), 12) + 0.5) / 2**52
     return mean_log_ratio * REFERENCE_NGRAMS - F.log(-F.log(uniform))

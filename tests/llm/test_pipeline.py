@@ -33,6 +33,18 @@ def test_each_stage_does_its_work_on_all_that_the_one_before_kept(spark, data_di
     assert count_valid_sequences(packed, 1024) < 1.03 * packed.length.sum() / 1024
 
 
+def test_a_clean_text_with_thousands_of_unlabelled_copies_leaves_one_row(spark, data_dir):
+    raw = pd.read_parquet(f"{data_dir}/documents.parquet")
+    # A text with a near copy could rightly lose its place to that copy.
+    lone = raw[~raw.text.str[:30].duplicated(keep=False)]
+    good = lone.merge(pd.read_parquet(f"{data_dir}/labels.parquet").query("quality == 1"))
+    text = good.text[good.doc_id.idxmin()]
+    docs = documents(spark, [*zip(raw.doc_id, raw.text), *((-number, text) for number in range(1, 2_001))])
+    for _, stage in corpus_pipeline.STAGES[:3]:
+        docs = checkpoint(stage(spark, docs, data_dir))
+    assert docs.where(docs.text == text).count() == 1
+
+
 def test_odd_rows_and_extra_columns_pass_every_stage(spark, tmp_path):
     spark.range(0).selectExpr("id AS doc_id", "1 AS quality").write.parquet(f"{tmp_path}/labels.parquet")
     rows = [*odd_documents(), (10, prose(2, 3000), "web"), (11, prose(2, 3000) + " more", "web")]

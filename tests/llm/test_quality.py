@@ -38,6 +38,18 @@ def test_weights_are_the_likelihood_ratios_of_two_n_gram_models(spark):
     assert_same_rows(weighed.select("doc_id", "n_grams", "log_weight"), zip(range(4), map(len, grams), expected))
 
 
+@pytest.mark.parametrize("broadcast_keys", [0, 100])
+def test_a_text_counts_once_and_is_a_target_if_any_copy_is(spark, many_partitions, monkeypatch, broadcast_keys):
+    monkeypatch.setattr("riskframe.llm.quality.BROADCAST_VERDICTS", broadcast_keys)
+    originals = [(number, prose(number)) for number in range(6)]
+    copies = [(number, prose(number % 3)) for number in range(6, 300)]
+    once = documents(spark, originals)
+    repeated = documents(spark, [*originals, *copies, originals[3], (None, prose(0)), (300, None), (301, None)])
+    expected = fit_log_ratios(once, once.where("doc_id IN (0, 1, 4)"))
+    ratios = fit_log_ratios(repeated, repeated.where("doc_id IN (0, 4, 6, 9, 151)"))
+    assert expected.any() and np.array_equal(ratios, expected)
+
+
 def test_documents_are_drawn_in_proportion_to_their_weights(spark):
     docs = documents(spark, [(number, "two three" if number % 2 else "one") for number in range(20_000)])
     # At the reference length, the n-grams of the longer text make it weigh four times as much as the other.
