@@ -15,14 +15,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskframe.llm.frames import or_empty, pick, seeded_hash
+from riskframe.llm.frames import WORD, or_empty, pick, seeded_hash
 from riskframe.operators.order_statistics import exact_share
 from riskframe.sources.storage import checkpoint, local_frame
 
 Source = str | None
 Weights = Mapping[Source, float] | Callable[[list[Source]], Mapping[Source, float]]
 
-WORD = r"[^\x20\x09-\x0D]+"
 # One row per source is collected and broadcast. More sources than this are an error.
 MAX_SOURCES = 1_000_000
 # The part of a remainder, in words, that is left to the knapsack at its first and at its second attempt.

@@ -4,14 +4,14 @@ from __future__ import annotations
 
 import json
 import os
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
@@ -26,12 +26,34 @@ CACHED_WORDS = 340_000
 CACHED_WORD_BYTES = 32
 WORDS_PER_CALL = 128
 
+# Normalisers that act on no more than one word, and the usual pattern of tokenizers that drop white space.
+WORDWISE_NORMALISERS = (
+    {"type": "NFC"},
+    {"type": "Lowercase"},
+    {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
+)
+SPACELESS_WORDS = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
     """A tokenizer file in ``folder``, by default the one that the environment variable TOKENIZER_DIR names."""
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+def shared_encoder(spark: SparkSession, tokenizer_file: str) -> Callable[[], Encoder]:
+    """A small function that gives, inside a task, the ``Encoder`` of a file that only this machine needs to see."""
+    # A Python worker keeps a broadcast value between its tasks, and with it the encoder and its word cache.
+    shared = spark.sparkContext.broadcast({"definition": Path(tokenizer_file).read_text("utf-8")})
+
+    def encoder() -> Encoder:
+        if "encoder" not in shared.value:
+            os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+            shared.value["encoder"] = Encoder(shared.value["definition"])
+        return shared.value["encoder"]
+
+    return encoder
+
+
 def token_pieces(
     docs: DataFrame,
     tokenizer_file: str,
@@ -53,15 +75,11 @@ def token_pieces(
     """
     if max_length < 1:
         raise ValueError("max_length must be positive")
-    # A Python worker keeps a broadcast value between its tasks, and with it the encoder and its word cache.
-    shared = docs.sparkSession.sparkContext.broadcast({"definition": Path(tokenizer_file).read_text("utf-8")})
+    encoder = shared_encoder(docs.sparkSession, tokenizer_file)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         for batch in text_slices(batches, SLICE_BYTES):
-            if "encoder" not in shared.value:
-                shared.value["encoder"] = Encoder(shared.value["definition"])
-            ids, bounds = shared.value["encoder"].encode(batch["text"])
+            ids, bounds = encoder().encode(batch["text"])
             yield _pieces(batch["id"], np.insert(ids, bounds[1:], end_id), np.diff(bounds) + 1, max_length)
 
     rows = pick(docs, id=id_column, text=text_column).withColumn("text", F.make_valid_utf8("text"))
@@ -87,21 +105,23 @@ def _pieces(doc_ids: pa.Array, ids: np.ndarray, sizes: np.ndarray, max_length: i
 class Encoder:
     """Gives a tokenizer's ids, without added special tokens, while sparing it the words it has seen.
 
-    Plain byte-level BPE never merges across the ``_word_starts`` of a text. For such a tokenizer, texts are cut
-    there and each distinct word is encoded once. Any other tokenizer gets whole texts.
+    Neither plain byte-level BPE nor BPE over ``SPACELESS_WORDS`` merges across the ``_word_starts`` of a text. For
+    these, texts are cut there and each distinct word is encoded once. Any other tokenizer gets whole texts.
     """
 
     def __init__(self, definition: str):
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._token_bytes = _token_bytes(json.loads(definition))
+        parsed = json.loads(definition)
+        self._token_bytes = _token_bytes(parsed)
+        self._is_wordwise = self._token_bytes is not None or _drops_white_space(parsed)
         self._known: dict[bytes, bytes] = {}
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, end to end, and the offsets between the texts."""
         data, bounds = text_bytes(texts)
-        if self._token_bytes is None:
+        if not self._is_wordwise:
             per_text = list(self._ids(data, bounds))
             return _packed(per_text), np.cumsum([0, *map(len, per_text)])
         is_cut = _word_starts(data)
@@ -115,7 +135,7 @@ class Encoder:
         """The ids of distinct words, from the cache or else from the tokenizer."""
         encoded = pa.array(list(map(self._known.get, _as_list(words))), pa.large_binary())
         unknown = words.filter(encoded.is_null())
-        fresh = self._encode_words(unknown)
+        fresh = self._encode_apart(unknown) if self._token_bytes is None else self._encode_words(unknown)
         if len(self._known) + len(unknown) <= CACHED_WORDS:
             is_short = pc.less_equal(pc.binary_length(unknown), CACHED_WORD_BYTES)
             self._known.update(zip(_as_list(unknown.filter(is_short)), _as_list(fresh.filter(is_short))))
@@ -129,6 +149,14 @@ class Encoder:
         token_bounds = np.append(0, np.cumsum(self._token_bytes[ids]))
         return byte_strings(ids, np.searchsorted(token_bounds, bounds) * TOKEN_ID.itemsize)
 
+    def _encode_apart(self, words: pa.Array) -> pa.Array:
+        """Encode each word as a text of its own, for a tokenizer whose ids do not add up to the bytes of a text."""
+        texts = words.cast(pa.large_string()).to_numpy(zero_copy_only=False).tolist()
+        calls = (texts[first : first + WORDS_PER_CALL] for first in range(0, len(texts), WORDS_PER_CALL))
+        encode = self._tokenizer.encode_batch_fast
+        per_word = [word.ids for call in calls for word in encode(call, add_special_tokens=False)]
+        return byte_strings(_packed(per_word), np.cumsum([0, *map(len, per_word)]) * TOKEN_ID.itemsize)
+
     def _ids(self, data: np.ndarray, bounds: np.ndarray) -> Iterator[list[int]]:
         for text in _as_list(byte_strings(data, bounds)):
             yield self._tokenizer.encode_batch_fast([text.decode()], add_special_tokens=False)[0].ids
@@ -156,6 +184,26 @@ def _word_starts(data: np.ndarray) -> np.ndarray:
     return starts
 
 
+def _has_plain_added_tokens(definition: dict) -> bool:
+    """Whether no added token can reach across one of the ``_word_starts``."""
+    added = definition["added_tokens"]
+    return not any(token["lstrip"] or token["rstrip"] or set(token["content"]) & set(" \n.,") for token in added)
+
+
+def _drops_white_space(definition: dict) -> bool:
+    """Whether the definition is of BPE over ``SPACELESS_WORDS``, each normalised on its own."""
+    normaliser, model = definition.get("normalizer") or {"normalizers": []}, definition["model"]
+    split, *later = (definition.get("pre_tokenizer") or {}).get("pretokenizers") or [None]
+    return (
+        model.get("type") == "BPE"
+        and not model.get("dropout")
+        and all(step in WORDWISE_NORMALISERS for step in normaliser.get("normalizers", [normaliser]))
+        and split == {"type": "Split", "pattern": {"Regex": SPACELESS_WORDS}, "behavior": "Removed", "invert": True}
+        and all(step["type"] == "ByteLevel" for step in later)
+        and _has_plain_added_tokens(definition)
+    )
+
+
 def _token_bytes(definition: dict) -> np.ndarray | None:
     """The bytes of text that each id stands for, if the definition is of plain, lossless byte-level BPE."""
     model, splitter, added = definition["model"], definition.get("pre_tokenizer") or {}, definition["added_tokens"]
@@ -165,7 +213,7 @@ def _token_bytes(definition: dict) -> np.ndarray | None:
         and not splitter.get("add_prefix_space")
         and not any(map(model.get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix")))
         and set(ByteLevel.alphabet()) <= model["vocab"].keys()
-        and not any(token["lstrip"] or token["rstrip"] or set(token["content"]) & set(" \n.,") for token in added)
+        and _has_plain_added_tokens(definition)
     )
     if not is_plain:
         return None

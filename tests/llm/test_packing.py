@@ -20,6 +20,7 @@ from tests.support import assert_same_rows, records
 
 # Made-up fragments that sit on the edges of the tokenizer's splitting rules.
 FRAGMENTS = [*"  \n\t,'", "\xa0", " ", "\x85", "\x1c", "a", "é", "東", "1", "'s", ".", "<|endoftext|>"]
+FRAGMENTS += ["Σ", "İ", "\N{COMBINING ACUTE ACCENT}", "S", "×"]
 
 
 @pytest.fixture(scope="module", params=["byte_bpe_50k.json", "word_bpe_49k.json"])
