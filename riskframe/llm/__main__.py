@@ -33,6 +33,10 @@ JOBS = {
     "mix": queries.source_mix,
     "pack": queries.packed_sequences,
     "sequences": _sequences,
+    "balanced-pack": queries.balanced_layout,
+    "balanced-sequences": queries.balanced_sequences,
+    "audit-filters": queries.filter_interactions,
+    "repair-conversations": queries.repaired_conversations,
     "shard": queries.shuffled_shards,
     "read-warc": read_warc,
 }

@@ -1,7 +1,7 @@
 """Ready-made corpus jobs over a data folder, each a function of ``(spark, data_dir)``, and their settings.
 
 The folder holds ``documents`` (doc_id, text, source), ``labels`` (doc_id, quality, toxic), ``embeddings`` (vec_id,
-embedding) and ``pages`` (page_id, url, html).
+embedding), ``pages`` (page_id, url, html) and ``conversations`` (conv_id, turn, role, text).
 """
 
 from __future__ import annotations
@@ -11,8 +11,11 @@ from itertools import cycle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskframe.llm.balanced_packing import pack_balanced
+from riskframe.llm.conversations import repair_conversations
 from riskframe.llm.embedding_dedup import embedding_components
 from riskframe.llm.exact_dedup import exact_duplicates
+from riskframe.llm.filter_audit import REPEATED_TEXT, audit_orders, failure_masks
 from riskframe.llm.frames import or_empty
 from riskframe.llm.mixing import mix_sources
 from riskframe.llm.packing import assemble_sequences, pack_best_fit
@@ -30,6 +33,16 @@ from riskframe.sources.tables import read_table
 SIMHASH_SETTINGS = {"shingle_words": 4, "max_distance": 4}
 MIX_SETTINGS = {"weights": lambda sources: dict(zip(sources, cycle([3, 1, 2]))), "budget": 1.5, "max_repeats": 2}
 TOKENIZER_FILE, SEQUENCE_TOKENS, END_OF_DOCUMENT = "byte_bpe_50k.json", 1024, 2
+BALANCED_TOKENIZER_FILE, BALANCED_SEQUENCE_TOKENS, BALANCED_END_OF_DOCUMENT = "word_bpe_49k.json", 2048, 1
+# A document fails for being short (A), repetitive (B), full of capitals (C), marked up (D) or a later copy (E).
+AUDITED_FILTERS = {
+    "A": "size(words) < 50",
+    "B": "100L * size(array_distinct(words)) < 65L * size(words)",
+    "C": "100L * regexp_count(text, '[A-Z]') > 5L * length(text)",
+    "D": "text RLIKE '[#$%&*|]'",
+    "E": REPEATED_TEXT,
+}
+AUDITED_LOSSES = {"good_lost": "quality = 1", "toxic_lost": "toxic = 1"}
 URL_RULES = (
     Rule(ALLOW, "org", "/"),
     Rule(BLOCK, "example.org", "/es/"),
@@ -69,6 +82,33 @@ def _pieces(docs: DataFrame, tokenizer_dir: str | None) -> DataFrame:
     return token_pieces(docs, tokenizer_path(TOKENIZER_FILE, tokenizer_dir), SEQUENCE_TOKENS, END_OF_DOCUMENT)
 
 
+def balanced_layout(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Where each piece of each document lies in full sequences of balanced cost, with the CRC-32 of its ids."""
+    pieces = _balanced_pieces(read_table(spark, data_dir, "documents"), tokenizer_dir)
+    return pieces.withColumn("ids", F.crc32("ids")).withColumnRenamed("ids", "ids_crc32")
+
+
+def balanced_sequences(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """The token ids of the sequences of balanced cost, and where each piece starts."""
+    return assemble_sequences(_balanced_pieces(read_table(spark, data_dir, "documents"), tokenizer_dir))
+
+
+def _balanced_pieces(docs: DataFrame, tokenizer_dir: str | None) -> DataFrame:
+    tokenizer_file = tokenizer_path(BALANCED_TOKENIZER_FILE, tokenizer_dir)
+    return pack_balanced(docs, tokenizer_file, BALANCED_SEQUENCE_TOKENS, BALANCED_END_OF_DOCUMENT)
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each of the ``AUDITED_FILTERS`` removes from each source, in every order of applying them."""
+    masks = failure_masks(spread(read_table(spark, data_dir, "documents")), list(AUDITED_FILTERS.values()))
+    return audit_orders(masks, list(AUDITED_FILTERS), read_table(spark, data_dir, "labels"), AUDITED_LOSSES)
+
+
+def repaired_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each conversation's messages after the cheapest repair of its roles, with its faults and the edits."""
+    return repair_conversations(read_table(spark, data_dir, "conversations"))
+
+
 def quality_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's importance weight against those labelled good, and whether the resampling keeps it."""
     docs = spread(read_table(spark, data_dir, "documents"))

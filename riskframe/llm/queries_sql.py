@@ -31,3 +31,38 @@ SELECT page_id, host, path, arg_max(domain || prefix, length(domain || prefix))
 FROM urls LEFT JOIN rules ON ends_with('.' || host, '.' || domain) AND starts_with(path, prefix)
 GROUP BY page_id, host, path
 """
+
+FILTER_INTERACTIONS = r"""
+WITH RECURSIVE letters(letter) AS (SELECT unnest(['A', 'B', 'C', 'D', 'E'])),
+orders(filter_order) AS (
+    SELECT '' UNION ALL SELECT filter_order || letter FROM orders JOIN letters ON NOT contains(filter_order, letter)
+), texts AS (
+    SELECT doc_id, coalesce(source, '') AS part, coalesce(text, '') AS body,
+        regexp_extract_all(body, '[^\x20\x09-\x0D]+') AS words
+    FROM documents
+), judged AS (
+    SELECT part, quality, toxic, concat(
+        IF(len(words) < 50, 'A', ''),
+        IF(100 * len(list_distinct(words)) < 65 * len(words), 'B', ''),
+        IF(100 * len(regexp_extract_all(body, '[A-Z]')) > 5 * length(body), 'C', ''),
+        IF(regexp_matches(body, '[#$%&*|]'), 'D', ''),
+        IF(doc_id > min(doc_id) OVER (PARTITION BY body), 'E', '')) AS failed
+    FROM texts LEFT JOIN labels USING (doc_id)
+), fates AS (
+    SELECT *, strpos(filter_order, letter) AS step, contains(failed, letter) AS fails,
+        translate(failed, filter_order[:step - 1], '') != failed AS is_gone
+    FROM (SELECT *, count(*) AS n FROM judged GROUP BY ALL), orders, letters
+    WHERE length(filter_order) = 5
+)
+SELECT part, filter_order, step::INT AS step,
+    sum(IF(NOT is_gone AND NOT fails, n, 0))::BIGINT AS kept,
+    sum(IF(NOT is_gone AND fails, n, 0))::BIGINT AS removed,
+    sum(IF(is_gone AND fails, n, 0))::BIGINT AS redundant,
+    sum(IF(failed = letter, n, 0))::BIGINT AS unique_fails,
+    sum(IF(NOT is_gone AND fails AND quality = 1, n, 0))::BIGINT AS good_lost,
+    sum(IF(NOT is_gone AND fails AND toxic = 1, n, 0))::BIGINT AS toxic_lost,
+    sum(removed) OVER (PARTITION BY part, letter)::BIGINT AS shapley,
+    letter AS "filter"
+FROM fates
+GROUP BY part, filter_order, step, letter
+"""
