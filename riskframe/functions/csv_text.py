@@ -35,6 +35,21 @@ def _unquoted(field: Column) -> Column:
     return F.when(field.rlike(rf"^{_QUOTED}\z"), inner).otherwise(field)
 
 
+def rearranged(line: Column, positions: Column) -> Column:
+    """A line of the fields at the given zero-based positions. A null position or an absent field is left empty."""
+
+    def quoted(field: Column) -> Column:
+        wrapped = F.concat(F.lit('"'), F.replace(field, F.lit('"'), F.lit('""')), F.lit('"'))
+        return F.when(field.contains('"') | field.contains(","), wrapped).otherwise(field)
+
+    def joined(fields: Column) -> Column:
+        return F.array_join(F.transform(positions, lambda position: F.get(fields, position)), ",", "")
+
+    # Quoting afresh keeps two stray quotes that change places from enclosing the fields between them.
+    fields = F.when(line.contains('"'), F.transform(csv_fields(line), quoted)).otherwise(F.split(line, ",", -1))
+    return F.transform(F.array(fields), joined)[0]
+
+
 def field_at(fields: Column, position: int) -> Column:
     """The field at a zero-based position; null if it is empty or the line is too short."""
     return F.nullif(F.get(fields, position), F.lit(""))

@@ -25,6 +25,15 @@ def text(value: str) -> str:
     return f"CAST(X'{value.encode().hex()}' AS STRING)"
 
 
+def literal(value: str) -> str:
+    """A quoted string for the clauses that take no expression, such as a table's location."""
+    return "'" + "".join(own if _PLAIN_TEXT.fullmatch(own) else _escaped(own) for own in value) + "'"
+
+
+def _escaped(character: str) -> str:
+    return rf"\u{ord(character):04x}" if ord(character) <= 0xFFFF else rf"\U{ord(character):08x}"
+
+
 def number(value: float | None) -> str:
     """A double constant that keeps every bit of ``value``."""
     if value is None:

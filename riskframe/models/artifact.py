@@ -99,12 +99,13 @@ class SavedModels(ServedModels):
                 models.append(ServedModel.unavailable(version, error))
         return cls(tuple(models), artifacts)
 
-    def score_all(self, raw: DataFrame) -> DataFrame:
+    def score_all(self, raw: DataFrame, keep: Sequence[str] = (KEY,)) -> DataFrame:
         failed = F.lit([index for index in range(len(self.models)) if index not in self.artifacts]).cast("array<int>")
-        unscored = raw.where(F.size(failed) > 0).select(KEY, F.explode(failed).alias("model_index"))
+        unscored = raw.where(F.size(failed) > 0).select(*keep, F.explode(failed).alias("model_index"))
         parts = [unscored.selectExpr("*", "double(NULL) AS probability")]
         for index, artifact in self.artifacts.items():
-            parts.append(artifact.score(Payments(raw)).selectExpr(KEY, f"{index} AS model_index", "probability"))
+            scored = artifact.score(Payments(raw), keep)
+            parts.append(scored.selectExpr(*keep, f"{index} AS model_index", "probability"))
         return union_all(parts)
 
     def lookup_table(self, raw: DataFrame, with_base: bool = False) -> DataFrame:

@@ -77,7 +77,7 @@ class RawTreeModels(ServedModels):
         inputs = f"CAST({sqltext.array(map(self._input, self.features))} AS ARRAY<DOUBLE>) AS inputs"
         return self._with_derived(raw).selectExpr("*", inputs)
 
-    def score_all(self, raw: DataFrame) -> DataFrame:
+    def score_all(self, raw: DataFrame, keep: Sequence[str] = (KEY,)) -> DataFrame:
         def score(ensembles: list[Ensemble | None], batch: np.ndarray) -> pa.Array:
             result = np.full((batch.shape[1], len(ensembles)), np.nan)
             for index, ensemble in enumerate(ensembles):
@@ -85,9 +85,9 @@ class RawTreeModels(ServedModels):
                     result[:, index] = ensemble.probabilities(batch)
             return to_lists(result)
 
-        scores = self.with_inputs(raw).select(KEY, self._column(score, "array<double>", "inputs").alias("scores"))
+        scores = self.with_inputs(raw).select(*keep, self._column(score, "array<double>", "inputs").alias("scores"))
         # A plain explode would make Catalyst infer a filter that scores every row a second time.
-        per_model = scores.selectExpr(KEY, "posexplode_outer(scores) AS (model_index, probability)")
+        per_model = scores.selectExpr(*keep, "posexplode_outer(scores) AS (model_index, probability)")
         return per_model.dropna(subset="model_index").withColumn("probability", F.expr("nanvl(probability, NULL)"))
 
     def lookup_table(self, raw: DataFrame, with_base: bool = False) -> DataFrame:

@@ -57,7 +57,10 @@ def listed_versions(versions: DataFrame) -> list[Row]:
 
 @dataclass(frozen=True)
 class ServedModels(ABC):
-    """Loaded versions, one per name. Rows point to one of them by ``model_index``, its position in ``models``."""
+    """Loaded versions. Rows point to one of them by ``model_index``, its position in ``models``.
+
+    Calls choose a model by its name, so the versions that answer them are one per name.
+    """
 
     models: tuple[ServedModel, ...]
 
@@ -78,8 +81,8 @@ class ServedModels(ABC):
         return raw.selectExpr(KEY, "CAST(map() AS MAP<INT, DOUBLE>) AS probabilities")
 
     @abstractmethod
-    def score_all(self, raw: DataFrame) -> DataFrame:
-        """The id, ``model_index`` and ``probability`` per raw row and model; null under an unavailable model."""
+    def score_all(self, raw: DataFrame, keep: Sequence[str] = (KEY,)) -> DataFrame:
+        """``keep``, ``model_index`` and ``probability`` per raw row and model; null under an unavailable model."""
 
     @abstractmethod
     def lookup_table(self, raw: DataFrame, with_base: bool = False) -> DataFrame:

@@ -36,7 +36,7 @@ def _quality() -> list[Column]:
 
 
 def threshold_metrics(
-    scored: DataFrame, threshold: float = DEFAULT_THRESHOLD, beta: float = 2.0, by: Sequence[str] = ()
+    scored: DataFrame, threshold: Column | float = DEFAULT_THRESHOLD, beta: float = 2.0, by: Sequence[str] = ()
 ) -> DataFrame:
     """Confusion counts, precision, recall, F1, the F-beta score (``f2`` by default) and the Brier score."""
     flagged, fraud = F.col("score") >= threshold, F.col("label") == 1

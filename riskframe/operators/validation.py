@@ -127,14 +127,22 @@ def wider_type(first: str, second: str) -> str:
     return next((wide for wide in ("string", "double") if wide in (first, second)), first)
 
 
-def parse_lines(lines: DataFrame, types: Mapping[str, str], keep: Sequence[str] = ()) -> DataFrame:
-    """The ``keep`` columns and one typed column per field. A field that does not fit its type is null."""
+def parse_lines(
+    lines: DataFrame, types: Mapping[str, str], keep: Sequence[str] = (), header: Sequence[str] | None = None
+) -> DataFrame:
+    """The ``keep`` columns and one column per entry of ``types``, which also names the fields unless ``header`` does.
+
+    A field that does not fit its type is null, and so is a column that the header lacks.
+    """
+    positions = {name: position for position, name in enumerate(header or types)}
     split = lines.select(*keep, csv_fields(F.col("line_text")).alias("_texts"))
     # Nearly all fields are floats. One loop converts them, which keeps the generated code small.
     typed = {"_floats": F.transform("_texts", lambda text: F.when(text != "", as_number(text, "float")))}
     selected = []
-    for position, (name, sql_type) in enumerate(types.items()):
-        if sql_type == "string":
+    for name, sql_type in types.items():
+        if (position := positions.get(name)) is None:
+            source = f"CAST(NULL AS {sql_type})"
+        elif sql_type == "string":
             source = f"nullif(get(_texts, {position}), '')"
         elif sql_type == "float":
             source = f"get(_floats, {position})"

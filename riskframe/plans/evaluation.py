@@ -42,12 +42,7 @@ def write_report(
     replaces its earlier one: the summary is written last and names the ``report_id`` of the current tables.
     """
     spark = scored.sparkSession
-    levels, sweep, tops = concurrently(
-        spark,
-        lambda: checkpoint(ranking.score_levels(scored, RUN, look_ahead=True)),
-        lambda: checkpoint(thresholds.threshold_sweep(scored, settings, RUN)),
-        lambda: ranking.recall_at_top(scored, settings.top_percents, RUN),
-    )
+    levels, sweep, tops = _curves(scored, settings)
     tables = {
         "threshold_curve": lambda: sweep.drop("expected_cost", "is_cheapest"),
         "cost_curve": lambda: sweep.drop("f1", "is_best_f1"),
@@ -77,6 +72,20 @@ def write_report(
     return stored.where(F.col("report_id") == report_id).drop("report_id")
 
 
+def report_summaries(scored: DataFrame, settings: EvaluationSettings = EvaluationSettings()) -> DataFrame:
+    """The summaries of ``write_report``, without writing anything."""
+    return _summary(scored, *_curves(scored, settings), settings)
+
+
+def _curves(scored: DataFrame, settings: EvaluationSettings) -> list[DataFrame]:
+    return concurrently(
+        scored.sparkSession,
+        lambda: checkpoint(ranking.score_levels(scored, RUN, look_ahead=True)),
+        lambda: checkpoint(thresholds.threshold_sweep(scored, settings, RUN)),
+        lambda: ranking.recall_at_top(scored, settings.top_percents, RUN),
+    )
+
+
 def _summary(
     scored: DataFrame, levels: DataFrame, sweep: DataFrame, tops: DataFrame, settings: EvaluationSettings
 ) -> DataFrame:

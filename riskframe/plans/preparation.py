@@ -1,25 +1,27 @@
 """From delivered CSV files to validated, narrowly typed Parquet tables.
 
-The destination gets one ``<dataset>.parquet`` table with a partition per source file, each table's column
-types, and a ledger of converted files. The ledger is written last and storing a file again replaces its own
-partition, so the job can be stopped and rerun at any point.
+The destination gets one plain ``<dataset>.parquet`` table with a partition per source file, and a ledger of
+converted files. The ledger is written last and a file that is stored already is not stored again, so the job can
+be stopped and rerun at any point. A table has every column that its files name. If later files add or widen
+columns, it moves to a new folder, which ``table_locations`` reports.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskframe.functions import sqltext
+from riskframe.functions.sqltext import ident
 from riskframe.operators import validation
 from riskframe.operators.joins import side_by_side, union_all
-from riskframe.schema import IDENTITY_COLUMNS, KEY, TRANSACTION_COLUMNS, declared_type
+from riskframe.schema import DECLARED_COLUMNS, KEY, declared_type, family, in_table_order
 from riskframe.session import map_concurrently, spread
 from riskframe.sources.deliveries import DATASETS, Delivery
-from riskframe.sources.results import read_partitions, write_partitions
-from riskframe.sources.storage import checkpoint, read_document, read_or_empty, write_document
+from riskframe.sources.growing import Generation, GrowingTable
+from riskframe.sources.storage import checkpoint, local_frame, read_or_empty
 from riskframe.sources.tables import table_path
 
 LEDGER_SCHEMA = "file_name string, dataset string, data_rows bigint, bad_rows bigint"
@@ -31,10 +33,17 @@ def prepare_folder(spark: SparkSession, source: str, destination: str) -> DataFr
     return prepare(Delivery.from_folder(spark, source), destination)
 
 
-def prepare(delivery: Delivery, destination: str) -> DataFrame:
+def merge_payment_files(spark: SparkSession, source: str, destination: str) -> DataFrame:
+    """``prepare`` all CSV files of a folder as labelled payments in the declared types, whatever their layouts."""
+    return prepare(Delivery.from_folder(spark, source, "train_transaction"), destination, widen=False)
+
+
+def prepare(delivery: Delivery, destination: str, widen: bool = True) -> DataFrame:
     """Convert every valid file that is not converted yet, and report on each file.
 
     A file with a bad line is ``rejected`` whole and stops no other. ``stored_rows`` is counted in the table.
+    A column widens to hold all its fields. Without ``widen``, the declared columns and new anonymous measures keep
+    their types instead, and a field that does not fit is null.
     """
     if not delivery.headers:
         raise ValueError("the delivery holds no files")
@@ -44,13 +53,14 @@ def prepare(delivery: Delivery, destination: str) -> DataFrame:
     fresh = delivery.of_files(lambda scan: _of_files(scan, converted, keep=False))
     known_identities = _of_files(_stored(spark, destination, "train_identity"), converted)
     judged = checkpoint(judge_files(fresh, known_identities))
-    verdicts = judged.drop("misfits")
+    verdicts = judged.drop("layout", "misfits")
 
     accepted = verdicts.where("bad_rows = 0")
-    if types := _stored_types(judged.where("bad_rows = 0"), delivery.headers):
+    if types := _stored_types(judged.where("bad_rows = 0"), delivery, widen):
 
         def store(dataset: str) -> None:
-            _store(delivery.of_dataset(dataset), dataset, types[dataset], accepted, converted, destination)
+            own = (files.where(F.col("dataset") == dataset) for files in (accepted, converted))
+            _store(delivery.of_dataset(dataset), GrowingTable(spark, destination, dataset), types[dataset], *own)
 
         map_concurrently(spark, store, types)
         accepted.write.parquet(ledger, "append")
@@ -62,6 +72,12 @@ def prepare(delivery: Delivery, destination: str) -> DataFrame:
     )
 
 
+def table_locations(spark: SparkSession, destination: str) -> dict[str, str]:
+    """For each prepared dataset, the folder in which any Parquet reader finds exactly its current rows."""
+    generations = {dataset: GrowingTable(spark, destination, dataset).current() for dataset in DATASETS}
+    return {dataset: generation.location for dataset, generation in generations.items() if generation}
+
+
 def read_prepared(spark: SparkSession, destination: str, dataset: str) -> DataFrame:
     """A prepared dataset; an empty table with only the id if none of its files was accepted."""
     return _stored(spark, destination, dataset).drop("file_name")
@@ -71,17 +87,16 @@ def judge_files(delivery: Delivery, known_identities: DataFrame) -> DataFrame:
     """Count each file's ``data_rows`` and ``bad_rows``, and list the ``misfits`` among its fields, in one pass.
 
     A labelled payment must keep the payment rules. A labelled identity needs an integer id that neither
-    another line nor ``known_identities`` has. In a file without its dataset's header, every line is bad.
+    another line nor ``known_identities`` has. In a file without a usable header, every line is bad.
     """
-    is_record = F.expr("NOT is_header AND line_text != ''")
-    broken = validation.broken_rules(delivery.headers.get("train_transaction", TRANSACTION_COLUMNS))
+    is_record = F.col("is_record")
+    broken = validation.broken_rules(delivery.header("train_transaction"))
     misfits = [F.when(F.col("dataset") == name, validation.misfits(names)) for name, names in delivery.headers.items()]
     lines = spread(delivery.of_dataset(*delivery.headers).lines).select(
         "file_name",
         "dataset",
-        is_record.alias("is_record"),
+        "is_record",
         (is_record & (F.col("dataset") == "train_transaction") & (F.size(broken) > 0)).alias("is_bad"),
-        (F.col("is_header") & delivery.names_its_columns).alias("is_right_header"),
         F.when(is_record, F.coalesce(*misfits)).alias("misfits"),
     )
     # A line becomes one row per misfit, or a single row without any, and only its first row is counted.
@@ -89,72 +104,79 @@ def judge_files(delivery: Delivery, known_identities: DataFrame) -> DataFrame:
     files = findings.groupBy("file_name", "dataset").agg(
         F.expr("count_if(is_record AND coalesce(number, 0) = 0) AS data_rows"),
         F.expr("count_if(is_bad AND coalesce(number, 0) = 0) AS bad_payments"),
-        F.bool_or("is_right_header").alias("has_header"),
         F.collect_set("misfit").alias("misfits"),
     )
 
-    key = validation.line_key(delivery.headers.get("train_identity", IDENTITY_COLUMNS)).alias(KEY)
+    key = validation.line_key(delivery.header("train_identity")).alias(KEY)
     keys = delivery.of_dataset("train_identity").records.select("file_name", key)
     clashes = validation.duplicate_keys(keys.select(KEY).union(known_identities.select(KEY)))
     key_counts = keys.groupBy("file_name", KEY).count()
     clashing = key_counts.join(clashes.selectExpr(f"{KEY} AS clash"), F.expr(f"{KEY} <=> clash"), "left_semi")
     bad_identities = clashing.groupBy("file_name").agg(F.sum("count").alias("bad_identities"))
-    return side_by_side([files, bad_identities], ["file_name"]).selectExpr(
+    has_header = F.col("layout").isin([number for number, layout in enumerate(delivery.layouts) if layout.names])
+    files = side_by_side([files, bad_identities, delivery.files], ["file_name"]).dropna(subset="dataset")
+    return files.withColumn("has_header", has_header).selectExpr(
         "file_name",
         "dataset",
         "data_rows",
         "IF(has_header, bad_payments + coalesce(bad_identities, 0), data_rows) AS bad_rows",
+        "layout",
         "misfits",
     )
 
 
-def _stored_types(files: DataFrame, headers: Mapping[str, Sequence[str]]) -> dict[str, dict[str, str]]:
-    """For each dataset among the judged files: its declared column types, widened to hold their misfits."""
+def _stored_types(files: DataFrame, delivery: Delivery, widen: bool = True) -> dict[str, dict[str, str]]:
+    """For each dataset among the judged files: the declared types of their columns, widened to hold the misfits."""
+    findings = files.dropna(subset="layout").select("layout", F.inline_outer("misfits")).distinct().collect()
     types: dict[str, dict[str, str]] = {}
-    for dataset, position, stored_type in files.select("dataset", F.inline_outer("misfits")).distinct().collect():
-        own = types.setdefault(dataset, {name: declared_type(name) for name in headers[dataset]})
-        if position is not None and position < len(headers[dataset]):
-            name = headers[dataset][position]
+    for dataset, names in {delivery.layouts[finding.layout] for finding in findings}:
+        types.setdefault(dataset, {}).update({name: declared_type(name) for name in (KEY, *names) if name})
+    fixed = set() if widen else {*DECLARED_COLUMNS, *(name for own in types.values() for name in family(own, "V"))}
+    for layout, position, stored_type in findings:
+        dataset = delivery.layouts[layout].dataset
+        header, own = delivery.headers[dataset], types[dataset]
+        if position in range(len(header)) and (name := header[position]) in own and name not in fixed:
             own[name] = validation.wider_type(own[name], stored_type)
     return types
 
 
 def _store(
-    delivery: Delivery,
-    dataset: str,
-    types: Mapping[str, str],
-    accepted: DataFrame,
-    converted: DataFrame,
-    destination: str,
+    delivery: Delivery, table: GrowingTable, types: Mapping[str, str], accepted: DataFrame, converted: DataFrame
 ) -> None:
-    """Write a dataset's accepted files. If they widen a column, its earlier files are converted again."""
-    spark = delivery.scan.sparkSession
-    of_dataset = F.col("dataset") == dataset
-    files = accepted.where(of_dataset)
-    if earlier := read_document(spark, _types_path(destination, dataset)):
-        if list(earlier) != list(types):
-            raise ValueError(f"the new files of {dataset} have other columns than the converted ones")
-        types = {name: validation.wider_type(earlier[name], types[name]) for name in types}
-        if types != earlier:
-            again = converted.where(of_dataset & (F.col("data_rows") > 0))
-            if not again.join(delivery.scan.select("file_name").distinct(), "file_name", "left_anti").isEmpty():
-                raise ValueError(f"new files widen columns of {dataset}; deliver its earlier files along with them")
-            files = files.unionByName(again)
-    records = delivery.of_files(lambda scan: _of_files(scan, files)).records
-    rows = validation.parse_lines(spread(records, "file_name", F.xxhash64("line_text")), types, keep=["file_name"])
-    write_partitions(rows, table_path(destination, dataset), "file_name")
-    if types != earlier:
-        write_document(spark, _types_path(destination, dataset), types)
-
-
-def _types_path(destination: str, dataset: str) -> str:
-    return f"{destination}/types/{dataset}.json"
+    """Write a dataset's accepted files. If they add or widen a column, its earlier rows move along with them."""
+    earlier = table.current()
+    known = earlier.types if earlier else {}
+    names = in_table_order([*types, *known])
+    types = {name: validation.wider_type(types.get(name) or known[name], known.get(name, "")) for name in names}
+
+    def parsed(files: DataFrame) -> DataFrame:
+        records = delivery.of_files(lambda scan: _of_files(scan, files)).records
+        records = spread(records, "file_name", F.xxhash64("line_text"))
+        return validation.parse_lines(records, types, ["file_name"], delivery.header(table.name))
+
+    if earlier is None or types == known:
+        table.add(parsed(accepted))
+    elif any(types[name] == "string" != known[name] for name in known):
+        # A stored number has lost its spelling, so only the files themselves can give it as text.
+        again = converted.where("data_rows > 0")
+        if not again.join(delivery.files, "file_name", "left_anti").isEmpty():
+            raise ValueError(f"new files turn columns of {table.name} to text; deliver its earlier files with them")
+        table.supersede(earlier, parsed(accepted.unionByName(again)))
+    else:
+        table.supersede(earlier, parsed(accepted).union(_carried_over(table, earlier, types, converted)))
+
+
+def _carried_over(table: GrowingTable, earlier: Generation, types: Mapping[str, str], files: DataFrame) -> DataFrame:
+    """The stored rows of some files in new ``types``, with null in the columns that they lack."""
+    sources = {name: ident(name) if name in earlier.types else "NULL" for name in types}
+    columns = [f"CAST({sources[name]} AS {sql_type}) AS {ident(name)}" for name, sql_type in types.items()]
+    return _of_files(table.read(earlier), files).selectExpr("file_name", *columns)
 
 
 def _stored(spark: SparkSession, destination: str, dataset: str) -> DataFrame:
-    types = read_document(spark, _types_path(destination, dataset)) or {KEY: "bigint"}
-    schema = sqltext.ddl(types | {"file_name": "string"})
-    return read_partitions(spark, table_path(destination, dataset), "file_name", schema)
+    table = GrowingTable(spark, destination, dataset)
+    generation = table.current()
+    return table.read(generation) if generation else local_frame(spark, [], f"{KEY} bigint, file_name string")
 
 
 def _of_files(rows: DataFrame, files: DataFrame, keep: bool = True) -> DataFrame:

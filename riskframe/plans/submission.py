@@ -8,36 +8,32 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskframe.models.served import ServedModels
-from riskframe.operators.joins import first_per_group, join_identity
-from riskframe.operators.validation import line_key, parse_lines
-from riskframe.schema import IDENTITY_COLUMNS, KEY, LABEL, UNLABELLED_COLUMNS, declared_type
-from riskframe.sources.deliveries import Delivery
-from riskframe.sources.results import write_result
+from riskframe.operators.joins import join_identity
+from riskframe.schema import IDENTITY_COLUMNS, KEY, LABEL, UNLABELLED_COLUMNS
+from riskframe.sources.deliveries import Delivery, latest_lines, typed_rows
+from riskframe.sources.publishing import Export, publish
+
+SUBMISSION = "submission"
 
 
 def write_submission(delivery: Delivery, models: ServedModels, name: str, path: str) -> DataFrame:
-    """Write, as CSV, the fraud probability under the model ``name`` of every id that ``sample_submission`` lists.
+    """Publish, as CSV, the fraud probability under the model ``name`` of every id that ``sample_submission`` lists.
 
     Of the lines with one id, the last delivered counts, and lines without an integer id are ignored. A listed id
-    without a payment gets null. If the model cannot score, the submission is empty. Writing again replaces it,
-    and the result is what was written, read back.
+    without a payment gets null. If the model cannot score, the submission is empty. Writing again makes a new release
+    in ``path``, which ``current_release`` locates. The result is what was written, read back.
     """
-    wanted = _latest_lines(delivery, "sample_submission", [KEY]).select(KEY)
-    wanted = wanted.where(F.lit(models.available(name) is not None))
+
+    def latest(dataset: str) -> DataFrame:
+        return latest_lines(delivery.of_dataset(dataset).records, delivery.header(dataset))
+
+    wanted = latest("sample_submission").select(KEY).where(F.lit(models.available(name) is not None))
 
     def parsed(dataset: str, usual_columns: Sequence[str]) -> DataFrame:
         # Lines are chosen while a payment is still one text, so that only the wanted ones are parsed.
-        lines = _latest_lines(delivery, dataset, usual_columns).join(wanted, KEY, "left_semi")
-        types = {column: declared_type(column) for column in delivery.headers.get(dataset, usual_columns)}
-        rows = parse_lines(lines.withColumnRenamed(KEY, "line_key"), types, keep=["line_key"])
-        return rows.drop(KEY).withColumnRenamed("line_key", KEY)
+        return typed_rows(latest(dataset).join(wanted, KEY, "left_semi"), delivery.header(dataset), usual_columns)
 
     raw = join_identity(parsed("test_transaction", UNLABELLED_COLUMNS), parsed("test_identity", IDENTITY_COLUMNS))
     scores = models.score_all(raw).where(models.fact("name", "string") == name)
-    return write_result(wanted.join(scores.select(KEY, F.col("probability").alias(LABEL)), KEY, "left"), path, "csv")
-
-
-def _latest_lines(delivery: Delivery, dataset: str, usual_columns: Sequence[str]) -> DataFrame:
-    key = line_key(delivery.headers.get(dataset, usual_columns)).alias(KEY)
-    lines = delivery.of_dataset(dataset).records.select(key, "line_id", "line_text").where(F.col(KEY).isNotNull())
-    return first_per_group(lines, [KEY], [F.desc("line_id")])
+    filled = wanted.join(scores.select(KEY, F.col("probability").alias(LABEL)), KEY, "left")
+    return publish(filled.sparkSession, path, {SUBMISSION: Export(filled, "csv")}).read(SUBMISSION)

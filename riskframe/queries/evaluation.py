@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,8 +14,10 @@ from riskframe.models.served import DEFAULT_MODEL
 from riskframe.operators import bootstrap, histograms, ranking, thresholds
 from riskframe.operators.splits import train_and_validation
 from riskframe.plans.evaluation import RUN, evaluate_served, write_report
+from riskframe.plans.monitoring import monitor_decay
 from riskframe.schema import AMOUNT, LABEL, TIME
 from riskframe.settings import EvaluationSettings, Settings
+from riskframe.sources.deliveries import Delivery
 from riskframe.sources.storage import checkpoint, local_frame, new_folder
 from riskframe.sources.tables import labelled_payments, read_registry, read_table
 
@@ -119,6 +122,14 @@ def evaluate_served_model(
     return report.select(*(name for name in _SERVED_REPORT_TYPES if name in report.columns))
 
 
+def monitor_model_decay(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """How the served models and their challengers do on the newly delivered labelled payments, week by week."""
+    delivery, runs = Delivery.from_table(read_table(spark, data_dir, "raw_lines")), read_table(spark, data_dir, "runs")
+    versions, trees = read_registry(spark, data_dir)
+    load = partial(RawTreeModels.load, trees=trees)
+    return monitor_decay(delivery, versions, load, runs, output or new_folder(spark, "decay"))
+
+
 def boosting_round_metrics(spark: SparkSession, data_dir: str, model_name: str = DEFAULT_MODEL) -> DataFrame:
     """How the served model's AUC and average precision grow tree by tree, on both folds."""
     models = RawTreeModels.served(*read_registry(spark, data_dir), model_name)

@@ -1,6 +1,18 @@
 """DuckDB statements for the measures of stored scores and of the served model."""
 
-from riskframe.queries.shared_sql import FOLDS, SERVED, areas, cells, leaves, levels, probabilities
+from riskframe.queries.shared_sql import (
+    FINDINGS,
+    FOLDS,
+    LINES,
+    SERVED,
+    areas,
+    cells,
+    latest_typed,
+    leaves,
+    levels,
+    probabilities,
+)
+from riskframe.schema import IDENTITY_COLUMNS, TRANSACTION_COLUMNS
 
 _CONFUSION = """count(*) FILTER (score >= threshold AND label = 1) AS tp,
     count(*) FILTER (score >= threshold AND label = 0) AS fp, count(*) FILTER (score < threshold AND label = 1) AS fn"""
@@ -126,3 +138,23 @@ sums AS (
     FROM leaves),
 scored AS (SELECT fold, round_no, isFraud AS label, score FROM folds JOIN sums USING (TransactionID))
 SELECT * EXCLUDE (positives) FROM {areas("scored", "fold, round_no")}"""
+
+MONITOR_MODEL_DECAY = f"""
+WITH RECURSIVE {LINES}, {FINDINGS}, {SERVED},
+delivered AS MATERIALIZED (
+    FROM {latest_typed("records ANTI JOIN findings USING (line_id)", "train_transaction", TRANSACTION_COLUMNS)}
+    LEFT JOIN {latest_typed("records", "train_identity", IDENTITY_COLUMNS)} USING (TransactionID)),
+watched AS (
+    SELECT *, model_id IN (SELECT model_id FROM served) AS is_served FROM model_versions
+    WHERE model_id IN (SELECT model_id FROM served) OR list_contains(aliases, 'challenger')),
+{probabilities("delivered", "watched")},
+scored AS (
+    SELECT model_id, floor(TransactionDT / 604800)::INT AS week, isFraud AS label, round(probability, 12) AS score,
+        coalesce(threshold, 0.5) AS threshold
+    FROM probabilities JOIN delivered USING (TransactionID) JOIN watched USING (model_id)),
+decided AS (SELECT *, {_QUALITY} FROM (SELECT model_id, week, {_CONFUSION} FROM scored GROUP BY ALL))
+SELECT model_name, model_version, week, is_served, n_rows, positives, roc_auc, average_precision, precision, recall,
+    (fp + 10 * fn) / n_rows AS expected_cost,
+    average_precision - map_from_entries(metrics)['val/average_precision'] AS ap_change
+FROM {areas("scored", "model_id, week")} JOIN decided USING (model_id, week)
+JOIN watched USING (model_id) LEFT JOIN runs USING (run_id)"""

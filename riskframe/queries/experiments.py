@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from riskframe.operators import blending, experiments, promotion
 from riskframe.plans import comparison
+from riskframe.plans.publication import RunResults, published_runs
 from riskframe.schema import KEY
 from riskframe.sources.registry import Registry
 from riskframe.sources.storage import new_folder
@@ -36,6 +37,17 @@ def store_run_scores(spark: SparkSession, data_dir: str, output: str | None = No
     )
 
 
+def publish_run_results(
+    spark: SparkSession, data_dir: str, output: str | None = None, database: str | None = None
+) -> DataFrame:
+    """Publish all runs as plain files, withdraw the aborted ones, and show what an ordinary reader then finds."""
+    runs, output = _runs(spark, data_dir), output or new_folder(spark, "published")
+    results = RunResults.of(runs, read_table(spark, data_dir, "run_scores"))
+    results.publish(output, database=database)
+    aborted = [run.run_id for run in experiments.flatten_runs(runs).where("is_aborted").select("run_id").collect()]
+    return published_runs(results.publish(output, aborted, database))
+
+
 def label_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each run named by how its settings depart from the usual ones of its experiment."""
     labelled = experiments.label_variants(_runs(spark, data_dir))

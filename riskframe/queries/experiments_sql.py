@@ -1,5 +1,6 @@
 """DuckDB statements for the queries on runs and the registry."""
 
+from riskframe.queries.evaluation_sql import EVALUATION_REPORT
 from riskframe.queries.shared_sql import SERVED, areas
 
 _RUNS = """mapped AS (
@@ -159,3 +160,12 @@ SELECT model_name, model_version, by_alias, run_id, coalesce(threshold, 0.5) AS
     (SELECT coalesce(list(feature ORDER BY n DESC, feature)[:20], []) FROM splits WHERE model_id = s.model_id)
         AS top_features
 FROM served s LEFT JOIN mapped USING (run_id)"""
+
+PUBLISH_RUN_RESULTS = f"""
+WITH {_RUNS}, totals AS (
+    SELECT run_id, count(*) AS n_rows, sum(label)::BIGINT AS positives, sum(score) AS score_sum
+    FROM run_scores GROUP BY run_id)
+SELECT run_id, nullif(run_name, '') AS run_name, mapped.roc_auc AS logged_auc, n_rows, positives, score_sum,
+    report.roc_auc, report.average_precision, best_threshold
+FROM totals JOIN ({EVALUATION_REPORT}) AS report USING (run_id) FULL JOIN mapped USING (run_id)
+WHERE t['status'] IS DISTINCT FROM 'aborted'"""

@@ -1,51 +1,24 @@
 """DuckDB statements for the queries on deliveries and the identity join."""
 
-from riskframe.queries.shared_sql import RAW_COLUMNS, RAW_TEXTS
+from riskframe.queries.shared_sql import FINDINGS, LINES, NUMBER, RAW_COLUMNS, RAW_TEXTS, integer_in, number_in
 
-_LINES = """lines AS (
-    SELECT *, list_transform(
-        regexp_extract_all(',' || line_text, ',("(?:[^"]|"")*"|[^,]*)', 1),
-        lambda field: nullif(if(field LIKE '"%"', replace(field[2:-2], '""', '"'), field), '')) AS fields
-    FROM raw_lines),
-    records AS (SELECT * FROM lines WHERE line_no > 0 AND line_text != '')"""
-
-_NUMBER = "' *[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)? *'"
-
-
-def _integer(field: str, sql_type: str = "BIGINT") -> str:
-    return f"if(regexp_full_match({field}, ' *[+-]?[0-9]+ *'), try_cast(trim({field}) AS {sql_type}), NULL)"
-
-
-def _number(field: str, sql_type: str = "DOUBLE") -> str:
-    return f"if(regexp_full_match({field}, {_NUMBER}), try_cast(trim({field}) AS {sql_type}), NULL)"
-
-
-_FINDINGS = f"""findings AS (
-    SELECT * FROM (
-        SELECT line_id, unnest(['key_not_integer', 'label_not_binary', 'amount_not_positive']) AS rule,
-            file_name, line_no, unnest([fields[1], fields[2], fields[4]]) AS found,
-            unnest([{_integer("fields[1]")} IS NOT NULL, {_integer("fields[2]")} IN (0, 1),
-                    {_number("fields[4]")} > 0]) AS holds
-        FROM records WHERE dataset = 'train_transaction')
-    WHERE holds IS NOT true)"""
-
-VALIDATE_TRANSACTION_LINES = f"WITH {_LINES}, {_FINDINGS} SELECT * EXCLUDE (holds) FROM findings"
+VALIDATE_TRANSACTION_LINES = f"WITH {LINES}, {FINDINGS} SELECT * EXCLUDE (holds) FROM findings"
 
 VALIDATE_UNIQUE_KEYS = f"""
-WITH {_LINES}, ids AS (
+WITH {LINES}, ids AS (
     SELECT 'train_transaction' AS source, TransactionID FROM train_transaction
     UNION ALL SELECT 'train_identity', TransactionID FROM train_identity
     UNION ALL SELECT 'test_transaction', TransactionID FROM test_transaction
     UNION ALL SELECT 'test_identity', TransactionID FROM test_identity
-    UNION ALL SELECT 'raw_train_identity', {_integer("fields[1]")} FROM records WHERE dataset = 'train_identity')
+    UNION ALL SELECT 'raw_train_identity', {integer_in("fields[1]")} FROM records WHERE dataset = 'train_identity')
 SELECT source, TransactionID, count(*) AS n_rows FROM ids
 GROUP BY source, TransactionID HAVING n_rows > 1 OR TransactionID IS NULL"""
 
 PREPARE_CSV_DROPS = f"""
-WITH {_LINES}, {_FINDINGS}, bad AS (
+WITH {LINES}, {FINDINGS}, bad AS (
     SELECT line_id FROM findings
     UNION SELECT line_id FROM (
-        SELECT line_id, {_integer("fields[1]")} AS id FROM records WHERE dataset = 'train_identity')
+        SELECT line_id, {integer_in("fields[1]")} AS id FROM records WHERE dataset = 'train_identity')
     QUALIFY id IS NULL OR count(*) OVER (PARTITION BY id) > 1)
 SELECT file_name, dataset, count(*) FILTER (line_no > 0 AND line_text != '') AS data_rows,
     count(bad.line_id) AS bad_rows, if(bad_rows > 0, 'rejected', 'written') AS status,
@@ -53,17 +26,17 @@ SELECT file_name, dataset, count(*) FILTER (line_no > 0 AND line_text != '') AS
 FROM raw_lines LEFT JOIN bad ON bad.line_id = raw_lines.line_id GROUP BY file_name, dataset"""
 
 CSV_COLUMN_TYPES = f"""
-WITH {_LINES}, headers AS (
+WITH {LINES}, headers AS (
     SELECT DISTINCT dataset, unnest(fields) AS column_name, unnest(range(len(fields)))::INT AS column_position
     FROM lines WHERE line_no = 0),
 texts AS (
     SELECT dataset, unnest(range({len(RAW_COLUMNS)})) AS column_position, unnest(fields) AS x, line_id FROM records),
 profile AS (
     SELECT dataset, column_name, column_position, count(line_id) - count(x) AS n_null,
-        count(*) FILTER (NOT regexp_full_match(x, {_NUMBER})) AS n_not_number,
+        count(*) FILTER (NOT regexp_full_match(x, {NUMBER})) AS n_not_number,
         count(line_id) = count(CASE column_name
-            WHEN 'TransactionID' THEN {_integer("x")} WHEN 'TransactionDT' THEN {_integer("x", "INT")}
-            WHEN 'card1' THEN {_integer("x", "SMALLINT")} WHEN 'isFraud' THEN {_integer("x", "TINYINT")} END) AS fits
+            WHEN 'TransactionID' THEN {integer_in("x")} WHEN 'TransactionDT' THEN {integer_in("x", "INT")}
+            WHEN 'card1' THEN {integer_in("x", "SMALLINT")} WHEN 'isFraud' THEN {integer_in("x", "TINYINT")} END) AS fits
     FROM headers LEFT JOIN texts USING (dataset, column_position) GROUP BY dataset, column_name, column_position)
 SELECT * EXCLUDE (fits), CASE
     WHEN n_not_number > 0 OR column_name IN {RAW_TEXTS} THEN 'string'
@@ -83,9 +56,9 @@ SELECT t.TransactionID, isFraud, TransactionAmt, DeviceType, DeviceInfo,
 FROM train_transaction t LEFT JOIN train_identity i ON i.TransactionID = t.TransactionID"""
 
 STREAM_INGEST_LINES = f"""
-WITH {_LINES}, {_FINDINGS}
-SELECT {_integer("fields[1]")} AS TransactionID, line_id, {_integer("fields[2]", "TINYINT")} AS isFraud,
-    {_integer("fields[3]", "INT")} AS TransactionDT, {_number("fields[4]", "FLOAT")} AS TransactionAmt,
-    fields[5] AS ProductCD, {_integer("fields[6]", "SMALLINT")} AS card1, {_number("fields[394]", "FLOAT")} AS V339
+WITH {LINES}, {FINDINGS}
+SELECT {integer_in("fields[1]")} AS TransactionID, line_id, {integer_in("fields[2]", "TINYINT")} AS isFraud,
+    {integer_in("fields[3]", "INT")} AS TransactionDT, {number_in("fields[4]", "FLOAT")} AS TransactionAmt,
+    fields[5] AS ProductCD, {integer_in("fields[6]", "SMALLINT")} AS card1, {number_in("fields[394]", "FLOAT")} AS V339
 FROM records ANTI JOIN findings USING (line_id) WHERE dataset = 'train_transaction'
 QUALIFY line_id = max(line_id) OVER (PARTITION BY TransactionID)"""

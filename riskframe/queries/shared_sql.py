@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from riskframe.schema import IDENTITY_COLUMNS, TEXT_COLUMNS, TRANSACTION_COLUMNS
+from riskframe.schema import IDENTITY_COLUMNS, TEXT_COLUMNS, TRANSACTION_COLUMNS, declared_type
 
 RAW_COLUMNS = (*TRANSACTION_COLUMNS, *IDENTITY_COLUMNS[1:])
 RAW_TEXTS = tuple(name for name in RAW_COLUMNS if name in TEXT_COLUMNS)
@@ -88,3 +88,42 @@ def probabilities(payments: str, models: str) -> str:
         SELECT TransactionID, model_id, if(kind = 'forest', avg(leaf_value),
             1 / (1 + exp(-base_margin - sum(leaf_value ORDER BY tree_no)))) AS probability
         FROM leaves JOIN model_versions USING (model_id) GROUP BY TransactionID, model_id, kind, base_margin)"""
+
+
+LINES = """lines AS (
+    SELECT *, list_transform(
+        regexp_extract_all(',' || line_text, ',("(?:[^"]|"")*"|[^,]*)', 1),
+        lambda field: nullif(if(field LIKE '"%"', replace(field[2:-2], '""', '"'), field), '')) AS fields
+    FROM raw_lines),
+    records AS (SELECT * FROM lines WHERE line_no > 0 AND line_text != '')"""
+
+NUMBER = "' *[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)? *'"
+
+
+def integer_in(field: str, sql_type: str = "BIGINT") -> str:
+    return f"if(regexp_full_match({field}, ' *[+-]?[0-9]+ *'), try_cast(trim({field}) AS {sql_type}), NULL)"
+
+
+def number_in(field: str, sql_type: str = "DOUBLE") -> str:
+    return f"if(regexp_full_match({field}, {NUMBER}), try_cast(trim({field}) AS {sql_type}), NULL)"
+
+
+FINDINGS = f"""findings AS (
+    SELECT * FROM (
+        SELECT line_id, unnest(['key_not_integer', 'label_not_binary', 'amount_not_positive']) AS rule,
+            file_name, line_no, unnest([fields[1], fields[2], fields[4]]) AS found,
+            unnest([{integer_in("fields[1]")} IS NOT NULL, {integer_in("fields[2]")} IN (0, 1),
+                    {number_in("fields[4]")} > 0]) AS holds
+        FROM records WHERE dataset = 'train_transaction')
+    WHERE holds IS NOT true)"""
+
+
+def latest_typed(records: str, dataset: str, columns: Sequence[str]) -> str:
+    """A subquery with the last of a dataset's records per integer id, in the declared types of its columns."""
+
+    def typed(field: str, sql_type: str) -> str:
+        return field if sql_type == "string" else (integer_in if "int" in sql_type else number_in)(field, sql_type)
+
+    fields = ", ".join(f"{typed(f'fields[{at}]', declared_type(name))} AS {name}" for at, name in enumerate(columns, 1))
+    return f"""(SELECT {fields} FROM {records} WHERE dataset = '{dataset}'
+        QUALIFY line_id = max(line_id) OVER (PARTITION BY {integer_in("fields[1]")}))"""

@@ -46,6 +46,7 @@ TRANSACTION_COLUMNS = (
 )
 UNLABELLED_COLUMNS = tuple(name for name in TRANSACTION_COLUMNS if name != LABEL)
 IDENTITY_COLUMNS = (KEY, *ID_COLUMNS, *DEVICE_COLUMNS)
+DECLARED_COLUMNS = (*TRANSACTION_COLUMNS, *IDENTITY_COLUMNS[1:])
 
 # Stored types. Every column that is not named here is a float.
 INTEGER_TYPES = {KEY: "bigint", LABEL: "tinyint", TIME: "int", "card1": "smallint"}
@@ -77,6 +78,12 @@ def declared_schema(columns: Iterable[str]) -> str:
     return sqltext.ddl({name: declared_type(name) for name in columns})
 
 
+def in_table_order(columns: Iterable[str]) -> list[str]:
+    """The declared columns in their order, followed by any others by name."""
+    wanted = set(columns)
+    return [name for name in DECLARED_COLUMNS if name in wanted] + sorted(wanted.difference(DECLARED_COLUMNS))
+
+
 def family(columns: Iterable[str], prefix: str) -> list[str]:
     """The columns named ``prefix`` plus a number, by ascending number. Case matters."""
     members = [name for name in columns if re.fullmatch(re.escape(prefix) + r"\d+", name)]

@@ -1,25 +1,35 @@
-"""Delivered CSV files, read as lines so that a dirty line can be judged before anything is parsed."""
+"""Delivered CSV files, read as lines so that a dirty line can be judged before anything is parsed.
+
+Every file is read by its own header. The files of a dataset may order their columns differently, lack some and add
+others. A small map from each file to its layout is broadcast to the lines, and the fields of an unusual layout are
+put into the dataset's common order by name. Lines that are in that order already are not touched.
+"""
 
 from __future__ import annotations
 
 import csv
+from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskframe.functions import sqltext
-from riskframe.functions.csv_text import csv_fields
-from riskframe.operators.joins import union_all
-from riskframe.schema import KEY
-from riskframe.sources.storage import matching_paths
+from riskframe.functions.csv_text import rearranged
+from riskframe.operators.joins import first_per_group, union_all
+from riskframe.operators.validation import line_key, parse_lines
+from riskframe.schema import DECLARED_COLUMNS, KEY, declared_type
+from riskframe.session import map_concurrently
+from riskframe.sources.storage import first_line, local_frame, matching_paths, scanned_name
 
 BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 DATASETS = ("train_transaction", "train_identity", "test_transaction", "test_identity", "sample_submission")
 LINES_SCHEMA = "line_id bigint, dataset string, file_name string, line_no bigint, line_text string"
+# These bound the broadcast header map. A larger delivery is an error.
+MAX_FILES, MAX_LAYOUTS = 1_000_000, 10_000
 
 
 def data_lines(raw_lines: DataFrame, dataset: str) -> DataFrame:
@@ -27,18 +37,28 @@ def data_lines(raw_lines: DataFrame, dataset: str) -> DataFrame:
     return raw_lines.where((F.col("dataset") == dataset) & F.expr("line_no > 0 AND line_text != ''"))
 
 
-def _column_names(header: str) -> list[str]:
-    return next(csv.reader([header.removeprefix(BYTE_ORDER_MARK)]), [])
+class Layout(NamedTuple):
+    """The column ``names`` of some files of a dataset. A field without a name means nothing.
+
+    A header that lacks the id column, or has a name twice, names no column at all.
+    """
 
+    dataset: str
+    names: tuple[str, ...]
 
-def _dataset_header(first_lines: Iterable[str]) -> list[str] | None:
-    """The first header that names the id column; failing that, the first of all."""
-    first = None
-    for names in map(_column_names, first_lines):
-        if KEY in names:
-            return names
-        first = names if first is None else first
-    return first
+
+def _layouts(headers: Iterable[tuple[str, str, Sequence[str]]]) -> dict[str, Layout]:
+    """Each file's layout, from rows of a dataset, a header line and the files that begin with it.
+
+    Like Spark, it ignores the case of names. A name is spelled as declared, or else as in its first header.
+    """
+    spellings, layouts = {name.lower(): name for name in DECLARED_COLUMNS}, {}
+    for dataset, header, files in sorted(headers):
+        fields = [name.strip() for name in next(csv.reader([header.removeprefix(BYTE_ORDER_MARK)]), [])]
+        names = tuple(spellings.setdefault(name.lower(), name) for name in fields)
+        named = [name for name in names if name]
+        layouts |= dict.fromkeys(files, Layout(dataset, names if KEY in named and len(set(named)) == len(named) else ()))
+    return layouts
 
 
 def _opens_file(files: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -52,73 +72,116 @@ def _opens_file(files: Iterator[pa.Array]) -> Iterator[pa.Array]:
 
 @dataclass(frozen=True)
 class Delivery:
-    """Files of lines. ``headers`` holds each dataset's column names: those of its first file that has an id column.
+    """Files of lines.
 
     ``scan`` has ``dataset``, ``file_name`` and ``line_text``. Over it, ``is_header`` tells each file's first line,
-    and ``line_id`` rises in the order of delivery.
+    and ``line_id`` rises in the order of delivery. ``files`` gives each ``file_name`` the number of its ``layout``
+    among ``layouts``. ``headers`` holds each dataset's common order: all names of its layouts, most usual first.
     """
 
     scan: DataFrame
     is_header: Column
     line_id: Column
+    files: DataFrame
+    layouts: Sequence[Layout]
     headers: Mapping[str, Sequence[str]]
 
     @classmethod
     def from_table(cls, raw_lines: DataFrame) -> Delivery:
         """A delivery that has been landed as a table in the layout of ``LINES_SCHEMA``."""
         is_header = F.col("line_no") == 0
-        precedence = F.struct(~F.array_contains(_header_fields(), KEY), "file_name")
         first_lines = raw_lines.where(is_header & F.col("dataset").isin(*DATASETS))
-        chosen = first_lines.groupBy("dataset").agg(F.min_by("line_text", precedence)).collect()
-        return cls(raw_lines, is_header, F.col("line_id"), {dataset: _column_names(text) for dataset, text in chosen})
+        files = F.slice(F.collect_list("file_name"), 1, MAX_FILES + 1)
+        headers = first_lines.groupBy("dataset", "line_text").agg(files).limit(MAX_LAYOUTS + 1).collect()
+        return cls._of(raw_lines, is_header, F.col("line_id"), headers)
 
     @classmethod
-    def from_folder(cls, spark: SparkSession, folder: str) -> Delivery:
+    def from_folder(cls, spark: SparkSession, folder: str, dataset: str | None = None) -> Delivery:
         """The files ``<dataset>*.csv`` in a folder, compressed or not, as delivered in the order of their names.
 
-        Splittable files are read in parallel, where lines have no numbers. A file's header is the first line
-        that a task reads from its first split.
+        With ``dataset``, all CSV files belong to it, whatever their names. Splittable files are read in parallel,
+        where lines have no numbers. A file's header is the first line that a task reads from its first split.
         """
-        parts, headers = [], {}
-        for dataset in DATASETS:
-            pattern = f"{folder}/{dataset}*.{{csv,csv.gz,csv.bz2}}"
-            first_rows = filter(None, (spark.read.text(path).first() for path in matching_paths(spark, pattern)))
-            if (header := _dataset_header(row.value for row in first_rows)) is not None:
-                headers[dataset] = header
-                columns = f"'{dataset}' AS dataset", "_metadata.file_name", "_metadata.file_block_start"
-                parts.append(spark.read.text(pattern).selectExpr(*columns, "value AS line_text"))
+
+        def opening(path: str) -> tuple[str, str | None]:
+            return scanned_name(spark, path), first_line(spark, path)
+
+        parts, files = [], {}
+        for name in [dataset] if dataset else DATASETS:
+            pattern = f"{folder}/{'[^._]' if dataset else name}*.{{csv,csv.gz,csv.bz2}}"
+            opened = [file for file in map_concurrently(spark, opening, matching_paths(spark, pattern)) if None not in file]
+            for file_name, header in opened:
+                files.setdefault((name, header), []).append(file_name)
+            if opened:
+                columns = "_metadata.file_name", "_metadata.file_block_start", F.col("value").alias("line_text")
+                parts.append(spark.read.text(pattern).select(F.lit(name).alias("dataset"), *columns))
         if not parts:
-            raise FileNotFoundError(f"{folder} holds no CSV file of any of {', '.join(DATASETS)}")
+            raise FileNotFoundError(f"{folder} holds no CSV file of {dataset or ', '.join(DATASETS)}")
         opens_file = F.arrow_udf(_opens_file, "boolean").asNondeterministic()
         is_header = opens_file(F.expr("IF(file_block_start = 0, xxhash64(file_name) | 1, 0)"))
-        line_id = F.struct("file_name", "file_block_start", F.monotonically_increasing_id())
-        return cls(union_all(parts), is_header, line_id, headers)
+        line_id = F.struct("file_name", "file_block_start", F.monotonically_increasing_id().alias("serial"))
+        return cls._of(union_all(parts), is_header, line_id, [(*header, names) for header, names in files.items()])
+
+    @classmethod
+    def _of(cls, scan: DataFrame, is_header: Column, line_id: Column, headers: Sequence[tuple]) -> Delivery:
+        if len(headers) > MAX_LAYOUTS or sum(len(files) for *_, files in headers) > MAX_FILES:
+            raise ValueError(f"a delivery may have {MAX_FILES} files and {MAX_LAYOUTS} different headers")
+        of_file = _layouts(headers)
+        numbers = {layout: number for number, (layout, _) in enumerate(Counter(of_file.values()).most_common())}
+        common: dict[str, dict[str, None]] = {}
+        for dataset, names in numbers:
+            common.setdefault(dataset, {}).update(dict.fromkeys(filter(None, names)))
+        numbered = [(file_name, numbers[layout]) for file_name, layout in of_file.items()]
+        files = local_frame(scan.sparkSession, numbered, "file_name string, layout int")
+        return cls(scan, is_header, line_id, files, [*numbers], {key: [*own] or [KEY] for key, own in common.items()})
 
     def of_files(self, keep: Callable[[DataFrame], DataFrame]) -> Delivery:
-        """The part that a filter on ``dataset`` and ``file_name`` keeps. Other files of a folder stay unopened."""
+        """The part that a filter on ``dataset`` and ``file_name`` keeps. Other files of a folder are not scanned."""
         return replace(self, scan=keep(self.scan))
 
     def of_dataset(self, *datasets: str) -> Delivery:
         """The files of the given datasets."""
         return self.of_files(lambda scan: scan.where(F.col("dataset").isin(*datasets)))
 
+    def header(self, dataset: str) -> Sequence[str]:
+        """The names of the fields in a dataset's ``records``; only the id if it has no files."""
+        return self.headers.get(dataset, [KEY])
+
     @property
     def lines(self) -> DataFrame:
-        """Every line's ``dataset``, ``file_name``, ``line_text``, ``is_header`` and ``line_id``."""
-        added = self.is_header.alias("is_header"), self.line_id.alias("line_id")
-        return self.scan.select("dataset", "file_name", "line_text", *added)
+        """Every line's ``dataset``, ``file_name``, ``line_text``, ``is_record`` and ``line_id``.
+
+        A record is a line that is neither empty nor a header. Its fields are in the order of its dataset's ``header``.
+        """
+        lines = self.scan.select("*", self.is_header.alias("_is_header"), self.line_id.alias("_line_id")).selectExpr(
+            "dataset", "file_name", "line_text", "NOT _is_header AND line_text != '' AS is_record", "_line_id AS line_id"
+        )
+        moves = []
+        for number, (dataset, names) in enumerate(self.layouts):
+            if list(names) != self.headers[dataset]:
+                positions = {name: position for position, name in enumerate(names)}
+                moves.append((number, [positions.get(name) for name in self.headers[dataset]]))
+        if not moves:
+            return lines
+        unusual = local_frame(lines.sparkSession, moves, "layout int, positions array<int>")
+        mapped = lines.join(F.broadcast(self.files), "file_name", "left").join(F.broadcast(unusual), "layout", "left")
+        text, positions = F.col("line_text"), F.col("positions")
+        aligned = F.when(F.col("is_record") & positions.isNotNull(), rearranged(text, positions)).otherwise(text)
+        return mapped.withColumn("line_text", aligned).select(*lines.columns)
 
     @property
     def records(self) -> DataFrame:
-        """The non-empty lines that are not headers."""
-        return self.lines.where("NOT is_header AND line_text != ''")
+        """The ``lines`` that are records."""
+        return self.lines.where("is_record").drop("is_record")
 
-    @property
-    def names_its_columns(self) -> Column:
-        """Whether a line, however it is quoted, lists the column names of its dataset."""
-        names = (f"{sqltext.text(dataset)}, {sqltext.texts(header)}" for dataset, header in self.headers.items())
-        return _header_fields() == F.expr(f"map({', '.join(names)})[dataset]")
+
+def latest_lines(records: DataFrame, header: Sequence[str]) -> DataFrame:
+    """The id and ``line_text`` of the last delivered record of each integer id."""
+    keyed = records.select(line_key(header).alias(KEY), "line_id", "line_text").where(F.col(KEY).isNotNull())
+    return first_per_group(keyed, [KEY], [F.desc("line_id")]).drop("line_id")
 
 
-def _header_fields() -> Column:
-    return csv_fields(F.regexp_replace("line_text", f"^{BYTE_ORDER_MARK}", ""))
+def typed_rows(lines: DataFrame, header: Sequence[str], usual_columns: Sequence[str]) -> DataFrame:
+    """``latest_lines`` in their declared types. Those of the ``usual_columns`` that no file has are null."""
+    types = {name: declared_type(name) for name in [*usual_columns, *header] if name != KEY}
+    return parse_lines(lines, types, keep=[KEY], header=header)

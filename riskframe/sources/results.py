@@ -4,38 +4,46 @@ Every write goes into a new revision under the table and supersedes the earlier
 Readers therefore see the old content or the new, never a mixture, and a failed or misdirected job destroys
 nothing. Revisions lie in a folder whose name starts with an underscore, which Spark, Hive and pyarrow skip, so a
 plain read of the table cannot count superseded rows by accident. ``superseded`` lists what its owner may expire.
+
+Each revision is itself a plain table. A ``StoredTable`` knows which ones are current, and ``publishing`` hands
+those to other tools.
 """
 
 from __future__ import annotations
 
 import logging
-import uuid
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from riskframe.sources.storage import local_frame, matching_paths, next_number
+from riskframe.sources.storage import local_frame, matching_paths, numbered_folder, read_document, write_document
 
 logger = logging.getLogger(__name__)
 
 # Options under which nulls, empty texts, quotes, line breaks and padding survive writing and reading.
-FORMAT_OPTIONS = {
+WRITE_OPTIONS = {
     "parquet": {},
     "json": {"ignoreNullFields": "false"},
     "csv": {
         "header": "true",
         "escape": '"',
-        "nullValue": r"\N",
         "multiLine": "true",
         "lineSep": "\n",
         "ignoreLeadingWhiteSpace": "false",
         "ignoreTrailingWhiteSpace": "false",
     },
 }
+# Spark tells an empty CSV field from a quoted empty text only if it has a null marker. This one is a noncharacter.
+READ_OPTIONS = WRITE_OPTIONS | {"csv": WRITE_OPTIONS["csv"] | {"nullValue": "\ufdd0"}}
 
 REVISIONS = "_revisions"
+# The file in each revision that states its format, columns and partition column.
+DESCRIPTION = "_description"
+BATCH = "batch"
 
 Schema = StructType | str
 
@@ -48,15 +56,15 @@ def revisions(spark: SparkSession, path: str) -> list[str]:
 
 def reader(spark: SparkSession, schema: Schema | None, file_format: str) -> DataFrameReader:
     """A reader for what this module writes."""
-    configured = spark.read.format(file_format).options(**FORMAT_OPTIONS[file_format])
+    configured = spark.read.format(file_format).options(**READ_OPTIONS[file_format])
     return configured.schema(schema) if schema else configured
 
 
 def _write_revision(df: DataFrame, path: str, file_format: str, partition_by: str | None = None) -> str:
-    # The number orders the revisions; the suffix keeps apart writers that start at the same moment.
-    number = next_number(df.sparkSession, f"{path}/{REVISIONS}", "revision")
-    folder = f"{path}/{REVISIONS}/revision={number:08d}_{uuid.uuid4().hex[:8]}"
-    df.write.save(folder, file_format, partitionBy=partition_by, **FORMAT_OPTIONS[file_format])
+    folder = numbered_folder(df.sparkSession, f"{path}/{REVISIONS}", "revision=")
+    description = {"format": file_format, "schema": df.schema.toNullable().jsonValue(), "partition_by": partition_by}
+    write_document(df.sparkSession, f"{folder}/{DESCRIPTION}", description)
+    df.write.save(folder, file_format, "append", partition_by, **WRITE_OPTIONS[file_format])
     logger.info("wrote %s", folder)
     return folder
 
@@ -123,3 +131,55 @@ def read_partitions(
     # Spark files the empty text under its null partition.
     restored = stored.withColumn(column, F.coalesce(column, F.lit("")))
     return restored if restored.columns == struct.names else restored.select(*struct.names)
+
+
+@dataclass(frozen=True)
+class StoredTable:
+    """Which folders hold a table's current rows, and how to read them.
+
+    ``versions`` lists, oldest first, the folders of each value of the ``partition_column``. A table without such a
+    column has a single entry.
+    """
+
+    spark: SparkSession
+    path: str
+    file_format: str
+    schema: StructType
+    partition_column: str | None
+    versions: Mapping[str, Sequence[str]]
+
+    @classmethod
+    def open(cls, spark: SparkSession, path: str) -> StoredTable:
+        """Any table that a job wrote: whole, by partition, or by micro-batch, which adds the column ``batch``."""
+        path = path.rstrip("/")
+        own = revisions(spark, path)
+        finished = own or revisions(spark, f"{path}/{BATCH}=*")
+        if not finished:
+            raise FileNotFoundError(f"no finished table in {path}")
+        described = read_document(spark, f"{finished[-1]}/{DESCRIPTION}")
+        schema, column = StructType.fromJson(described["schema"]), described["partition_by"]
+        if not own:
+            schema, column = schema.add(BATCH, "long"), BATCH
+            named = [(folder.split("/")[-3], folder) for folder in finished]
+        elif column:
+            named = [(folder.rpartition("/")[2], folder) for folder in _partitions(spark, path, finished)]
+        else:
+            named = [("", folder) for folder in finished]
+        versions: dict[str, list[str]] = {}
+        for name, folder in named:
+            versions.setdefault(unquote(name.partition("=")[2]), []).append(folder)
+        return cls(spark, path, described["format"], schema, column, versions)
+
+    @property
+    def folders(self) -> list[str]:
+        """The current folders."""
+        return [versions[-1] for versions in self.versions.values()]
+
+    def rows(self) -> DataFrame:
+        """The current rows."""
+        if self.partition_column not in (None, BATCH):
+            return read_partitions(self.spark, self.path, self.partition_column, self.schema, self.file_format)
+        own = StructType([field for field in self.schema if field.name != self.partition_column])
+        rows = reader(self.spark, own, self.file_format).load(self.folders)
+        number = F.regexp_extract("_metadata.file_path", rf"/{BATCH}=(\d+)/{REVISIONS}/", 1).cast("bigint")
+        return rows.withColumn(BATCH, number) if self.partition_column else rows

@@ -9,6 +9,7 @@ import json
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import closing, contextmanager
 from typing import Any
 
 import pyarrow as pa
@@ -41,6 +42,22 @@ def checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+@contextmanager
+def caching() -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A stand-in for ``checkpoint`` that leaves nothing behind, for work that ends within the block."""
+    cached: list[DataFrame] = []
+
+    def cache(df: DataFrame) -> DataFrame:
+        cached.append(df.persist())
+        return df
+
+    try:
+        yield cache
+    finally:
+        for df in reversed(cached):
+            df.unpersist()
+
+
 def local_frame(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: StructType | str) -> DataFrame:
     """A small table of Python values as a local relation, which needs no Python worker to be read."""
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
@@ -49,7 +66,7 @@ def local_frame(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: Stru
 
 
 def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -80,20 +97,62 @@ def matching_paths(spark: SparkSession, pattern: str) -> Iterator[str]:
     return (status.getPath().toString() for status in file_system.globStatus(location) or ())
 
 
-def next_number(spark: SparkSession, folder: str, name: str) -> int:
-    """A number above that of every ``folder/name=<number>``, whatever ``_suffix`` follows it."""
-    taken = [path.rpartition("=")[2].partition("_")[0] for path in matching_paths(spark, f"{folder}/{name}=*")]
-    return max(map(int, taken), default=0) + 1
+def scanned_name(spark: SparkSession, path: str) -> str:
+    """A file's name as a scan reports it in ``_metadata.file_name``, which escapes it as part of a URL."""
+    return _locate(spark, path)[1].toUri().getRawPath().rpartition("/")[2]
+
+
+def first_line(spark: SparkSession, path: str) -> str | None:
+    """The first line of a text file, compressed or not; ``None`` if it is empty. The rest is not read."""
+    jvm, (file_system, location) = spark._jvm, _locate(spark, path)
+    codecs = getattr(jvm, "org.apache.hadoop.io.compress.CompressionCodecFactory")(spark._jsc.hadoopConfiguration())
+    codec = codecs.getCodec(location)
+    with closing(file_system.open(location)) as stream:
+        text = getattr(jvm, "java.io.InputStreamReader")(codec.createInputStream(stream) if codec else stream, "UTF-8")
+        with closing(getattr(jvm, "java.io.BufferedReader")(text)) as lines:
+            return lines.readLine()
+
+
+def next_number(spark: SparkSession, folder: str, prefix: str) -> int:
+    """A number above that of every ``folder/<prefix><number>``, whatever ``_suffix`` follows it."""
+    paths = matching_paths(spark, f"{folder}/{prefix}[0-9]*")
+    return max((int(path.rpartition(prefix)[2].partition("_")[0]) for path in paths), default=0) + 1
+
+
+def numbered_folder(spark: SparkSession, folder: str, prefix: str) -> str:
+    """An unused subfolder that sorts after the earlier ones. A suffix keeps apart writers that start together."""
+    return f"{folder}/{prefix}{next_number(spark, folder, prefix):08d}_{uuid.uuid4().hex[:8]}"
+
+
+def move_if_absent(spark: SparkSession, source: str, target: str) -> bool:
+    """Rename what this job has just written into its place, unless that is taken. Tells whether it did."""
+    (file_system, origin), (_, place) = _locate(spark, source), _locate(spark, target)
+    if file_system.exists(place):
+        return False
+    file_system.mkdirs(place.getParent())
+    if not file_system.rename(origin, place):
+        raise OSError(f"cannot move {source} to {target}")
+    return True
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write one small text file."""
+    file_system, location = _locate(spark, path)
+    with closing(file_system.create(location)) as stream:
+        stream.write(text.encode())
 
 
 def write_document(spark: SparkSession, path: str, content: Any) -> None:
     """Write one small JSON file."""
-    file_system, location = _locate(spark, path)
-    stream = file_system.create(location)
-    try:
-        stream.write(json.dumps(content, indent=2).encode())
-    finally:
-        stream.close()
+    write_text(spark, path, json.dumps(content, indent=2))
+
+
+def commit_document(spark: SparkSession, path: str, content: Any) -> None:
+    """Write a new JSON file that appears whole or not at all, so that its presence can mark work as finished."""
+    draft = f"{path.rpartition('/')[0]}/_draft-{uuid.uuid4().hex}"
+    write_document(spark, draft, content)
+    if not move_if_absent(spark, draft, path):
+        raise FileExistsError(path)
 
 
 def read_document(spark: SparkSession, path: str) -> Any:

@@ -13,6 +13,7 @@ from riskframe.functions.csv_text import as_number
 from riskframe.operators.joins import join_identity, one_per_key, prefilter_by_ids, prunable
 from riskframe.schema import IDENTITY_COLUMNS, TEXT_COLUMNS, TRANSACTION_COLUMNS, text_columns
 from riskframe.sources.deliveries import DATASETS
+from riskframe.sources.growing import GrowingTable
 from riskframe.sources.results import read_partitions, revisions
 
 
@@ -67,12 +68,11 @@ def table_path(data_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One input table: plain Parquet, a dataset stored by ``prepare``, or the scores in a tracker's folder."""
-    path = table_path(data_dir, name)
-    if not revisions(spark, path):
-        return spark.read.parquet(path)
+    path, prepared = table_path(data_dir, name), GrowingTable(spark, data_dir, name)
     if name in DATASETS:
-        return as_raw_rows(read_partitions(spark, path, "file_name"))
-    return read_partitions(spark, path, "run_id")
+        generation = prepared.current()
+        return as_raw_rows(prepared.read(generation)) if generation else spark.read.parquet(path)
+    return read_partitions(spark, path, "run_id") if revisions(spark, path) else spark.read.parquet(path)
 
 
 def as_raw_rows(prepared: DataFrame) -> DataFrame:

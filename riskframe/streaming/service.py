@@ -66,7 +66,7 @@ class ScoringService:
         self.audit = BatchTable(self.spark, f"{folder}/audit", AUDIT_SCHEMA, "json")
 
         self._switched: dict[str, int] = {}
-        for number in range(1, next_number(self.spark, folder, "switch")):
+        for number in range(1, next_number(self.spark, folder, "switch=")):
             self._switched.update(read_document(self.spark, f"{folder}/switch={number}") or {})
         self.models = self._models_after(self._switched)
         self._stored: tuple[ServedModels, KeyedTable] | None = None
@@ -87,7 +87,7 @@ class ScoringService:
         models = self._models_after(switched)
         if not models.available(name):
             raise LookupError(f"{name}:{wanted.model_version} cannot be loaded")
-        number = next_number(self.spark, self.folder, "switch")
+        number = next_number(self.spark, self.folder, "switch=")
         write_document(self.spark, f"{self.folder}/switch={number}", switched)
         self._switched, self.models = switched, models
 

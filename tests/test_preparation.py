@@ -149,7 +149,7 @@ def test_a_folder_and_a_table_of_its_lines_agree_on_odd_headers(spark, tmp_path,
 def test_misfits_lead_to_the_types_that_counting_every_field_does(spark, tiny_dir):
     delivery = Delivery.from_table(read_table(spark, tiny_dir, "raw_lines"))
     judged = preparation.judge_files(delivery, local_frame(spark, [], "TransactionID bigint"))
-    types = preparation._stored_types(judged, delivery.headers)
+    types = preparation._stored_types(judged, delivery)
     counted = column_types(delivery.records, delivery.headers).select("dataset", "column_name", "stored_type")
     assert_same_rows([(dataset, *column) for dataset in types for column in types[dataset].items()], counted)
 

@@ -18,6 +18,7 @@ from riskframe.queries import evaluation, scoring
 from riskframe.schema import IDENTITY_COLUMNS, KEY, UNLABELLED_COLUMNS
 from riskframe.settings import Settings
 from riskframe.sources.deliveries import Delivery
+from riskframe.sources.publishing import current_release
 from riskframe.sources.results import read_result
 from riskframe.sources.storage import local_frame
 from riskframe.sources.tables import Payments
@@ -152,7 +153,8 @@ def test_a_submission_scores_the_last_line_of_each_listed_payment(spark, models,
     files = {
         "sample_submission": ["TransactionID,isFraud", "1,0.5", "2,x", " 2 ,", "4,0.5", "x,0.5", "3"],
         "test_transaction_a": ["TransactionID,TransactionDT,TransactionAmt", "1,0,70", "3,5,1", "3,-1,99.5", "9,0,1"],
-        "test_transaction_b": ["TransactionID,TransactionDT,TransactionAmt", '"1",3600,1e1', "2,1.5,n/a", ",0,1"],
+        "test_transaction_b": ["TransactionAmt,TransactionID,TransactionDT", '1e1,"1",3600', "n/a,2,1.5", "1,,0"],
+        "test_transaction_c": ["no,id,column", "1,0,999"],
         "test_identity": ["TransactionID,DeviceType,DeviceInfo", "2,desktop,x", "2,mobile,", "3,missing", "4,a,b"],
     }
     for name, lines in files.items():
@@ -165,6 +167,8 @@ def test_a_submission_scores_the_last_line_of_each_listed_payment(spark, models,
     assert write_submission(delivery, models, "lost", path).isEmpty()
     assert_same_rows(write_submission(delivery, models, "leafwise", path), [*expected, (4, None)], tolerance=1e-15)
     assert {file.read_text().split("\n")[0] for file in tmp_path.glob("out/**/*.csv")} == {"TransactionID,isFraud"}
+    plain = spark.read.csv(current_release(spark, path).location("submission"), header=True, inferSchema=True)
+    assert_same_rows(plain, [*expected, (4, None)], tolerance=1e-15)
 
 
 def test_the_submission_of_a_full_delivery_equals_brute_force(spark, data_dir):
