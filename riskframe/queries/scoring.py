@@ -15,13 +15,16 @@ from riskframe.models.served import DEFAULT_MODEL
 from riskframe.operators.thresholds import DECISION_COLUMNS
 from riskframe.plans import scoring, submission
 from riskframe.plans.calls import CALLS_SCHEMA, EXPLANATION_TYPES, answer_calls, audit_records, compare_models, look_up
-from riskframe.schema import AMOUNT, KEY
+from riskframe.schema import AMOUNT, KEY, TIME
+from riskframe.session import concurrently
 from riskframe.sources.deliveries import Delivery
+from riskframe.sources.keyed import KeyedStore
 from riskframe.sources.results import write_result
 from riskframe.sources.storage import new_folder
 from riskframe.sources.tables import Payments, new_payments, read_registry, read_table, table_path
 from riskframe.streaming.io import read_stream
-from riskframe.streaming.service import ScoringService, rehearse_switch
+from riskframe.streaming.replay import rehearse_delivery, rehearse_switch
+from riskframe.streaming.service import ScoringService
 
 
 def _raw_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,10 +35,19 @@ def _served(spark: SparkSession, data_dir: str, *names: str) -> RawTreeModels:
     return RawTreeModels.served(*read_registry(spark, data_dir), *names)
 
 
-def _service(spark: SparkSession, data_dir: str, output: str | None) -> ScoringService:
+def _launch(spark: SparkSession, data_dir: str, folder: str) -> ScoringService:
     versions, trees = read_registry(spark, data_dir)
-    load = partial(RawTreeModels.load, trees=trees)
-    return ScoringService(new_payments(spark, data_dir), versions, load, output or new_folder(spark, "service"))
+    return ScoringService(_store(spark, folder), versions, partial(RawTreeModels.load, trees=trees), folder)
+
+
+def _store(spark: SparkSession, folder: str) -> KeyedStore:
+    return KeyedStore(spark, f"{folder}/payments")
+
+
+def _service(spark: SparkSession, data_dir: str, output: str | None) -> ScoringService:
+    folder = output or new_folder(spark, "service")
+    fill = partial(_store(spark, folder).add, _raw_rows(spark, data_dir))
+    return concurrently(spark, partial(_launch, spark, data_dir, folder), fill)[0]
 
 
 def _serve_log(spark: SparkSession, data_dir: str, output: str | None) -> ScoringService:
@@ -85,7 +97,7 @@ def lookup_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     identity = identity.select(KEY, "DeviceInfo", (filled_count(identity.columns) - 1).alias("joined"))
     payments = Payments(transactions, identity, drop_repeats=True)
     calls = read_table(spark, data_dir, "score_requests").select("call_id", KEY)
-    found = look_up(calls, lambda ids, n_ids: payments.among(ids, n_ids).joined())
+    found = look_up(calls, payments.rows_among)
     return found.selectExpr(
         "call_id", KEY, "is_found", AMOUNT, "ProductCD", "DeviceInfo", "own + coalesce(joined, 0) AS n_filled"
     )
@@ -139,6 +151,25 @@ def scoring_audit_log(spark: SparkSession, data_dir: str, output: str | None = N
     return _serve_log(spark, data_dir, output).audit.read()
 
 
+def serve_growing_store(
+    spark: SparkSession,
+    data_dir: str,
+    stop_at: str = "2025-03-16T00:00:00+00:00",
+    stored_before: int = 23_587_200,
+    output: str | None = None,
+) -> DataFrame:
+    """Stream the logged calls against a store that gains the later payments while the service is stopped.
+
+    Until ``stop_at`` it holds the payments with a time below ``stored_before``, and calls for others are not found.
+    """
+    folder, payments = output or new_folder(spark, "service"), new_payments(spark, data_dir)
+    is_early = (F.col(TIME) < stored_before).eqNullSafe(True)
+    _store(spark, folder).add(payments.where(is_early).joined())
+    calls, later = read_table(spark, data_dir, "score_requests"), payments.where(~is_early).joined()
+    answers = rehearse_delivery(partial(_launch, spark, data_dir, folder), calls, datetime.fromisoformat(stop_at), later)
+    return answers.select("call_id", "wave", KEY, "status", "probability", "is_fraud", "served_model")
+
+
 def stream_model_switch(
     spark: SparkSession, data_dir: str, switch_at: str = "2025-03-16T00:00:00+00:00", output: str | None = None
 ) -> DataFrame:

@@ -4,9 +4,9 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterable
+from typing import Protocol
 
-from pyspark.sql import DataFrame
-from pyspark.sql.types import NumericType, StringType
+from pyspark.sql.types import NumericType, StringType, StructType
 
 from riskframe.functions import sqltext
 
@@ -90,13 +90,19 @@ def family(columns: Iterable[str], prefix: str) -> list[str]:
     return sorted(members, key=lambda name: int(name.removeprefix(prefix)))
 
 
-def numeric_columns(df: DataFrame, exclude: Iterable[str] = ()) -> list[str]:
+class Table(Protocol):
+    """A DataFrame, or anything else that has typed columns."""
+
+    schema: StructType
+
+
+def numeric_columns(df: Table, exclude: Iterable[str] = ()) -> list[str]:
     """The numeric columns of ``df``, in table order."""
     skipped = set(exclude)
     return [f.name for f in df.schema if isinstance(f.dataType, NumericType) and f.name not in skipped]
 
 
-def text_columns(df: DataFrame, exclude: Iterable[str] = ()) -> list[str]:
+def text_columns(df: Table, exclude: Iterable[str] = ()) -> list[str]:
     """The string columns of ``df``, in table order."""
     skipped = set(exclude)
     return [f.name for f in df.schema if isinstance(f.dataType, StringType) and f.name not in skipped]

@@ -4,10 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass, replace
+from functools import cached_property
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from riskframe.functions.csv_text import as_number
 from riskframe.operators.joins import join_identity, one_per_key, prefilter_by_ids, prunable
@@ -43,10 +45,15 @@ class Payments:
         """The payments whose transaction meets a condition."""
         return replace(self, transactions=self.transactions.where(condition))
 
-    def among(self, ids: DataFrame, n_ids: int) -> Payments:
-        """Drop what cannot match ``ids`` from the scans of both tables, if the ids are few enough to broadcast."""
+    @cached_property
+    def schema(self) -> StructType:
+        """The columns of a raw row."""
+        return self.joined().schema
+
+    def rows_among(self, ids: DataFrame, n_ids: int) -> DataFrame:
+        """Raw rows that include those of the ids. If they are few enough to broadcast, both scans drop the rest."""
         identity = self.identity and prefilter_by_ids(self.identity, ids, n_ids)
-        return replace(self, transactions=prefilter_by_ids(self.transactions, ids, n_ids), identity=identity)
+        return replace(self, transactions=prefilter_by_ids(self.transactions, ids, n_ids), identity=identity).joined()
 
     def joined(self, many_passes: bool = False) -> DataFrame:
         """Raw rows: every transaction followed by its identity columns.

@@ -2,9 +2,7 @@
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Callable
-from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,14 +11,11 @@ from pyspark.sql.streaming import StreamingQuery
 from riskframe.functions import sqltext
 from riskframe.models.served import DEFAULT_MODEL, ServedModels
 from riskframe.operators.promotion import CHALLENGER, served_versions
-from riskframe.plans.calls import AUDIT_SCHEMA, CALLS_SCHEMA, EXPLANATION_TYPES, answer_calls, audit_records
+from riskframe.plans.calls import AUDIT_SCHEMA, EXPLANATION_TYPES, answer_calls, audit_records
 from riskframe.schema import KEY
-from riskframe.sources.keyed import KeyedTable
-from riskframe.sources.storage import next_number, read_document, write_document
-from riskframe.sources.tables import Payments
-from riskframe.streaming.io import BatchTable, read_stream, start
-
-logger = logging.getLogger(__name__)
+from riskframe.sources.keyed import KeyedStore
+from riskframe.sources.storage import caching, next_number, read_document, write_document
+from riskframe.streaming.io import BatchTable, start
 
 ANSWER_TYPES = {
     "call_id": "bigint",
@@ -44,13 +39,13 @@ class ScoringService:
     logged in the service's folder and so outlast a restart. With ``explain_top``, every answer lists that many
     of the features behind it.
 
-    The payments are joined, packed for the models and stored by id once, at the first batch after a start or a
-    switch. A batch then reads only the files and row groups that hold its ids.
+    ``payments`` holds whole raw rows, so it serves any model, and neither a start nor a switch writes to it. A batch
+    reads only the files and row groups of its ids and the columns of its models, and sees all that was added so far.
     """
 
     def __init__(
         self,
-        payments: Payments,
+        payments: KeyedStore,
         versions: DataFrame,
         load: Callable[[DataFrame], ServedModels],
         folder: str,
@@ -69,7 +64,6 @@ class ScoringService:
         for number in range(1, next_number(self.spark, folder, "switch=")):
             self._switched.update(read_document(self.spark, f"{folder}/switch={number}") or {})
         self.models = self._models_after(self._switched)
-        self._stored: tuple[ServedModels, KeyedTable] | None = None
 
     def start(self, calls: DataFrame, follow: bool = False) -> StreamingQuery:
         """Answer a stream of calls in the layout of ``CALLS_SCHEMA``."""
@@ -96,41 +90,9 @@ class ScoringService:
         chosen = self.versions.where(F.col("model_id").isin(*switched.values()))
         return self.load(unchanged.unionByName(chosen))
 
-    def _models_and_payments(self) -> tuple[ServedModels, KeyedTable]:
-        models = self.models
-        if self._stored is None or self._stored[0] is not models:
-            self._stored = models, KeyedTable.store(models.lookup_table(self.payments.joined()))
-        return self._stored
-
     def _answer(self, calls: DataFrame, batch_id: int) -> None:
         if not self.answers.has(batch_id):
-            models, stored = self._models_and_payments()
-            answers = answer_calls(calls, self.payments, models, explain_top=self.explain_top, stored=stored)
-            self.answers.append(answers.select(*ANSWER_TYPES), batch_id)
+            with caching() as cache:
+                answers = answer_calls(calls, self.payments, self.models, explain_top=self.explain_top, keep=cache)
+                self.answers.append(answers.select(*ANSWER_TYPES), batch_id)
         self.audit.append(audit_records(self.answers.read([batch_id])), batch_id)
-
-
-def rehearse_switch(
-    service: ScoringService, logged_calls: DataFrame, switch_at: datetime, name: str = DEFAULT_MODEL
-) -> DataFrame:
-    """Replay logged calls through a running service, switching ``name`` to its challenger at ``switch_at``.
-
-    Returns the answers, with ``wave`` 1 for the calls received before the switch and 2 for the rest.
-    """
-    wave = F.when(F.col("received_at") < F.lit(switch_at), 1).otherwise(2)
-    inbox = BatchTable(service.spark, f"{service.folder}/inbox", CALLS_SCHEMA)
-    inbox.append(logged_calls.where(wave == 1), 1)
-    query = service.start(read_stream(service.spark, inbox.finished_pattern, CALLS_SCHEMA), follow=True)
-    try:
-        query.processAllAvailable()
-        try:
-            service.switch(name)
-        except LookupError as error:
-            logger.warning("the switch failed and the served version stays: %s", error)
-        inbox.append(logged_calls.where(wave == 2), 2)
-        # The first wait can be ended by a poll that began before the files were in place.
-        query.processAllAvailable()
-        query.processAllAvailable()
-    finally:
-        query.stop()
-    return service.answers.read().withColumn("wave", wave)

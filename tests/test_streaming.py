@@ -1,6 +1,7 @@
 import json
 from datetime import UTC, datetime
 from functools import partial
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -10,9 +11,9 @@ from riskframe.models.raw_trees import RawTreeModels
 from riskframe.plans.calls import CALLS_SCHEMA
 from riskframe.queries import ingest_sql, scoring
 from riskframe.sources.deliveries import LINES_SCHEMA
-from riskframe.sources.keyed import KeyedTable
-from riskframe.sources.storage import local_frame
-from riskframe.sources.tables import Payments, new_payments, read_registry
+from riskframe.sources.keyed import KeyedStore
+from riskframe.sources.storage import local_frame, shared_root
+from riskframe.sources.tables import new_payments, read_registry
 from riskframe.streaming.ingest import PaymentIngest
 from riskframe.streaming.io import BatchTable, read_stream
 from riskframe.streaming.service import ScoringService
@@ -95,35 +96,43 @@ def test_every_call_is_answered_and_audited_once(spark, tiny_dir, tmp_path):
     assert list(json.loads(written[0])) == audit.columns
 
 
-def test_the_payments_are_shuffled_once_however_many_batches_there_are(spark, tiny_dir, tmp_path, monkeypatch):
+def test_batches_read_only_the_store_and_leave_nothing_behind(spark, tiny_dir, tmp_path, monkeypatch):
     made_up.write_parts(pq.read_table(f"{tiny_dir}/score_requests.parquet"), tmp_path / "inbox", parts=3)
-    stores, plans, store, append = [], [], KeyedTable.store, BatchTable.append
-    monkeypatch.setattr(KeyedTable, "store", lambda rows: stores.append(rows) or store(rows))
+    plans, append = [], BatchTable.append
     monkeypatch.setattr(BatchTable, "append", lambda *given: plans.append(physical_plan(given[1])) or append(*given))
 
+    def leftovers() -> tuple:
+        files = {*Path(shared_root(spark).removeprefix("file:")).rglob("*"), *(tmp_path / "payments").rglob("*")}
+        return files, spark._jsparkSession.sharedState().cacheManager().isEmpty()
+
     versions, trees = read_registry(spark, tiny_dir)
-    load = partial(RawTreeModels.load, trees=trees)
-    service = ScoringService(new_payments(spark, tiny_dir), versions, load, f"{tmp_path}/out")
+    payments = KeyedStore(spark, f"{tmp_path}/payments")
+    payments.add(new_payments(spark, tiny_dir).joined())
+    service = ScoringService(payments, versions, partial(RawTreeModels.load, trees=trees), f"{tmp_path}/out")
+    before = leftovers()
     service.start(read_stream(spark, f"{tmp_path}/inbox", CALLS_SCHEMA, files_per_batch=1)).awaitTermination()
 
-    assert service.answers.batch_ids() == [0, 1, 2] and len(stores) == 1
+    assert service.answers.batch_ids() == [0, 1, 2] and leftovers() == before and len(payments.schema) == 433
     assert not any("Window" in plan or tiny_dir in plan for plan in plans)
     columns = ["call_id", "status", "probability"]
     expected = [map(answer.get, columns) for answer in expected_answers(tiny_dir)]
     assert_same_rows(service.answers.read().select(*columns), expected)
 
 
-def test_a_lookup_opens_only_the_files_of_its_ids(spark, session_option):
-    session_option("spark.sql.maxMetadataStringLength", "10000")
-    table = KeyedTable.store(spark.range(5000).selectExpr("id AS TransactionID", "-id AS x"))
-
-    def among(count: int):
-        return table.among(spark.range(count).toDF("TransactionID"), count)
+def test_payments_delivered_during_a_stop_are_found_afterwards(spark, tiny_dir, tmp_path):
+    rows, served = brute_force.new_rows(tiny_dir), brute_force.served(brute_force.registry(tiny_dir))
+    timed = {key: row for key, row in rows.items() if row["TransactionDT"] is not None}
+    stored = {1: {key: row for key, row in timed.items() if row["TransactionDT"] < 23_587_200}, 2: rows}
+    expected = []
+    for call in records(tiny_dir, "score_requests"):
+        wave = 1 if call["received_at"] < datetime(2025, 3, 16, tzinfo=UTC) else 2
+        expected.append(call | {"wave": wave} | brute_force.answer(call, stored[wave], served))
+    late = [answer for answer in expected if answer["TransactionID"] in rows.keys() - stored[1].keys()]
+    assert {(1, "not_found"), (2, "ok")} <= {(answer["wave"], answer["status"]) for answer in late}
 
-    plan = physical_plan(among(1))
-    assert "(id_bucket" in plan.partition("PartitionFilters")[2] and "EqualTo(TransactionID,0)" in plan
-    for count in (0, 1, 1000, 1001):
-        assert_same_rows(among(count), [(number, -number) for number in range(count)])
+    answers = scoring.serve_growing_store(spark, tiny_dir, output=str(tmp_path))
+    assert_same_rows(answers, [map(answer.get, answers.columns) for answer in expected])
+    assert sum(file.n_rows for file in KeyedStore(spark, f"{tmp_path}/payments").files()) == len(rows)
 
 
 def test_a_switch_takes_effect_between_the_waves(spark, tiny_dir):
@@ -133,7 +142,8 @@ def test_a_switch_takes_effect_between_the_waves(spark, tiny_dir):
 
 
 def test_a_switch_outlasts_a_restart_and_rescores_nothing(spark, tmp_path, stop_once):
-    payments = Payments(local_frame(spark, [(1, 5.0)], "TransactionID bigint, TransactionAmt float"))
+    payments = KeyedStore(spark, f"{tmp_path}/payments")
+    payments.add(local_frame(spark, [(1, 5.0)], "TransactionID bigint, TransactionAmt float"))
     aliased = [{"aliases": ["champion"]}, {"aliases": ["challenger"], "threshold": 0.9}, {"aliases": ["treeless"]}]
     versions = made_up.versions(spark, *aliased)
     trees = made_up.trees(spark, {0: [[made_up.leaf(1.0)]], 1: [[made_up.leaf(2.0)]]})
