@@ -11,7 +11,6 @@ import hashlib
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from functools import cached_property, partial
-from itertools import accumulate, islice
 from typing import Any, NamedTuple
 
 import numpy as np
@@ -31,6 +30,9 @@ _NODE_LAYOUT = np.dtype(
     [("slot", "i4"), ("value", "f8"), ("cover", "i8"), ("is_category", "?"), ("left", "i4"), ("right", "i4")]
 )
 
+# A batch descends so many trees at once that its working arrays have about this many entries.
+CELLS_PER_STEP = 1 << 15
+
 StoredTree = Sequence[Mapping[str, Any]]
 Kernel = Callable[..., pa.Array]
 
@@ -45,9 +47,21 @@ class Node(NamedTuple):
     left: int = 0
     right: int = 0
 
-    def goes_left(self, inputs: np.ndarray) -> np.ndarray:
-        """Which of a feature's values take the left branch."""
-        return inputs == self.value if self.is_category else inputs <= self.value
+
+class NodeArrays(NamedTuple):
+    """The nodes as one array per field. ``children`` holds the positions of the right and then the left child.
+
+    An input goes left if it lies from ``floor`` to ``value``. A leaf is its own child, so a row that reaches it stays.
+    """
+
+    slot: np.ndarray
+    floor: np.ndarray
+    value: np.ndarray
+    children: np.ndarray
+
+    def goes_left(self, nodes: np.ndarray, inputs: np.ndarray) -> np.ndarray:
+        """Whether each input takes the left branch of its node."""
+        return (inputs <= self.value.take(nodes)) & (inputs >= self.floor.take(nodes))
 
 
 @dataclass(frozen=True, eq=False)
@@ -81,6 +95,15 @@ class Trees:
         bounds = self.bounds[: count + 1]
         return Trees(self.nodes[: bounds[-1]], bounds)
 
+    @cached_property
+    def arrays(self) -> NodeArrays:
+        """The nodes in the form that batches are evaluated on. A task builds it once."""
+        slot, value = self.nodes["slot"].astype(np.intp), self.nodes["value"].copy()
+        children = np.column_stack([self.nodes["right"], self.nodes["left"]]).astype(np.intp)
+        children += self.bounds[:-1, None].repeat(np.diff(self.bounds), axis=0)
+        children[slot < 0] = np.flatnonzero(slot < 0)[:, None]
+        return NodeArrays(slot, np.where(self.nodes["is_category"], value, -np.inf), value, children)
+
     def digest(self) -> str:
         """A hash that differs between any two different sets of trees."""
         return hashlib.sha256(self.bounds.tobytes() + self.nodes.tobytes()).hexdigest()
@@ -163,19 +186,15 @@ class Ensemble:
         """The features that some tree splits on."""
         return [name for name, splits in self.split_counts().items() if splits]
 
-    def leaf_values(self, inputs: np.ndarray) -> Iterator[np.ndarray]:
-        """For each tree in turn, the output for every row of a batch."""
-        for tree in self.trees:
-            outputs = np.empty(inputs.shape[1])
-            waiting = [(tree[0], np.arange(inputs.shape[1]))]
-            while waiting:
-                node, rows = waiting.pop()
-                if node.slot is None:
-                    outputs[rows] = node.value
-                elif len(rows):
-                    left = node.goes_left(inputs[node.slot].take(rows))
-                    waiting += [(tree[node.left], rows.compress(left)), (tree[node.right], rows.compress(~left))]
-            yield outputs
+    def leaf_values(self, inputs: np.ndarray, trees: slice = slice(None)) -> Iterator[np.ndarray]:
+        """For each of the ``trees`` in turn, the output for every row of a batch. Many descend level by level."""
+        nodes, roots, n_rows = self.trees.arrays, self.trees.bounds[:-1][trees], inputs.shape[1]
+        flat, rows, together = inputs.ravel(), np.arange(n_rows), CELLS_PER_STEP // max(n_rows, 1) + 1
+        for first in range(0, len(roots), together):
+            reached = roots[first : first + together, None].repeat(n_rows, axis=1)
+            while (slots := nodes.slot.take(reached)).max(initial=-1) >= 0:
+                reached = nodes.children.take(2 * reached + nodes.goes_left(reached, flat.take(slots * n_rows + rows)))
+            yield from nodes.value.take(reached)
 
     def margins(self, inputs: np.ndarray) -> np.ndarray:
         """Log-odds for boosted trees; the mean leaf value for a forest."""
@@ -199,20 +218,19 @@ class Ensemble:
         treeless = self.first(0)
         return lambda: replace(treeless, trees=Trees(*arrays.value))
 
-    def column(self, kernel: Callable[[Ensemble], Kernel], result_type: str, inputs: Column | str) -> Column:
+    def column(self, kernel: Callable[[Ensemble], Kernel], result_type: str, *inputs: Column | str) -> Column:
         """``on_batches`` with the kernel that each task makes from its copy of the model."""
         model = self.on_executors
-        return on_batches(lambda: kernel(model()), result_type, inputs)
+        return on_batches(lambda: kernel(model()), result_type, *inputs)
 
     def probability(self, inputs: Column | str) -> Column:
         """The fraud probability as a column."""
         return self.column(lambda model: lambda batch: pa.array(model.probabilities(batch)), "double", inputs)
 
-    def round_scores(self, inputs: Column | str, rounds: range) -> Column:
-        """Each row's sum of leaf values after the given rounds, rounded to 9 decimals so that equal sums tie."""
+    def running_sums(self, inputs: Column | str, carried: Column, trees: slice) -> Column:
+        """Each row's ``carried`` sum after adding the leaf value of each of the ``trees``. No other is evaluated."""
 
-        def running_sums(model: Ensemble, batch: np.ndarray) -> pa.Array:
-            sums = islice(accumulate(model.leaf_values(batch)), rounds.start - 1, rounds.stop - 1)
-            return to_lists(np.column_stack(list(sums)).round(9))
+        def add_trees(model: Ensemble, batch: np.ndarray, so_far: pa.Array) -> pa.Array:
+            return to_lists(np.column_stack([so_far.to_numpy(), *model.leaf_values(batch, trees)]).cumsum(axis=1)[:, 1:])
 
-        return self.column(lambda model: partial(running_sums, model), "array<double>", inputs)
+        return self.column(lambda model: partial(add_trees, model), "array<double>", inputs, carried)

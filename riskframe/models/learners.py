@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import logging
+import math
+import random
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
 from typing import NamedTuple
 
 import numpy as np
+from pyspark.ml import Model
 from pyspark.ml.classification import (
     GBTClassificationModel,
     GBTClassifier,
@@ -18,17 +22,23 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from riskframe.functions import sqltext
-from riskframe.models.ensemble import Ensemble
+from riskframe.models.ensemble import Ensemble, StoredTree
 from riskframe.models.matrix import FoldMatrix, feature_array
 from riskframe.operators.ranking import rank_metrics
 from riskframe.operators.sampling import stratified_cap, uniform_sample
-from riskframe.schema import FOLD, TRAIN
-from riskframe.settings import ModelSettings, Settings, StoppingSettings
+from riskframe.schema import FOLD, TRAIN, VALIDATION
+from riskframe.session import map_concurrently
+from riskframe.settings import RANK_METRICS, ModelSettings, Settings, StoppingSettings
 from riskframe.sources.storage import checkpoint, new_folder
 
+logger = logging.getLogger(__name__)
+
 # Declaring both classes saves MLlib a scan and lets it fit rows that happen to hold only one.
 _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
+# MLlib keeps a sample count per row and tree. A large forest is therefore grown in groves, side by side.
+TREES_PER_GROVE = 125
+
 # Every row becomes one score per round that is measured at once, so this bounds what is stored and shuffled.
 ROUNDS_PER_BLOCK = 64
 ROUNDS_SCHEMA = "fold string, round_no int, n_rows bigint, roc_auc double, average_precision double"
@@ -51,32 +61,47 @@ def class_weights(choice: float | str, negatives: int, positives: int) -> tuple[
 
 @dataclass(frozen=True)
 class FittedTrees:
-    """An MLlib model and the names of its features."""
+    """MLlib models that together make one ensemble, and the names of their features.
 
-    model: GBTClassificationModel | RandomForestClassificationModel
+    There is one for boosted trees, and one per grove for a forest.
+    """
+
+    parts: Sequence[GBTClassificationModel | RandomForestClassificationModel]
     names: Sequence[str]
 
+    @property
+    def _shares(self) -> list[float]:
+        sizes = [part.getNumTrees for part in self.parts]
+        return [size / sum(sizes) for size in sizes]
+
     def score(self, rows: DataFrame) -> DataFrame:
         """Replace ``features`` by ``score``, the fraud probability."""
-        predicted = self.model.transform(rows)
-        others = [name for name in rows.columns if name != "features"]
-        return predicted.select(*others, vector_to_array("probability")[1].alias("score"))
+        scored = rows.withColumn("score", F.lit(0.0))
+        for part, share in zip(self.parts, self._shares):
+            so_far = F.least(F.col("score") + share * vector_to_array("probability")[1], F.lit(1.0))
+            scored = part.transform(scored).select(*rows.columns, so_far.alias("score"))
+        return scored.drop("features")
 
     def importances(self) -> dict[str, float]:
         """Each feature's share of the impurity that the trees' splits remove."""
-        return dict(zip(self.names, self.model.featureImportances.toArray().tolist()))
+        shares = np.average([part.featureImportances.toArray() for part in self.parts], axis=0, weights=self._shares)
+        return dict(zip(self.names, shares.tolist()))
 
     def export(self, spark: SparkSession) -> Ensemble:
-        """The same model as an ``Ensemble``. Only MLlib's saved form shows the nodes and their covers."""
+        """The same model as an ``Ensemble``."""
+        kind = "boosted" if isinstance(self.parts[0], GBTClassificationModel) else "forest"
+        trees = (tree for part in self.parts for tree in self._stored_trees(spark, part))
+        return Ensemble.from_stored(kind, 0.0, trees, self.names)
+
+    def _stored_trees(self, spark: SparkSession, part: Model) -> Iterator[StoredTree]:
+        # Only MLlib's saved form shows the nodes and their covers.
         folder = new_folder(spark, "trees")
-        self.model.write().session(spark).save(folder)
-        if isinstance(self.model, GBTClassificationModel):
+        part.write().session(spark).save(folder)
+        if isinstance(part, GBTClassificationModel):
             # MLlib's boosting margin is half the log-odds.
-            weights = sqltext.numbers(self.model.treeWeights)
-            kind, leaf_value = "boosted", f"2 * {weights}[treeID] * prediction"
+            leaf_value = f"2 * {sqltext.numbers(part.treeWeights)}[treeID] * prediction"
         else:
-            fraud_share = "try_divide(impurityStats[1], impurityStats[0] + impurityStats[1])"
-            kind, leaf_value = "forest", f"coalesce({fraud_share}, 0)"
+            leaf_value = "coalesce(try_divide(impurityStats[1], impurityStats[0] + impurityStats[1]), 0)"
         nodes = spark.read.parquet(f"{folder}/data").select("treeID", "nodeData.*").selectExpr(
             "treeID",
             "id",
@@ -90,8 +115,7 @@ class FittedTrees:
         )
         nodes = nodes.toArrow().sort_by([("treeID", "ascending"), ("id", "ascending")])
         roots = np.flatnonzero(nodes["id"].to_numpy() == 0).tolist()
-        trees = (nodes[start:stop].to_pylist() for start, stop in zip(roots, [*roots[1:], len(nodes)]))
-        return Ensemble.from_stored(kind, 0.0, trees, self.names)
+        return (nodes[start:stop].to_pylist() for start, stop in zip(roots, [*roots[1:], len(nodes)]))
 
 
 def fit_rows(
@@ -105,18 +129,20 @@ def fit_rows(
         "minInstancesPerNode": settings.min_leaf_rows,
         "subsamplingRate": settings.row_share,
         "featureSubsetStrategy": repr(float(settings.column_share)),
-        "seed": settings.seed,
     }
     if settings.kind == "boosted":
-        learner = GBTClassifier(maxIter=settings.trees, stepSize=settings.learning_rate, **shared)
+        learners = [GBTClassifier(maxIter=settings.trees, stepSize=settings.learning_rate, seed=settings.seed, **shared)]
     else:
-        learner = RandomForestClassifier(numTrees=settings.trees, **shared)
+        groves = np.array_split(range(settings.trees), math.ceil(settings.trees / TREES_PER_GROVE))
+        # MLlib adds partition numbers to its seed, so the seeds of two groves must not be neighbours.
+        seeds = [settings.seed, *random.Random(settings.seed).sample(range(2**30), len(groves) - 1)]
+        learners = [RandomForestClassifier(numTrees=len(own), seed=seed, **shared) for own, seed in zip(groves, seeds)]
     examples = rows.select(
         F.col("label").cast("double").alias("label", metadata=_TWO_CLASSES),
         F.when(F.col("label") == 1, weights[1]).otherwise(weights[0]).alias("weight"),
         "features",
     )
-    return FittedTrees(learner.fit(examples), names)
+    return FittedTrees(map_concurrently(rows.sparkSession, lambda learner: learner.fit(examples), learners), names)
 
 
 def fit_trees(matrix: FoldMatrix, settings: ModelSettings) -> FittedTrees:
@@ -127,53 +153,79 @@ def fit_trees(matrix: FoldMatrix, settings: ModelSettings) -> FittedTrees:
     return fit_rows(matrix.train, matrix.names, settings, weights)
 
 
-def round_metrics(model: Ensemble, rows: DataFrame, inputs: Column | str, first_round: int = 1) -> Iterator[Row]:
-    """Exact AUC and average precision per ``fold`` after each boosting round, as rows of ``ROUNDS_SCHEMA``.
+class RoundMeter:
+    """Exact AUC and average precision per ``fold`` after each round of a boosted model, as rows of ``ROUNDS_SCHEMA``.
 
-    Rounds are measured a block at a time, and only as far as the caller reads.
+    Rounds are measured a block at a time. A block hands each row's inputs and its sum of leaf values on to the next,
+    unless it reaches ``last_round``. So the rows are computed once, and every tree is evaluated once per row.
     """
-    for first in range(first_round, len(model.trees) + 1, ROUNDS_PER_BLOCK):
-        scores = model.round_scores(inputs, range(first, first + ROUNDS_PER_BLOCK)).alias("scores")
-        # Every row is about to become one row per round, so the work is spread evenly first.
-        staged = checkpoint(rows.select(FOLD, "label", scores).hint("rebalance"))
-        scored = staged.selectExpr(FOLD, "label", "posexplode(scores) AS (later, score)")
-        measured = rank_metrics(scored, [FOLD, "later"]).selectExpr(
-            FOLD, f"{first} + later AS round_no", "n_rows", "roc_auc", "average_precision"
-        )
-        yield from sorted(measured.collect(), key=lambda row: (row.round_no, row.fold))
+
+    def __init__(self, rows: DataFrame, inputs: Column, last_round: int) -> None:
+        self._carried = rows.select(FOLD, "label", inputs.alias("inputs"), F.lit(0.0).alias("margin"))
+        self._last_round = last_round
+        self._measured = 0
+
+    def measure(self, model: Ensemble) -> Iterator[Row]:
+        """The model's rounds beyond those of the previous call, whose trees it must begin with, as far as is read."""
+        while self._measured < len(model.trees):
+            block = slice(self._measured, min(self._measured + ROUNDS_PER_BLOCK, len(model.trees)))
+            sums = model.running_sums("inputs", F.col("margin"), block).alias("sums")
+            staged = self._carried.select(FOLD, "label", sums, *(["inputs"] if block.stop < self._last_round else []))
+            # Every row is about to become one row per round, so the work is spread evenly first.
+            staged = checkpoint(staged if block.start else staged.hint("rebalance"))
+            self._carried, self._measured = staged.withColumn("margin", F.element_at("sums", -1)), block.stop
+
+            # Rounding to 9 decimals makes equal sums tie.
+            scored = staged.selectExpr(FOLD, "label", "posexplode(sums) AS (later, total)")
+            measured = rank_metrics(scored.withColumn("score", F.expr("rint(total * 1e9) / 1e9")), [FOLD, "later"])
+            measured = measured.selectExpr(FOLD, f"later + {block.start + 1} AS round_no", "n_rows", *RANK_METRICS)
+            yield from sorted(measured.collect(), key=lambda row: (row.round_no, row.fold))
+
+
+def round_metrics(model: Ensemble, rows: DataFrame, inputs: Column) -> Iterator[Row]:
+    """What a ``RoundMeter`` gives for all rounds of a finished model."""
+    return RoundMeter(rows, inputs, len(model.trees)).measure(model)
+
+
+class StoppedFit(NamedTuple):
+    """A boosted model as it was at its ``best`` and at its ``last`` round, and the metrics of every round."""
+
+    best: Ensemble
+    last: Ensemble
+    history: Sequence[Row]
 
 
-def fit_with_early_stopping(
-    matrix: FoldMatrix, settings: ModelSettings, stopping: StoppingSettings
-) -> tuple[Ensemble, list[Row]]:
+def fit_with_early_stopping(matrix: FoldMatrix, settings: ModelSettings, stopping: StoppingSettings) -> StoppedFit:
     """Boost until validation has not improved for ``patience`` rounds.
 
-    Returns the model as it was at the best round, and validation's ``round_metrics`` up to the stop, followed by
-    train's if they are wanted. MLlib can neither watch a ranking measure nor resume a fit, but a longer fit with
-    the same seed starts with the same trees. So a short fit is tried first and lengthened, to twice the best round
-    so far, only while its curve has not stopped. No round is measured twice.
+    The history has validation's rounds up to the stop, followed by train's if they are wanted. MLlib can neither
+    watch a ranking measure nor resume a fit, but a longer fit with the same seed starts with the same trees. So a
+    short fit is tried first and lengthened, to twice the best round so far, only while its curve has not stopped.
     """
     spark, validation = matrix.rows.sparkSession, matrix.validation
+    if not matrix.size(VALIDATION):
+        raise ValueError("the validation fold is empty")
     if stopping.validation_rows:
         validation = checkpoint(stratified_cap(validation, stopping.validation_rows, label="label"))
 
-    history: list[Row] = []
-    best = 1
+    meter, history, best = RoundMeter(validation, feature_array(), settings.trees), [], 1
     while len(history) < min(best + stopping.patience, settings.trees):
         rounds = 2 * max(best, stopping.patience)
         # A fit that is nearly as long as the full one is not worth the risk of needing both.
         rounds = settings.trees if 3 * rounds > 2 * settings.trees else rounds
         model = fit_trees(matrix, replace(settings, trees=rounds)).export(spark)
-        for measured in round_metrics(model, validation, feature_array(), first_round=len(history) + 1):
+        for measured in meter.measure(model):
             history.append(measured)
             if (measured[stopping.metric] or 0) > (history[best - 1][stopping.metric] or 0):
                 best = len(history)
             if len(history) == best + stopping.patience:
                 break
+        logger.info("fitted %d rounds; the best of %d measured is round %d", rounds, len(history), best)
+    last = model.first(len(history))
     if stopping.watch_train:
         train = checkpoint(uniform_sample(matrix.train, stopping.train_rows)) if stopping.train_rows else matrix.train
-        history += round_metrics(model.first(len(history)), train, feature_array())
-    return model.first(best), history
+        history += round_metrics(last, train, feature_array())
+    return StoppedFit(model.first(best), last, history)
 
 
 class ValidatedFit(NamedTuple):
@@ -188,6 +240,6 @@ def fit_and_validate(matrix: FoldMatrix, settings: Settings) -> ValidatedFit:
     """Fit, with early stopping if the settings ask for it, for a study that needs the scores but not the model."""
     if not settings.stops_early:
         return ValidatedFit(fit_trees(matrix, settings.model).score(matrix.validation), settings.model.trees)
-    model, history = fit_with_early_stopping(matrix, settings.model, replace(settings.stopping, watch_train=False))
+    model, _, history = fit_with_early_stopping(matrix, settings.model, replace(settings.stopping, watch_train=False))
     scores = matrix.validation.withColumn("score", model.probability(feature_array())).drop("features")
     return ValidatedFit(scores, len(model.trees), history)

@@ -4,14 +4,16 @@ The game is that of Lundberg, Erion and Lee (2018): a set of features is worth t
 the row at splits on those features and averaging the children by cover elsewhere. For one leaf that worth is a
 product over the features on its path, with factor ``follows`` (0 or 1) for a member and the cover ``share``
 for a non-member. The Shapley value of a product game is the integral of a polynomial (Owen, 1972), which
-Gauss-Legendre quadrature gives exactly. A leaf's values depend only on which of its path's features a row
-follows, so a task tabulates them once per leaf and then looks every batch up in those tables.
+Gauss-Legendre quadrature gives exactly.
+
+A task packs the paths to all leaves into one array per depth, with the two children of a split side by side, and
+evaluates many paths at a time. A path's values depend only on the turns that a row takes at its splits. If a batch
+has more rows than there are patterns of turns, the patterns are evaluated and the rows are looked up.
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Iterator, Sequence
 from functools import partial
 
 import numpy as np
@@ -22,8 +24,10 @@ from riskframe.functions import sqltext
 from riskframe.functions.arrays import to_lists
 from riskframe.models.ensemble import Ensemble, Kernel
 
-# A task keeps this many bytes of tables. Further ones are worked out again for every batch.
-TABLE_BYTES = 256 << 20
+# So many paths are evaluated together that a step yields about this many values, but never more paths than this.
+VALUES_PER_STEP, MAX_PATHS_PER_STEP = 1 << 19, 64
+# Rows are looked up this many at a time, which keeps their values in the CPU's cache.
+ROWS_PER_LOOKUP = 1024
 
 _EXPLANATION_TYPE = (
     "struct<base_value: double, margin: double, probability: double, "
@@ -31,66 +35,90 @@ _EXPLANATION_TYPE = (
 )
 
 
-def _product_game(shares: np.ndarray, follows: np.ndarray, rule: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
-    """The Shapley value of each path feature (row) for each pattern (column) of ``follows``."""
-    points, weights = (rule[0] + 1) / 2, rule[1] / 2
-    gains = follows - shares[:, None]
-    factors = shares[:, None, None] + gains[:, :, None] * points
-    return gains * ((factors.prod(axis=0) / factors) @ weights)
-
-
 class Explainer:
     """Shapley values of one model, for one batch after another."""
 
     def __init__(self, model: Ensemble) -> None:
         self.model = model
-        self._rules: dict[int, tuple[np.ndarray, np.ndarray]] = {}
-        self._tables: dict[tuple[int, int], np.ndarray] = {}
-        self._room = TABLE_BYTES
+        self._nodes = nodes = model.trees.arrays
+        scale = 1 / len(model.trees) if model.kind == "forest" else 1.0
+        self._outputs = np.where(nodes.slot < 0, nodes.value * scale, 0.0)
+
+        siblings, self._shares = nodes.children[nodes.slot >= 0], np.ones(len(nodes.slot))
+        covers = model.trees.nodes["cover"][siblings]
+        self._shares[siblings] = covers / covers.sum(axis=1, keepdims=True)
+
+        roots = model.trees.bounds[:-1]
+        self._levels = list(self._paths_by_depth(roots))
+        reached = (self._outputs[paths[..., -1]] * self._shares[paths].prod(axis=-1) for paths in self._levels)
+        start = 0.0 if model.kind == "forest" else model.base_margin
+        self._base_value = float(start + self._outputs[roots].sum() + sum(map(np.sum, reached)))
+
+    def _paths_by_depth(self, roots: np.ndarray) -> Iterator[np.ndarray]:
+        """Per depth, the nodes from a root to both children of each split that has a leaf: (split, child, step)."""
+        is_leaf, paths = self._nodes.slot < 0, roots[:, None].astype(np.int32)
+        while len(paths := paths[~is_leaf[paths[:, -1]]]):
+            children = self._nodes.children[paths[:, -1]].astype(np.int32)
+            forks = np.concatenate([paths[:, None].repeat(2, axis=1), children[..., None]], axis=2)
+            yield forks[is_leaf[children].any(axis=1)]
+            paths = forks.reshape(-1, forks.shape[2])
 
     def values(self, inputs: np.ndarray) -> tuple[float, np.ndarray]:
         """The worth of the empty set, and the contribution of every feature (row) to every payment (column)."""
-        is_forest = self.model.kind == "forest"
-        base_value = 0.0 if is_forest else self.model.base_margin
         values = np.zeros_like(inputs)
-        for number, tree in enumerate(self.model.trees):
-            # A path maps its features to their cover shares. Bit i of a row's pattern is set if it strays at the i-th.
-            waiting = [(0, {}, np.zeros(inputs.shape[1], np.uint8))]
-            while waiting:
-                position, path, patterns = waiting.pop()
-                node = tree[position]
-                if node.slot is None:
-                    output = node.value / len(self.model.trees) if is_forest else node.value
-                    base_value += output * math.prod(path.values())
-                    table, column = self._table((number, position), output, list(path.values()), patterns)
-                    for slot, by_pattern in zip(path, table):
-                        values[slot] += by_pattern.take(column)
-                    continue
-                bit = 1 << [*path, node.slot].index(node.slot)
-                mark = np.array(bit, np.min_scalar_type(bit))
-                goes_left, cover = node.goes_left(inputs[node.slot]), tree[node.left].cover + tree[node.right].cover
-                for child, strays in ((node.left, ~goes_left), (node.right, goes_left)):
-                    share = path.get(node.slot, 1.0) * tree[child].cover / cover
-                    waiting.append((child, path | {node.slot: share}, patterns | strays * mark))
-        return base_value, values
-
-    def _table(
-        self, leaf: tuple[int, int], output: float, shares: list[float], patterns: np.ndarray
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """A leaf's contribution per path feature (row) and pattern (column), and each payment's column."""
-        if leaf in self._tables:
-            return self._tables[leaf], patterns.astype(np.intp)
-        depth = len(shares)
-        # A long path has more possible patterns than a batch has rows; then only those that occur are worked out.
-        is_complete = 2**depth <= len(patterns)
-        listed, column = (np.arange(2**depth), patterns) if is_complete else np.unique(patterns, return_inverse=True)
-        follows = np.array([listed >> bit & 1 == 0 for bit in range(depth)], bool).reshape(depth, len(listed))
-        if depth not in self._rules:
-            self._rules[depth] = np.polynomial.legendre.leggauss(depth // 2 + 1)
-        table = output * _product_game(np.array(shares), follows, self._rules[depth])
-        if is_complete and table.nbytes <= self._room:
-            self._tables[leaf], self._room = table, self._room - table.nbytes
-        return table, column.astype(np.intp)
+        for level in self._levels:
+            depth = level.shape[2] - 1
+            points, weights = np.polynomial.legendre.leggauss((depth + 1) // 2)
+            together = min(VALUES_PER_STEP // (depth * max(inputs.shape[1], 1)) + 1, MAX_PATHS_PER_STEP)
+            for first in range(0, len(level), together):
+                self._add(values, inputs, level[first : first + together], (points + 1) / 2, weights / 2)
+        return self._base_value, values
+
+    def _add(self, values: np.ndarray, inputs: np.ndarray, paths: np.ndarray, *rule: np.ndarray) -> None:
+        """Add what some paths of one depth contribute to every row."""
+        splits, n_rows = paths[:, 0, :-1], inputs.shape[1]
+        (n_paths, depth), slots = splits.shape, self._nodes.slot[splits]
+        # Neighbouring paths share most of their splits, and each is tested once.
+        tested, test = np.unique(splits, return_inverse=True)
+        turns = self._nodes.goes_left(tested[:, None], inputs[self._nodes.slot[tested]])[test.reshape(splits.shape)]
+        features = np.unique(slots)
+        summing = (features[:, None] == slots.ravel()).astype(float)
+        if 2**depth >= n_rows:
+            values[features] += summing @ self._contributions(paths, turns, *rule).reshape(-1, n_rows)
+            return
+
+        bits = np.arange(depth, dtype=np.min_scalar_type(2**depth - 1))[:, None]
+        every_pattern = np.arange(2**depth) >> bits & 1
+        table = self._contributions(paths, every_pattern[None], *rule).transpose(0, 2, 1).reshape(-1, depth)
+        entries = (turns * (1 << bits)).sum(axis=1, dtype=bits.dtype).T + (np.arange(n_paths) << depth)
+        for first in range(0, n_rows, ROWS_PER_LOOKUP):
+            rows = slice(first, first + ROWS_PER_LOOKUP)
+            values[features, rows] += summing @ table.take(entries[rows], axis=0).reshape(-1, slots.size).T
+
+    def _contributions(self, paths: np.ndarray, turns: np.ndarray, points: np.ndarray, weights: np.ndarray) -> np.ndarray:
+        """The Shapley value of each step of each split's paths, for each column of left ``turns`` at those steps.
+
+        A feature's first step stands for all its steps. The later ones are always followed, with a share of 1.
+        """
+        splits, steps = paths[:, 0, :-1], paths[:, :, 1:]
+        slots = self._nodes.slot[splits]
+        is_same = slots[:, :, None] == slots[:, None, :]
+        stands_for = (is_same & (is_same.argmax(axis=2) == np.arange(slots.shape[1]))[..., None])[:, None]
+        shares = np.where(stands_for, self._shares[steps][:, :, None], 1.0).prod(axis=3).clip(1e-100)[..., None]
+
+        # A feature is followed if the row turns left at all of its left steps and at none of its right ones.
+        is_left = (steps == self._nodes.children[splits, 1][:, None])[:, :, None]
+        agreement = (stands_for * np.where(is_left, 1.0, -1.0)) @ turns[:, None].astype(float)
+        follows = (agreement == (stands_for & is_left).sum(axis=3, keepdims=True)).astype(float)
+
+        # At a point t, a feature's factor is share + (follows - share) * t. In logarithms, their product is linear.
+        astray = shares * (1 - points)
+        products = np.log1p(points / astray).swapaxes(2, 3) @ follows
+        products += np.log(astray).sum(axis=2)[..., None]
+        np.exp(products, out=products)
+        scale = self._outputs[steps[..., -1]][..., None, None] * weights / (1 - points)
+        follows *= (scale / (astray + points)) @ products
+        return follows.sum(axis=1) - (scale @ products).sum(axis=1)
 
 
 def contributions(model: Ensemble, inputs: Column | str) -> Column:

@@ -78,7 +78,7 @@ def train_model(matrix: FoldMatrix, settings: Settings) -> TrainedModel:
     """Fit on the train fold, and take the threshold with the best F1 on the validation fold."""
     started = time.monotonic()
     if settings.stops_early:
-        ensemble, history = fit_with_early_stopping(matrix, settings.model, settings.stopping)
+        ensemble, _, history = fit_with_early_stopping(matrix, settings.model, settings.stopping)
     else:
         ensemble, history = fit_trees(matrix, settings.model).export(matrix.rows.sparkSession), []
     seconds = time.monotonic() - started

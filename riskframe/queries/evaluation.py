@@ -6,6 +6,7 @@ from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from riskframe.functions import sqltext
 from riskframe.models.learners import ROUNDS_SCHEMA, round_metrics
@@ -138,4 +139,4 @@ def boosting_round_metrics(spark: SparkSession, data_dir: str, model_name: str =
         return local_frame(spark, [], ROUNDS_SCHEMA)
     folds = labelled_payments(spark, data_dir).transform(train_and_validation).joined()
     rows = models.with_inputs(folds).withColumnRenamed(LABEL, "label")
-    return local_frame(spark, round_metrics(model.ensemble, rows, "inputs"), ROUNDS_SCHEMA)
+    return local_frame(spark, round_metrics(model.ensemble, rows, F.col("inputs")), ROUNDS_SCHEMA)

@@ -74,9 +74,11 @@ def test_class_weights():
 
 
 @pytest.mark.parametrize("kind", ["boosted", "forest"])
-def test_exported_trees_score_like_mllib(spark, matrix, kind):
-    fitted = learners.fit_trees(matrix, replace(SMALL.model, kind=kind))
+def test_exported_trees_score_like_mllib(spark, matrix, kind, monkeypatch):
+    monkeypatch.setattr(learners, "TREES_PER_GROVE", 3)
+    fitted = learners.fit_trees(matrix, replace(SMALL.model, kind=kind, trees=5))
     ensemble = fitted.export(spark)
+    assert len(set(map(tuple, ensemble.trees))) == 5 and sum(fitted.importances().values()) == pytest.approx(1)
     exported = matrix.validation.select("TransactionID", ensemble.probability(feature_array()))
     assert_same_rows(exported, fitted.score(matrix.validation).select("TransactionID", "score"), tolerance=1e-12)
     for tree in ensemble.trees:
@@ -132,14 +134,14 @@ def test_a_fit_is_lengthened_from_its_best_round_and_no_round_is_measured_twice(
         trees = Ensemble.from_stored("boosted", 0.0, [[made_up.leaf(1.0)]] * settings.trees, [])
         return SimpleNamespace(export=lambda _: trees)
 
-    def round_metrics(model, *_, first_round):
-        for number in range(first_round, len(model.trees) + 1):
+    def measure(_, model):
+        for number in range(len(measured) + 1, len(model.trees) + 1):
             measured.append(number)
             yield {"roc_auc": min(number, 150) / 200}
 
     monkeypatch.setattr(learners, "fit_trees", fit_trees)
-    monkeypatch.setattr(learners, "round_metrics", round_metrics)
-    model, _ = learners.fit_with_early_stopping(matrix, ModelSettings(), StoppingSettings())
+    monkeypatch.setattr(learners.RoundMeter, "measure", measure)
+    model, *_ = learners.fit_with_early_stopping(matrix, ModelSettings(), StoppingSettings())
     assert (len(model.trees), limits, measured) == (150, [200, 300], list(range(1, 251)))
 
 
@@ -149,7 +151,7 @@ def test_early_stopping_keeps_the_best_round_and_skips_most_of_the_limit(matrix,
     overfitting = ModelSettings(trees=1000, learning_rate=1.0, max_depth=4, min_leaf_rows=2)
     monkeypatch.setattr(learners, "ROUNDS_PER_BLOCK", 3)
     stopping = StoppingSettings(patience=2, watch_train=True, train_rows=500)
-    model, history = learners.fit_with_early_stopping(matrix, overfitting, stopping)
+    model, _, history = learners.fit_with_early_stopping(matrix, overfitting, stopping)
 
     history = local_frame(matrix.rows.sparkSession, history, learners.ROUNDS_SCHEMA)
     curve = history.where("fold = 'validation'").orderBy("round_no").toPandas()
