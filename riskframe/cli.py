@@ -9,15 +9,19 @@ from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from riskframe.models.artifact import RiskModel
 from riskframe.models.raw_trees import RawTreeModels
-from riskframe.models.served import DEFAULT_MODEL
+from riskframe.models.served import DEFAULT_MODEL, ServedModels
 from riskframe.plans import ablation, comparison, evaluation, exploration, studies, training, tuning
 from riskframe.plans.calls import CALLS_SCHEMA
-from riskframe.plans.preparation import prepare_folder
+from riskframe.plans.monitoring import monitor_decay
+from riskframe.plans.preparation import merge_payment_files, prepare_folder, table_locations
+from riskframe.plans.publication import RunResults
 from riskframe.plans.rebuild import rebuild
 from riskframe.plans.sample import write_scoring_sample
+from riskframe.plans.seed_experiment import SEEDS, run_seed_experiment
 from riskframe.plans.submission import write_submission
 from riskframe.plans.training import Project
 from riskframe.queries import evaluation as evaluation_queries
@@ -27,7 +31,9 @@ from riskframe.schema import AMOUNT, KEY, LABEL
 from riskframe.session import build_session
 from riskframe.settings import Settings, load_settings, parse_assignment
 from riskframe.sources.deliveries import LINES_SCHEMA, Delivery
-from riskframe.sources.results import superseded
+from riskframe.sources.keyed import KeyedStore
+from riskframe.sources.publishing import Export, current_release, publish, register, releases
+from riskframe.sources.results import WRITE_OPTIONS, StoredTable, superseded
 from riskframe.sources.storage import local_frame
 from riskframe.sources.tables import labelled_payments, new_payments, read_registry, read_table
 from riskframe.streaming.ingest import PaymentIngest
@@ -47,12 +53,19 @@ _ARGUMENTS = {
     "project": {"help": "folder for the tracker, registry, models and reports"},
     "model": {"help": "folder of a saved model"},
     "table": {"help": "folder of a table that a job wrote"},
+    "catalog_name": {"help": "name of the catalog table, such as risk.scores"},
+    "store": {"help": "folder of the payment store"},
     "control": {"help": "tag of the control experiment"},
     "name": {"help": "a query's name; the command 'queries' lists them"},
     "--model": {"help": "folder of a saved model, in place of the registry's served version"},
     "--project": {"help": "serve the models trained in this project, in place of those in the data folder"},
     "--config": {"help": "TOML file with settings"},
     "--set": {"action": "append", "default": [], "metavar": "NAME=VALUE", "help": "such as model.trees=200"},
+    "--change": {"action": "append", "required": True, "metavar": "NAME=VALUE", "help": "a candidate's setting"},
+    "--seeds": {"type": int, "nargs": "+", "default": SEEDS},
+    "--leave-out": {"action": "append", "default": [], "metavar": "RUN_ID", "help": "a run that is not published"},
+    "--database": {"help": "catalog database whose tables follow the release"},
+    "--format": {"choices": list(WRITE_OPTIONS), "default": "parquet"},
     "--option": {"action": "append", "default": [], "metavar": "NAME=VALUE", "help": "a parameter of the query"},
     "--save": {"help": "new folder for the result as Parquet"},
     "--size": {"type": int, "default": 5000},
@@ -65,6 +78,7 @@ _ARGUMENTS = {
     "--follow": {"action": "store_true", "help": "keep running when the inbox is empty"},
 }
 _SETTINGS = ("--config", "--set")
+_SERVING = ("--explain", "--switch", "--follow")
 
 
 def available_queries() -> dict[str, Callable[..., DataFrame]]:
@@ -83,7 +97,18 @@ def _settings(options: Options, base: Settings = Settings()) -> Settings:
 
 def _prepare(spark: SparkSession, options: Options) -> DataFrame:
     """Convert delivered CSV files to validated Parquet tables."""
-    return prepare_folder(spark, options.source, options.output)
+    return _with_locations(prepare_folder(spark, options.source, options.output), options.output)
+
+
+def _merge(spark: SparkSession, options: Options) -> DataFrame:
+    """Merge labelled payment files of any names and layouts into one table of the declared types."""
+    return _with_locations(merge_payment_files(spark, options.source, options.output), options.output)
+
+
+def _with_locations(files: DataFrame, destination: str) -> DataFrame:
+    spark = files.sparkSession
+    tables = local_frame(spark, table_locations(spark, destination).items(), "dataset string, location string")
+    return files.join(F.broadcast(tables), "dataset", "left")
 
 
 def _rebuild(spark: SparkSession, options: Options) -> DataFrame:
@@ -105,11 +130,18 @@ def _in_project(job: Callable[..., DataFrame]) -> Callable[[SparkSession, Option
     return run
 
 
+def _experiment(spark: SparkSession, options: Options) -> DataFrame:
+    """Train control and candidate settings under several seeds, and test whether the candidate wins."""
+    payments, control = labelled_payments(spark, options.data), _settings(options)
+    candidate = load_settings(overrides=options.change, base=control)
+    return run_seed_experiment(payments, Project(spark, options.project), control, candidate, options.seeds)
+
+
 def _evaluate(spark: SparkSession, options: Options) -> DataFrame:
     """Write the full report of the served model, or of a saved one."""
     if options.model is None:
         return evaluation_queries.evaluate_served_model(spark, options.data, _settings(options), options.output)
-    payments, model = labelled_payments(spark, options.data), RiskModel.load(spark, options.model)
+    payments, model = labelled_payments(spark, options.data), RiskModel.load(options.model)
     run_id = options.model.rstrip("/").rpartition("/")[2]
     return evaluation.evaluate_artifact(payments, model, run_id, options.output, _settings(options))
 
@@ -122,14 +154,48 @@ def _sample(spark: SparkSession, options: Options) -> DataFrame:
 
 def _score(spark: SparkSession, options: Options) -> DataFrame:
     """Score or explain all new payments with a saved model."""
-    model, payments = RiskModel.load(spark, options.model), new_payments(spark, options.data)
+    model, payments = RiskModel.load(options.model), new_payments(spark, options.data)
     return model.explain(payments, options.explain) if options.explain else model.score(payments)
 
 
 def _submit(spark: SparkSession, options: Options) -> DataFrame:
     """Score delivered, unlabelled CSV files with the served model and write the filled submission."""
     models = RawTreeModels.served(*read_registry(spark, options.data), DEFAULT_MODEL)
-    return write_submission(Delivery.from_folder(spark, options.source), models, DEFAULT_MODEL, options.output)
+    write_submission(Delivery.from_folder(spark, options.source), models, DEFAULT_MODEL, options.output)
+    return current_release(spark, options.output).locations()
+
+
+def _registry(spark: SparkSession, options: Options) -> tuple[DataFrame, Callable[[DataFrame], ServedModels]]:
+    """The versions of the project, or else of the data folder, and the function that loads them."""
+    if options.project:
+        project = Project(spark, options.project)
+        return project.registry.versions(), project.load_versions
+    versions, trees = read_registry(spark, options.data)
+    return versions, partial(RawTreeModels.load, trees=trees)
+
+
+def _monitor(spark: SparkSession, options: Options) -> DataFrame:
+    """Measure the served models and their challengers on delivered, labelled CSV files, week by week."""
+    runs = Project(spark, options.project).tracker.runs() if options.project else read_table(spark, options.data, "runs")
+    return monitor_decay(Delivery.from_folder(spark, options.source), *_registry(spark, options), runs, options.output)
+
+
+def _publish(spark: SparkSession, options: Options) -> DataFrame:
+    """Publish a tracker's scores, reports and run table as plain Parquet, JSON and CSV."""
+    results = RunResults.of(read_table(spark, options.data, "runs"), read_table(spark, options.data, "run_scores"))
+    return results.publish(options.output, options.leave_out, options.database).locations()
+
+
+def _export(spark: SparkSession, options: Options) -> DataFrame:
+    """Copy the current rows of any table that a job wrote into a new release of plain files."""
+    rows = StoredTable.open(spark, options.table).rows()
+    return publish(spark, options.output, {"rows": Export(rows, options.format)}).locations()
+
+
+def _register(spark: SparkSession, options: Options) -> DataFrame:
+    """Point a catalog table at the current rows of any table that a job wrote, without copying them."""
+    register(StoredTable.open(spark, options.table), options.catalog_name)
+    return spark.table(options.catalog_name)
 
 
 def _compare_runs(spark: SparkSession, options: Options) -> DataFrame:
@@ -159,15 +225,16 @@ def _score_stream(spark: SparkSession, options: Options) -> DataFrame:
     return job.decisions.read()
 
 
+def _store_payments(spark: SparkSession, options: Options) -> DataFrame:
+    """Add a data folder's new payments to the store behind the scoring stream, also while that runs."""
+    n_added = KeyedStore(spark, options.store).add(new_payments(spark, options.data).joined())
+    return local_frame(spark, [(n_added,)], "added_payments bigint")
+
+
 def _answer_stream(spark: SparkSession, options: Options) -> DataFrame:
     """Answer scoring calls with the served models as they arrive."""
-    if options.project:
-        project = Project(spark, options.project)
-        versions, load = project.registry.versions(), project.load_versions
-    else:
-        versions, trees = read_registry(spark, options.data)
-        load = partial(RawTreeModels.load, trees=trees)
-    service = ScoringService(new_payments(spark, options.data), versions, load, options.output, options.explain)
+    payments = KeyedStore(spark, options.store)
+    service = ScoringService(payments, *_registry(spark, options), options.output, options.explain)
     if options.switch:
         service.switch(options.switch)
     service.start(read_stream(spark, options.inbox, CALLS_SCHEMA), options.follow).awaitTermination()
@@ -175,8 +242,9 @@ def _answer_stream(spark: SparkSession, options: Options) -> DataFrame:
 
 
 def _superseded(spark: SparkSession, options: Options) -> DataFrame:
-    """List the folders of a written table that newer revisions have replaced."""
-    return local_frame(spark, zip(superseded(spark, options.table)), "folder string")
+    """List the folders of a written table that newer revisions or releases have replaced."""
+    folders = superseded(spark, options.table) + releases(spark, options.table)[:-1]
+    return local_frame(spark, zip(folders), "folder string")
 
 
 def _query(spark: SparkSession, options: Options) -> DataFrame:
@@ -190,21 +258,31 @@ def _query(spark: SparkSession, options: Options) -> DataFrame:
 
 _COMMANDS = {
     "prepare": (_prepare, "source", "output"),
+    "merge": (_merge, "source", "output"),
     "rebuild": (_rebuild, "source", "output", *_SETTINGS),
     "explore": (_explore, "data", "output"),
     "train": (_in_project(training.train_and_register), "data", "project", *_SETTINGS),
+    "issue": (_in_project(training.issue_model), "data", "project", *_SETTINGS),
     "tune": (_in_project(tuning.tune_and_register), "data", "project", *_SETTINGS),
     "ablate": (_in_project(ablation.feature_ablation), "data", "project", *_SETTINGS),
+    "learning-curve": (_in_project(studies.learning_curve), "data", "project", *_SETTINGS),
+    "stability": (_in_project(studies.importance_stability), "data", "project", *_SETTINGS),
+    "experiment": (_experiment, "data", "project", "--change", "--seeds", *_SETTINGS),
     "compare-models": (_in_project(studies.compare_model_families), "data", "project", *_SETTINGS),
     "evaluate": (_evaluate, "data", "output", "--model", *_SETTINGS),
     "sample": (_sample, "data", "output", "--size", "--seed"),
     "score": (_score, "data", "model", "--explain"),
     "submit": (_submit, "data", "source", "output"),
+    "monitor": (_monitor, "data", "source", "output", "--project"),
+    "publish": (_publish, "data", "output", "--leave-out", "--database"),
+    "export": (_export, "table", "output", "--format"),
+    "register": (_register, "table", "catalog_name"),
     "compare-runs": (_compare_runs, "data", "output", "--experiment"),
     "paired-test": (_paired_test, "data", "output", "control", "--candidate", "--variant"),
     "ingest-stream": (_ingest_stream, "inbox", "output", "--follow"),
     "score-stream": (_score_stream, "data", "model", "inbox", "output", "--follow"),
-    "answer-stream": (_answer_stream, "data", "inbox", "output", "--project", "--explain", "--switch", "--follow"),
+    "store-payments": (_store_payments, "data", "store"),
+    "answer-stream": (_answer_stream, "data", "store", "inbox", "output", "--project", *_SERVING),
     "superseded": (_superseded, "table"),
     "query": (_query, "name", "data", "--option", *_SETTINGS),
 }
@@ -242,4 +320,4 @@ def main(arguments: Sequence[str] | None = None) -> None:
     if options.save:
         result.write.parquet(options.save)
     else:
-        result.show(50, truncate=60)
+        result.show(50, truncate=False if {"location", "folder"} & set(result.columns) else 60)

@@ -11,6 +11,7 @@ from pyspark.ml import Transformer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from riskframe.features.stages import HasFeatureSettings, Stage
 from riskframe.functions import payments
 from riskframe.schema import AMOUNT, DEVICE_COLUMNS, EMAIL_COLUMNS, TIME, family, numbered, text_columns
 from riskframe.settings import FeatureSettings
@@ -79,7 +80,7 @@ def codes_as_categories(df: DataFrame, columns: Sequence[str] = ID_CODE_COLUMNS)
     return {name: payments.float_text(name) for name in numeric}
 
 
-class RowFeatures(Transformer):
+class RowFeatures(Transformer, HasFeatureSettings, Stage):
     """Applies every row-wise step that the settings switch on, as one projection."""
 
     def __init__(self, settings: FeatureSettings = FeatureSettings()) -> None:

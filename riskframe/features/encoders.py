@@ -9,17 +9,22 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property
+from typing import Any
 
 from pyspark.ml import Estimator, Model
+from pyspark.ml.param import Params, TypeConverters
+from pyspark.ml.param.shared import HasInputCols
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskframe.features.stages import Stage, declare
 from riskframe.functions import sqltext
 from riskframe.functions.sqltext import ident
 from riskframe.operators.joins import salted_left_join
 from riskframe.operators.ordering import with_row_number
 from riskframe.operators.reshape import to_long
 from riskframe.schema import AMOUNT, MISSING_TEXT
+from riskframe.settings import FeatureSettings
 from riskframe.sources.storage import checkpoint, local_frame, read_document, write_document
 
 # Spark searches a constant map entry by entry, so only short ones beat a join.
@@ -142,18 +147,18 @@ def _with_expressions(df: DataFrame, columns: Sequence[str], expressions: Mappin
     return df.selectExpr(*(f"{expression} AS {ident(name)}" for name, expression in selected.items()))
 
 
-class FrequencyEncoder(Estimator):
+class FrequencyEncoder(Estimator, HasInputCols, Stage):
     """Learns how often each value of ``columns`` occurs."""
 
-    def __init__(self, columns: Sequence[str]) -> None:
+    def __init__(self, columns: Sequence[str] = ()) -> None:
         super().__init__()
-        self.columns = columns
+        self._set(inputCols=list(columns))
 
     def _fit(self, dataset: DataFrame) -> FrequencyModel:
-        return FrequencyModel(ValueTable.count(dataset, _as_texts(dataset, self.columns)))
+        return FrequencyModel(ValueTable.count(dataset, _as_texts(dataset, self.getInputCols())))
 
 
-class FrequencyModel(Model):
+class FrequencyModel(Model, Stage):
     """Adds ``<column>_freq``, the value's count in train. Null and unseen values count as 1."""
 
     def __init__(self, counts: ValueTable) -> None:
@@ -165,31 +170,46 @@ class FrequencyModel(Model):
         frequencies = {f"{name}_freq": f"coalesce({count}, 1)" for name, count in counts.items()}
         return _with_expressions(joined, dataset.columns, frequencies)
 
+    def write_state(self, spark: SparkSession, folder: str) -> None:
+        self.counts.save(folder)
+
+    @classmethod
+    def read_state(cls, spark: SparkSession, folder: str) -> dict[str, Any]:
+        return {"counts": ValueTable.load(spark, folder)}
+
 
 def _filled_texts(df: DataFrame, columns: Sequence[str], missing: str) -> dict[str, str]:
     return {name: f"coalesce({text}, {sqltext.text(missing)})" for name, text in _as_texts(df, columns).items()}
 
 
-class OrdinalEncoder(Estimator):
+class _HasMissingText(Params):
+    missingText = declare("missingText", "the text that a null reads as", TypeConverters.toString)
+
+    @property
+    def missing(self) -> str:
+        """The text that a null reads as."""
+        return self.getOrDefault(self.missingText)
+
+
+class OrdinalEncoder(Estimator, HasInputCols, _HasMissingText, Stage):
     """Learns the sorted vocabulary of each of ``columns``, reading null as ``missing``."""
 
-    def __init__(self, columns: Sequence[str], missing: str = MISSING_TEXT) -> None:
+    def __init__(self, columns: Sequence[str] = (), missing: str = MISSING_TEXT) -> None:
         super().__init__()
-        self.columns = columns
-        self.missing = missing
+        self._set(inputCols=list(columns), missingText=missing)
 
     def _fit(self, dataset: DataFrame) -> OrdinalModel:
-        values = ValueTable.count(dataset, _filled_texts(dataset, self.columns, self.missing))
+        values = ValueTable.count(dataset, _filled_texts(dataset, self.getInputCols(), self.missing))
         return OrdinalModel(values.numbered_in_order(), self.missing)
 
 
-class OrdinalModel(Model):
+class OrdinalModel(Model, _HasMissingText, Stage):
     """Replaces each column by its value's position in the vocabulary, or -1 if train lacked the value."""
 
     def __init__(self, vocabularies: ValueTable, missing: str = MISSING_TEXT) -> None:
         super().__init__()
         self.vocabularies = vocabularies
-        self.missing = missing
+        self._set(missingText=missing)
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         texts = _filled_texts(dataset, list(self.vocabularies.sizes), self.missing)
@@ -197,6 +217,13 @@ class OrdinalModel(Model):
         encoded = {name: f"int(coalesce({code}, -1))" for name, code in codes.items()}
         return _with_expressions(joined, dataset.columns, encoded)
 
+    def write_state(self, spark: SparkSession, folder: str) -> None:
+        self.vocabularies.save(folder)
+
+    @classmethod
+    def read_state(cls, spark: SparkSession, folder: str) -> dict[str, Any]:
+        return {"vocabularies": ValueTable.load(spark, folder)}
+
 
 def card_features(statistics: Statistics) -> dict[str, tuple[str, str]]:
     """The statistic and the column behind each card feature, by name. A plain list of statistics is the amount's."""
@@ -207,36 +234,48 @@ def card_features(statistics: Statistics) -> dict[str, tuple[str, str]]:
     return {f"card_{name}_{column.lower()}": (name, column) for name, column in wanted}
 
 
-class CardStatistics(Estimator):
+class _HasCardKeys(Params):
+    keyCols = declare("keyCols", "the columns that together name a card", TypeConverters.toListString)
+
+    @property
+    def keys(self) -> list[str]:
+        """The columns that together name a card."""
+        return self.getOrDefault(self.keyCols)
+
+
+class CardStatistics(Estimator, _HasCardKeys, Stage):
     """Learns ``GROUP_STATISTICS`` of columns per card, a card being one combination of the ``keys``.
 
     All columns share one aggregation. One that the rows lack is passed over.
     """
 
-    def __init__(self, keys: Sequence[str], statistics: Statistics) -> None:
+    statistics = declare("statistics", "the statistics of the amount, or a map from columns to their statistics")
+
+    def __init__(
+        self, keys: Sequence[str] = FeatureSettings.card_keys, statistics: Statistics = FeatureSettings.card_statistics
+    ) -> None:
         super().__init__()
-        self.keys = list(keys)
-        self.features = card_features(statistics)
+        self._set(keyCols=list(keys), statistics=statistics)
 
     def _fit(self, dataset: DataFrame) -> CardStatisticsModel:
         aggregates = [
             F.expr(GROUP_STATISTICS[statistic].format(f"double({ident(column)})")).alias(name)
-            for name, (statistic, column) in self.features.items()
+            for name, (statistic, column) in card_features(self.getOrDefault(self.statistics)).items()
             if column in dataset.columns
         ]
         of_cards = dataset.where(" AND ".join(f"{ident(key)} IS NOT NULL" for key in self.keys))
         cards = checkpoint(of_cards.groupBy(*self.keys).agg(*aggregates, F.count("*").alias("n_rows")))
-        return CardStatisticsModel(cards, self.keys, cards.count())
+        return CardStatisticsModel(cards, cards.count(), self.keys)
 
 
-class CardStatisticsModel(Model):
+class CardStatisticsModel(Model, _HasCardKeys, Stage):
     """Adds the statistics of each row's card; they are null for an unseen card or one with a null code."""
 
-    def __init__(self, cards: DataFrame, keys: Sequence[str], n_cards: int) -> None:
+    def __init__(self, cards: DataFrame, n_cards: int, keys: Sequence[str] = ()) -> None:
         super().__init__()
         self.cards = cards
-        self.keys = list(keys)
         self.n_cards = n_cards
+        self._set(keyCols=list(keys))
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         if not set(self.keys) <= set(dataset.columns):
@@ -249,17 +288,12 @@ class CardStatisticsModel(Model):
         added = [name for name in table.columns if name not in self.keys]
         return joined.selectExpr(*map(ident, [*dataset.columns, *added]))
 
-    def save(self, folder: str) -> None:
-        """Write the statistics into a new folder."""
+    def write_state(self, spark: SparkSession, folder: str) -> None:
         self.cards.write.parquet(f"{folder}/entries")
-        description = {"keys": self.keys, "n_cards": self.n_cards, "types": dict(self.cards.dtypes)}
-        write_document(self.cards.sparkSession, f"{folder}/cards.json", description)
+        write_document(spark, f"{folder}/cards.json", {"n_cards": self.n_cards, "types": dict(self.cards.dtypes)})
 
     @classmethod
-    def load(cls, spark: SparkSession, folder: str) -> CardStatisticsModel | None:
-        """Read what ``save`` wrote; ``None`` if nothing was."""
+    def read_state(cls, spark: SparkSession, folder: str) -> dict[str, Any]:
         description = read_document(spark, f"{folder}/cards.json")
-        if description is None:
-            return None
         cards = spark.read.schema(sqltext.ddl(description["types"])).parquet(f"{folder}/entries")
-        return cls(cards, description["keys"], description["n_cards"])
+        return {"cards": cards, "n_cards": description["n_cards"]}

@@ -5,14 +5,14 @@ from __future__ import annotations
 from collections.abc import Mapping
 
 from pyspark.ml import Estimator, Model
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
+from riskframe.features.stages import Stage, declare
 from riskframe.functions import sqltext
 from riskframe.functions.sqltext import ident
 from riskframe.operators.profiling import value_range
 from riskframe.operators.reshape import column_statistics
 from riskframe.schema import INTEGER_BITS, MISSING_NUMBER, MISSING_TEXT
-from riskframe.sources.storage import read_document, write_document
 
 
 def _sentinel(sql_type: str, number: int = MISSING_NUMBER, text: str = MISSING_TEXT) -> str:
@@ -29,7 +29,7 @@ def impute_sentinels(df: DataFrame, number: int = MISSING_NUMBER, text: str = MI
     return df.selectExpr(*filled)
 
 
-class Narrower(Estimator):
+class Narrower(Estimator, Stage):
     """Chooses once the types in which a filled table is stored, so that later batches get the same schema.
 
     Doubles become floats. A bigint becomes an int if its values lie strictly inside that range. A tinyint
@@ -48,28 +48,20 @@ class Narrower(Estimator):
         return NarrowingModel(types)
 
 
-class NarrowingModel(Model):
+class NarrowingModel(Model, Stage):
     """Fills every gap and casts to the chosen types."""
 
-    def __init__(self, types: Mapping[str, str]) -> None:
+    storedTypes = declare("storedTypes", "the SQL type of each column; any other column keeps its own")
+
+    def __init__(self, types: Mapping[str, str] | None = None) -> None:
         super().__init__()
-        self.types = dict(types)
+        self._set(storedTypes=dict(types or {}))
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        types = {name: self.types.get(name, kind) for name, kind in dataset.dtypes}
+        types = {name: self.getOrDefault(self.storedTypes).get(name, kind) for name, kind in dataset.dtypes}
         casts = [f"CAST({ident(name)} AS {kind}) AS {ident(name)}" for name, kind in types.items()]
         return impute_sentinels(dataset).selectExpr(*casts)
 
-    def save(self, spark: SparkSession, path: str) -> None:
-        """Write the chosen types as a JSON file."""
-        write_document(spark, path, self.types)
-
-    @classmethod
-    def load(cls, spark: SparkSession, path: str) -> NarrowingModel | None:
-        """Read what ``save`` wrote; ``None`` if nothing was."""
-        types = read_document(spark, path)
-        return None if types is None else cls(types)
-
 
 def sentinel_profile(df: DataFrame) -> DataFrame:
     """Per column of a filled table: its type, its nulls and sentinels, and a numeric column's extremes."""

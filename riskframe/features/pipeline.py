@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import asdict, replace
+from dataclasses import replace
+from typing import Any
 
 from pyspark.ml import Estimator, Model
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.param import TypeConverters
 from pyspark.sql import DataFrame, SparkSession
 
 from riskframe.features.assembly import Assembler, without_measures
@@ -21,28 +24,36 @@ from riskframe.features.encoders import (
     card_features,
 )
 from riskframe.features.selection import choose_features, redundancy_verdicts
+from riskframe.features.stages import HasFeatureSettings, Stage, declare, is_saved
 from riskframe.functions.sqltext import ident
 from riskframe.schema import FOLD, IDENTITY_COLUMNS, KEY, LABEL, text_columns
-from riskframe.session import concurrently
-from riskframe.settings import FeatureSettings, merged
+from riskframe.session import concurrently, map_concurrently
+from riskframe.settings import FeatureSettings
 from riskframe.sources.storage import read_document, write_document
 from riskframe.sources.tables import Payments
 
+_FITTED_STEPS = {"frequencies": FrequencyModel, "cards": CardStatisticsModel, "codes": OrdinalModel}
+
 
 def _raw_types(payments: Payments) -> dict[str, str]:
     types = payments.transactions.dtypes + ([] if payments.identity is None else payments.identity.dtypes)
     return {name: kind for name, kind in types if name not in (KEY, LABEL, FOLD)}
 
 
-class FeaturePipeline(Estimator):
+class _FeatureParams(HasFeatureSettings):
+    asVector = declare("asVector", "whether transform gives the vector that MLlib reads", TypeConverters.toBoolean)
+
+
+class FeaturePipeline(Estimator, _FeatureParams, Stage):
     """Learns all feature state from the rows it is given, which should be the train fold alone.
 
     ``fit`` takes joined raw rows, as a stage of an MLlib pipeline must; ``learn`` takes ``Payments``.
     """
 
-    def __init__(self, settings: FeatureSettings = FeatureSettings()) -> None:
+    def __init__(self, settings: FeatureSettings = FeatureSettings(), as_vector: bool = False) -> None:
         super().__init__()
         self.settings = settings
+        self._set(asVector=as_vector)
 
     def _fit(self, dataset: DataFrame) -> FeatureModel:
         return self.learn(Payments(dataset))
@@ -60,7 +71,7 @@ class FeaturePipeline(Estimator):
             lambda: cards.fit(self._derived(Payments(train.transactions))) if card_keys else None,
             lambda: OrdinalEncoder(categories, settings.missing_text).fit(rows),
         )
-        return FeatureModel(settings, names, _raw_types(train), *encoders)
+        return self._copyValues(FeatureModel(names, _raw_types(train), *encoders))
 
     def feature_names(self, train: Payments) -> list[str]:
         """The columns that a fit on ``train`` gives, without fitting any encoder."""
@@ -88,7 +99,7 @@ class FeaturePipeline(Estimator):
         return choose_features(available, redundancy_verdicts(train.transactions, self.settings), self.settings)
 
 
-class FeatureModel(Model):
+class FeatureModel(Model, _FeatureParams, Stage):
     """Fitted feature state. It only projects and left-joins, so it serves batches and streams alike.
 
     ``transform`` gives the id, fold and label, where present, and ``features``.
@@ -96,7 +107,6 @@ class FeatureModel(Model):
 
     def __init__(
         self,
-        settings: FeatureSettings,
         names: Sequence[str],
         input_types: Mapping[str, str],
         frequencies: FrequencyModel,
@@ -104,16 +114,27 @@ class FeatureModel(Model):
         codes: OrdinalModel,
     ) -> None:
         super().__init__()
-        self.settings = settings
+        self.settings = FeatureSettings()
+        self._setDefault(asVector=False)
         self.names = list(names)
         self.input_types = dict(input_types)
         self.frequencies = frequencies
         self.cards = cards
         self.codes = codes
-        self._assembler = Assembler(settings, self.names, frequencies, cards, codes)
+        self._assemblers: dict[str, Assembler] = {}
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        return self.matrix(Payments(dataset), [name for name in (KEY, FOLD, LABEL) if name in dataset.columns])
+        matrix = self.matrix(Payments(dataset), [name for name in (KEY, FOLD, LABEL) if name in dataset.columns])
+        as_vector = self.getOrDefault(self.asVector)
+        return matrix.withColumn("features", array_to_vector("features")) if as_vector else matrix
+
+    @property
+    def _assembler(self) -> Assembler:
+        """The assembler for the present parameters. It is kept, because it reads the small lookups only once."""
+        settings = self.settings
+        if (key := repr(settings)) not in self._assemblers:
+            self._assemblers[key] = Assembler(settings, self.names, self.frequencies, self.cards, self.codes)
+        return self._assemblers[key]
 
     def matrix(self, payments: Payments, keep: Sequence[str] = ()) -> DataFrame:
         """The untouched ``keep`` columns and ``features``, one float per name and never null.
@@ -136,30 +157,15 @@ class FeatureModel(Model):
         others = [ident(name) for name in matrix.columns if name != "features" and name not in self.names]
         return matrix.selectExpr(*others, *(f"features[{i}] AS {ident(name)}" for i, name in enumerate(self.names)))
 
-    def save(self, folder: str) -> None:
-        """Write the state into a new folder. The description goes last and marks it as complete."""
-        spark = self.codes.vocabularies.entries.sparkSession
-        concurrently(
-            spark,
-            lambda: self.frequencies.counts.save(f"{folder}/frequencies"),
-            lambda: self.codes.vocabularies.save(f"{folder}/codes"),
-            lambda: self.cards and self.cards.save(f"{folder}/cards"),
-        )
-        description = {"settings": asdict(self.settings), "names": self.names, "input_types": self.input_types}
-        write_document(spark, f"{folder}/features.json", description)
+    def write_state(self, spark: SparkSession, folder: str) -> None:
+        steps = [(name, step) for name in _FITTED_STEPS if (step := getattr(self, name))]
+        map_concurrently(spark, lambda named: named[1].write().session(spark).save(f"{folder}/{named[0]}"), steps)
+        write_document(spark, f"{folder}/columns.json", {"names": self.names, "input_types": self.input_types})
 
     @classmethod
-    def load(cls, spark: SparkSession, folder: str) -> FeatureModel:
-        """Read what ``save`` wrote."""
-        description = read_document(spark, f"{folder}/features.json")
-        if description is None:
-            raise FileNotFoundError(f"no complete feature state in {folder}")
-        settings = merged(FeatureSettings(), description["settings"])
-        return cls(
-            settings,
-            description["names"],
-            description["input_types"],
-            FrequencyModel(ValueTable.load(spark, f"{folder}/frequencies")),
-            CardStatisticsModel.load(spark, f"{folder}/cards"),
-            OrdinalModel(ValueTable.load(spark, f"{folder}/codes"), settings.missing_text),
-        )
+    def read_state(cls, spark: SparkSession, folder: str) -> dict[str, Any]:
+        state = read_document(spark, f"{folder}/columns.json")
+        for name, kind in _FITTED_STEPS.items():
+            path = f"{folder}/{name}"
+            state[name] = kind.read().session(spark).load(path) if is_saved(spark, path) else None
+        return state

@@ -5,19 +5,22 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from typing import Any
 
 from pyspark.errors import AnalysisException
 from pyspark.ml import Model
+from pyspark.ml.param.shared import HasThreshold
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskframe.features.pipeline import FeatureModel
+from riskframe.features.stages import Stage
 from riskframe.models import shapley
 from riskframe.models.ensemble import NODES_TYPE, Ensemble
 from riskframe.models.served import ServedModel, ServedModels, listed_versions
 from riskframe.operators.joins import union_all
 from riskframe.operators.overrides import apply_overrides
-from riskframe.operators.thresholds import decide
+from riskframe.operators.thresholds import DEFAULT_THRESHOLD, decide
 from riskframe.schema import KEY
 from riskframe.session import concurrently
 from riskframe.sources.storage import checkpoint, local_frame, read_document, write_document
@@ -28,14 +31,14 @@ logger = logging.getLogger(__name__)
 _TREES_SCHEMA = f"tree_no int, nodes {NODES_TYPE}"
 
 
-class RiskModel(Model):
+class RiskModel(Model, HasThreshold, Stage):
     """Scores raw payments, which need neither an id nor a label. ``transform`` keeps the id if there is one."""
 
-    def __init__(self, feature_model: FeatureModel, ensemble: Ensemble, threshold: float) -> None:
+    def __init__(self, feature_model: FeatureModel, ensemble: Ensemble, threshold: float = DEFAULT_THRESHOLD) -> None:
         super().__init__()
         self.feature_model = feature_model
         self.ensemble = ensemble
-        self.threshold = threshold
+        self._set(threshold=threshold)
 
     @property
     def version(self) -> str:
@@ -49,36 +52,32 @@ class RiskModel(Model):
         """The ``keep`` columns, the fraud ``probability`` and the decision at the model's threshold."""
         matrix = self.feature_model.matrix(payments, keep)
         scored = matrix.select(*keep, self.ensemble.probability("features").alias("probability"))
-        return decide(scored, self.threshold)
+        return decide(scored, self.getThreshold())
 
     def explain(self, payments: Payments, top: int = 20, keep: Sequence[str] = (KEY,)) -> DataFrame:
         """Each row's probability with the ``top`` engineered features behind it."""
         matrix = self.feature_model.matrix(payments, keep)
         return shapley.with_top_features(matrix, self.ensemble, keep, self.ensemble.features, top)
 
-    def save(self, spark: SparkSession, folder: str) -> None:
-        """Write the artifact into a new folder. The description goes last and marks it as complete."""
+    def write_state(self, spark: SparkSession, folder: str) -> None:
         trees = local_frame(spark, enumerate(self.ensemble.to_stored(), start=1), _TREES_SCHEMA)
         concurrently(
             spark,
-            lambda: self.feature_model.save(f"{folder}/features"),
+            lambda: self.feature_model.write().session(spark).save(f"{folder}/features"),
             lambda: trees.write.parquet(f"{folder}/trees"),
         )
         description = {"kind": self.ensemble.kind, "base_margin": self.ensemble.base_margin}
-        write_document(spark, f"{folder}/model.json", description | {"threshold": self.threshold})
-        logger.info("saved a model of %d trees in %s", len(self.ensemble.trees), folder)
+        write_document(spark, f"{folder}/ensemble.json", description)
+        logger.info("saving a model of %d trees in %s", len(self.ensemble.trees), folder)
 
     @classmethod
-    def load(cls, spark: SparkSession, folder: str) -> RiskModel:
-        """Read what ``save`` wrote. Nothing is refitted."""
-        description = read_document(spark, f"{folder}/model.json")
-        if description is None:
-            raise FileNotFoundError(f"no complete model in {folder}")
-        feature_model = FeatureModel.load(spark, f"{folder}/features")
+    def read_state(cls, spark: SparkSession, folder: str) -> dict[str, Any]:
+        description = read_document(spark, f"{folder}/ensemble.json")
+        feature_model = FeatureModel.read().session(spark).load(f"{folder}/features")
         trees = spark.read.schema(_TREES_SCHEMA).parquet(f"{folder}/trees").toArrow().sort_by("tree_no")
         stored = (tree.as_py() for tree in trees["nodes"])
         ensemble = Ensemble.from_stored(description["kind"], description["base_margin"], stored, feature_model.names)
-        return cls(feature_model, ensemble, description["threshold"])
+        return {"feature_model": feature_model, "ensemble": ensemble}
 
 
 @dataclass(frozen=True)
@@ -93,7 +92,7 @@ class SavedModels(ServedModels):
         models, artifacts = [], {}
         for index, version in enumerate(listed_versions(versions)):
             try:
-                artifacts[index] = RiskModel.load(versions.sparkSession, folder_of(version.run_id))
+                artifacts[index] = RiskModel.load(folder_of(version.run_id))
                 models.append(ServedModel.of(version, artifacts[index].ensemble))
             except (AnalysisException, FileNotFoundError, ValueError) as error:
                 models.append(ServedModel.unavailable(version, error))

@@ -32,6 +32,8 @@ _NODE_LAYOUT = np.dtype(
 
 # A batch descends so many trees at once that its working arrays have about this many entries.
 CELLS_PER_STEP = 1 << 15
+# A model is broadcast, at 29 bytes a node. A larger one is an error.
+MAX_BROADCAST_NODES = 50_000_000
 
 StoredTree = Sequence[Mapping[str, Any]]
 Kernel = Callable[..., pa.Array]
@@ -214,6 +216,8 @@ class Ensemble:
     @cached_property
     def on_executors(self) -> Callable[[], Ensemble]:
         """A small function that gives this model inside a task. Kernels hold it in place of the model."""
+        if len(self.trees.nodes) > MAX_BROADCAST_NODES:
+            raise MemoryError(f"the model has {len(self.trees.nodes)} nodes, over {MAX_BROADCAST_NODES}")
         arrays = SparkSession.active().sparkContext.broadcast((self.trees.nodes, self.trees.bounds))
         treeless = self.first(0)
         return lambda: replace(treeless, trees=Trees(*arrays.value))

@@ -88,6 +88,15 @@ def column_catalog(df: DataFrame, importances: DataFrame) -> DataFrame:
     )
 
 
+def column_values(df: DataFrame) -> DataFrame:
+    """Every non-null ``value`` of every text column, with its ``n_rows``.
+
+    These are the catalog's categories with one row each, so a free-text column of any size spreads over all tasks.
+    """
+    values = to_long(df, [], text_columns(df, exclude=[KEY, LABEL]), "string").dropna()
+    return values.groupBy("column_name", "value").agg(F.count("*").alias("n_rows"))
+
+
 def value_range(name: str) -> dict[str, str]:
     """The aggregates for a numeric column's extremes."""
     return {"min_value": f"double(min({ident(name)}))", "max_value": f"double(max({ident(name)}))"}

@@ -2,25 +2,27 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from functools import partial
+from itertools import product
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskframe.features.selection import declared_features
-from riskframe.models.learners import fit_and_validate
 from riskframe.models.matrix import FoldMatrix
-from riskframe.operators.experiments import BASELINE, LOGGED_METRICS, ablation_summary
-from riskframe.operators.joins import union_all
-from riskframe.operators.ranking import rank_metrics
+from riskframe.operators.experiments import BASELINE, ablation_summary
 from riskframe.operators.splits import train_and_validation
-from riskframe.plans.training import Project, logged_history, new_run
-from riskframe.schema import KEY, family
-from riskframe.session import map_concurrently
+from riskframe.plans.ledger import FEATURES_TAG, FitLedger, counts, measures
+from riskframe.plans.seed_experiment import SEEDS
+from riskframe.plans.training import Project
+from riskframe.schema import family
+from riskframe.session import lazily, map_concurrently
 from riskframe.settings import RANK_METRICS, Settings
 from riskframe.sources.results import write_result
-from riskframe.sources.storage import checkpoint, local_frame
+from riskframe.sources.storage import local_frame
 from riskframe.sources.tables import Payments
+from riskframe.sources.tracker import Run
 
 # Switching one of these groups off only takes columns away, so the baseline's matrix can be reused.
 REMOVABLE_GROUPS = (
@@ -35,7 +37,6 @@ REMOVABLE_GROUPS = (
     "device_brand",
 )
 FEATURE_GROUPS = (*REMOVABLE_GROUPS, "email_domain", "id_codes_encoding", "count_corr_filter")
-SEEDS = (40, 41, 42)
 
 RESULT_SCHEMA = (
     "variant string, seed int, n_features int, removed_columns array<string>, "
@@ -52,48 +53,42 @@ def feature_ablation(
 ) -> DataFrame:
     """Refit under each seed with one feature group switched at a time, next to the baseline.
 
-    Every fit stops early if the settings say so, and is recorded as a run with its scores. The per-variant summary
-    is written as CSV.
+    Every fit stops early if the settings say so, and is recorded with its scores as it ends, so a stopped study
+    resumes with the fits that are missing. The per-variant summary is written as CSV.
     """
-    spark, tracker, rounds = project.spark, project.tracker, {}
-    variants = {BASELINE: settings}
-    for group in groups:
-        variants[group] = settings.changed(features={group: not getattr(settings.features, group)})
-    matrices = _matrices(payments.transform(train_and_validation, settings.split), variants)
-    fits = {(name, seed): variants[name].changed(model={"seed": seed}) for name in variants for seed in seeds}
-    runs = {(name, seed): new_run(fit, name) for (name, seed), fit in fits.items()}
-    is_ours = F.col("run_id").isin([run.run_id for run in runs.values()])
-
-    def score(fit: tuple[str, int]) -> DataFrame:
-        scored, rounds[fit], history = fit_and_validate(matrices[fit[0]], fits[fit])
-        runs[fit].history = logged_history(history)
-        return checkpoint(scored.select(F.lit(runs[fit].run_id).alias("run_id"), KEY, "label", "score"))
+    variants = {group: settings.changed(features={group: not getattr(settings.features, group)}) for group in groups}
+    variants = {BASELINE: settings} | variants
+    ledger, matrices = FitLedger(project.tracker, payments), _matrices(payments, variants)
+    # The variants that need a matrix of their own go first, so that all matrices are built side by side.
+    fits = list(product(seeds, sorted(variants, key=lambda name: name in REMOVABLE_GROUPS)))
 
+    def fit(seed_and_name: tuple[int, str]) -> Run:
+        seed, name = seed_and_name
+        return ledger.validated(matrices[name], variants[name].changed(model={"seed": seed}), name)
+
+    runs = dict(zip(fits, map_concurrently(project.spark, fit, fits)))
+    features = {name: set(run.tags[FEATURES_TAG].split(",")) for (_, name), run in runs.items()}
     rows = []
-    with tracker.recording(*runs.values()):
-        tracker.save_scores(union_all(map_concurrently(spark, score, fits)))
-        quality = {row.run_id: row for row in rank_metrics(tracker.scores().where(is_ours), ["run_id"]).collect()}
-        for (name, seed), run in runs.items():
-            measured = {"best_iteration": rounds[name, seed]}
-            measured |= {metric: quality[run.run_id][metric] for metric in RANK_METRICS}
-            run.params["variant"] = name
-            run.metrics.update({LOGGED_METRICS[metric]: value for metric, value in measured.items()})
-            removed = sorted(set(matrices[BASELINE].names) - set(matrices[name].names))
-            rows.append((name, seed, len(matrices[name].names), removed, *measured.values()))
-
-    summary = ablation_summary(tracker.runs().where(is_ours), settings.experiment)
-    write_result(summary, f"{project.folder}/ablation_summary", "csv")
-    return local_frame(spark, rows, RESULT_SCHEMA)
-
-
-def _matrices(folds: Payments, variants: Mapping[str, Settings]) -> dict[str, FoldMatrix]:
-    sliced = [name for name in REMOVABLE_GROUPS if name in variants and not getattr(variants[name].features, name)]
-    rebuilt = [name for name in variants if name not in sliced]
-    built = map_concurrently(folds.spark, lambda name: FoldMatrix.of_folds(folds, variants[name]), rebuilt)
-    matrices = dict(zip(rebuilt, built))
-    baseline = matrices[BASELINE]
-    for name in sliced:
+    for (seed, name), run in runs.items():
+        results = *counts(run, "best_iteration"), *measures(run, *RANK_METRICS)
+        rows.append((name, seed, len(features[name]), sorted(features[BASELINE] - features[name]), *results))
+
+    recorded = project.tracker.runs().where(F.col("run_id").isin([run.run_id for run in runs.values()]))
+    write_result(ablation_summary(recorded, settings.experiment), f"{project.folder}/ablation_summary", "csv")
+    return local_frame(project.spark, rows, RESULT_SCHEMA)
+
+
+def _matrices(payments: Payments, variants: Mapping[str, Settings]) -> dict[str, Callable[[], FoldMatrix]]:
+    """Each variant's matrix, built only if one of its fits asks for it."""
+    folds = lazily(partial(payments.transform, train_and_validation, variants[BASELINE].split))
+
+    def build(name: str) -> FoldMatrix:
         features = variants[name].features
+        if name not in REMOVABLE_GROUPS or getattr(features, name):
+            return FoldMatrix.of_folds(folds(), variants[name])
+        baseline = matrices[BASELINE]()
         wanted = {*declared_features(features), *(family(baseline.names, "V") if features.v_features else ())}
-        matrices[name] = baseline.only([feature for feature in baseline.names if feature in wanted])
+        return baseline.only([feature for feature in baseline.names if feature in wanted])
+
+    matrices = {name: lazily(partial(build, name)) for name in variants}
     return matrices

@@ -6,8 +6,6 @@ has finished. A stage with a record is reused; any other is run.
 
 from __future__ import annotations
 
-import hashlib
-import json
 import logging
 import uuid
 from collections.abc import Callable
@@ -24,7 +22,7 @@ from riskframe.schema import KEY, TRAIN, VALIDATION
 from riskframe.session import concurrently
 from riskframe.settings import Settings
 from riskframe.sources.deliveries import Delivery
-from riskframe.sources.storage import local_frame, read_document, write_document
+from riskframe.sources.storage import fingerprint, local_frame, read_document, write_document
 from riskframe.sources.tables import Payments, as_raw_rows
 
 logger = logging.getLogger(__name__)
@@ -49,8 +47,7 @@ def rebuild(delivery: Delivery, folder: str, settings: Settings = Settings()) ->
 
 
 def _stage(spark: SparkSession, folder: str, name: str, inputs: dict, run: Callable[[str], dict]) -> dict:
-    fingerprint = hashlib.sha256(json.dumps(inputs, sort_keys=True).encode()).hexdigest()[:20]
-    output = f"{folder}/{name}-{fingerprint}"
+    output = f"{folder}/{name}-{fingerprint(inputs)}"
     record = read_document(spark, f"{output}/stage.json")
     logger.info("stage %s: %s %s", name, "running in" if record is None else "reusing", output)
     if record is None:
@@ -79,7 +76,7 @@ def _train(spark: SparkSession, tables: str, output: str, settings: Settings) ->
         spark,
         lambda: report_on(trained, matrix, attempt, f"{output}/{attempt}/reports", settings).first(),
         transactions.join(identity, KEY, "left_semi").count,
-        lambda: trained.model.save(spark, f"{output}/{attempt}/model"),
+        lambda: trained.model.save(f"{output}/{attempt}/model"),
     )
     return {
         "model": f"{output}/{attempt}/model",

@@ -5,20 +5,23 @@ from __future__ import annotations
 import time
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from riskframe.models.artifact import RiskModel, SavedModels
+from riskframe.models.ensemble import Ensemble
 from riskframe.models.learners import fit_trees, fit_with_early_stopping
 from riskframe.models.matrix import FoldMatrix, feature_array
 from riskframe.operators.experiments import LOGGED_METRICS
 from riskframe.operators.promotion import served_versions
 from riskframe.operators.ranking import rank_metrics
-from riskframe.operators.splits import content_digest
+from riskframe.operators.splits import content_digest, fold_conditions
 from riskframe.operators.thresholds import best_thresholds, threshold_sweep
 from riskframe.plans.evaluation import ranked_importances, write_report
-from riskframe.schema import FOLD, TRAIN, VALIDATION
+from riskframe.plans.model_card import write_model_card
+from riskframe.schema import FOLD, KEY, LABEL, TRAIN, VALIDATION
 from riskframe.session import concurrently
 from riskframe.settings import Settings
 from riskframe.sources.registry import Registry
@@ -31,6 +34,8 @@ OUTCOME_SCHEMA = (
     "average_precision double, best_threshold double, outcome string, model_version int"
 )
 
+Refiner = Callable[[FoldMatrix, Run], Settings]
+
 
 class Project:
     """One team's working folder: its tracker, registry, saved models and reports.
@@ -60,17 +65,21 @@ class Project:
         served = served_versions(self.registry.versions()).where(F.col("model_name") == name).first()
         if served is None:
             raise LookupError(f"the registry serves no version of {name!r}")
-        return RiskModel.load(self.spark, self.model_folder(served.run_id))
+        return RiskModel.load(self.model_folder(served.run_id))
 
 
 @dataclass(frozen=True)
 class TrainedModel:
-    """A model, its validation ``scores``, their best F1, and the per-round history if it was stopped early."""
+    """A model, its validation ``scores`` and their best F1.
+
+    If it was stopped early, it has a ``history`` per round, and ``all_trees`` goes on beyond the model's best round.
+    """
 
     model: RiskModel
     scores: DataFrame
     best_f1: float
     history: Sequence[Row]
+    all_trees: Ensemble
     seconds: float
 
 
@@ -78,15 +87,16 @@ def train_model(matrix: FoldMatrix, settings: Settings) -> TrainedModel:
     """Fit on the train fold, and take the threshold with the best F1 on the validation fold."""
     started = time.monotonic()
     if settings.stops_early:
-        ensemble, _, history = fit_with_early_stopping(matrix, settings.model, settings.stopping)
+        ensemble, all_trees, history = fit_with_early_stopping(matrix, settings.model, settings.stopping)
     else:
-        ensemble, history = fit_trees(matrix, settings.model).export(matrix.rows.sparkSession), []
+        ensemble = fit_trees(matrix, settings.model).export(matrix.rows.sparkSession)
+        all_trees, history = ensemble, []
     seconds = time.monotonic() - started
     scored = matrix.validation.withColumn("score", ensemble.probability(feature_array()))
     scores = checkpoint(scored.drop("features", FOLD))
     best = best_thresholds(threshold_sweep(scores, settings.evaluation)).first()
     model = RiskModel(matrix.feature_model, ensemble, best.best_threshold)
-    return TrainedModel(model, scores, best.best_f1, history, seconds)
+    return TrainedModel(model, scores, best.best_f1, history, all_trees, seconds)
 
 
 def new_run(settings: Settings, purpose: str = "train") -> Run:
@@ -113,7 +123,7 @@ def keep_run(project: Project, run: Run, trained: TrainedModel, model_name: str)
     quality, *_ = concurrently(
         project.spark,
         lambda: rank_metrics(trained.scores).first(),
-        lambda: trained.model.save(project.spark, project.model_folder(run.run_id)),
+        lambda: trained.model.save(project.model_folder(run.run_id)),
         lambda: project.tracker.save_scores(trained.scores.withColumn("run_id", F.lit(run.run_id))),
     )
     measured = {
@@ -124,7 +134,7 @@ def keep_run(project: Project, run: Run, trained: TrainedModel, model_name: str)
         "elapsed_s": trained.seconds,
     }
     run.metrics.update({LOGGED_METRICS[name]: value for name, value in measured.items()})
-    run.tags.update(model_name=model_name, threshold=repr(trained.model.threshold))
+    run.tags.update(model_name=model_name, threshold=repr(trained.model.getThreshold()))
     run.history = logged_history(trained.history)
     return quality
 
@@ -146,17 +156,22 @@ def report_on(trained: TrainedModel, matrix: FoldMatrix, run_id: str, folder: st
     )
 
 
-def train_and_register(
-    payments: Payments,
-    project: Project,
-    settings: Settings = Settings(),
-    refine: Callable[[FoldMatrix, Run], Settings] | None = None,
-) -> DataFrame:
-    """Run the whole training on raw payments and offer the model to the registry.
+class FinishedRun(NamedTuple):
+    """A recorded training run, with its folds, its model and the ``rank_metrics`` of its validation scores."""
 
-    The ``outcome`` is ``champion``, ``challenger`` or, below the quality gate, ``rejected``. A run that fails
-    or is interrupted is recorded as aborted and registers nothing. ``refine``, such as a search, gets the
-    featurised folds and chooses the settings of the final fit.
+    run: Run
+    matrix: FoldMatrix
+    trained: TrainedModel
+    quality: Row
+
+
+def train_and_keep(
+    payments: Payments, project: Project, settings: Settings = Settings(), refine: Refiner | None = None
+) -> FinishedRun:
+    """Train on raw payments, and keep the artifact, its model card, its scores, its report and the run's record.
+
+    A run that fails or is interrupted is recorded as aborted. ``refine``, such as a search, gets the featurised
+    folds and chooses the settings of the final fit.
     """
     run = new_run(settings)
     with project.tracker.recording(run):
@@ -165,14 +180,48 @@ def train_and_register(
             settings = refine(matrix, run)
             run.params = settings.as_params()
         trained = train_model(matrix, settings)
-        quality, digests, _ = concurrently(
+        quality, digests, report = concurrently(
             project.spark,
             lambda: keep_run(project, run, trained, settings.model_name),
             content_digest(matrix.rows, [FOLD]).collect,
-            lambda: report_on(trained, matrix, run.run_id, project.reports, settings),
+            lambda: report_on(trained, matrix, run.run_id, project.reports, settings).first(),
         )
+        write_model_card(project.spark, project.model_folder(run.run_id), trained.model, report, settings)
         run.tags.update({f"{row.fold}_digest": row.digest for row in digests})
+    return FinishedRun(run, matrix, trained, quality)
+
 
+def issue_model(payments: Payments, project: Project, settings: Settings = Settings()) -> DataFrame:
+    """Boost until validation stops improving, issue the model with its card, and prove the saved artifact.
+
+    Returns every validation row, repeats included. Its ``score`` is what the artifact, loaded afresh, gives the raw
+    row, and ``last_score`` what the trees up to the stop would have given. The rounds and their AUCs are as recorded.
+    """
+    settings = settings.changed(model={"kind": "boosted"}, stopping={"enabled": True})
+    run, matrix, trained, _ = train_and_keep(payments, project, settings)
+    artifact = RiskModel.load(project.model_folder(run.run_id))
+    validation = payments.where(fold_conditions(payments.transactions, settings.split)[VALIDATION])
+    rounds = {"best": len(artifact.ensemble.trees), "last": len(trained.all_trees.trees)}
+    return artifact.feature_model.matrix(validation, [KEY, LABEL]).select(
+        KEY,
+        LABEL,
+        artifact.ensemble.probability("features").alias("score"),
+        trained.all_trees.probability("features").alias("last_score"),
+        F.lit(matrix.size(TRAIN)).cast("bigint").alias("n_train"),
+        *(F.lit(number).alias(f"{name}_round") for name, number in rounds.items()),
+        *(F.lit(trained.history[at - 1].roc_auc).cast("double").alias(f"{name}_auc") for name, at in rounds.items()),
+    )
+
+
+def train_and_register(
+    payments: Payments, project: Project, settings: Settings = Settings(), refine: Refiner | None = None
+) -> DataFrame:
+    """Run the whole training on raw payments and offer the model to the registry.
+
+    The ``outcome`` is ``champion``, ``challenger`` or, below the quality gate, ``rejected``. A run that fails
+    or is interrupted registers nothing.
+    """
+    run, matrix, trained, quality = train_and_keep(payments, project, settings, refine)
     version = project.registry.offer(project.tracker.runs(), settings.gate, [run.run_id]).where("is_new").first()
     outcome = Row(
         n_train=matrix.size(TRAIN),
@@ -182,7 +231,7 @@ def train_and_register(
         rounds=len(trained.model.ensemble.trees),
         roc_auc=quality.roc_auc,
         average_precision=quality.average_precision,
-        best_threshold=trained.model.threshold,
+        best_threshold=trained.model.getThreshold(),
         outcome=version.aliases[0] if version else "rejected",
         model_version=version.model_version if version else None,
     )

@@ -75,11 +75,8 @@ def impute_and_narrow(spark: SparkSession, data_dir: str, output: str | None = N
     """
     output = output or new_folder(spark, "filled")
     payments = labelled_payments(spark, data_dir)
-    model = NarrowingModel.load(spark, f"{output}/types.json")
-    if model is None:
-        model = Narrower().fit(payments.joined(many_passes=True))
-        model.save(spark, f"{output}/types.json")
-    filled = model.transform(payments.transform(spread, KEY).joined())
+    state = made_once(spark, output, "types", lambda path: Narrower().fit(payments.joined(many_passes=True)).save(path))
+    filled = NarrowingModel.load(state).transform(payments.transform(spread, KEY).joined())
     return sentinel_profile(write_result(filled, f"{output}/payments"))
 
 
@@ -123,7 +120,7 @@ def card_profiles(
         return f"struct({sqltext.text(column)} AS column_name, bigint({count}) AS n_values, {', '.join(values)})"
 
     profiles = sqltext.array(profile(column) for column in statistics if column in transactions.columns)
-    return CardStatisticsModel.load(spark, output).cards.selectExpr(*keys, f"inline({profiles})")
+    return CardStatisticsModel.load(output).cards.selectExpr(*keys, f"inline({profiles})")
 
 
 def _codes(folds: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -62,6 +62,11 @@ def column_catalog(spark: SparkSession, data_dir: str, model_name: str = DEFAULT
     return profiling.column_catalog(_for_many_passes(spark, data_dir), importances)
 
 
+def column_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The values that a what-if call can choose from, one row per text column and value, with how often each occurs."""
+    return profiling.column_values(labelled_payments(spark, data_dir).joined())
+
+
 def histogram_by_label(spark: SparkSession, data_dir: str) -> DataFrame:
     """The classes' distributions of the amount and two long-tailed counts, on logarithmic scales."""
     return exploration.log_histograms(_transactions(spark, data_dir))

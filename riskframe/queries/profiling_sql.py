@@ -43,6 +43,11 @@ SELECT column_name, replace(lower(column_type), 'integer', 'int').replace('varch
     (row_number() OVER (ORDER BY importance DESC, list_position({list(RAW_COLUMNS)}, column_name)))::INT AS place
 FROM counted JOIN types USING (column_name)"""
 
+COLUMN_VALUES = f"""
+WITH {LABELLED}
+SELECT column_name, x AS value, count(*) AS n_rows
+FROM {cells("labelled", "1", RAW_TEXTS, "VARCHAR")} WHERE x IS NOT NULL GROUP BY column_name, x"""
+
 HISTOGRAM_BY_LABEL = f"""
 WITH scaled AS (
     SELECT column_name, isFraud, if(column_name = 'TransactionAmt', log10(x), ln(1 + x)) AS y,

@@ -5,7 +5,7 @@ Every query fits full-size models unless its ``settings`` say otherwise. ``previ
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +15,7 @@ from riskframe.models.learners import ROUNDS_SCHEMA, fit_trees
 from riskframe.models.matrix import FoldMatrix
 from riskframe.operators.joins import one_per_key
 from riskframe.operators.promotion import served_versions
-from riskframe.plans import ablation, studies, training, tuning
+from riskframe.plans import ablation, seed_experiment, studies, training, tuning
 from riskframe.plans.calls import answer_calls
 from riskframe.plans.evaluation import ranked_importances
 from riskframe.plans.rebuild import rebuild
@@ -53,7 +53,7 @@ def _validation_scores(matrix: FoldMatrix, settings: ModelSettings, size_column:
 
 def _saved_model(spark: SparkSession, data_dir: str, settings: Settings, output: str) -> str:
     def train(folder: str) -> None:
-        training.train_model(_matrix(spark, data_dir, settings), settings).model.save(spark, folder)
+        training.train_model(_matrix(spark, data_dir, settings), settings).model.save(folder)
 
     return made_once(spark, output, "model", train)
 
@@ -95,6 +95,26 @@ def early_stopped_fit(
     )
 
 
+def train_full_model(
+    spark: SparkSession, data_dir: str, settings: Settings = Settings(), output: str | None = None
+) -> DataFrame:
+    """The validation scores of the production model, trained until it stops improving and issued with its card."""
+    return training.issue_model(labelled_payments(spark, data_dir), _project(spark, output), settings)
+
+
+def run_seed_experiment(
+    spark: SparkSession,
+    data_dir: str,
+    settings: Settings = UNSTOPPED,
+    candidate: Mapping[str, object] | None = None,
+    seeds: Sequence[int] = seed_experiment.SEEDS,
+    output: str | None = None,
+) -> DataFrame:
+    """Whether changed settings, by default leaves of at least 200 rows, really beat the base ones over several seeds."""
+    arms = settings, settings.changed(**(candidate or {"model": {"min_leaf_rows": 200}}))
+    return seed_experiment.run_seed_experiment(labelled_payments(spark, data_dir), _project(spark, output), *arms, seeds)
+
+
 def train_and_register(
     spark: SparkSession, data_dir: str, settings: Settings = Settings(), output: str | None = None
 ) -> DataFrame:
@@ -124,7 +144,7 @@ def feature_ablation(
     spark: SparkSession,
     data_dir: str,
     settings: Settings = Settings(),
-    seeds: Sequence[int] = ablation.SEEDS,
+    seeds: Sequence[int] = seed_experiment.SEEDS,
     output: str | None = None,
 ) -> DataFrame:
     """What each feature group is worth, seed by seed. ``split.max_train_rows`` caps the train fold."""
@@ -138,16 +158,18 @@ def compare_model_families(
     return studies.compare_model_families(labelled_payments(spark, data_dir), _project(spark, output), settings)
 
 
-def learning_curve(spark: SparkSession, data_dir: str, settings: Settings = UNSTOPPED) -> DataFrame:
+def learning_curve(
+    spark: SparkSession, data_dir: str, settings: Settings = UNSTOPPED, output: str | None = None
+) -> DataFrame:
     """Average precision after training on growing shares of the train fold."""
-    return studies.learning_curve(labelled_payments(spark, data_dir), settings)
+    return studies.learning_curve(labelled_payments(spark, data_dir), _project(spark, output), settings)
 
 
 def importance_stability(
-    spark: SparkSession, data_dir: str, settings: Settings = UNSTOPPED, fits: int = 10
+    spark: SparkSession, data_dir: str, settings: Settings = UNSTOPPED, fits: int = 10, output: str | None = None
 ) -> DataFrame:
     """The 20 most important features, and how steady they are from seed to seed."""
-    return studies.importance_stability(_matrix(spark, data_dir, settings), settings.model, fits)
+    return studies.importance_stability(labelled_payments(spark, data_dir), _project(spark, output), settings, fits)
 
 
 def split_strategy_gap(spark: SparkSession, data_dir: str, settings: Settings = UNSTOPPED) -> DataFrame:
@@ -194,7 +216,7 @@ def score_with_saved_model(
 ) -> DataFrame:
     """Every new payment's decision under the artifact in ``output``, which is trained first if there is none."""
     folder = _saved_model(spark, data_dir, settings, output or new_folder(spark, "artifact"))
-    return RiskModel.load(spark, folder).score(new_payments(spark, data_dir))
+    return RiskModel.load(folder).score(new_payments(spark, data_dir))
 
 
 def explain_saved_model(
@@ -202,7 +224,7 @@ def explain_saved_model(
 ) -> DataFrame:
     """Every new payment's score under a trained artifact, explained by its engineered features."""
     folder = _saved_model(spark, data_dir, settings, output or new_folder(spark, "artifact"))
-    return RiskModel.load(spark, folder).explain(new_payments(spark, data_dir))
+    return RiskModel.load(folder).explain(new_payments(spark, data_dir))
 
 
 def what_if_with_trained_model(

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from functools import cache
+from threading import Lock
 from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
@@ -66,3 +68,14 @@ def map_concurrently(spark: SparkSession, job: Callable[[Item], Result], items:
 def concurrently(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:
     """Run independent jobs at once and return their results in order."""
     return map_concurrently(spark, lambda job: job(), jobs)
+
+
+def lazily(make: Callable[[], Result]) -> Callable[[], Result]:
+    """A function that runs ``make`` when it is first needed, and only once however many threads call it."""
+    lock, made = Lock(), cache(make)
+
+    def get() -> Result:
+        with lock:
+            return made()
+
+    return get

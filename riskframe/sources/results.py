@@ -20,7 +20,14 @@ from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from riskframe.sources.storage import local_frame, matching_paths, numbered_folder, read_document, write_document
+from riskframe.sources.storage import (
+    local_frame,
+    matching_paths,
+    numbered_folder,
+    qualified,
+    read_document,
+    write_document,
+)
 
 logger = logging.getLogger(__name__)
 
@@ -151,7 +158,7 @@ class StoredTable:
     @classmethod
     def open(cls, spark: SparkSession, path: str) -> StoredTable:
         """Any table that a job wrote: whole, by partition, or by micro-batch, which adds the column ``batch``."""
-        path = path.rstrip("/")
+        path = qualified(spark, path)
         own = revisions(spark, path)
         finished = own or revisions(spark, f"{path}/{BATCH}=*")
         if not finished:

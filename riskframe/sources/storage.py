@@ -5,6 +5,7 @@ Paths go through Hadoop's file system layer, so they may name any store that the
 
 from __future__ import annotations
 
+import hashlib
 import json
 import tempfile
 import uuid
@@ -85,6 +86,12 @@ def create_folder(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toUri().toString()
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """A path in full, with its scheme, so that it means the same from any working folder."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def is_file(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` is a file rather than a folder."""
     file_system, location = _locate(spark, path)
@@ -169,6 +176,11 @@ def read_document(spark: SparkSession, path: str) -> Any:
         stream.close()
 
 
+def fingerprint(content: Any) -> str:
+    """A short name that differs between any two JSON values."""
+    return hashlib.sha256(json.dumps(content, sort_keys=True).encode()).hexdigest()[:20]
+
+
 def made_once(spark: SparkSession, folder: str, name: str, make: Callable[[str], None]) -> str:
     """The subfolder that ``make`` filled, now or on an earlier run. An attempt that was stopped is passed by."""
     pointer = f"{folder}/{name}.json"

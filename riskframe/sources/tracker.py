@@ -10,6 +10,7 @@ from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 from datetime import UTC, datetime
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,6 +27,9 @@ RUNS_SCHEMA = (
 HISTORY_SCHEMA = "run_id string, metric string, step int, metric_value double, logged_at timestamp"
 SCORES_SCHEMA = f"run_id string, {KEY} bigint, label tinyint, score double"
 
+# Spark's appends to one folder share their temporary files, so fits that end together take turns.
+_APPENDING = Lock()
+
 
 @dataclass
 class Run:
@@ -79,6 +83,16 @@ class Tracker:
         own = read_or_empty(self.spark, table_path(self.folder, "runs"), RUNS_SCHEMA)
         return own if self.earlier_runs is None else self.earlier_runs.unionByName(own)
 
+    def finished_runs(self, tag: str, value: str) -> list[Run]:
+        """This tracker's own finished runs that have a tag, without their histories."""
+        own = read_or_empty(self.spark, table_path(self.folder, "runs"), RUNS_SCHEMA)
+        tags = F.map_from_entries("tags")
+        found = own.where((tags[tag] == value) & (tags["status"] == "finished")).collect()
+        return [
+            Run(row.run_name, dict(row.params), dict(row.tags), dict(row.metrics), [], row.run_id, row.start_time)
+            for row in found
+        ]
+
     def history(self) -> DataFrame:
         """The values that this tracker's runs logged per boosting round."""
         return read_or_empty(self.spark, table_path(self.folder, "metric_history"), HISTORY_SCHEMA)
@@ -88,11 +102,13 @@ class Tracker:
         typed = scores.selectExpr("run_id", f"bigint({KEY}) AS {KEY}", "tinyint(label) AS label", "score")
         write_partitions(typed, table_path(self.folder, "run_scores"), "run_id")
 
-    def scores(self, run_id: str | None = None) -> DataFrame:
-        """The stored scores of all runs, or of one without opening the files of the others."""
+    def scores(self, *run_ids: str) -> DataFrame:
+        """The stored scores of all runs, or of some without opening the files of the others."""
         stored = read_partitions(self.spark, table_path(self.folder, "run_scores"), "run_id", SCORES_SCHEMA)
-        return stored if run_id is None else stored.where(F.col("run_id") == run_id)
+        return stored.where(F.col("run_id").isin(*run_ids)) if run_ids else stored
 
     def _append(self, table: str, schema: str, rows: Sequence[tuple]) -> None:
         if rows:
-            local_frame(self.spark, rows, schema).coalesce(1).write.parquet(table_path(self.folder, table), "append")
+            appended = local_frame(self.spark, rows, schema).coalesce(1)
+            with _APPENDING:
+                appended.write.parquet(table_path(self.folder, table), "append")

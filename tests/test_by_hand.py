@@ -234,7 +234,7 @@ def test_card_profiles_cover_several_columns_and_reach_the_feature_matrix(spark,
     payments = labelled_payments(spark, ten_payments)
     settings = Settings().changed(features={"card_statistics": statistics}).features
     FeaturePipeline(settings).learn(payments).save(f"{tmp_path}/state")
-    model = FeatureModel.load(spark, f"{tmp_path}/state")
+    model = FeatureModel.load(f"{tmp_path}/state")
     row = model.named_columns(model.matrix(payments, ["TransactionID"])).where("TransactionID = 9").first().asDict()
     found = {name: value for name, value in row.items() if name.startswith("card_")}
     assert found == {"card_min_transactionamt": 3.0, "card_count_c1": 0.0, "card_sum_c1": 0.0}

@@ -1,7 +1,10 @@
+import re
+
 import pytest
 
 from riskframe.cli import available_queries, main
 from riskframe.settings import Settings, load_settings
+from riskframe.sources.results import write_result
 
 
 def test_overrides_win_over_the_file_and_the_file_over_defaults(tmp_path):
@@ -41,3 +44,12 @@ def test_a_trained_model_can_be_scored_with_and_compared(spark, narrow_dir, tmp_
     assert spark.read.parquet(f"{tmp_path}/decisions").count() == 120
     main(["compare-runs", f"{tmp_path}/project/tracker", f"{tmp_path}/comparison"])
     assert model.name in capsys.readouterr().out
+
+
+def test_a_written_table_can_be_exported_and_registered(spark, tmp_path, capsys):
+    for size in (5, 2):
+        write_result(spark.range(size), f"{tmp_path}/table")
+    main(["export", f"{tmp_path}/table", f"{tmp_path}/exported", "--format", "csv"])
+    (location,) = re.findall(rf"{tmp_path}/exported/[^ |]+", capsys.readouterr().out)
+    main(["register", f"{tmp_path}/table", "from_the_command_line"])
+    assert spark.read.csv(location, header=True).count() == 2 == spark.table("from_the_command_line").count()

@@ -130,7 +130,7 @@ def test_whole_matrix_equals_pandas(spark, rough_dir, tmp_path):
     assert dict(verdicts.select("column_name", "correlated_with").collect()) == dropped
 
     matrix = features.build_feature_matrix(spark, rough_dir, output=str(tmp_path)).toArrow().sort_by("TransactionID")
-    names = FeatureModel.load(spark, str(tmp_path)).names
+    names = FeatureModel.load(str(tmp_path)).names
     assert names == [row.feature for row in sorted(features.select_features(spark, rough_dir).collect())]
     assert names[:2] == ["TransactionAmt", "TransactionDT"] and not {*dropped, "C3", "DeviceInfo"} & set(names)
     measures = sorted(f"V{i}" for i in range(1, 340) if f"V{i}" not in dropped)
@@ -142,7 +142,7 @@ def test_whole_matrix_equals_pandas(spark, rough_dir, tmp_path):
 
 def test_saved_state_and_joined_input_give_the_same_features(spark, folds, model, tmp_path):
     model.save(str(tmp_path))
-    loaded = FeatureModel.load(spark, str(tmp_path))
+    loaded = FeatureModel.load(str(tmp_path))
     assert_same_rows(loaded.transform(folds.joined()), model.matrix(folds, ["TransactionID", "fold", "isFraud"]))
 
 

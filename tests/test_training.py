@@ -168,18 +168,37 @@ def test_early_stopped_fit_records_its_history(spark, narrow_dir, tmp_path):
     assert [row.is_best for row in rounds.orderBy(-rounds.val_auc, "round_no").collect()] == [True, False, False]
 
 
+def test_the_issued_model_stops_by_its_patience_and_comes_with_its_card(spark, narrow_dir, folds, tmp_path):
+    overfitting = {"trees": 1000, "learning_rate": 1.0, "min_leaf_rows": 2}
+    settings = SMALL.changed(model=overfitting, stopping={"patience": 2})
+    rows = training.train_full_model(spark, narrow_dir, settings, str(tmp_path)).toPandas()
+    first = rows.iloc[0]
+    assert sorted(rows.TransactionID) == sorted(folds["validation"].TransactionID)
+    assert first.last_round == first.best_round + 2 and first.last_auc <= first.best_auc
+    measured = [brute_force.roc_auc(rows.isFraud, scores.round(12)) for scores in (rows.score, rows.last_score)]
+    assert measured == pytest.approx([first.best_auc, first.last_auc], abs=1e-6)
+    assert Project(spark, str(tmp_path)).tracker.history().where("metric = 'val/auc'").count() == first.last_round
+
+    (folder,) = tmp_path.glob("models/*")
+    card, page = json.loads((folder / "model_card.json").read_text()), (folder / "model_card.md").read_text()
+    assert (card["sizes"]["n_train"], card["sizes"]["trees"]) == (len(folds["train"]), first.best_round)
+    assert card["thresholds"]["best_threshold"] == RiskModel.load(str(folder)).getThreshold()
+    assert len(card["top_features"]) == 10 and {"C1", "V2"} <= card["top_features"].keys()
+    assert f"| roc_auc | {card['metrics']['roc_auc']:.4g} |" in page and "| C1 |" in page
+
+
 def test_a_saved_model_scores_odd_rows_without_their_ids(spark, narrow_dir, artifact):
     decisions = training.score_with_saved_model(spark, narrow_dir, SMALL, artifact[0]).toPandas()
     assert len(decisions) == 120 and decisions.probability.between(0, 1).all() and decisions.probability.nunique() > 1
     assert (decisions.is_fraud == (decisions.probability >= decisions.threshold)).all()
 
     anonymous = new_payments(spark, narrow_dir).joined().drop("TransactionID")
-    rescored = RiskModel.load(spark, artifact[1]).transform(anonymous)
+    rescored = RiskModel.load(artifact[1]).transform(anonymous)
     assert_same_rows(rescored, decisions.drop(columns="TransactionID").itertuples(index=False))
 
 
 def test_a_saved_models_explanations_are_its_shapley_values(spark, narrow_dir, artifact):
-    model = RiskModel.load(spark, artifact[1])
+    model = RiskModel.load(artifact[1])
     explained = training.explain_saved_model(spark, narrow_dir, SMALL, artifact[0]).collect()
     inputs = dict(model.feature_model.matrix(new_payments(spark, narrow_dir), ["TransactionID"]).collect())
     trees = [[{"feature": None, "category": None} | node for node in tree] for tree in model.ensemble.to_stored()]
@@ -205,7 +224,7 @@ def test_streamed_decisions_equal_batch_decisions(spark, narrow_dir, artifact, t
         job = DecisionStream(spark, artifact[1], str(tmp_path))
         job.start(payment_stream(f"{narrow_dir}/test_transaction.parquet", identity, 1)).awaitTermination()
     assert job.decisions.batch_ids() == [0, 1, 2] and job.audit.read().count() == 123
-    assert {row.served_model for row in job.audit.read().collect()} == {RiskModel.load(spark, artifact[1]).version}
+    assert {row.served_model for row in job.audit.read().collect()} == {RiskModel.load(artifact[1]).version}
     assert_same_rows(job.decisions.read().drop("served_model"), expected)
 
 
@@ -230,7 +249,7 @@ def test_training_registers_a_model_that_reproduces_its_report(spark, narrow_dir
     assert (version.aliases, version.threshold) == ([outcome.outcome], outcome.best_threshold)
     assert read_report_table(spark, project.reports, "feature_importance").count() == outcome.n_features
 
-    model = RiskModel.load(spark, project.model_folder(version.run_id))
+    model = RiskModel.load(project.model_folder(version.run_id))
     report = evaluate_artifact(labelled_payments(spark, narrow_dir), model, "again", project.reports, SMALL).first()
     assert (report.roc_auc, report.best_threshold) == pytest.approx((outcome.roc_auc, outcome.best_threshold))
     assert report.ap_ci_lower < report.average_precision < report.ap_ci_upper
@@ -314,7 +333,7 @@ def test_ablation_fits_stop_early_and_log_their_real_best_round(spark, narrow_di
 
 
 def test_tuning_falls_back_to_the_base_settings(spark, narrow_dir, tmp_path, monkeypatch):
-    monkeypatch.setattr(tuning, "fit_and_validate", lambda *_: 1 / 0)
+    monkeypatch.setattr(tuning, "validate", lambda *_: 1 / 0)
     assert training.tune_hyperparameters(spark, narrow_dir, SMALL, str(tmp_path)).isEmpty()
     assert ModelSettings(**json.loads((tmp_path / "best_settings.json").read_text())["settings"]) == SMALL.model
     assert Project(spark, str(tmp_path)).served_model("leafwise")
