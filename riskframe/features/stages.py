@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import json
 import time
+from collections.abc import Callable
 from dataclasses import asdict, fields
 from typing import Any, NoReturn
 
@@ -22,8 +23,12 @@ from riskframe.sources.storage import exists, read_document, write_text
 METADATA = "metadata/part-00000"
 
 
-def declare(name: str, meaning: str, converter: Any = None) -> Param:
-    """A class's parameter, of which each instance gets its own copy."""
+def _as_saved(value: Any) -> Any:
+    return json.loads(json.dumps(value))
+
+
+def declare(name: str, meaning: str, converter: Callable[[Any], Any] = _as_saved) -> Param:
+    """A class's parameter, of which each instance gets its own copy. By default it holds any JSON value."""
     return Param(Params._dummy(), name, meaning, converter)
 
 

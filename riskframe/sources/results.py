@@ -71,7 +71,9 @@ def _write_revision(df: DataFrame, path: str, file_format: str, partition_by: st
     folder = numbered_folder(df.sparkSession, f"{path}/{REVISIONS}", "revision=")
     description = {"format": file_format, "schema": df.schema.toNullable().jsonValue(), "partition_by": partition_by}
     write_document(df.sparkSession, f"{folder}/{DESCRIPTION}", description)
-    df.write.save(folder, file_format, "append", partition_by, **WRITE_OPTIONS[file_format])
+    # A null that is alone on its line needs the marker, because readers skip blank lines.
+    options = READ_OPTIONS if len(df.columns) - bool(partition_by) == 1 else WRITE_OPTIONS
+    df.write.save(folder, file_format, "append", partition_by, **options[file_format])
     logger.info("wrote %s", folder)
     return folder
 

@@ -45,6 +45,11 @@ def test_values_survive_in_every_format(spark, tmp_path):
     assert_same_rows(release.read("csv"), AWKWARD, tolerance=0)
 
 
+def test_a_null_in_a_csv_of_one_column_is_still_a_row(spark, tmp_path):
+    release = publish(spark, str(tmp_path), {"ids": Export(local_frame(spark, zip([1, None]), "id int"), "csv")})
+    assert sorted(row["id"] for row in csv_rows(release.location("ids"))) == ["", "1"]
+
+
 def test_a_release_supersedes_the_last_but_a_stopped_one_does_not(spark, tmp_path):
     first = publish(spark, str(tmp_path), {"numbers": Export(spark.range(3))})
     first.register("released")

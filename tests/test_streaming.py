@@ -1,7 +1,6 @@
 import json
 from datetime import UTC, datetime
 from functools import partial
-from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -12,7 +11,7 @@ from riskframe.plans.calls import CALLS_SCHEMA
 from riskframe.queries import ingest_sql, scoring
 from riskframe.sources.deliveries import LINES_SCHEMA
 from riskframe.sources.keyed import KeyedStore
-from riskframe.sources.storage import local_frame, shared_root
+from riskframe.sources.storage import local_frame
 from riskframe.sources.tables import new_payments, read_registry
 from riskframe.streaming.ingest import PaymentIngest
 from riskframe.streaming.io import BatchTable, read_stream
@@ -102,14 +101,14 @@ def test_batches_read_only_the_store_and_leave_nothing_behind(spark, tiny_dir, t
     monkeypatch.setattr(BatchTable, "append", lambda *given: plans.append(physical_plan(given[1])) or append(*given))
 
     def leftovers() -> tuple:
-        files = {*Path(shared_root(spark).removeprefix("file:")).rglob("*"), *(tmp_path / "payments").rglob("*")}
-        return files, spark._jsparkSession.sharedState().cacheManager().isEmpty()
+        return set((tmp_path / "payments").rglob("*")), spark._jsparkSession.sharedState().cacheManager().isEmpty()
 
     versions, trees = read_registry(spark, tiny_dir)
     payments = KeyedStore(spark, f"{tmp_path}/payments")
     payments.add(new_payments(spark, tiny_dir).joined())
     service = ScoringService(payments, versions, partial(RawTreeModels.load, trees=trees), f"{tmp_path}/out")
     before = leftovers()
+    monkeypatch.setattr(type(versions), "checkpoint", lambda _: pytest.fail("a batch wrote a checkpoint"))
     service.start(read_stream(spark, f"{tmp_path}/inbox", CALLS_SCHEMA, files_per_batch=1)).awaitTermination()
 
     assert service.answers.batch_ids() == [0, 1, 2] and leftovers() == before and len(payments.schema) == 433
