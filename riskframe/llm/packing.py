@@ -1,8 +1,8 @@
 """Packing items into sequences of a fixed capacity by hierarchical residual best-fit.
 
 Items are dealt into groups of bounded size, and each group is packed by best-fit decreasing. Nearly full bins are
-final. The underfull ones move up a tree, where those of several groups are packed again as items, until one
-group is left. Only item numbers and sizes go through those rounds.
+final. The underfull ones move up a tree, where those of several groups are packed again as items, until no two of
+them fit together. Only item numbers and sizes go through those rounds.
 """
 
 from __future__ import annotations
@@ -26,33 +26,33 @@ def pack_best_fit(
     length_column: str = "length",
     min_fill: float = 0.98,
     group_items: int = 32_768,
-    fan_in: int = 8,
 ) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to every item, so that each sequence is gapless and fits ``capacity``.
 
-    A bin below ``min_fill`` is underfull. A group of about ``group_items`` passes up its emptiest such bins, at most
-    one ``fan_in``-th of that number, so no group outgrows a task; its other bins become sequences as they are.
+    A bin below ``min_fill`` is underfull, and moves up unless not even the smallest such bin would fit beside it.
+    Each level has as many groups of about ``group_items`` as its items need, so no group outgrows a task.
 
     Every row is an item of its own, so repeated rows each get a place; equal lengths go by input order. An item
     whose length is null, below 1 or above ``capacity`` comes back with a null place. All input columns are kept,
     except that ``sequence_id`` and ``offset`` are replaced. An empty table gives an empty result.
     """
-    if capacity < 1 or fan_in < 2 or group_items < fan_in:
-        raise ValueError("capacity must be positive, fan_in at least 2, and group_items at least fan_in")
+    if capacity < 1 or group_items < 2:
+        raise ValueError("capacity must be positive, and group_items at least 2")
     size = F.col(ident(length_column)).cast("bigint").alias("size")
     rows = checkpoint(items.select(F.struct("*").alias("row"), size, F.monotonically_increasing_id().alias("item")))
     loose = rows.where(F.col("size").between(1, capacity - 1))
-    n_groups = max(math.ceil(loose.count() / group_items), 1)
-    loose = loose.select("item", "size", F.pmod(F.xxhash64("item"), F.lit(n_groups)).alias("group"))
-
-    rounds = []
-    pack = _group_packer(capacity, min_fill * capacity, passed_up=group_items // fan_in)
-    while n_groups:
-        packed = loose.groupBy("group").applyInArrow(pack, "group long, item long, bin long, place long, residual long")
-        rounds.append(checkpoint(packed))
-        residuals = rounds[-1].where("residual > 0")
-        loose = residuals.selectExpr("bin AS item", "residual AS size", f"`group` DIV {fan_in} AS `group`")
-        n_groups = math.ceil(n_groups / fan_in) if n_groups > 1 else 0
+    n_loose, rounds = loose.count(), []
+    pack = _group_packer(capacity, min_fill * capacity)
+    while n_loose > 1 or not rounds:
+        n_groups = max(math.ceil(n_loose / group_items), 1)
+        group = F.pmod(F.xxhash64("item", F.lit(len(rounds))), F.lit(n_groups)).alias("group")
+        groups = loose.select("item", "size", group).groupBy("group")
+        rounds.append(checkpoint(groups.applyInArrow(pack, "item long, bin long, place long, residual long")))
+        if n_groups == 1:
+            break
+        loose = rounds[-1].where("residual > 0").selectExpr("bin AS item", "residual AS size")
+        loose = loose.where(F.col("size") + F.lit(loose.agg(F.min("size")).first()[0]) <= capacity)
+        n_loose = loose.count()
 
     places = rounds.pop().select("item", "bin", "place")
     for lower in reversed(rounds):
@@ -99,19 +99,16 @@ def best_fit(sizes: list[int], capacity: int) -> tuple[list[int], list[int]]:
     return bins, offsets
 
 
-def _group_packer(capacity: int, full_from: float, passed_up: int) -> Callable[[pa.Table], pa.Table]:
-    """Packs one group. ``residual`` is the size of a bin that moves up, on the row of its first item, else 0."""
+def _group_packer(capacity: int, full_from: float) -> Callable[[pa.Table], pa.Table]:
+    """Packs one group. ``residual`` is the size of an underfull bin, on the row of its first item, else 0."""
 
     def pack(group: pa.Table) -> pa.Table:
         group = group.sort_by([("size", "descending"), ("item", "ascending")])
         sizes = group["size"].to_numpy()
         bins, offsets = best_fit(sizes.tolist(), capacity)
         fills = np.bincount(bins, sizes, len(sizes)).astype(np.int64)
-        underfull = np.flatnonzero((fills > 0) & (fills < full_from))
-        moving = underfull[np.argsort(fills[underfull], kind="stable")[:passed_up]]
-        residuals = np.zeros_like(fills)
-        residuals[moving] = fills[moving]
-        columns = [group["group"], group["item"], group["item"].take(bins), offsets, residuals]
-        return pa.table(columns, ["group", "item", "bin", "place", "residual"])
+        residuals = np.where(fills < full_from, fills, 0)
+        columns = [group["item"], group["item"].take(bins), offsets, residuals]
+        return pa.table(columns, ["item", "bin", "place", "residual"])
 
     return pack

@@ -85,17 +85,24 @@ def test_best_fit_takes_the_tightest_bin_and_not_the_first():
 
 def test_underfull_bins_merge_up_the_tree(spark):
     items = local_frame(spark, [(3,)] * 90, "length int")
-    packed = pack_best_fit(items, capacity=1000, group_items=10, fan_in=3).toPandas()
+    packed = pack_best_fit(items, capacity=1000, group_items=10).toPandas()
     assert len(packed) == 90 and count_valid_sequences(packed, 1000) == 1
 
 
 def test_bins_that_cannot_move_up_still_become_sequences(spark):
     lengths = [60] * 300 + np.random.default_rng(0).integers(1, 101, 200).tolist()
-    packed = pack_best_fit(local_frame(spark, zip(lengths), "length int"), 100, group_items=64, fan_in=4).toPandas()
+    packed = pack_best_fit(local_frame(spark, zip(lengths), "length int"), 100, group_items=64).toPandas()
     assert sorted(packed.length) == sorted(lengths)
     assert count_valid_sequences(packed, 100) <= 1.02 * len(set(best_fit(sorted(lengths, reverse=True), 100)[0]))
 
 
+@pytest.mark.parametrize("group_items", [40, 1000])
+def test_no_two_underfull_sequences_fit_together_at_any_group_size(spark, group_items):
+    lengths = [60] * 400 + [45] * 9 + [30] * 3
+    packed = pack_best_fit(local_frame(spark, zip(lengths), "length int"), 100, group_items=group_items).toPandas()
+    assert count_valid_sequences(packed, 100) == 405
+
+
 def test_items_that_fit_nowhere_get_no_place_and_other_columns_survive(spark):
     items = local_frame(spark, [(length, "old") for length in (None, 0, -1, 11, 10, 4)], "length int, offset string")
     items = with_clashing_columns(items)
