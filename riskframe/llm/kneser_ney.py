@@ -29,6 +29,7 @@ from riskframe.sources.storage import checkpoint
 
 CLASSES = (0, 1)
 DISCOUNT = 0.75
+MIN_COUNT = 2
 # An expression is distinctive if it has this log-likelihood ratio for being over MIN_RATE_RATIO times as common.
 MIN_EVIDENCE = 4.0
 MIN_RATE_RATIO = 2.0
@@ -90,8 +91,8 @@ def _bigram_keys(context: np.ndarray, word: np.ndarray) -> np.ndarray:
 def fit_class_models(examples: DataFrame, folds: int, max_entries: int) -> list[ClassModels]:
     """Fit on rows of ``text``, ``label`` and ``fold``: entry ``f`` leaves fold ``f`` out, and the last uses all rows.
 
-    Spark does the counting. Only expressions with at least one ``max_entries``-th of their level's counts are
-    collected, which bounds a model at that many words and bigrams; the others stay in the backoff mass.
+    Spark does the counting. Expressions below ``MIN_COUNT`` stay in the backoff mass. The others are counted before
+    they are collected, and a model with more than ``max_entries`` words or bigrams is a ``MemoryError``.
     """
     cells = [F.count_if((F.col("label") == c) & (F.col("fold") != fold)) for fold in range(folds + 1) for c in CLASSES]
     occurrences = map_texts(examples, _document_bigrams, "label int, fold int, context long, word long")
@@ -108,12 +109,17 @@ def fit_class_models(examples: DataFrame, folds: int, max_entries: int) -> list[
     totals = checkpoint(bigrams.groupBy("model").agg(*occurrences_as("tokens"), *types_as("types")))
 
     def frequent(counts: DataFrame, total: str) -> DataFrame:
-        counts = counts.join(F.broadcast(totals), "model")
-        counts = counts.where(f"n0 + n1 >= greatest(2, ({total}0 + {total}1) / {max_entries})")
+        counts = counts.where(f"n0 + n1 >= {MIN_COUNT}").join(F.broadcast(totals), "model")
         return counts.withColumn("distinctive", _is_distinctive(total)).drop(*totals.columns[1:])
 
-    words = frequent(bigrams.groupBy("model", "word").agg(*types_as("n")), "types")
-    owned = checkpoint(frequent(bigrams, "tokens").where("distinctive"))
+    def bounded(entries: DataFrame) -> DataFrame:
+        entries = checkpoint(entries)
+        if any(n_entries > max_entries for _, n_entries in entries.groupBy("model").count().collect()):
+            raise MemoryError(f"a language model has over {max_entries} entries; allow more or learn from fewer texts")
+        return entries
+
+    words = bounded(frequent(bigrams.groupBy("model", "word").agg(*types_as("n")), "types"))
+    owned = bounded(frequent(bigrams, "tokens").where("distinctive"))
     contexts = bigrams.join(F.broadcast(owned.select("model", "context")), ["model", "context"], "left_semi")
     owned = owned.join(contexts.groupBy("model", "context").agg(*occurrences_as("after")), ["model", "context"])
 

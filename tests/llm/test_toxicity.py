@@ -1,5 +1,9 @@
 """Apart from the shared tables, the texts and their "toxic" words are made up for the tests."""
 
+import math
+from collections import Counter
+from itertools import product
+
 import numpy as np
 import pandas as pd
 import pyarrow as pa
@@ -95,6 +99,49 @@ def test_probabilities_equal_a_hand_computation(spark):
     assert models.probabilities(you, grolk).ravel() == pytest.approx([backed_off, 11.25 / 12 + backed_off])
 
 
+def plain_kneser_ney(rows: list[tuple]):
+    """The probability of a word after another in a class, from dictionaries of words as the definition has it."""
+    bigrams = [Counter(), Counter()]
+    for text, label, _ in rows:
+        bigrams[label].update(set(zip(["", *text.split()], text.split())))
+    followed = [Counter(word for _, word in own) for own in bigrams]
+    known = {word for word, count in (followed[0] + followed[1]).items() if count >= 2}
+
+    def owned(counts: list[Counter], expression, label: int) -> float:
+        for own, other in (counts, counts[::-1]):
+            seen, rate = (own[expression], other[expression]), 2 * own.total() / (2 * own.total() + other.total())
+            evidence = sum(n * math.log(n / sum(seen) / share) for n, share in zip(seen, (rate, 1 - rate)) if n)
+            if seen[0] > rate * sum(seen) and evidence >= 4:
+                return max(counts[label][expression] - 0.75, 0)
+        return 0
+
+    def backoff(word: str, label: int) -> float:
+        counts = followed[0] + followed[1]
+        pool = {own: counts[own] - owned(followed, own, 0) - owned(followed, own, 1) for own in known}
+        unknown = counts.total() - sum(counts[own] for own in known) + 1
+        kept = {own: owned(followed, own, label) / followed[label].total() for own in known}
+        return kept.get(word, 0) + (1 - sum(kept.values())) * pool.get(word, unknown) / (sum(pool.values()) + unknown)
+
+    def probability(context: str, word: str, label: int) -> float:
+        after = max(sum(n for (first, _), n in bigrams[label].items() if first == context), 1)
+        kept = {own: owned(bigrams, (context, own), label) / after for own in known if context in known}
+        return kept.get(word, 0) + (1 - sum(kept.values())) * backoff(word, label)
+
+    return probability
+
+
+def test_probabilities_equal_a_plain_implementation_and_a_size_limit_only_raises(spark):
+    rows = [(f"{prose(n, 12)} {['off sod', 'grolk sod off'][n % 2]} {prose(-n, 3)}", n % 2, 0) for n in range(80)]
+    examples, plain = local_frame(spark, rows, "text string, label int, fold int"), plain_kneser_ney(rows)
+    models, words = fit_class_models(examples, 1, max_entries=250)[-1], ["grolk", "sod", "off", "w1", "w30", "unseen"]
+    position = dict(zip(words, pd.Index(models.vocabulary).get_indexer(words_of(pa.array(words)).hashes.view("i8"))))
+    for pair in product(words, words):
+        found = models.probabilities(*(np.array([position[word]]) for word in pair)).ravel()
+        assert found == pytest.approx([plain(*pair, label) for label in (0, 1)])
+    with pytest.raises(MemoryError):
+        fit_class_models(examples, 1, max_entries=10)
+
+
 def test_odd_rows_get_scores_that_follow_the_text_alone(spark, model):
     scored = score_toxicity(documents(spark, odd_documents()), model).toPandas()
     assert len(scored) == len(odd_documents()) and scored.score.between(0, 0.5).all()
