@@ -10,12 +10,6 @@ from pyspark.sql import DataFrame, SparkSession
 from riskframe.llm import queries
 from riskframe.llm.warc import read_warc
 from riskframe.session import build_session
-from riskframe.sources.tables import read_table
-
-
-def _url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Allow or block each page's URL, learning from the table url_labels (url, blocked)."""
-    return queries.url_verdicts(spark, data_dir, read_table(spark, data_dir, "url_labels"))
 
 
 def _sequences(spark: SparkSession, documents_path: str) -> DataFrame:
@@ -26,7 +20,7 @@ def _sequences(spark: SparkSession, documents_path: str) -> DataFrame:
 JOBS = {
     "quality": queries.quality_sample,
     "toxicity": queries.toxicity_scores,
-    "urls": _url_verdicts,
+    "urls": queries.url_verdicts,
     "exact-dedup": queries.exact_duplicate_documents,
     "simhash-dedup": queries.near_duplicate_documents,
     "embedding-dedup": queries.near_duplicate_embeddings,

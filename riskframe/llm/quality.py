@@ -5,64 +5,90 @@ Two bag-of-n-grams models are fitted over hashed tokens and token pairs: one on
 to be good, one on the whole raw corpus. A document's importance weight is the ratio of its likelihoods, scaled to
 one length for all documents: unscaled, a long text just below par would weigh less than short junk. Adding Gumbel
 noise to the scaled log weights and keeping the top k draws k documents by weight, without replacement.
+
+Copies would distort both steps. They would make their own wording look common in the raw corpus, and they would
+use up the sample. So a census first picks one *original* of every group of exact or near copies. Only originals
+are counted in the models and towards k, while every row is weighed and judged.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, LongType, StructType
 
+from riskframe.functions.arrays import to_lists
 from riskframe.functions.sqltext import ident
 from riskframe.llm.batches import hash_tokens, scramble, text_slices
 from riskframe.llm.frames import BROADCAST_VERDICTS, bounded_sample, map_texts, pick, seeded_hash
-from riskframe.operators.joins import first_per_group
+from riskframe.operators.joins import one_per_key, side_by_side
 from riskframe.operators.order_statistics import order_statistic
 from riskframe.sources.storage import checkpoint
 
 # Every document is weighed as if it had this many n-grams, about 500 words.
 REFERENCE_NGRAMS = 1_000
+SHINGLE_WORDS, MIN_HASHES = 5, 8
 
 
-def fit_log_ratios(
+def text_census(
     docs: DataFrame,
     target_ids: DataFrame,
-    buckets: int = 1 << 16,
-    smoothing: float = 20.0,
     max_target_documents: int = 500_000,
     seed: int = 0,
     id_column: str = "doc_id",
     text_column: str = "text",
+) -> DataFrame:
+    """One row per distinct text: its 64-bit ``key``, an ``id``, ``n_rows``, ``is_target`` and ``is_original``.
+
+    A text is a target if any copy has its id in ``target_ids``, or in a seeded sample of ``max_target_documents`` of
+    them, which bounds the broadcast; null ids match nothing. Each of a text's ``MIN_HASHES`` belongs to the first
+    text that has it, targets first, and a text is original if it owns most of its own. A group of near copies
+    therefore has about one original, which is a target if any member is.
+    """
+    targets = bounded_sample(pick(target_ids, id=id_column), target_ids.count(), "id", max_target_documents, seed)
+    rows = pick(docs, id=id_column, text=text_column).withColumn("key", F.xxhash64("text"))
+    sketched = map_texts(rows, _sketch, rows.drop("text").schema.add("sketch", ArrayType(LongType())))
+    marked = sketched.join(F.broadcast(targets.distinct().withColumn("is_other", F.lit(False))), "id", "left")
+    first = F.min(F.struct(F.isnull("is_other").alias("is_other"), "id", "sketch")).alias("first")
+    texts = marked.groupBy("key").agg(F.count("*").alias("n_rows"), first)
+    texts = checkpoint(texts.select("key", "n_rows", "first.*"))
+
+    hashes = texts.select("is_other", "key", F.explode("sketch").alias("hash"))
+    owners = hashes.groupBy("hash").agg(F.expr("coalesce(min(key) FILTER (WHERE NOT is_other), min(key)) AS key"))
+    census = side_by_side([texts.drop("sketch"), owners.groupBy("key").count()], ["key"])
+    is_original = f"coalesce(count, 0) > {MIN_HASHES // 2} AS is_original"
+    return checkpoint(census.selectExpr("key", "id", "n_rows", "NOT is_other AS is_target", is_original))
+
+
+def fit_log_ratios(
+    docs: DataFrame, census: DataFrame, buckets: int = 1 << 16, smoothing: float = 20.0, text_column: str = "text"
 ) -> np.ndarray:
     """Per hash bucket, the log of the target model's probability over the raw model's.
 
-    The raw model counts every distinct text of ``docs`` once, so that copies do not lower their own weight; texts
-    that differ in any byte are distinct. The target model counts, also once, those of which any copy has its id in
-    ``target_ids``, or in a seeded sample of ``max_target_documents`` of them, which bounds the broadcast; null ids
-    match nothing. Both get ``smoothing`` pseudo-counts per bucket at the target's size, so an n-gram too rare to
-    be expected in the target is neutral. Without any target text, every ratio is 1.
+    The raw model counts every original of the ``text_census`` of ``docs`` once, and the target model those that are
+    targets. Both get ``smoothing`` pseudo-counts per bucket at the target's size, so an n-gram too rare to be
+    expected in the target is neutral. Without any target text, every ratio is 1.
     """
     if buckets < 1 or smoothing <= 0:
         raise ValueError("buckets and smoothing must be positive")
-    targets = bounded_sample(pick(target_ids, id=id_column), target_ids.count(), "id", max_target_documents, seed)
-    targets = targets.distinct().withColumn("is_target", F.lit(True))
-    rows = pick(docs, id=id_column, text=text_column).join(F.broadcast(targets), "id", "left")
+    rows = _originals(pick(docs, text=text_column), census)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(2 * buckets, np.int64)
         for batch in text_slices(batches):
             bucket, text = _hashed_ngrams(batch["text"], buckets)
-            is_target = batch["is_target"].is_valid().to_numpy(zero_copy_only=False)
+            is_target = batch["is_target"].to_numpy(zero_copy_only=False)
             counts += np.bincount(2 * bucket + is_target[text], minlength=len(counts))
         other, target = counts[::2], counts[1::2]
         used = np.flatnonzero(other + target)
         yield pa.record_batch({"bucket": used, "raw": (other + target)[used], "target": target[used]})
 
-    partial_counts = map_texts(_distinct_texts(rows), count, "bucket long, raw long, target long")
+    partial_counts = map_texts(rows, count, "bucket long, raw long, target long")
     totals = partial_counts.groupBy("bucket").agg(F.sum("raw"), F.sum("target")).toArrow()
     raw, target = np.zeros((2, buckets))
     used = totals["bucket"].to_numpy()
@@ -74,18 +100,18 @@ def fit_log_ratios(
 def importance_resample(
     docs: DataFrame,
     log_ratios: np.ndarray,
-    sample_size: int | None = None,
-    min_ratio: float = 0.8,
+    size: int | float,
+    census: DataFrame | None = None,
     seed: int = 0,
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> DataFrame:
-    """Draw ``sample_size`` documents by importance weight, with Gumbel top-k.
+    """Draw documents by importance weight, with Gumbel top-k. ``size`` is k, or, as a float, k's share of them.
 
     Returns one row per input row: the id, ``n_grams``, ``log_weight``, ``gumbel_key`` and ``kept``. The log weight
-    is that of the whole text; the key is its mean per n-gram times ``REFERENCE_NGRAMS``, plus noise. By default the
-    sample is as large as the part of the corpus that looks like the target: the number of documents whose
-    likelihood ratio per n-gram is at least ``min_ratio``. The k-th key is found by counting, not by sorting.
+    is that of the whole text; the key is its mean per n-gram times ``REFERENCE_NGRAMS``, plus noise. With a
+    ``census``, k is drawn from the originals, and any other row is kept if its key reaches the k-th. That key is
+    found by counting, not by sorting.
 
     Null and blank texts have no n-grams and no key, and are never kept. Long texts are weighed whole. The noise is a
     hash of the id, null included, so repeated rows share their fate: rows that tie with the k-th key are all
@@ -96,25 +122,30 @@ def importance_resample(
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
             n_grams, log_weights = _weigh(batch["text"], shared_ratios.value)
-            yield pa.record_batch({"id": batch["id"], "n_grams": n_grams, "log_weight": log_weights})
+            yield pa.record_batch([batch["id"], batch["key"], n_grams, log_weights], schema.names)
 
-    rows = pick(docs, id=id_column, text=text_column)
-    rows = map_texts(rows, weigh, StructType([rows.schema["id"]]).add("n_grams", "long").add("log_weight", "double"))
-    mean_log_ratio = F.try_divide("log_weight", "n_grams")
-    rows = checkpoint(rows.withColumn("gumbel_key", _gumbel_key(mean_log_ratio, "id", seed)))
+    rows = pick(docs, id=id_column, text=text_column).withColumn("key", F.xxhash64("text"))
+    schema = StructType([*rows.drop("text").schema]).add("n_grams", "long").add("log_weight", "double")
+    gumbel_key = _gumbel_key(F.try_divide("log_weight", "n_grams"), "id", seed)
+    entrants = rows = checkpoint(map_texts(rows, weigh, schema).withColumn("gumbel_key", gumbel_key))
+    if census is not None:
+        entry = F.xxhash64("key", "id").alias("entry")
+        distinct = rows.groupBy(entry).agg(F.max("gumbel_key").alias("gumbel_key"))
+        entrants = checkpoint(distinct.join(census.where("is_original").select(entry).hint("merge"), "entry"))
 
-    if sample_size is None:
-        sample_size = rows.where(F.exp(mean_log_ratio) >= min_ratio).count()
-    last = order_statistic(rows, "gumbel_key", lambda n_keys: max(n_keys - sample_size, 0) + 1)
+    def place_from_below(n_keys: int) -> int:
+        return max(n_keys - (math.ceil(round(size * n_keys, 6)) if isinstance(size, float) else size), 0) + 1
+
+    last = order_statistic(entrants, "gumbel_key", place_from_below)
     kept = F.coalesce(F.col("gumbel_key") >= last.value, F.lit(False)) if last else F.lit(False)
-    return rows.withColumn("kept", kept).withColumnRenamed("id", id_column)
+    return rows.drop("key").withColumn("kept", kept).withColumnRenamed("id", id_column)
 
 
 def resampled_rows(
     docs: DataFrame,
     log_ratios: np.ndarray,
-    sample_size: int | None = None,
-    min_ratio: float = 0.8,
+    size: int | float,
+    census: DataFrame | None = None,
     seed: int = 0,
     id_column: str = "doc_id",
     text_column: str = "text",
@@ -124,7 +155,7 @@ def resampled_rows(
     A key follows from its own row. Once the lowest kept one is known, the sample is therefore a filter on a second
     scan, and no text is shuffled or stored, however large the corpus.
     """
-    judged = importance_resample(docs, log_ratios, sample_size, min_ratio, seed, id_column, text_column)
+    judged = importance_resample(docs, log_ratios, size, census, seed, id_column, text_column)
     lowest_key = judged.where("kept").agg(F.min("gumbel_key")).first()[0]
     shared_ratios = docs.sparkSession.sparkContext.broadcast(log_ratios)
 
@@ -138,19 +169,37 @@ def resampled_rows(
     return docs.where(_gumbel_key(mean_log_ratio(ident(text_column)), ident(id_column), seed) >= F.lit(lowest_key))
 
 
-def _distinct_texts(rows: DataFrame) -> DataFrame:
-    """Each ``text`` once, told apart by a 64-bit hash, with ``is_target`` set if it is for any copy.
+def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replace each text by the MinHashes of its shingles. One that is too short for a shingle has those of its key."""
+    orders = scramble(np.arange(1, MIN_HASHES + 1, dtype=np.uint64)) | np.uint64(1)
+    for batch in text_slices(batches):
+        words = hash_tokens(batch["text"], with_marks=False)
+        shingles = words.hashes
+        for later in range(1, SHINGLE_WORDS):
+            shingles = scramble(shingles[:-1]) + words.hashes[later:]
+        is_whole = words.text[: len(shingles)] == words.text[SHINGLE_WORDS - 1 :]
+        shingles, text = shingles[is_whole], words.text[: len(shingles)][is_whole]
+        starts = np.flatnonzero(np.diff(text, prepend=-1))
+        sketches = batch["key"].to_numpy().view(np.uint64)[:, None] * orders
+        sketches[text[starts]] = np.column_stack([np.minimum.reduceat(shingles * order, starts) for order in orders])
+        yield batch.drop_columns("text").append_column("sketch", to_lists(sketches.view(np.int64)))
+
+
+def _originals(rows: DataFrame, census: DataFrame) -> DataFrame:
+    """The ``text`` and ``is_target`` of each original, once.
 
-    If at most ``BROADCAST_VERDICTS`` texts repeat, their hashes are broadcast and the lone texts stay where they are.
-    Beyond that, those are shuffled too. The result is the same, and a task sends at most one copy of a text.
+    If at most ``BROADCAST_VERDICTS`` texts repeat or are near copies, the others stay where they are. Beyond that,
+    those are shuffled too. The result is the same, and a task sends at most one copy of a text.
     """
-    rows = rows.select(F.xxhash64("text").alias("key"), "text", "is_target")
-    repeated = checkpoint(rows.groupBy("key").count().where("count > 1").select("key"))
-    targets_first = [F.desc_nulls_last("is_target")]
-    if repeated.count() > BROADCAST_VERDICTS:
-        return first_per_group(rows, ["key"], targets_first).drop("key")
-    lone, copies = (rows.join(F.broadcast(repeated), "key", how) for how in ("left_anti", "left_semi"))
-    return lone.union(first_per_group(copies, ["key"], targets_first)).drop("key")
+    rows, is_lone = rows.withColumn("key", F.xxhash64("text")), F.expr("n_rows = 1 AND is_original")
+    if census.where(~is_lone).count() > BROADCAST_VERDICTS:
+        originals = one_per_key(rows, "key").join(census.where("is_original"), "key")
+    else:
+        noted = census.where(~is_lone | F.col("is_target"))
+        noted = noted.select("key", "is_target", "is_original", is_lone.alias("is_lone"))
+        rows = rows.join(F.broadcast(noted), "key", "left").fillna({"is_target": False, "is_lone": True})
+        originals = rows.where("is_lone").union(one_per_key(rows.where("is_original AND NOT is_lone"), "key"))
+    return originals.select("text", "is_target")
 
 
 def _gumbel_key(mean_log_ratio: Column, id_column: str, seed: int) -> Column:

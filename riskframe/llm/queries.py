@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from itertools import cycle
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,16 +20,16 @@ from riskframe.llm.filter_audit import REPEATED_TEXT, audit_orders, failure_mask
 from riskframe.llm.frames import or_empty
 from riskframe.llm.mixing import mix_sources
 from riskframe.llm.packing import assemble_sequences, pack_best_fit
-from riskframe.llm.quality import fit_log_ratios, importance_resample
+from riskframe.llm.quality import fit_log_ratios, importance_resample, text_census
 from riskframe.llm.sharding import shuffle_into_shards
 from riskframe.llm.simhash import simhash_components
 from riskframe.llm.tokens import token_pieces, tokenizer_path
 from riskframe.llm.toxicity import fit_toxicity, score_toxicity
-from riskframe.llm.url_filter import ALLOW, BLOCK, Rule, filter_urls, fit_url_model
+from riskframe.llm.url_filter import ALLOW, BLOCK, Rule, filter_urls, fit_url_model, starter_labels
 from riskframe.llm.warc import page_id_of, read_warc, write_warc
 from riskframe.session import spread
-from riskframe.sources.storage import new_folder
-from riskframe.sources.tables import read_table
+from riskframe.sources.storage import exists, new_folder
+from riskframe.sources.tables import read_table, table_path
 
 SIMHASH_SETTINGS = {"shingle_words": 4, "max_distance": 4}
 MIX_SETTINGS = {"weights": lambda sources: dict(zip(sources, cycle([3, 1, 2]))), "budget": 1.5, "max_repeats": 2}
@@ -112,12 +113,18 @@ def repaired_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's importance weight against those labelled good, and whether the resampling keeps it."""
     docs = spread(read_table(spark, data_dir, "documents"))
-    return importance_resample(docs, fit_log_ratios(docs, good_documents(spark, data_dir)))
+    return importance_resample(docs, *quality_draw(docs, read_table(spark, data_dir, "labels")))
 
 
-def good_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ids of the documents that are labelled as being of good quality."""
-    return read_table(spark, data_dir, "labels").where("quality = 1").select("doc_id")
+def quality_draw(docs: DataFrame, labels: DataFrame) -> tuple[np.ndarray, float, DataFrame]:
+    """The log ratios, the share and the census for a draw towards the documents that are labelled good.
+
+    The draw takes the share of the originals that their labels show to be good, and all of them without labels.
+    """
+    census = text_census(docs, labels.where("quality = 1"))
+    labelled = labels.join(census.where("is_original").selectExpr("id AS doc_id").hint("merge"), "doc_id", "left_semi")
+    share = labelled.selectExpr("coalesce(avg(int(quality = 1)), 1D)").first()[0]
+    return fit_log_ratios(docs, census), share, census
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -156,8 +163,14 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def url_verdicts(spark: SparkSession, data_dir: str, labelled_urls: DataFrame) -> DataFrame:
-    """Allow or block each page's URL by ``URL_RULES``, or else by a model of ``labelled_urls`` (url, blocked)."""
+def url_verdicts(spark: SparkSession, data_dir: str, labelled_urls: DataFrame | None = None) -> DataFrame:
+    """Allow or block each page's URL by ``URL_RULES``, or else by a model of ``labelled_urls`` (url, blocked).
+
+    By default those are the folder's table ``url_labels`` or, if it has none, the ``starter_labels``.
+    """
+    if labelled_urls is None:
+        has_own = exists(spark, table_path(data_dir, "url_labels"))
+        labelled_urls = read_table(spark, data_dir, "url_labels") if has_own else starter_labels(spark)
     return filter_urls(read_table(spark, data_dir, "pages"), fit_url_model(labelled_urls), URL_RULES)
 
 

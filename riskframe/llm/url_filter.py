@@ -6,9 +6,11 @@ of SQL functions, with no shuffle, so a hot host costs nothing and streams are j
 
 from __future__ import annotations
 
+import csv
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from importlib.resources import files
 from typing import NamedTuple
 
 from pyspark.ml.classification import LogisticRegression
@@ -16,7 +18,7 @@ from pyspark.ml.feature import HashingTF
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskframe.llm.frames import ascii_lower, constant_doubles, or_empty, pick, sample_per_class
+from riskframe.llm.frames import ascii_lower, constant_doubles, numbered_table, or_empty, pick, sample_per_class
 from riskframe.sources.storage import checkpoint
 
 ALLOW, BLOCK = "allow", "block"
@@ -67,6 +69,17 @@ def hashed_ngrams(host: Column, path: Column, sizes: Sequence[int]) -> Column:
     return F.array_distinct(F.concat(*[hashes(name, part, size) for name, part in parts.items() for size in sizes]))
 
 
+def starter_labels(spark: SparkSession) -> DataFrame:
+    """A small table (url, blocked) to begin with, until a team has labelled URLs of its own crawl.
+
+    Its addresses are invented and labelled by hand. Gambling, adult, drug, advertising and spam sites are blocked,
+    and so are such pages on harmless hosts, as well as logins and shopping carts.
+    """
+    rows = list(csv.DictReader(files(__package__).joinpath("url_labels.csv").read_text("utf-8").splitlines()))
+    table = numbered_table(spark, rows, "struct<url: string, blocked: string>", "position", "row")
+    return table.selectExpr("row.url", "int(row.blocked) AS blocked")
+
+
 def fit_url_model(
     labelled: DataFrame,
     gram_sizes: Sequence[int] = (3, 4, 5),

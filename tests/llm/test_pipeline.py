@@ -1,6 +1,10 @@
+from functools import partial
+
 import pandas as pd
+import pytest
 
 import corpus_pipeline
+from riskframe.llm.frames import apply_verdicts
 from riskframe.sources.storage import checkpoint
 from tests.llm.support import documents, odd_documents, prose
 from tests.llm.test_mixing import assert_nearest_to_targets, size
@@ -10,7 +14,7 @@ from tests.support import assert_same_rows
 
 
 def test_each_stage_does_its_work_on_all_that_the_one_before_kept(spark, data_dir, tmp_path):
-    packed = corpus_pipeline.run(spark, data_dir, str(tmp_path)).toPandas()
+    packed = corpus_pipeline.run(spark, data_dir, str(tmp_path), with_token_ids=True).toPandas()
     raw = pd.read_parquet(f"{data_dir}/documents.parquet")
     good, unique, distinct, mixed = (pd.read_parquet(tmp_path / name) for name, _ in corpus_pipeline.STAGES[:4])
     for stage in (good, unique, distinct, mixed):
@@ -31,18 +35,29 @@ def test_each_stage_does_its_work_on_all_that_the_one_before_kept(spark, data_di
     pieces = [piece[:4] for piece in plain_pieces(zip(mixed.doc_id, mixed.text), 1024)]
     assert_same_rows(packed[["doc_id", "piece", "start", "length"]].itertuples(index=False), pieces)
     assert count_valid_sequences(packed, 1024) < 1.03 * packed.length.sum() / 1024
+    assert pd.read_parquet(tmp_path / "sequences").ids.map(len).sum() == 4 * packed.length.sum()
 
 
-def test_a_clean_text_with_thousands_of_unlabelled_copies_leaves_one_row(spark, data_dir):
+def test_clean_texts_with_thousands_of_unlabelled_exact_or_near_copies_leave_a_row(spark, data_dir):
     raw = pd.read_parquet(f"{data_dir}/documents.parquet")
     # A text with a near copy could rightly lose its place to that copy.
     lone = raw[~raw.text.str[:30].duplicated(keep=False)]
     good = lone.merge(pd.read_parquet(f"{data_dir}/labels.parquet").query("quality == 1"))
-    text = good.text[good.doc_id.idxmin()]
-    docs = documents(spark, [*zip(raw.doc_id, raw.text), *((-number, text) for number in range(1, 2_001))])
+    text, *others = good.sort_values("doc_id").text[:3]
+    near = [f"{own} variant{number}" for own, count in zip(others, (200, 5_000)) for number in range(count)]
+    docs = documents(spark, [*zip(raw.doc_id, raw.text), *enumerate([text] * 2_000 + near, start=-10_000)])
     for _, stage in corpus_pipeline.STAGES[:3]:
         docs = checkpoint(stage(spark, docs, data_dir))
     assert docs.where(docs.text == text).count() == 1
+    assert all(docs.where(docs.text.startswith(own)).count() >= 1 for own in others)
+    assert docs.where(docs.doc_id.isin(good.doc_id.tolist())).count() > 0.97 * len(good)
+
+
+@pytest.mark.parametrize("broadcast_keys", [0, 100])
+def test_rows_that_differ_in_an_extra_column_alone_keep_it_on_either_path(spark, monkeypatch, broadcast_keys):
+    monkeypatch.setattr(corpus_pipeline, "apply_verdicts", partial(apply_verdicts, broadcast_keys=broadcast_keys))
+    docs = documents(spark, [(1, "a made-up text")]).selectExpr("*", "explode(array('en', 'de')) AS lang")
+    assert_same_rows(corpus_pipeline.mix_to_weights(spark, docs, "").distinct(), docs)
 
 
 def test_odd_rows_and_extra_columns_pass_every_stage(spark, tmp_path):

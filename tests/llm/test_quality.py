@@ -4,26 +4,50 @@ from collections import Counter
 import numpy as np
 import pandas as pd
 import pytest
+from xxhash import xxh64_intdigest
 
 from riskframe.llm import queries
-from riskframe.llm.quality import REFERENCE_NGRAMS, fit_log_ratios, importance_resample, resampled_rows
+from riskframe.llm.quality import REFERENCE_NGRAMS, fit_log_ratios, importance_resample, resampled_rows, text_census
 from riskframe.sources.tables import read_table
 from tests.llm.support import documents, odd_documents, prose
 from tests.support import assert_same_rows, physical_plan
 
 
+def fitted(docs, is_target: str, **options) -> np.ndarray:
+    return fit_log_ratios(docs, text_census(docs, docs.where(is_target)), **options)
+
+
+def plain_key(doc_id: int, mean_log_ratio: float) -> float:
+    stream = xxh64_intdigest(b"gumbel:0", 42)
+    uniform = ((xxh64_intdigest(doc_id.to_bytes(8, "little", signed=True), stream) >> 12) + 0.5) / 2**52
+    return REFERENCE_NGRAMS * mean_log_ratio - math.log(-math.log(uniform))
+
+
 def test_junk_goes_and_good_documents_stay_among_those_whose_labels_were_not_seen(spark, data_dir):
     docs = read_table(spark, data_dir, "documents")
-    ratios = fit_log_ratios(docs, queries.good_documents(spark, data_dir).where("doc_id % 2 = 0"))
-    judged = importance_resample(docs, ratios).toPandas().merge(pd.read_parquet(f"{data_dir}/labels.parquet"))
+    draw = queries.quality_draw(docs, read_table(spark, data_dir, "labels").where("doc_id % 2 = 0"))
+    judged = importance_resample(docs, *draw).toPandas().merge(pd.read_parquet(f"{data_dir}/labels.parquet"))
     kept = judged[judged.doc_id % 2 == 1].groupby("quality").kept.mean()
     assert kept[1] >= 0.95 and kept[0] <= 0.2
 
 
-def test_the_query_keeps_exactly_the_highest_keys(spark, tiny_dir):
-    result = queries.quality_sample(spark, tiny_dir).toPandas()
-    assert len(result) == 200 and result.gumbel_key[result.kept].min() > result.gumbel_key[~result.kept].max()
-    assert result.kept.sum() == (result.log_weight / result.n_grams >= math.log(0.8)).sum()
+def test_the_query_is_a_plain_gumbel_top_k_of_the_labelled_share(spark, tiny_dir):
+    result = queries.quality_sample(spark, tiny_dir).toPandas().set_index("doc_id")
+    keys = pd.Series({own: plain_key(own, mean) for own, mean in (result.log_weight / result.n_grams).items()})
+    good = read_table(spark, tiny_dir, "labels").where("quality = 1")
+    originals = text_census(read_table(spark, tiny_dir, "documents"), good).where("is_original").toPandas().id
+    labels = pd.read_parquet(f"{tiny_dir}/labels.parquet")
+    k = math.ceil(labels.quality[labels.doc_id.isin(originals)].mean() * keys[originals].count())
+    assert len(result) == 200 and list(result.gumbel_key) == pytest.approx(list(keys), nan_ok=True)
+    assert list(result.kept) == list(keys >= keys[originals].nlargest(k).min())
+
+
+def test_the_noise_decides_among_equal_weights_and_a_tie_at_the_cut_stays(spark):
+    ranked = sorted(range(30), key=lambda doc_id: -plain_key(doc_id, 0))
+    docs = documents(spark, [(doc_id, "one text") for doc_id in [*range(30), ranked[9], ranked[9], ranked[10]]])
+    for size in (10, 11, 1 / 3):
+        drawn = importance_resample(docs, np.zeros(1), size).where("kept").select("doc_id")
+        assert_same_rows(drawn, zip([*ranked[:10], ranked[9], ranked[9]]))
 
 
 def test_weights_are_the_likelihood_ratios_of_two_n_gram_models(spark):
@@ -34,7 +58,7 @@ def test_weights_are_the_likelihood_ratios_of_two_n_gram_models(spark):
     expected = [sum(math.log((target[gram] + 2) / (raw[gram] * share + 2)) for gram in own) for own in grams]
 
     docs = documents(spark, enumerate(texts))
-    weighed = importance_resample(docs, fit_log_ratios(docs, docs.where("doc_id < 2"), smoothing=2))
+    weighed = importance_resample(docs, fitted(docs, "doc_id < 2", smoothing=2), size=1.0)
     assert_same_rows(weighed.select("doc_id", "n_grams", "log_weight"), zip(range(4), map(len, grams), expected))
 
 
@@ -43,37 +67,38 @@ def test_a_text_counts_once_and_is_a_target_if_any_copy_is(spark, many_partition
     monkeypatch.setattr("riskframe.llm.quality.BROADCAST_VERDICTS", broadcast_keys)
     originals = [(number, prose(number)) for number in range(6)]
     copies = [(number, prose(number % 3)) for number in range(6, 300)]
+    copies += [(number, f"{prose(4)} variant{number}") for number in range(400, 600)]
     once = documents(spark, originals)
     repeated = documents(spark, [*originals, *copies, originals[3], (None, prose(0)), (300, None), (301, None)])
-    expected = fit_log_ratios(once, once.where("doc_id IN (0, 1, 4)"))
-    ratios = fit_log_ratios(repeated, repeated.where("doc_id IN (0, 4, 6, 9, 151)"))
+    expected = fitted(once, "doc_id IN (0, 1, 4)")
+    ratios = fitted(repeated, "doc_id IN (0, 4, 6, 9, 151)")
     assert expected.any() and np.array_equal(ratios, expected)
 
 
 def test_documents_are_drawn_in_proportion_to_their_weights(spark):
     docs = documents(spark, [(number, "two three" if number % 2 else "one") for number in range(20_000)])
     # At the reference length, the n-grams of the longer text make it weigh four times as much as the other.
-    ratios = (fit_log_ratios(docs, docs.where("doc_id = 1")) > 0) * math.log(4) / REFERENCE_NGRAMS
-    drawn = importance_resample(docs, ratios, sample_size=500).where("kept").toPandas()
+    ratios = (fitted(docs, "doc_id = 1") > 0) * math.log(4) / REFERENCE_NGRAMS
+    drawn = importance_resample(docs, ratios, size=500).where("kept").toPandas()
     assert len(drawn) == 500 and (drawn.n_grams == 3).mean() == pytest.approx(0.8, abs=0.06)
 
 
-@pytest.mark.parametrize("sample_size", [None, 21])
+@pytest.mark.parametrize("sample_size", [21 / 81, 21])
 def test_a_very_long_clean_text_stays_while_short_junk_goes(spark, sample_size):
     # The spam is made up for the test.
     junk = [(number, f"buy ! now ! {number}") for number in range(100, 160)]
     docs = documents(spark, [*((number, prose(number, 500)) for number in range(20)), (20, prose(20, 30_000)), *junk])
-    ratios = fit_log_ratios(docs, docs.where("doc_id < 20"))
+    ratios = fitted(docs, "doc_id < 20")
     judged = importance_resample(docs, ratios, sample_size).toPandas().set_index("doc_id")
     assert judged.log_weight.idxmin() == 20 and judged.log_weight[20] / judged.n_grams[20] > math.log(0.95)
     assert sorted(judged.index[judged.kept]) == list(range(21))
     assert_same_rows(resampled_rows(docs, ratios, sample_size), docs.where("doc_id <= 20"))
 
 
-@pytest.mark.parametrize("sample_size, n_kept", [(None, 8), (0, 0), (1000, 8)])
+@pytest.mark.parametrize("sample_size, n_kept", [(1.0, 8), (0, 0), (1000, 8)])
 def test_odd_rows_without_targets_keep_all_that_has_text(spark, sample_size, n_kept):
     docs = documents(spark, odd_documents())
-    result = importance_resample(docs, fit_log_ratios(docs, docs.where("doc_id IS NULL")), sample_size).toPandas()
+    result = importance_resample(docs, fitted(docs, "doc_id IS NULL"), sample_size).toPandas()
     assert len(result) == len(odd_documents()) and result.kept.sum() == n_kept and not result.log_weight.any()
     assert sorted(result.doc_id[result.gumbel_key.isna()]) == [1, 2, 3] and result.n_grams.max() == 2 * 90_000 - 1
 
@@ -90,4 +115,4 @@ def test_the_filter_returns_the_kept_rows_without_a_shuffle(spark, sample_size):
 
 def test_an_empty_table_gives_no_rows(spark):
     docs = documents(spark, [])
-    assert importance_resample(docs, fit_log_ratios(docs, docs)).collect() == []
+    assert importance_resample(docs, fitted(docs, "true"), 1.0).collect() == []
