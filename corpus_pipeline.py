@@ -3,10 +3,10 @@
 Each stage is a function of ``(spark, docs, sf_dir)``, where ``sf_dir`` is the data folder. All but the last return
 rows of ``docs`` with every column unchanged, extra ones included, and an empty table passes through them all.
 
-A stage tells documents apart by id, text and source together, so null and reused ids do not mix up their
-verdicts. Rows that agree in all three are repeats of one document.
+Every stage reads whole texts, however long. It tells documents apart by all their columns together, so null and
+reused ids do not mix up their verdicts. Where one of several rows with the same id stays, a hash of the row decides.
 
-Run it as ``python corpus_pipeline.py DATA_FOLDER OUTPUT_FOLDER``.
+Run it as ``python corpus_pipeline.py DATA_FOLDER OUTPUT_FOLDER``, which also writes the sequences' token ids.
 """
 
 from __future__ import annotations
@@ -16,11 +16,12 @@ import sys
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskframe.functions.sqltext import ident
 from riskframe.llm.exact_dedup import exact_duplicates
 from riskframe.llm.frames import apply_verdicts
 from riskframe.llm.mixing import mix_sources
-from riskframe.llm.quality import fit_log_ratios, resampled_rows
-from riskframe.llm.queries import MIX_SETTINGS, SIMHASH_SETTINGS, good_documents, packing_layout
+from riskframe.llm.quality import resampled_rows
+from riskframe.llm.queries import MIX_SETTINGS, SIMHASH_SETTINGS, packing_layout, quality_draw, training_sequences
 from riskframe.llm.simhash import simhash_components
 from riskframe.session import build_session, spread
 from riskframe.sources.storage import new_folder
@@ -30,7 +31,7 @@ from riskframe.sources.tables import read_table
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep what importance resampling draws. Null and blank texts go, and repeats share their fate."""
     docs = spread(docs)
-    return resampled_rows(docs, fit_log_ratios(docs, good_documents(spark, sf_dir)))
+    return resampled_rows(docs, *quality_draw(docs, read_table(spark, sf_dir, "labels")))
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -53,7 +54,7 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenise and pack every row; a document that the mix repeated has its pieces twice. Null is an empty text."""
+    """Tokenise and pack every row. A repeated document has each piece twice, interchangeably. Null is empty."""
     return packing_layout(spread(docs))
 
 
@@ -66,24 +67,30 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None, with_token_ids: bool = False) -> DataFrame:
     """Apply the stages to ``documents``. Each is written to a new subfolder of ``output_dir``, by default on shared
-    scratch space, and read back as the input of the next."""
+    scratch space, and read back as the input of the next.
+
+    Returns where each piece lies. ``with_token_ids`` also writes the ``sequences`` that a trainer reads.
+    """
     folder = output_dir or new_folder(spark, "corpus")
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
         stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
         docs = spark.read.parquet(f"{folder}/{name}")
+    if with_token_ids:
+        training_sequences(spread(spark.read.parquet(f"{folder}/mixing"))).write.parquet(f"{folder}/sequences")
     return docs
 
 
 def _keyed(docs: DataFrame) -> DataFrame:
     """The whole ``row``, its ``text`` and ``source``, and a ``key`` that is never null and sorts by id."""
-    key = F.struct("doc_id", F.xxhash64("text", F.isnull("text"), "source"))
+    others = F.to_json(F.struct(*(ident(name) for name in docs.columns if name != "text")))
+    key = F.struct("doc_id", F.xxhash64("text", F.isnull("text"), others))
     # Nullable fields are what a key has after a trip through Parquet. A join that had to cast would shuffle again.
     key = key.cast(f"struct<doc_id: {dict(docs.dtypes)['doc_id']}, content: bigint>")
     return docs.select(key.alias("key"), "text", "source", F.struct("*").alias("row"))
 
 
 if __name__ == "__main__":
-    run(build_session(), *sys.argv[1:])
+    run(build_session(), *sys.argv[1:], with_token_ids=True)
