@@ -115,13 +115,13 @@ class Encoder:
         self._tokenizer.no_padding()
         parsed = json.loads(definition)
         self._token_bytes = _token_bytes(parsed)
-        self._is_wordwise = self._token_bytes is not None or _drops_white_space(parsed)
+        self._ends_word = _word_ends(parsed)
         self._known: dict[bytes, bytes] = {}
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, end to end, and the offsets between the texts."""
         data, bounds = text_bytes(texts)
-        if not self._is_wordwise:
+        if self._token_bytes is None and self._ends_word is None:
             per_text = list(self._ids(data, bounds))
             return _packed(per_text), np.cumsum([0, *map(len, per_text)])
         is_cut = _word_starts(data)
@@ -135,7 +135,7 @@ class Encoder:
         """The ids of distinct words, from the cache or else from the tokenizer."""
         encoded = pa.array(list(map(self._known.get, _as_list(words))), pa.large_binary())
         unknown = words.filter(encoded.is_null())
-        fresh = self._encode_apart(unknown) if self._token_bytes is None else self._encode_words(unknown)
+        fresh = self._encode_spaceless(unknown) if self._token_bytes is None else self._encode_words(unknown)
         if len(self._known) + len(unknown) <= CACHED_WORDS:
             is_short = pc.less_equal(pc.binary_length(unknown), CACHED_WORD_BYTES)
             self._known.update(zip(_as_list(unknown.filter(is_short)), _as_list(fresh.filter(is_short))))
@@ -149,8 +149,20 @@ class Encoder:
         token_bounds = np.append(0, np.cumsum(self._token_bytes[ids]))
         return byte_strings(ids, np.searchsorted(token_bounds, bounds) * TOKEN_ID.itemsize)
 
+    def _encode_spaceless(self, words: pa.Array) -> pa.Array:
+        """Encode the words that are just a space and letters many per call, and part their ids at the word ends."""
+        is_plain = pc.match_substring_regex(words.cast(pa.large_string()), r"^[ \n]\pL+$")
+        data, bounds = text_bytes(words.filter(is_plain))
+        ids = _packed(self._ids(data, np.append(bounds[:-1:WORDS_PER_CALL], bounds[-1])))
+        ends = np.append(0, np.flatnonzero(self._ends_word[ids]) + 1)
+        # Each word has one end at least. Normalising can split a word in two, and then the count is off.
+        if len(ends) != len(bounds):
+            return self._encode_apart(words)
+        parts = [self._encode_apart(words.filter(pc.invert(is_plain))), byte_strings(ids, ends * TOKEN_ID.itemsize)]
+        return pa.concat_arrays(parts).take(np.argsort(pc.sort_indices(is_plain)))
+
     def _encode_apart(self, words: pa.Array) -> pa.Array:
-        """Encode each word as a text of its own, for a tokenizer whose ids do not add up to the bytes of a text."""
+        """Encode each word as a text of its own."""
         texts = words.cast(pa.large_string()).to_numpy(zero_copy_only=False).tolist()
         calls = (texts[first : first + WORDS_PER_CALL] for first in range(0, len(texts), WORDS_PER_CALL))
         encode = self._tokenizer.encode_batch_fast
@@ -190,18 +202,27 @@ def _has_plain_added_tokens(definition: dict) -> bool:
     return not any(token["lstrip"] or token["rstrip"] or set(token["content"]) & set(" \n.,") for token in added)
 
 
-def _drops_white_space(definition: dict) -> bool:
-    """Whether the definition is of BPE over ``SPACELESS_WORDS``, each normalised on its own."""
+def _word_ends(definition: dict) -> np.ndarray | None:
+    """Whether each id ends a word, if the definition is of lossless BPE over ``SPACELESS_WORDS`` with marked ends."""
     normaliser, model = definition.get("normalizer") or {"normalizers": []}, definition["model"]
     split, *later = (definition.get("pre_tokenizer") or {}).get("pretokenizers") or [None]
-    return (
+    mark = model.get("end_of_word_suffix")
+    is_wordwise = (
         model.get("type") == "BPE"
         and not model.get("dropout")
+        and mark
+        and {byte + mark for byte in ByteLevel.alphabet()} <= model["vocab"].keys()
         and all(step in WORDWISE_NORMALISERS for step in normaliser.get("normalizers", [normaliser]))
         and split == {"type": "Split", "pattern": {"Regex": SPACELESS_WORDS}, "behavior": "Removed", "invert": True}
-        and all(step["type"] == "ByteLevel" for step in later)
+        and [step["type"] for step in later] == ["ByteLevel"]
         and _has_plain_added_tokens(definition)
+        and not any(token["content"].isalpha() for token in definition["added_tokens"])
     )
+    if not is_wordwise:
+        return None
+    ends = np.zeros(max(model["vocab"].values()) + 1, bool)
+    ends[[number for token, number in model["vocab"].items() if token.endswith(mark)]] = True
+    return ends
 
 
 def _token_bytes(definition: dict) -> np.ndarray | None:
