@@ -33,7 +33,7 @@ from riskframe.settings import Settings, load_settings, parse_assignment
 from riskframe.sources.deliveries import LINES_SCHEMA, Delivery
 from riskframe.sources.keyed import KeyedStore
 from riskframe.sources.publishing import Export, current_release, publish, register, releases
-from riskframe.sources.results import WRITE_OPTIONS, StoredTable, superseded
+from riskframe.sources.results import WRITE_OPTIONS, stored_tables, superseded
 from riskframe.sources.storage import local_frame
 from riskframe.sources.tables import labelled_payments, new_payments, read_registry, read_table
 from riskframe.streaming.ingest import PaymentIngest
@@ -53,7 +53,8 @@ _ARGUMENTS = {
     "project": {"help": "folder for the tracker, registry, models and reports"},
     "model": {"help": "folder of a saved model"},
     "table": {"help": "folder of a table that a job wrote"},
-    "catalog_name": {"help": "name of the catalog table, such as risk.scores"},
+    "written": {"help": "folder that a job wrote, such as a project, a report or one table of them"},
+    "database": {"help": "database of the session's catalog"},
     "store": {"help": "folder of the payment store"},
     "control": {"help": "tag of the control experiment"},
     "name": {"help": "a query's name; the command 'queries' lists them"},
@@ -65,7 +66,7 @@ _ARGUMENTS = {
     "--seeds": {"type": int, "nargs": "+", "default": SEEDS},
     "--leave-out": {"action": "append", "default": [], "metavar": "RUN_ID", "help": "a run that is not published"},
     "--database": {"help": "catalog database whose tables follow the release"},
-    "--format": {"choices": list(WRITE_OPTIONS), "default": "parquet"},
+    "--format": {"choices": list(WRITE_OPTIONS), "help": "by default, that of each table"},
     "--option": {"action": "append", "default": [], "metavar": "NAME=VALUE", "help": "a parameter of the query"},
     "--save": {"help": "new folder for the result as Parquet"},
     "--size": {"type": int, "default": 5000},
@@ -176,8 +177,9 @@ def _registry(spark: SparkSession, options: Options) -> tuple[DataFrame, Callabl
 
 def _monitor(spark: SparkSession, options: Options) -> DataFrame:
     """Measure the served models and their challengers on delivered, labelled CSV files, week by week."""
-    runs = Project(spark, options.project).tracker.runs() if options.project else read_table(spark, options.data, "runs")
-    return monitor_decay(Delivery.from_folder(spark, options.source), *_registry(spark, options), runs, options.output)
+    tracker = Project(spark, options.project).tracker.folder if options.project else options.data
+    delivery, runs = Delivery.from_folder(spark, options.source), read_table(spark, tracker, "runs")
+    return monitor_decay(delivery, *_registry(spark, options), runs, options.output)
 
 
 def _publish(spark: SparkSession, options: Options) -> DataFrame:
@@ -187,15 +189,17 @@ def _publish(spark: SparkSession, options: Options) -> DataFrame:
 
 
 def _export(spark: SparkSession, options: Options) -> DataFrame:
-    """Copy the current rows of any table that a job wrote into a new release of plain files."""
-    rows = StoredTable.open(spark, options.table).rows()
-    return publish(spark, options.output, {"rows": Export(rows, options.format)}).locations()
+    """Copy the current rows of all tables that jobs wrote in a folder into a new release of plain files."""
+    tables = stored_tables(spark, options.written)
+    exports = {name: Export(table.rows(), options.format or table.file_format) for name, table in tables.items()}
+    return publish(spark, options.output, exports).locations()
 
 
 def _register(spark: SparkSession, options: Options) -> DataFrame:
-    """Point a catalog table at the current rows of any table that a job wrote, without copying them."""
-    register(StoredTable.open(spark, options.table), options.catalog_name)
-    return spark.table(options.catalog_name)
+    """Point catalog tables at the current rows of all tables that jobs wrote in a folder, without copying them."""
+    for name, table in stored_tables(spark, options.written).items():
+        register(table, f"{options.database}.{name}")
+    return spark.sql("SHOW TABLES IN IDENTIFIER(?)", [options.database])
 
 
 def _compare_runs(spark: SparkSession, options: Options) -> DataFrame:
@@ -275,8 +279,8 @@ _COMMANDS = {
     "submit": (_submit, "data", "source", "output"),
     "monitor": (_monitor, "data", "source", "output", "--project"),
     "publish": (_publish, "data", "output", "--leave-out", "--database"),
-    "export": (_export, "table", "output", "--format"),
-    "register": (_register, "table", "catalog_name"),
+    "export": (_export, "written", "output", "--format"),
+    "register": (_register, "written", "database"),
     "compare-runs": (_compare_runs, "data", "output", "--experiment"),
     "paired-test": (_paired_test, "data", "output", "control", "--candidate", "--variant"),
     "ingest-stream": (_ingest_stream, "inbox", "output", "--follow"),

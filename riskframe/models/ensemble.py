@@ -235,6 +235,7 @@ class Ensemble:
         """Each row's ``carried`` sum after adding the leaf value of each of the ``trees``. No other is evaluated."""
 
         def add_trees(model: Ensemble, batch: np.ndarray, so_far: pa.Array) -> pa.Array:
-            return to_lists(np.column_stack([so_far.to_numpy(), *model.leaf_values(batch, trees)]).cumsum(axis=1)[:, 1:])
+            terms = np.column_stack([so_far.to_numpy(), *model.leaf_values(batch, trees)])
+            return to_lists(terms.cumsum(axis=1)[:, 1:])
 
         return self.column(lambda model: partial(add_trees, model), "array<double>", inputs, carried)

@@ -131,7 +131,8 @@ def fit_rows(
         "featureSubsetStrategy": repr(float(settings.column_share)),
     }
     if settings.kind == "boosted":
-        learners = [GBTClassifier(maxIter=settings.trees, stepSize=settings.learning_rate, seed=settings.seed, **shared)]
+        shared |= {"maxIter": settings.trees, "stepSize": settings.learning_rate}
+        learners = [GBTClassifier(seed=settings.seed, **shared)]
     else:
         groves = np.array_split(range(settings.trees), math.ceil(settings.trees / TREES_PER_GROVE))
         # MLlib adds partition numbers to its seed, so the seeds of two groves must not be neighbours.

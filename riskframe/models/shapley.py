@@ -95,7 +95,9 @@ class Explainer:
             rows = slice(first, first + ROWS_PER_LOOKUP)
             values[features, rows] += summing @ table.take(entries[rows], axis=0).reshape(-1, slots.size).T
 
-    def _contributions(self, paths: np.ndarray, turns: np.ndarray, points: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    def _contributions(
+        self, paths: np.ndarray, turns: np.ndarray, points: np.ndarray, weights: np.ndarray
+    ) -> np.ndarray:
         """The Shapley value of each step of each split's paths, for each column of left ``turns`` at those steps.
 
         A feature's first step stands for all its steps. The later ones are always followed, with a share of 1.

@@ -36,7 +36,8 @@ profile AS (
         count(*) FILTER (NOT regexp_full_match(x, {NUMBER})) AS n_not_number,
         count(line_id) = count(CASE column_name
             WHEN 'TransactionID' THEN {integer_in("x")} WHEN 'TransactionDT' THEN {integer_in("x", "INT")}
-            WHEN 'card1' THEN {integer_in("x", "SMALLINT")} WHEN 'isFraud' THEN {integer_in("x", "TINYINT")} END) AS fits
+            WHEN 'card1' THEN {integer_in("x", "SMALLINT")} WHEN 'isFraud' THEN {integer_in("x", "TINYINT")}
+        END) AS fits
     FROM headers LEFT JOIN texts USING (dataset, column_position) GROUP BY dataset, column_name, column_position)
 SELECT * EXCLUDE (fits), CASE
     WHEN n_not_number > 0 OR column_name IN {RAW_TEXTS} THEN 'string'

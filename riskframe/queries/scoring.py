@@ -166,7 +166,8 @@ def serve_growing_store(
     is_early = (F.col(TIME) < stored_before).eqNullSafe(True)
     _store(spark, folder).add(payments.where(is_early).joined())
     calls, later = read_table(spark, data_dir, "score_requests"), payments.where(~is_early).joined()
-    answers = rehearse_delivery(partial(_launch, spark, data_dir, folder), calls, datetime.fromisoformat(stop_at), later)
+    launch = partial(_launch, spark, data_dir, folder)
+    answers = rehearse_delivery(launch, calls, datetime.fromisoformat(stop_at), later)
     return answers.select("call_id", "wave", KEY, "status", "probability", "is_fraud", "served_model")
 
 

@@ -23,6 +23,7 @@ from riskframe.operators.joins import first_per_group, union_all
 from riskframe.operators.validation import line_key, parse_lines
 from riskframe.schema import DECLARED_COLUMNS, KEY, declared_type
 from riskframe.session import map_concurrently
+from riskframe.sources.growing import SOURCE
 from riskframe.sources.storage import first_line, local_frame, matching_paths, scanned_name
 
 BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
@@ -40,7 +41,7 @@ def data_lines(raw_lines: DataFrame, dataset: str) -> DataFrame:
 class Layout(NamedTuple):
     """The column ``names`` of some files of a dataset. A field without a name means nothing.
 
-    A header that lacks the id column, or has a name twice, names no column at all.
+    A header that lacks the id column, has a name twice or uses the reserved ``file_name`` names no column at all.
     """
 
     dataset: str
@@ -52,12 +53,13 @@ def _layouts(headers: Iterable[tuple[str, str, Sequence[str]]]) -> dict[str, Lay
 
     Like Spark, it ignores the case of names. A name is spelled as declared, or else as in its first header.
     """
-    spellings, layouts = {name.lower(): name for name in DECLARED_COLUMNS}, {}
+    spellings, layouts = {name.lower(): name for name in (*DECLARED_COLUMNS, SOURCE)}, {}
     for dataset, header, files in sorted(headers):
         fields = [name.strip() for name in next(csv.reader([header.removeprefix(BYTE_ORDER_MARK)]), [])]
         names = tuple(spellings.setdefault(name.lower(), name) for name in fields)
         named = [name for name in names if name]
-        layouts |= dict.fromkeys(files, Layout(dataset, names if KEY in named and len(set(named)) == len(named) else ()))
+        is_usable = KEY in named and SOURCE not in named and len(set(named)) == len(named)
+        layouts |= dict.fromkeys(files, Layout(dataset, names if is_usable else ()))
     return layouts
 
 
@@ -109,7 +111,8 @@ class Delivery:
         parts, files = [], {}
         for name in [dataset] if dataset else DATASETS:
             pattern = f"{folder}/{'[^._]' if dataset else name}*.{{csv,csv.gz,csv.bz2}}"
-            opened = [file for file in map_concurrently(spark, opening, matching_paths(spark, pattern)) if None not in file]
+            openings = map_concurrently(spark, opening, matching_paths(spark, pattern))
+            opened = [(file_name, header) for file_name, header in openings if header is not None]
             for file_name, header in opened:
                 files.setdefault((name, header), []).append(file_name)
             if opened:
@@ -153,9 +156,8 @@ class Delivery:
 
         A record is a line that is neither empty nor a header. Its fields are in the order of its dataset's ``header``.
         """
-        lines = self.scan.select("*", self.is_header.alias("_is_header"), self.line_id.alias("_line_id")).selectExpr(
-            "dataset", "file_name", "line_text", "NOT _is_header AND line_text != '' AS is_record", "_line_id AS line_id"
-        )
+        is_record = (~self.is_header & (F.col("line_text") != "")).alias("is_record")
+        lines = self.scan.select("dataset", "file_name", "line_text", is_record, self.line_id.alias("line_id"))
         moves = []
         for number, (dataset, names) in enumerate(self.layouts):
             if list(names) != self.headers[dataset]:

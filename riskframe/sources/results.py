@@ -12,6 +12,7 @@ those to other tools.
 from __future__ import annotations
 
 import logging
+import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from urllib.parse import unquote
@@ -192,3 +193,19 @@ class StoredTable:
         rows = reader(self.spark, own, self.file_format).load(self.folders)
         number = F.regexp_extract("_metadata.file_path", rf"/{BATCH}=(\d+)/{REVISIONS}/", 1).cast("bigint")
         return rows.withColumn(BATCH, number) if self.partition_column else rows
+
+
+def stored_tables(spark: SparkSession, folder: str, depth: int = 3) -> dict[str, StoredTable]:
+    """The finished tables in a job's folder, at most ``depth`` folders down, each named after its path there.
+
+    For example, ``reports/roc_curve`` is ``reports_roc_curve``. A folder that is itself a table gives its own name.
+    """
+    folder = qualified(spark, folder)
+    finished = (revision for level in range(depth + 1) for revision in revisions(spark, folder + "/*" * level))
+    tables = {}
+    for path in sorted({re.sub(rf"(/{BATCH}=\d+)?/{REVISIONS}/[^/]+$", "", revision) for revision in finished}):
+        name = (path.removeprefix(folder) or path.rpartition("/")[2]).removesuffix(".parquet")
+        tables[re.sub(r"[^A-Za-z0-9]+", "_", name).strip("_")] = StoredTable.open(spark, path)
+    if not tables:
+        raise FileNotFoundError(f"no finished table in {folder}")
+    return tables

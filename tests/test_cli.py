@@ -1,5 +1,6 @@
 import re
 
+import pandas as pd
 import pytest
 
 from riskframe.cli import available_queries, main
@@ -45,6 +46,12 @@ def test_a_trained_model_can_be_scored_with_and_compared(spark, narrow_dir, tmp_
     main(["compare-runs", f"{tmp_path}/project/tracker", f"{tmp_path}/comparison"])
     assert model.name in capsys.readouterr().out
 
+    main(["register", f"{tmp_path}/project", "project"])
+    main(["export", f"{tmp_path}/project", f"{tmp_path}/exported"])
+    (report,) = spark.sql("SELECT run_id, n_val FROM project.reports_report").collect()
+    assert spark.sql("SELECT run_id, count(*) FROM project.tracker_run_scores GROUP BY run_id").collect() == [report]
+    assert list(pd.read_parquet(*tmp_path.glob("exported/*/tracker_run_scores")).run_id) == [model.name] * report.n_val
+
 
 def test_a_written_table_can_be_exported_and_registered(spark, tmp_path, capsys):
     for size in (5, 2):
@@ -52,4 +59,4 @@ def test_a_written_table_can_be_exported_and_registered(spark, tmp_path, capsys)
     main(["export", f"{tmp_path}/table", f"{tmp_path}/exported", "--format", "csv"])
     (location,) = re.findall(rf"{tmp_path}/exported/[^ |]+", capsys.readouterr().out)
     main(["register", f"{tmp_path}/table", "from_the_command_line"])
-    assert spark.read.csv(location, header=True).count() == 2 == spark.table("from_the_command_line").count()
+    assert spark.read.csv(location, header=True).count() == 2 == spark.table("from_the_command_line.table").count()

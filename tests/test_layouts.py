@@ -77,7 +77,7 @@ def test_files_are_validated_by_name_and_only_accepted_ones_add_columns(spark, t
 
     for _ in range(2):
         report = merge_payment_files(spark, source, f"{tmp_path}/tables")
-    assert sorted(row.file_name for row in report.where("status = 'written'").collect()) == ["newer.csv.gz", "usual.csv"]
+    assert_same_rows(report.where("status = 'written'").select("file_name"), zip(["newer.csv.gz", "usual.csv"]))
     stored = read_prepared(spark, f"{tmp_path}/tables", "train_transaction")
     assert stored.dtypes[3:] == [("card1", "smallint"), ("card6", "string"), ("V340", "float"), ("note", "string")]
     newer_rows = [(4, 1, 5.0, None, None, None, "late"), (5, 0, 6.0, None, None, 0.25, None)]
