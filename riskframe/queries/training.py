@@ -1,6 +1,6 @@
 """Training on the labelled payments, and using the freshly trained model.
 
-Every query fits full-size models unless its ``settings`` say otherwise. ``previews`` has short runs of them.
+Every query fits full-size models unless its ``settings`` say otherwise. ``previews`` has short runs of most.
 """
 
 from __future__ import annotations
@@ -110,9 +110,10 @@ def run_seed_experiment(
     seeds: Sequence[int] = seed_experiment.SEEDS,
     output: str | None = None,
 ) -> DataFrame:
-    """Whether changed settings, by default leaves of at least 200 rows, really beat the base ones over several seeds."""
+    """Whether changed settings, by default leaves of at least 200 rows, beat the base ones over several seeds."""
     arms = settings, settings.changed(**(candidate or {"model": {"min_leaf_rows": 200}}))
-    return seed_experiment.run_seed_experiment(labelled_payments(spark, data_dir), _project(spark, output), *arms, seeds)
+    payments, project = labelled_payments(spark, data_dir), _project(spark, output)
+    return seed_experiment.run_seed_experiment(payments, project, *arms, seeds)
 
 
 def train_and_register(

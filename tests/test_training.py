@@ -57,10 +57,10 @@ def artifact(spark, narrow_dir, tmp_path_factory) -> tuple[str, str]:
     return str(output), str(next(output.glob("model-*")))
 
 
-@pytest.mark.parametrize("query", [previews.train_boosted, previews.train_forest])
+@pytest.mark.parametrize("query", [training.train_boosted, training.train_forest])
 def test_models_find_fraud_in_held_out_payments_of_full_width(spark, data_dir, query):
     payments = with_time_folds(joined_frame(data_dir))
-    scores = query(spark, data_dir).toPandas()
+    scores = query(spark, data_dir, previews.FIT).toPandas()
     assert sorted(scores.TransactionID) == sorted(set(payments.TransactionID[payments.fold == "validation"]))
     assert set(scores.n_train) == {(payments.fold == "train").sum()} and scores.score.between(0, 1).all()
     assert brute_force.roc_auc(scores.isFraud, scores.score) > 0.7
