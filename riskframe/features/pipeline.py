@@ -20,7 +20,6 @@ from riskframe.features.encoders import (
     FrequencyModel,
     OrdinalEncoder,
     OrdinalModel,
-    ValueTable,
     card_features,
 )
 from riskframe.features.selection import choose_features, redundancy_verdicts
