@@ -87,6 +87,13 @@ class FittedTrees:
         shares = np.average([part.featureImportances.toArray() for part in self.parts], axis=0, weights=self._shares)
         return dict(zip(self.names, shares.tolist()))
 
+    def importances_through(self, spark: SparkSession, rounds: int) -> dict[str, float]:
+        """The ``importances`` of a boosted model as it was after some rounds."""
+        splits = _saved_nodes(spark, self.parts[0]).where(f"treeID < {rounds} AND leftChild >= 0")
+        removed = dict(splits.groupBy("split.featureIndex").agg(F.expr("sum(gain * impurityStats[0])")).collect())
+        total = sum(removed.values()) or 1.0
+        return {name: removed.get(slot, 0.0) / total for slot, name in enumerate(self.names)}
+
     def export(self, spark: SparkSession) -> Ensemble:
         """The same model as an ``Ensemble``."""
         kind = "boosted" if isinstance(self.parts[0], GBTClassificationModel) else "forest"
@@ -94,15 +101,12 @@ class FittedTrees:
         return Ensemble.from_stored(kind, 0.0, trees, self.names)
 
     def _stored_trees(self, spark: SparkSession, part: Model) -> Iterator[StoredTree]:
-        # Only MLlib's saved form shows the nodes and their covers.
-        folder = new_folder(spark, "trees")
-        part.write().session(spark).save(folder)
         if isinstance(part, GBTClassificationModel):
             # MLlib's boosting margin is half the log-odds.
             leaf_value = f"2 * {sqltext.numbers(part.treeWeights)}[treeID] * prediction"
         else:
             leaf_value = "coalesce(try_divide(impurityStats[1], impurityStats[0] + impurityStats[1]), 0)"
-        nodes = spark.read.parquet(f"{folder}/data").select("treeID", "nodeData.*").selectExpr(
+        nodes = _saved_nodes(spark, part).selectExpr(
             "treeID",
             "id",
             f"get({sqltext.texts(self.names)}, split.featureIndex) AS feature",
@@ -118,6 +122,13 @@ class FittedTrees:
         return (nodes[start:stop].to_pylist() for start, stop in zip(roots, [*roots[1:], len(nodes)]))
 
 
+def _saved_nodes(spark: SparkSession, model: Model) -> DataFrame:
+    """One row per node of an MLlib ensemble. Only its saved form shows their covers and gains."""
+    folder = new_folder(spark, "trees")
+    model.write().session(spark).save(folder)
+    return spark.read.parquet(f"{folder}/data").select("treeID", "nodeData.*")
+
+
 def fit_rows(
     rows: DataFrame, names: Sequence[str], settings: ModelSettings, weights: tuple[float, float] = (1.0, 1.0)
 ) -> FittedTrees:
@@ -189,10 +200,14 @@ def round_metrics(model: Ensemble, rows: DataFrame, inputs: Column) -> Iterator[
 
 
 class StoppedFit(NamedTuple):
-    """A boosted model as it was at its ``best`` and at its ``last`` round, and the metrics of every round."""
+    """A boosted model as it was at its ``best`` and at its ``last`` round, and the metrics of every round.
+
+    ``fitted`` is MLlib's own model, which may have gone on beyond the stop.
+    """
 
     best: Ensemble
     last: Ensemble
+    fitted: FittedTrees
     history: Sequence[Row]
 
 
@@ -214,7 +229,8 @@ def fit_with_early_stopping(matrix: FoldMatrix, settings: ModelSettings, stoppin
         rounds = 2 * max(best, stopping.patience)
         # A fit that is nearly as long as the full one is not worth the risk of needing both.
         rounds = settings.trees if 3 * rounds > 2 * settings.trees else rounds
-        model = fit_trees(matrix, replace(settings, trees=rounds)).export(spark)
+        fitted = fit_trees(matrix, replace(settings, trees=rounds))
+        model = fitted.export(spark)
         for measured in meter.measure(model):
             history.append(measured)
             if (measured[stopping.metric] or 0) > (history[best - 1][stopping.metric] or 0):
@@ -226,7 +242,7 @@ def fit_with_early_stopping(matrix: FoldMatrix, settings: ModelSettings, stoppin
     if stopping.watch_train:
         train = checkpoint(uniform_sample(matrix.train, stopping.train_rows)) if stopping.train_rows else matrix.train
         history += round_metrics(last, train, feature_array())
-    return StoppedFit(model.first(best), last, history)
+    return StoppedFit(model.first(best), last, fitted, history)
 
 
 class ValidatedFit(NamedTuple):
@@ -241,6 +257,14 @@ def fit_and_validate(matrix: FoldMatrix, settings: Settings) -> ValidatedFit:
     """Fit, with early stopping if the settings ask for it, for a study that needs the scores but not the model."""
     if not settings.stops_early:
         return ValidatedFit(fit_trees(matrix, settings.model).score(matrix.validation), settings.model.trees)
-    model, _, history = fit_with_early_stopping(matrix, settings.model, replace(settings.stopping, watch_train=False))
+    model, *_, history = fit_with_early_stopping(matrix, settings.model, replace(settings.stopping, watch_train=False))
     scores = matrix.validation.withColumn("score", model.probability(feature_array())).drop("features")
     return ValidatedFit(scores, len(model.trees), history)
+
+
+def fit_importances(matrix: FoldMatrix, settings: Settings) -> dict[str, float]:
+    """Fit, with early stopping if the settings ask for it, and give the importances of the trees that are kept."""
+    if not settings.stops_early:
+        return fit_trees(matrix, settings.model).importances()
+    fit = fit_with_early_stopping(matrix, settings.model, replace(settings.stopping, watch_train=False))
+    return fit.fitted.importances_through(matrix.rows.sparkSession, len(fit.best.trees))

@@ -87,7 +87,7 @@ def train_model(matrix: FoldMatrix, settings: Settings) -> TrainedModel:
     """Fit on the train fold, and take the threshold with the best F1 on the validation fold."""
     started = time.monotonic()
     if settings.stops_early:
-        ensemble, all_trees, history = fit_with_early_stopping(matrix, settings.model, settings.stopping)
+        ensemble, all_trees, _, history = fit_with_early_stopping(matrix, settings.model, settings.stopping)
     else:
         ensemble = fit_trees(matrix, settings.model).export(matrix.rows.sparkSession)
         all_trees, history = ensemble, []

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskframe.models.artifact import RiskModel
-from riskframe.models.learners import ROUNDS_SCHEMA, fit_trees
+from riskframe.models.learners import ROUNDS_SCHEMA, fit_and_validate, fit_importances
 from riskframe.models.matrix import FoldMatrix
 from riskframe.operators.joins import one_per_key
 from riskframe.operators.promotion import served_versions
@@ -21,13 +21,13 @@ from riskframe.plans.evaluation import ranked_importances
 from riskframe.plans.rebuild import rebuild
 from riskframe.plans.training import Project
 from riskframe.schema import FOLD, KEY, LABEL, TIME, TRAIN, VALIDATION
-from riskframe.settings import OPEN_GATE, ModelSettings, Settings
+from riskframe.settings import OPEN_GATE, Settings
 from riskframe.sources.deliveries import Delivery
 from riskframe.sources.storage import local_frame, made_once, new_folder
 from riskframe.sources.tables import labelled_payments, new_payments, read_table, table_path
 from riskframe.streaming.payments import DecisionStream, payment_stream
 
-# Fits that keep all their rounds, so that the validation fold has no say in the trees.
+# Fits that keep all their rounds, so that the validation fold has no say in the model.
 UNSTOPPED = Settings().changed(stopping={"enabled": False})
 
 
@@ -44,10 +44,10 @@ def _continued_project(spark: SparkSession, data_dir: str, output: str | None) -
     return Project(spark, output or new_folder(spark, "project"), *earlier)
 
 
-def _validation_scores(matrix: FoldMatrix, settings: ModelSettings, size_column: str) -> DataFrame:
-    scored = fit_trees(matrix, settings).score(matrix.validation)
+def _validation_scores(matrix: FoldMatrix, settings: Settings, size_column: str) -> DataFrame:
+    scored, n_trees, _ = fit_and_validate(matrix, settings)
     return one_per_key(scored).selectExpr(
-        KEY, f"label AS {LABEL}", "score", f"{matrix.size(TRAIN)}L AS n_train", f"{settings.trees} AS {size_column}"
+        KEY, f"label AS {LABEL}", "score", f"{matrix.size(TRAIN)}L AS n_train", f"{n_trees} AS {size_column}"
     )
 
 
@@ -58,20 +58,23 @@ def _saved_model(spark: SparkSession, data_dir: str, settings: Settings, output:
     return made_once(spark, output, "model", train)
 
 
-def train_boosted(spark: SparkSession, data_dir: str, settings: Settings = UNSTOPPED) -> DataFrame:
-    """The validation payments' scores under class-weighted boosted trees."""
-    return _validation_scores(_matrix(spark, data_dir, settings), settings.model, "rounds")
+def train_boosted(spark: SparkSession, data_dir: str, settings: Settings = Settings()) -> DataFrame:
+    """The validation payments' scores under class-weighted boosted trees.
+
+    Validation shapes no tree, but unless stopping is switched off it decides how many are kept.
+    """
+    return _validation_scores(_matrix(spark, data_dir, settings), settings, "rounds")
 
 
 def train_forest(spark: SparkSession, data_dir: str, settings: Settings = UNSTOPPED) -> DataFrame:
     """The validation payments' scores under a class-balanced random forest."""
-    forest = settings.changed(model={"kind": "forest", "class_weight": "balanced"}).model
+    forest = settings.changed(model={"kind": "forest", "class_weight": "balanced"})
     return _validation_scores(_matrix(spark, data_dir, settings), forest, "n_trees")
 
 
-def feature_importance(spark: SparkSession, data_dir: str, settings: Settings = UNSTOPPED) -> DataFrame:
+def feature_importance(spark: SparkSession, data_dir: str, settings: Settings = Settings()) -> DataFrame:
     """Every feature's share of the impurity that a freshly fitted model's splits remove, largest first."""
-    return ranked_importances(spark, fit_trees(_matrix(spark, data_dir, settings), settings.model).importances())
+    return ranked_importances(spark, fit_importances(_matrix(spark, data_dir, settings), settings))
 
 
 def early_stopped_fit(

@@ -87,6 +87,11 @@ def test_exported_trees_score_like_mllib(spark, matrix, kind, monkeypatch):
         assert min(node.cover for node in tree) >= SMALL.model.min_leaf_rows
 
 
+def test_the_importances_of_the_first_rounds_are_those_of_a_shorter_fit(spark, matrix):
+    shorter = learners.fit_trees(matrix, replace(SMALL.model, trees=2)).importances()
+    assert learners.fit_trees(matrix, SMALL.model).importances_through(spark, 2) == pytest.approx(shorter)
+
+
 def test_trees_depend_on_neither_layout_nor_validation_rows(spark, narrow_dir, matrix, folds):
     boundary = folds["validation"].TransactionDT.min()
 
@@ -151,7 +156,7 @@ def test_early_stopping_keeps_the_best_round_and_skips_most_of_the_limit(matrix,
     overfitting = ModelSettings(trees=1000, learning_rate=1.0, max_depth=4, min_leaf_rows=2)
     monkeypatch.setattr(learners, "ROUNDS_PER_BLOCK", 3)
     stopping = StoppingSettings(patience=2, watch_train=True, train_rows=500)
-    model, _, history = learners.fit_with_early_stopping(matrix, overfitting, stopping)
+    model, *_, history = learners.fit_with_early_stopping(matrix, overfitting, stopping)
 
     history = local_frame(matrix.rows.sparkSession, history, learners.ROUNDS_SCHEMA)
     curve = history.where("fold = 'validation'").orderBy("round_no").toPandas()
