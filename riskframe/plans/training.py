@@ -3,13 +3,13 @@
 from __future__ import annotations
 
 import time
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from riskframe.functions import sqltext
 from riskframe.models.artifact import RiskModel, SavedModels
 from riskframe.models.ensemble import Ensemble
 from riskframe.models.learners import fit_trees, fit_with_early_stopping
@@ -23,18 +23,20 @@ from riskframe.plans.evaluation import ranked_importances, write_report
 from riskframe.plans.model_card import write_model_card
 from riskframe.schema import FOLD, KEY, LABEL, TRAIN, VALIDATION
 from riskframe.session import concurrently
-from riskframe.settings import Settings
+from riskframe.settings import RANK_METRICS, Settings
 from riskframe.sources.registry import Registry
 from riskframe.sources.storage import checkpoint, local_frame
 from riskframe.sources.tables import Payments
 from riskframe.sources.tracker import Run, Tracker
 
-OUTCOME_SCHEMA = (
-    "n_train bigint, n_val bigint, fraud_rate double, n_features int, rounds int, roc_auc double, "
-    "average_precision double, best_threshold double, outcome string, model_version int"
-)
-
-Refiner = Callable[[FoldMatrix, Run], Settings]
+OUTCOME_TYPES = {
+    **dict.fromkeys(("n_train", "n_val"), "bigint"),
+    "fraud_rate": "double",
+    **dict.fromkeys(("n_features", "rounds"), "int"),
+    **dict.fromkeys((*RANK_METRICS, "best_threshold"), "double"),
+    "outcome": "string",
+    "model_version": "int",
+}
 
 
 class Project:
@@ -115,8 +117,8 @@ def logged_history(history: Sequence[Row]) -> list[tuple[str, int, float | None]
     ]
 
 
-def keep_run(project: Project, run: Run, trained: TrainedModel, model_name: str) -> Row:
-    """Save a run's artifact and scores, and fill in its record. Returns the scores' ``rank_metrics``.
+def keep_run(project: Project, run: Run, trained: TrainedModel, model_name: str) -> None:
+    """Save a run's artifact and scores, and fill in its record.
 
     Only a run with an artifact gets the tag ``model_name``, which is what lets the registry consider it.
     """
@@ -136,7 +138,6 @@ def keep_run(project: Project, run: Run, trained: TrainedModel, model_name: str)
     run.metrics.update({LOGGED_METRICS[name]: value for name, value in measured.items()})
     run.tags.update(model_name=model_name, threshold=repr(trained.model.getThreshold()))
     run.history = logged_history(trained.history)
-    return quality
 
 
 def report_on(trained: TrainedModel, matrix: FoldMatrix, run_id: str, folder: str, settings: Settings) -> DataFrame:
@@ -156,39 +157,34 @@ def report_on(trained: TrainedModel, matrix: FoldMatrix, run_id: str, folder: st
     )
 
 
-class FinishedRun(NamedTuple):
-    """A recorded training run, with its folds, its model and the ``rank_metrics`` of its validation scores."""
-
-    run: Run
-    matrix: FoldMatrix
-    trained: TrainedModel
-    quality: Row
+def train_and_keep(project: Project, run: Run, matrix: FoldMatrix, settings: Settings) -> TrainedModel:
+    """Train a model, keep its artifact, model card, scores and report, and fill in its run's record."""
+    trained = train_model(matrix, settings)
+    _, digests, report = concurrently(
+        project.spark,
+        lambda: keep_run(project, run, trained, settings.model_name),
+        content_digest(matrix.rows, [FOLD]).collect,
+        lambda: report_on(trained, matrix, run.run_id, project.reports, settings).first(),
+    )
+    write_model_card(project.spark, project.model_folder(run.run_id), trained.model, report, settings)
+    run.tags.update({f"{row.fold}_digest": row.digest for row in digests})
+    return trained
 
 
-def train_and_keep(
-    payments: Payments, project: Project, settings: Settings = Settings(), refine: Refiner | None = None
-) -> FinishedRun:
-    """Train on raw payments, and keep the artifact, its model card, its scores, its report and the run's record.
+def offer_run(project: Project, run: Run, settings: Settings) -> dict[str, object]:
+    """Put a recorded run through the quality gate, and give its ``rounds``, quality, ``outcome`` and ``model_version``.
 
-    A run that fails or is interrupted is recorded as aborted. ``refine``, such as a search, gets the featurised
-    folds and chooses the settings of the final fit.
+    The outcome is ``champion``, ``challenger`` or ``rejected``. A run that was registered earlier keeps its version,
+    and is ``superseded`` if its alias has moved on since.
     """
-    run = new_run(settings)
-    with project.tracker.recording(run):
-        matrix = FoldMatrix.of_payments(payments, settings)
-        if refine:
-            settings = refine(matrix, run)
-            run.params = settings.as_params()
-        trained = train_model(matrix, settings)
-        quality, digests, report = concurrently(
-            project.spark,
-            lambda: keep_run(project, run, trained, settings.model_name),
-            content_digest(matrix.rows, [FOLD]).collect,
-            lambda: report_on(trained, matrix, run.run_id, project.reports, settings).first(),
-        )
-        write_model_card(project.spark, project.model_folder(run.run_id), trained.model, report, settings)
-        run.tags.update({f"{row.fold}_digest": row.digest for row in digests})
-    return FinishedRun(run, matrix, trained, quality)
+    versions = project.registry.offer(project.tracker.runs(), settings.gate, [run.run_id])
+    version = versions.where(F.col("run_id") == run.run_id).first()
+    return {
+        "rounds": int(run.metrics[LOGGED_METRICS["best_iteration"]]),
+        **{name: run.metrics.get(LOGGED_METRICS[name]) for name in RANK_METRICS},
+        "outcome": next(iter(version.aliases), "superseded") if version else "rejected",
+        "model_version": version.model_version if version else None,
+    }
 
 
 def issue_model(payments: Payments, project: Project, settings: Settings = Settings()) -> DataFrame:
@@ -198,7 +194,10 @@ def issue_model(payments: Payments, project: Project, settings: Settings = Setti
     row, and ``last_score`` what the trees up to the stop would have given. The rounds and their AUCs are as recorded.
     """
     settings = settings.changed(model={"kind": "boosted"}, stopping={"enabled": True})
-    run, matrix, trained, _ = train_and_keep(payments, project, settings)
+    run = new_run(settings)
+    with project.tracker.recording(run):
+        matrix = FoldMatrix.of_payments(payments, settings)
+        trained = train_and_keep(project, run, matrix, settings)
     artifact = RiskModel.load(project.model_folder(run.run_id))
     validation = payments.where(fold_conditions(payments.transactions, settings.split)[VALIDATION])
     rounds = {"best": len(artifact.ensemble.trees), "last": len(trained.all_trees.trees)}
@@ -213,26 +212,21 @@ def issue_model(payments: Payments, project: Project, settings: Settings = Setti
     )
 
 
-def train_and_register(
-    payments: Payments, project: Project, settings: Settings = Settings(), refine: Refiner | None = None
-) -> DataFrame:
+def train_and_register(payments: Payments, project: Project, settings: Settings = Settings()) -> DataFrame:
     """Run the whole training on raw payments and offer the model to the registry.
 
     The ``outcome`` is ``champion``, ``challenger`` or, below the quality gate, ``rejected``. A run that fails
-    or is interrupted registers nothing.
+    or is interrupted is recorded as aborted and registers nothing.
     """
-    run, matrix, trained, quality = train_and_keep(payments, project, settings, refine)
-    version = project.registry.offer(project.tracker.runs(), settings.gate, [run.run_id]).where("is_new").first()
-    outcome = Row(
-        n_train=matrix.size(TRAIN),
-        n_val=matrix.size(VALIDATION),
-        fraud_rate=matrix.size(VALIDATION, 1) / matrix.size(VALIDATION),
-        n_features=len(matrix.names),
-        rounds=len(trained.model.ensemble.trees),
-        roc_auc=quality.roc_auc,
-        average_precision=quality.average_precision,
-        best_threshold=trained.model.getThreshold(),
-        outcome=version.aliases[0] if version else "rejected",
-        model_version=version.model_version if version else None,
-    )
-    return local_frame(project.spark, [outcome], OUTCOME_SCHEMA)
+    run = new_run(settings)
+    with project.tracker.recording(run):
+        matrix = FoldMatrix.of_payments(payments, settings)
+        trained = train_and_keep(project, run, matrix, settings)
+    facts = offer_run(project, run, settings) | {
+        "n_train": matrix.size(TRAIN),
+        "n_val": matrix.size(VALIDATION),
+        "fraud_rate": matrix.size(VALIDATION, 1) / matrix.size(VALIDATION),
+        "n_features": len(matrix.names),
+        "best_threshold": trained.model.getThreshold(),
+    }
+    return local_frame(project.spark, [[facts[name] for name in OUTCOME_TYPES]], sqltext.ddl(OUTCOME_TYPES))

@@ -19,6 +19,7 @@ from tests.support import assert_same_rows
 
 # Texts that are made up to break a careless CSV writer, with numbers that need all their digits.
 AWKWARD = [(' a, "b" ', 0.1 + 0.2), ("two\nlines", 1e-300), ("back\\slash \\N", -0.0), ("東京 😀", None), (None, 5e22)]
+AWKWARD += [("carriage\rreturn", 1.0), ("# both\r\nends\r", 2.0)]
 
 
 def csv_rows(folder: str) -> list[dict]:
@@ -43,6 +44,7 @@ def test_values_survive_in_every_format(spark, tmp_path):
     fields = [row.values() for row in csv_rows(manifest["csv"]["location"])]
     assert_same_rows([(text or None, float(x) if x else None) for text, x in fields], AWKWARD, tolerance=0)
     assert_same_rows(release.read("csv"), AWKWARD, tolerance=0)
+    assert set(pd.concat(map(pd.read_csv, manifest["csv"]["files"])).text.dropna()) == dict(AWKWARD).keys() - {None}
 
 
 def test_a_null_in_a_csv_of_one_column_is_still_a_row(spark, tmp_path):
