@@ -20,7 +20,7 @@ from riskframe.schema import AMOUNT, KEY, LABEL, TIME, TRAIN, VALIDATION
 from riskframe.session import concurrently, map_concurrently
 from riskframe.settings import EvaluationSettings, Settings
 from riskframe.sources.results import read_partitions, write_partitions
-from riskframe.sources.storage import checkpoint, local_frame
+from riskframe.sources.storage import checkpoint, exists, local_frame
 from riskframe.sources.tables import Payments
 
 RUN = ["run_id"]
@@ -56,9 +56,12 @@ def write_report(
         tables["segments"] = lambda: ranking.segment_metrics(segmented, segments, settings.min_segment_rows, RUN)
 
     report_id = uuid.uuid4().hex
+    # A run may now have no rows in a table in which its earlier report had some.
+    again = {row.run_id for row in sweep.select(*RUN).distinct().collect()} if exists(spark, folder) else ()
 
     def write(name: str) -> None:
-        write_partitions(tables[name]().withColumn("report_id", F.lit(report_id)), f"{folder}/{name}", "run_id")
+        rows = tables[name]().withColumn("report_id", F.lit(report_id))
+        write_partitions(rows, f"{folder}/{name}", "run_id", also=again)
 
     summary, _ = concurrently(
         spark,

@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import logging
 import re
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 from urllib.parse import unquote
 
@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from riskframe.sources.storage import (
+    create_folder,
     local_frame,
     matching_paths,
     numbered_folder,
@@ -68,10 +69,14 @@ def reader(spark: SparkSession, schema: Schema | None, file_format: str) -> Data
     return configured.schema(schema) if schema else configured
 
 
-def _write_revision(df: DataFrame, path: str, file_format: str, partition_by: str | None = None) -> str:
+def _write_revision(
+    df: DataFrame, path: str, file_format: str, partition_by: str | None = None, emptied: Sequence[str] = ()
+) -> str:
     folder = numbered_folder(df.sparkSession, f"{path}/{REVISIONS}", "revision=")
     description = {"format": file_format, "schema": df.schema.toNullable().jsonValue(), "partition_by": partition_by}
     write_document(df.sparkSession, f"{folder}/{DESCRIPTION}", description)
+    for partition in emptied:
+        create_folder(df.sparkSession, f"{folder}/{partition}")
     # A null that is alone on its line needs the marker, because readers skip blank lines.
     options = READ_OPTIONS if len(df.columns) - bool(partition_by) == 1 else WRITE_OPTIONS
     df.write.save(folder, file_format, "append", partition_by, **options[file_format])
@@ -95,9 +100,16 @@ def read_result(
     return reader(spark, schema, file_format).load(finished[-1])
 
 
-def write_partitions(df: DataFrame, path: str, column: str, file_format: str = "parquet") -> None:
-    """Replace the partitions of the table at ``path`` for which ``df`` has rows, and no others."""
-    _write_revision(df, path, file_format, column)
+def write_partitions(
+    df: DataFrame, path: str, column: str, file_format: str = "parquet", also: Collection[str] = ()
+) -> None:
+    """Replace the partitions for which ``df`` has rows and, even if that empties them, those of the values ``also``."""
+    stored = [folder.rpartition("/")[2] for folder in current_partitions(df.sparkSession, path)] if also else []
+    _write_revision(df, path, file_format, column, [name for name in stored if _value_of(name) in also])
+
+
+def _value_of(partition: str) -> str:
+    return unquote(partition.partition("=")[2])
 
 
 def current_partitions(spark: SparkSession, path: str) -> list[str]:
@@ -133,7 +145,7 @@ def read_partitions(
     if schema is None:
         if not folders:
             raise FileNotFoundError(f"no rows have been stored in {path}")
-        schema = reader(spark, None, file_format).load(folders[0]).schema.add(column, "string")
+        schema = StructType.fromJson(read_document(spark, f"{folders[-1].rpartition('/')[0]}/{DESCRIPTION}")["schema"])
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     if not folders:
         return local_frame(spark, [], struct)
@@ -177,7 +189,7 @@ class StoredTable:
             named = [("", folder) for folder in finished]
         versions: dict[str, list[str]] = {}
         for name, folder in named:
-            versions.setdefault(unquote(name.partition("=")[2]), []).append(folder)
+            versions.setdefault(_value_of(name), []).append(folder)
         return cls(spark, path, described["format"], schema, column, versions)
 
     @property

@@ -8,10 +8,12 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from riskframe.plans.evaluation import write_report
 from riskframe.plans.publication import RunResults
 from riskframe.queries import experiments
+from riskframe.settings import EvaluationSettings
 from riskframe.sources.publishing import Export, current_release, publish, register, releases
-from riskframe.sources.results import StoredTable, write_partitions, write_result
+from riskframe.sources.results import StoredTable, stored_tables, write_partitions, write_result
 from riskframe.sources.storage import local_frame
 from riskframe.streaming.io import BatchTable
 from tests import made_up
@@ -99,6 +101,19 @@ def test_a_catalog_table_takes_new_columns_and_replaces_no_foreign_table(spark,
     assert spark.table("someone_elses").count() == 1
 
 
+def test_a_report_that_is_written_again_publishes_none_of_its_earlier_rows(spark, tmp_path):
+    def report(run_ids: list[str], min_rows: int) -> None:
+        scores = made_up.scored(spark, [0, 1], [0.25, 0.5]).withColumn("ProductCD", F.lit("W"))
+        settings = EvaluationSettings(min_segment_rows=min_rows, resamples=0)
+        write_report(scores.withColumn("run_id", F.explode(F.lit(run_ids))), f"{tmp_path}/reports", settings)
+        register(stored_tables(spark, str(tmp_path))["reports_segments"], "risk.segments")
+
+    report(["a", "b"], min_rows=1)
+    report(["a"], min_rows=3)
+    for rows in (spark.table("risk.segments"), StoredTable.open(spark, f"{tmp_path}/reports/segments").rows()):
+        assert_same_rows(rows.select("run_id", "n_rows"), [("b", 2)])
+
+
 def test_a_streams_table_is_published_with_its_batch_numbers(spark, tmp_path):
     batches = BatchTable(spark, str(tmp_path), "id bigint", "json")
     for number in range(2):
