@@ -113,6 +113,9 @@ class RepairParser:
         self._accepting = self._state_after([next(iter(grammar.rules))])
         for name, body in grammar.productions:
             self._reductions.setdefault(self._state_after(body), []).append((name, len(body)))
+        # Any other state can only be reduced, so no stack waits there.
+        self._resting = sorted({self._accepting, *(state for state, _ in self._moves)})
+        self._forks = {(state, symbol): list(self._shift(self._stacks[state], symbol)) for state, symbol in self._moves}
 
     def _state_after(self, symbols: Iterable[str]) -> int:
         state = START
@@ -125,8 +128,8 @@ class RepairParser:
 
     def legal_pairs(self) -> list[str]:
         """The pairs of role initials that can follow each other."""
-        initials = sorted({symbol for _, symbol in self._moves} - set(self.grammar.rules))
-        after = {(first, top) for first in initials for stack in self._stacks for top, _ in self._shift(stack, first)}
+        initials = {symbol for _, symbol in self._moves} - set(self.grammar.rules)
+        after = {(first, top) for (_, first), forks in self._forks.items() if first in initials for top, _ in forks}
         return sorted({first + second for first, top in after for second in initials if (top, second) in self._moves})
 
     def repair(self, initials: str, faults: str, entry: int = START, exit: int = END) -> Repair:
@@ -135,8 +138,7 @@ class RepairParser:
 
     def passages(self, initials: str, faults: str) -> list[Passage]:
         """The best way through a part of a conversation between any two top states."""
-        entries = range(len(self._stacks))
-        found = [(entry, *way) for entry in entries for way in self._parse(initials, faults, entry).items()]
+        found = [(entry, *way) for entry in self._resting for way in self._parse(initials, faults, entry).items()]
         ranks = _ranks(repair.audit for *_, repair in found)
         return [Passage(entry, exit, repair.cost, ranks[repair.audit]) for entry, exit, repair in found]
 
@@ -159,7 +161,7 @@ class RepairParser:
         for repair, stack in heads.values():
             _merge(merged, repair.then(DELETE, self.costs.delete), stack)
             for symbol, *edit in () if fault in (BLANK, DUPLICATE) else readings:
-                for fork in self._shift(stack, symbol):
+                for fork in self._forks.get((stack.top, symbol), ()):
                     _merge(merged, repair.then(*edit), fork)
         return merged
 
@@ -168,17 +170,19 @@ class RepairParser:
         while waiting:
             repair, stack = merged[waiting.pop()]
             for role in self.grammar.assignable:
-                for fork in self._shift(stack, role[0]):
+                for fork in self._forks.get((stack.top, role[0]), ()):
                     if _merge(merged, repair.then(INSERT, self.costs.insert, role), fork):
                         waiting.append(fork.top)
         return merged
 
     def _shift(self, stack: Stack, symbol: str) -> Iterator[Stack]:
-        """The stack with a symbol pushed, and every stack that reductions make of it; none if it cannot follow."""
+        """Every stack that pushing a symbol and then reducing can leave at rest; none if it cannot follow."""
         state = self._moves.get((stack.top, symbol))
         if state is None:
             return
-        yield (pushed := Stack(state, stack))
+        pushed = Stack(state, stack)
+        if state in self._resting:
+            yield pushed
         for name, length in self._reductions.get(state, ()):
             base = pushed
             for _ in range(length):
