@@ -6,6 +6,7 @@ import pytest
 from riskframe.cli import available_queries, main
 from riskframe.settings import Settings, load_settings
 from riskframe.sources.results import write_result
+from tests.support import assert_same_rows
 
 
 def test_overrides_win_over_the_file_and_the_file_over_defaults(tmp_path):
@@ -60,3 +61,25 @@ def test_a_written_table_can_be_exported_and_registered(spark, tmp_path, capsys)
     (location,) = re.findall(rf"{tmp_path}/exported/[^ |]+", capsys.readouterr().out)
     main(["register", f"{tmp_path}/table", "from_the_command_line"])
     assert spark.read.csv(location, header=True).count() == 2 == spark.table("from_the_command_line.table").count()
+
+
+def test_delivered_files_are_merged_and_monitored_and_runs_are_published(spark, tiny_dir, tmp_path, capsys):
+    # The two payments are made up.
+    lines = "TransactionAmt,isFraud,TransactionID,TransactionDT", "5,0,1,9", "7,1,2,9"
+    (tmp_path / "train_transaction.csv").write_text("\n".join(lines))
+    main(["merge", str(tmp_path), f"{tmp_path}/tables"])
+    assert f"{tmp_path}/tables/train_transaction.parquet" in capsys.readouterr().out
+    main(["monitor", tiny_dir, str(tmp_path), f"{tmp_path}/decay"])
+    assert set(pd.read_parquet(*tmp_path.glob("decay/*/weekly_report")).n_rows) == {2}
+
+    first, *others = pd.read_parquet(f"{tiny_dir}/run_scores.parquet").run_id.unique()
+    main(["publish", tiny_dir, f"{tmp_path}/shared", "--leave-out", first, "--database", "shared"])
+    assert_same_rows(spark.sql("SELECT run_id FROM shared.reports"), zip(others))
+
+
+def test_stored_payments_answer_a_stream_of_calls(spark, tiny_dir, tmp_path):
+    calls, store = f"{tiny_dir}/score_requests.parquet", f"{tmp_path}/store"
+    main(["store-payments", tiny_dir, store])
+    main(["answer-stream", tiny_dir, store, calls, f"{tmp_path}/job", "--explain", "3", "--save", f"{tmp_path}/out"])
+    answers = pd.read_parquet(tmp_path / "out")
+    assert len(answers) == len(pd.read_parquet(calls)) and set(answers.top_features.dropna().map(len)) == {3}
