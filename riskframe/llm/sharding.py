@@ -1,62 +1,74 @@
 """A uniform shuffle into shards of exact sizes, through a hypergeometric communication matrix.
 
-In a uniformly random permutation, the numbers of rows that go from each source partition to each target block
-follow a multivariate hypergeometric law. Drawing that matrix first, permuting every source, sending consecutive
-runs of the drawn lengths, and permuting every target gives a uniform permutation with one exchange and no global
-sort (Gustedt, "Efficient sampling of random permutations", 2008). The rows pass through DataFrame functions only.
+In a uniformly random permutation, the numbers of rows that go from each source partition to each shard follow a
+multivariate hypergeometric law. Drawing that matrix first, permuting every source, sending consecutive runs of the
+drawn lengths, and permuting every shard gives a uniform permutation with one exchange and no global sort (Gustedt,
+"Efficient sampling of random permutations", 2008). The rows pass through DataFrame functions only.
+
+A shard is permuted by many tasks: each row falls into one of its *blocks* at random, and each block is sorted by a
+random number. A matrix that would be too large is drawn in levels. The rows then go to *spans* of neighbouring
+shards first, and the blocks of a span are the sources of its own, smaller matrix.
 """
 
 from __future__ import annotations
 
+import json
 import math
-from collections.abc import Sequence
-from itertools import accumulate
+from collections.abc import Iterator, Sequence
+from functools import partial
+from itertools import count, islice
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from riskframe.functions import sqltext
 from riskframe.llm.frames import numbered_table, seeded_hash
 from riskframe.session import parallelism
-from riskframe.sources.storage import checkpoint
+from riskframe.sources.storage import checkpoint, new_folder, write_text
 
 # monotonically_increasing_id counts a partition's rows in its low bits.
 ROW_NUMBER_MASK = (1 << 33) - 1
 # numpy draws hypergeometric numbers only from populations below this size.
 MAX_URN = 10**9
+CELLS_PER_FILE = 1 << 20
+RANKS_PER_ARRAY = 1 << 16
 
 
-def shuffle_into_shards(rows: DataFrame, shards: int, seed: int = 0, max_blocks: int = 2048) -> DataFrame:
+def shuffle_into_shards(rows: DataFrame, shards: int, seed: int = 0, max_cells: int = 1 << 25) -> DataFrame:
     """Shuffle rows uniformly, and add each one's ``shard`` and its ``slot`` there, gapless from 0.
 
-    Shard sizes differ by at most one row, the larger ones coming first. A shard is built in several blocks, so no
-    task holds a whole one. ``max_blocks`` bounds the source partitions and the target blocks, and with them the
-    matrix, which is drawn from row counts alone. The same input partitions and seed give the same result.
+    Shard sizes differ by at most one row, the larger ones coming first. Every step has at least as many tasks as the
+    input has partitions with rows. The matrix is drawn from row counts alone and broadcast, four bytes a cell. If
+    partitions times shards exceeds ``max_cells``, it is drawn in levels of that size, at one exchange a level; the
+    default takes a million partitions to 33 shards in one and to 1,000 in two. The same input partitions,
+    parallelism and seed give the same result.
 
     No value is looked at, so nulls, long texts, repeated rows and hot keys are rows like any other. All columns are
     kept, except that ``shard`` and ``slot`` are replaced. With fewer rows than shards the last shards stay empty,
     and an empty table gives an empty result.
     """
-    if shards < 1 or max_blocks < 1:
-        raise ValueError("shards and max_blocks must be positive")
+    if shards < 1 or max_cells < 1:
+        raise ValueError("shards and max_cells must be positive")
+    spark, random = rows.sparkSession, np.random.default_rng(seed)
     # The checkpoint fixes the partitions, so the counts stay true if an executor is lost before the exchange.
-    sources = checkpoint(_permute_partitions(rows.coalesce(max_blocks), seed))
-    counts = dict(sources.groupBy("source").count().collect())
-    source_sizes = [counts.get(source, 0) for source in range(max(counts, default=0) + 1)]
-
-    per_shard = max(min(math.ceil(parallelism(rows.sparkSession) / shards), max_blocks // shards), 1)
-    block_sizes = [_even_parts(size, per_shard) for size in _even_parts(sum(source_sizes), shards)]
-    first_slots = [first for sizes in block_sizes for first in accumulate(sizes[:-1], initial=0)]
-    matrix = communication_matrix(source_sizes, np.ravel(block_sizes), np.random.default_rng(seed))
-
-    draw = seeded_hash(seed, "receive", "source", "rank").alias("draw")
-    received = _with_blocks(sources, matrix).select("row", "block", draw).repartitionById(len(first_slots), "block")
-    place = F.row_number().over(Window.partitionBy("block").orderBy("draw")) - 1
-    first_slot = F.expr(sqltext.array(f"{slot}L" for slot in first_slots))[F.col("block")]
-    received = received.withColumn("slot", first_slot + place)
-    placed = F.col("row").withField("shard", F.expr(f"int(block DIV {per_shard})")).withField("slot", F.col("slot"))
-    return received.select(placed.alias("row")).select("row.*")
+    sources = checkpoint(_permute_partitions(rows, seed))
+    sizes = _counts(sources, "source", 1).reshape(1, -1)
+    tasks, spans = max(sizes.size, parallelism(spark)), [np.array(_even_parts(int(sizes.sum()), shards))]
+
+    for level in count():
+        fan_out = min(max(max_cells // sizes.size, 2), max(map(len, spans)))
+        parts = [np.array_split(span, min(fan_out, len(span))) for span in spans]
+        runs = _stored_runs(spark, _draw_runs(sizes, parts, random), fan_out)
+        spans = [part for own in parts for part in own]
+        per_span = math.ceil(tasks / len(spans))
+        send = partial(_with_blocks, runs=runs, fan_out=fan_out, per_span=per_span, seed=seed, level=level)
+
+        sizes = _counts(send(_all_ranks(runs, tasks)), "block", len(spans) * per_span).reshape(len(spans), per_span)
+        received = send(sources).select("row", "block", "draw").repartitionById(sizes.size, "block")
+        rank = F.row_number().over(Window.partitionBy("block").orderBy("draw")).cast("bigint") - 1
+        sources = received.select("row", F.col("block").alias("source"), rank.alias("rank"))
+        if len(spans) == shards:
+            return _with_places(sources, sizes)
 
 
 def write_shards(sharded: DataFrame, folder: str) -> None:
@@ -98,11 +110,56 @@ def _permute_partitions(rows: DataFrame, seed: int) -> DataFrame:
     return permuted.select("row", F.spark_partition_id().alias("source"), rank)
 
 
-def _with_blocks(sources: DataFrame, matrix: np.ndarray) -> DataFrame:
-    """Add ``block``: the number of its source's runs that end at or before a row's rank, by binary search."""
-    ends = numbered_table(sources.sparkSession, matrix.cumsum(axis=1).tolist(), "array<bigint>", "source", "ends")
-    rows, block = sources.join(F.broadcast(ends), "source").withColumn("block", F.lit(0)), F.col("block")
-    for bit in reversed(range(matrix.shape[1].bit_length())):
-        further = block + (1 << bit)
-        rows = rows.withColumn("block", F.when(F.get("ends", further - 1) <= F.col("rank"), further).otherwise(block))
-    return rows
+def _counts(rows: DataFrame, column: str, at_least: int) -> np.ndarray:
+    """The number of rows for each value of a column that numbers tasks from 0."""
+    counts = dict(rows.groupBy(column).count().collect())
+    sizes = np.zeros(max(max(counts, default=0) + 1, at_least), np.int64)
+    sizes[list(counts)] = list(counts.values())
+    return sizes
+
+
+def _draw_runs(sizes: np.ndarray, parts: Sequence[Sequence[np.ndarray]], random: np.random.Generator) -> Iterator[dict]:
+    """Per source, the ranks at which its runs end, and the span that gets the first run.
+
+    ``sizes`` has a row for each present span, and ``parts`` the narrower spans that it is split into.
+    """
+    source, first_span = count(), 0
+    for source_sizes, targets in zip(sizes, parts):
+        for lengths in communication_matrix(source_sizes.tolist(), [target.sum() for target in targets], random):
+            yield {"source": next(source), "first_span": first_span, "ends": lengths.cumsum().tolist()}
+        first_span += len(targets)
+
+
+def _stored_runs(spark: SparkSession, runs: Iterator[dict], fan_out: int) -> DataFrame:
+    """The matrix as a table on shared storage. As a literal, it would be copied with every plan."""
+    folder, files = new_folder(spark, "matrix"), count()
+    while lines := [json.dumps(run) for run in islice(runs, math.ceil(CELLS_PER_FILE / fan_out))]:
+        write_text(spark, f"{folder}/{next(files)}.json", "\n".join(lines))
+    return spark.read.json(folder, "source int, first_span int, ends array<int>", mode="FAILFAST")
+
+
+def _all_ranks(runs: DataFrame, tasks: int) -> DataFrame:
+    """The ``source`` and ``rank`` of every row. They decide its block, so blocks are counted without reading rows."""
+    sizes = runs.selectExpr("source", "bigint(element_at(ends, -1)) AS size").where("size > 0")
+    starts = sizes.withColumn("start", F.expr(f"explode(sequence(0L, size - 1, {RANKS_PER_ARRAY}))"))
+    ranks = f"explode(sequence(start, least(start + {RANKS_PER_ARRAY}, size) - 1)) AS rank"
+    return starts.repartition(tasks, "source", "start").selectExpr("source", ranks)
+
+
+def _with_blocks(rows: DataFrame, runs: DataFrame, fan_out: int, per_span: int, seed: int, level: int) -> DataFrame:
+    """Add a random ``draw``, and a ``block`` of the span whose run holds the row's rank, found by binary search."""
+    rows, run = rows.join(F.broadcast(runs), "source").withColumn("run", F.lit(0)), F.col("run")
+    for bit in reversed(range(fan_out.bit_length())):
+        further = run + (1 << bit)
+        rows = rows.withColumn("run", F.when(F.get("ends", further - 1) <= F.col("rank"), further).otherwise(run))
+    rows = rows.withColumn("draw", seeded_hash(seed, f"receive {level}", "source", "rank"))
+    return rows.withColumn("block", F.expr(f"int((first_span + run) * {per_span} + pmod(draw, {per_span}))"))
+
+
+def _with_places(blocks: DataFrame, sizes: np.ndarray) -> DataFrame:
+    """The rows' own columns with ``shard`` and ``slot``, given the sizes of each shard's blocks."""
+    first_slots = (sizes.cumsum(axis=1) - sizes).ravel().tolist()
+    offsets = numbered_table(blocks.sparkSession, first_slots, "bigint", "source", "first_slot")
+    shard, slot = F.expr(f"int(source DIV {sizes.shape[1]})"), F.col("first_slot") + F.col("rank")
+    placed = F.col("row").withField("shard", shard).withField("slot", slot)
+    return blocks.join(F.broadcast(offsets), "source", "left").select(placed.alias("row")).select("row.*")

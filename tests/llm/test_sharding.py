@@ -5,7 +5,7 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
-from riskframe.llm import queries
+from riskframe.llm import queries, sharding
 from riskframe.llm.sharding import communication_matrix, shuffle_into_shards, write_shards
 from tests.llm.support import documents, odd_documents
 from tests.support import assert_same_rows, physical_plan, records
@@ -23,11 +23,12 @@ def test_the_query_carries_every_text_to_a_place_of_its_own(spark, data_dir):
     assert_same_rows(result.select(["shard", "slot"]), even_places(len(texts), 24))
 
 
-def test_a_skewed_input_is_shuffled_uniformly_in_one_exchange(spark):
+@pytest.mark.parametrize("max_cells, exchanges", [(30, 1), (29, 2)])
+def test_a_skewed_input_is_shuffled_uniformly_in_one_exchange_a_level(spark, max_cells, exchanges):
     rows = spark.range(0, 8000, 1, 1).union(spark.range(8000, 12_002, 1, 9))
-    sharded = shuffle_into_shards(rows, 3, max_blocks=6)
+    sharded = shuffle_into_shards(rows, 3, max_cells=max_cells)
     plan = physical_plan(sharded)
-    assert plan.count("Exchange") - plan.count("BroadcastExchange") == 1 and "Python" not in plan
+    assert plan.count("Exchange") - plan.count("BroadcastExchange") == exchanges and "Python" not in plan
 
     result = sharded.toPandas().sort_values(["shard", "slot"], ignore_index=True)
     assert_same_rows(result[["shard", "slot"]].itertuples(index=False), even_places(12_002, 3))
@@ -36,11 +37,21 @@ def test_a_skewed_input_is_shuffled_uniformly_in_one_exchange(spark):
     assert 45 < ((cells - cells.mean()) ** 2 / cells.mean()).sum() < 130 and abs(result.id.autocorr()) < 0.04
 
     def order(seed: int) -> list[int]:
-        return [row.id for row in shuffle_into_shards(rows, 3, seed, 6).orderBy("shard", "slot").collect()]
+        return [row.id for row in shuffle_into_shards(rows, 3, seed, max_cells).orderBy("shard", "slot").collect()]
 
     assert order(0) == list(result.id) != order(1)
 
 
+@pytest.mark.parametrize("max_cells", [1 << 25, 1])
+def test_the_tasks_follow_the_partitions_of_the_input(spark, monkeypatch, max_cells):
+    monkeypatch.setattr(sharding, "CELLS_PER_FILE", 100)
+    monkeypatch.setattr(sharding, "RANKS_PER_ARRAY", 64)
+    sharded = shuffle_into_shards(spark.range(0, 14_003, 1, 70), 7, max_cells=max_cells)
+    result = sharded.selectExpr("*", "spark_partition_id() AS task").toPandas()
+    assert_same_rows(result[["shard", "slot"]].itertuples(index=False), even_places(14_003, 7))
+    assert result.id.nunique() == 14_003 and result.task.nunique() == 70 and result.task.value_counts().max() < 280
+
+
 def test_the_matrix_follows_the_hypergeometric_law():
     random = np.random.default_rng(0)
     corners = Counter(int(communication_matrix([3, 0, 3], [2, 4], random)[0, 0]) for _ in range(4000))
