@@ -1,5 +1,8 @@
 """Near-duplicate embeddings: E8 lattice hashing finds the candidates, and their cosine decides.
 
+The search shuffles short codes, which prove nearly every candidate's cosine to be above or below the threshold.
+Whole vectors are fetched only for the rows of the pairs left in doubt, and those are verified in a second pass.
+
 Pairs never leave a task. A pair is counted in the first table in which it meets, and a task returns one row per
 linked vector, with its count and one link of a spanning forest. Three steps keep large groups from piling up:
 
@@ -12,7 +15,7 @@ linked vector, with its count and one link of a spanning forest. Three steps kee
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
 from functools import partial
 
 import numpy as np
@@ -23,16 +26,21 @@ from pyspark.sql import functions as F
 
 from riskframe.llm.batches import range_pairs, scramble, whole_groups
 from riskframe.llm.components import Forest, with_component_ids
-from riskframe.llm.frames import attach_groups, pick
+from riskframe.llm.frames import BROADCAST_VERDICTS, attach_groups, pick
 from riskframe.llm.lattice import LatticeTables
+from riskframe.llm.vector_codes import CODE_SCHEMA, Codec, Codes, unit_vectors
+from riskframe.operators.joins import one_per_key
 from riskframe.sources.storage import checkpoint
 
+# This many distinct vectors show where the balls are and how far apart vectors usually lie.
 BALL_SAMPLE = 2048
 MIN_SAMPLED_MEMBERS = 4
 NO_BALL = -1
+BUCKET_ROWS = 512
 # An average route is this many times smaller than a chunk, because the central ones are fuller than average.
-ROUTE_HEADROOM = 8
-VALUES_PER_BLOCK = 1 << 21
+ROUTE_HEADROOM = 2
+VALUES_PER_CHUNK, VALUES_PER_BLOCK = 1 << 24, 1 << 22
+ENTRY_SCHEMA = "tile bigint, side tinyint, routing int, node bigint, ball bigint"
 
 
 def embedding_components(
@@ -40,7 +48,7 @@ def embedding_components(
     threshold: float = 0.95,
     recall: float = 0.995,
     probes: int = 24,
-    chunk_rows: int = 4096,
+    chunk_rows: int = 65_536,
     seed: int = 0,
     id_column: str = "vec_id",
     vector_column: str = "embedding",
@@ -60,23 +68,27 @@ def embedding_components(
     usable = F.expr("forall(vector, x -> abs(x) < double('Infinity')) AND exists(vector, x -> x != 0)")
     digest = F.when(usable, F.unhex(F.sha2(F.col("vector").cast("string"), 256)))
     rows = pick(vectors, id=id_column, vector=vector_column).withColumn("digest", digest)
-    copies = [F.first("vector").alias("vector"), F.min("id").alias("first_id"), F.count("*").alias("n_rows")]
-    distinct = rows.where(usable).groupBy("digest").agg(*copies)
-    distinct = checkpoint(distinct.withColumn("node", F.monotonically_increasing_id()))
-
-    n_routes = distinct.count() * ROUTE_HEADROOM / chunk_rows
-    tables = LatticeTables.plan(threshold, recall, n_routes, probes, seed)
-    sample = distinct.orderBy("digest").limit(BALL_SAMPLE).select("vector").toArrow()["vector"]
-    centres = _ball_centres(sample, threshold, max(len(sample) / max(n_routes, 1), MIN_SAMPLED_MEMBERS))
-    hashed = checkpoint(_with_routes(distinct.select("node", "n_rows", "vector"), tables, centres, threshold))
-
-    tiles = _tiles(hashed, chunk_rows).repartition("tile").sortWithinPartitions("table", "tile")
-    link = partial(_link_tiles, tables=tables, threshold=threshold)
-    found = tiles.mapInArrow(link, "node bigint, neighbour bigint, n_links bigint")
-    found = checkpoint(found.unionByName(_ball_links(hashed)))
-
-    counts = found.groupBy("node").agg(F.sum("n_links").alias("n_links"))
-    results = with_component_ids(distinct.drop("vector"), found).join(counts, "node", "left")
+    codec, originals = Codec(threshold), rows.where(usable)
+    distinct = checkpoint(_distinct_codes(originals, codec).withColumn("node", F.monotonically_increasing_id()))
+
+    n_vectors, longest = distinct.selectExpr("count(*)", "coalesce(max(length(code)), 1)").first()
+    n_buckets, chunk_rows = n_vectors / BUCKET_ROWS, min(chunk_rows, math.ceil(VALUES_PER_CHUNK / longest))
+    sampled = distinct.orderBy("digest").limit(BALL_SAMPLE).select("code", "slack").toArrow()
+    sample = [codes.units.astype(np.float64) for _, codes in codec.decode(sampled)]
+    per_route = chunk_rows / ROUTE_HEADROOM / BUCKET_ROWS
+    tables = LatticeTables.plan(threshold, recall, n_buckets, probes, seed, per_route, _usual_cosine(sample))
+    centres = _ball_centres(sample, threshold, max(len(sampled) / max(n_buckets, 4), MIN_SAMPLED_MEMBERS))
+    hashed = checkpoint(_with_routes(distinct.select("node", "n_rows", "code", "slack"), tables, centres, codec))
+
+    found = checkpoint(_search(_tiles(hashed, chunk_rows), tables, codec))
+    links, doubts = found.unionByName(_ball_links(hashed), allowMissingColumns=True), found.where("in_doubt")
+    if n_doubts := doubts.count():
+        verified = _search(_with_vectors(doubts, n_doubts, distinct, originals), tables, codec)
+        links = links.unionByName(checkpoint(verified))
+    links = links.where("n_links > 0").select("node", "neighbour", "n_links")
+
+    counts = links.groupBy("node").agg(F.sum("n_links").alias("n_links"))
+    results = with_component_ids(distinct.drop("code", "slack"), links).join(counts, "node", "left")
     results = results.selectExpr("digest", "n_rows", "coalesce(n_links, 0) + n_rows - 1 AS n_links", "component_id")
     labelled = attach_groups(rows.drop("vector"), checkpoint(results), "digest", spread_by="id")
     component_id = F.coalesce("component_id", "id")
@@ -88,21 +100,31 @@ def embedding_components(
     )
 
 
-def _unit_vectors(vectors: pa.Array | pa.ChunkedArray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each vector length: the positions of those vectors, and a matrix of them scaled to length 1."""
-    lengths = pc.list_value_length(vectors).to_numpy()
-    for length in np.unique(lengths):
-        positions = np.flatnonzero(lengths == length)
-        matrix = pc.list_flatten(vectors.take(positions)).to_numpy().astype(np.float64).reshape(-1, length)
-        # Scaling by the largest value first keeps the squares from overflowing or vanishing.
-        matrix /= np.abs(matrix).max(axis=1, keepdims=True)
-        yield positions, matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
+def _distinct_codes(rows: DataFrame, codec: Codec) -> DataFrame:
+    """Per ``digest``, the vector's code, its ``first_id`` and its ``n_rows``."""
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for positions, units in unit_vectors(batch["vector"]):
+                keys, (code, slack) = batch.drop_columns("vector").take(positions), codec.encode(units)
+                yield keys.append_column("code", code).append_column("slack", slack)
+
+    coded = rows.mapInArrow(encode, f"{rows.drop('vector').schema.toDDL()}, {CODE_SCHEMA}")
+    copies = F.first(F.struct("code", "slack")).alias("coded"), F.min("id").alias("first_id")
+    distinct = coded.groupBy("digest").agg(*copies, F.count("*").alias("n_rows"))
+    return distinct.select("digest", "coded.*", "first_id", "n_rows")
+
 
+def _usual_cosine(sample: Sequence[np.ndarray]) -> float:
+    """The median cosine between sampled vectors of the most common length. A large group hardly moves it."""
+    units = max(sample, key=len, default=())
+    return float(np.median(np.einsum("ij,ij->i", units[1:], units[:-1]))) if len(units) > 1 else 0.0
 
-def _ball_centres(sample: pa.ChunkedArray, threshold: float, min_members: float) -> dict[int, np.ndarray]:
+
+def _ball_centres(sample: Sequence[np.ndarray], threshold: float, min_members: float) -> dict[int, np.ndarray]:
     """By vector length, the centres of the dense groups in a sample. They only save work."""
     centres: dict[int, list[np.ndarray]] = {}
-    for _, units in _unit_vectors(sample):
+    for units in sample:
         near = units @ units.T >= threshold
         while (members := np.flatnonzero(near[near.sum(axis=1).argmax()])).size >= min_members:
             centre = units[members].sum(axis=0)
@@ -111,21 +133,20 @@ def _ball_centres(sample: pa.ChunkedArray, threshold: float, min_members: float)
     return {length: np.array(found) for length, found in centres.items()}
 
 
-def _with_routes(
-    distinct: DataFrame, tables: LatticeTables, centres: dict[int, np.ndarray], threshold: float
-) -> DataFrame:
-    """Add each vector's ``ball`` and its ``routes``, one per table."""
-    within_half_angle = math.sqrt((1 + threshold) / 2) + 1e-9
+def _with_routes(distinct: DataFrame, tables: LatticeTables, centres: dict[int, np.ndarray], codec: Codec) -> DataFrame:
+    """Add each vector's ``ball`` and its ``routes``, one per routing."""
+    radius = 2 * math.sin(math.acos(codec.threshold) / 4)
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for positions, units in _unit_vectors(batch["vector"]):
-                length, ball = units.shape[1], np.full(len(units), NO_BALL)
+            for positions, codes in codec.decode(batch):
+                length, ball = codes.units.shape[1], np.full(len(positions), NO_BALL)
                 if length in centres:
-                    inside = units @ centres[length].T >= within_half_angle
+                    cosines = codes.integers @ centres[length].T / codes.norms[:, None]
+                    inside = np.sqrt(np.maximum(2 - 2 * cosines, 0)) + codes.slack[:, None] <= radius
                     ball = np.where(inside.any(axis=1), length * BALL_SAMPLE + inside.argmax(axis=1), NO_BALL)
-                routes = np.column_stack([tables.routes(units, table) for table in range(tables.count)])
-                routes = pa.ListArray.from_arrays(np.arange(0, routes.size + 1, tables.count), routes.ravel())
+                routes = np.column_stack([tables.routes(codes.units, routing) for routing in range(tables.routings)])
+                routes = pa.ListArray.from_arrays(np.arange(0, routes.size + 1, tables.routings), routes.ravel())
                 yield batch.take(positions).append_column("ball", pa.array(ball)).append_column("routes", routes)
 
     return distinct.mapInArrow(route, f"{distinct.schema.toDDL()}, ball bigint, routes array<bigint>")
@@ -139,11 +160,11 @@ def _ball_links(hashed: DataFrame) -> DataFrame:
 
 
 def _tiles(hashed: DataFrame, chunk_rows: int) -> DataFrame:
-    """One row per vector, ``table`` and ``tile``. Rows meet if their ``side``s add up to 0.
+    """One row per vector, ``routing`` and ``tile``. Rows meet if their ``side``s add up to 0.
 
     In a crowded route, the largest ball gets the last chunks to itself, and those are not paired with each other.
     """
-    entries = hashed.select("node", "n_rows", "vector", "ball", F.posexplode("routes").alias("table", "route"))
+    entries = hashed.select("*", F.posexplode("routes").alias("routing", "route")).drop("routes")
     per_ball = entries.groupBy("route", "ball").agg(F.count("*").alias("size"))
     largest_ball = F.max(F.when(F.col("ball") != NO_BALL, F.struct("size", "ball")))
     routes = per_ball.groupBy("route").agg(F.sum("size").alias("n_rows"), largest_ball.alias("core"))
@@ -162,63 +183,126 @@ def _tiles(hashed: DataFrame, chunk_rows: int) -> DataFrame:
     return entries.withColumn("partner", F.explode(partners)).selectExpr(
         "xxhash64(route, least(chunk, partner), greatest(chunk, partner)) AS tile",
         "tinyint(sign(chunk - partner)) AS side",
-        "`table`",
+        "routing",
         "node",
         "n_rows",
         "ball",
-        "vector",
+        "code",
+        "slack",
     )
 
 
-def _link_tiles(batches: Iterator[pa.RecordBatch], tables: LatticeTables, threshold: float) -> Iterator[pa.RecordBatch]:
+def _with_vectors(doubts: DataFrame, n_doubts: int, distinct: DataFrame, rows: DataFrame) -> DataFrame:
+    """The tiles' rows that have a pair in doubt, with their codes and their whole ``vector``.
+
+    If they are at most ``BROADCAST_VERDICTS``, no other vector is shuffled. Beyond that, each is shuffled once.
+    """
+    nodes, vectors = distinct.drop("first_id"), rows.select("digest", "vector")
+    if n_doubts <= BROADCAST_VERDICTS:
+        nodes = nodes.join(F.broadcast(doubts.select("node")), "node", "left_semi")
+        vectors = vectors.join(F.broadcast(nodes.select("digest")), "digest", "left_semi")
+    whole = nodes.join(one_per_key(vectors, "digest").hint("merge"), "digest")
+    return doubts.drop("neighbour", "n_links", "in_doubt").join(whole.hint("merge"), "node")
+
+
+def _search(tiles: DataFrame, tables: LatticeTables, codec: Codec) -> DataFrame:
+    """Per tile and linked vector, its ``n_links`` there, a ``neighbour``, and whether a pair of it is ``in_doubt``.
+
+    Tiles of codes give the links that those prove. Tiles with a ``vector`` give the links among the other pairs.
+    """
+    schema = f"{ENTRY_SCHEMA}, neighbour bigint, n_links bigint, in_doubt boolean"
+    grouped = tiles.repartition("tile").sortWithinPartitions("routing", "tile")
+    return grouped.mapInArrow(partial(_link_tiles, tables=tables, codec=codec), schema)
+
+
+def _link_tiles(batches: Iterator[pa.RecordBatch], tables: LatticeTables, codec: Codec) -> Iterator[pa.RecordBatch]:
     for tiles in whole_groups(batches, "tile"):
-        for table in pc.unique(tiles["table"]).to_pylist():
-            in_table = tiles.filter(pc.equal(tiles["table"], table))
-            for positions, units in _unit_vectors(in_table["vector"]):
-                rows = in_table.drop_columns("vector").take(positions)
-                nodes, copies = rows["node"].to_numpy(), rows["n_rows"].to_numpy()
-                forest, n_links = Forest(len(nodes)), np.zeros(len(nodes), np.int64)
-                for left, right in _new_links(rows, units, tables, table, threshold):
-                    np.add.at(n_links, left, copies[right])
-                    np.add.at(n_links, right, copies[left])
-                    forest.link(left, right)
-                found = pa.record_batch({"node": nodes, "neighbour": nodes[forest.roots], "n_links": n_links})
-                yield found.filter(n_links > 0)
-
-
-def _new_links(
-    rows: pa.Table, units: np.ndarray, tables: LatticeTables, table: int, threshold: float
-) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The linked pairs of rows that meet in this table and in no earlier one."""
+        for routing in pc.unique(tiles["routing"]).to_pylist():
+            routed = pa.table(tiles).filter(pc.equal(tiles["routing"], routing))
+            for positions, codes in codec.decode(routed):
+                yield from _link_rows(routed.take(positions), codes, tables, routing, codec).to_batches()
+
+
+def _link_rows(rows: pa.Table, codes: Codes, tables: LatticeTables, routing: int, codec: Codec) -> pa.Table:
+    nodes, copies = rows["node"].to_numpy(), rows["n_rows"].to_numpy()
+    exact = next(unit_vectors(rows["vector"]))[1] if "vector" in rows.column_names else None
+    forest, n_links, in_doubt = Forest(len(nodes)), np.zeros(len(nodes), np.int64), np.zeros(len(nodes), bool)
+    for table in tables.of_routing(routing):
+        for left, right, is_proven in _near_pairs(rows, codes, tables, table, codec.link_distance):
+            is_link = is_proven
+            if exact is not None:
+                left, right = left[~is_proven], right[~is_proven]
+                is_link = np.einsum("ij,ij->i", exact[left], exact[right]) >= codec.threshold
+            new = _first_met(codes.units, left, right, tables, table)
+            unsure, linked = new[~is_link[new]], new[is_link[new]]
+            in_doubt[left[unsure]] = in_doubt[right[unsure]] = exact is None
+            np.add.at(n_links, left[linked], copies[right[linked]])
+            np.add.at(n_links, right[linked], copies[left[linked]])
+            forest.link(left[linked], right[linked])
+    entries = {name: rows[name] for name in ("tile", "side", "routing", "node", "ball")}
+    found = pa.table({**entries, "neighbour": nodes[forest.roots], "n_links": n_links, "in_doubt": in_doubt})
+    return found.filter((n_links > 0) | in_doubt)
+
+
+def _near_pairs(
+    rows: pa.Table, codes: Codes, tables: LatticeTables, table: int, distance: float
+) -> Iterator[tuple[np.ndarray, ...]]:
+    """Blocks of the pairs that meet in a table and may lie within ``distance``, and whether each surely does."""
     tile, side, ball = (rows[name].to_numpy() for name in ("tile", "side", "ball"))
-    cells = tables.cells(units, table)
+    buckets, cells = tables.buckets(codes.units, table), tables.cells(codes.units, table)
     home = cells[:, 0]
-    addresses = scramble((tile + side).view(np.uint64)) + home
-    visited = (scramble((tile - side).view(np.uint64))[:, None] + cells).ravel()
+    addresses = scramble((tile + side).view(np.uint64)) + buckets + home
+    visited = ((scramble((tile - side).view(np.uint64)) + buckets)[:, None] + cells).ravel()
     # Of two vectors in different cells, only the one with the lower key visits the other.
     visits = np.flatnonzero(cells >= home[:, None])
-    residents = np.argsort(addresses)
+    visits, residents = visits[np.argsort(visited[visits])], np.argsort(addresses)
     starts, stops = (np.searchsorted(addresses[residents], visited[visits], end) for end in ("left", "right"))
-    for visit, resident in range_pairs(starts, stops, max(VALUES_PER_BLOCK // units.shape[1], 1)):
+
+    block, near, n_near = max(VALUES_PER_BLOCK // codes.units.shape[1], 1), [], 0
+    for visit, resident in range_pairs(starts, stops, block):
         left, right = visits[visit] // cells.shape[1], residents[resident]
         share_a_ball = (ball[left] == ball[right]) & (ball[left] != NO_BALL)
         wanted = ((home[left] != home[right]) | (left < right)) & ~share_a_ball
         left, right = left[wanted], right[wanted]
-        linked = np.einsum("ij,ij->i", units[left], units[right]) >= threshold
-        left, right = left[linked], right[linked]
-        for earlier in range(table):
-            if len(left):
-                is_new = ~_meet(units, left, right, tables, earlier)
-                left, right = left[is_new], right[is_new]
-        yield left, right
-
-
-def _meet(units: np.ndarray, left: np.ndarray, right: np.ndarray, tables: LatticeTables, table: int) -> np.ndarray:
-    """Whether a table makes candidates of these pairs."""
-    involved, positions = np.unique(np.concatenate([left, right]), return_inverse=True)
-    left, right = positions.reshape(2, -1)
-    routes, cells = tables.routes(units[involved], table), tables.cells(units[involved], table)
+        least, greatest = codes.distance_bounds(left, right)
+        possible = np.flatnonzero(least <= distance)
+        near.append((left[possible], right[possible], greatest[possible] <= distance))
+        if (n_near := n_near + len(possible)) >= block:
+            yield tuple(map(np.concatenate, zip(*near)))
+            near, n_near = [], 0
+    if n_near:
+        yield tuple(map(np.concatenate, zip(*near)))
+
+
+def _first_met(units: np.ndarray, left: np.ndarray, right: np.ndarray, tables: LatticeTables, table: int) -> np.ndarray:
+    """The positions of the pairs that meet in no table before this one."""
+    is_new = np.ones(len(left), bool)
+    for routing in range(math.ceil(table / tables.per_routing)):
+        pairs = _agreeing(partial(tables.routes, routing=routing), units, left, right, np.flatnonzero(is_new))
+        for earlier in tables.of_routing(routing):
+            if earlier < table and len(pairs := pairs[is_new[pairs]]):
+                is_new[_met_in_route(units, left, right, pairs, tables, earlier)] = False
+    return np.flatnonzero(is_new)
+
+
+def _met_in_route(
+    units: np.ndarray, left: np.ndarray, right: np.ndarray, pairs: np.ndarray, tables: LatticeTables, table: int
+) -> np.ndarray:
+    """Those of the ``pairs``, which share their routes, that a table makes candidates."""
+    pairs = _agreeing(partial(tables.buckets, table=table), units, left, right, pairs)
+    involved, positions = np.unique(np.concatenate([left[pairs], right[pairs]]), return_inverse=True)
+    left, right = np.split(positions, 2)
+    cells = tables.cells(units[involved], table)
     home = cells[:, 0]
     visitor = np.where(home[left] < home[right], left, right)
-    visited = np.maximum(home[left], home[right])
-    return (routes[left] == routes[right]) & (cells[visitor] == visited[:, None]).any(axis=1)
+    return pairs[(cells[visitor] == np.maximum(home[left], home[right])[:, None]).any(axis=1)]
+
+
+def _agreeing(
+    key: Callable[[np.ndarray], np.ndarray], units: np.ndarray, left: np.ndarray, right: np.ndarray, pairs: np.ndarray
+) -> np.ndarray:
+    """Those of the ``pairs`` whose two vectors have the same key."""
+    if not len(pairs):
+        return pairs
+    involved, positions = np.unique(np.concatenate([left[pairs], right[pairs]]), return_inverse=True)
+    return pairs[np.equal(*np.split(key(units[involved])[positions], 2))]

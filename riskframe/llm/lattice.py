@@ -1,9 +1,10 @@
 """Locality-sensitive hashing of unit vectors on the E8 lattice.
 
 A table projects a vector onto a few random blocks of eight coordinates and decodes each block to its nearest
-lattice point (Conway and Sloane, 1982). All blocks but one form the *route*, which decides the task that sees
-the vector. The remaining block is the *cell* within the route, and there a vector also probes the closest of
-the 240 neighbouring cells. Probing thus happens in memory and sends no further copies through the shuffle.
+lattice point (Conway and Sloane, 1982). The first blocks form the *route*, which decides the task that sees the
+vector, and the next ones its *bucket* there. The last block is the *cell* within the bucket, where a vector also
+probes the closest of the 240 neighbouring cells. Several tables share one *routing*, so most tables, and all probes,
+cost only memory: a vector is shuffled once per routing.
 """
 
 from __future__ import annotations
@@ -11,6 +12,7 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 from itertools import product
+from typing import NamedTuple
 
 import numpy as np
 
@@ -23,6 +25,13 @@ SECOND_MOMENT = 929 / 12960
 CALIBRATION_PAIRS = 20_000
 # Both factors of a projection lie on this grid, so its sums are exact and every machine decodes the same point.
 GRID = 2.0**20
+# One block spreads unrelated vectors over at most this many lattice points; a finer split takes further blocks.
+PARTS_PER_BLOCK = 256
+MIN_ROUTES, MIN_BUCKETS = 4, 128
+# A routing gets enough tables to find this share of the threshold pairs that it brings together.
+FOUND_IN_ROUTE = 0.9
+ROWS_PER_SLICE = 2048
+ROUTE, BUCKET, CELL = range(3)
 
 _CANDIDATES = np.array([*product((-1, 0, 1), repeat=8), *product((-0.5, 0.5), repeat=8)])
 NEIGHBOURS = _CANDIDATES[((_CANDIDATES**2).sum(axis=1) == 2) & (_CANDIDATES.sum(axis=1) % 2 == 0)]
@@ -59,42 +68,105 @@ def probed_cells(points: np.ndarray, probes: int) -> np.ndarray:
     return np.hstack([own, own + _keys(NEIGHBOURS)[nearest]])
 
 
-@dataclass(frozen=True)
-class LatticeTables:
-    """A family of independent hash tables. It holds no arrays: tasks derive the projections from the seed."""
+def _collision_rate(distance: float, probes: int) -> float:
+    """How often one point finds another whose coordinates differ from its own with the deviation ``distance``."""
+    random = np.random.default_rng(0)
+    points = random.uniform(0, 2, (CALIBRATION_PAIRS, 8))
+    partners = _keys(decode_e8(points + random.normal(0, distance, points.shape)))
+    cells = np.vstack([probed_cells(own, probes) for own in _slices(points)])
+    return float((cells == partners[:, None]).any(axis=1).mean())
+
+
+def _slices(rows: np.ndarray) -> list[np.ndarray]:
+    return np.split(rows, range(ROWS_PER_SLICE, len(rows), ROWS_PER_SLICE))
+
+
+class Blocks(NamedTuple):
+    """Some blocks of one lattice ``width``, and the chance that a pair on the threshold agrees in all of them."""
 
     count: int
-    route_blocks: int
     width: float
+    keeps_pair: float
+
+    @classmethod
+    def splitting(cls, parts: float, usual_distance: float, link_distance: float) -> Blocks:
+        """Blocks in which two vectors at the ``usual_distance`` agree about once in ``parts`` times."""
+        count = max(math.ceil(math.log(parts, PARTS_PER_BLOCK)), 1)
+        # Solved from a normal density in eight dimensions, whose variance includes the two rounding errors.
+        width = usual_distance / math.sqrt(parts ** (1 / (4 * count)) / (2 * math.pi) - 2 * SECOND_MOMENT)
+        return cls(count, width, _collision_rate(link_distance / width, 0) ** count)
+
+
+@dataclass(frozen=True)
+class LatticeTables:
+    """A family of hash tables. It holds no arrays: tasks derive the projections from the seed."""
+
+    routings: int
+    per_routing: int
+    route: Blocks
+    bucket: Blocks
+    cell_width: float
     probes: int
     seed: int
 
     @classmethod
-    def plan(cls, threshold: float, recall: float, n_routes: float, probes: int, seed: int) -> LatticeTables:
-        """Enough blocks to spread unrelated vectors over ``n_routes``, and enough tables to find a pair at exactly
-        the cosine ``threshold`` with probability ``recall``. Closer pairs are found more surely."""
-        width = CELL_WIDTH * math.sqrt(2 - 2 * min(threshold, 0.999))
-        unrelated_collide = min((2 * math.pi * (2 / width**2 + 2 * SECOND_MOMENT)) ** -4, 0.5)
-        route_blocks = max(math.ceil(math.log(max(n_routes, 1)) / -math.log(unrelated_collide)), 1)
-
-        random = np.random.default_rng(0)
-        points = random.uniform(0, 2, (CALIBRATION_PAIRS, 8))
-        partners = points + random.normal(0, 1 / CELL_WIDTH, points.shape)
-        hits = probed_cells(points, probes) == _keys(decode_e8(partners))[:, None]
-        found_by_one = hits[:, 0].mean() ** route_blocks * hits.any(axis=1).mean()
-        return cls(math.ceil(math.log1p(-recall) / math.log1p(-found_by_one)), route_blocks, width, probes, seed)
-
-    def routes(self, units: np.ndarray, table: int) -> np.ndarray:
-        """Each vector's route. No two tables, and no two vector lengths, share one."""
-        points = np.hstack([decode_e8(self._project(units, table, block + 1)) for block in range(self.route_blocks)])
-        return scramble(scramble(_keys(points)) ^ np.uint64(table << 32 | units.shape[1])).view(np.int64)
+    def plan(
+        cls,
+        threshold: float,
+        recall: float,
+        n_buckets: float,
+        probes: int,
+        seed: int,
+        buckets_per_route: float = 32,
+        usual_cosine: float = 0.0,
+    ) -> LatticeTables:
+        """Blocks that spread unrelated vectors over ``n_buckets``, and enough tables to find a pair at exactly the
+        cosine ``threshold`` with probability ``recall``. Closer pairs are found more surely.
+
+        ``usual_cosine`` is that of unrelated vectors. If all share a direction, it is high and the lattice is finer.
+        """
+        link = math.sqrt(2 - 2 * min(threshold, 0.999))
+        # Vectors nearer than this cannot be told from links by hashing.
+        usual = max(math.sqrt(max(2 - 2 * usual_cosine, 0)), 2 * link)
+        n_routes = max(n_buckets / max(buckets_per_route, 1), MIN_ROUTES)
+        route = Blocks.splitting(n_routes, usual, link)
+        bucket = Blocks.splitting(max(n_buckets, MIN_BUCKETS) / n_routes, usual, link)
+
+        missed_by_table = 1 - bucket.keeps_pair * _collision_rate(1 / CELL_WIDTH, probes)
+        per_routing = math.ceil(math.log(1 - FOUND_IN_ROUTE, missed_by_table))
+        missed_by_routing = 1 - route.keeps_pair * (1 - missed_by_table**per_routing)
+        routings = math.ceil(math.log(1 - recall, missed_by_routing))
+        return cls(routings, per_routing, route, bucket, CELL_WIDTH * link, probes, seed)
+
+    @property
+    def count(self) -> int:
+        """The number of tables."""
+        return self.routings * self.per_routing
+
+    def of_routing(self, routing: int) -> range:
+        """The tables that share a routing."""
+        return range(routing * self.per_routing, (routing + 1) * self.per_routing)
+
+    def routes(self, units: np.ndarray, routing: int) -> np.ndarray:
+        """Each vector's route. No two routings, and no two vector lengths, share one."""
+        keys = self._decoded(units, self.route, ROUTE, routing)
+        return scramble(keys ^ np.uint64(routing << 32 | units.shape[1])).view(np.int64)
+
+    def buckets(self, units: np.ndarray, table: int) -> np.ndarray:
+        """Each vector's bucket within its route."""
+        return self._decoded(units, self.bucket, BUCKET, table)
 
     def cells(self, units: np.ndarray, table: int) -> np.ndarray:
-        """Each vector's own cell within its route, followed by the cells that it probes."""
-        return probed_cells(self._project(units, table, 0), self.probes)
-
-    def _project(self, units: np.ndarray, table: int, block: int) -> np.ndarray:
-        random = np.random.default_rng([self.seed, table, block])
-        shift, directions = random.uniform(0, 2, 8), random.standard_normal((units.shape[1], 8))
-        projected = np.rint(units * GRID) @ np.rint(directions * GRID) / (GRID * GRID * self.width)
+        """Each vector's own cell within its bucket, followed by the cells that it probes."""
+        projected = self._project(units, self.cell_width, CELL, table, 0)
+        return np.vstack([probed_cells(points, self.probes) for points in _slices(projected)])
+
+    def _decoded(self, units: np.ndarray, blocks: Blocks, *name: int) -> np.ndarray:
+        points = [decode_e8(self._project(units, blocks.width, *name, block)) for block in range(blocks.count)]
+        return scramble(_keys(np.hstack(points)))
+
+    def _project(self, units: np.ndarray, width: float, *name: int) -> np.ndarray:
+        random = np.random.default_rng([self.seed, *name])
+        shift, directions = random.uniform(0, 2, 8), np.rint(random.standard_normal((units.shape[1], 8)) * GRID)
+        projected = np.vstack([np.rint(own * GRID) @ directions for own in _slices(units)]) / (GRID * GRID * width)
         return np.rint((projected + shift) * GRID) / GRID

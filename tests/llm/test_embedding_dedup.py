@@ -3,11 +3,13 @@
 import math
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from riskframe.llm import frames, queries
-from riskframe.llm.embedding_dedup import _meet, embedding_components
+from riskframe.llm import embedding_dedup, frames, queries
+from riskframe.llm.embedding_dedup import _first_met, embedding_components
 from riskframe.llm.lattice import NEIGHBOURS, LatticeTables, decode_e8
+from riskframe.llm.vector_codes import Codec
 from riskframe.sources.storage import local_frame
 from tests.llm.support import smallest_reachable, with_clashing_columns
 from tests.support import assert_same_rows, records
@@ -43,18 +45,43 @@ def test_decoding_finds_the_nearest_lattice_point():
     assert (np.linalg.norm(points - nearest, axis=1) <= rivals).all()
 
 
-@pytest.mark.parametrize("n_routes", [1, 20_000])
-def test_the_planned_tables_reach_their_recall_at_the_threshold_and_spare_unrelated_pairs(n_routes):
+@pytest.mark.parametrize("n_buckets", [1, 20_000])
+def test_the_planned_tables_reach_their_recall_at_the_threshold_and_spare_unrelated_pairs(n_buckets):
     random = np.random.default_rng(1)
     originals = units(random.normal(size=(1000, 64)))
     vectors, rows = np.vstack([originals, turned(originals, 0.95, random)]), np.arange(1000)
-    tables = LatticeTables.plan(0.95, 0.99, n_routes, probes=24, seed=0)
+    tables = LatticeTables.plan(0.95, 0.99, n_buckets, probes=24, seed=0)
 
     def found(partners: np.ndarray) -> float:
-        return np.any([_meet(vectors, rows, partners, tables, number) for number in range(tables.count)], 0).mean()
+        return 1 - len(_first_met(vectors, rows, partners, tables, tables.count)) / len(rows)
 
     assert found(rows + 1000) >= 0.975 and found(np.roll(rows, 1)) < 0.02
-    assert tables.count < LatticeTables.plan(0.95, 0.99, n_routes, probes=0, seed=0).count / 2
+    assert tables.count < LatticeTables.plan(0.95, 0.99, n_buckets, probes=0, seed=0).count / 2
+
+
+@pytest.mark.parametrize("length, threshold, code_bytes", [(3, 0.95, 3), (64, 0.95, 64), (64, 0.999, 128)])
+def test_codes_bound_the_true_distance_closely(length, threshold, code_bytes):
+    random, codec, rows = np.random.default_rng(4), Codec(threshold), np.arange(2000)
+    originals = units(random.standard_t(2, (2000, length)))
+    vectors = np.vstack([originals, turned(originals, random.uniform(0.9, 1, (2000, 1)), random)])
+    coded = pa.table(codec.encode(vectors), ["code", "slack"])
+    [(_, codes)] = codec.decode(coded)
+    least, greatest = codes.distance_bounds(rows, rows + 2000)
+    distance = np.linalg.norm(vectors[:2000] - vectors[2000:], axis=1)
+    assert (least < distance).all() and (distance < greatest).all() and len(coded["code"][0].as_py()) == code_bytes
+    assert (greatest - least).max() < codec.link_distance / 3
+
+
+@pytest.mark.parametrize("broadcast_doubts", [0, 10**6])
+def test_vectors_with_a_shared_direction_equal_brute_force_however_they_are_fetched(
+    spark, monkeypatch, broadcast_doubts
+):
+    monkeypatch.setattr(embedding_dedup, "BROADCAST_VERDICTS", broadcast_doubts)
+    random = np.random.default_rng(5)
+    originals = turned(np.repeat(units(random.normal(size=(1, 64))), 600, axis=0), math.sqrt(0.8), random)
+    vectors = np.vstack([originals, turned(originals, random.uniform(0.94, 0.96, (600, 1)), random), originals[:50]])
+    found = embedding_components(table(spark, enumerate(vectors.tolist())), recall=1 - 1e-6)
+    assert_same_rows(found, by_definition(list(range(len(vectors))), vectors))
 
 
 def test_the_query_equals_brute_force(spark, data_dir):
