@@ -76,6 +76,7 @@ _ARGUMENTS = {
     "--variant": {"action": "append", "default": [], "metavar": "TAG=VARIANT", "help": "an experiment's variant"},
     "--explain": {"type": int, "default": 0, "metavar": "K", "help": "list the K largest Shapley contributions"},
     "--switch": {"metavar": "MODEL_NAME", "help": "serve this model's challenger from now on"},
+    "--everything": {"action": "store_true", "help": "rewrite the large additions too"},
     "--follow": {"action": "store_true", "help": "keep running when the inbox is empty"},
 }
 _SETTINGS = ("--config", "--set")
@@ -235,6 +236,13 @@ def _store_payments(spark: SparkSession, options: Options) -> DataFrame:
     return local_frame(spark, [(n_added,)], "added_payments bigint")
 
 
+def _compact_store(spark: SparkSession, options: Options) -> DataFrame:
+    """Merge the small additions of a payment store into full files, also while a scoring stream reads it."""
+    store = KeyedStore(spark, options.store)
+    figures = len(store.files()), store.compact(options.everything), len(store.files())
+    return local_frame(spark, [figures], "files_before bigint, rewritten_rows bigint, files_after bigint")
+
+
 def _answer_stream(spark: SparkSession, options: Options) -> DataFrame:
     """Answer scoring calls with the served models as they arrive."""
     payments = KeyedStore(spark, options.store)
@@ -246,9 +254,9 @@ def _answer_stream(spark: SparkSession, options: Options) -> DataFrame:
 
 
 def _superseded(spark: SparkSession, options: Options) -> DataFrame:
-    """List the folders of a written table that newer revisions or releases have replaced."""
+    """List the folders of a written table or a store that newer revisions, releases or merges have replaced."""
     folders = superseded(spark, options.table) + releases(spark, options.table)[:-1]
-    return local_frame(spark, zip(folders), "folder string")
+    return local_frame(spark, zip(folders + KeyedStore(spark, options.table).superseded()), "folder string")
 
 
 def _query(spark: SparkSession, options: Options) -> DataFrame:
@@ -286,6 +294,7 @@ _COMMANDS = {
     "ingest-stream": (_ingest_stream, "inbox", "output", "--follow"),
     "score-stream": (_score_stream, "data", "model", "inbox", "output", "--follow"),
     "store-payments": (_store_payments, "data", "store"),
+    "compact-store": (_compact_store, "store", "--everything"),
     "answer-stream": (_answer_stream, "data", "store", "inbox", "output", "--project", *_SERVING),
     "superseded": (_superseded, "table"),
     "query": (_query, "name", "data", "--option", *_SETTINGS),
