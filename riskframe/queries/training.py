@@ -18,12 +18,13 @@ from riskframe.operators.promotion import served_versions
 from riskframe.plans import ablation, seed_experiment, studies, training, tuning
 from riskframe.plans.calls import answer_calls
 from riskframe.plans.evaluation import ranked_importances
+from riskframe.plans.ledger import artifact_for
 from riskframe.plans.rebuild import rebuild
 from riskframe.plans.training import Project
 from riskframe.schema import FOLD, KEY, LABEL, TIME, TRAIN, VALIDATION
 from riskframe.settings import OPEN_GATE, Settings
 from riskframe.sources.deliveries import Delivery
-from riskframe.sources.storage import local_frame, made_once, new_folder
+from riskframe.sources.storage import local_frame, new_folder, shared_root
 from riskframe.sources.tables import labelled_payments, new_payments, read_table, table_path
 from riskframe.streaming.payments import DecisionStream, payment_stream
 
@@ -51,11 +52,10 @@ def _validation_scores(matrix: FoldMatrix, settings: Settings, size_column: str)
     )
 
 
-def _saved_model(spark: SparkSession, data_dir: str, settings: Settings, output: str) -> str:
-    def train(folder: str) -> None:
-        training.train_model(_matrix(spark, data_dir, settings), settings).model.save(folder)
-
-    return made_once(spark, output, "model", train)
+def _saved_model(spark: SparkSession, data_dir: str, settings: Settings, output: str | None) -> str:
+    """The artifact of these payments and settings. Without ``output``, one Spark application's queries share it."""
+    folder = output or f"{shared_root(spark)}/riskframe/models-{spark.sparkContext.applicationId}"
+    return artifact_for(labelled_payments(spark, data_dir), settings, folder)
 
 
 def train_boosted(spark: SparkSession, data_dir: str, settings: Settings = Settings()) -> DataFrame:
@@ -216,23 +216,23 @@ def rebuild_from_raw(
 
 
 def score_with_saved_model(
-    spark: SparkSession, data_dir: str, settings: Settings = UNSTOPPED, output: str | None = None
+    spark: SparkSession, data_dir: str, settings: Settings = Settings(), output: str | None = None
 ) -> DataFrame:
-    """Every new payment's decision under the artifact in ``output``, which is trained first if there is none."""
-    folder = _saved_model(spark, data_dir, settings, output or new_folder(spark, "artifact"))
+    """Every new payment's decision under a saved artifact, which is trained first if ``output`` lacks it."""
+    folder = _saved_model(spark, data_dir, settings, output)
     return RiskModel.load(folder).score(new_payments(spark, data_dir))
 
 
 def explain_saved_model(
-    spark: SparkSession, data_dir: str, settings: Settings = UNSTOPPED, output: str | None = None
+    spark: SparkSession, data_dir: str, settings: Settings = Settings(), output: str | None = None
 ) -> DataFrame:
     """Every new payment's score under a trained artifact, explained by its engineered features."""
-    folder = _saved_model(spark, data_dir, settings, output or new_folder(spark, "artifact"))
+    folder = _saved_model(spark, data_dir, settings, output)
     return RiskModel.load(folder).explain(new_payments(spark, data_dir))
 
 
 def what_if_with_trained_model(
-    spark: SparkSession, data_dir: str, settings: Settings = UNSTOPPED, output: str | None = None
+    spark: SparkSession, data_dir: str, settings: Settings = Settings(), output: str | None = None
 ) -> DataFrame:
     """The logged what-if calls, answered by a model that is trained and registered first, whatever its quality."""
     project, run = _project(spark, output), training.new_run(settings)
@@ -247,11 +247,11 @@ def what_if_with_trained_model(
 
 
 def stream_score_transactions(
-    spark: SparkSession, data_dir: str, settings: Settings = UNSTOPPED, output: str | None = None
+    spark: SparkSession, data_dir: str, settings: Settings = Settings(), output: str | None = None
 ) -> DataFrame:
     """Stream the new payments through a trained artifact, auditing every decision."""
-    output = output or new_folder(spark, "decisions")
-    stream = DecisionStream(spark, _saved_model(spark, data_dir, settings, output), output)
+    model = _saved_model(spark, data_dir, settings, output)
+    stream = DecisionStream(spark, model, output or new_folder(spark, "decisions"))
     identity = read_table(spark, data_dir, "test_identity")
     stream.start(payment_stream(table_path(data_dir, "test_transaction"), identity)).awaitTermination()
     return stream.decisions.read().select(KEY, "probability", "threshold", "is_fraud")
