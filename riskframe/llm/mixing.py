@@ -26,8 +26,8 @@ Weights = Mapping[Source, float] | Callable[[list[Source]], Mapping[Source, floa
 MAX_SOURCES = 1_000_000
 # The part of a remainder, in words, that is left to the knapsack at its first and at its second attempt.
 KNAPSACK_WORDS, WIDE_KNAPSACK_WORDS = 1 << 13, 1 << 19
-# The documents of one source and length are ranked in this many independent slices.
-SLICES = 4096
+# The documents of one source and length are ranked in this many independent slices, which are added up in bands.
+SLICES, SLICES_PER_BAND = 4096, 64
 
 
 def mix_sources(
@@ -103,8 +103,10 @@ def _plan_sources(rows: DataFrame, weights: Weights, budget: float, max_repeats:
 def _slice_quotas(rows: DataFrame, seed: int) -> DataFrame:
     """How many documents each slice of each source and length adds to the whole passes."""
     slices = rows.where("size > 0 AND remainder > 0").groupBy("source_no", "remainder", "size", "slice").count()
+    slices = slices.withColumn("band", F.expr(f"slice DIV {SLICES_PER_BAND}"))
+    bands = slices.groupBy("source_no", "remainder", "size", "band").agg(F.sum("count").alias("count"))
     # A source of n words has fewer than sqrt(2n) different lengths, so its histogram fits one task.
-    histograms = slices.groupBy("source_no", "remainder", "size").agg(F.sum("count").alias("count"))
+    histograms = bands.groupBy("source_no", "remainder", "size").agg(F.sum("count").alias("count"))
 
     def fit(histogram: pa.Table) -> pa.Table:
         histogram = histogram.sort_by([("size", "descending")])
@@ -114,8 +116,12 @@ def _slice_quotas(rows: DataFrame, seed: int) -> DataFrame:
         return pa.table({"source_no": histogram["source_no"], "size": lengths, "wanted": wanted})
 
     wanted = histograms.groupBy("source_no").applyInArrow(fit, "source_no int, size long, wanted long")
-    before = F.sum("count").over(Window.partitionBy("source_no", "size").orderBy("slice")) - F.col("count")
-    quotas = slices.join(wanted, ["source_no", "size"]).withColumn("quota", F.col("wanted") - before)
+    before = F.sum("count").over(Window.partitionBy("source_no", "size").orderBy("band")) - F.col("count")
+    by_band = bands.join(wanted, ["source_no", "size"]).withColumn("wanted", F.col("wanted") - before)
+    in_band = ["source_no", "size", "band"]
+    before = F.sum("count").over(Window.partitionBy(*in_band).orderBy("slice")) - F.col("count")
+    quotas = slices.join(by_band.where("wanted > 0").select(*in_band, "wanted"), in_band)
+    quotas = quotas.withColumn("quota", F.col("wanted") - before)
     return quotas.where("quota > 0").select("source_no", "size", "slice", "quota")
 
 
