@@ -27,7 +27,8 @@ CALIBRATION_PAIRS = 20_000
 GRID = 2.0**20
 # One block spreads unrelated vectors over at most this many lattice points; a finer split takes further blocks.
 PARTS_PER_BLOCK = 256
-MIN_ROUTES, MIN_BUCKETS = 4, 128
+# Even the coarsest routing cuts the whole sphere into this many routes, so that small tables use many tasks too.
+MIN_ROUTES = 128
 # A routing gets enough tables to find this share of the threshold pairs that it brings together.
 FOUND_IN_ROUTE = 0.9
 ROWS_PER_SLICE = 2048
@@ -91,7 +92,9 @@ class Blocks(NamedTuple):
     @classmethod
     def splitting(cls, parts: float, usual_distance: float, link_distance: float) -> Blocks:
         """Blocks in which two vectors at the ``usual_distance`` agree about once in ``parts`` times."""
-        count = max(math.ceil(math.log(parts, PARTS_PER_BLOCK)), 1)
+        if parts < 2:
+            return cls(0, math.inf, 1.0)
+        count = math.ceil(math.log(parts, PARTS_PER_BLOCK))
         # Solved from a normal density in eight dimensions, whose variance includes the two rounding errors.
         width = usual_distance / math.sqrt(parts ** (1 / (4 * count)) / (2 * math.pi) - 2 * SECOND_MOMENT)
         return cls(count, width, _collision_rate(link_distance / width, 0) ** count)
@@ -128,9 +131,10 @@ class LatticeTables:
         link = math.sqrt(2 - 2 * min(threshold, 0.999))
         # Vectors nearer than this cannot be told from links by hashing.
         usual = max(math.sqrt(max(2 - 2 * usual_cosine, 0)), 2 * link)
-        n_routes = max(n_buckets / max(buckets_per_route, 1), MIN_ROUTES)
-        route = Blocks.splitting(n_routes, usual, link)
-        bucket = Blocks.splitting(max(n_buckets, MIN_BUCKETS) / n_routes, usual, link)
+        rounding = 4 * math.pi * SECOND_MOMENT
+        coarsest = (rounding + (MIN_ROUTES**0.25 - rounding) * min(usual**2 / 2, 1)) ** 4
+        n_routes = max(n_buckets / max(buckets_per_route, 1), coarsest, 2)
+        route, bucket = (Blocks.splitting(parts, usual, link) for parts in (n_routes, n_buckets / n_routes))
 
         missed_by_table = 1 - bucket.keeps_pair * _collision_rate(1 / CELL_WIDTH, probes)
         per_routing = math.ceil(math.log(1 - FOUND_IN_ROUTE, missed_by_table))
@@ -163,7 +167,7 @@ class LatticeTables:
 
     def _decoded(self, units: np.ndarray, blocks: Blocks, *name: int) -> np.ndarray:
         points = [decode_e8(self._project(units, blocks.width, *name, block)) for block in range(blocks.count)]
-        return scramble(_keys(np.hstack(points)))
+        return scramble(_keys(np.hstack(points))) if points else np.zeros(len(units), np.uint64)
 
     def _project(self, units: np.ndarray, width: float, *name: int) -> np.ndarray:
         random = np.random.default_rng([self.seed, *name])
