@@ -13,6 +13,7 @@ from riskframe.operators.joins import side_by_side
 from riskframe.plans.evaluation import RUN, report_summaries
 from riskframe.settings import EvaluationSettings
 from riskframe.sources.publishing import Export, Release, publish
+from riskframe.sources.release_history import CHANGE, changed_rows
 from riskframe.sources.storage import checkpoint
 
 
@@ -32,15 +33,17 @@ class RunResults:
         run_table = flatten_runs(runs).selectExpr(*RUN, "run_name", "roc_auc AS logged_auc")
         return cls(scores, checkpoint(report_summaries(scores, settings)), run_table)
 
-    def publish(self, destination: str, leave_out: Sequence[str] = (), database: str | None = None) -> Release:
+    def publish(
+        self, destination: str, leave_out: Sequence[str] = (), database: str | None = None, by_run: bool = False
+    ) -> Release:
         """Release ``run_scores`` as Parquet, ``reports`` as JSON and ``runs`` as CSV, without some run ids.
 
         The two small tables have one row per run and are one file each. With ``database``, the catalog's tables of
-        those names follow the release.
+        those names follow the release. With ``by_run``, only the scores of new and changed runs are written.
         """
         is_wanted = ~F.col("run_id").isin(*leave_out)
         tables = {
-            "run_scores": Export(self.scores.where(is_wanted)),
+            "run_scores": Export(self.scores.where(is_wanted), by="run_id" if by_run else None),
             "reports": Export(self.reports.where(is_wanted).coalesce(1).sortWithinPartitions(*RUN), "json"),
             "runs": Export(self.run_table.where(is_wanted).coalesce(1).sortWithinPartitions(*RUN), "csv"),
         }
@@ -57,3 +60,14 @@ def published_runs(release: Release) -> DataFrame:
     )
     quality = release.read("reports").select(*RUN, "roc_auc", "average_precision", "best_threshold")
     return side_by_side([release.read("runs"), totals, quality], RUN)
+
+
+def score_changes(earlier: Release, later: Release) -> DataFrame:
+    """Per run: its ``n_rows`` in the later release, the rows added and removed since, and those that it wrote."""
+    changes = changed_rows(earlier, later, "run_scores").groupBy(*RUN).agg(
+        F.expr(f"sum(greatest({CHANGE}, 0)) AS rows_added"), F.expr(f"sum(greatest(-{CHANGE}, 0)) AS rows_removed")
+    )
+    is_written = F.col("_metadata.file_path").contains(f"/{later.folder.rpartition('/')[2]}/")
+    current = later.read("run_scores").select(*RUN, is_written.alias("is_written"))
+    totals = current.groupBy(*RUN).agg(F.count("*").alias("n_rows"), F.count_if("is_written").alias("rows_written"))
+    return side_by_side([totals, changes], RUN).fillna(0)

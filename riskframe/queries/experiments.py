@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from riskframe.operators import blending, experiments, promotion
 from riskframe.plans import comparison
-from riskframe.plans.publication import RunResults, published_runs
+from riskframe.plans.publication import RunResults, published_runs, score_changes
 from riskframe.schema import KEY
+from riskframe.sources.publishing import Export, Release, publish
 from riskframe.sources.registry import Registry
 from riskframe.sources.storage import new_folder
 from riskframe.sources.tables import read_registry, read_table
@@ -44,8 +45,28 @@ def publish_run_results(
     runs, output = _runs(spark, data_dir), output or new_folder(spark, "published")
     results = RunResults.of(runs, read_table(spark, data_dir, "run_scores"))
     results.publish(output, database=database)
-    aborted = [run.run_id for run in experiments.flatten_runs(runs).where("is_aborted").select("run_id").collect()]
-    return published_runs(results.publish(output, aborted, database))
+    return published_runs(results.publish(output, _aborted(runs), database))
+
+
+def _aborted(runs: DataFrame) -> list[str]:
+    return [run.run_id for run in experiments.flatten_runs(runs).where("is_aborted").select("run_id").collect()]
+
+
+def republish_scores(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Bring published scores up to date, writing only what is new, and show what changed for each run.
+
+    The first release is the tracker as it stood before its newest scored run. The second adds that run and withdraws
+    the aborted ones.
+    """
+    runs, scores = _runs(spark, data_dir), read_table(spark, data_dir, "run_scores")
+    output = output or new_folder(spark, "published")
+    newest = runs.join(scores.select("run_id").distinct(), "run_id").orderBy(F.desc("start_time"), F.desc("run_id"))
+
+    def release_without(run_ids: Sequence[str]) -> Release:
+        wanted = scores.where(~F.col("run_id").isin(*run_ids))
+        return publish(spark, output, {"run_scores": Export(wanted, by="run_id")})
+
+    return score_changes(release_without([run.run_id for run in newest.take(1)]), release_without(_aborted(runs)))
 
 
 def label_variants(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -46,6 +46,16 @@ SELECT run_id, count(*) AS n_rows, sum(label)::BIGINT AS positives, sum(score) A
     min(TransactionID) AS min_id, max(TransactionID) AS max_id
 FROM run_scores GROUP BY run_id"""
 
+REPUBLISH_SCORES = f"""
+WITH {_RUNS}, newest AS (SELECT max_by(run_id, arrival) FROM mapped SEMI JOIN run_scores USING (run_id)),
+sizes AS (
+    SELECT run_id, count(*) AS n, run_id IS DISTINCT FROM (FROM newest) AS was_in,
+        run_id NOT IN (SELECT run_id FROM mapped WHERE t['status'] = 'aborted') AS is_in
+    FROM run_scores GROUP BY run_id)
+SELECT run_id, if(is_in, n, 0) AS n_rows, if(is_in AND NOT was_in, n, 0) AS rows_written, rows_written AS rows_added,
+    if(was_in AND NOT is_in, n, 0) AS rows_removed
+FROM sizes WHERE was_in OR is_in"""
+
 LABEL_VARIANTS = f"""
 WITH {_VARIANTS} SELECT run_id, experiment, variant, roc_auc IS NOT NULL AS is_complete FROM variants"""
 
