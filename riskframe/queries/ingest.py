@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from riskframe.features.derived import identity_flag
 from riskframe.functions.payments import filled_count
 from riskframe.operators import joins, validation
+from riskframe.plans.layout_audit import audit_layouts
 from riskframe.plans.preparation import prepare
 from riskframe.schema import AMOUNT, DEVICE_COLUMNS, IDENTITY_COLUMNS, KEY, LABEL, TIME
 from riskframe.session import spread
@@ -24,6 +25,11 @@ def prepare_csv_drops(spark: SparkSession, data_dir: str, output: str | None = N
     return prepare(delivery, output or new_folder(spark, "prepared"))
 
 
+def audit_csv_layouts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each delivered file's header departs from the usual columns, and how many lines do not fit that header."""
+    return audit_layouts(Delivery.from_table(read_table(spark, data_dir, "raw_lines")))
+
+
 def validate_transaction_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every delivered payment line that breaks the id, label or amount rule, with the offending text."""
     lines = data_lines(read_table(spark, data_dir, "raw_lines"), "train_transaction")

@@ -1,5 +1,6 @@
 """DuckDB statements for the queries on deliveries and the identity join."""
 
+from riskframe.plans.layout_audit import USUAL_COLUMNS
 from riskframe.queries.shared_sql import FINDINGS, LINES, NUMBER, RAW_COLUMNS, RAW_TEXTS, integer_in, number_in
 
 VALIDATE_TRANSACTION_LINES = f"WITH {LINES}, {FINDINGS} SELECT * EXCLUDE (holds) FROM findings"
@@ -25,6 +26,29 @@ SELECT file_name, dataset, count(*) FILTER (line_no > 0 AND line_text != '') AS
     if(bad_rows > 0, 0, data_rows) AS stored_rows
 FROM raw_lines LEFT JOIN bad ON bad.line_id = raw_lines.line_id GROUP BY file_name, dataset"""
 
+_USUAL = ", ".join(f"('{dataset}', {list(columns)})" for dataset, columns in USUAL_COLUMNS.items())
+
+AUDIT_CSV_LAYOUTS = f"""
+WITH {LINES}, headers AS (
+    SELECT file_name, dataset, usual, len(fields)::INT AS n_columns,
+        [trim(name) FOR name IN fields IF trim(name) != ''] AS names,
+        [lower(trim(name)) FOR name IN fields IF trim(name) != ''] AS own, [lower(name) FOR name IN usual] AS wanted
+    FROM lines JOIN (VALUES {_USUAL}) AS datasets(dataset, usual) USING (dataset) WHERE line_no = 0),
+sizes AS (
+    SELECT file_name, count(line_id) AS data_rows, count(*) FILTER (len(fields) < n_columns) AS short_rows,
+        count(*) FILTER (len(fields) > n_columns) AS long_rows
+    FROM headers LEFT JOIN records USING (file_name) GROUP BY file_name)
+SELECT file_name, dataset,
+    CASE WHEN 'transactionid' NOT IN own THEN 'no_id' WHEN list_unique(own) < len(own) THEN 'repeated_name'
+         WHEN 'file_name' IN own THEN 'reserved_name' END AS header_problem,
+    n_columns,
+    coalesce(array_to_string([name FOR name IN usual IF lower(name) NOT IN own], ','), '') AS missing_columns,
+    coalesce(array_to_string([name FOR name IN names IF lower(name) NOT IN wanted], ','), '') AS new_columns,
+    [name FOR name, place IN own IF name IN wanted AND place = list_position(own, name)]
+        != [name FOR name IN wanted IF name IN own] AS is_reordered,
+    data_rows, short_rows, long_rows
+FROM headers JOIN sizes USING (file_name)"""
+
 CSV_COLUMN_TYPES = f"""
 WITH {LINES}, headers AS (
     SELECT DISTINCT dataset, unnest(fields) AS column_name, unnest(range(len(fields)))::INT AS column_position

@@ -31,6 +31,8 @@ DATASETS = ("train_transaction", "train_identity", "test_transaction", "test_ide
 LINES_SCHEMA = "line_id bigint, dataset string, file_name string, line_no bigint, line_text string"
 # These bound the broadcast header map. A larger delivery is an error.
 MAX_FILES, MAX_LAYOUTS = 1_000_000, 10_000
+# The driver opens up to this many files for their first line. The headers of more are found by a scan.
+DRIVER_OPENED_FILES = 1_000
 
 
 def data_lines(raw_lines: DataFrame, dataset: str) -> DataFrame:
@@ -54,7 +56,7 @@ def _layouts(headers: Iterable[tuple[str, str, Sequence[str]]]) -> dict[str, Lay
     Like Spark, it ignores the case of names. A name is spelled as declared, or else as in its first header.
     """
     spellings, layouts = {name.lower(): name for name in (*DECLARED_COLUMNS, SOURCE)}, {}
-    for dataset, header, files in sorted(headers):
+    for dataset, header, files in sorted(headers, key=lambda own: (own[0], own[1].removeprefix(BYTE_ORDER_MARK))):
         fields = [name.strip() for name in next(csv.reader([header.removeprefix(BYTE_ORDER_MARK)]), [])]
         names = tuple(spellings.setdefault(name.lower(), name) for name in fields)
         named = [name for name in names if name]
@@ -63,6 +65,26 @@ def _layouts(headers: Iterable[tuple[str, str, Sequence[str]]]) -> dict[str, Lay
     return layouts
 
 
+def _grouped_headers(first_lines: DataFrame) -> Sequence[tuple]:
+    """Each dataset's different header lines with their files, cut off just beyond the sizes that are an error."""
+    files = F.slice(F.collect_list("file_name"), 1, MAX_FILES + 1)
+    return first_lines.groupBy("dataset", "line_text").agg(files).limit(MAX_LAYOUTS + 1).collect()
+
+
+def _opened_headers(spark: SparkSession, paths: Mapping[str, Sequence[str]]) -> Sequence[tuple]:
+    """What ``_grouped_headers`` gives, from reading only the first line of each dataset's files."""
+
+    def opening(path: str) -> tuple[str, str | None]:
+        return scanned_name(spark, path), first_line(spark, path)
+
+    files: dict[tuple[str, str], list[str]] = {}
+    for dataset, own in paths.items():
+        for file_name, header in map_concurrently(spark, opening, own):
+            if header is not None:
+                files.setdefault((dataset, header), []).append(file_name)
+    return [(*header, names) for header, names in files.items()]
+
+
 def _opens_file(files: Iterator[pa.Array]) -> Iterator[pa.Array]:
     """Whether a row's file number is not 0 and differs from that of the row before it in the task."""
     previous = 0
@@ -92,9 +114,7 @@ class Delivery:
     def from_table(cls, raw_lines: DataFrame) -> Delivery:
         """A delivery that has been landed as a table in the layout of ``LINES_SCHEMA``."""
         is_header = F.col("line_no") == 0
-        first_lines = raw_lines.where(is_header & F.col("dataset").isin(*DATASETS))
-        files = F.slice(F.collect_list("file_name"), 1, MAX_FILES + 1)
-        headers = first_lines.groupBy("dataset", "line_text").agg(files).limit(MAX_LAYOUTS + 1).collect()
+        headers = _grouped_headers(raw_lines.where(is_header & F.col("dataset").isin(*DATASETS)))
         return cls._of(raw_lines, is_header, F.col("line_id"), headers)
 
     @classmethod
@@ -104,26 +124,25 @@ class Delivery:
         With ``dataset``, all CSV files belong to it, whatever their names. Splittable files are read in parallel,
         where lines have no numbers. A file's header is the first line that a task reads from its first split.
         """
-
-        def opening(path: str) -> tuple[str, str | None]:
-            return scanned_name(spark, path), first_line(spark, path)
-
-        parts, files = [], {}
-        for name in [dataset] if dataset else DATASETS:
-            pattern = f"{folder}/{'[^._]' if dataset else name}*.{{csv,csv.gz,csv.bz2}}"
-            openings = map_concurrently(spark, opening, matching_paths(spark, pattern))
-            opened = [(file_name, header) for file_name, header in openings if header is not None]
-            for file_name, header in opened:
-                files.setdefault((name, header), []).append(file_name)
-            if opened:
-                columns = "_metadata.file_name", "_metadata.file_block_start", F.col("value").alias("line_text")
-                parts.append(spark.read.text(pattern).select(F.lit(name).alias("dataset"), *columns))
-        if not parts:
-            raise FileNotFoundError(f"{folder} holds no CSV file of {dataset or ', '.join(DATASETS)}")
-        opens_file = F.arrow_udf(_opens_file, "boolean").asNondeterministic()
+        prefixes = {dataset: "[^._]"} if dataset else {name: name for name in DATASETS}
+        patterns = {name: f"{folder}/{prefix}*.{{csv,csv.gz,csv.bz2}}" for name, prefix in prefixes.items()}
+        paths = {name: own for name, pattern in patterns.items() if (own := list(matching_paths(spark, pattern)))}
+        nothing = FileNotFoundError(f"{folder} holds no CSV file of {dataset or ', '.join(DATASETS)}")
+        if not paths:
+            raise nothing
+
+        columns = "_metadata.file_name", "_metadata.file_block_start", F.col("value").alias("line_text")
+        parts = [spark.read.text(patterns[name]).select(F.lit(name).alias("dataset"), *columns) for name in paths]
+        scan, opens_file = union_all(parts), F.arrow_udf(_opens_file, "boolean").asNondeterministic()
         is_header = opens_file(F.expr("IF(file_block_start = 0, xxhash64(file_name) | 1, 0)"))
         line_id = F.struct("file_name", "file_block_start", F.monotonically_increasing_id().alias("serial"))
-        return cls._of(union_all(parts), is_header, line_id, [(*header, names) for header, names in files.items()])
+        if sum(map(len, paths.values())) <= DRIVER_OPENED_FILES:
+            headers = _opened_headers(spark, paths)
+        else:
+            headers = _grouped_headers(scan.withColumn("is_header", is_header).where("is_header"))
+        if not headers:
+            raise nothing
+        return cls._of(scan, is_header, line_id, headers)
 
     @classmethod
     def _of(cls, scan: DataFrame, is_header: Column, line_id: Column, headers: Sequence[tuple]) -> Delivery:
