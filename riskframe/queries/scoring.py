@@ -22,6 +22,7 @@ from riskframe.sources.keyed import KeyedStore
 from riskframe.sources.results import write_result
 from riskframe.sources.storage import new_folder
 from riskframe.sources.tables import Payments, new_payments, read_registry, read_table, table_path
+from riskframe.streaming.feed import FedStore
 from riskframe.streaming.io import read_stream
 from riskframe.streaming.replay import rehearse_delivery, rehearse_switch
 from riskframe.streaming.service import ScoringService
@@ -171,6 +172,14 @@ def serve_growing_store(
     return answers.select("call_id", "wave", KEY, "status", "probability", "is_fraud", "served_model")
 
 
+def feed_payment_store(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Stream the new payments and their identity rows into the scoring store, and show what it holds of each."""
+    store = FedStore(spark, output or new_folder(spark, "store"))
+    store.feed(table_path(data_dir, "test_transaction"), table_path(data_dir, "test_identity"))
+    rows = store.rows()
+    return rows.select(KEY, TIME, AMOUNT, "DeviceInfo", filled_count(rows.columns).alias("n_filled"))
+
+
 def stream_model_switch(
     spark: SparkSession, data_dir: str, switch_at: str = "2025-03-16T00:00:00+00:00", output: str | None = None
 ) -> DataFrame:

@@ -1,6 +1,20 @@
-"""DuckDB statements for scoring. What-if calls and Shapley values are tested against brute force instead."""
+"""DuckDB statements for scoring. Shapley values are tested against brute force instead."""
 
-from riskframe.queries.shared_sql import NEW_PAYMENTS, RAW_COLUMNS, SERVED, probabilities
+from riskframe.queries.shared_sql import (
+    LINES,
+    NEW_PAYMENTS,
+    RAW_COLUMNS,
+    RAW_NUMBERS,
+    RAW_TEXTS,
+    SERVED,
+    latest_typed,
+    number_in,
+    probabilities,
+)
+from riskframe.schema import IDENTITY_COLUMNS, UNLABELLED_COLUMNS
+
+_FILLED = ", ".join(f"({name} IS NOT NULL)::INT" for name in RAW_COLUMNS[2:])
+_N_FILLED = f"(1 + list_sum([{_FILLED}]))::INT AS n_filled"
 
 SCORE_ACROSS_MODELS = f"""
 WITH RECURSIVE {NEW_PAYMENTS}, {SERVED}, {probabilities("new_payments", "served")},
@@ -20,9 +34,7 @@ SELECT * EXCLUDE (model_name, error) FROM ({SCORE_ACROSS_MODELS}) WHERE model_na
 
 LOOKUP_REQUESTS = f"""
 WITH {NEW_PAYMENTS}, described AS (
-    SELECT TransactionID, TransactionAmt, ProductCD, DeviceInfo,
-        (1 + list_sum([{", ".join(f"({name} IS NOT NULL)::INT" for name in RAW_COLUMNS[2:])}]))::INT AS n_filled
-    FROM new_payments)
+    SELECT TransactionID, TransactionAmt, ProductCD, DeviceInfo, {_N_FILLED} FROM new_payments)
 SELECT call_id, TransactionID, n_filled IS NOT NULL AS is_found, TransactionAmt, ProductCD, DeviceInfo, n_filled
 FROM score_requests LEFT JOIN described USING (TransactionID)"""
 
@@ -32,3 +44,83 @@ SELECT row_number() OVER (ORDER BY TransactionID) - 1 AS row_position, Transacti
     count(*) OVER () AS total
 FROM (SELECT DISTINCT TransactionID, TransactionAmt, ProductCD, isFraud FROM train_transaction)
 QUALIFY row_position BETWEEN 400 AND 599"""
+
+FEED_PAYMENT_STORE = f"""
+WITH {NEW_PAYMENTS} SELECT TransactionID, TransactionDT, TransactionAmt, DeviceInfo, {_N_FILLED} FROM new_payments"""
+
+WRITE_SUBMISSION = f"""
+WITH RECURSIVE {LINES}, {SERVED},
+chosen AS (SELECT * FROM served SEMI JOIN model_trees USING (model_id) WHERE model_name = 'leafwise'),
+delivered AS (
+    SELECT * FROM {latest_typed("records", "test_transaction", UNLABELLED_COLUMNS)}
+    LEFT JOIN {latest_typed("records", "test_identity", IDENTITY_COLUMNS)} USING (TransactionID)),
+{probabilities("delivered", "chosen")}
+SELECT TransactionID, probability AS isFraud
+FROM {latest_typed("records", "sample_submission", ["TransactionID"])} LEFT JOIN probabilities USING (TransactionID)
+WHERE TransactionID IS NOT NULL AND EXISTS (FROM chosen)"""
+
+_OVERRIDDEN = ", ".join(
+    [f"coalesce(numbers['{name}'], {name}::DOUBLE) AS {name}" for name in RAW_NUMBERS]
+    + [f"coalesce(texts['{name}'], {name}) AS {name}" for name in RAW_TEXTS]
+)
+_ALWAYS_SERVED = "SELECT *, unnest([1, 2]) AS wave FROM served"
+_CHALLENGER_IN_WAVE_2 = f"""
+    SELECT * FROM ({_ALWAYS_SERVED} UNION ALL BY NAME
+        SELECT *, 2 AS wave, true AS is_switched FROM model_versions SEMI JOIN model_trees USING (model_id)
+        WHERE model_name = 'leafwise' AND list_contains(aliases, 'challenger'))
+    QUALIFY row_number() OVER (PARTITION BY model_name, wave ORDER BY is_switched NULLS LAST) = 1"""
+
+
+def _answers(is_stored: str = "true", models: str = _ALWAYS_SERVED) -> str:
+    """Table expressions that end in ``answers``, given which payments and models each ``wave`` of calls meets.
+
+    Every call is scored as a payment of its own, whose id is the call's.
+    """
+    return f"""{NEW_PAYMENTS}, {SERVED}, active AS ({models}),
+    calls AS (
+        SELECT * REPLACE (coalesce(model_name, 'leafwise') AS model_name),
+            if(epoch(received_at) < epoch(DATE '2025-03-16'), 1, 2) AS wave,
+            CASE WHEN overrides IS NULL THEN '{{}}' WHEN try(json_type(overrides)) = 'OBJECT' THEN overrides END AS body
+        FROM score_requests),
+    entries AS (
+        SELECT call_id, key, value ->> '$' AS text, key IN {("TransactionID", *RAW_NUMBERS)} AS is_number,
+            if(type = 'BOOLEAN', (text = 'true')::INT, {number_in("text")}) AS number
+        FROM calls, json_each(body) QUALIFY row_number() OVER (PARTITION BY call_id, key ORDER BY id DESC) = 1),
+    what_ifs AS (
+        SELECT call_id, map(list(key), list(number)) AS numbers, map(list(key), list(text)) AS texts,
+            CASE WHEN bool_or(NOT is_number AND key NOT IN {RAW_TEXTS}) THEN 'unknown_column'
+                 WHEN bool_or(if(is_number, isfinite(number) IS NOT true, text IS NULL)) THEN 'bad_value' END AS error
+        FROM entries GROUP BY call_id),
+    routed AS MATERIALIZED (
+        SELECT *, CASE WHEN TransactionID IS NULL OR body IS NULL THEN 'bad_request'
+            WHEN (is_known AND ({is_stored})) IS NOT true THEN 'not_found'
+            WHEN model_id IS NULL THEN 'unknown_model' WHEN error IS NOT NULL THEN error
+            WHEN model_id NOT IN (SELECT model_id FROM model_trees) THEN 'model_unavailable' ELSE 'ok' END AS status
+        FROM calls LEFT JOIN what_ifs USING (call_id)
+        LEFT JOIN (SELECT *, true AS is_known FROM new_payments) USING (TransactionID)
+        LEFT JOIN (SELECT * EXCLUDE (status) FROM active) USING (model_name, wave)),
+    asked AS (SELECT call_id AS TransactionID, {_OVERRIDDEN} FROM routed WHERE status = 'ok'),
+    {probabilities("asked", "active")},
+    answers AS (
+        SELECT call_id, request_id, routed.TransactionID, wave, status, probability,
+            probability >= coalesce(threshold, 0.5) AS is_fraud,
+            if(status = 'ok', model_name || ':' || model_version, NULL) AS served_model,
+            if(status = 'ok', numbers IS NOT NULL, NULL) AS overrides_used
+        FROM routed LEFT JOIN probabilities p ON p.TransactionID = call_id AND p.model_id = routed.model_id)"""
+
+
+SERVE_REQUEST_STREAM = f"WITH RECURSIVE {_answers()} SELECT * EXCLUDE (wave) FROM answers"
+
+SCORING_AUDIT_LOG = f"""
+WITH RECURSIVE {_answers()}
+SELECT request_id, TransactionID AS transaction_id, round_even(probability, 6) AS probability, is_fraud, served_model,
+    overrides_used, false AS shap_computed
+FROM answers WHERE status = 'ok'"""
+
+SERVE_GROWING_STORE = f"""
+WITH RECURSIVE {_answers(is_stored="wave = 2 OR TransactionDT < 23587200")}
+SELECT call_id, wave, TransactionID, status, probability, is_fraud, served_model FROM answers"""
+
+STREAM_MODEL_SWITCH = f"""
+WITH RECURSIVE {_answers(models=_CHALLENGER_IN_WAVE_2)}
+SELECT call_id, wave, status, probability, is_fraud, served_model FROM answers"""

@@ -15,6 +15,7 @@ from riskframe.plans.calls import AUDIT_SCHEMA, EXPLANATION_TYPES, answer_calls,
 from riskframe.schema import KEY
 from riskframe.sources.keyed import KeyedStore
 from riskframe.sources.storage import caching, next_number, read_document, write_document
+from riskframe.streaming.feed import FedStore
 from riskframe.streaming.io import BatchTable, start
 
 ANSWER_TYPES = {
@@ -45,7 +46,7 @@ class ScoringService:
 
     def __init__(
         self,
-        payments: KeyedStore,
+        payments: KeyedStore | FedStore,
         versions: DataFrame,
         load: Callable[[DataFrame], ServedModels],
         folder: str,
