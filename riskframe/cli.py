@@ -16,6 +16,7 @@ from riskframe.models.raw_trees import RawTreeModels
 from riskframe.models.served import DEFAULT_MODEL, ServedModels
 from riskframe.plans import ablation, comparison, evaluation, exploration, studies, training, tuning
 from riskframe.plans.calls import CALLS_SCHEMA
+from riskframe.plans.layout_audit import audit_layouts
 from riskframe.plans.monitoring import monitor_decay
 from riskframe.plans.preparation import merge_payment_files, prepare_folder, table_locations
 from riskframe.plans.publication import RunResults
@@ -30,12 +31,14 @@ from riskframe.queries import training as training_queries
 from riskframe.schema import AMOUNT, KEY, LABEL
 from riskframe.session import build_session
 from riskframe.settings import Settings, load_settings, parse_assignment
-from riskframe.sources.deliveries import LINES_SCHEMA, Delivery
+from riskframe.sources import release_history
+from riskframe.sources.deliveries import DATASETS, LINES_SCHEMA, Delivery
 from riskframe.sources.keyed import KeyedStore
-from riskframe.sources.publishing import Export, current_release, publish, register, releases
+from riskframe.sources.publishing import Export, Release, current_release, publish, register
 from riskframe.sources.results import WRITE_OPTIONS, stored_tables, superseded
 from riskframe.sources.storage import local_frame
 from riskframe.sources.tables import labelled_payments, new_payments, read_registry, read_table
+from riskframe.streaming.feed import FedStore, open_store
 from riskframe.streaming.ingest import PaymentIngest
 from riskframe.streaming.io import read_stream
 from riskframe.streaming.payments import DecisionStream, payment_stream
@@ -49,6 +52,9 @@ _ARGUMENTS = {
     "data": {"help": "folder with one <name>.parquet per table"},
     "source": {"help": "folder with the delivered CSV files"},
     "inbox": {"help": "folder in which Parquet files arrive"},
+    "identity_inbox": {"help": "folder in which Parquet files of identity rows arrive"},
+    "release": {"help": "folder of one release"},
+    "table_name": {"help": "a table of the release"},
     "output": {"help": "folder for the results"},
     "project": {"help": "folder for the tracker, registry, models and reports"},
     "model": {"help": "folder of a saved model"},
@@ -66,6 +72,8 @@ _ARGUMENTS = {
     "--seeds": {"type": int, "nargs": "+", "default": SEEDS},
     "--leave-out": {"action": "append", "default": [], "metavar": "RUN_ID", "help": "a run that is not published"},
     "--database": {"help": "catalog database whose tables follow the release"},
+    "--by-run": {"action": "store_true", "help": "write only the scores of new and changed runs"},
+    "--dataset": {"choices": DATASETS, "help": "the dataset of all files, whatever their names"},
     "--format": {"choices": list(WRITE_OPTIONS), "help": "by default, that of each table"},
     "--option": {"action": "append", "default": [], "metavar": "NAME=VALUE", "help": "a parameter of the query"},
     "--save": {"help": "new folder for the result as Parquet"},
@@ -102,6 +110,11 @@ def _prepare(spark: SparkSession, options: Options) -> DataFrame:
     return _with_locations(prepare_folder(spark, options.source, options.output), options.output)
 
 
+def _inspect(spark: SparkSession, options: Options) -> DataFrame:
+    """Show each delivered CSV file's missing, new and moved columns and its ragged lines, converting nothing."""
+    return audit_layouts(Delivery.from_folder(spark, options.source, options.dataset))
+
+
 def _merge(spark: SparkSession, options: Options) -> DataFrame:
     """Merge labelled payment files of any names and layouts into one table of the declared types."""
     return _with_locations(merge_payment_files(spark, options.source, options.output), options.output)
@@ -186,7 +199,26 @@ def _monitor(spark: SparkSession, options: Options) -> DataFrame:
 def _publish(spark: SparkSession, options: Options) -> DataFrame:
     """Publish a tracker's scores, reports and run table as plain Parquet, JSON and CSV."""
     results = RunResults.of(read_table(spark, options.data, "runs"), read_table(spark, options.data, "run_scores"))
-    return results.publish(options.output, options.leave_out, options.database).locations()
+    return results.publish(options.output, options.leave_out, options.database, options.by_run).locations()
+
+
+def _changes(spark: SparkSession, options: Options) -> DataFrame:
+    """List the rows that a published table has gained and lost since a release."""
+    earlier = Release.open(spark, options.release)
+    return release_history.changed_rows(earlier, current_release(spark, earlier.destination), options.table_name)
+
+
+def _verify(spark: SparkSession, options: Options) -> DataFrame:
+    """List the folders of a release whose files or rows are not those that were published."""
+    return release_history.damage(Release.open(spark, options.release))
+
+
+def _restore(spark: SparkSession, options: Options) -> DataFrame:
+    """Make an earlier release current again, without copying it."""
+    restored = release_history.restore(Release.open(spark, options.release))
+    if options.database:
+        restored.register(options.database)
+    return restored.locations()
 
 
 def _export(spark: SparkSession, options: Options) -> DataFrame:
@@ -236,6 +268,14 @@ def _store_payments(spark: SparkSession, options: Options) -> DataFrame:
     return local_frame(spark, [(n_added,)], "added_payments bigint")
 
 
+def _feed_store(spark: SparkSession, options: Options) -> DataFrame:
+    """Fill the store behind the scoring stream with payments and identity rows as they arrive, in either order."""
+    store = FedStore(spark, options.store)
+    store.feed(options.inbox, options.identity_inbox, options.follow)
+    sizes = [sum(file.n_rows for file in own.files()) for own in (store.transactions, store.identity)]
+    return local_frame(spark, [sizes], "stored_payments bigint, stored_identities bigint")
+
+
 def _compact_store(spark: SparkSession, options: Options) -> DataFrame:
     """Merge the small additions of a payment store into full files, also while a scoring stream reads it."""
     store = KeyedStore(spark, options.store)
@@ -245,7 +285,7 @@ def _compact_store(spark: SparkSession, options: Options) -> DataFrame:
 
 def _answer_stream(spark: SparkSession, options: Options) -> DataFrame:
     """Answer scoring calls with the served models as they arrive."""
-    payments = KeyedStore(spark, options.store)
+    payments = open_store(spark, options.store)
     service = ScoringService(payments, *_registry(spark, options), options.output, options.explain)
     if options.switch:
         service.switch(options.switch)
@@ -255,7 +295,7 @@ def _answer_stream(spark: SparkSession, options: Options) -> DataFrame:
 
 def _superseded(spark: SparkSession, options: Options) -> DataFrame:
     """List the folders of a written table or a store that newer revisions, releases or merges have replaced."""
-    folders = superseded(spark, options.table) + releases(spark, options.table)[:-1]
+    folders = superseded(spark, options.table) + release_history.expirable(spark, options.table)
     return local_frame(spark, zip(folders + KeyedStore(spark, options.table).superseded()), "folder string")
 
 
@@ -270,6 +310,7 @@ def _query(spark: SparkSession, options: Options) -> DataFrame:
 
 _COMMANDS = {
     "prepare": (_prepare, "source", "output"),
+    "inspect": (_inspect, "source", "--dataset"),
     "merge": (_merge, "source", "output"),
     "rebuild": (_rebuild, "source", "output", *_SETTINGS),
     "explore": (_explore, "data", "output"),
@@ -286,7 +327,10 @@ _COMMANDS = {
     "score": (_score, "data", "model", "--explain"),
     "submit": (_submit, "data", "source", "output"),
     "monitor": (_monitor, "data", "source", "output", "--project"),
-    "publish": (_publish, "data", "output", "--leave-out", "--database"),
+    "publish": (_publish, "data", "output", "--leave-out", "--database", "--by-run"),
+    "changes": (_changes, "release", "table_name"),
+    "verify": (_verify, "release"),
+    "restore": (_restore, "release", "--database"),
     "export": (_export, "written", "output", "--format"),
     "register": (_register, "written", "database"),
     "compare-runs": (_compare_runs, "data", "output", "--experiment"),
@@ -294,6 +338,7 @@ _COMMANDS = {
     "ingest-stream": (_ingest_stream, "inbox", "output", "--follow"),
     "score-stream": (_score_stream, "data", "model", "inbox", "output", "--follow"),
     "store-payments": (_store_payments, "data", "store"),
+    "feed-store": (_feed_store, "inbox", "identity_inbox", "store", "--follow"),
     "compact-store": (_compact_store, "store", "--everything"),
     "answer-stream": (_answer_stream, "data", "store", "inbox", "output", "--project", *_SERVING),
     "superseded": (_superseded, "table"),

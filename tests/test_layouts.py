@@ -10,12 +10,15 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from riskframe.cli import main
 from riskframe.functions.csv_text import csv_fields, rearranged
+from riskframe.plans.layout_audit import audit_layouts
 from riskframe.plans.preparation import merge_payment_files, prepare_folder, read_prepared, table_locations
+from riskframe.queries import ingest, ingest_sql
 from riskframe.sources import deliveries, growing
 from riskframe.sources.deliveries import LINES_SCHEMA, Delivery
 from riskframe.sources.storage import local_frame
-from tests.support import assert_same_rows, physical_plan, rows_of
+from tests.support import assert_same_rows, connect, physical_plan, rows_of
 from tests.test_preparation import deliver
 
 HEADER = "TransactionID,isFraud,TransactionAmt,card1,card6"
@@ -108,3 +111,55 @@ def test_a_table_that_something_else_wrote_is_left_alone(spark, tmp_path):
     (tmp_path / "train_transaction.parquet").mkdir()
     with pytest.raises(FileExistsError):
         growing.GrowingTable(spark, str(tmp_path), "train_transaction").add(spark.range(1))
+
+
+ODD_FILES = {
+    "usual": [HEADER, *LINES, ""],
+    "renamed": ['isFraud, transactionid ,,"Amount, net",card1', "0,1,,2,3"],
+    "no_id": ["card1", "7"],
+    "twice": ["TransactionID,card1,CARD1"],
+    "reserved": ["TransactionID,file_name", "1"],
+}
+
+
+def test_tasks_find_the_same_headers_as_opening_each_file(spark, tmp_path, monkeypatch, session_option):
+    session_option("spark.sql.files.maxPartitionBytes", "40")
+    source = deliver(tmp_path, **ODD_FILES, **{"with mark%": [deliveries.BYTE_ORDER_MARK + HEADER, LINES[0]]})
+    (tmp_path / "empty.csv").touch()
+    (tmp_path / "packed.csv.gz").write_bytes(gzip.compress(b"card1,TransactionID\r\n5,6\r\n"))
+    opened = Delivery.from_folder(spark, source, "train_transaction")
+
+    monkeypatch.setattr(deliveries, "DRIVER_OPENED_FILES", 0)
+    monkeypatch.setattr(deliveries, "first_line", lambda *_: pytest.fail("a file was opened outside a task"))
+    scanned = Delivery.from_folder(spark, source, "train_transaction")
+    assert (scanned.layouts, scanned.headers) == (opened.layouts, opened.headers)
+    assert_same_rows(scanned.files, opened.files)
+    assert_same_rows(scanned.records.drop("line_id"), opened.records.drop("line_id"))
+    assert scanned.records.count() == 8
+
+
+def test_the_audit_names_what_is_unusual_about_each_file(spark, tmp_path, session_option):
+    session_option("spark.sql.files.maxPartitionBytes", "40")
+    delivery = Delivery.from_folder(spark, deliver(tmp_path, **ODD_FILES), "train_transaction")
+    audit = audit_layouts(delivery, {"train_transaction": HEADER.split(",")}).drop("dataset")
+    expected = [
+        ("usual.csv", None, 5, "", "", False, 3, 1, 1),
+        ("renamed.csv", None, 5, "TransactionAmt,card6", "Amount, net", True, 1, 0, 0),
+        ("no_id.csv", "no_id", 1, "TransactionID,isFraud,TransactionAmt,card6", "", False, 1, 0, 0),
+        ("twice.csv", "repeated_name", 3, "isFraud,TransactionAmt,card6", "", False, 0, 0, 0),
+        ("reserved.csv", "reserved_name", 2, "isFraud,TransactionAmt,card1,card6", "file_name", False, 1, 1, 0),
+    ]
+    assert_same_rows(audit, expected)
+    unusable = {name for name, layout in rows_of(delivery.files) if not delivery.layouts[layout].names}
+    assert unusable == {name for name, problem, *_ in expected if problem}
+
+
+def test_the_audit_of_odd_files_equals_its_sql(spark, tmp_path):
+    lines = [(0, "train_transaction", f"{name}.csv", *at) for name, own in ODD_FILES.items() for at in enumerate(own)]
+    local_frame(spark, lines, LINES_SCHEMA).write.parquet(f"{tmp_path}/raw_lines.parquet")
+    expected = connect(str(tmp_path)).sql(ingest_sql.AUDIT_CSV_LAYOUTS).fetchall()
+    assert_same_rows(ingest.audit_csv_layouts(spark, str(tmp_path)), expected)
+
+    source = deliver(tmp_path / "source", **ODD_FILES)
+    main(["inspect", source, "--dataset", "train_transaction", "--save", f"{tmp_path}/audit"])
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/audit"), expected)
