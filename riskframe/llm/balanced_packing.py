@@ -28,7 +28,7 @@ from riskframe.llm.frames import Batches, map_texts, pick, seeded_hash
 from riskframe.llm.tokens import SLICE_BYTES, TOKEN_ID, shared_encoder
 from riskframe.session import parallelism
 
-# A task's last sequence may stay partly empty, so a task gets at least the first amount of text.
+# A task's last sequences are short, so a task gets at least the first amount of text.
 MIN_TASK_BYTES, MAX_TASK_BYTES = 4 << 20, 512 << 20
 SEQUENCES_PER_TASK = 1 << 33
 
@@ -75,6 +75,7 @@ def pack_balanced(
     seed: int = 0,
     id_column: str = "doc_id",
     text_column: str = "text",
+    split_tail: bool = False,
 ) -> DataFrame:
     """Tokenise each document, append ``end_id``, and pack all tokens into sequences of ``capacity``.
 
@@ -83,6 +84,9 @@ def pack_balanced(
     sequence has room for it, and every sequence is full but for the last of each task. About ``window_tokens`` are
     balanced together. The same input partitions and seed give the same result, also in a retried task.
 
+    ``split_tail`` suits a trainer that takes any power of two as a length. A task's last tokens then fill one such
+    sequence per binary digit of their number, and nothing is padded at all.
+
     A null or empty text is ``end_id`` alone, and long texts are tokenised whole. Every row is a document of its own,
     whether its id is repeated or null, and equal lengths go in a seeded order. Other columns are ignored, and an
     empty table gives an empty result.
@@ -106,7 +110,7 @@ def pack_balanced(
 
     def pack(batches: Batches) -> Batches:
         first_id = TaskContext.get().partitionId() * SEQUENCES_PER_TASK
-        return _pack_windows(tokenised(batches), capacity, cost, window_tokens, first_id)
+        return _pack_windows(tokenised(batches), capacity, cost, window_tokens, first_id, split_tail)
 
     pieces = map_texts(dealt, pack, StructType([rows.schema["id"], *StructType.fromDDL(_PIECE_COLUMNS)]))
     return pieces.withColumn("cost", cost.of(F.col("length"))).withColumnRenamed("id", id_column)
@@ -120,6 +124,13 @@ def sequence_loads(pieces: DataFrame, capacity: int) -> DataFrame:
     return loads.withColumn("padding", F.when(F.bit_count("tokens") == 1, 0).otherwise(capacity - F.col("tokens")))
 
 
+def sequence_sizes(n_tokens: int, capacity: int, split_tail: bool = False) -> list[int]:
+    """The sequences that hold exactly ``n_tokens``: full ones, then the rest as one or as falling powers of two."""
+    n_full, rest = divmod(n_tokens, capacity)
+    tail = [rest & (1 << bit) for bit in reversed(range(rest.bit_length()))] if split_tail else [rest]
+    return [capacity] * n_full + [size for size in tail if size]
+
+
 def assign_by_cost(lengths: Sequence[int], capacities: Sequence[int], cost: AttentionCost) -> list[Placement]:
     """Give each document, longest first, to the cheapest sequence that has room for it.
 
@@ -149,28 +160,30 @@ def assign_by_cost(lengths: Sequence[int], capacities: Sequence[int], cost: Atte
     return placements
 
 
-def _pack_windows(runs: Batches, capacity: int, cost: AttentionCost, window_tokens: int, first_id: int) -> Batches:
+def _pack_windows(
+    runs: Batches, capacity: int, cost: AttentionCost, window_tokens: int, first_id: int, split_tail: bool
+) -> Batches:
     """Pack a task's token runs window by window. What does not fill a sequence is packed again with the next."""
     window, n_tokens = [], 0
     for batch in runs:
         window.append(batch)
         n_tokens += int(batch["length"].to_numpy().sum())
         if n_tokens >= window_tokens:
-            pieces = _pack_window(window, capacity, cost, first_id)
+            pieces = _pack_window(window, sequence_sizes(n_tokens, capacity), cost, first_id)
             n_full, n_tokens = divmod(n_tokens, capacity)
             first_id += n_full
             is_final = pieces["sequence_id"].to_numpy() < first_id
             window = [pieces.filter(~is_final).select(batch.column_names)]
             yield pieces.filter(is_final)
     if n_tokens:
-        yield _pack_window(window, capacity, cost, first_id)
+        yield _pack_window(window, sequence_sizes(n_tokens, capacity, split_tail), cost, first_id)
 
 
-def _pack_window(window: Iterable[pa.RecordBatch], capacity: int, cost: AttentionCost, first_id: int) -> pa.RecordBatch:
+def _pack_window(
+    window: Iterable[pa.RecordBatch], sizes: Sequence[int], cost: AttentionCost, first_id: int
+) -> pa.RecordBatch:
     (runs,) = pa.Table.from_batches(window).combine_chunks().to_batches()
-    lengths = runs["length"].to_pylist()
-    n_full, rest = divmod(sum(lengths), capacity)
-    placements = assign_by_cost(lengths, [capacity] * n_full + [rest] * bool(rest), cost)
+    placements = assign_by_cost(runs["length"].to_pylist(), sizes, cost)
     # In the order of their documents the pieces tile the window's ids, so cutting them copies nothing.
     document, start, length, sequence, offset = np.array(sorted(placements)).T
     return pa.record_batch(
