@@ -211,6 +211,23 @@ def _arrow_type(sql_type: str) -> pa.DataType:
     return to_arrow_schema(StructType.fromDDL(f"value {sql_type}"))[0].type
 
 
+def repaired_turns(repaired: DataFrame, id_column: str = "conv_id") -> DataFrame:
+    """The messages of ``repair_conversations`` as a table of turns: the id, ``turn``, ``role`` and ``text``.
+
+    Turns count from 0 without gaps. Those of a long conversation are numbered over many tasks, and the others need
+    no shuffle. A conversation whose turns were all deleted has no rows, and a null id is an id like any other.
+    """
+    rows = pick(repaired, id=id_column, part="part", messages="messages")
+    rows = rows.selectExpr("struct(id) AS key", "part", "posexplode(messages) AS (place, message)")
+    whole = rows.where("part IS NULL").withColumn("turn", F.col("place").cast("bigint"))
+
+    long = with_row_number(checkpoint(rows.where("part IS NOT NULL")), ["key", "part", "place"], "position")
+    starts = checkpoint(long.groupBy("key").agg(F.min("position").alias("start"), F.count("*").alias("n_rows")))
+    long = attach_groups(long, starts, "key", spread_by="position").withColumn("turn", F.expr("position - start"))
+    columns = f"key.id AS {ident(id_column)}", "turn", "message.*"
+    return whole.selectExpr(*columns).union(long.selectExpr(*columns))
+
+
 def repair_report(repaired: DataFrame, expected: DataFrame | None = None, id_column: str = "conv_id") -> DataFrame:
     """One row per conversation of ``repair_conversations``: the id, its ``COUNTS``, its ``audit``, and
     ``repaired_sha256``, the hash of its messages as lines of ``role:text``.

@@ -11,7 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from riskframe.llm import frames, queries
-from riskframe.llm.conversations import repair_conversations, repair_report
+from riskframe.llm.conversations import repair_conversations, repair_report, repaired_turns
 from riskframe.llm.role_grammar import END, START, EditCosts, RepairParser, RoleGrammar, compose
 from riskframe.sources.storage import local_frame
 from tests.llm.support import prose, with_clashing_columns
@@ -123,6 +123,15 @@ def test_odd_turns_equal_the_definition_whole_or_in_parts(spark, monkeypatch, pa
     assert repaired.selectExpr("max(length(replace(audit, 'I')))").first()[0] <= part_turns
 
 
+@pytest.mark.parametrize("part_turns", [256, 4])
+def test_repaired_turns_are_gapless_and_spell_out_the_repair_of_the_definition(spark, part_turns):
+    found = repaired_turns(repair_conversations(turns(spark, odd_turns()), part_turns=part_turns)).collect()
+    for conv_id, *_, digest in reports(odd_turns()):
+        own = sorted(row[1:] for row in found if row.conv_id == conv_id)
+        assert [turn for turn, *_ in own] == list(range(len(own)))
+        assert hashlib.sha256("\n".join(f"{role}:{text}" for _, role, text in own).encode()).hexdigest() == digest
+
+
 def test_the_messages_show_every_kind_of_edit(spark):
     said = [("system", "Be brief."), ("assistant", "Hi."), ("user", " "), ("user", "Well?"), ("user", "Fine")]
     (repaired,) = repair_conversations(turns(spark, [(1, 2 * at, *turn) for at, turn in enumerate(said)])).collect()
@@ -139,3 +148,4 @@ def test_the_query_equals_the_definition_with_one_shuffle(spark, data_dir):
 
 def test_an_empty_table_gives_no_rows(spark):
     assert repair_report(repair_conversations(turns(spark, [])), turns(spark, [])).collect() == []
+    assert repaired_turns(repair_conversations(turns(spark, []))).collect() == []
