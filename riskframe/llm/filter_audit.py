@@ -111,6 +111,17 @@ def audit_orders(
     return histogram.groupBy("part").applyInArrow(lambda part: audit(part), sqltext.ddl(types | {"filter": "string"}))
 
 
+def order_costs(audit: DataFrame, costs: Mapping[str, float] | None = None) -> DataFrame:
+    """From the rows of ``audit_orders``: what each ``filter_order`` would spend on each ``part``.
+
+    All orders keep the same documents, but a filter need not judge those that are gone. ``checks`` counts the
+    judgements made, and ``cost`` weighs each by its filter's entry in ``costs``, which is 1 unless given.
+    """
+    price = F.coalesce(*(F.when(F.col("filter") == name, own) for name, own in (costs or {}).items()), F.lit(1.0))
+    judged = F.col("kept") + F.col("removed")
+    return audit.groupBy("part", "filter_order").agg(F.sum(judged).alias("checks"), F.sum(judged * price).alias("cost"))
+
+
 def removal_steps(fails: np.ndarray, positions: np.ndarray) -> np.ndarray:
     """The min-plus product of masks (rows) and orders (columns). A mask that passes gets the number of filters."""
     never = len(positions)

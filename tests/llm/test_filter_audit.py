@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from riskframe.llm import frames, queries, queries_sql
-from riskframe.llm.filter_audit import REPEATED_TEXT, audit_orders, failure_masks, removal_steps
+from riskframe.llm.filter_audit import REPEATED_TEXT, audit_orders, failure_masks, order_costs, removal_steps
 from riskframe.sources.storage import local_frame
 from tests.llm.support import documents, odd_documents, prose, with_clashing_columns
 from tests.support import assert_same_rows, connect, physical_plan
@@ -90,3 +90,16 @@ def test_an_empty_table_gives_no_rows(spark):
 def test_too_many_or_clashing_filters_are_refused(spark, names):
     with pytest.raises(ValueError):
         audit_orders(documents(spark, []), names)
+
+
+def test_an_order_costs_the_checks_up_to_each_documents_first_failure(spark):
+    rows, prices = odd_documents(), {"A": 0.5, "E": 20}
+    checks, spent = Counter(), Counter()
+    for row in rows:
+        failed = failed_letters(row, rows)
+        for order in map("".join, permutations("ABCDE")):
+            made = order[: min(map(order.index, failed), default=4) + 1]
+            checks[row[2] or "", order] += len(made)
+            spent[row[2] or "", order] += sum(prices.get(letter, 1) for letter in made)
+    audit = audit_orders(failure_masks(documents(spark, rows), CONDITIONS), "ABCDE")
+    assert_same_rows(order_costs(audit, prices), [(*key, checks[key], float(spent[key])) for key in checks])
