@@ -30,7 +30,9 @@ JOBS = {
     "balanced-pack": queries.balanced_layout,
     "balanced-sequences": queries.balanced_sequences,
     "audit-filters": queries.filter_interactions,
+    "filter-order-costs": queries.filter_order_costs,
     "repair-conversations": queries.repaired_conversations,
+    "repaired-turns": queries.repaired_conversation_turns,
     "shard": queries.shuffled_shards,
     "read-warc": read_warc,
 }

@@ -13,10 +13,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskframe.llm.balanced_packing import pack_balanced
-from riskframe.llm.conversations import repair_conversations
+from riskframe.llm.conversations import repair_conversations, repaired_turns
 from riskframe.llm.embedding_dedup import embedding_components
 from riskframe.llm.exact_dedup import exact_duplicates
-from riskframe.llm.filter_audit import REPEATED_TEXT, audit_orders, failure_masks
+from riskframe.llm.filter_audit import REPEATED_TEXT, audit_orders, failure_masks, order_costs
 from riskframe.llm.frames import or_empty
 from riskframe.llm.mixing import mix_sources
 from riskframe.llm.packing import assemble_sequences, pack_best_fit
@@ -84,7 +84,7 @@ def _pieces(docs: DataFrame, tokenizer_dir: str | None) -> DataFrame:
 
 
 def balanced_layout(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
-    """Where each piece of each document lies in full sequences of balanced cost, with the CRC-32 of its ids."""
+    """Where each piece of each document lies in unpadded sequences of balanced cost, with the CRC-32 of its ids."""
     pieces = _balanced_pieces(read_table(spark, data_dir, "documents"), tokenizer_dir)
     return pieces.withColumn("ids", F.crc32("ids")).withColumnRenamed("ids", "ids_crc32")
 
@@ -96,7 +96,7 @@ def balanced_sequences(spark: SparkSession, data_dir: str, tokenizer_dir: str |
 
 def _balanced_pieces(docs: DataFrame, tokenizer_dir: str | None) -> DataFrame:
     tokenizer_file = tokenizer_path(BALANCED_TOKENIZER_FILE, tokenizer_dir)
-    return pack_balanced(docs, tokenizer_file, BALANCED_SEQUENCE_TOKENS, BALANCED_END_OF_DOCUMENT)
+    return pack_balanced(docs, tokenizer_file, BALANCED_SEQUENCE_TOKENS, BALANCED_END_OF_DOCUMENT, split_tail=True)
 
 
 def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,11 +105,21 @@ def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit_orders(masks, list(AUDITED_FILTERS), read_table(spark, data_dir, "labels"), AUDITED_LOSSES)
 
 
+def filter_order_costs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many judgements each order of the ``AUDITED_FILTERS`` needs for each source."""
+    return order_costs(filter_interactions(spark, data_dir))
+
+
 def repaired_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each conversation's messages after the cheapest repair of its roles, with its faults and the edits."""
     return repair_conversations(read_table(spark, data_dir, "conversations"))
 
 
+def repaired_conversation_turns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The repaired conversations in the layout of ``conversations``, with their turns numbered anew."""
+    return repaired_turns(repaired_conversations(spark, data_dir))
+
+
 def quality_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's importance weight against those labelled good, and whether the resampling keeps it."""
     docs = spread(read_table(spark, data_dir, "documents"))

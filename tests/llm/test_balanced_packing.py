@@ -8,7 +8,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from riskframe.llm import balanced_packing, queries
-from riskframe.llm.balanced_packing import AttentionCost, assign_by_cost, pack_balanced, sequence_loads
+from riskframe.llm.balanced_packing import AttentionCost, assign_by_cost, pack_balanced, sequence_loads, sequence_sizes
 from riskframe.llm.packing import assemble_sequences, best_fit
 from riskframe.llm.tokens import tokenizer_path
 from tests.llm.support import documents, odd_documents, prose
@@ -64,7 +64,7 @@ def test_costs_are_far_more_even_than_under_best_fit():
     assert np.bincount(sequence, cost.of(length)).std() < tightest[tightest > 0].std() / 4
 
 
-def test_the_query_keeps_every_token_and_pads_one_sequence(spark, data_dir, tokenizer_file):
+def test_the_query_keeps_every_token_and_pads_nothing(spark, data_dir, tokenizer_file):
     layout = queries.balanced_layout(spark, data_dir)
     assert physical_plan(layout).count("Exchange") == 1
     packed, rows = layout.toPandas().sort_values("start"), records(data_dir, "documents")
@@ -73,7 +73,9 @@ def test_the_query_keeps_every_token_and_pads_one_sequence(spark, data_dir, toke
         own = pieces[row["doc_id"]]
         assert [*own.start, len(ids)] == [0, *own.length.cumsum()] and set(own.doc_tokens) == {len(ids)}
         assert list(own.ids_crc32) == [zlib.crc32(run) for run in np.split(np.array(ids, "<u4"), own.start[1:])]
-    assert count_valid_sequences(packed, 2048) == -(-packed.length.sum() // 2048)
+    n_full, rest = divmod(int(packed.length.sum()), 2048)
+    assert count_valid_sequences(packed, 2048) == n_full + rest.bit_count()
+    assert {size.bit_count() for size in packed.groupby("sequence_id").length.sum().tolist()} == {1}
     assert (packed.length == packed.doc_tokens).sum() > 0.75 * packed.query("doc_tokens <= 2048").doc_id.nunique()
 
 
@@ -105,5 +107,22 @@ def test_loads_count_no_padding_at_a_power_of_two(spark, tokenizer_file):
     assert_same_rows(loads(3), [(3, 3, 6.0, 13)])
 
 
+@settings(deadline=None, database=None)
+@given(st.integers(0, 5000), st.integers(1, 300))
+def test_a_split_tail_holds_every_token_in_different_powers_of_two(n_tokens, capacity):
+    sizes = sequence_sizes(n_tokens, capacity, split_tail=True)
+    tail = sizes[n_tokens // capacity :]
+    assert sum(sizes) == n_tokens and len(set(tail)) == len(tail)
+    assert all(size.bit_count() == 1 and size < capacity for size in tail)
+
+
+def test_no_task_pads_with_a_split_tail(spark, tokenizer_file, monkeypatch):
+    monkeypatch.setattr(balanced_packing, "MIN_TASK_BYTES", 100_000)
+    rows = odd_documents()
+    packed = pack_balanced(documents(spark, rows), tokenizer_file, 100, 1, window_tokens=700, split_tail=True)
+    n_tokens = sum(map(len, plain_ids(tokenizer_file, [row[1] for row in rows])))
+    assert_same_rows(sequence_loads(packed, 100).selectExpr("sum(tokens)", "sum(padding)"), [(n_tokens, 0)])
+
+
 def test_an_empty_table_gives_no_rows(spark, tokenizer_file):
     assert pack_balanced(documents(spark, []), tokenizer_file, 16, 1).collect() == []
