@@ -320,6 +320,8 @@ _COMMANDS = {
     "ablate": (_in_project(ablation.feature_ablation), "data", "project", *_SETTINGS),
     "learning-curve": (_in_project(studies.learning_curve), "data", "project", *_SETTINGS),
     "stability": (_in_project(studies.importance_stability), "data", "project", *_SETTINGS),
+    "cross-validate": (_in_project(studies.cross_validate), "data", "project", *_SETTINGS),
+    "split-gap": (_in_project(studies.split_strategy_gap), "data", "project", *_SETTINGS),
     "experiment": (_experiment, "data", "project", "--change", "--seeds", *_SETTINGS),
     "compare-models": (_in_project(studies.compare_model_families), "data", "project", *_SETTINGS),
     "evaluate": (_evaluate, "data", "output", "--model", *_SETTINGS),

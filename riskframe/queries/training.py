@@ -176,16 +176,18 @@ def importance_stability(
     return studies.importance_stability(labelled_payments(spark, data_dir), _project(spark, output), settings, fits)
 
 
-def split_strategy_gap(spark: SparkSession, data_dir: str, settings: Settings = UNSTOPPED) -> DataFrame:
+def split_strategy_gap(
+    spark: SparkSession, data_dir: str, settings: Settings = UNSTOPPED, output: str | None = None
+) -> DataFrame:
     """How much a random split flatters the model compared with a split by time."""
-    return studies.split_strategy_gap(labelled_payments(spark, data_dir), settings)
+    return studies.split_strategy_gap(labelled_payments(spark, data_dir), _project(spark, output), settings)
 
 
 def cross_validated_metrics(
-    spark: SparkSession, data_dir: str, settings: Settings = UNSTOPPED, folds: int = 5
+    spark: SparkSession, data_dir: str, settings: Settings = UNSTOPPED, folds: int = 5, output: str | None = None
 ) -> DataFrame:
     """AUC and average precision on each stratified fold, with everything refitted on the others."""
-    return studies.cross_validate(labelled_payments(spark, data_dir), settings, folds)
+    return studies.cross_validate(labelled_payments(spark, data_dir), _project(spark, output), settings, folds)
 
 
 def adversarial_drift(

@@ -387,8 +387,10 @@ def test_two_rows_of_one_class_can_be_fitted(spark, narrow_dir):
     assert tiny.size("train") == 2 and scores.score.between(0, 1).all()
 
 
-def test_split_strategies_count_distinct_ids(spark, narrow_dir, folds):
-    gaps = {row.strategy: row for row in training.split_strategy_gap(spark, narrow_dir, SMALL).collect()}
+def test_split_strategies_count_distinct_ids_and_are_fitted_once(spark, narrow_dir, folds, tmp_path):
+    first, again = (training.split_strategy_gap(spark, narrow_dir, SMALL, str(tmp_path)).collect() for _ in range(2))
+    assert first == again and spark.read.parquet(f"{tmp_path}/tracker/runs.parquet").count() == 2
+    gaps = {row.strategy: row for row in first}
     assert (gaps["random"].train_ids, gaps["random"].val_ids) == (2000, 500)
     assert gaps["temporal"].train_ids == folds["train"].TransactionID.nunique() and gaps["temporal"].auc_gap == 0
     assert gaps["random"].auc_gap == gaps["random"].roc_auc - gaps["temporal"].roc_auc
