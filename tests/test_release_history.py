@@ -143,3 +143,15 @@ def test_withdrawing_a_run_writes_no_scores(spark, tmp_path):
     second = results.publish(str(tmp_path), ["r1"], by_run=True)
     assert not Path(second.folder, "run_scores").exists()
     assert_same_rows(published_runs(second).select("run_id", "n_rows"), [("r0", 2)])
+
+
+def test_whole_tables_are_compared_and_verified_from_the_command_line(spark, tmp_path):
+    first, _ = (publish(spark, f"{tmp_path}/shared", {"ids": Export(spark.range(at, at + 2), "csv")}) for at in (0, 1))
+    commands = {
+        "changes": ([first.folder, "ids"], [(0, -1), (2, 1)]),
+        "verify": ([first.folder], []),
+        "superseded": ([first.destination], [(first.folder,)]),
+    }
+    for command, (arguments, expected) in commands.items():
+        main([command, *arguments, "--save", f"{tmp_path}/{command}"])
+        assert_same_rows(spark.read.parquet(f"{tmp_path}/{command}"), expected)
