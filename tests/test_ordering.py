@@ -9,7 +9,7 @@ from riskframe.operators import ordering
 from riskframe.operators.joins import join_groups, prunable, salted_left_join
 from riskframe.operators.order_statistics import exact_quantile, order_statistic, totals_at_ranks
 from riskframe.sources.storage import local_frame
-from riskframe.sources.tables import Payments
+from riskframe.sources.tables import Payments, labelled_payments
 from tests.support import assert_same_rows, physical_plan
 
 pytestmark = pytest.mark.usefixtures("many_partitions")
@@ -112,3 +112,9 @@ def test_the_identity_join_splits_an_id_with_very_many_copies(spark, session_opt
     identity = spark.range(20_000).selectExpr("id AS TransactionID", "id AS fact")
     joined = Payments(transactions, identity).joined(many_passes)
     assert len(joined.toArrow()) == 60_000 and "skew=true" in physical_plan(joined)
+
+
+@pytest.mark.parametrize("many_passes", [False, True])
+def test_identity_is_not_broadcast_however_small_its_files_are(spark, data_dir, many_passes):
+    devices = labelled_payments(spark, data_dir).joined(many_passes).select("isFraud", "DeviceType")
+    assert "Broadcast" not in physical_plan(devices) and "SortMergeJoin" in physical_plan(devices)
