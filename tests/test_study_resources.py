@@ -69,5 +69,27 @@ def test_fits_share_half_of_the_cache(spark):
     assert [matrices.fits_at_once(spark, n_rows, 100) for n_rows in (rows // 9, rows // 3, 50 * rows)] == [4, 1, 1]
 
 
+def test_a_lean_checkpoint_leaves_no_shuffle_files(spark):
+    roots = spark._jsc.sc().env().blockManager().diskBlockManager().localDirsString()
+    earlier = {path for root in roots for path in Path(root).glob("*/shuffle_*")}
+    stored = lean_checkpoint(spark.range(100).repartition(3).distinct())
+    assert {path for root in roots for path in Path(root).glob("*/shuffle_*")} <= earlier
+    assert stored.count() == 100
+
+
+def test_temporary_checkpoints_remove_only_their_own_files(spark):
+    with temporary_checkpoints() as store:
+        temporary = store(spark.range(10))
+        kept = checkpoint(temporary.where("id < 4"))
+        store(kept)
+        assert folder_of(temporary).exists()
+    assert not folder_of(temporary).exists() and kept.count() == 4
+
+
+def test_cross_validation_holds_one_fold_at_a_time(study, crowding, matrix_folders):
+    assert studies.cross_validate(*study, folds=2).count() == 2 and crowding == [1, 1]
+    assert [folder.exists() for folder in matrix_folders] == [False] * 4
+
+
 def test_model_families_take_turns_when_memory_is_short(study, crowding):
     assert studies.compare_model_families(*study).count() == 4 and crowding == [1] * 3
