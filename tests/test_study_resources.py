@@ -93,3 +93,8 @@ def test_cross_validation_holds_one_fold_at_a_time(study, crowding, matrix_folde
 
 def test_model_families_take_turns_when_memory_is_short(study, crowding):
     assert studies.compare_model_families(*study).count() == 4 and crowding == [1] * 3
+
+
+def test_a_learning_curve_holds_one_share_at_a_time(study, crowding, matrix_folders):
+    assert studies.learning_curve(*study, percents=[50, 100]).count() == 2 and crowding == [1, 1]
+    assert [folder.exists() for folder in matrix_folders] == [False] * 4
