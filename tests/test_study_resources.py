@@ -98,3 +98,7 @@ def test_model_families_take_turns_when_memory_is_short(study, crowding):
 def test_a_learning_curve_holds_one_share_at_a_time(study, crowding, matrix_folders):
     assert studies.learning_curve(*study, percents=[50, 100]).count() == 2 and crowding == [1, 1]
     assert [folder.exists() for folder in matrix_folders] == [False] * 4
+
+
+def test_the_arms_of_an_experiment_take_turns_when_memory_is_short(spark, narrow_dir, crowding):
+    assert training.run_seed_experiment(spark, narrow_dir, TINY, seeds=[40]).count() == 2 and crowding == [1, 1]
