@@ -102,3 +102,7 @@ def test_a_learning_curve_holds_one_share_at_a_time(study, crowding, matrix_fold
 
 def test_the_arms_of_an_experiment_take_turns_when_memory_is_short(spark, narrow_dir, crowding):
     assert training.run_seed_experiment(spark, narrow_dir, TINY, seeds=[40]).count() == 2 and crowding == [1, 1]
+
+
+def test_trials_take_turns_when_memory_is_short(spark, narrow_dir, crowding):
+    assert training.tune_hyperparameters(spark, narrow_dir, TINY).count() == 3 and crowding == [1] * 4
