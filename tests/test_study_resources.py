@@ -106,3 +106,7 @@ def test_the_arms_of_an_experiment_take_turns_when_memory_is_short(spark, narrow
 
 def test_trials_take_turns_when_memory_is_short(spark, narrow_dir, crowding):
     assert training.tune_hyperparameters(spark, narrow_dir, TINY).count() == 3 and crowding == [1] * 4
+
+
+def test_ablation_variants_take_turns_when_memory_is_short(study, crowding):
+    assert ablation.feature_ablation(*study, [40], ["v_features"]).count() == 2 and crowding == [1, 1]
