@@ -23,9 +23,10 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from riskframe.functions.arrays import gathered
 from riskframe.llm.batches import Tokens, hash_tokens, scramble, text_slices
 from riskframe.llm.frames import map_texts
-from riskframe.sources.storage import checkpoint
+from riskframe.sources.storage import checkpoint, lean_checkpoint
 
 CLASSES = (0, 1)
 DISCOUNT = 0.75
@@ -35,6 +36,11 @@ MIN_EVIDENCE = 4.0
 MIN_RATE_RATIO = 2.0
 # Log ratios are added as whole multiples of this, so that a text's sums do not depend on its neighbours in a batch.
 RATIO_UNIT = 2.0**-28
+# A task groups this many bigrams by word at a time. Those of the commonest words are dealt out to several tasks.
+PACKED_BIGRAMS = 1 << 19
+COMMON_WORDS, COMMON_WORD_PARTS, PROBED_TEXTS = 256, 64, 1000
+
+_OCCURRENCES_SCHEMA = "label int, fold int, context long, word long"
 
 
 def words_of(texts: pa.Array) -> Tokens:
@@ -88,45 +94,85 @@ def _bigram_keys(context: np.ndarray, word: np.ndarray) -> np.ndarray:
     return scramble(((context + 1) << 32 | (word + 1)).view(np.uint64))
 
 
-def fit_class_models(examples: DataFrame, folds: int, max_entries: int) -> list[ClassModels]:
+def fit_class_models(examples: DataFrame, folds: int, max_entries: int, ratios_only: bool = False) -> list[ClassModels]:
     """Fit on rows of ``text``, ``label`` and ``fold``: entry ``f`` leaves fold ``f`` out, and the last uses all rows.
 
-    Spark does the counting. Expressions below ``MIN_COUNT`` stay in the backoff mass. The others are counted before
-    they are collected, and a model with more than ``max_entries`` words or bigrams is a ``MemoryError``.
+    Spark does the counting. The table of all bigrams is several times as large as the texts, so it is counted twice
+    rather than stored. Expressions below ``MIN_COUNT`` stay in the backoff mass. The others are counted before they
+    are collected, and a model with more than ``max_entries`` words or bigrams is a ``MemoryError``.
+
+    A word that no class owns, alone or in a bigram, has the same ratio between the classes as an unknown one. With
+    ``ratios_only`` such words join the unknown ones, which changes no margin and leaves most of a vocabulary behind.
     """
-    cells = [F.count_if((F.col("label") == c) & (F.col("fold") != fold)) for fold in range(folds + 1) for c in CLASSES]
-    occurrences = map_texts(examples, _document_bigrams, "label int, fold int, context long, word long")
-    counted = checkpoint(occurrences.groupBy("context", "word").agg(F.array(*cells).alias("cells")))
-    per_model = ", ".join(f"{model}, cells[{2 * model}], cells[{2 * model + 1}]" for model in range(folds + 1))
-    bigrams = counted.selectExpr("context", "word", f"stack({folds + 1}, {per_model}) AS (model, n0, n1)")
+    cells = {f"{model}_{c}": f"label = {c} AND fold != {model}" for model in range(folds + 1) for c in CLASSES}
+    counts = [F.expr(f"count_if({belongs}) AS n{cell}") for cell, belongs in cells.items()]
 
-    def occurrences_as(prefix: str) -> list[Column]:
-        return [F.sum(f"n{c}").alias(f"{prefix}{c}") for c in CLASSES]
+    def per_model(table: DataFrame, keys: list[str], *prefixes: str) -> DataFrame:
+        def entry(model: int) -> Column:
+            fields = [F.col(f"{prefix}{model}_{c}").alias(f"{prefix}{c}") for prefix in prefixes for c in CLASSES]
+            return F.struct(F.lit(model).alias("model"), *fields)
 
-    def types_as(prefix: str) -> list[Column]:
-        return [F.count_if(F.col(f"n{c}") > 0).alias(f"{prefix}{c}") for c in CLASSES]
+        return table.select(*keys, F.inline(F.array(*map(entry, range(folds + 1)))))
 
-    totals = checkpoint(bigrams.groupBy("model").agg(*occurrences_as("tokens"), *types_as("types")))
+    bigrams = _occurrences_by_word(examples).groupBy("word", "part", "context").agg(*counts)
+    types = [F.expr(f"count_if(n{cell} > 0) AS n{cell}") for cell in cells]
+    tokens = [F.expr(f"sum(n{cell}) AS seen{cell}") for cell in cells]
+    words = per_model(lean_checkpoint(bigrams.groupBy("word").agg(*types, *tokens)), ["word"], "n", "seen")
+    sums = [F.expr(total) for c in CLASSES for total in (f"sum(seen{c}) AS tokens{c}", f"sum(n{c}) AS types{c}")]
+    totals = checkpoint(words.groupBy("model").agg(*sums))
 
-    def frequent(counts: DataFrame, total: str) -> DataFrame:
-        counts = counts.where(f"n0 + n1 >= {MIN_COUNT}").join(F.broadcast(totals), "model")
-        return counts.withColumn("distinctive", _is_distinctive(total)).drop(*totals.columns[1:])
+    def frequent(table: DataFrame, total: str) -> DataFrame:
+        table = table.where(f"n0 + n1 >= {MIN_COUNT}").join(F.broadcast(totals), "model")
+        return table.withColumn("distinctive", _is_distinctive(total)).drop(*totals.columns[1:])
 
     def bounded(entries: DataFrame) -> DataFrame:
-        entries = checkpoint(entries)
+        entries = lean_checkpoint(entries)
         if any(n_entries > max_entries for _, n_entries in entries.groupBy("model").count().collect()):
-            raise MemoryError(f"a language model has over {max_entries} entries; allow more or learn from fewer texts")
+            raise MemoryError(f"a language model has over {max_entries} entries; allow more with max_entries")
         return entries
 
-    words = bounded(frequent(bigrams.groupBy("model", "word").agg(*types_as("n")), "types"))
-    owned = bounded(frequent(bigrams, "tokens").where("distinctive"))
-    contexts = bigrams.join(F.broadcast(owned.select("model", "context")), ["model", "context"], "left_semi")
-    owned = owned.join(contexts.groupBy("model", "context").agg(*occurrences_as("after")), ["model", "context"])
+    repeated = bigrams.where(f"n{folds}_0 + n{folds}_1 >= {MIN_COUNT}")
+    owned = bounded(frequent(per_model(repeated, ["context", "word"], "n"), "tokens").where("distinctive"))
+    words = frequent(words.select("model", "word", "n0", "n1"), "types")
+    if ratios_only:
+        paired = owned.selectExpr("model", "explode(array(context, word)) AS word", "true AS paired").distinct()
+        words = words.join(F.broadcast(paired), ["model", "word"], "left").where("distinctive OR paired").drop("paired")
 
-    tables = [table.toArrow().to_pandas() for table in (totals, words, owned)]
+    occurrences = map_texts(examples, _document_bigrams, _OCCURRENCES_SCHEMA)
+    followers = occurrences.join(F.broadcast(owned.select("context").distinct()), "context", "left_semi")
+    contexts = per_model(followers.groupBy("context").agg(*counts), ["context"], "n")
+    owned = owned.join(contexts.withColumnsRenamed({f"n{c}": f"after{c}" for c in CLASSES}), ["model", "context"])
+
+    tables = [table.toArrow().to_pandas() for table in (totals, bounded(words), owned)]
     return [_estimate(*(table[table.model == model] for table in tables)) for model in range(folds + 1)]
 
 
+def _occurrences_by_word(examples: DataFrame) -> DataFrame:
+    """All ``_document_bigrams``, partitioned by ``word`` and ``part``, which follows from word and context.
+
+    They cross the shuffle as one list per word, which takes far less room than a row each. The first few texts show
+    which words are common enough to need several parts. That affects how evenly work is spread and never a count.
+    """
+    probe = map_texts(examples.limit(PROBED_TEXTS), _document_bigrams, _OCCURRENCES_SCHEMA).groupBy("word").count()
+    common = probe.orderBy(F.desc("count")).limit(COMMON_WORDS).toArrow()["word"].to_numpy()
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in gathered(_document_bigrams(batches), PACKED_BIGRAMS):
+            label, fold, context, word = (column.to_numpy() for column in batch.columns)
+            part = context % COMMON_WORD_PARTS * pd.Index(word).isin(common)
+            order = np.lexsort((context, part, word))
+            word, part = word[order], part[order]
+            starts = np.flatnonzero(np.append(True, (word[1:] != word[:-1]) | (part[1:] != part[:-1])))
+            bounds = np.append(starts, len(word)).astype(np.int32)
+            origin = pa.array((2 * fold + label)[order]).cast(pa.int16())
+            lists = [pa.ListArray.from_arrays(bounds, values) for values in (context[order], origin)]
+            yield pa.record_batch([word[starts], part[starts], *lists], ["word", "part", "contexts", "origins"])
+
+    packed = map_texts(examples, pack, "word long, part long, contexts array<long>, origins array<short>")
+    rows = packed.repartition("word", "part").selectExpr("word", "part", "inline(arrays_zip(contexts, origins))")
+    return rows.selectExpr("word", "part", "contexts AS context", "origins % 2 AS label", "origins DIV 2 AS fold")
+
+
 def _document_bigrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each document's different bigrams, so that one that repeats itself is a single piece of evidence."""
     for batch in text_slices(batches):
