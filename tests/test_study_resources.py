@@ -115,3 +115,7 @@ def test_ablation_variants_take_turns_when_memory_is_short(study, crowding):
 def test_the_groves_of_a_forest_take_turns_when_memory_is_short(spark, narrow_dir, crowding, monkeypatch):
     monkeypatch.setattr(learners, "TREES_PER_GROVE", 1)
     assert training.train_forest(spark, narrow_dir, TINY).first().n_trees == 2 and crowding == [1, 1]
+
+
+def test_stability_refits_take_turns_when_memory_is_short(study, crowding):
+    assert studies.importance_stability(*study, fits=3).count() == 20 and crowding == [1] * 3
