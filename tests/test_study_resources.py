@@ -119,3 +119,8 @@ def test_the_groves_of_a_forest_take_turns_when_memory_is_short(spark, narrow_di
 
 def test_stability_refits_take_turns_when_memory_is_short(study, crowding):
     assert studies.importance_stability(*study, fits=3).count() == 20 and crowding == [1] * 3
+
+
+def test_the_split_comparison_holds_one_strategy_at_a_time(study, crowding, matrix_folders):
+    assert studies.split_strategy_gap(*study).count() == 2 and crowding == [1, 1]
+    assert [folder.exists() for folder in matrix_folders] == [False] * 4
