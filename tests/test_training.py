@@ -54,7 +54,7 @@ def artifact(spark, narrow_dir, tmp_path_factory) -> tuple[str, str]:
     """An output folder in which a model has been trained, and the model's own folder."""
     output = tmp_path_factory.mktemp("artifact")
     training.score_with_saved_model(spark, narrow_dir, SMALL, str(output))
-    return str(output), str(next(output.glob("model-*")))
+    return str(output), str(next(output.glob("model-*/")))
 
 
 @pytest.mark.parametrize("query", [training.train_boosted, training.train_forest])
