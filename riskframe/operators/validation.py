@@ -7,7 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskframe.functions.csv_text import as_number, csv_fields, field_at, is_number, plain_line_pattern
+from riskframe.functions.csv_text import as_number, csv_fields, field_at, float_fields, is_number, plain_line_pattern
 from riskframe.functions.sqltext import ident
 from riskframe.operators.joins import side_by_side
 from riskframe.schema import AMOUNT, INTEGER_BITS, INTEGER_TYPES, KEY, LABEL, TRANSACTION_COLUMNS, declared_type
@@ -135,10 +135,11 @@ def parse_lines(
     A field that does not fit its type is null, and so is a column that the header lacks.
     """
     positions = {name: position for position, name in enumerate(header or types)}
-    split = lines.select(*keep, csv_fields(F.col("line_text")).alias("_texts"))
-    # Nearly all fields are floats. One loop converts them, which keeps the generated code small.
-    typed = {"_floats": F.transform("_texts", lambda text: F.when(text != "", as_number(text, "float")))}
-    selected = []
+    # Nearly all fields are floats. They are converted together, and texts are split off only as far as the others go.
+    last = max((positions.get(name, 0) for name, sql_type in types.items() if sql_type != "float"), default=0)
+    line = F.col("line_text")
+    split = lines.select(*keep, csv_fields(line, last + 1).alias("_texts"), float_fields(line).alias("_floats"))
+    typed, selected = {}, []
     for name, sql_type in types.items():
         if (position := positions.get(name)) is None:
             source = f"CAST(NULL AS {sql_type})"

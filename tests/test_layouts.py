@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from riskframe.cli import main
-from riskframe.functions.csv_text import csv_fields, rearranged
+from riskframe.functions.csv_text import as_number, csv_fields, float_fields, rearranged
 from riskframe.plans.layout_audit import audit_layouts
 from riskframe.plans.preparation import merge_payment_files, prepare_folder, read_prepared, table_locations
 from riskframe.queries import ingest, ingest_sql
@@ -163,3 +163,48 @@ def test_the_audit_of_odd_files_equals_its_sql(spark, tmp_path):
     source = deliver(tmp_path / "source", **ODD_FILES)
     main(["inspect", source, "--dataset", "train_transaction", "--save", f"{tmp_path}/audit"])
     assert_same_rows(spark.read.parquet(f"{tmp_path}/audit"), expected)
+
+
+def test_floats_converted_in_batches_are_those_of_the_strict_cast(spark):
+    odd = ["", " ", "+.5", " -1. ", "1e+2", "1e", "++1", "1+", "nan", "inf", "1d", "0x1p3", "1\n", "\t1", "é", "-0.0"]
+    extreme = ["1e39", "-1e999999999999", "1e-46", "1e-45", "3.4028235e38", "3.4028236e38", "9" * 50, "16777217"]
+    lines = [",".join(odd), ",".join(extreme), "1.00000005960464477539062500001", None, "", '"1.5","2,5",3']
+    lines += [f"{number / 7},{number}e-{number % 50}" for number in range(600)]
+    frame, line = local_frame(spark, zip(lines), "line string").coalesce(1), F.col("line")
+    one_by_one = F.transform(csv_fields(line), lambda text: as_number(text, "float"))
+    for found, expected in frame.select(float_fields(line), one_by_one).collect():
+        assert repr(found) == repr(expected)
+
+
+def test_lines_of_one_batch_are_each_rearranged_by_their_own_positions(spark):
+    cases = [
+        ("a,é,c", [2, None, 1, 3, 0], "c,,é,,a"),
+        (None, [0], None),
+        ("a,b", None, None),
+        ('"a,b",c', [1, 0], 'c,"a,b"'),
+        ("", [1, 0, -1], ",,"),
+    ]
+    frame = local_frame(spark, cases * 150, "line string, positions array<int>, expected string").coalesce(1)
+    assert_same_rows(frame.withColumn("expected", rearranged(F.col("line"), F.col("positions"))), frame)
+
+
+def test_a_merge_sorts_lines_and_converts_their_floats_in_batches(spark, tmp_path, monkeypatch):
+    plans, add = [], growing.GrowingTable.add
+    monkeypatch.setattr(growing.GrowingTable, "add", lambda *own: plans.append(physical_plan(own[1])) or add(*own))
+    (tmp_path / "first.csv").write_text("\n".join([HEADER, *LINES]))
+    (tmp_path / "second.csv").write_bytes(b"card6,card1,TransactionAmt,isFraud,TransactionID\n\xff,6,5E-1,1,4")
+    merge_payment_files(spark, str(tmp_path), f"{tmp_path}/merged")
+
+    assert sorted(plain_rows(spark, tmp_path / "merged")) == [*PAYMENTS, (4, 1, 0.5, 6, "\N{REPLACEMENT CHARACTER}")]
+    assert plans[0].index("ArrowEvalPython") < plans[0].index("Sort [file_name")
+
+
+def test_a_merge_checks_its_rules_and_widens_only_undeclared_columns(spark, tmp_path):
+    header = "card1,note,V340,TransactionAmt,isFraud,TransactionID"
+    (tmp_path / "good.csv").write_text(f"{header}\nx,1.50,y,2.5,0,1\n7,late,3,4,1,2")
+    (tmp_path / "bad.csv").write_text(f"{header}\n7,1,3,4,2,3")
+    report = merge_payment_files(spark, str(tmp_path), f"{tmp_path}/merged")
+
+    assert_same_rows(report.select("file_name", "bad_rows"), [("good.csv", 0), ("bad.csv", 1)])
+    merged = read_prepared(spark, f"{tmp_path}/merged", "train_transaction").select(*header.split(","))
+    assert_same_rows(merged, [(None, "1.50", None, 2.5, 0, 1), (7, "late", 3.0, 4.0, 1, 2)])
