@@ -264,7 +264,7 @@ def _score_stream(spark: SparkSession, options: Options) -> DataFrame:
 
 def _store_payments(spark: SparkSession, options: Options) -> DataFrame:
     """Add a data folder's new payments to the store behind the scoring stream, also while that runs."""
-    n_added = KeyedStore(spark, options.store).add(new_payments(spark, options.data).joined())
+    n_added = KeyedStore(spark, options.store).add(new_payments(spark, options.data))
     return local_frame(spark, [(n_added,)], "added_payments bigint")
 
 

@@ -165,8 +165,8 @@ def serve_growing_store(
     """
     folder, payments = output or new_folder(spark, "service"), new_payments(spark, data_dir)
     is_early = (F.col(TIME) < stored_before).eqNullSafe(True)
-    _store(spark, folder).add(payments.where(is_early).joined())
-    calls, later = read_table(spark, data_dir, "score_requests"), payments.where(~is_early).joined()
+    _store(spark, folder).add(payments.where(is_early))
+    calls, later = read_table(spark, data_dir, "score_requests"), payments.where(~is_early)
     launch = partial(_launch, spark, data_dir, folder)
     answers = rehearse_delivery(launch, calls, datetime.fromisoformat(stop_at), later)
     return answers.select("call_id", "wave", KEY, "status", "probability", "is_fraud", "served_model")

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from riskframe.models.served import DEFAULT_MODEL
 from riskframe.plans.calls import CALLS_SCHEMA
+from riskframe.sources.tables import Payments
 from riskframe.streaming.io import BatchTable, read_stream
 from riskframe.streaming.service import ScoringService
 
@@ -56,7 +57,7 @@ def rehearse_switch(
 
 
 def rehearse_delivery(
-    launch: Callable[[], ScoringService], logged_calls: DataFrame, stop_at: datetime, delivered: DataFrame
+    launch: Callable[[], ScoringService], logged_calls: DataFrame, stop_at: datetime, delivered: DataFrame | Payments
 ) -> DataFrame:
     """Stop the service at ``stop_at``, add the ``delivered`` raw rows to its store, and ``launch`` it afresh."""
     service = launch()
