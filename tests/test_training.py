@@ -150,6 +150,37 @@ def test_a_fit_is_lengthened_from_its_best_round_and_no_round_is_measured_twice(
     assert (len(model.trees), limits, measured) == (150, [200, 300], list(range(1, 251)))
 
 
+@pytest.mark.parametrize(
+    "peak, lengths", [(40, [300]), (120, [300]), (200, [300]), (450, [300, 600]), (950, [300, 600, 1000])]
+)
+def test_a_large_fold_is_fitted_again_only_for_a_peak_beyond_two_patiences(matrix, monkeypatch, peak, lengths):
+    limits, measured = [], []
+
+    def fit_trees(_, settings):
+        limits.append(settings.trees)
+        trees = Ensemble.from_stored("boosted", 0.0, [[made_up.leaf(1.0)]] * settings.trees, [])
+        return SimpleNamespace(export=lambda _: trees)
+
+    def measure(_, model):
+        for number in range(len(measured) + 1, len(model.trees) + 1):
+            measured.append(number)
+            yield {"roc_auc": min(number, peak) / 1000}
+
+    monkeypatch.setattr(learners, "fit_trees", fit_trees)
+    monkeypatch.setattr(learners.RoundMeter, "measure", measure)
+    large = replace(matrix, class_sizes={**matrix.class_sizes, ("train", 0): 500_000})
+    fit = learners.fit_with_early_stopping(large, ModelSettings(), StoppingSettings())
+    assert (len(fit.best.trees), len(fit.last.trees), limits) == (peak, min(peak + 100, 1000), lengths)
+
+
+def test_the_length_of_the_first_fit_changes_no_tree_and_no_round(matrix, monkeypatch):
+    overfitting, stopping = ModelSettings(learning_rate=1.0, max_depth=4, min_leaf_rows=2), StoppingSettings(patience=2)
+    short = learners.fit_with_early_stopping(matrix, overfitting, stopping)
+    monkeypatch.setattr(learners, "LARGE_FOLD_ROWS", 1)
+    long = learners.fit_with_early_stopping(matrix, overfitting, stopping)
+    assert (long.best, long.last, long.history) == (short.best, short.last, short.history)
+
+
 def test_early_stopping_keeps_the_best_round_and_skips_most_of_the_limit(matrix, monkeypatch):
     fitted, fit_trees = [], learners.fit_trees
     monkeypatch.setattr(learners, "fit_trees", lambda *given: fitted.append(given[1].trees) or fit_trees(*given))
