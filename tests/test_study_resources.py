@@ -9,6 +9,7 @@ from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
 
 from riskframe.models import learners
 from riskframe.models import matrix as matrices
+from riskframe.operators.splits import train_and_validation
 from riskframe.plans import ablation, studies
 from riskframe.plans.training import Project
 from riskframe.queries import training
@@ -86,6 +87,21 @@ def test_temporary_checkpoints_remove_only_their_own_files(spark):
     assert not folder_of(temporary).exists() and kept.count() == 4
 
 
+def test_the_validation_fold_is_stored_apart_only_for_jobs_that_read_it(spark, narrow_dir, tmp_path):
+    stored = []
+
+    def store(rows):
+        stored.append(lean_checkpoint(rows))
+        return stored[-1]
+
+    folds = labelled_payments(spark, narrow_dir).transform(train_and_validation)
+    matrix = matrices.FoldMatrix.of_folds(folds, TINY, store)
+    found = studies.adversarial_drift(matrix, str(tmp_path), held_out=True).first()
+    assert len(stored) == 1
+    assert matrix.validation.count() == matrix.only(matrix.names[:2]).validation.count() == found.n_val
+    assert len(stored) == 2
+
+
 def test_cross_validation_holds_one_fold_at_a_time(study, crowding, matrix_folders):
     assert studies.cross_validate(*study, folds=2).count() == 2 and crowding == [1, 1]
     assert [folder.exists() for folder in matrix_folders] == [False] * 4
